@@ -4,16 +4,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import parse_bigint, parse_int
-from forecourt.functions.payments import MONEY_UNIT
-from forecourt.functions.text import first_word, strip, without
-
-# The order of the details on a card.
-MODEL_YEAR, KM, FUEL, AREA = range(4)
-
-# A model year reads ``21년 3월식(22년형)``. Two-digit years from the pivot on are 19xx.
-_MODEL_YEAR_END = "식"
-_YEAR_AND_MONTH = r"\A[0-9]{2}년 (?:0?[1-9]|1[0-2])(?=월?\z)"
-_CENTURY_PIVOT = 69
+from forecourt.functions.payments import MONEY_UNIT, PLAN_SEPARATOR
+from forecourt.functions.text import first_word, strip, strip_left, without
+
+# A model year reads ``21년 3월식(22년형)``. Without the ``식``, any one last character stands for it.
+_MODEL_YEAR = r"\A([0-9]{2})년 (1[0-2]|0?[1-9])월?(?:식|[^식]\z)"
+# Two-digit years stand for the hundred years from this one on.
+_FIRST_YEAR = 1969
+
+# The reasons for rejecting a card, in order, each with the value whose absence shows it.
+_FAULTS = {
+    "id": "id",
+    "name": "name",
+    "price": "price",
+    "plans": "pc_type",
+    "details": "area",
+    "model_year": "model_year",
+    "km": "km",
+}
 
 
 def photo_id_text(src: Column) -> Column:
@@ -29,41 +37,32 @@ def photo_id_text(src: Column) -> Column:
     return F.when(F.size(pieces) == 10, field(7, 0)).otherwise(field(6, 1))
 
 
-def card_price(price_text: Column) -> Column:
-    """The asking price, which comes before any struck-out earlier price."""
-    return parse_int(without(first_word(price_text), ",", MONEY_UNIT))
-
-
-def card_km(details: Column) -> Column:
-    """The odometer reading."""
-    return parse_int(strip(without(F.get(details, KM), "km", ",")))
-
-
-def _year_and_month(details: Column) -> Column:
-    text = F.get(details, MODEL_YEAR)
-    head = F.when(
-        text.contains(_MODEL_YEAR_END), F.substring_index(text, _MODEL_YEAR_END, 1)
-    ).otherwise(F.left(text, F.length(text) - 1))
-    return F.regexp_substr(head, F.lit(_YEAR_AND_MONTH))
-
-
-def card_model_year(details: Column) -> Column:
-    """The model year as ``YYYY-MM``."""
-    text = _year_and_month(details)
-    year = text.substr(1, 2)
-    century = F.when(year.cast("int") >= _CENTURY_PIVOT, "19").otherwise("20")
-    return F.concat(century, year, F.lit("-"), F.lpad(text.substr(5, 2), 2, "0"))
-
-
-def card_fault(card: Column, id_text: Column) -> Column:
-    """The first field that keeps a card from becoming a listing; null for a sound card."""
-    details = card["details"]
-    return (
-        F.when(parse_bigint(id_text).isNull(), "id")
-        .when(card["name_text"].isNull(), "name")
-        .when(card_price(card["price_text"]).isNull(), "price")
-        .when(card["plans"].isNull(), "plans")
-        .when(F.get(details, AREA).isNull(), "details")
-        .when(_year_and_month(details).isNull(), "model_year")
-        .when(card_km(details).isNull(), "km")
-    )
+def card_model_year(detail: Column) -> Column:
+    """A card's first detail as ``YYYY-MM``."""
+    year, month = (F.regexp_extract(detail, _MODEL_YEAR, group) for group in (1, 2))
+    full_year = F.pmod(year.try_cast("int") - _FIRST_YEAR, F.lit(100)) + _FIRST_YEAR
+    return F.concat(full_year.cast("string"), F.lit("-"), F.lpad(month, 2, "0"))
+
+
+def typed_card(card: Column, id_text: Column) -> Column:
+    """A struct of the ``id_text``, the ``raw`` card and the listing values read from them."""
+    model_year, km, fuel, area = (F.get(card["details"], place) for place in range(4))
+    values = {
+        "id_text": id_text,
+        "raw": card,
+        "id": parse_bigint(id_text),
+        "name": strip(card["name_text"]),
+        # The asking price comes first; a struck-out earlier price may follow it.
+        "price": parse_int(without(first_word(card["price_text"]), ",", MONEY_UNIT)),
+        "pc_type": F.array_join(F.transform(card["plans"], strip_left), PLAN_SEPARATOR),
+        "model_year": card_model_year(model_year),
+        "km": parse_int(strip(without(km, "km", ","))),
+        "fuel": fuel,
+        "area": area,
+    }
+    return F.struct(*(value.alias(name) for name, value in values.items()))
+
+
+def card_fault(typed: Column) -> Column:
+    """The first part of a ``typed_card`` that could not be read; null for a sound card."""
+    return F.coalesce(*(F.when(typed[value].isNull(), fault) for fault, value in _FAULTS.items()))

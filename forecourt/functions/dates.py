@@ -33,11 +33,11 @@ def week_label(day: Column) -> Column:
 
 def year_of(model_year: Column) -> Column:
     """The year that a model year starts with; null unless it starts with four ASCII digits."""
-    return F.regexp_substr(model_year, F.lit(r"\A[0-9]{4}")).cast("int")
+    return F.when(model_year.rlike(r"\A[0-9]{4}"), model_year.substr(1, 4).try_cast("int"))
 
 
 def age_in_months(model_year: Column, day: Column) -> Column:
     """Months from a ``YYYY-MM`` model year to the month of ``day``; null for any other text."""
-    valid = F.regexp_substr(model_year, F.lit(r"\A[0-9]{4}-(?:0[1-9]|1[0-2])\z"))
-    year, month = valid.substr(1, 4).cast("int"), valid.substr(6, 2).cast("int")
-    return (F.year(day) - year) * 12 + F.month(day) - month
+    valid = model_year.rlike(r"\A[0-9]{4}-(?:0[1-9]|1[0-2])\z")
+    year, month = model_year.substr(1, 4).try_cast("int"), model_year.substr(6, 2).try_cast("int")
+    return F.when(valid, (F.year(day) - year) * 12 + F.month(day) - month)

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 
 def parse_int(text: Column) -> Column:
     """``text`` as an int if it is one to nine ASCII digits and nothing else, otherwise null."""
-    return F.regexp_substr(text, F.lit(r"\A[0-9]{1,9}\z")).cast("int")
+    return F.regexp_extract(text, r"\A[0-9]{1,9}\z", 0).try_cast("int")
 
 
 def parse_bigint(text: Column) -> Column:
     """``text`` as a bigint if it is one to 18 ASCII digits and nothing else, otherwise null."""
-    return F.regexp_substr(text, F.lit(r"\A[0-9]{1,18}\z")).cast("bigint")
+    return F.regexp_extract(text, r"\A[0-9]{1,18}\z", 0).try_cast("bigint")
 
 
 def percent(part: Column, whole: Column) -> Column:

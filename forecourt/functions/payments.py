@@ -13,6 +13,18 @@ PLAN_SEPARATOR = " | "
 PER_MONTH = " 월 "
 MONEY_UNIT = "만원"
 
+_ROUTINE_PLAN = rf"([^ {MONEY_UNIT}]++){PER_MONTH}[0-9]{{1,9}}{MONEY_UNIT}(?!.* \1{PER_MONTH})"
+_ROUTINE_PLANS = rf"(?s)\A(?:{_ROUTINE_PLAN}(?:{re.escape(PLAN_SEPARATOR)}(?!\z)|\z))++\z"
+
+
+def is_routine(pc_type: Column) -> Column:
+    """Whether a listing's plans are all written in the usual way, each under a label of its own.
+
+    Such plans are well formed and cannot contradict each other. One match costs a tenth of parsing
+    them, so checks run it first and parse only the rest.
+    """
+    return pc_type.rlike(_ROUTINE_PLANS)
+
 
 def plans_of(pc_type: Column) -> Column:
     """A listing's plans as an array. Empty pieces stay, so an empty text is one empty plan."""

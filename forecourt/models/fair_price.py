@@ -1,77 +1,26 @@
-"""A fair price for every car on sale, learned from the last prices of the cars that sold.
-
-The logarithm of a price is a curve in age and mileage plus a level for the kind of car. The curve
-is fitted within kinds, so that dear models being newer does not bend it. A kind's level is pulled
-towards that of the wider kind it belongs to, which is also what an unseen kind gets.
-"""
+"""A fair price for every car on sale, learned from the last prices of the cars that sold."""
 
 from datetime import date
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.models.features import wear
-from forecourt.operators.skew import join_back
-from forecourt.operators.view import with_brand_model
-from forecourt.sources.scratch import materialize
+from forecourt.models.features import WEAR, describe
+from forecourt.models.regression import NestedRegression
 
-# Ever narrower kinds of car, and how many cars' worth of evidence the wider kind counts for.
-_KIND = ["brand", "model", "fuel"]
-_PRIOR_CARS = {"brand": 2.0, "model": 0.2, "fuel": 5.0}
-_RIDGE = 1e-3
+# Models differ far more in price than cars of one model do, so a single sale already says a lot.
+_LOG_PRICE = NestedRegression(WEAR, {"brand": 2.0, "model": 0.2, "fuel": 5.0}, ridge=0.001)
 
 
 def fair_prices(cars: DataFrame, as_of: date) -> DataFrame:
-    """Each unsold car's ``price`` and ``fair_price``, which is null if no car has sold."""
-    features = wear(F.lit(as_of))
-    described = with_brand_model(cars.withColumn("name", F.lower("name"))).withColumns(features)
-    sales = described.where(F.col("is_sold") & (F.col("price") > 0))
-    kinds = materialize(_moments(sales, list(features)))
-    estimates = described.where(~F.col("is_sold"))
-
-    curve = _wear_curve(kinds, list(features))
-    if curve is None:
-        return estimates.select("id", "price", F.lit(None).cast("double").alias("fair_price"))
-
-    level = F.lit(0.0)
-    for depth, part in enumerate(_KIND, start=1):
-        evidence = kinds.groupBy(*_KIND[:depth]).agg(
-            F.sum("cars").alias(f"{part}_cars"),
-            F.sum(F.col("cars") * (F.col("log_price") - curve)).alias(f"{part}_excess"),
-        )
-        estimates = join_back(estimates, evidence, _KIND[:depth])
-        prior = _PRIOR_CARS[part]
-        excess, weight = F.zeroifnull(f"{part}_excess"), F.zeroifnull(f"{part}_cars")
-        level = (excess + prior * level) / (weight + prior)
-    fair_price = F.greatest(F.round(F.exp(curve + level), 2), F.lit(0.01))
-    return estimates.select("id", "price", fair_price.alias("fair_price"))
-
-
-def _moments(sales: DataFrame, features: list[str]) -> DataFrame:
-    """Per kind: its cars, the mean of every variable, and the ``scatter`` around those means."""
-    variables = [*features, "log_price"]
-    scatter = [f"regr_sxy({x}, {y})" for x in features for y in variables]
-    return (
-        sales.withColumn("log_price", F.log("price"))
-        .groupBy(*_KIND)
-        .agg(
-            F.count("*").alias("cars"),
-            *(F.avg(name).alias(name) for name in variables),
-            F.expr(f"array({', '.join(scatter)})").alias("scatter"),
-        )
-    )
-
-
-def _wear_curve(kinds: DataFrame, features: list[str]) -> Column | None:
-    """The log price of an average kind of car as an expression of its ``features``."""
-    size, cars = len(features), F.col("cars")
-    means = [F.sum(cars * F.col(name)) / F.sum(cars) for name in [*features, "log_price"]]
-    sums = [F.sum(F.col("scatter")[entry]) for entry in range(size * (size + 1))]
-    means, sums = kinds.agg(F.array(*means), F.array(*sums)).first()
-    if means[0] is None:
-        return None
-    scatter = np.reshape(sums, (size, size + 1))
-    slopes = np.linalg.solve(scatter[:, :size] + _RIDGE * np.eye(size), scatter[:, size])
-    terms = (float(s) * (F.col(name) - mean) for s, name, mean in zip(slopes, features, means))
-    return sum(terms, F.lit(means[size]))
+    """Each unsold car's ``price`` and ``fair_price``, which is null if no car has sold.
+
+    The logarithm of a price is a curve in age and mileage plus a level for brand, model and fuel.
+    """
+    described = describe(cars, F.lit(as_of))
+    on_sale = described.where(~F.col("is_sold"))
+    model = _LOG_PRICE.fit(described.where(F.col("is_sold") & (F.col("price") > 0)), F.log("price"))
+    if model is None:
+        return on_sale.select("id", "price", F.lit(None).cast("double").alias("fair_price"))
+    fair_price = F.greatest(F.round(F.exp("prediction"), 2), F.lit(0.01))
+    return model.predict(on_sale).select("id", "price", fair_price.alias("fair_price"))

@@ -1,9 +1,12 @@
-"""Measures of wear that the price and sale models share."""
+"""How the price and sale models describe a car."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import age_in_months
+from forecourt.operators.view import with_brand_model
+
+WEAR = ["age", "age_squared", "age_unknown", "mileage", "mileage_squared"]
 
 # Beyond these, a car is simply old or worn, and an absurd value must not drag a fit along.
 _OLDEST_MONTHS = 300
@@ -14,14 +17,18 @@ def _scaled(value: Column, highest: int) -> Column:
     return F.least(F.greatest(value, F.lit(0)), F.lit(highest)) / highest
 
 
-def wear(day: Column) -> dict[str, Column]:
-    """A car's age on ``day`` and its mileage, scaled to 0..1, with their squares. Never null."""
-    months = age_in_months(F.col("model_year"), day)
-    age, mileage = _scaled(months, _OLDEST_MONTHS), _scaled(F.col("km"), _HIGHEST_KM)
-    return {
-        "age": age,
-        "age_squared": F.pow(age, 2),
-        "age_unknown": months.isNull().cast("double"),
-        "mileage": mileage,
-        "mileage_squared": F.pow(mileage, 2),
-    }
+def describe(cars: DataFrame, day: Column) -> DataFrame:
+    """Add ``brand`` and ``model`` regardless of case, and the ``WEAR`` columns as of ``day``.
+
+    Those lie between 0 and 1 and are never null.
+    """
+    months = F.col("age_months")
+    return (
+        with_brand_model(cars.withColumn("name", F.lower("name")))
+        .withColumn("age_months", age_in_months(F.col("model_year"), day))
+        .withColumn("age", _scaled(months, _OLDEST_MONTHS))
+        .withColumn("age_squared", F.col("age") * F.col("age"))
+        .withColumn("age_unknown", months.isNull().cast("double"))
+        .withColumn("mileage", _scaled(F.col("km"), _HIGHEST_KM))
+        .withColumn("mileage_squared", F.col("mileage") * F.col("mileage"))
+    )

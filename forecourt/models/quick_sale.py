@@ -1,24 +1,16 @@
-"""The chance that a car sells soon after it is listed, by logistic regression."""
+"""The chance that a car sells soon after it is listed."""
 
+import math
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.models.features import wear
-from forecourt.operators.view import with_brand_model
-from forecourt.sources.scratch import materialize
+from forecourt.models.features import WEAR, describe
+from forecourt.models.regression import NestedRegression
 
-# Categories are hashed, so the model's size does not grow with the number of names.
-_CATEGORIES = ["brand", "model", "fuel", "area"]
-_HASH_BUCKETS = 1 << 14
-# How many cars' worth of evidence it takes to move a coefficient. Measures are stretched so that
-# this holds back only the categories.
-_PENALTY = 8.0
-_MEASURE_SCALE = 4.0
+# One car's fate is mostly luck, so a kind needs many cars before it departs from the wider one.
+_QUICK_SHARE = NestedRegression(WEAR, {"brand": 20.0, "model": 12.0}, ridge=0.5)
 
 
 def quick_sale_probability(
@@ -30,25 +22,25 @@ def quick_sale_probability(
     ``probability`` is null if there are no earlier cars.
     """
     listed = F.col("crawled_at")
-    quick = F.col("is_sold") & F.datediff("sold_at", listed).between(0, quick_days)
-    measures = {name: value * _MEASURE_SCALE for name, value in wear(listed).items()}
-    measures["log_price"] = F.log(F.greatest("price", F.lit(1)) / 1000)
-    inputs = [*_CATEGORIES, *measures]
-    described = materialize(
-        with_brand_model(cars.withColumn("name", F.lower("name")))
-        .withColumns(measures)
-        .select("id", "crawled_at", quick.eqNullSafe(True).alias("quick"), *inputs)
-    )
-    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_HASH_BUCKETS)
-    examples = hasher.transform(described).withColumn("label", F.col("quick").cast("double"))
-    earlier, later = examples.where(listed < learn_before), examples.where(listed >= learn_before)
-
-    probability = F.lit(None).cast("double")
-    if known := earlier.count():
-        learner = LogisticRegression(
-            regParam=_PENALTY / known, standardization=False, maxIter=25, tol=1e-4
-        )
-        later = learner.fit(earlier).transform(later)
-        probability = F.round(vector_to_array("probability")[1], 6)
-    outcome = F.when(listed <= as_of - timedelta(days=quick_days), F.col("quick"))
-    return later.select("id", outcome.alias("quick"), probability.alias("probability"))
+    quick = (F.col("is_sold") & F.datediff("sold_at", listed).between(0, quick_days)).eqNullSafe(True)
+    outcome = F.when(listed <= as_of - timedelta(days=quick_days), quick).alias("quick")
+    described = describe(cars, listed)
+    later = described.where(listed >= learn_before)
+    model = _QUICK_SHARE.fit(described.where(listed < learn_before), quick.cast("double"))
+    if model is None:
+        return later.select("id", outcome, F.lit(None).cast("double").alias("probability"))
+    probability = F.round(_as_probability(F.col("prediction"), model.mean), 6)
+    return model.predict(later).select("id", outcome, probability.alias("probability"))
+
+
+def _as_probability(share: Column, base_rate: float) -> Column:
+    """Bend a linear estimate into the logistic curve that touches it at the base rate.
+
+    This is the first Newton step of a logistic regression. Further steps would each cost a pass over
+    all cars and hardly change the ranking.
+    """
+    variance = base_rate * (1 - base_rate)
+    if variance <= 0:
+        return F.lit(base_rate)
+    log_odds = math.log(base_rate / (1 - base_rate)) + (share - base_rate) / variance
+    return 1 / (1 + F.exp(-log_odds))

@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.payments import plan_cost, plan_fault, plan_label, plans_of
-from forecourt.operators.folding import fold_runs, unfold_runs
+from forecourt.functions.payments import is_routine, plan_cost, plan_fault, plan_label, plans_of
+from forecourt.operators.folding import count_per_run, fold_runs, unfold_runs
 from forecourt.schemas import LISTING_COLUMNS
 
 
 def has_null() -> Column:
     """Whether any of a row's listing columns is null."""
-    return F.greatest(*(F.isnull(name) for name in LISTING_COLUMNS))
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in LISTING_COLUMNS))
 
 
 def drop_duplicates(listings: DataFrame) -> DataFrame:
@@ -30,21 +30,18 @@ def clean(listings: DataFrame) -> DataFrame:
     return drop_duplicates(drop_nulls(listings))
 
 
-def null_profile(distinct: DataFrame) -> DataFrame:
-    """Per run, over its distinct rows: the nulls in each column, and rows with and without any."""
-    return distinct.groupBy("run_seq").agg(
-        *(F.count_if(F.isnull(name)).alias(f"null_{name}") for name in LISTING_COLUMNS),
-        F.count_if(has_null()).alias("rows_with_nulls"),
-        F.count_if(~has_null()).alias("rows_out"),
-    )
+def null_profile(folded: DataFrame) -> DataFrame:
+    """Per run of a folded history: the nulls in each column, and the rows with and without any."""
+    nulls = {f"null_{name}": F.isnull(name) for name in LISTING_COLUMNS}
+    return count_per_run(folded, **nulls, rows_with_nulls=has_null(), rows_out=~has_null())
 
 
-def quality_report(listings: DataFrame, distinct: DataFrame | None = None) -> DataFrame:
+def quality_report(listings: DataFrame, folded: DataFrame | None = None) -> DataFrame:
     """Per run, what cleaning removes: surplus copies first, then rows with nulls.
 
-    A caller that already has the distinct rows passes them to save the shuffle.
+    A caller that has already folded the listings passes those too, to save the shuffle.
     """
-    profile = null_profile(drop_duplicates(listings) if distinct is None else distinct)
+    profile = null_profile(fold_runs(listings) if folded is None else folded)
     received = listings.groupBy("run_seq").agg(F.count("*").alias("rows_in"))
     duplicates = F.col("rows_in") - F.col("rows_with_nulls") - F.col("rows_out")
     return received.join(profile, "run_seq").select(
@@ -71,5 +68,6 @@ def parse_plans(listings: DataFrame) -> DataFrame:
 
 def malformed_plans(listings: DataFrame) -> DataFrame:
     """One row per plan that ``parse_plans`` leaves out, with the ``reason``."""
-    plans = explode_plans(listings).withColumn("reason", plan_fault(F.col("plan_text")))
+    unusual = listings.where(~is_routine(F.col("pc_type")))
+    plans = explode_plans(unusual).withColumn("reason", plan_fault(F.col("plan_text")))
     return plans.where(F.col("reason").isNotNull())

@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions import cards
+from forecourt.functions.cards import card_fault, photo_id_text, typed_card
 from forecourt.functions.dates import local_date
-from forecourt.functions.numbers import parse_bigint, parse_int
-from forecourt.functions.payments import PLAN_SEPARATOR
-from forecourt.functions.text import strip, strip_left, without
+from forecourt.functions.numbers import parse_int
+from forecourt.functions.text import strip, without
 from forecourt.operators.markup import scan_markup
 from forecourt.schemas import LISTING_COLUMNS, PAGE_KEY
 
@@ -19,19 +18,15 @@ DETAIL_URL = "https://cars.example/detail?id="
 
 CARD_KEY = [*PAGE_KEY, "pos"]
 CARD_TEXTS = ["name_text", "price_text", "plans", "details"]
-PAIRING_COLUMNS = [*PAGE_KEY, "captured_at", "cards", "id_texts", "reasons"]
+PAIRING_COLUMNS = [*PAGE_KEY, "captured_at", "pairs"]
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """One row per distinct page with its status, cards and vehicle photos. Works on streams too.
+    """One row per distinct page with its status, cards, photos and their typed ``pairs``.
 
-    Everything else in this module starts from these rows. Counts are taken before copies are
-    dropped, so a caller that needs only counts shuffles no texts.
+    Everything else in this module starts from these rows, of a table or of a stream. They are
+    finished before copies are dropped, so only the columns that a caller uses are shuffled.
     """
-    photos = F.transform(
-        F.filter("images", lambda i: (i["alt"] == PHOTO_ALT) & i["src"].rlike(PHOTO_ADDRESS)),
-        lambda i: i.dropFields("alt").withField("id_text", cards.photo_id_text(i["src"])),
-    )
     total = parse_int(without(strip(F.col("total_text")), ","))
     status = (
         F.when(~F.col("has_container") | F.col("pager_alt").isNull(), "error")
@@ -39,20 +34,18 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .when(total.isNotNull(), "last")
         .otherwise("error")
     )
-    pair_count = F.least(F.size("cards"), F.size("photos"))
-    reasons = F.slice(F.zip_with("cards", "id_texts", cards.card_fault), 1, pair_count)
     return (
         scan_markup(pages if pages.isStreaming else _on_all_cores(pages))
-        .withColumns({"photos": photos, "status": status})
-        .withColumn("id_texts", F.col("photos.id_text"))
-        .withColumn("reasons", reasons)
+        .withColumns({"photos": _vehicle_photos(F.col("images")), "status": status})
+        .withColumn("pairs", _typed_pairs(F.col("cards"), F.col("photos.id_text")))
         .withColumns(
             {
                 "advertised": F.when(F.col("status") == "last", total),
                 "card_count": F.size("cards"),
                 "photo_count": F.size("photos"),
                 "image_count": F.size("images"),
-                "reject_count": F.size(F.array_compact("reasons")),
+                "id_count": F.size(F.array_distinct("photos.id_text")),
+                "reject_count": F.size(F.array_compact("pairs.reason")),
                 "displaced_count": F.size(F.filter("photos", _is_displaced)),
             }
         )
@@ -61,6 +54,23 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def _vehicle_photos(images: Column) -> Column:
+    photos = F.filter(images, lambda i: (i["alt"] == PHOTO_ALT) & i["src"].rlike(PHOTO_ADDRESS))
+    return F.transform(photos, lambda photo: photo.withField("id_text", photo_id_text(photo["src"])))
+
+
+def _typed_pairs(cards: Column, id_texts: Column) -> Column:
+    """The nth card typed with the nth photo's id, and its ``reason`` and ``raw`` texts if faulty.
+
+    Cards carry no id, so position is the only link. Surplus cards or photos are left out.
+    """
+    paired = F.slice(F.zip_with(cards, id_texts, typed_card), 1, F.least(F.size(cards), F.size(id_texts)))
+    judged = F.transform(paired, lambda pair: pair.withField("reason", card_fault(pair)))
+    return F.transform(
+        judged, lambda pair: pair.withField("raw", F.when(pair["reason"].isNotNull(), pair["raw"]))
+    )
+
+
 def _on_all_cores(pages: DataFrame) -> DataFrame:
     """Spread an input that is too small to keep even half of the cores busy."""
     cores = pages.sparkSession.sparkContext.defaultParallelism
@@ -88,35 +98,11 @@ def extract_ids(parsed: DataFrame) -> DataFrame:
     return _numbered(parsed, F.col("photos")).select(*CARD_KEY, "src", "id_text")
 
 
-def pair_cards(parsed: DataFrame) -> DataFrame:
-    """Each page's nth card with the ``id_text`` of its nth photo, and any ``reason`` to reject it.
-
-    Cards carry no id, so position is the only link. Surplus cards or photos are left out.
-    """
-    pairs = F.slice(F.arrays_zip("cards", "id_texts", "reasons"), 1, F.size("reasons"))
-    return _numbered(parsed, pairs).select(
-        *CARD_KEY,
-        "captured_at",
-        F.col("id_texts").alias("id_text"),
-        F.col("reasons").alias("reason"),
-        *(f"cards.{name}" for name in CARD_TEXTS),
-    )
-
-
-def type_cards(paired: DataFrame, detail_url: str = DETAIL_URL) -> DataFrame:
-    """Add the ten listing columns to paired cards. What cannot be read is null."""
-    details, id_text = F.col("details"), F.col("id_text")
-    return paired.withColumns(
+def pair_cards(parsed: DataFrame, detail_url: str = DETAIL_URL) -> DataFrame:
+    """Every card that has a photo, with the listing columns and any ``reason`` to reject it."""
+    return _numbered(parsed, F.col("pairs")).withColumns(
         {
-            "id": parse_bigint(id_text),
-            "name": strip(F.col("name_text")),
-            "price": cards.card_price(F.col("price_text")),
-            "pc_type": F.array_join(F.transform("plans", strip_left), PLAN_SEPARATOR),
-            "model_year": cards.card_model_year(details),
-            "km": cards.card_km(details),
-            "fuel": F.get(details, cards.FUEL),
-            "area": F.get(details, cards.AREA),
-            "url": F.concat(F.lit(detail_url), id_text),
+            "url": F.concat(F.lit(detail_url), "id_text"),
             "crawled_at": local_date(F.col("captured_at")),
         }
     )
@@ -124,14 +110,14 @@ def type_cards(paired: DataFrame, detail_url: str = DETAIL_URL) -> DataFrame:
 
 def extract_listings(parsed: DataFrame, detail_url: str = DETAIL_URL) -> DataFrame:
     """The paired cards that can be read, as listings."""
-    typed = type_cards(pair_cards(parsed), detail_url)
-    return typed.where(F.col("reason").isNull()).select(*CARD_KEY, *LISTING_COLUMNS)
+    sound = pair_cards(parsed, detail_url).where(F.col("reason").isNull())
+    return sound.select(*CARD_KEY, *LISTING_COLUMNS)
 
 
 def rejected_cards(parsed: DataFrame) -> DataFrame:
     """The paired cards that cannot, with the reason and their raw texts."""
     rejected = pair_cards(parsed).where(F.col("reason").isNotNull())
-    return rejected.select(*CARD_KEY, "id_text", "reason", *CARD_TEXTS)
+    return rejected.select(*CARD_KEY, "id_text", "reason", *(f"raw.{name}" for name in CARD_TEXTS))
 
 
 def page_status(parsed: DataFrame) -> DataFrame:

@@ -54,6 +54,13 @@ def unfold_runs(folded: DataFrame) -> DataFrame:
     )
 
 
+def count_per_run(folded: DataFrame, **conditions: Column) -> DataFrame:
+    """Per run, how many of its rows meet each condition. Only the counts are unfolded."""
+    counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
+    by_pattern = unfold_runs(folded.groupBy("run_block", "run_bits").agg(*counts))
+    return by_pattern.groupBy("run_seq").agg(*(F.sum(name).alias(name) for name in conditions))
+
+
 def share_a_run() -> Column:
     """Aggregate over folded rows of one block: whether any run showed more than one of them."""
     return F.sum(F.bit_count("run_bits")) > F.bit_count(F.bit_or("run_bits"))

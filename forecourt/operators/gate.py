@@ -1,14 +1,16 @@
 """Deciding whether a snapshot is safe to merge. Any row it lacks would become a false sale."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import local_date
-from forecourt.functions.payments import PLAN_SEPARATOR, plan_cost, plan_label, plans_of
-from forecourt.operators.cleaning import explode_plans, parse_plans
-from forecourt.operators.folding import fold_runs, share_a_run, unfold_runs
+from forecourt.functions.payments import is_routine
+from forecourt.operators.cleaning import malformed_plans, parse_plans
+from forecourt.operators.folding import count_per_run, fold_runs, share_a_run, unfold_runs
 from forecourt.operators.skew import join_back
-from forecourt.schemas import OFFER_KEY, OFFER_PRICES, VEHICLE_ATTRIBUTES
+from forecourt.schemas import OFFER_PRICES, VEHICLE_ATTRIBUTES
 
 ACCEPTED = "accepted"
 UNLOGGED = "unlogged"
@@ -19,47 +21,40 @@ BAD_PLAN = "bad_plan"
 CONFLICT = "conflict"
 
 
-def _contested(plans: DataFrame, target: str, key: list[str], payload: list[str]) -> DataFrame:
+def _claim(target: str, label: Column, payload: list[str]) -> Column:
+    values = F.array(*(F.col(name).cast("string") for name in payload))
+    return F.struct(F.lit(target).alias("target"), label.alias("pc_type"), values.alias("payload"))
+
+
+def key_conflicts(plans: DataFrame, target: str | None = None) -> DataFrame:
+    """Every key for which an upsert could not tell which row to keep, per run if there are runs.
+
+    An id with several sets of attributes conflicts in the ``target`` ``vehicles``; an id and plan
+    with several prices or costs in ``offers``. By default both are checked, in one pass.
+    """
     run = ["run_seq"] if "run_seq" in plans.columns else []
-    label = F.col("pc_type") if "pc_type" in key else F.lit("")
+    claims = {
+        "vehicles": _claim("vehicles", F.lit(""), VEHICLE_ATTRIBUTES),
+        "offers": _claim("offers", F.col("pc_type"), OFFER_PRICES),
+    }
+    checked = [claims[target]] if target else claims.values()
     return (
-        plans.groupBy(*run, *key)
-        .agg(F.count_distinct(*payload).alias("variants"))
+        plans.select(*run, "id", F.inline(F.array(*checked)))
+        .groupBy(*run, "target", "id", "pc_type")
+        .agg(F.count_distinct("payload").alias("variants"))
         .where(F.col("variants") > 1)
-        .select(*run, F.lit(target).alias("target"), "id", label.alias("pc_type"), "variants")
     )
 
 
-def vehicle_conflicts(plans: DataFrame) -> DataFrame:
-    """The ids to which one snapshot's plan rows give more than one set of attributes."""
-    return _contested(plans, "vehicles", ["id"], VEHICLE_ATTRIBUTES)
-
-
-def offer_conflicts(plans: DataFrame) -> DataFrame:
-    """The ids and plans to which one snapshot's plan rows give more than one price or cost."""
-    return _contested(plans, "offers", OFFER_KEY, OFFER_PRICES)
-
-
-def key_conflicts(plans: DataFrame) -> DataFrame:
-    """Every key for which an upsert could not tell which row to keep, per run if there are runs."""
-    return vehicle_conflicts(plans).unionByName(offer_conflicts(plans))
-
-
-def _repeats_a_label(pc_type: Column) -> Column:
-    plans = plans_of(pc_type)
-    labels = F.array_distinct(F.transform(plans, plan_label))
-    return pc_type.contains(PLAN_SEPARATOR) & (F.size(labels) < F.size(plans))
-
-
 def history_conflicts(folded: DataFrame) -> DataFrame:
     """``key_conflicts`` of every run in a folded history of clean listings.
 
-    Only an id with two different rows in one run, or with one label twice in a row, can conflict.
+    Only an id with two different rows in one run, or with unusually written plans, can conflict.
     Those few are found first, and only their rows are unfolded and compared.
     """
     suspects = (
         folded.groupBy("id", "run_block")
-        .agg((share_a_run() | F.bool_or(_repeats_a_label(F.col("pc_type")))).alias("suspect"))
+        .agg((share_a_run() | F.bool_or(~is_routine(F.col("pc_type")))).alias("suspect"))
         .where("suspect")
     )
     doubtful = join_back(folded, suspects, ["id", "run_block"], "left_semi")
@@ -72,38 +67,47 @@ def refuse_incomplete(manifests: DataFrame) -> DataFrame:
     return manifests.select("run_seq", "run_ts", refusal.alias("refusal"))
 
 
-def judge_runs(folded: DataFrame, runs: DataFrame) -> DataFrame:
-    """Every run's ``as_of`` day, its number of ``clean_rows`` and its ``verdict``.
+class Findings(NamedTuple):
+    """What is known about the runs from their rows. Every table has a ``run_seq``."""
+
+    sizes: DataFrame
+    bad_plans: DataFrame
+    conflicts: DataFrame
+
+
+def inspect_runs(folded: DataFrame) -> Findings:
+    """The ``clean_rows``, malformed plans and conflicts in a folded history of clean listings."""
+    return Findings(
+        sizes=count_per_run(folded, clean_rows=F.lit(True)),
+        bad_plans=unfold_runs(malformed_plans(folded)),
+        conflicts=history_conflicts(folded),
+    )
+
+
+def judge_runs(runs: DataFrame, findings: Findings) -> DataFrame:
+    """Every run's ``as_of`` day, its sizes and its ``verdict``.
 
-    ``folded`` is a folded history of clean listings. ``runs`` has ``run_seq``, ``run_ts`` and a
-    ``refusal`` that is already known, if any; its columns are kept.
+    ``runs`` has ``run_seq``, ``run_ts`` and a ``refusal`` that is already known, if any; its
+    columns are kept.
     """
-    tallies = (
-        unfold_runs(
-            explode_plans(folded)
-            .groupBy("run_block", "run_bits")
-            .agg(
-                F.count_if(F.col("plan_pos") == 1).alias("rows"),
-                F.bool_or(plan_cost(F.col("plan_text")).isNull()).alias("malformed"),
-            )
-        )
+    faults = (
+        findings.bad_plans.select("run_seq", F.lit(True).alias("malformed"))
+        .union(findings.conflicts.select("run_seq", F.lit(False)))
         .groupBy("run_seq")
-        .agg(F.sum("rows").alias("clean_rows"), F.bool_or("malformed").alias("malformed"))
+        .agg(F.when(F.bool_or("malformed"), BAD_PLAN).otherwise(CONFLICT).alias("fault"))
     )
-    conflicts = history_conflicts(folded).groupBy("run_seq").agg(F.lit(True).alias("contested"))
-    verdict = (
-        F.when(F.col("run_ts").isNull(), UNLOGGED)
-        .when(F.col("refusal").isNotNull(), F.col("refusal"))
-        .when(F.col("clean_rows").isNull(), EMPTY)
-        .when(F.col("malformed"), BAD_PLAN)
-        .when(F.col("contested"), CONFLICT)
-        .otherwise(ACCEPTED)
+    verdict = F.coalesce(
+        F.when(F.col("run_ts").isNull(), UNLOGGED),
+        "refusal",
+        F.when(F.col("clean_rows") == 0, EMPTY),
+        "fault",
+        F.lit(ACCEPTED),
     )
     return (
-        runs.join(tallies.join(conflicts, "run_seq", "left"), "run_seq", "full")
-        .withColumns({"as_of": local_date(F.col("run_ts")), "verdict": verdict})
+        runs.join(findings.sizes.join(faults, "run_seq", "left"), "run_seq", "full")
         .fillna({"clean_rows": 0})
-        .drop("malformed", "contested")
+        .withColumns({"as_of": local_date(F.col("run_ts")), "verdict": verdict})
+        .drop("fault")
     )
 
 
@@ -111,8 +115,7 @@ def volume_anomalies(
     listings: DataFrame, manifests: DataFrame, lookback: int = 8, min_percent: int = 80
 ) -> DataFrame:
     """Flag complete runs with far fewer cars than the median of the complete runs before them."""
-    sightings = unfold_runs(fold_runs(listings.dropna().select("id", "run_seq")))
-    cars = sightings.groupBy("run_seq").agg(F.count("*").alias("cars"))
+    cars = count_per_run(fold_runs(listings.dropna().select("id", "run_seq")), cars=F.lit(True))
     earlier_runs = Window.orderBy("run_seq").rowsBetween(-lookback, -1)
     too_few = F.col("cars") * 100 < F.col("baseline") * min_percent
     return (

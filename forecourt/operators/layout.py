@@ -13,7 +13,6 @@ def _signals() -> dict[str, tuple[str, Column, Column]]:
     cards, photos, images = F.col("card_count"), F.col("photo_count"), F.col("image_count")
     pairs = F.least(cards, photos)
     card_like = F.greatest(cards, "name_count", "price_count")
-    distinct_ids = F.size(F.array_distinct("id_texts"))
     return {
         "pages_without_container": (LOST_CARDS, page & ~has_container, page),
         "pages_without_cards": (LOST_CARDS, has_container & (cards == 0), has_container),
@@ -23,7 +22,7 @@ def _signals() -> dict[str, tuple[str, Column, Column]]:
         "images_not_taken_as_photos": (WRONG_IDS, images - photos, images),
         "misaligned_pages": (WRONG_IDS, cards != photos, has_container),
         "photos_away_from_their_card": (WRONG_IDS, F.col("displaced_count"), pairs),
-        "ids_repeated_on_a_page": (WRONG_IDS, photos - distinct_ids, photos),
+        "ids_repeated_on_a_page": (WRONG_IDS, photos - F.col("id_count"), photos),
     }
 
 

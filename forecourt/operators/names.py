@@ -4,8 +4,7 @@ There is no dictionary of models. Which words are prefixes and which spellings a
 from how the stock uses them.
 """
 
-import pyarrow as pa
-import pyarrow.compute as pc
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,9 +53,9 @@ def unify_names(vehicles: DataFrame) -> DataFrame:
 
 
 def _normalized(text: Column, form: str) -> Column:
-    @F.arrow_udf("string")
-    def normalize(texts: pa.Array) -> pa.Array:
-        return pc.utf8_normalize(texts, form)
+    @F.pandas_udf("string")
+    def normalize(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize(form)
 
     return normalize(text)
 

@@ -29,8 +29,8 @@ def accepted_history(
 ) -> tuple[DataFrame, RunCalendar]:
     """The clean listings, folded into ``scratch``, and the calendar of the runs safe to merge."""
     folded = scratch.table(fold_runs(cleaning.drop_nulls(listings)))
-    accepted = gate.judge_runs(folded, runs).where(F.col("verdict") == gate.ACCEPTED)
-    return folded, RunCalendar.of(accepted)
+    judged = gate.judge_runs(runs, gate.inspect_runs(folded))
+    return folded, RunCalendar.of(judged.where(F.col("verdict") == gate.ACCEPTED))
 
 
 def after_last_run(rows: DataFrame, version: Version | None) -> DataFrame:
@@ -79,8 +79,10 @@ class Loader:
         with Scratch(spark) as scratch:
             distinct = scratch.table(fold_runs(listings))
             clean = cleaning.drop_nulls(distinct)
-            quality = cleaning.quality_report(listings, unfold_runs(distinct))
-            report = scratch.table(gate.judge_runs(clean, runs).join(quality, "run_seq", "left"))
+            quality = cleaning.quality_report(listings, distinct)
+            sizes = quality.withColumnRenamed("rows_out", "clean_rows")
+            findings = gate.Findings(*scratch.tables(*gate.inspect_runs(clean)._replace(sizes=sizes)))
+            report = scratch.table(gate.judge_runs(runs, findings))
             judged = fetch_runs(report.select("run_seq", "as_of", "verdict"))
             if not judged:
                 return
@@ -89,7 +91,7 @@ class Loader:
                 spark,
                 partial(self._merge, base, clean, RunCalendar(accepted), scratch),
                 partial(self._archive, clean, report),
-                partial(self._record, clean, report, {run.verdict for run in judged}),
+                partial(self._record, report, findings),
             )
             if draft:
                 self.store.publish(draft)
@@ -113,10 +115,7 @@ class Loader:
             whole = report.where(F.col("verdict").isin(gate.ACCEPTED, gate.BAD_PLAN, gate.CONFLICT))
             write_archive(unfold_runs(clean), whole, self.archive_dir)
 
-    def _record(self, clean: DataFrame, report: DataFrame, verdicts: set[str]) -> None:
+    def _record(self, report: DataFrame, findings: gate.Findings) -> None:
         self.run_reports.upsert(report.drop("refusal"))
-        if gate.BAD_PLAN in verdicts:
-            rejects = unfold_runs(cleaning.malformed_plans(clean))
-            write_by_run(rejects, f"{self.report_dir}/bad_plans")
-        if gate.CONFLICT in verdicts:
-            write_by_run(gate.history_conflicts(clean), f"{self.report_dir}/conflicts")
+        write_by_run(findings.bad_plans, f"{self.report_dir}/bad_plans")
+        write_by_run(findings.conflicts, f"{self.report_dir}/conflicts")

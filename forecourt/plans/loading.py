@@ -38,11 +38,11 @@ def ingest_pages_to_state(
     manifests = read_table(spark, data_dir, "crawl_runs").select("run_seq", "run_ts")
     refusal = F.when(~F.col("complete"), gate.INCOMPLETE).when(F.col("rejected") > 0, gate.BAD_CARD)
     with Scratch(spark) as scratch:
-        parsed = scratch.table(extraction.parse_pages(pages).drop("photos"))
+        parsed = scratch.table(extraction.parse_pages(pages).drop("cards", "photos"))
         write_by_run(extraction.rejected_cards(parsed), f"{loader.report_dir}/bad_cards")
         audit = extraction.audit_runs(parsed).withColumn("refusal", refusal)
         listings = extraction.extract_listings(parsed).select(*TABLES["listings"].names)
-        loader.load(scratch.table(listings), audit.join(manifests, "run_seq", "left"))
+        loader.load(listings, audit.join(manifests, "run_seq", "left"))
     return state_rows(loader.store.current())
 
 

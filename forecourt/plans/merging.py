@@ -59,7 +59,7 @@ def merge_staged_snapshot(
 def upsert_vehicles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the next ``vehicles`` table: staged ids are inserted or overwritten, others stay."""
     staged = read_table(spark, data_dir, "staged_plans")
-    accepted, report = _judge(staged, gate.vehicle_conflicts(staged))
+    accepted, report = _judge(staged, gate.key_conflicts(staged, "vehicles"))
     stored = read_state(spark, data_dir).vehicles
     vehicles = merge.upsert_vehicles(stored, staged.where(F.lit(accepted)))
     output = _output(spark, output_dir)
@@ -72,7 +72,7 @@ def merge_offers(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Returns both, each row with its ``action``.
     """
     staged = read_table(spark, data_dir, "staged_plans")
-    accepted, report = _judge(staged, gate.offer_conflicts(staged))
+    accepted, report = _judge(staged, gate.key_conflicts(staged, "offers"))
     stored, staged = read_state(spark, data_dir).offers, staged.where(F.lit(accepted))
     output = _output(spark, output_dir)
     version = output.replace(

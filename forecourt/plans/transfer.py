@@ -63,7 +63,7 @@ def database_bulk_append(
     """Append the staged snapshot to a database table in bulk, and return that table as read back."""
     with connect(spark, url) as database:
         database.append(read_table(spark, data_dir, "staged_plans"), table)
-        return materialize(database.read(spark, table, TABLES["staged_plans"]))
+        return materialize(database.read(table, TABLES["staged_plans"]))
 
 
 def database_read_listings(
@@ -80,4 +80,4 @@ def database_read_listings(
     """
     tables = zip(State._fields, (vehicles, offers, sale_status))
     with connect(spark, url) as database:
-        return display_rows(State(*(database.read(spark, t, TABLES[name]) for name, t in tables)))
+        return display_rows(State(*(database.read(t, TABLES[name]) for name, t in tables)))

@@ -13,7 +13,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A load compiles more classes than the default cache of 100 holds, and the next reuses them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Captured pages are small files, and snapshots compress so well that even a small file is
     # worth splitting. The default charges 4 MB for opening one.
     "spark.sql.files.openCostInBytes": "256k",

@@ -3,66 +3,117 @@
 import re
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 URL_SETTING = "spark.forecourt.jdbc.url"
 BATCH_ROWS = 20_000
 
+_UPLOAD_ATTEMPTS = 3
 _DERBY_DROPPED = "08006"
+# Derby inserts twice as fast when writers take turns at a table as when they lock every row.
+_DERBY_TABLE_LOCKS = "ALTER TABLE {table} LOCKSIZE TABLE"
+_DERBY_WAIT_FOR_LOCKS = "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')"
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC connection. ``options`` go to Spark's JDBC source: user, password and so on.
+    """A JDBC database. ``properties`` are those of its connections: user, password and so on.
 
-    ``connections`` bounds how many tasks talk to the database at once. Text columns are created
-    with the database's own unbounded text type unless ``text_type`` names another.
+    ``connections`` bounds how many tasks talk to it at once. ``table_setup`` is a statement that
+    readies a new ``{table}`` for loading.
     """
 
+    spark: SparkSession
     url: str = field(repr=False)
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
-    text_type: str | None = None
+    table_setup: str | None = None
 
     def append(self, rows: DataFrame, table: str, batch_rows: int = BATCH_ROWS) -> None:
-        """Append ``rows`` to ``table``, creating it from their schema if it is missing.
+        """Append all of ``rows`` to ``table`` exactly once, or none; a missing table is created.
 
-        Each task sends its rows in batches and commits once, so a failed task leaves none behind.
+        A task that is lost just after it committed is run again and sends its rows twice. So tasks
+        upload to a landing table of this call's own, which is counted before the database moves its
+        rows over in one statement.
         """
-        writer = rows.write.format("jdbc").options(**self._options(table), batchsize=batch_rows)
-        texts = [column.name for column in rows.schema if column.dataType == StringType()]
-        if self.text_type and texts:
-            declared = ", ".join(f"`{name}` {self.text_type}" for name in texts)
-            writer = writer.option("createTableColumnTypes", declared)
-        writer.mode("append").save()
-
-    def read(
-        self, spark: SparkSession, table: str, schema: StructType, split_on: str = "id"
-    ) -> DataFrame:
-        """A table, or a parenthesised and aliased query, with the columns of ``schema``.
+        expected = rows.count()
+        for _ in range(_UPLOAD_ATTEMPTS):
+            landing = f"{table}_{uuid.uuid4().hex[:12]}"
+            try:
+                self.upload(rows, landing, batch_rows)
+                if self._fetch(f"SELECT COUNT(*) FROM {landing}") == expected:
+                    self._move(landing, table, rows.columns)
+                    return
+            finally:
+                if self._has(landing):
+                    self._execute(f"DROP TABLE {landing}")
+        raise RuntimeError(f"No upload for {table} held the expected {expected:,} rows")
+
+    def upload(self, rows: DataFrame, table: str, batch_rows: int) -> None:
+        """Create ``table`` and fill it in batches, with one transaction per task.
+
+        Columns get the database's match for their declared types; text gets an unbounded one.
+        """
+        options = {**self._options(table), "batchsize": batch_rows}
+        rows.limit(0).write.save(format="jdbc", **options)
+        if self.table_setup:
+            self._execute(self.table_setup.format(table=table))
+        rows.write.save(format="jdbc", mode="append", **options)
+
+    def read(self, table: str, schema: StructType, split_on: str = "id") -> DataFrame:
+        """A table, or a parenthesised and aliased query, with the columns and types of ``schema``.
 
         Tasks read disjoint ranges of the integer column ``split_on``, so each row comes once.
         """
-        options = self._options(table)
-        low, high = self._bounds(spark, table, split_on)
-        if low is not None:
-            options.update(partitionColumn=split_on, lowerBound=low, upperBound=high)
-        return spark.read.format("jdbc").options(**options).load().to(schema)
-
-    def _bounds(self, spark: SparkSession, table: str, column: str) -> tuple[int, int]:
-        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        quoted = dialect.quoteIdentifier(column)
-        query = f"(SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table}) bounds"
-        return tuple(spark.read.format("jdbc").options(**self._options(query)).load().first())
+        reader = self.spark.read.format("jdbc").options(**self._options(table))
+        column = self._dialect().quoteIdentifier(split_on)
+        low, high = (self._fetch(f"SELECT {end}({column}) FROM {table}") for end in ("MIN", "MAX"))
+        return reader.load(partitionColumn=split_on, lowerBound=low, upperBound=high).to(schema)
+
+    def _move(self, landing: str, table: str, columns: list[str]) -> None:
+        dialect = self._dialect()
+        if self._has(table):
+            listed = ", ".join(dialect.quoteIdentifier(name) for name in columns)
+            self._execute(f"INSERT INTO {table} ({listed}) SELECT {listed} FROM {landing}")
+        elif self.url.startswith("jdbc:derby:"):
+            self._execute(f"RENAME TABLE {landing} TO {table.rpartition('.')[2]}")
+        else:
+            self._execute(f"ALTER TABLE {landing} RENAME TO {table.rpartition('.')[2]}")
 
     def _options(self, table: str) -> dict[str, object]:
-        own = {"url": self.url, "dbtable": table, "numPartitions": self.connections}
-        return {**self.options, **own}
+        return {**self.properties, "url": self.url, "dbtable": table, "numPartitions": self.connections}
+
+    def _dialect(self) -> Any:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _connection(self) -> closing:
+        properties = self.spark._jvm.java.util.Properties()
+        properties.putAll(dict(self.properties))
+        return closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties))
+
+    def _execute(self, statement: str) -> None:
+        with self._connection() as connection:
+            connection.createStatement().execute(statement)
+
+    def _fetch(self, query: str) -> int:
+        """The whole number that a query returns; zero for null."""
+        with self._connection() as connection:
+            result = connection.createStatement().executeQuery(query)
+            result.next()
+            return result.getLong(1)
+
+    def _has(self, table: str) -> bool:
+        try:
+            self._execute(self._dialect().getTableExistsQuery(table))
+        except Py4JJavaError:
+            return False
+        return True
 
 
 @contextmanager
@@ -74,18 +125,21 @@ def connect(spark: SparkSession, url: str | None = None) -> Iterator[Database]:
     """
     url = url or spark.conf.get(URL_SETTING, None)
     if url:
-        yield Database(url)
+        yield Database(spark, url)
         return
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise ValueError(f"Executors cannot see an embedded database; set {URL_SETTING}.")
     embedded = f"jdbc:derby:memory:forecourt{uuid.uuid4().hex}"
-    manager = spark._jvm.java.sql.DriverManager
-    manager.getConnection(f"{embedded};create=true").close()
+    no_log_file = ("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    spark._jvm.System.getProperties().putIfAbsent(*no_log_file)
+    open_connection = spark._jvm.java.sql.DriverManager.getConnection
+    with closing(open_connection(f"{embedded};create=true")) as connection:
+        connection.createStatement().execute(_DERBY_WAIT_FOR_LOCKS)
     try:
-        yield Database(embedded)
+        yield Database(spark, embedded, table_setup=_DERBY_TABLE_LOCKS)
     finally:
         try:
-            manager.getConnection(f"{embedded};drop=true")
+            open_connection(f"{embedded};drop=true")
         except Py4JJavaError as outcome:
             # Derby reports even a successful drop as an exception.
             if outcome.java_exception.getSQLState() != _DERBY_DROPPED:

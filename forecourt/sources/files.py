@@ -44,12 +44,18 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a UTF-8 file appear whole. Raises ``FileExistsError`` rather than replace one."""
-    system, located = resolve(spark, path)
-    pending = located.suffix(f".{uuid.uuid4().hex}.pending")
-    stream = system.create(pending, False)
+    pending = f"{path}.{uuid.uuid4().hex}.pending"
+    system, located = resolve(spark, pending)
+    stream = system.create(located, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(located) or not system.rename(pending, located):
+    put_in_place(spark, pending, path)
+
+
+def put_in_place(spark: SparkSession, pending: str, path: str) -> None:
+    """Give a finished file or folder its final name. Raises ``FileExistsError`` if that is taken."""
+    system, located = resolve(spark, path)
+    if system.exists(located) or not system.rename(resolve(spark, pending)[1], located):
         raise FileExistsError(path)

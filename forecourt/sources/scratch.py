@@ -2,10 +2,11 @@
 
 import tempfile
 import uuid
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.session import run_together
 from forecourt.sources import files
 
 
@@ -55,6 +56,10 @@ class Scratch:
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def tables(self, *independent: DataFrame) -> list[DataFrame]:
+        """``table`` for several DataFrames, computed side by side."""
+        return run_together(self._spark, *(partial(self.table, rows) for rows in independent))
+
     def __enter__(self) -> "Scratch":
         return self
 

@@ -6,11 +6,11 @@ a job has to remember is either one entry per car or lies in tables that are rea
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import cleaning, tracking
 from forecourt.operators.regions import with_region
+from forecourt.operators.skew import join_back
 from forecourt.session import run_together
 from forecourt.sources.scratch import Scratch, fresh_folder
 from forecourt.sources.tables import empty_table, read_table
@@ -19,9 +19,9 @@ from forecourt.streaming.runner import read_stream, run_stream
 from forecourt.streaming.sinks import BatchLog, keep_current
 
 
-def _span(batch: DataFrame, column: str) -> Column:
-    """A filter for the range that ``column`` covers in the batch."""
-    return F.col(column).between(*batch.agg(F.min(column), F.max(column)).first())
+def _append_unseen(log: BatchLog, rows: DataFrame, batch_id: int) -> None:
+    earlier = log.read_around(rows, "run_seq", before=batch_id)
+    log.append(join_back(cleaning.drop_duplicates(rows), earlier, rows.columns, "left_anti"), batch_id)
 
 
 def stream_clean_listings(
@@ -42,11 +42,10 @@ def stream_clean_listings(
     quarantine = BatchLog(spark, f"{output_dir}/quarantine", listings.schema)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        runs, faulty = _span(batch, "run_seq"), batch.where(cleaning.has_null()).distinct()
         run_together(
             spark,
-            partial(table.append_unseen, cleaning.clean(batch), batch_id, runs),
-            partial(quarantine.append_unseen, faulty, batch_id, runs),
+            partial(_append_unseen, table, batch.where(~cleaning.has_null()), batch_id),
+            partial(_append_unseen, quarantine, batch.where(cleaning.has_null()), batch_id),
         )
 
     run_stream(spark, listings.writeStream.foreachBatch(append), output_dir, every)
@@ -122,9 +121,8 @@ def stream_daily_region_supply(
     supply = KeyedTable(spark, f"{output_dir}/table", ["crawled_at", "region"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        days = _span(batch, "crawled_at")
-        cars.append(tracking.daily_cars(batch), batch_id)
-        supply.upsert(tracking.daily_supply(cars.read().where(days)), batch_id)
+        stored = cars.append(tracking.daily_cars(batch), batch_id)
+        supply.upsert(tracking.daily_supply(cars.read_around(stored, "crawled_at")), batch_id)
 
     run_stream(spark, located.writeStream.foreachBatch(update), output_dir, every)
     return supply.read(tracking.daily_supply(cars.read()).schema)

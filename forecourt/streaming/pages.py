@@ -20,8 +20,8 @@ def stream_extract_listings(
     """Append each arriving page's listings to a table, and its unreadable cards to a quarantine."""
     parsed = extraction.parse_pages(read_stream(spark, data_dir, "result_pages", files_per_batch))
     unreadable = F.col("reason").isNotNull()
-    raw_card = F.when(unreadable, F.struct("reason", "id_text", *extraction.CARD_TEXTS))
-    cards = extraction.type_cards(extraction.pair_cards(parsed)).select(
+    raw_card = F.when(unreadable, F.struct("reason", "id_text", "raw.*"))
+    cards = extraction.pair_cards(parsed).select(
         *extraction.CARD_KEY, *LISTING_COLUMNS, raw_card.alias("raw_card")
     )
     output_dir = output_dir or fresh_folder(spark, "stream")

@@ -1,5 +1,7 @@
 """Where streams put their results. A batch that is replayed after a failure takes effect once."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -48,15 +50,19 @@ def keep_current(totals: DataFrame, key: list[str], output_dir: str, every: str
 
 
 class BatchLog:
-    """An append-only table with one folder per batch, which a replay of that batch replaces."""
+    """An append-only table with one folder per batch, which appears whole and only once."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self._spark, self._path, self._schema = spark, path, schema
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        writer = rows.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("batch_id")
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._path)
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows of one batch, unless an earlier attempt did, and return them as stored."""
+        folder = f"{self._path}/batch_id={batch_id}"
+        if not files.exists(self._spark, folder):
+            pending = f"{self._path}/_pending-{uuid.uuid4().hex}"
+            rows.write.parquet(pending)
+            files.put_in_place(self._spark, pending, folder)
+        return self._spark.read.schema(self._schema).parquet(folder)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those ``before`` one."""
@@ -66,12 +72,12 @@ class BatchLog:
             rows = rows.where(F.col("batch_id") < before)
         return rows.drop("batch_id")
 
-    def append_unseen(self, rows: DataFrame, batch_id: int, scope: Column) -> None:
-        """Store those of the distinct ``rows`` that no earlier batch had.
+    def read_around(self, batch: DataFrame, column: str, before: int | None = None) -> DataFrame:
+        """``read``, kept to the range of ``column`` that a batch covers.
 
-        ``scope`` is a filter that all the rows pass. It reaches Parquet's statistics, so of the
-        earlier batches only the parts that could hold a copy are read.
+        Batches come roughly in order, so Parquet's statistics rule out most of the log.
         """
-        earlier = self.read(before=batch_id).where(scope).alias("earlier")
-        same = [F.col(f"new.{name}").eqNullSafe(F.col(f"earlier.{name}")) for name in rows.columns]
-        self.append(rows.alias("new").join(earlier, same, "left_anti"), batch_id)
+        if before == 0:
+            return empty_table(self._spark, self._schema)
+        low, high = batch.agg(F.min(column), F.max(column)).first()
+        return self.read(before).where(F.col(column).between(low, high))
