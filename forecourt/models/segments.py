@@ -37,7 +37,10 @@ def market_segments(cars: DataFrame, as_of: date, segments: int = 8, seed: int =
     cells = stock.groupBy(*(F.floor(value * _CELLS_PER_DEVIATION) for value in point)).agg(
         array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("cars")
     )
-    learner = KMeans(k=segments, seed=seed, weightCol="cars", predictionCol="segment", tol=0.01)
+    # The default block solver fails when there are fewer distinct points than segments.
+    learner = KMeans(
+        k=segments, seed=seed, tol=0.01, solver="row", weightCol="cars", predictionCol="segment"
+    )
     model = learner.fit(cells.select("features", "cars"))
     located = stock.withColumn("features", array_to_vector(F.array(*point)))
     return model.transform(located).drop("features")

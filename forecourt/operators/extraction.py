@@ -157,7 +157,8 @@ def audit_runs(parsed: DataFrame) -> DataFrame:
         parsed,
         extracted=F.sum(F.least("card_count", "photo_count") - F.col("reject_count")),
         rejected=F.sum("reject_count"),
-    )
+        all_totals=F.sum("advertised"),
+    ).withColumn("advertised", F.col("all_totals"))
     summed = ["pages", "error_pages", "advertised", "extracted", "rejected"]
     return searches.groupBy("run_seq").agg(
         F.count("*").alias("searches"),

@@ -8,13 +8,20 @@ from forecourt.schemas import TABLES
 
 
 def read_listing_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per line: the listing columns, or ``broken_line`` and its ``file_name``."""
-    schema = StructType([*TABLES["listings"], StructField("broken_line", StringType())])
-    lines = spark.read.json(
-        folder, schema=schema, mode="PERMISSIVE", columnNameOfCorruptRecord="broken_line"
+    """One row per line that is not empty: a listing, or a ``broken_line`` and its ``file_name``."""
+    schema = StructType([*TABLES["listings"], StructField("unreadable", StringType())])
+    record = F.from_json("value", schema, {"columnNameOfCorruptRecord": "unreadable"})
+    broken = F.col("record.unreadable").isNotNull() | F.col("record.run_seq").isNull()
+    return (
+        spark.read.text(folder)
+        .where(F.col("value") != "")
+        .select("value", "_metadata.file_name", record.alias("record"))
+        .select(
+            *(f"record.{name}" for name in TABLES["listings"].names),
+            F.when(broken, F.col("value")).alias("broken_line"),
+            F.when(broken, F.col("file_name")).alias("file_name"),
+        )
     )
-    broken = F.col("broken_line").isNotNull()
-    return lines.withColumn("file_name", F.when(broken, F.col("_metadata.file_name")))
 
 
 def whole_lines(lines: DataFrame) -> DataFrame:
@@ -23,5 +30,5 @@ def whole_lines(lines: DataFrame) -> DataFrame:
 
 
 def broken_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are not JSON or do not fit the listing schema, with the file that has them."""
+    """The lines that are not JSON, do not fit the schema or name no run, each with its file."""
     return lines.where(F.col("broken_line").isNotNull()).select("file_name", "broken_line")
