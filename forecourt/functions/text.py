@@ -47,5 +47,10 @@ def brand_of(name: Column) -> Column:
 
 def model_of(name: Column) -> Column:
     """A car's model: words two to five of its name, joined by single spaces."""
-    words = F.regexp_extract(name, r"(?U)\A\s*+\S++\s++(\S++(?:\s++\S++){0,3})", 1)
-    return F.regexp_replace(words, r"(?U)\s{2,}|[\s&&[^ ]]", " ")
+    words = F.regexp_extract_all(name, F.lit(r"(?U)\S+"), 0)
+    # Most names have single spaces, and cutting those is much cheaper than listing their words.
+    five_words = F.substring_index(name, " ", 5)
+    return F.when(
+        five_words.rlike(r"(?U)\A\S++(?: \S++)++\z"),
+        F.substr(five_words, F.instr(five_words, " ") + 1),
+    ).otherwise(F.array_join(F.slice(words, 2, 4), " "))

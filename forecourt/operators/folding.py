@@ -13,10 +13,17 @@ _BLOCK_SHIFT = 6
 _BLOCK_RUNS = 1 << _BLOCK_SHIFT
 
 
+def _block_of(run: str) -> Column:
+    return F.shiftright(run, _BLOCK_SHIFT)
+
+
+def _offset_of(run: str) -> Column:
+    return F.col(run).bitwiseAND(_BLOCK_RUNS - 1).cast("int")
+
+
 def _fold(rows: DataFrame, keys: list[str], run: str, *extra: Column) -> DataFrame:
-    offset = F.col(run).bitwiseAND(_BLOCK_RUNS - 1).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)
-    block = F.shiftright(run, _BLOCK_SHIFT).alias("run_block")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _offset_of(run))
+    block = _block_of(run).alias("run_block")
     return rows.groupBy(*keys, block).agg(F.bit_or(bit).alias("run_bits"), *extra)
 
 
@@ -54,6 +61,12 @@ def unfold_runs(folded: DataFrame) -> DataFrame:
     )
 
 
+def rows_shown_in(folded: DataFrame, run: str) -> DataFrame:
+    """The folded rows that the run in their column ``run`` showed, with that as ``run_seq``."""
+    shown = (F.col("run_block") == _block_of(run)) & _is_set(_offset_of(run))
+    return folded.where(shown).withColumnRenamed(run, "run_seq").drop("run_block", "run_bits")
+
+
 def count_per_run(folded: DataFrame, **conditions: Column) -> DataFrame:
     """Per run, how many of its rows meet each condition. Only the counts are unfolded."""
     counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())

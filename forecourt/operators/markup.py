@@ -6,10 +6,12 @@ nothing; filtering, pairing and typing are Spark expressions in ``extraction``.
 """
 
 import re
+import sys
 from bisect import bisect_right
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from html import unescape
+from itertools import count
 from operator import itemgetter
 
 import pyarrow as pa
@@ -47,15 +49,16 @@ _FOUND = """
 """
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?:>|\Z)"""
+_REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>?"""
 _MARKUP = re.compile(
     rf"""(<(?:
-          /[a-zA-Z][^>]*+(?:>|\Z)
+          /[^>]*+>?
+        | (?:span|div|li|ul|p)(?:[ ]class="[^"]*+")?+>
         | (?i:script)(?=[\s/>]){_REST_OF_TAG}.*?(?=</(?i:script)[\s/>]|\Z)
         | (?i:style)(?=[\s/>]){_REST_OF_TAG}.*?(?=</(?i:style)[\s/>]|\Z)
         | [a-zA-Z]{_REST_OF_TAG}
         | !--.*?(?:-->|\Z)
-        | [!?/][^>]*+(?:>|\Z)
+        | [!?][^>]*+>?
     ))""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
@@ -72,7 +75,7 @@ def _has_classes(classes: list[str], wanted: str) -> bool:
 def _read_tag(markup: str) -> tuple[int, str, list[str], dict[str, str]]:
     """What a piece of markup does, its tag name, the roles it matches and its attributes."""
     found = _TAG_NAME.match(markup)
-    name = found[2].lower() if found and markup.endswith(">") else ""
+    name = sys.intern(found[2].lower()) if found and markup.endswith(">") else ""
     if name in ("", "script", "style"):
         return _STANDS_ALONE, name, [], {}
     if found[1]:
@@ -94,24 +97,24 @@ class _Page:
     element of its name and everything opened since; elements left open end with the page.
     """
 
-    def __init__(self, html: str, known_tags: dict):
+    def __init__(self, html: str, read_tag: Callable):
         self.pieces = pieces = _MARKUP.split(html)
         self.whole = [-1, len(pieces), {}]
-        self.elements = defaultdict(list)
-        open_names, open_elements = [], []
-        for place in range(1, len(pieces), 2):
-            markup = pieces[place]
-            tag = known_tags.get(markup) or known_tags.setdefault(markup, _read_tag(markup))
+        self.elements = {role: [] for role in SELECTORS}
+        open_names, open_elements, unselected = [], [], [0, 0]
+        for place, tag in zip(count(1, 2), map(read_tag, pieces[1::2])):
             effect, name, roles, attributes = tag
             if effect == _CLOSES:
-                closed = name not in open_names
-                while not closed:
+                if name in open_names:
+                    while open_names.pop() != name:
+                        open_elements.pop()[1] = place
                     open_elements.pop()[1] = place
-                    closed = open_names.pop() == name
                 continue
-            element = [place, len(pieces) if effect == _OPENS else place, attributes]
-            for role in roles:
-                self.elements[role].append(element)
+            element = unselected
+            if roles:
+                element = [place, len(pieces) if effect == _OPENS else place, attributes]
+                for role in roles:
+                    self.elements[role].append(element)
             if effect == _OPENS:
                 open_names.append(name)
                 open_elements.append(element)
@@ -134,9 +137,9 @@ class _Page:
         return inside and [self.text(element) for element in self.all(role, inside)]
 
 
-def scan_page(html: str | None, known_tags: dict | None = None) -> dict:
-    """The raw texts of one page. ``known_tags`` remembers tags between pages, as most repeat."""
-    page = _Page(html or "", {} if known_tags is None else known_tags)
+def scan_page(html: str | None, read_tag: Callable = _read_tag) -> dict:
+    """The raw texts of one page. Most tags repeat, so for many pages pass a cached ``read_tag``."""
+    page = _Page(html or "", read_tag)
     container = page.first("container", page.whole)
     arrows = page.all("image", page.first("pager", page.whole))
     return {
@@ -174,13 +177,13 @@ def scan_markup(pages: DataFrame) -> DataFrame:
     arrow_type = to_arrow_type(found_type)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
+        seen, read_tag = set(), lru_cache(maxsize=4096)(_read_tag)
         for batch in batches:
             keys = zip(*(batch[name].to_pylist() for name in PAGE_KEY))
             fresh = {key: row for row, key in enumerate(keys) if key not in seen}
             seen.update(fresh)
-            html, known_tags = batch["html"], {}
-            found = [scan_page(html[row].as_py(), known_tags) for row in fresh.values()]
+            html = batch["html"]
+            found = [scan_page(html[row].as_py(), read_tag) for row in fresh.values()]
             rows = batch.select(kept).take(pa.array(fresh.values(), pa.int64()))
             yield rows.append_column("found", pa.array(found, arrow_type))
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.cleaning import parse_plans
-from forecourt.operators.folding import collect_runs, unfold_runs
+from forecourt.operators.folding import collect_runs, rows_shown_in, unfold_runs
 from forecourt.operators.kpis import count_conditions
 from forecourt.operators.merge import replace_listed
 from forecourt.operators.run_calendar import RunCalendar
@@ -30,16 +30,21 @@ def sightings_by_id(folded: DataFrame, calendar: RunCalendar) -> DataFrame:
     return seen.select("id", "shown_in", first_seen.alias("first_seen"))
 
 
-def latest_listings(folded: DataFrame, sightings: DataFrame, calendar: RunCalendar) -> DataFrame:
-    """The rows of each id in ``sightings`` from the last run that showed it."""
-    last = sightings.select("id", calendar.run_at(F.array_max("shown_in")).alias("last_run"))
-    rows = unfold_runs(join_back(folded, last, ["id"], "inner"))
-    return rows.where(F.col("run_seq") == F.col("last_run")).drop("last_run")
+def _rows_of_last_step(folded: DataFrame, last: DataFrame, calendar: RunCalendar) -> DataFrame:
+    last_runs = last.select("id", calendar.run_at(F.col("last_step")).alias("last_run"))
+    return rows_shown_in(join_back(folded, last_runs, ["id"], "inner"), "last_run")
 
 
 def latest_plans(folded: DataFrame, sightings: DataFrame, calendar: RunCalendar) -> DataFrame:
     """Each run's plan rows, without those of ids that a later run shows again."""
-    return parse_plans(latest_listings(folded, sightings, calendar)).select(*PLAN_COLUMNS, "run_seq")
+    last = sightings.withColumn("last_step", F.array_max("shown_in"))
+    return parse_plans(_rows_of_last_step(folded, last, calendar)).select(*PLAN_COLUMNS, "run_seq")
+
+
+def last_listings_of_sold(folded: DataFrame, calendar: RunCalendar) -> DataFrame:
+    """For each id that the final run lacks, its rows in the last run that showed it."""
+    last = calendar.number(unfold_runs(folded)).groupBy("id").agg(F.max("step").alias("last_step"))
+    return _rows_of_last_step(folded, last.where(F.col("last_step") < len(calendar)), calendar)
 
 
 def status_history(sale_status: DataFrame, sightings: DataFrame, calendar: RunCalendar) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.operators import catalog, kpis, regions, view
 from forecourt.schemas import State
 from forecourt.settings import DEFAULT_BRAND, DEFAULT_MODEL, DEFAULT_REPORT_DATE
+from forecourt.sources.geography import read_branches, read_map_regions
 from forecourt.sources.scratch import Scratch, fresh_folder
 from forecourt.sources.state import read_state
-from forecourt.sources.tables import read_table
 from forecourt.sources.versioned import VersionedTables
 
 
@@ -32,8 +32,8 @@ def _retrievable_by(rows: DataFrame, column: str) -> DataFrame:
 
 def _region_map(spark: SparkSession, data_dir: str, state: State) -> DataFrame:
     by_branch = regions.branch_stock(view.tracked_vehicles(state))
-    by_region = regions.region_stock(by_branch, read_table(spark, data_dir, "branches"))
-    return regions.region_points(by_region, read_table(spark, data_dir, "map_regions"))
+    by_region = regions.region_stock(by_branch, read_branches(spark, data_dir))
+    return regions.region_points(by_region, read_map_regions(spark, data_dir))
 
 
 def market_overview(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.operators import closing, estimates, history
 from forecourt.operators.cleaning import drop_nulls
 from forecourt.operators.run_calendar import RunCalendar
+from forecourt.sources.geography import read_branches, read_map_regions
 from forecourt.sources.scratch import fresh_folder
 from forecourt.sources.tables import read_table
 from forecourt.sources.versioned import VersionedTables
@@ -54,8 +55,7 @@ def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How cars on sale move between branches and regions."""
-    branches = read_table(spark, data_dir, "branches")
-    return history.branch_transfers(*_history(spark, data_dir), branches)
+    return history.branch_transfers(*_history(spark, data_dir), read_branches(spark, data_dir))
 
 
 def markdowns_before_sale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def markdowns_before_sale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_closing_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's stock and its asking value at the end of every day."""
-    geography = (read_table(spark, data_dir, name) for name in ("branches", "map_regions"))
+    geography = read_branches(spark, data_dir), read_map_regions(spark, data_dir)
     return closing.daily_closing_stock(*_history(spark, data_dir), *geography)
 
 

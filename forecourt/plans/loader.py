@@ -11,24 +11,34 @@ from forecourt.operators.folding import fold_runs, unfold_runs
 from forecourt.operators.run_calendar import Run, RunCalendar, fetch_runs
 from forecourt.schemas import LEDGER
 from forecourt.session import run_together
-from forecourt.sources.archive import write_archive
+from forecourt.sources.archive import read_archived_runs, write_archive
 from forecourt.sources.scratch import Scratch
 from forecourt.sources.state import StateStore
 from forecourt.sources.tables import empty_table, read_table, write_by_run
 from forecourt.sources.versioned import KeyedTable, Version
 
 
-def read_snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The raw listings, and their runs with the incomplete ones refused."""
+def read_snapshots(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The raw listings, or those in an archive, and their runs with the incomplete ones refused."""
     manifests = read_table(spark, data_dir, "crawl_runs")
-    return read_table(spark, data_dir, "listings"), gate.refuse_incomplete(manifests)
+    if archive_dir:
+        listings = read_archived_runs(spark, archive_dir, manifests.where("complete"))
+    else:
+        listings = read_table(spark, data_dir, "listings")
+    return listings, gate.refuse_incomplete(manifests)
 
 
 def accepted_history(
-    listings: DataFrame, runs: DataFrame, scratch: Scratch
+    listings: DataFrame, runs: DataFrame, scratch: Scratch, dated: bool = True
 ) -> tuple[DataFrame, RunCalendar]:
-    """The clean listings, folded into ``scratch``, and the calendar of the runs safe to merge."""
-    folded = scratch.table(fold_runs(cleaning.drop_nulls(listings)))
+    """The clean listings, folded into ``scratch``, and the calendar of the runs safe to merge.
+
+    Unless ``dated``, they lose ``crawled_at``, which no verdict depends on, and fold much tighter.
+    """
+    clean = cleaning.drop_nulls(listings)
+    folded = scratch.table(fold_runs(clean if dated else clean.drop("crawled_at")))
     judged = gate.judge_runs(runs, gate.inspect_runs(folded))
     return folded, RunCalendar.of(judged.where(F.col("verdict") == gate.ACCEPTED))
 
@@ -46,7 +56,7 @@ class Loader:
 
     Under ``report_dir`` it keeps ``runs`` (each run's verdict and quality counts), ``bad_plans``
     and ``conflicts``. It archives only if given an ``archive_dir``. With ``keep_ledger``, every
-    state version also has a ``ledger`` of what each merged run did.
+    state version from then on also has a ``ledger`` of what each merged run did.
 
     Publishing the new state is the last step, and every step before it can be repeated. So a load
     that fails anywhere is simply run again, and one that succeeded does nothing the second time.
@@ -105,7 +115,7 @@ class Loader:
         sightings = scratch.table(replay.sightings_by_id(clean, calendar))
         staged = write_by_run(replay.latest_plans(clean, sightings, calendar), scratch.new_path())
         tables = replay.apply_runs(state, staged, sightings, calendar)._asdict()
-        if self.keep_ledger:
+        if self.keep_ledger or (base and "ledger" in base.schemas):
             entries = replay.load_ledger(state, clean, sightings, calendar)
             tables["ledger"] = self.ledger().unionByName(entries)
         return self.store.draft(tables, base, calendar.runs[-1].run_seq)

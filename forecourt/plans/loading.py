@@ -70,24 +70,30 @@ def load_snapshots(
 
 
 def rebuild_state_from_archive(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, report_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    archive_dir: str | None = None,
+    report_dir: str | None = None,
 ) -> DataFrame:
     """Build the state in a new ``state_dir`` from the snapshot history alone.
 
-    Returns what loading the history run by run into empty tables would: one row per id and plan.
+    The history is the listings table or, given an ``archive_dir``, the CSV archive, which holds one
+    run per hour. Returns what loading it run by run into empty tables would: one row per id and plan.
     """
+    listings, runs = read_snapshots(spark, data_dir, archive_dir)
     store = StateStore(spark, state_dir or fresh_folder(spark, "state"))
-    Loader(store, report_dir or fresh_folder(spark, "reports")).load(*read_snapshots(spark, data_dir))
+    Loader(store, report_dir or fresh_folder(spark, "reports")).load(listings, runs)
     return state_rows(store.current())
 
 
 def top_brands_from_history(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The best-selling brands straight from the raw snapshots, without storing a state."""
     with Scratch(spark) as scratch:
-        folded, calendar = accepted_history(*read_snapshots(spark, data_dir), scratch)
-        sold = replay.sightings_by_id(folded, calendar).where(F.array_max("shown_in") < len(calendar))
-        last_seen = replay.latest_listings(folded, sold, calendar).select(*DISPLAY_COLUMNS).distinct()
-        view = with_brand_model(last_seen).withColumn("is_sold", F.lit(True))
+        listings, runs = read_snapshots(spark, data_dir)
+        folded, calendar = accepted_history(listings, runs, scratch, dated=False)
+        sold = replay.last_listings_of_sold(folded, calendar).select(*DISPLAY_COLUMNS).distinct()
+        view = with_brand_model(sold).withColumn("is_sold", F.lit(True))
         return materialize(catalog.top_brands(view, k))
 
 

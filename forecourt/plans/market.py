@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.operators import chains, comparables, names, pricing, sales
 from forecourt.operators.view import priced_cars, tracked_vehicles
 from forecourt.settings import DEFAULT_REPORT_DATE
+from forecourt.sources.geography import read_branches
 from forecourt.sources.state import read_state
-from forecourt.sources.tables import read_table
 
 
 def _tracked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,15 +45,14 @@ def time_on_market_survival(
 
 def stock_ageing(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_REPORT_DATE) -> DataFrame:
     """How much of each region's stock has been on sale for how long."""
-    return sales.stock_ageing(_cars(spark, data_dir), read_table(spark, data_dir, "branches"), as_of)
+    return sales.stock_ageing(_cars(spark, data_dir), read_branches(spark, data_dir), as_of)
 
 
 def sell_through_cube(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_REPORT_DATE
 ) -> DataFrame:
     """Stock, four-week sales and days of supply by region, brand and fuel, with all subtotals."""
-    branches = read_table(spark, data_dir, "branches")
-    return sales.sell_through_cube(_tracked(spark, data_dir), branches, as_of)
+    return sales.sell_through_cube(_tracked(spark, data_dir), read_branches(spark, data_dir), as_of)
 
 
 def depreciation_curves(spark: SparkSession, data_dir: str) -> DataFrame:

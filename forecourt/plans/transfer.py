@@ -18,27 +18,27 @@ from forecourt.sources.tables import read_table, write_by_run
 from forecourt.sources.versioned import KeyedTable
 
 
-def import_page_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the captured HTML files under ``data_dir`` into a page table, separated by run.
+def import_page_files(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Turn the captured HTML files under ``folder`` into a page table, separated by run.
 
     Returns each stored page's length and SHA-256, to check against what the crawler wrote.
     """
-    pages = write_by_run(read_page_files(spark, data_dir), output_dir or fresh_folder(spark, "pages"))
+    pages = write_by_run(read_page_files(spark, folder), output_dir or fresh_folder(spark, "pages"))
     chars = F.length("html").cast("bigint").alias("chars")
     return pages.select(*PAGE_KEY, chars, F.sha2("html", 256).alias("sha256"))
 
 
 def import_listing_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, folder: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn the JSON-lines files under ``data_dir`` into typed ``listings``, separated by run.
+    """Turn the JSON-lines files under ``folder`` into typed ``listings``, separated by run.
 
     Lines that cannot be read go to ``broken_lines`` with their file's name. Nothing is cleaned.
     """
     output_dir = output_dir or fresh_folder(spark, "import")
     quarantine = KeyedTable(spark, f"{output_dir}/broken_lines", ["file_name"])
     with Scratch(spark) as scratch:
-        lines = scratch.table(listing_files.read_listing_lines(spark, data_dir))
+        lines = scratch.table(listing_files.read_listing_lines(spark, folder))
         listings, _ = run_together(
             spark,
             partial(write_by_run, listing_files.whole_lines(lines), f"{output_dir}/listings"),

@@ -18,6 +18,11 @@ _DIALECT = {
 }
 
 
+def _run_of_each_hour(runs: DataFrame) -> DataFrame:
+    run_hour = local_hour_stamp(F.col("run_ts")).alias("run_hour")
+    return runs.groupBy(run_hour).agg(F.max("run_seq").alias("run_seq"))
+
+
 def write_archive(clean: DataFrame, runs: DataFrame, path: str) -> None:
     """Archive the clean listings of ``runs`` (``run_seq``, ``run_ts``) under their run hours.
 
@@ -25,11 +30,8 @@ def write_archive(clean: DataFrame, runs: DataFrame, path: str) -> None:
     alone. A quoted CSV file cannot be split when it is read, so each hour is cut into files of
     about one shuffle partition.
     """
-    hours = runs.groupBy(local_hour_stamp(F.col("run_ts")).alias("run_hour")).agg(
-        F.max("run_seq").alias("run_seq")
-    )
     (
-        clean.join(hours, "run_seq")
+        clean.join(_run_of_each_hour(runs), "run_seq")
         .select(*LISTING_COLUMNS, "run_hour")
         .hint("rebalance", "run_hour")
         .write.partitionBy("run_hour")
@@ -46,3 +48,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """
     rows = spark.read.schema(ARCHIVE).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
     return rows.fillna("").select("run_hour", *LISTING_COLUMNS)
+
+
+def read_archived_runs(spark: SparkSession, path: str, runs: DataFrame) -> DataFrame:
+    """The archive as a listings table, each hour under the highest of its ``runs``."""
+    numbered = read_archive(spark, path).join(_run_of_each_hour(runs), "run_hour")
+    return numbered.select(*LISTING_COLUMNS, "run_seq")

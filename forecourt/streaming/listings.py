@@ -12,8 +12,9 @@ from forecourt.operators import cleaning, tracking
 from forecourt.operators.regions import with_region
 from forecourt.operators.skew import join_back
 from forecourt.session import run_together
+from forecourt.sources.geography import read_branches
 from forecourt.sources.scratch import Scratch, fresh_folder
-from forecourt.sources.tables import empty_table, read_table
+from forecourt.sources.tables import empty_table
 from forecourt.sources.versioned import KeyedTable
 from forecourt.streaming.runner import read_stream, run_stream
 from forecourt.streaming.sinks import BatchLog, keep_current
@@ -113,7 +114,7 @@ def stream_daily_region_supply(
     """
     output_dir = output_dir or fresh_folder(spark, "stream")
     listings = read_stream(spark, data_dir, "listings", files_per_batch)
-    branches = read_table(spark, data_dir, "branches")
+    branches = read_branches(spark, data_dir)
     located = with_region(listings.dropna(subset=["id", "crawled_at"]), branches).select(
         "crawled_at", "region", "id", "price"
     )

@@ -6,8 +6,9 @@ from forecourt.operators import catalog
 from forecourt.operators.view import DISPLAY_COLUMNS
 from forecourt.plans import dashboard
 from forecourt.plans import dashboard_sql as sql
+from forecourt.schemas import State
 from forecourt.sources.versioned import VersionedTables
-from tests.support import TODAY, assert_same_rows, car, run_sql, values, write_state
+from tests.support import TODAY, add_file, assert_same_rows, car, run_sql, values, write_state
 
 AVAILABLE = f"SELECT {', '.join(DISPLAY_COLUMNS)} FROM ({sql.LISTING_VIEW_SQL}) WHERE NOT is_sold"
 
@@ -56,3 +57,12 @@ def test_selecting_a_brand_keeps_model_counts_of_all_brands(view):
     assert values(points, "price", "is_sold", "cnt") == [(2, True, 2), (3, False, 2)]
     assert values(catalog.available_listings(view, brand="가람"), "model") == ["은하", "한별"]
     assert values(catalog.available_listings(view, model="한별"), "brand") == ["가람", "다온"]
+
+
+def test_a_folder_without_geography_uses_the_default_map(spark, tmp_path):
+    cars = [car(id, area=area) for id, area in enumerate(["강남", "화곡", "강남 ", "수원", "원주"])]
+    for name in State._fields:
+        add_file(tmp_path, name, cars)
+    points = values(dashboard.region_stock_map(spark, str(tmp_path)), "ord", "region", "cnt")
+    assert len(points) == 11
+    assert [point for point in points if point[2]] == [(0, "서울", 2), (1, "경기", 2), (10, "강원", 1)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import cleaning, merge
 from forecourt.operators.view import state_rows
-from forecourt.plans import dashboard, loading, merging
+from forecourt.plans import dashboard, loading, merging, transfer
 from forecourt.plans.loader import Loader, read_snapshots
 from forecourt.plans.loading_sql import LOAD_LEDGER_SQL, LOAD_SNAPSHOTS_SQL
 from forecourt.plans.quality_sql import KEY_CONFLICTS_SQL, PLAN_REJECTS_SQL, RUN_LOAD_GATE_SQL
@@ -25,6 +25,7 @@ from tests.support import (
     frame,
     listing,
     manifest,
+    read_records,
     records,
     run_sql,
     values,
@@ -193,3 +194,10 @@ def test_each_table_is_refused_only_for_its_own_conflicts(spark, tmp_path):
     assert values(merging.merge_offers(spark, two_kms), "action") == ["inserted", "unchanged"]
     assert values(merging.upsert_vehicles(spark, two_prices), "action") == ["inserted", "unchanged"]
     assert values(merging.merge_offers(spark, two_prices), "action") == ["unchanged"]
+
+
+def test_the_state_can_be_rebuilt_from_the_csv_archive(spark, lifecycle_dir, tmp_path):
+    transfer.archive_snapshots(spark, lifecycle_dir, f"{tmp_path}/archive")
+    only_manifests = write_tables(tmp_path / "in", crawl_runs=read_records(lifecycle_dir, "crawl_runs"))
+    rebuilt = loading.rebuild_state_from_archive(spark, only_manifests, None, f"{tmp_path}/archive")
+    assert_same_rows(rebuilt, state_rows(StateStore(spark, f"{lifecycle_dir}/state").current()))
