@@ -7,7 +7,7 @@ from forecourt.functions.numbers import parse_bigint, parse_int
 from forecourt.functions.payments import MONEY_UNIT, PLAN_SEPARATOR
 from forecourt.functions.text import first_word, strip, strip_left, without
 
-# A model year reads ``21년 3월식(22년형)``. Without the ``식``, any one last character stands for it.
+# A model year reads ``21년 3월식(22년형)``. Without the ``식``, any last character stands for it.
 _MODEL_YEAR = r"\A([0-9]{2})년 (1[0-2]|0?[1-9])월?(?:식|[^식]\z)"
 # Two-digit years stand for the hundred years from this one on.
 _FIRST_YEAR = 1969

@@ -14,6 +14,11 @@ def parse_bigint(text: Column) -> Column:
     return F.regexp_extract(text, r"\A[0-9]{1,18}\z", 0).try_cast("bigint")
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """``value`` kept within two bounds; null becomes the lower one."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def percent(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole``; null when ``whole`` is zero."""
     return F.try_divide(part, whole) * 100

@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.numbers import clamp
 from forecourt.models.features import WEAR, describe
 from forecourt.models.regression import NestedRegression
 
 # Models differ far more in price than cars of one model do, so a single sale already says a lot.
 _LOG_PRICE = NestedRegression(WEAR, {"brand": 2.0, "model": 0.2, "fuel": 5.0}, ridge=0.001)
+_PRICE_RANGE = (1, 2**31 - 1)
 
 
 def fair_prices(cars: DataFrame, as_of: date) -> DataFrame:
@@ -22,5 +24,5 @@ def fair_prices(cars: DataFrame, as_of: date) -> DataFrame:
     model = _LOG_PRICE.fit(described.where(F.col("is_sold") & (F.col("price") > 0)), F.log("price"))
     if model is None:
         return on_sale.select("id", "price", F.lit(None).cast("double").alias("fair_price"))
-    fair_price = F.greatest(F.round(F.exp("prediction"), 2), F.lit(0.01))
+    fair_price = F.round(clamp(F.exp("prediction"), *_PRICE_RANGE), 2)
     return model.predict(on_sale).select("id", "price", fair_price.alias("fair_price"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import age_in_months
+from forecourt.functions.numbers import clamp
 from forecourt.operators.view import with_brand_model
 
 WEAR = ["age", "age_squared", "age_unknown", "mileage", "mileage_squared"]
@@ -13,10 +14,6 @@ _OLDEST_MONTHS = 300
 _HIGHEST_KM = 400_000
 
 
-def _scaled(value: Column, highest: int) -> Column:
-    return F.least(F.greatest(value, F.lit(0)), F.lit(highest)) / highest
-
-
 def describe(cars: DataFrame, day: Column) -> DataFrame:
     """Add ``brand`` and ``model`` regardless of case, and the ``WEAR`` columns as of ``day``.
 
@@ -26,9 +23,9 @@ def describe(cars: DataFrame, day: Column) -> DataFrame:
     return (
         with_brand_model(cars.withColumn("name", F.lower("name")))
         .withColumn("age_months", age_in_months(F.col("model_year"), day))
-        .withColumn("age", _scaled(months, _OLDEST_MONTHS))
+        .withColumn("age", clamp(months, 0, _OLDEST_MONTHS) / _OLDEST_MONTHS)
         .withColumn("age_squared", F.col("age") * F.col("age"))
         .withColumn("age_unknown", months.isNull().cast("double"))
-        .withColumn("mileage", _scaled(F.col("km"), _HIGHEST_KM))
+        .withColumn("mileage", clamp(F.col("km"), 0, _HIGHEST_KM) / _HIGHEST_KM)
         .withColumn("mileage_squared", F.col("mileage") * F.col("mileage"))
     )

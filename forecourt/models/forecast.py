@@ -15,7 +15,7 @@ _RHYTHM_PRIOR = 30
 
 
 def brand_sales_forecast(tracked: DataFrame, last_known: date, horizon: int = 7) -> DataFrame:
-    """Per brand with a sale by ``last_known`` and day after it: the ``forecast`` and the ``actual``.
+    """Per brand with a sale by ``last_known`` and day after it: ``forecast`` and ``actual``.
 
     The pace is an exponentially weighted mean of daily sales. The rhythm compares each weekday's
     median over all brands, so the false lull and peak around a crawler outage do not shape it.

@@ -22,7 +22,8 @@ def quick_sale_probability(
     ``probability`` is null if there are no earlier cars.
     """
     listed = F.col("crawled_at")
-    quick = (F.col("is_sold") & F.datediff("sold_at", listed).between(0, quick_days)).eqNullSafe(True)
+    in_time = F.datediff("sold_at", listed).between(0, quick_days)
+    quick = (F.col("is_sold") & in_time).eqNullSafe(True)
     outcome = F.when(listed <= as_of - timedelta(days=quick_days), quick).alias("quick")
     described = describe(cars, listed)
     later = described.where(listed >= learn_before)
@@ -36,7 +37,7 @@ def quick_sale_probability(
 def _as_probability(share: Column, base_rate: float) -> Column:
     """Bend a linear estimate into the logistic curve that touches it at the base rate.
 
-    This is the first Newton step of a logistic regression. Further steps would each cost a pass over
+    This is the first Newton step of a logistic regression. More steps would each cost a pass over
     all cars and hardly change the ranking.
     """
     variance = base_rate * (1 - base_rate)

@@ -1,7 +1,7 @@
 """A linear model with a level for each kind of car, fitted in one pass over the examples.
 
 The slopes are fitted within kinds, so that dear models being newer does not bend them. A kind's
-level is pulled towards that of the wider kind it belongs to, which is also what an unseen kind gets.
+level is pulled towards that of the wider kind it belongs to, which an unseen kind gets as it is.
 The levels stay in a table however many kinds there are; only the slopes' few sums are collected.
 """
 
@@ -30,7 +30,9 @@ class NestedRegression:
     def fit(self, examples: DataFrame, target: Column) -> "FittedRegression | None":
         """The model of ``target``; ``None`` without examples."""
         size, variables = len(self.features), [*self.features, "target"]
-        scatter = [f"sum({x} * {y}) - sum({x}) * avg({y})" for x in self.features for y in variables]
+        scatter = [
+            f"sum({x} * {y}) - sum({x}) * avg({y})" for x in self.features for y in variables
+        ]
         kinds = materialize(
             examples.withColumn("target", target)
             .groupBy(*self.priors)
@@ -54,7 +56,7 @@ class NestedRegression:
 
 @dataclass(frozen=True)
 class FittedRegression:
-    """The fitted model: each kind's means, the ``trend`` of an average kind and the target's mean."""
+    """Each kind's means, the ``trend`` of an average kind and the target's mean."""
 
     priors: dict[str, float]
     kinds: DataFrame

@@ -10,7 +10,7 @@ from forecourt.sources.scratch import Scratch, materialize
 _LOOKS = ["name", "model_year", "fuel"]
 _PROFILE = [*_LOOKS, "km", "crawled_at", "left_on"]
 
-# Lookalikes are swept in cells of this much mileage and time, so a common model is many tasks' work.
+# Lookalikes are swept in cells of this much mileage and time, which spreads out a common model.
 _CELL_KM = 4096
 _CELL_DAYS = 64
 

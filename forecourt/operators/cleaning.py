@@ -56,7 +56,7 @@ def explode_plans(listings: DataFrame) -> DataFrame:
 
 
 def parse_plans(listings: DataFrame) -> DataFrame:
-    """One row per well-formed plan: ``pc_type`` becomes its label, and ``monthly_cost`` is added."""
+    """One row per well-formed plan, with its label as ``pc_type`` and its ``monthly_cost``."""
     plan = F.col("plan_text")
     return (
         explode_plans(listings)

@@ -29,7 +29,7 @@ def comparable_sales(cars: DataFrame, k: int = 5) -> DataFrame:
         *PEER_KEY, place.alias("place"), F.col("km").cast("bigint").alias("sold_km"), "sales"
     )
     lookups = placed.where("on_sale").select(
-        *_READING, F.explode(F.sequence(F.greatest(place - k, F.lit(0)), place + k - 1)).alias("place")
+        *_READING, F.explode(F.sequence(place - k, place + k - 1)).alias("place")
     )
 
     def with_gap(sale: Column) -> Column:

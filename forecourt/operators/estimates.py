@@ -23,7 +23,7 @@ def rolling_vehicle_counts(listings: DataFrame, sketch_bits: int = 14) -> DataFr
 
 
 def price_quantiles(listings: DataFrame, accuracy: int = 500) -> DataFrame:
-    """Per brand and day: its rows and its low, median and high price, to ``1 / accuracy`` in rank."""
+    """Per brand and day: rows and low, median and high price, to ``1 / accuracy`` in rank."""
     percents = [10, 50, 90]
     estimates = F.percentile_approx("price", [percent / 100 for percent in percents], accuracy)
     return (

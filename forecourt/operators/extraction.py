@@ -56,7 +56,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 def _vehicle_photos(images: Column) -> Column:
     photos = F.filter(images, lambda i: (i["alt"] == PHOTO_ALT) & i["src"].rlike(PHOTO_ADDRESS))
-    return F.transform(photos, lambda photo: photo.withField("id_text", photo_id_text(photo["src"])))
+    return F.transform(photos, lambda i: i.withField("id_text", photo_id_text(i["src"])))
 
 
 def _typed_pairs(cards: Column, id_texts: Column) -> Column:
@@ -64,7 +64,8 @@ def _typed_pairs(cards: Column, id_texts: Column) -> Column:
 
     Cards carry no id, so position is the only link. Surplus cards or photos are left out.
     """
-    paired = F.slice(F.zip_with(cards, id_texts, typed_card), 1, F.least(F.size(cards), F.size(id_texts)))
+    pair_count = F.least(F.size(cards), F.size(id_texts))
+    paired = F.slice(F.zip_with(cards, id_texts, typed_card), 1, pair_count)
     judged = F.transform(paired, lambda pair: pair.withField("reason", card_fault(pair)))
     return F.transform(
         judged, lambda pair: pair.withField("raw", F.when(pair["reason"].isNotNull(), pair["raw"]))
@@ -120,6 +121,26 @@ def rejected_cards(parsed: DataFrame) -> DataFrame:
     return rejected.select(*CARD_KEY, "id_text", "reason", *(f"raw.{name}" for name in CARD_TEXTS))
 
 
+def mispaired_cards(parsed: DataFrame) -> DataFrame:
+    """The cards whose id, taken by position, is not that of the photo right before them.
+
+    ``id_text`` is what extraction gives the card, null if it ran out of photos. ``own_id_text`` is
+    the id of the last photo since the previous card, null if the card's photo is missing.
+    """
+
+    def both_ids(card: Column, index: Column) -> Column:
+        since = F.zeroifnull(F.get("cards", index - 1)["place"])
+        own = F.filter("photos", lambda photo: photo["place"].between(since, card["place"]))
+        return F.struct(
+            F.get("photos", index)["id_text"].alias("id_text"),
+            F.try_element_at(own, F.lit(-1))["id_text"].alias("own_id_text"),
+            strip(card["name_text"]).alias("name"),
+        )
+
+    paired = _numbered(parsed, F.transform("cards", both_ids)).drop("captured_at")
+    return paired.where(~F.col("id_text").eqNullSafe(F.col("own_id_text")))
+
+
 def page_status(parsed: DataFrame) -> DataFrame:
     """Whether more pages follow each page, and whether its cards and photos line up."""
     return parsed.select(

@@ -11,12 +11,12 @@ def _signals() -> dict[str, tuple[str, Column, Column]]:
     """Each signal's risk, and on one parsed page its affected items and all its items."""
     page, has_container = F.col("captured"), F.col("has_container")
     cards, photos, images = F.col("card_count"), F.col("photo_count"), F.col("image_count")
-    pairs = F.least(cards, photos)
+    pairs, broken = F.least(cards, photos), F.col("status") == "error"
     card_like = F.greatest(cards, "name_count", "price_count")
     return {
         "pages_without_container": (LOST_CARDS, page & ~has_container, page),
         "pages_without_cards": (LOST_CARDS, has_container & (cards == 0), has_container),
-        "unreadable_pagers": (LOST_CARDS, has_container & (F.col("status") == "error"), has_container),
+        "unreadable_pagers": (LOST_CARDS, has_container & broken, has_container),
         "fields_outside_cards": (LOST_CARDS, card_like - cards, card_like),
         "unreadable_cards": (LOST_CARDS, F.col("reject_count"), pairs),
         "images_not_taken_as_photos": (WRONG_IDS, images - photos, images),

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 from html import unescape
 from itertools import count
-from operator import itemgetter
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -50,6 +50,8 @@ _FOUND = """
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>?"""
+# An end tag, a shortcut for the commonest start tags, a script or style with its content, any other
+# start tag, a comment or a declaration. Each may be cut off by the end of the page.
 _MARKUP = re.compile(
     rf"""(<(?:
           /[^>]*+>?
@@ -65,11 +67,12 @@ _MARKUP = re.compile(
 _TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _OPENS, _CLOSES, _STANDS_ALONE = range(3)
-_place = itemgetter(0)
+_start = attrgetter("start")
 
 
-def _has_classes(classes: list[str], wanted: str) -> bool:
-    return not wanted or wanted in classes or " ".join(classes) == wanted
+def _roles(name: str, classes: list[str]) -> list[str]:
+    accepted = {"", " ".join(classes), *classes}
+    return [role for role, (tag, wanted) in SELECTORS.items() if tag == name and wanted in accepted]
 
 
 def _read_tag(markup: str) -> tuple[int, str, list[str], dict[str, str]]:
@@ -84,56 +87,61 @@ def _read_tag(markup: str) -> tuple[int, str, list[str], dict[str, str]]:
         key.lower(): unescape(double or single or bare)
         for key, double, single, bare in _ATTRIBUTE.findall(markup, found.end())
     }
-    classes = attributes.get("class", "").split()
-    roles = [r for r, (tag, want) in SELECTORS.items() if tag == name and _has_classes(classes, want)]
-    alone = name in _VOID_TAGS or markup.endswith("/>")
-    return _STANDS_ALONE if alone else _OPENS, name, roles, attributes
+    effect = _STANDS_ALONE if name in _VOID_TAGS or markup.endswith("/>") else _OPENS
+    return effect, name, _roles(name, attributes.get("class", "").split()), attributes
+
+
+class _Element:
+    """An element, from the place of its start tag among a page's pieces to that of its end."""
+
+    def __init__(self, start: int, end: int, attributes: dict[str, str]):
+        self.start, self.end, self.attributes = start, end, attributes
 
 
 class _Page:
     """A page cut into alternating text and markup, and where each selected element lies in it.
 
-    An element is ``[first piece, last piece, attributes]``. An end tag closes the nearest open
-    element of its name and everything opened since; elements left open end with the page.
+    An end tag closes the nearest open element of its name and everything opened since. Elements
+    left open end with the page.
     """
 
     def __init__(self, html: str, read_tag: Callable):
         self.pieces = pieces = _MARKUP.split(html)
-        self.whole = [-1, len(pieces), {}]
+        self.whole = _Element(-1, len(pieces), {})
         self.elements = {role: [] for role in SELECTORS}
-        open_names, open_elements, unselected = [], [], [0, 0]
+        open_names, open_elements, unselected = [], [], _Element(0, 0, {})
         for place, tag in zip(count(1, 2), map(read_tag, pieces[1::2])):
             effect, name, roles, attributes = tag
             if effect == _CLOSES:
                 if name in open_names:
                     while open_names.pop() != name:
-                        open_elements.pop()[1] = place
-                    open_elements.pop()[1] = place
+                        open_elements.pop().end = place
+                    open_elements.pop().end = place
                 continue
             element = unselected
             if roles:
-                element = [place, len(pieces) if effect == _OPENS else place, attributes]
+                element = _Element(place, len(pieces) if effect == _OPENS else place, attributes)
                 for role in roles:
                     self.elements[role].append(element)
             if effect == _OPENS:
                 open_names.append(name)
                 open_elements.append(element)
 
-    def all(self, role: str, inside: list | None) -> list[list]:
+    def all(self, role: str, inside: _Element | None) -> list[_Element]:
         if inside is None:
             return []
         found = self.elements[role]
-        start = bisect_right(found, inside[0], key=_place)
-        return found[start : bisect_right(found, inside[1], start, key=_place)]
+        first = bisect_right(found, inside.start, key=_start)
+        return found[first : bisect_right(found, inside.end, first, key=_start)]
 
-    def first(self, role: str, inside: list | None) -> list | None:
+    def first(self, role: str, inside: _Element | None) -> _Element | None:
         found = self.all(role, inside)
         return found[0] if found else None
 
-    def text(self, element: list | None) -> str | None:
-        return element and "".join(map(unescape, self.pieces[element[0] + 1 : element[1] : 2]))
+    def text(self, element: _Element | None) -> str | None:
+        return element and "".join(map(unescape, self.pieces[element.start + 1 : element.end : 2]))
 
-    def texts(self, role: str, inside: list | None) -> list[str] | None:
+    def texts(self, role: str, inside: _Element | None) -> list[str] | None:
         return inside and [self.text(element) for element in self.all(role, inside)]
 
 
@@ -146,20 +154,19 @@ def scan_page(html: str | None, read_tag: Callable = _read_tag) -> dict:
         "captured": html is not None,
         "has_container": container is not None,
         "total_text": page.text(page.first("total", page.first("heading", page.whole))),
-        "pager_alt": arrows[-1][2].get("alt") if arrows else None,
+        "pager_alt": arrows[-1].attributes.get("alt") if arrows else None,
         "cards": [
             {
                 "name_text": page.text(page.first("name", card)),
                 "price_text": page.text(page.first("price", card)),
                 "plans": page.texts("plan", page.first("plan_list", card)),
                 "details": page.texts("detail", page.first("detail_list", card)),
-                "place": _place(card),
+                "place": card.start,
             }
             for card in page.all("card", container)
         ],
         "images": [
-            {"src": attributes.get("src"), "alt": attributes.get("alt"), "place": place}
-            for place, _, attributes in page.all("image", container)
+            {**image.attributes, "place": image.start} for image in page.all("image", container)
         ],
         "name_count": len(page.all("name", container)),
         "price_count": len(page.all("price", container)),

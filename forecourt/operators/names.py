@@ -5,7 +5,7 @@ from how the stock uses them.
 """
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.skew import join_back
@@ -52,6 +52,21 @@ def unify_names(vehicles: DataFrame) -> DataFrame:
     return keyed.select("name", "brand", "model", "cars").fillna({"model": ""})
 
 
+def top_unified_models(tracked: DataFrame, unified: DataFrame, k: int = 10) -> DataFrame:
+    """Each canonical brand's ``k`` best-selling canonical models, with stock and ``names``."""
+    by_name = tracked.groupBy("name").agg(
+        F.count_if("is_sold").alias("sold"), F.count_if(~F.col("is_sold")).alias("available")
+    )
+    by_sales = Window.partitionBy("brand").orderBy(F.desc("sold"), "model")
+    return (
+        by_name.join(unified.where(F.col("model") != ""), "name")
+        .groupBy("brand", "model")
+        .agg(*(F.sum(n).alias(n) for n in ("sold", "available")), F.count("*").alias("names"))
+        .withColumn("rank", F.row_number().over(by_sales))
+        .where(F.col("rank") <= k)
+    )
+
+
 def _normalized(text: Column, form: str) -> Column:
     @F.pandas_udf("string")
     def normalize(texts: pd.Series) -> pd.Series:
@@ -65,7 +80,7 @@ def _key(word: Column) -> Column:
 
 
 def _split_names(vehicles: DataFrame) -> DataFrame:
-    """Distinct names with their words. Decorations such as ``★sale★`` or ``[new]`` are not words."""
+    """Distinct names with their words. Decorations like ``★sale★`` or ``[new]`` are not words."""
     text = _normalized(F.col("name"), "NFKC")
     words = F.regexp_extract_all(text, F.lit(r"(?U)(?<!\S)\p{Alnum}\S*"), 0)
     return vehicles.groupBy("name").agg(F.count("*").alias("cars")).withColumn("words", words)

@@ -32,7 +32,7 @@ def depreciation_curves(cars: DataFrame) -> DataFrame:
 
 
 def payment_plan_mix(tracked: DataFrame, offers: DataFrame) -> DataFrame:
-    """Per brand, status and plan: who offers it, what it costs, and how often it is the cheapest."""
+    """Per brand, status and plan: who offers it, what it costs, and how often it is cheapest."""
     own_plans, cost = Window.partitionBy("id"), F.col("monthly_cost")
     plans = offers.withColumns(
         {
@@ -102,7 +102,7 @@ def _snapped(value: Column) -> Column:
 
 
 def price_mileage_fit(cars: DataFrame, km_unit: int = 10_000) -> DataFrame:
-    """Per model and status: the least-squares line of price on mileage in ``km_unit``, and its fit."""
+    """Per model and status: the least-squares line of price on mileage in ``km_unit``."""
     price, mileage = F.col("price"), F.col("km") / km_unit
     km_varies, price_varies = F.min("km") < F.max("km"), F.min(price) < F.max(price)
     covariance = F.covar_pop(price, mileage)

@@ -47,7 +47,9 @@ def last_listings_of_sold(folded: DataFrame, calendar: RunCalendar) -> DataFrame
     return _rows_of_last_step(folded, last.where(F.col("last_step") < len(calendar)), calendar)
 
 
-def status_history(sale_status: DataFrame, sightings: DataFrame, calendar: RunCalendar) -> DataFrame:
+def status_history(
+    sale_status: DataFrame, sightings: DataFrame, calendar: RunCalendar
+) -> DataFrame:
     """Every status that each id holds, from ``step`` up to but not including ``until``.
 
     ``event`` says what brought it about: ``new``, ``sold`` or ``relisted``, or null for the stored
@@ -113,7 +115,9 @@ def load_ledger(
 ) -> DataFrame:
     """Per run: how many ids it added, sold and relisted, and the three tables' sizes after it."""
 
-    def tally(rows: DataFrame, step: Column, kind: Column, amount: Column | None = None) -> DataFrame:
+    def tally(
+        rows: DataFrame, step: Column, kind: Column, amount: Column | None = None
+    ) -> DataFrame:
         total = F.count("*") if amount is None else F.sum(amount)
         return rows.groupBy(step.alias("step"), kind.alias("kind")).agg(total.alias("amount"))
 

@@ -73,7 +73,7 @@ class RunCalendar:
         return spark.tvf.explode(self.steps()).toDF("step")
 
     def number(self, rows: DataFrame) -> DataFrame:
-        """The rows of the calendar's runs, with their ``step``. The range filter reaches the scan."""
+        """The rows of the calendar's runs, with their ``step``. Other runs are pruned early."""
         numbers = [run.run_seq for run in self.runs]
         in_range = F.col("run_seq").between(min(numbers, default=1), max(numbers, default=0))
         steps = self.table(rows.sparkSession).withColumn("run_seq", self.run_at(F.col("step")))

@@ -49,7 +49,8 @@ def dated_sales(tracked: DataFrame) -> DataFrame:
 def weekly_brand_sales(tracked: DataFrame) -> DataFrame:
     """Each brand's sales per Monday-to-Sunday week, with its change, market share and rank."""
     sold, by_week = F.col("sold"), Window.partitionBy("week_start")
-    week_before = Window.partitionBy("brand").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    by_brand = Window.partitionBy("brand").orderBy(F.unix_date("week_start"))
+    week_before = by_brand.rangeBetween(-7, -7)
     return (
         dated_sales(tracked)
         .groupBy(week_start(F.col("sold_at")).alias("week_start"), "brand")

@@ -8,7 +8,7 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "
     """Join one row per group to the groups' rows; null keys match each other.
 
     This stands in for a window over the group, which would put a hot group in one task. Spark
-    broadcasts the summary if it finds it small, and otherwise splits the hot partitions of ``rows``.
+    broadcasts the summary if it is small, and otherwise splits the hot partitions of ``rows``.
     It can split them only if both sides come straight from a shuffle. Null-safe keys see to that,
     because they do not match the partitioning that the summary's aggregation leaves behind.
     """

@@ -1,6 +1,6 @@
 """Each id's history reduced to the steps at which something about it changed.
 
-A car is shown in dozens of runs but changes in a few. Windows over a timeline therefore sort a small
+A car is shown in dozens of runs but changes in a few. Windows over a timeline thus sort a small
 fraction of the snapshot rows, and never more rows for one id than there are runs.
 """
 

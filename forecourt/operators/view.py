@@ -61,7 +61,8 @@ def priced_cars(state: State) -> DataFrame:
 def integrity_problems(state: State) -> DataFrame:
     """One row per id and way in which the dashboard would lose it, repeat it or misdate it."""
     names = state.vehicles.select("id", has_word(F.col("name")).alias("has_name"))
-    prices = state.offers.groupBy("id").agg((F.min("price") < F.max("price")).alias("prices_differ"))
+    prices_differ = (F.min("price") < F.max("price")).alias("prices_differ")
+    prices = state.offers.groupBy("id").agg(prices_differ)
     checks = {
         "no_vehicle": F.col("has_name").isNull(),
         "no_offer": F.col("prices_differ").isNull(),

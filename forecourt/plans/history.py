@@ -17,7 +17,8 @@ from forecourt.sources.versioned import VersionedTables
 
 def _history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RunCalendar]:
     listings = drop_nulls(read_table(spark, data_dir, "listings"))
-    return listings, RunCalendar.of_complete_runs(listings, read_table(spark, data_dir, "crawl_runs"))
+    manifests = read_table(spark, data_dir, "crawl_runs")
+    return listings, RunCalendar.of_complete_runs(listings, manifests)
 
 
 def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,9 @@ def listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.listing_spells(*_history(spark, data_dir))
 
 
-def vehicle_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def vehicle_versions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish each id's successive attributes as ``vehicle_versions``, with validity ranges."""
     output = VersionedTables(spark, output_dir or fresh_folder(spark, "versions"))
     versions = history.vehicle_versions(*_history(spark, data_dir))

@@ -89,9 +89,7 @@ class Loader:
         with Scratch(spark) as scratch:
             distinct = scratch.table(fold_runs(listings))
             clean = cleaning.drop_nulls(distinct)
-            quality = cleaning.quality_report(listings, distinct)
-            sizes = quality.withColumnRenamed("rows_out", "clean_rows")
-            findings = gate.Findings(*scratch.tables(*gate.inspect_runs(clean)._replace(sizes=sizes)))
+            findings = self._inspect(clean, cleaning.quality_report(listings, distinct), scratch)
             report = scratch.table(gate.judge_runs(runs, findings))
             judged = fetch_runs(report.select("run_seq", "as_of", "verdict"))
             if not judged:
@@ -106,9 +104,21 @@ class Loader:
             if draft:
                 self.store.publish(draft)
 
+    @staticmethod
+    def _inspect(clean: DataFrame, quality: DataFrame, scratch: Scratch) -> gate.Findings:
+        """Store the findings, with the quality counts as the runs' sizes."""
+        _, bad_plans, conflicts = gate.inspect_runs(clean)
+        sizes = quality.withColumnRenamed("rows_out", "clean_rows")
+        return gate.Findings(*scratch.tables(sizes, bad_plans, conflicts))
+
     def _merge(
         self, base: Version | None, clean: DataFrame, calendar: RunCalendar, scratch: Scratch
     ) -> Version | None:
+        """Stage the accepted runs' plan rows by run, and write the next state as a draft.
+
+        Staging is in this load's own scratch folder, so it is cleared after the merge and nothing
+        that a failed load left there can reach a later one.
+        """
         if not calendar:
             return None
         state = self.store.state_at(base)
@@ -121,11 +131,13 @@ class Loader:
         return self.store.draft(tables, base, calendar.runs[-1].run_seq)
 
     def _archive(self, clean: DataFrame, report: DataFrame) -> None:
+        """Archive every whole snapshot, also one that is refused for its plans or keys."""
         if self.archive_dir:
             whole = report.where(F.col("verdict").isin(gate.ACCEPTED, gate.BAD_PLAN, gate.CONFLICT))
             write_archive(unfold_runs(clean), whole, self.archive_dir)
 
     def _record(self, report: DataFrame, findings: gate.Findings) -> None:
+        """Keep the verdicts, and quarantine the rows behind the refusals."""
         self.run_reports.upsert(report.drop("refusal"))
         write_by_run(findings.bad_plans, f"{self.report_dir}/bad_plans")
         write_by_run(findings.conflicts, f"{self.report_dir}/conflicts")

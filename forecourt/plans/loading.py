@@ -79,7 +79,7 @@ def rebuild_state_from_archive(
     """Build the state in a new ``state_dir`` from the snapshot history alone.
 
     The history is the listings table or, given an ``archive_dir``, the CSV archive, which holds one
-    run per hour. Returns what loading it run by run into empty tables would: one row per id and plan.
+    run per hour. Returns what loading it run by run into empty tables would give.
     """
     listings, runs = read_snapshots(spark, data_dir, archive_dir)
     store = StateStore(spark, state_dir or fresh_folder(spark, "state"))

@@ -43,7 +43,9 @@ def time_on_market_survival(
     return sales.survival_curves(_tracked(spark, data_dir), as_of)
 
 
-def stock_ageing(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_REPORT_DATE) -> DataFrame:
+def stock_ageing(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_REPORT_DATE
+) -> DataFrame:
     """How much of each region's stock has been on sale for how long."""
     return sales.stock_ageing(_cars(spark, data_dir), read_branches(spark, data_dir), as_of)
 
@@ -67,7 +69,7 @@ def payment_plan_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price of every car on sale rated against its peers, to flag bargains and typing errors."""
+    """Every unsold car's price rated against its peers, to flag bargains and typing errors."""
     return pricing.price_outliers(_cars(spark, data_dir))
 
 
@@ -99,3 +101,9 @@ def same_car_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def unify_model_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """A canonical brand and model for each free-text name, across trims, prefixes and spellings."""
     return names.unify_names(read_state(spark, data_dir).vehicles)
+
+
+def top_unified_models(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each brand's best-selling models, counting all trims and spellings of one together."""
+    state = read_state(spark, data_dir)
+    return names.top_unified_models(tracked_vehicles(state), names.unify_names(state.vehicles), k)

@@ -14,7 +14,9 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.parse_pages(read_table(spark, data_dir, "result_pages"))
 
 
-def extract_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def extract_listings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write every page's typed ``listings`` by run, and its unreadable cards to ``bad_cards``."""
     output_dir = output_dir or fresh_folder(spark, "extraction")
     with Scratch(spark) as scratch:
@@ -54,6 +56,11 @@ def audit_page_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.audit_runs(_parsed(spark, data_dir))
 
 
+def mispaired_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards that a missing or doubled photo gave another car's id, with their own id."""
+    return extraction.mispaired_cards(_parsed(spark, data_dir))
+
+
 def detect_page_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, signs that changed markup is losing cards or pairing them with the wrong ids."""
     return layout.layout_drift(_parsed(spark, data_dir))

@@ -11,6 +11,7 @@ from forecourt.schemas import PAGE_KEY, TABLES, State
 from forecourt.session import run_together
 from forecourt.sources import listing_files
 from forecourt.sources.archive import read_archive, write_archive
+from forecourt.sources.csv_snapshots import hourly_manifests, read_csv_snapshots
 from forecourt.sources.database import connect
 from forecourt.sources.page_files import read_page_files
 from forecourt.sources.scratch import Scratch, fresh_folder, materialize
@@ -47,8 +48,24 @@ def import_listing_files(
     return listings
 
 
-def archive_snapshots(spark: SparkSession, data_dir: str, archive_dir: str | None = None) -> DataFrame:
-    """Archive every complete run's clean rows as CSV by run hour, and return the archive as read."""
+def import_csv_snapshots(
+    spark: SparkSession, folder: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn a crawler's hourly CSV exports into a data folder's ``listings`` and ``crawl_runs``.
+
+    This brings along a history that was collected without this library, for the loads and the
+    history reports to run on. Each run is numbered by its hour. Returns the listings.
+    """
+    output_dir = output_dir or fresh_folder(spark, "import")
+    listings = write_by_run(read_csv_snapshots(spark, folder), f"{output_dir}/listings.parquet")
+    write_by_run(hourly_manifests(listings), f"{output_dir}/crawl_runs.parquet")
+    return listings
+
+
+def archive_snapshots(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None
+) -> DataFrame:
+    """Archive every complete run's clean rows as CSV by run hour, and return the archive."""
     archive_dir = archive_dir or fresh_folder(spark, "archive")
     listings = cleaning.drop_nulls(read_table(spark, data_dir, "listings"))
     complete = read_table(spark, data_dir, "crawl_runs").where("complete")
@@ -60,7 +77,7 @@ def archive_snapshots(spark: SparkSession, data_dir: str, archive_dir: str | Non
 def database_bulk_append(
     spark: SparkSession, data_dir: str, url: str | None = None, table: str = "staged_plans"
 ) -> DataFrame:
-    """Append the staged snapshot to a database table in bulk, and return that table as read back."""
+    """Append the staged snapshot to a database table in bulk, and return it as read back."""
     with connect(spark, url) as database:
         database.append(read_table(spark, data_dir, "staged_plans"), table)
         return materialize(database.read(table, TABLES["staged_plans"]))

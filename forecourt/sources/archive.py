@@ -7,7 +7,7 @@ from forecourt.functions.dates import local_hour_stamp
 from forecourt.schemas import ARCHIVE, LISTING_COLUMNS
 
 # RFC 4180 quoting and no trimming, so that any text survives the trip.
-_DIALECT = {
+CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
@@ -35,7 +35,7 @@ def write_archive(clean: DataFrame, runs: DataFrame, path: str) -> None:
         .select(*LISTING_COLUMNS, "run_hour")
         .hint("rebalance", "run_hour")
         .write.partitionBy("run_hour")
-        .options(**_DIALECT, quoteAll=True, partitionOverwriteMode="dynamic")
+        .options(**CSV_DIALECT, quoteAll=True, partitionOverwriteMode="dynamic")
         .mode("overwrite")
         .csv(path)
     )
@@ -46,8 +46,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
     Clean listings have no nulls, so a text field that reads as null was an empty string.
     """
-    rows = spark.read.schema(ARCHIVE).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
-    return rows.fillna("").select("run_hour", *LISTING_COLUMNS)
+    reader = spark.read.schema(ARCHIVE).options(**CSV_DIALECT, multiLine=True, mode="FAILFAST")
+    return reader.csv(path).fillna("").select("run_hour", *LISTING_COLUMNS)
 
 
 def read_archived_runs(spark: SparkSession, path: str, runs: DataFrame) -> DataFrame:

@@ -18,7 +18,9 @@ _UPLOAD_ATTEMPTS = 3
 _DERBY_DROPPED = "08006"
 # Derby inserts twice as fast when writers take turns at a table as when they lock every row.
 _DERBY_TABLE_LOCKS = "ALTER TABLE {table} LOCKSIZE TABLE"
-_DERBY_WAIT_FOR_LOCKS = "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')"
+_DERBY_WAIT_FOR_LOCKS = (
+    "CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '-1')"
+)
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,8 @@ class Database:
             self._execute(f"ALTER TABLE {landing} RENAME TO {table.rpartition('.')[2]}")
 
     def _options(self, table: str) -> dict[str, object]:
-        return {**self.properties, "url": self.url, "dbtable": table, "numPartitions": self.connections}
+        own = {"url": self.url, "dbtable": table, "numPartitions": self.connections}
+        return {**self.properties, **own}
 
     def _dialect(self) -> Any:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)

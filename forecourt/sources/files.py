@@ -55,7 +55,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def put_in_place(spark: SparkSession, pending: str, path: str) -> None:
-    """Give a finished file or folder its final name. Raises ``FileExistsError`` if that is taken."""
+    """Give a finished file or folder its final name. Raises ``FileExistsError`` if taken."""
     system, located = resolve(spark, path)
     if system.exists(located) or not system.rename(resolve(spark, pending)[1], located):
         raise FileExistsError(path)

@@ -22,6 +22,8 @@ from forecourt.session import run_together
 from forecourt.sources import files
 from forecourt.sources.tables import empty_table
 
+KEPT_VERSIONS = 10
+
 
 @dataclass(frozen=True)
 class Version:
@@ -34,11 +36,16 @@ class Version:
 
 
 class VersionedTables:
-    """The versions stored under one path."""
+    """The versions stored under one path.
+
+    A writer that keeps running, such as a stream, removes all but its last ``KEPT_VERSIONS``. It
+    never touches a version that another writer or an earlier run published.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._own_folders: list[str] = []
 
     def latest(self) -> Version | None:
         """The newest published version; ``None`` before the first."""
@@ -78,6 +85,10 @@ class VersionedTables:
         """Make a draft the newest version. Raises ``FileExistsError`` if a rival writer won."""
         marker = f"{self.path}/commits/{version.number:010d}.json"
         files.create_text(self.spark, marker, json.dumps(vars(version)))
+        self._own_folders.append(version.folder)
+        if len(self._own_folders) > KEPT_VERSIONS:
+            system, outdated = files.resolve(self.spark, f"{self.path}/{self._own_folders.pop(0)}")
+            system.delete(outdated, True)
         return version
 
     def replace(self, **tables: DataFrame) -> Version:
@@ -96,7 +107,7 @@ class KeyedTable:
         self._key = key
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        """The current rows. Before the first change there are none, if their ``schema`` is given."""
+        """The current rows; before the first change, an empty table of the given ``schema``."""
         version = self._versions.latest()
         if version is None and schema is not None:
             return empty_table(self._versions.spark, schema)

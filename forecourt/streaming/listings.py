@@ -22,7 +22,8 @@ from forecourt.streaming.sinks import BatchLog, keep_current
 
 def _append_unseen(log: BatchLog, rows: DataFrame, batch_id: int) -> None:
     earlier = log.read_around(rows, "run_seq", before=batch_id)
-    log.append(join_back(cleaning.drop_duplicates(rows), earlier, rows.columns, "left_anti"), batch_id)
+    unseen = join_back(cleaning.drop_duplicates(rows), earlier, rows.columns, "left_anti")
+    log.append(unseen, batch_id)
 
 
 def stream_clean_listings(

@@ -39,4 +39,5 @@ def stream_crawl_progress(
     """Keep a table of how many pages each search has, and whether it is finished."""
     parsed = extraction.parse_pages(read_stream(spark, data_dir, "result_pages", files_per_batch))
     output_dir = output_dir or fresh_folder(spark, "stream")
-    return keep_current(extraction.search_progress(parsed), ["run_seq", "search_id"], output_dir, every)
+    progress = extraction.search_progress(parsed)
+    return keep_current(progress, ["run_seq", "search_id"], output_dir, every)

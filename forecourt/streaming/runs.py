@@ -21,7 +21,9 @@ from forecourt.streaming.runner import read_stream, run_stream
 from forecourt.streaming.sinks import BatchLog
 
 
-def _snapshots(spark: SparkSession, data_dir: str, manifests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _snapshots(
+    spark: SparkSession, data_dir: str, manifests: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """The listings of the runs in a batch of manifests, and those runs, each once."""
     runs = gate.refuse_incomplete(manifests).dropDuplicates(["run_seq"])
     wanted = [run.run_seq for run in fetch_runs(runs)]
@@ -69,6 +71,7 @@ def stream_sale_events(
     output_dir = output_dir or fresh_folder(spark, "stream")
     events = BatchLog(spark, f"{output_dir}/table", SALE_EVENTS)
     statuses = VersionedTables(spark, f"{output_dir}/status")
+    opening = read_table(spark, data_dir, "sale_status")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         base = statuses.latest()
@@ -77,7 +80,7 @@ def stream_sale_events(
             folded, calendar = accepted_history(*snapshots, scratch)
             if not calendar:
                 return
-            before = statuses.read("status", base) if base else read_table(spark, data_dir, "sale_status")
+            before = statuses.read("status", base) if base else opening
             sightings = replay.sightings_by_id(folded, calendar)
             history = scratch.table(replay.status_history(before, sightings, calendar))
             events.append(replay.sale_events(history, calendar), batch_id)

@@ -35,8 +35,10 @@ def append_with_quarantine(
     return written.where(F.col("outcome") == "accepted").drop("outcome")
 
 
-def keep_current(totals: DataFrame, key: list[str], output_dir: str, every: str | None) -> DataFrame:
-    """Run a streaming aggregation, upsert its changes into ``<output_dir>/table`` and return that."""
+def keep_current(
+    totals: DataFrame, key: list[str], output_dir: str, every: str | None
+) -> DataFrame:
+    """Upsert a streaming aggregation's changes into ``<output_dir>/table`` and return that."""
     spark = totals.sparkSession
     table = KeyedTable(spark, f"{output_dir}/table", key)
 
@@ -45,7 +47,8 @@ def keep_current(totals: DataFrame, key: list[str], output_dir: str, every: str
         with Scratch(spark) as scratch:
             table.upsert(scratch.table(changes), batch_id)
 
-    run_stream(spark, totals.writeStream.outputMode("update").foreachBatch(upsert), output_dir, every)
+    writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
+    run_stream(spark, writer, output_dir, every)
     return table.read(totals.schema)
 
 

@@ -76,7 +76,9 @@ def _state(chance, ids):
                     chance.choices(prices, k=3),
                 )
             ],
-            "sale_status": [{"id": id, "crawled_at": listed, "is_sold": is_sold, "sold_at": sold_at}],
+            "sale_status": [
+                {"id": id, "crawled_at": listed, "is_sold": is_sold, "sold_at": sold_at}
+            ],
         }
         for name, table in tables.items():
             table += rows[name] if chance.random() < 0.92 else []

@@ -15,7 +15,12 @@ def photo(id, alt="챠량이미지"):
     return f'<img alt="{alt}" src="https://img.cars.example/a/b/c/d/{id}_1/e/f.jpg">'
 
 
-def card(name=" 가람 한별 2.0 ", price="2,150만원 2,300만원", plans=(" 할부 월 45만원",), details=DETAILS):
+def card(
+    name=" 가람 한별 2.0 ",
+    price="2,150만원 2,300만원",
+    plans=(" 할부 월 45만원",),
+    details=DETAILS,
+):
     """A card; a part given as ``None`` is left out."""
 
     def element(tag, classes, content):
@@ -176,7 +181,7 @@ def _typed(texts, id_text):
 
 def expected_results(pages):
     """What each extraction job should return for rows of the page table, by the job's name."""
-    names = ["extract_cards", "extract_photo_ids", "extract_listings", "card_rejects", "page_status"]
+    names = "extract_cards extract_photo_ids extract_listings card_rejects page_status".split()
     results = {name: [] for name in names}
     for row in {tuple(row[name] for name in PAGE_KEY): row for row in pages}.values():
         key, read = {name: row[name] for name in PAGE_KEY}, read_page(row["html"])
@@ -189,7 +194,9 @@ def expected_results(pages):
         for pos, (texts, found) in enumerate(zip(cards, photos), 1):
             place, typed = key | {"pos": pos}, _typed(texts, found["id_text"])
             if isinstance(typed, str):
-                results["card_rejects"].append(place | {"id_text": found["id_text"], "reason": typed})
+                results["card_rejects"].append(
+                    place | {"id_text": found["id_text"], "reason": typed}
+                )
             else:
                 results["extract_listings"].append(place | typed | {"crawled_at": day})
     results["stream_crawl_progress"] = _progress(results["page_status"])
@@ -226,7 +233,9 @@ def _audit(results):
     for run_seq in {status["run_seq"] for status in results["page_status"]}:
         own = {name: [r for r in rows if r["run_seq"] == run_seq] for name, rows in results.items()}
         searches, extracted = own["stream_crawl_progress"], len(own["extract_listings"])
-        totals = [status["advertised"] for status in own["page_status"] if status["status"] == "last"]
+        totals = [
+            status["advertised"] for status in own["page_status"] if status["status"] == "last"
+        ]
         audit.append(
             {
                 "run_seq": run_seq,
@@ -245,11 +254,14 @@ def _audit(results):
 
 def odd_pages():
     """Deliberately corrupted pages that reach every rule of extraction."""
-    years = ["98년 12월식", "68년 1월식", "69년 01식", "21년 3월", "21년 12", "21년 13월식", "21년 3월\n", ""]
+    years = ["98년 12월식", "68년 1월식", "69년 01식", "21년 3월", "21년 12"]
+    years += ["21년 13월식", "21년 3월\n", ""]
+    mileages = ["&nbsp;0km\n", "1k,m", "-1", ""]
+    prices = [None, "", "상담", "\n1만,원5", "1234567890만원", "٣만원"]
     cards = [
         *(card(details=(year, *DETAILS[1:])) for year in years),
-        *(card(details=(DETAILS[0], km, "", " 섬 ", "덤")) for km in ("&nbsp;0km\n", "1k,m", "-1", "")),
-        *(card(price=price) for price in (None, "", "상담", "\n1만,원5", "1234567890만원", "٣만원")),
+        *(card(details=(DETAILS[0], km, "", " 섬 ", "덤")) for km in mileages),
+        *(card(price=price) for price in prices),
         *(card(plans=plans) for plans in (None, (), ("&nbsp;a ", "<em>b</em>&amp;c"))),
         *(card(name=name) for name in (None, "", "<div>\n가<!-- x -->&lt;</div>&#160;")),
         *(card(details=details) for details in (None, DETAILS[:3])),
@@ -278,7 +290,8 @@ def odd_pages():
         None,
     ]
     more, last = page_html(one, last=False), page_html(one, total="2")
-    searches = [{1: more, 2: last}, {1: more, 3: last}, {1: last, 2: last}, {0: more, 2: last}, {1: more}]
+    searches = [{1: more, 2: last}, {1: more, 3: last}, {1: last, 2: last}]
+    searches += [{0: more, 2: last}, {1: more}]
     pages = [page(html, run_seq) for run_seq, html in enumerate(single_pages)]
     for run_seq, search in enumerate(searches, 100):
         pages += [page(html, run_seq, 1, page_no) for page_no, html in search.items()]

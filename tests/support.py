@@ -40,7 +40,7 @@ def listing(id, run_seq=1, **changes):
 
 def car(id, sold_at=None, **changes):
     """A row with the columns of all three state tables."""
-    return listing(id, **{"pc_type": "할부", "is_sold": bool(sold_at), "sold_at": sold_at, **changes})
+    return listing(id, pc_type="할부", is_sold=bool(sold_at), sold_at=sold_at) | changes
 
 
 def manifest(run_seq, day=TODAY, hour=12, complete=True):

@@ -17,5 +17,6 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, odd_dir, tmp_path)
 def test_every_job_is_in_the_help_and_the_readme(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
-    shown, readme = capsys.readouterr().out, Path(__file__).parents[1].joinpath("README.md").read_text()
+    shown = capsys.readouterr().out
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in cli.jobs() if name not in shown or f"`{name}`" not in readme] == []

@@ -65,4 +65,5 @@ def test_a_folder_without_geography_uses_the_default_map(spark, tmp_path):
         add_file(tmp_path, name, cars)
     points = values(dashboard.region_stock_map(spark, str(tmp_path)), "ord", "region", "cnt")
     assert len(points) == 11
-    assert [point for point in points if point[2]] == [(0, "서울", 2), (1, "경기", 2), (10, "강원", 1)]
+    stocked = [point for point in points if point[2]]
+    assert stocked == [(0, "서울", 2), (1, "경기", 2), (10, "강원", 1)]

@@ -86,5 +86,6 @@ def test_a_sample_favours_no_end_of_a_group(spark, sample_dir):
     large = pd.DataFrame(run_sql(sample_dir, CHARTED_CARS)).query("group_size > 50")
     drawn = large["id"].isin(values(market.scatter_sample(spark, sample_dir), "id"))
     for column in ("id", "price", "km"):
-        places = (large.groupby(["brand", "model", "is_sold"])[column].rank() - 0.5) / large.group_size
+        ranks = large.groupby(["brand", "model", "is_sold"])[column].rank()
+        places = (ranks - 0.5) / large.group_size
         assert places[drawn].mean() == pytest.approx(0.5, abs=1.5 / math.sqrt(drawn.sum()))

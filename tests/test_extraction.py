@@ -82,3 +82,21 @@ def test_listings_are_typed_and_bad_cards_quarantined(spark, tmp_path):
 def test_the_odd_pages_reach_every_reason():
     reasons = set(values(expected_results(odd_pages())["card_rejects"], "reason"))
     assert reasons == {"id", "name", "price", "plans", "details", "model_year", "km"}
+
+
+def test_cards_after_a_missing_or_doubled_photo_are_mispaired(spark, tmp_path):
+    a, b, c = (card(name=name) for name in "abc")
+    contents = [
+        photo(1) + a + photo(2) + b + photo(3) + c,
+        photo(1) + a + b + photo(3) + c,
+        photo(1) + photo(1) + a + photo(2) + b + photo(3) + c,
+    ]
+    crawl = [page(page_html(content), page_no=n) for n, content in enumerate(contents, 1)]
+    data_dir = write_tables(tmp_path, result_pages=[*crawl, *crawl, page(None, page_no=4)])
+    found = pages.mispaired_cards(spark, data_dir)
+    assert values(found, "page_no", "name", "id_text", "own_id_text") == [
+        (2, "b", "3", None),
+        (2, "c", None, "3"),
+        (3, "b", "1", "2"),
+        (3, "c", "2", "3"),
+    ]

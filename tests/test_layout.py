@@ -25,7 +25,9 @@ REDESIGNS = {
 
 def crawl(run_seq, change=str):
     contents = ("".join(photo(100 * n + k) + card() for k in range(5)) for n in range(1, 21))
-    return [page(change(page_html(c, last=False)), run_seq, 1, n) for n, c in enumerate(contents, 1)]
+    return [
+        page(change(page_html(c, last=False)), run_seq, 1, n) for n, c in enumerate(contents, 1)
+    ]
 
 
 @pytest.fixture(scope="module")

@@ -89,8 +89,9 @@ def test_a_backlog_merges_like_its_runs_one_by_one_even_if_each_is_repeated(spar
     state = read_opening_state(spark, lifecycle_dir)
     plans = cleaning.parse_plans(frame(spark, "listings", LIFECYCLE))
     for run_seq in (0, 1, 1, 2, 2, 3):
-        merged = merge.apply_snapshot(state, plans.where(F.col("run_seq") == run_seq), DAYS[run_seq])
-        state = State(*(frame(spark, name, records(rows)) for name, rows in merged._asdict().items()))
+        snapshot = plans.where(F.col("run_seq") == run_seq)
+        merged = merge.apply_snapshot(state, snapshot, DAYS[run_seq])._asdict()
+        state = State(*(frame(spark, name, records(rows)) for name, rows in merged.items()))
     for stepwise, at_once in zip(state, StateStore(spark, f"{lifecycle_dir}/state").current()):
         assert_same_rows(stepwise, at_once)
 
@@ -198,6 +199,8 @@ def test_each_table_is_refused_only_for_its_own_conflicts(spark, tmp_path):
 
 def test_the_state_can_be_rebuilt_from_the_csv_archive(spark, lifecycle_dir, tmp_path):
     transfer.archive_snapshots(spark, lifecycle_dir, f"{tmp_path}/archive")
-    only_manifests = write_tables(tmp_path / "in", crawl_runs=read_records(lifecycle_dir, "crawl_runs"))
+    only_manifests = write_tables(
+        tmp_path / "in", crawl_runs=read_records(lifecycle_dir, "crawl_runs")
+    )
     rebuilt = loading.rebuild_state_from_archive(spark, only_manifests, None, f"{tmp_path}/archive")
     assert_same_rows(rebuilt, state_rows(StateStore(spark, f"{lifecycle_dir}/state").current()))

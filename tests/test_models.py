@@ -15,7 +15,16 @@ from forecourt.operators.view import priced_cars
 from forecourt.plans import modelling
 from forecourt.plans.common_sql import CARS, TRACKED
 from forecourt.sources.state import read_state
-from tests.support import TODAY, assert_same_rows, car, days_ago, records, run_sql, values, write_state
+from tests.support import (
+    TODAY,
+    assert_same_rows,
+    car,
+    days_ago,
+    records,
+    run_sql,
+    values,
+    write_state,
+)
 
 FEBRUARY = date(2025, 2, 1)
 
@@ -33,7 +42,9 @@ def least_squares_factors(data_dir):
     cars = cars_where(data_dir, "price > 0 AND brand IS NOT NULL AND year IS NOT NULL")
     branches = pd.get_dummies(cars.area, dtype=float)
     scale, peers = np.sqrt(branches.sum()), [cars.brand, cars.model, cars.year]
-    design, target = (x - x.groupby(peers).transform("mean") for x in (branches, np.log(cars.price)))
+    design, target = (
+        x - x.groupby(peers).transform("mean") for x in (branches, np.log(cars.price))
+    )
     factors = np.exp(np.linalg.lstsq(design / scale, target, rcond=1e-9)[0] / scale)
     return [
         {"area": area, "cars": int(branches[area].sum()), "price_factor": float(factor)}
@@ -44,7 +55,9 @@ def least_squares_factors(data_dir):
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_branch_effects_are_the_least_squares_fit(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_same_rows(modelling.branch_price_effects(spark, data_dir), least_squares_factors(data_dir))
+    assert_same_rows(
+        modelling.branch_price_effects(spark, data_dir), least_squares_factors(data_dir)
+    )
 
 
 @pytest.mark.parametrize("dense_branches", [0, 100])
@@ -100,7 +113,8 @@ def test_with_nothing_to_learn_from_estimates_are_null(spark, tmp_path):
     data_dir = write_state(tmp_path, [car(1), car(2)])
     assert values(modelling.fair_price_estimates(spark, data_dir), "fair_price") == [None] * 2
     assert values(modelling.quick_sale_probability(spark, data_dir), "probability") == [None] * 2
-    assert values(modelling.market_segments(spark, data_dir), "age_months", "segment") == [(58, 0)] * 2
+    segments = modelling.market_segments(spark, data_dir)
+    assert values(segments, "age_months", "segment") == [(58, 0)] * 2
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
@@ -127,7 +141,8 @@ def test_the_forecast_beats_the_four_week_mean(spark, sample_dir):
     baseline = table(run_sql(data_dir, recent))
     days = table(modelling.brand_sales_forecast(spark, data_dir)).merge(baseline, how="outer")
     assert len(days) == 7 * len(baseline)
-    assert (days.forecast - days.actual).abs().sum() <= 0.95 * (days["mean"] - days.actual).abs().sum()
+    error, usual = ((days[guess] - days.actual).abs().sum() for guess in ("forecast", "mean"))
+    assert error <= 0.95 * usual
 
 
 def test_later_sales_are_counted_but_do_not_move_the_forecast(spark, tmp_path):

@@ -6,7 +6,7 @@ import pytest
 
 from forecourt.operators.names import unify_names
 from forecourt.plans import market
-from tests.support import frame, listing, read_records, values
+from tests.support import TODAY, car, frame, listing, read_records, values, write_state
 
 # Made-up names, each with its number of cars and the brand and model that it stands for.
 NAMES = {
@@ -33,8 +33,21 @@ def test_trims_prefixes_spellings_and_advertising_are_set_aside(spark):
     assert {name: tuple(rest) for name, *rest in unified} == NAMES
 
 
+def test_rankings_count_all_names_of_a_model_together(spark, tmp_path):
+    names = [name for name, (count, *_) in NAMES.items() for _ in range(count)]
+    cars = [car(id, TODAY if id else None, name=name) for id, name in enumerate(names)]
+    best = market.top_unified_models(spark, write_state(tmp_path, cars), k=2)
+    assert values(best, "brand", "rank", "model", "sold", "available", "names") == [
+        ("Garam", 1, "한별누리", 373, 1, 7),
+        ("Garam", 2, "한별나리", 50, 0, 1),
+        ("나래", 1, "CX-5", 202, 0, 2),
+        ("나래", 2, "CX-7", 1, 0, 1),
+    ]
+
+
 def test_the_prefixes_of_the_sample_market_are_learned(spark, sample_dir):
-    for name, brand, model in values(market.unify_model_names(spark, sample_dir), "name", "brand", "model"):
+    unified = market.unify_model_names(spark, sample_dir)
+    for name, brand, model in values(unified, "name", "brand", "model"):
         words = unicodedata.normalize("NFC", name).lower().split()
         expected = [word for word in words if word not in ("더", "새")] + ["", ""]
         assert [(brand or "").lower(), model] == expected[:2]

@@ -25,8 +25,12 @@ def lookalikes(seed, count, km_step):
 @pytest.mark.parametrize("km_step", [1, 250, 10_000])
 def test_one_crowded_model_agrees_with_comparing_all_pairs(spark, tmp_path, km_step):
     data_dir = write_state(tmp_path, lookalikes(km_step, 600, km_step))
-    assert_same_rows(market.same_car_chains(spark, data_dir), run_sql(data_dir, SAME_CAR_CHAINS_SQL))
-    assert_same_rows(market.comparable_sales(spark, data_dir), run_sql(data_dir, COMPARABLE_SALES_SQL))
+    assert_same_rows(
+        market.same_car_chains(spark, data_dir), run_sql(data_dir, SAME_CAR_CHAINS_SQL)
+    )
+    assert_same_rows(
+        market.comparable_sales(spark, data_dir), run_sql(data_dir, COMPARABLE_SALES_SQL)
+    )
 
 
 def test_links_grow_with_the_cars_and_not_with_their_pairs(spark):
@@ -50,7 +54,9 @@ def test_components_are_found_when_no_task_sees_a_whole_one(spark):
     chance.shuffle(edges)
     with Scratch(spark) as scratch:
         graph = spark.createDataFrame(edges, "a bigint, b bigint").repartition(8)
-        labels = values(connected_components(graph, scratch, edges_per_task=300), "node", "component")
+        labels = values(
+            connected_components(graph, scratch, edges_per_task=300), "node", "component"
+        )
     found = {}
     for node, component in labels:
         found.setdefault(component, []).append(node)

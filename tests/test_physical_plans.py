@@ -50,7 +50,7 @@ def test_pages_are_read_once_and_their_status_is_shuffled_without_texts(spark, s
 
 
 def test_samples_are_cut_down_before_the_shuffle(spark, odd_dir):
-    assert re.search(r"row_number\(\), 50, Partial", plan_of(jobs()["scatter_sample"](spark, odd_dir)))
+    assert "row_number(), 50, Partial" in plan_of(jobs()["scatter_sample"](spark, odd_dir))
 
 
 def test_a_hot_group_is_split_when_its_summary_is_too_large_to_broadcast(spark):

@@ -7,7 +7,7 @@ import pytest
 from forecourt.sources.database import connect
 from forecourt.sources.scratch import shared_folder
 from forecourt.sources.tables import write_by_run
-from forecourt.sources.versioned import VersionedTables
+from forecourt.sources.versioned import KEPT_VERSIONS, VersionedTables
 from tests.support import frame, listing, values
 
 
@@ -24,6 +24,14 @@ def test_of_two_rival_writers_only_one_publishes(spark, tmp_path):
     assert values(reader, "id") == [0]
 
 
+def test_a_writer_retires_only_its_own_old_versions(spark, tmp_path):
+    earlier = VersionedTables(spark, str(tmp_path)).replace(numbers=spark.range(1))
+    tables = VersionedTables(spark, str(tmp_path))
+    own = [tables.replace(numbers=spark.range(1)) for _ in range(KEPT_VERSIONS + 1)]
+    left = {f"versions/{folder.name}" for folder in (tmp_path / "versions").iterdir()}
+    assert left == {version.folder for version in (earlier, *own[1:])}
+
+
 def test_writing_a_run_again_replaces_only_that_run(spark, tmp_path):
     write_by_run(frame(spark, "listings", [listing(1, 1), listing(2, 2)]), str(tmp_path))
     stored = write_by_run(frame(spark, "listings", [listing(3, 2)]), str(tmp_path))

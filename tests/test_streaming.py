@@ -78,7 +78,9 @@ def test_streams_of_pages_recover(spark, tmp_path, name, failure):
 
 
 def test_a_late_row_withdraws_an_alert(spark, tmp_path):
-    data_dir = write_tables(tmp_path, listings=[listing(1, 1, price=1000), listing(1, 3, price=980)])
+    data_dir = write_tables(
+        tmp_path, listings=[listing(1, 1, price=1000), listing(1, 3, price=980)]
+    )
 
     def alerts():
         result = listings.stream_price_drop_alerts(spark, data_dir, f"{tmp_path}/out")

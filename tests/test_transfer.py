@@ -2,15 +2,14 @@
 
 import hashlib
 import json
-import os
 from dataclasses import dataclass, field
 from datetime import date
 
-import pytest
+import pandas as pd
 
-from forecourt.plans import transfer
+from forecourt.plans import history, transfer
 from forecourt.plans.dashboard_sql import LISTING_VIEW_SQL
-from forecourt.schemas import TABLES, State
+from forecourt.schemas import LISTING_COLUMNS, TABLES, State
 from forecourt.sources.database import Database, connect
 from forecourt.sources.tables import read_table
 from forecourt.sources.versioned import KeyedTable
@@ -70,7 +69,7 @@ def test_page_files_are_read_whole(spark, tmp_path):
 
 
 def test_listing_files_are_typed_and_broken_lines_set_aside(spark, tmp_path):
-    rows = [*AWKWARD_ROWS, listing(1, 2), listing(1, 2), listing(None, 3, name=None, crawled_at=None)]
+    rows = [*AWKWARD_ROWS, *[listing(1, 2)] * 2, listing(None, 3, name=None, crawled_at=None)]
     rows = arrow_table("listings", rows).to_pylist()
     whole = [json.dumps(row, default=date.isoformat, ensure_ascii=False) for row in rows]
     broken = ['{"run_seq": 2, "id": 5, "name": "cut', '{"run_seq": 2, "price": "many"}', "[", "{}"]
@@ -81,7 +80,20 @@ def test_listing_files_are_typed_and_broken_lines_set_aside(spark, tmp_path):
     assert_same_rows(imported, rows)
     quarantine = KeyedTable(spark, f"{tmp_path}/out/broken_lines", ["file_name"]).read()
     assert values(quarantine, "broken_line") == sorted(broken)
-    assert {os.path.basename(name) for name in values(quarantine, "file_name")} == {"delivery.json"}
+    assert set(values(quarantine, "file_name")) == {"delivery.json"}
+
+
+def test_csv_exports_become_a_history(spark, tmp_path):
+    exports = {2025032423: AWKWARD_ROWS, 2025032500: [listing(1, price=1200.0)]}
+    for hour, rows in exports.items():
+        pd.DataFrame(rows)[LISTING_COLUMNS].to_csv(tmp_path / f"cars_{hour}.csv")
+    (tmp_path / "notes.csv").write_text("not a snapshot")
+    imported = transfer.import_csv_snapshots(spark, str(tmp_path), f"{tmp_path}/data")
+    expected = [row | {"run_seq": hour} for hour, rows in exports.items() for row in rows]
+    assert values(imported, *imported.columns) == values(expected, *imported.columns)
+    spells = history.listing_spells(spark, f"{tmp_path}/data")
+    first, second = date(2025, 3, 24), date(2025, 3, 25)
+    assert set(values(spells, "listed_on", "sold_on")) == {(first, second), (second, None)}
 
 
 def test_appends_add_up_and_keep_any_value(spark):
