@@ -13,7 +13,10 @@ PLAN_SEPARATOR = " | "
 PER_MONTH = " 월 "
 MONEY_UNIT = "만원"
 
-_ROUTINE_PLAN = rf"([^ {MONEY_UNIT}]++){PER_MONTH}[0-9]{{1,9}}{MONEY_UNIT}(?!.* \1{PER_MONTH})"
+# A one-word label without the unit in it, an amount, and no later plan with the same label.
+_ROUTINE_PLAN = (
+    rf"(?![^ ]*{MONEY_UNIT})([^ ]++){PER_MONTH}\d{{1,9}}+{MONEY_UNIT}(?!.* \1{PER_MONTH})"
+)
 _ROUTINE_PLANS = rf"(?s)\A(?:{_ROUTINE_PLAN}(?:{re.escape(PLAN_SEPARATOR)}(?!\z)|\z))++\z"
 
 

@@ -39,6 +39,7 @@ def connected_components(
             break
         edges = edges.repartitionByRange(tasks, "a", "b")
 
+    # What is left has just been counted, and fits one task's budget.
     labels = _merge_within_tasks(edges.coalesce(1), 0, edges_per_task).toDF("node", "component")
     for level in reversed(levels):
         merged = join_back(level, labels.toDF("component", "merged"), ["component"])

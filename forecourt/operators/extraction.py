@@ -35,7 +35,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .otherwise("error")
     )
     return (
-        scan_markup(pages if pages.isStreaming else _on_all_cores(pages))
+        scan_markup(pages)
         .withColumns({"photos": _vehicle_photos(F.col("images")), "status": status})
         .withColumn("pairs", _typed_pairs(F.col("cards"), F.col("photos.id_text")))
         .withColumns(
@@ -72,12 +72,6 @@ def _typed_pairs(cards: Column, id_texts: Column) -> Column:
     )
 
 
-def _on_all_cores(pages: DataFrame) -> DataFrame:
-    """Spread an input that is too small to keep even half of the cores busy."""
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages if 2 * pages.rdd.getNumPartitions() > cores else pages.repartition(cores)
-
-
 def _is_displaced(photo: Column, index: Column) -> Column:
     """Whether a page's nth photo stands anywhere but between its nth card and the card before."""
     own, previous = (F.get("cards", n)["place"] for n in (index, index - 1))

@@ -13,6 +13,11 @@ _BLOCK_SHIFT = 6
 _BLOCK_RUNS = 1 << _BLOCK_SHIFT
 
 
+def bit_at(offset: Column) -> Column:
+    """A bigint in which only the bit at ``offset`` is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)
+
+
 def _block_of(run: str) -> Column:
     return F.shiftright(run, _BLOCK_SHIFT)
 
@@ -22,8 +27,7 @@ def _offset_of(run: str) -> Column:
 
 
 def _fold(rows: DataFrame, keys: list[str], run: str, *extra: Column) -> DataFrame:
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _offset_of(run))
-    block = _block_of(run).alias("run_block")
+    block, bit = _block_of(run).alias("run_block"), bit_at(_offset_of(run))
     return rows.groupBy(*keys, block).agg(F.bit_or(bit).alias("run_bits"), *extra)
 
 
@@ -74,9 +78,16 @@ def count_per_run(folded: DataFrame, **conditions: Column) -> DataFrame:
     return by_pattern.groupBy("run_seq").agg(*(F.sum(name).alias(name) for name in conditions))
 
 
-def share_a_run() -> Column:
-    """Aggregate over folded rows of one block: whether any run showed more than one of them."""
-    return F.sum(F.bit_count("run_bits")) > F.bit_count(F.bit_or("run_bits"))
+def shared_runs() -> Column:
+    """Aggregate over folded rows of one block: bits that cover every run showing several of them.
+
+    Runs that show exactly two rows cancel out of an exclusive or, which singles them out. In the
+    rare group where those do not account for all the surplus rows, every run is included.
+    """
+    shown = F.bit_or("run_bits")
+    doubled = shown.bitwiseXOR(F.bit_xor("run_bits"))
+    surplus = F.sum(F.bit_count("run_bits")) - F.bit_count(shown)
+    return F.when(surplus == F.bit_count(doubled), doubled).otherwise(shown)
 
 
 def collect_runs(rows: DataFrame, keys: list[str], run: str, **least: Column) -> DataFrame:

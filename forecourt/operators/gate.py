@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import local_date
 from forecourt.functions.payments import is_routine
 from forecourt.operators.cleaning import malformed_plans, parse_plans
-from forecourt.operators.folding import count_per_run, fold_runs, share_a_run, unfold_runs
+from forecourt.operators.folding import count_per_run, fold_runs, shared_runs, unfold_runs
 from forecourt.operators.skew import join_back
 from forecourt.schemas import OFFER_PRICES, VEHICLE_ATTRIBUTES
+from forecourt.sources.scratch import Scratch
 
 ACCEPTED = "accepted"
 UNLOGGED = "unlogged"
@@ -46,18 +47,25 @@ def key_conflicts(plans: DataFrame, target: str | None = None) -> DataFrame:
     )
 
 
-def history_conflicts(folded: DataFrame) -> DataFrame:
+def history_conflicts(folded: DataFrame, scratch: Scratch) -> DataFrame:
     """``key_conflicts`` of every run in a folded history of clean listings.
 
     Only an id with two different rows in one run, or with unusually written plans, can conflict.
-    Those few are found first, and only their rows are unfolded and compared.
+    Those few are found first, and only their rows in those runs are unfolded and compared. They
+    are written to ``scratch`` so that Spark knows how few they are before it plans a shuffle.
     """
-    suspects = (
+    run_bits, in_doubt = F.col("run_bits"), F.col("in_doubt")
+    unusual = F.bit_or(F.when(is_routine(F.col("pc_type")), 0).otherwise(run_bits))
+    suspects = scratch.table(
         folded.groupBy("id", "run_block")
-        .agg((share_a_run() | F.bool_or(~is_routine(F.col("pc_type")))).alias("suspect"))
-        .where("suspect")
+        .agg(shared_runs().bitwiseOR(unusual).alias("in_doubt"))
+        .where(in_doubt != 0)
+    )
+    doubtful = (
+        join_back(folded, suspects, ["id", "run_block"], "inner")
+        .withColumn("run_bits", run_bits.bitwiseAND(in_doubt))
+        .where(run_bits != 0)
     )
-    doubtful = join_back(folded, suspects, ["id", "run_block"], "left_semi")
     return key_conflicts(unfold_runs(parse_plans(doubtful)))
 
 
@@ -75,12 +83,12 @@ class Findings(NamedTuple):
     conflicts: DataFrame
 
 
-def inspect_runs(folded: DataFrame) -> Findings:
+def inspect_runs(folded: DataFrame, scratch: Scratch) -> Findings:
     """The ``clean_rows``, malformed plans and conflicts in a folded history of clean listings."""
     return Findings(
         sizes=count_per_run(folded, clean_rows=F.lit(True)),
         bad_plans=unfold_runs(malformed_plans(folded)),
-        conflicts=history_conflicts(folded),
+        conflicts=history_conflicts(folded, scratch),
     )
 
 

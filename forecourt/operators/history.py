@@ -9,35 +9,34 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.regions import with_region
 from forecourt.operators.run_calendar import RunCalendar
-from forecourt.operators.timeline import plan_variants, timeline, variants
+from forecourt.operators.timeline import plan_timeline, timeline
 from forecourt.operators.view import named
 from forecourt.schemas import VEHICLE_ATTRIBUTES
 
 
-def _in_order(*parts: str) -> WindowSpec:
-    return Window.partitionBy("id", *parts).orderBy("step")
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("id").orderBy("step")
 
 
-def _before(column: str, *parts: str) -> Column:
-    return F.lag(column).over(_in_order(*parts))
+def _before(column: str) -> Column:
+    return F.lag(column).over(_in_order())
 
 
 def _track(listings: DataFrame, calendar: RunCalendar, columns: list[str]) -> DataFrame:
     """The timeline of ``columns``, whose least combination is the struct ``now``."""
-    return timeline(variants(listings, calendar, columns), calendar, now=F.struct(*columns))
+    return timeline(listings, calendar, columns, now=F.struct(*columns))
 
 
 def change_feed(listings: DataFrame, calendar: RunCalendar) -> DataFrame:
     """The ids that each run added, removed or changed, with their lowest price before and after."""
-    shown = variants(listings, calendar, ["price", "pc_type", *VEHICLE_ATTRIBUTES])
-    step = F.col("step")
+    compared, step = ["price", "pc_type", *VEHICLE_ATTRIBUTES], F.col("step")
     change = (
         F.when(F.col("old_price").isNull(), "added")
         .when(F.col("new_price").isNull(), "removed")
         .otherwise("changed")
     )
     return (
-        timeline(shown, calendar, new_price=F.col("price"))
+        timeline(listings, calendar, compared, new_price=F.col("price"))
         .withColumn("old_price", _before("new_price"))
         .where(step > 1)
         .select(
@@ -73,7 +72,7 @@ def _spells(priced: DataFrame, *extra: Column) -> DataFrame:
 
 def listing_spells(listings: DataFrame, calendar: RunCalendar) -> DataFrame:
     """Every unbroken spell on sale, including those whose sale a later return erased."""
-    priced = timeline(variants(listings, calendar, ["price"]), calendar, price=F.col("price"))
+    priced = timeline(listings, calendar, ["price"], price=F.col("price"))
     step, until = F.col("step"), F.col("until")
     return _spells(priced).select(
         "id",
@@ -90,8 +89,8 @@ def listing_spells(listings: DataFrame, calendar: RunCalendar) -> DataFrame:
 
 def markdowns_before_sale(listings: DataFrame, calendar: RunCalendar) -> DataFrame:
     """Per brand: how often and how far prices were cut in the last spell of the cars that sold."""
-    shown = variants(listings, calendar, ["price", "name"])
-    priced = timeline(shown, calendar, price=F.col("price"), name=F.col("name"))
+    least = {"price": F.col("price"), "name": F.col("name")}
+    priced = timeline(listings, calendar, list(least), **least)
     final_spells = (
         _spells(priced, F.max_by("name", "step").alias("name"))
         .withColumn("returned", F.lead("step").over(_in_order()).isNotNull())
@@ -131,15 +130,14 @@ def vehicle_versions(listings: DataFrame, calendar: RunCalendar) -> DataFrame:
 
 def offer_changes(listings: DataFrame, calendar: RunCalendar) -> DataFrame:
     """Every plan added, dropped or repriced since the last run that showed its car."""
-    offer = F.struct("price", "monthly_cost")
-    plans = timeline(plan_variants(listings, calendar), calendar, ["pc_type"], new=offer)
-    old, new = F.col("old"), F.col("new")
+    by_label = F.map_zip_with("earlier", "plans", lambda _, before, after: F.array(before, after))
+    old, new = F.col("offers")[0], F.col("offers")[1]
     change = F.when(old.isNull(), "added").when(new.isNull(), "dropped").otherwise("repriced")
     return (
-        plans.withColumn("listed", F.bool_or("shown").over(Window.partitionBy("id", "step")))
-        .where("listed")
-        .withColumns({"old": _before("new", "pc_type"), "since": _before("step", "pc_type")})
-        .where(F.col("since").isNotNull() & ~old.eqNullSafe(new))
+        plan_timeline(listings, calendar)
+        .withColumn("earlier", _before("plans"))
+        .select("id", "step", F.explode(by_label).alias("pc_type", "offers"))
+        .where(~old.eqNullSafe(new))
         .select(
             calendar.run_at(F.col("step")).alias("run_seq"),
             "id",
@@ -182,10 +180,9 @@ def sales_restatements(listings: DataFrame, calendar: RunCalendar) -> DataFrame:
     """Per day with a run: the sales it reported, and how many of them a return took back."""
     step = F.col("step")
     sales = (
-        variants(listings, calendar, [])
-        .withColumn("step", F.explode(calendar.turning_points(F.col("shown_in"))))
-        .where(~F.array_contains("shown_in", step))
-        .select("step", (step < F.array_max("shown_in")).alias("returned"))
+        timeline(listings, calendar, [])
+        .where(~F.col("shown"))
+        .select("step", (F.col("until") <= len(calendar)).alias("returned"))
     )
     every_run = calendar.table(listings.sparkSession)
     reported, withdrawn = F.count("returned"), F.count_if("returned")
@@ -204,7 +201,7 @@ def sales_restatements(listings: DataFrame, calendar: RunCalendar) -> DataFrame:
 def branch_transfers(listings: DataFrame, calendar: RunCalendar, branches: DataFrame) -> DataFrame:
     """How often, and for how many cars, the branch changed from one run to the next."""
     routes = (
-        timeline(variants(listings, calendar, ["area"]), calendar, to_area=F.col("area"))
+        timeline(listings, calendar, ["area"], to_area=F.col("area"))
         .withColumn("from_area", _before("to_area"))
         .where(F.col("from_area") != F.col("to_area"))
         .groupBy("from_area", "to_area")

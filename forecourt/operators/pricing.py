@@ -12,6 +12,7 @@ from forecourt.operators.view import MODEL_KEY, PEER_KEY, named, with_peer_key
 
 _SERIES_KEY = [*MODEL_KEY, "is_sold"]
 _NEGLIGIBLE = 1e-9
+_WHOLE = "decimal(38, 0)"
 
 
 def depreciation_curves(cars: DataFrame) -> DataFrame:
@@ -101,22 +102,34 @@ def _snapped(value: Column) -> Column:
     return F.when(F.abs(value) <= _NEGLIGIBLE, 0.0).otherwise(value)
 
 
+def _determinant(*sums: str) -> Column:
+    """``a * d - b * c`` of four whole numbers: exact while the products fit into 38 digits."""
+    a, b, c, d = (F.col(name).cast(_WHOLE) for name in sums)
+    exact = F.try_subtract(F.try_multiply(a, d), F.try_multiply(b, c))
+    return F.coalesce(exact.cast("double"), a.cast("double") * d - b.cast("double") * c)
+
+
 def price_mileage_fit(cars: DataFrame, km_unit: int = 10_000) -> DataFrame:
-    """Per model and status: the least-squares line of price on mileage in ``km_unit``."""
-    price, mileage = F.col("price"), F.col("km") / km_unit
-    km_varies, price_varies = F.min("km") < F.max("km"), F.min(price) < F.max(price)
-    covariance = F.covar_pop(price, mileage)
-    slope = F.when(km_varies, F.try_divide(covariance, F.var_pop(mileage)))
-    r2 = F.when(price_varies, F.try_divide(slope * covariance, F.var_pop(price)))
+    """Per model and status: the least-squares line of price on mileage in ``km_unit``.
+
+    The sums are kept as whole numbers, so the line does not depend on the order of the rows.
+    """
+    x, y = F.col("km").cast("bigint"), F.col("price").cast("bigint")
+    terms = {"x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
+    sums = (F.sum(term.cast(_WHOLE)).alias(name) for name, term in terms.items())
+    km_spread = _determinant("cars", "x", "x", "xx")
+    price_spread = _determinant("cars", "y", "y", "yy")
+    joint_spread = _determinant("cars", "x", "y", "xy")
+    line = {
+        "intercept": F.try_divide(_determinant("y", "x", "xy", "xx"), km_spread),
+        "slope": F.try_divide(joint_spread * km_unit, km_spread),
+        "r2": F.try_divide(joint_spread * joint_spread, km_spread * price_spread),
+    }
     return (
         named(cars)
         .groupBy(*_SERIES_KEY)
-        .agg(
-            F.count("*").alias("cars"),
-            _snapped(F.avg(price) - slope * F.avg(mileage)).alias("intercept"),
-            _snapped(slope).alias("slope"),
-            _snapped(r2).alias("r2"),
-        )
+        .agg(F.count("*").alias("cars"), *sums)
+        .select(*_SERIES_KEY, "cars", *(_snapped(v).alias(name) for name, v in line.items()))
     )
 
 

@@ -5,6 +5,8 @@ attributes and prices only on the last of those. So a backlog of runs costs one
 instead of one pass over the whole state per run.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from forecourt.operators.kpis import count_conditions
 from forecourt.operators.merge import replace_listed
 from forecourt.operators.run_calendar import RunCalendar
 from forecourt.operators.skew import join_back
-from forecourt.operators.timeline import plan_variants, timeline
+from forecourt.operators.timeline import plan_timeline
 from forecourt.schemas import PLAN_COLUMNS, STATUS_COLUMNS, State
 
 _DAY_RANGE = 1 << 32
@@ -114,29 +116,25 @@ def load_ledger(
     state: State, folded: DataFrame, sightings: DataFrame, calendar: RunCalendar
 ) -> DataFrame:
     """Per run: how many ids it added, sold and relisted, and the three tables' sizes after it."""
-
-    def tally(
-        rows: DataFrame, step: Column, kind: Column, amount: Column | None = None
-    ) -> DataFrame:
-        total = F.count("*") if amount is None else F.sum(amount)
-        return rows.groupBy(step.alias("step"), kind.alias("kind")).agg(total.alias("amount"))
-
-    step, opening = F.col("step"), F.lit(1)
+    step, opening, one = F.col("step"), F.lit(1), F.lit(1)
     history = status_history(state.sale_status, sightings, calendar)
     newcomers = sightings.join(state.vehicles, "id", "left_anti")
-    growth = _offer_growth(state.offers, folded, calendar)
-    changes = (
-        tally(history, F.greatest(step, opening), F.coalesce("event", F.lit("stored")))
-        .union(tally(state.vehicles, opening, F.lit("vehicles")))
-        .union(tally(newcomers, F.array_min("shown_in"), F.lit("vehicles")))
-        .union(tally(state.offers, opening, F.lit("offers")))
-        .union(tally(growth, step, F.lit("offers"), F.col("growth")))
-    )
-    kinds = ["stored", "new", "sold", "relisted", "vehicles", "offers"]
-    every_run = calendar.table(folded.sparkSession)
-    per_run = changes.unionByName(every_run, allowMissingColumns=True).groupBy("step")
+    # Rows of step, kind and amount. What the tables held before counts towards the first step.
+    entries = [
+        calendar.table(folded.sparkSession).select(step, F.lit("new"), F.lit(0)),
+        history.select(F.greatest(step, opening), F.coalesce("event", F.lit("stored")), one),
+        state.vehicles.select(opening, F.lit("vehicles"), one),
+        newcomers.select(F.array_min("shown_in"), F.lit("vehicles"), one),
+        state.offers.select(opening, F.lit("offers"), one),
+        _offer_growth(state.offers, folded, calendar).select(step, F.lit("offers"), "growth"),
+    ]
+    totals = [
+        F.sum(F.when(F.col("kind") == kind, F.col("amount")).otherwise(0)).alias(kind)
+        for kind in ("stored", "new", "sold", "relisted", "vehicles", "offers")
+    ]
+    per_run = reduce(DataFrame.union, entries).toDF("step", "kind", "amount").groupBy("step")
     so_far = Window.orderBy("step")
-    return per_run.pivot("kind", kinds).sum("amount").fillna(0).select(
+    return per_run.agg(*totals).select(
         calendar.run_at(step).alias("run_seq"),
         calendar.day_at(step).alias("as_of"),
         *(F.col(event).alias(f"{event}_ids") for event in ("new", "sold", "relisted")),
@@ -148,9 +146,9 @@ def load_ledger(
 
 def _offer_growth(offers: DataFrame, folded: DataFrame, calendar: RunCalendar) -> DataFrame:
     """Per id and step at which its plans may change: how many more it has than before."""
-    plans = timeline(plan_variants(unfold_runs(folded), calendar), calendar, ["pc_type"])
-    counts = plans.where("shown").groupBy("id", "step").count()
-    stored = offers.groupBy("id", F.lit(0).alias("step")).count()
+    plans = plan_timeline(unfold_runs(folded), calendar)
+    counts = plans.select("id", "step", F.size("plans").alias("count"))
+    stored = offers.groupBy("id").count().withColumn("step", F.lit(0))
     before = F.lag("count", 1, 0).over(Window.partitionBy("id").orderBy("step"))
     growth = counts.unionByName(stored).withColumn("growth", F.col("count") - before)
     return growth.where(F.col("step") > 0)

@@ -72,12 +72,16 @@ class RunCalendar:
         """One row per ``step``."""
         return spark.tvf.explode(self.steps()).toDF("step")
 
-    def number(self, rows: DataFrame) -> DataFrame:
-        """The rows of the calendar's runs, with their ``step``. Other runs are pruned early."""
+    def number(self, rows: DataFrame, steps: DataFrame | None = None) -> DataFrame:
+        """The rows of the calendar's runs, with their ``step``. Other runs are pruned early.
+
+        ``steps`` may be the calendar's ``table`` with more columns to hand on.
+        """
         numbers = [run.run_seq for run in self.runs]
         in_range = F.col("run_seq").between(min(numbers, default=1), max(numbers, default=0))
-        steps = self.table(rows.sparkSession).withColumn("run_seq", self.run_at(F.col("step")))
-        return rows.where(in_range).join(F.broadcast(steps), "run_seq")
+        steps = self.table(rows.sparkSession) if steps is None else steps
+        lookup = F.broadcast(steps.withColumn("run_seq", self.run_at(F.col("step"))))
+        return rows.where(in_range).join(lookup, "run_seq")
 
     def run_at(self, step: Column) -> Column:
         """The ``run_seq`` of a step; null before the first step and after the last."""

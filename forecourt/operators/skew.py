@@ -22,8 +22,8 @@ def total_before(
 ) -> DataFrame:
     """Add ``total_before``: the sum of ``amount`` over the group's rows with a lower ``order``.
 
-    Groups are cut into blocks of ``order`` values. Rows are summed within their block, and only
-    the blocks' totals are summed across a whole group.
+    ``order`` is unique within a group. Groups are cut into blocks of its values; rows are summed
+    within their block, and only the blocks' totals across a whole group.
     """
     blocked = rows.withColumn("block", F.floor(F.col(order) / block_width))
     across = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -33,7 +33,7 @@ def total_before(
         .select(*keys, "block", F.zeroifnull(F.sum("amount").over(across)).alias("offset"))
     )
     within = Window.partitionBy(*keys, "block").orderBy(order)
-    in_block = F.sum(amount).over(within.rangeBetween(Window.unboundedPreceding, -1))
+    in_block = F.sum(amount).over(within.rowsBetween(Window.unboundedPreceding, -1))
     return (
         blocked.withColumn("total_before", F.zeroifnull(in_block))
         .join(offsets, [*keys, "block"])

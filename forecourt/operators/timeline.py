@@ -2,49 +2,87 @@
 
 A car is shown in dozens of runs but changes in a few. Windows over a timeline thus sort a small
 fraction of the snapshot rows, and never more rows for one id than there are runs.
+
+Each distinct value of an id, a *variant*, gets a bit for every step that shows it. A block of bits
+begins with the last step of the block before, so all of a variant's *turns*, the steps at which it
+appears or disappears, are found by comparing neighbouring bits.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.cleaning import parse_plans
-from forecourt.operators.folding import collect_runs
+from forecourt.operators.folding import bit_at
 from forecourt.operators.run_calendar import RunCalendar
 from forecourt.operators.skew import join_back
 
+_BLOCK_STEPS = 63
+
+
+def _variants(listings: DataFrame, calendar: RunCalendar, columns: list[str]) -> DataFrame:
+    step = F.col("step")
+    blocks = F.sequence(F.floor((step - 1) / _BLOCK_STEPS), F.floor(step / _BLOCK_STEPS))
+    bits = (
+        calendar.table(listings.sparkSession)
+        .withColumn("block", F.explode(blocks.cast("array<int>")))
+        .withColumn("bit", bit_at(step - F.col("block") * _BLOCK_STEPS))
+    )
+    # Spark would infer this filter for just one use of the variants, and shuffle them twice.
+    sightings = calendar.number(listings, bits.where(F.col("block").isNotNull()))
+    return sightings.groupBy("id", *columns, "block").agg(F.bit_or("bit").alias("bits"))
+
+
+def _own_turns() -> Column:
+    return F.col("bits").bitwiseXOR(F.shiftleft("bits", 1))
+
 
-def variants(listings: DataFrame, calendar: RunCalendar, columns: list[str]) -> DataFrame:
-    """Each distinct value of an id's ``columns``, with the steps that it is ``shown_in``."""
-    return collect_runs(calendar.number(listings), ["id", *columns], "step")
+def _at(variants: DataFrame, turns: Column, calendar: RunCalendar) -> DataFrame:
+    """One row per variant and ``step`` in the bits ``turns``, with whether it is then ``shown``."""
+    offset = F.col("offset")
+    return (
+        variants.withColumn("offset", F.explode(F.sequence(F.lit(1), F.lit(_BLOCK_STEPS))))
+        .withColumn("step", F.col("block") * _BLOCK_STEPS + offset)
+        .where((F.getbit(turns, offset) == 1) & (F.col("step") <= len(calendar)))
+        .withColumn("shown", F.getbit("bits", offset) == 1)
+    )
 
 
-def plan_variants(listings: DataFrame, calendar: RunCalendar) -> DataFrame:
-    """``variants`` of an id's well-formed plans. A text that many runs repeat is parsed once."""
-    return parse_plans(variants(listings, calendar, ["pc_type", "price"]))
+def _at_every_turn(variants: DataFrame, calendar: RunCalendar) -> DataFrame:
+    """``_at`` the steps at which any variant of the same id turns."""
+    turns = variants.groupBy("id", "block").agg(F.bit_or(_own_turns()).alias("turns"))
+    return _at(join_back(variants, turns, ["id", "block"], "inner"), F.col("turns"), calendar)
 
 
 def timeline(
-    shown: DataFrame, calendar: RunCalendar, parts: list[str] | None = None, **least: Column
+    listings: DataFrame, calendar: RunCalendar, columns: list[str], **least: Column
 ) -> DataFrame:
-    """One row per id and ``step`` at which one of its ``variants`` appears or disappears.
+    """One row per id and ``step`` at which the set of its values of ``columns`` changes.
 
-    The row holds up to but not including step ``until``. ``shown`` says whether any variant is on
-    show meanwhile, and each of ``least`` is the minimum over those that are. With ``parts``, every
-    such step has one row for each value that those columns ever take for the id.
+    The row holds up to but not including step ``until``. ``shown`` says whether the id is on show
+    meanwhile, and each of ``least`` is the minimum over the values that are.
     """
-    turns = (
-        shown.select("id", F.explode(calendar.turning_points(F.col("shown_in"))).alias("step"))
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_set("step")).alias("turns"))
-    )
-    until = F.coalesce(F.get("turns", F.col("index") + 1), F.lit(len(calendar) + 1))
-    on_show = F.array_contains("shown_in", F.col("step"))
+    variants, shown = _variants(listings, calendar, columns), F.col("shown")
+    if columns:
+        minima = (F.min(F.when(shown, value)).alias(name) for name, value in least.items())
+        by_step = _at_every_turn(variants, calendar).groupBy("id", "step")
+        changes = by_step.agg(F.bool_or(shown).alias("shown"), *minima)
+    else:
+        changes = _at(variants, _own_turns(), calendar).select("id", "step", "shown")
+    next_change = F.lead("step", 1, len(calendar) + 1)
+    return changes.withColumn("until", next_change.over(Window.partitionBy("id").orderBy("step")))
+
+
+def plan_timeline(listings: DataFrame, calendar: RunCalendar) -> DataFrame:
+    """One row per id and ``step`` that shows it with well-formed plans which may have changed.
+
+    ``plans`` maps each label to its lowest ``price`` and, at that price, lowest ``monthly_cost``.
+    """
+    variants = parse_plans(_variants(listings, calendar, ["pc_type", "price"]))
     return (
-        join_back(shown, turns, ["id"], "inner")
-        .select("*", F.posexplode("turns").alias("index", "step"))
-        .groupBy("id", *(parts or []), "step", until.alias("until"))
-        .agg(
-            F.bool_or(on_show).alias("shown"),
-            *(F.min(F.when(on_show, value)).alias(name) for name, value in least.items()),
-        )
+        _at_every_turn(variants, calendar)
+        .where("shown")
+        .groupBy("id", "step", "pc_type")
+        .agg(F.min(F.struct("price", "monthly_cost")).alias("offer"))
+        .groupBy("id", "step")
+        .agg(F.map_from_entries(F.collect_list(F.struct("pc_type", "offer"))).alias("plans"))
     )

@@ -1,6 +1,6 @@
 """Summaries of listing rows that come out the same in whatever order the rows arrive."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.folding import fold_runs, refold, unfold_runs
@@ -39,13 +39,16 @@ def extend_price_runs(known: DataFrame, fresh: DataFrame) -> DataFrame:
 def price_drops(prices: DataFrame, min_percent: int) -> DataFrame:
     """The runs in which a car's lowest price fell by ``min_percent`` since it was last shown.
 
-    Only cars that have had two prices are unfolded.
+    Only cars that have had two prices that far apart are unfolded.
     """
-    repriced = prices.groupBy(*CAR).agg((F.min("price") < F.max("price")).alias("repriced"))
+
+    def is_drop(old: Column, new: Column) -> Column:
+        return (old > 0) & (new.cast("bigint") * 100 <= old.cast("bigint") * (100 - min_percent))
+
+    spreads = prices.groupBy(*CAR).agg(is_drop(F.max("price"), F.min("price")).alias("wide"))
     by_run = Window.partitionBy(*CAR).orderBy("run_seq")
-    old_price, new_price = F.col("old_price").cast("bigint"), F.col("new_price").cast("bigint")
     return (
-        unfold_runs(join_back(prices, repriced.where("repriced"), CAR, "left_semi"))
+        unfold_runs(join_back(prices, spreads.where("wide"), CAR, "left_semi"))
         .groupBy(*CAR, "run_seq")
         .agg(F.min("price").alias("new_price"))
         .select(
@@ -55,7 +58,7 @@ def price_drops(prices: DataFrame, min_percent: int) -> DataFrame:
             F.lag("new_price").over(by_run).alias("old_price"),
             "new_price",
         )
-        .where((old_price > 0) & (new_price * 100 <= old_price * (100 - min_percent)))
+        .where(is_drop(F.col("old_price"), F.col("new_price")))
     )
 
 

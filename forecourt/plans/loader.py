@@ -39,7 +39,7 @@ def accepted_history(
     """
     clean = cleaning.drop_nulls(listings)
     folded = scratch.table(fold_runs(clean if dated else clean.drop("crawled_at")))
-    judged = gate.judge_runs(runs, gate.inspect_runs(folded))
+    judged = gate.judge_runs(runs, gate.inspect_runs(folded, scratch))
     return folded, RunCalendar.of(judged.where(F.col("verdict") == gate.ACCEPTED))
 
 
@@ -107,7 +107,7 @@ class Loader:
     @staticmethod
     def _inspect(clean: DataFrame, quality: DataFrame, scratch: Scratch) -> gate.Findings:
         """Store the findings, with the quality counts as the runs' sizes."""
-        _, bad_plans, conflicts = gate.inspect_runs(clean)
+        _, bad_plans, conflicts = gate.inspect_runs(clean, scratch)
         sizes = quality.withColumnRenamed("rows_out", "clean_rows")
         return gate.Findings(*scratch.tables(sizes, bad_plans, conflicts))
 

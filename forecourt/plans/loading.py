@@ -13,7 +13,7 @@ from forecourt.plans.loader import Loader, accepted_history, after_last_run, rea
 from forecourt.schemas import TABLES
 from forecourt.sources.scratch import Scratch, fresh_folder, materialize
 from forecourt.sources.state import StateStore, read_opening_state
-from forecourt.sources.tables import read_table, write_by_run
+from forecourt.sources.tables import read_pages, read_table, write_by_run
 
 
 def ingest_pages_to_state(
@@ -34,7 +34,7 @@ def ingest_pages_to_state(
         report_dir or fresh_folder(spark, "reports"),
         archive_dir or fresh_folder(spark, "archive"),
     )
-    pages = after_last_run(read_table(spark, data_dir, "result_pages"), loader.store.latest())
+    pages = after_last_run(read_pages(spark, data_dir), loader.store.latest())
     manifests = read_table(spark, data_dir, "crawl_runs").select("run_seq", "run_ts")
     refusal = F.when(~F.col("complete"), gate.INCOMPLETE).when(F.col("rejected") > 0, gate.BAD_CARD)
     with Scratch(spark) as scratch:

@@ -168,14 +168,20 @@ WHERE NOT EXISTS (
 
 PRICE_MILEAGE_FIT_SQL = f"""
 WITH {CARS},
-fits AS (
-    SELECT brand, model, is_sold, count(*) AS cars,
-        if(min(km) < max(km), regr_intercept(price, km / 10000), NULL) AS a,
-        if(min(km) < max(km), regr_slope(price, km / 10000), NULL) AS b,
-        if(min(km) < max(km) AND min(price) < max(price), corr(price, km) ** 2, NULL) AS fit
+sums AS (
+    SELECT brand, model, is_sold, count(*) AS cars, sum(km) AS x, sum(price) AS y,
+        sum(km::HUGEINT * km) AS xx, sum(km::HUGEINT * price) AS xy,
+        sum(price::HUGEINT * price) AS yy
     FROM cars
     WHERE brand IS NOT NULL
     GROUP BY brand, model, is_sold
+),
+fits AS (
+    SELECT *, nullif(cars * xx - x * x, 0) AS spread,
+        (y * xx - x * xy) / spread AS a,
+        10000 * (cars * xy - x * y) / spread AS b,
+        (cars * xy - x * y) ** 2 / spread / nullif(cars * yy - y * y, 0) AS fit
+    FROM sums
 )
 SELECT brand, model, is_sold, cars, if(abs(a) <= 1e-9, 0, a) AS intercept,
     if(abs(b) <= 1e-9, 0, b) AS slope, if(fit <= 1e-9, 0, fit) AS r2

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.operators import extraction, layout
 from forecourt.session import run_together
 from forecourt.sources.scratch import Scratch, fresh_folder
-from forecourt.sources.tables import read_table, write_by_run
+from forecourt.sources.tables import read_pages, write_by_run
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extraction.parse_pages(read_table(spark, data_dir, "result_pages"))
+    return extraction.parse_pages(read_pages(spark, data_dir))
 
 
 def extract_listings(

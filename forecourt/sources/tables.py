@@ -13,6 +13,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_pages(spark: SparkSession, data_dir: str, stream: DataFrame | None = None) -> DataFrame:
+    """The page table, or a ``stream`` of it, ready for parsing.
+
+    Pages compress so well that a single split can be minutes of work. A table with too few splits
+    to keep half of the cores busy is therefore spread over all of them; a larger one is not moved.
+    """
+    table = read_table(spark, data_dir, "result_pages")
+    cores = spark.sparkContext.defaultParallelism
+    pages = table if stream is None else stream
+    return pages if 2 * table.rdd.getNumPartitions() > cores else pages.repartition(cores)
+
+
 def small_table(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFrame:
     """A few literal rows as a table. Passed as Arrow, they keep their size for the optimiser."""
     records = [dict(zip(schema.names, row)) for row in rows]

@@ -1,5 +1,9 @@
 """Reading a table's files as they arrive, and running a stream from its checkpoint."""
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,6 +13,7 @@ from forecourt.sources import files
 # These streams accept rows however late, so their state has no watermark and belongs on disk.
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 
 def read_stream(
@@ -32,11 +37,19 @@ def run_stream(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger)
-    chosen = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
-    try:
+    with _STARTING, _state_on_disk(spark):
         query = writer.start()
-    finally:
-        if not chosen:
-            spark.conf.unset(_STATE_STORE)
     query.awaitTermination()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have streams that start in the block use RocksDB, unless the session names a state store."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)

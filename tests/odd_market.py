@@ -43,7 +43,7 @@ CHOICES = {
     "price": [1000, 1000, 990, 980, 979, 500, 10_000, 0, -5, 2_000_000_000],
     "pc_type": PLANS,
     "model_year": [*["2020-05"] * 8, "2020-11", "2018-01", "2020-13", "20-05", "", "2031-01x"],
-    "km": [0, 0, 300, 500, 501, 4090, 4100, 8191, 8192, 8500, 70_000, -3, 2_000_000_000],
+    "km": [0, 0, 300, 500, 501, 4090, 4100, 8191, 8192, 8500, 70_000, -(2**31), 2**31 - 1],
     "fuel": [*["가솔린"] * 5, "디젤", "디젤 ", "", "*"],
     "area": ["강변", "강변 ", "산골", "섬", "외딴곳", ""],
 }
@@ -98,6 +98,7 @@ def _snapshot(chance, stock, on_sale, run_seq, day):
             harmless_twins = [
                 row,
                 row | {"crawled_at": day - timedelta(days=1)},
+                row | {"crawled_at": day + timedelta(days=1)},
                 row | {"pc_type": "구독 월 3만원", "price": 450},
                 row | {chance.choice(LISTING_COLUMNS): None},
             ]

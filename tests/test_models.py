@@ -12,7 +12,7 @@ from forecourt.models.fair_price import fair_prices
 from forecourt.models.forecast import brand_sales_forecast
 from forecourt.models.quick_sale import quick_sale_probability
 from forecourt.operators.view import priced_cars
-from forecourt.plans import modelling
+from forecourt.plans import market, modelling
 from forecourt.plans.common_sql import CARS, TRACKED
 from forecourt.sources.state import read_state
 from tests.support import (
@@ -167,3 +167,14 @@ def test_later_sales_are_counted_but_do_not_move_the_forecast(spark, tmp_path):
 )
 def test_an_empty_market_gives_no_rows(spark, empty_dir, job):
     assert records(job(spark, empty_dir)) == []
+
+
+def test_trend_lines_are_those_of_a_regression_in_floating_point(spark, sample_dir):
+    fits = f"""
+        WITH {CARS}
+        SELECT brand, model, is_sold, count(*) AS cars, regr_r2(price, km) AS r2,
+            regr_intercept(price, km / 10000) AS intercept, regr_slope(price, km / 10000) AS slope
+        FROM cars WHERE brand IS NOT NULL GROUP BY brand, model, is_sold HAVING count(*) >= 20
+    """
+    lines = market.price_mileage_fit(spark, sample_dir).where("cars >= 20")
+    assert_same_rows(lines, run_sql(sample_dir, fits))

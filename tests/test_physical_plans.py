@@ -21,7 +21,7 @@ def plan_of(result):
     "name",
     [
         "clean_listings",
-        "key_conflicts",
+        "plan_rejects",
         "listings_with_group_counts",
         "price_mileage_points",
         "snapshot_change_feed",
@@ -43,6 +43,24 @@ def test_scans_read_only_what_is_needed(spark, odd_dir):
     assert re.search(r"PushedFilters: .*EqualTo\(is_sold", plan)
 
 
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("snapshot_change_feed", "listings"),
+        ("listing_spells", "listings"),
+        ("offer_changes", "listings"),
+        ("top_models_per_brand", "vehicles"),
+    ],
+)
+def test_a_large_table_is_scanned_once_for_all_its_uses(spark, odd_dir, name, table):
+    result = jobs()[name](spark, odd_dir)
+    result.collect()
+    plan = plan_of(result)
+    scans = re.findall(r"Scan parquet +\((\d+)\)", plan.partition("== Initial Plan ==")[0])
+    paths = [re.search(rf"(?s)\n\({scan}\) Scan.*?Location: ([^\n]*)", plan)[1] for scan in scans]
+    assert sum(f"{table}.parquet" in path for path in paths) == 1
+
+
 def test_pages_are_read_once_and_their_status_is_shuffled_without_texts(spark, sample_dir):
     plan = plan_of(jobs()["page_status"](spark, sample_dir))
     assert len(re.findall(r"\(\d+\) MapInArrow", plan)) == 1

@@ -1,5 +1,7 @@
 """Every job that has a SQL statement returns what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from forecourt.cli import jobs
@@ -13,7 +15,7 @@ from forecourt.plans import (
     transfer_sql,
 )
 from forecourt.streaming import listings_sql, runs_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, records, run_sql
 
 MODULES = [
     *(dashboard_sql, history_sql, loading_sql, market_sql, merging_sql, quality_sql, transfer_sql),
@@ -27,10 +29,25 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Run the selected cases a few at a time. On small tables a job mostly waits for planning."""
+
+    def run(name, data_dir):
+        return records(jobs()[name](spark, data_dir))
+
+    cases = [i.callspec.params for i in request.session.items if i.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, folder): pool.submit(run, name, request.getfixturevalue(folder))
+        for name, folder in ((case["name"], case["folder"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_agrees_with_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    expected = run_sql(data_dir, STATEMENTS[name])
+def test_job_agrees_with_its_sql(results, request, name, folder):
+    expected = run_sql(request.getfixturevalue(folder), STATEMENTS[name])
     assert expected or folder == "empty_dir"
-    assert_same_rows(jobs()[name](spark, data_dir), expected)
+    assert_same_rows(results[name, folder].result(), expected)
