@@ -124,6 +124,7 @@ def volume_anomalies(
 ) -> DataFrame:
     """Flag complete runs with far fewer cars than the median of the complete runs before them."""
     cars = count_per_run(fold_runs(listings.dropna().select("id", "run_seq")), cars=F.lit(True))
+    # This window has one row per run, whatever the size of the stock.
     earlier_runs = Window.orderBy("run_seq").rowsBetween(-lookback, -1)
     too_few = F.col("cars") * 100 < F.col("baseline") * min_percent
     return (

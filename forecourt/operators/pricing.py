@@ -34,23 +34,22 @@ def depreciation_curves(cars: DataFrame) -> DataFrame:
 
 def payment_plan_mix(tracked: DataFrame, offers: DataFrame) -> DataFrame:
     """Per brand, status and plan: who offers it, what it costs, and how often it is cheapest."""
-    own_plans, cost = Window.partitionBy("id"), F.col("monthly_cost")
-    plans = offers.withColumns(
-        {
-            "cheapest": (F.count("*").over(own_plans) > 1) & (cost == F.min(cost).over(own_plans)),
-            "counts_car": F.col("pc_type") == F.min("pc_type").over(own_plans),
-        }
+    cost = F.col("monthly_cost")
+    per_car = offers.groupBy("id").agg(
+        F.when(F.count("*") > 1, F.min(cost)).alias("cheapest_of_several"),
+        F.min("pc_type").alias("first_plan"),
     )
+    cars = named(tracked).select("id", "brand", "is_sold").join(per_car, "id")
+    # Each car is counted under its first plan, so the counts add up to the brand's cars.
     brand_cars = F.sum("counted_cars").over(Window.partitionBy("brand", "is_sold"))
     return (
-        named(tracked)
-        .join(plans, "id")
+        join_back(offers, cars, ["id"], "inner")
         .groupBy("brand", "is_sold", "pc_type")
         .agg(
             F.count("*").alias("cars"),
-            F.count_if("counts_car").alias("counted_cars"),
+            F.count_if(F.col("pc_type") == F.col("first_plan")).alias("counted_cars"),
             F.avg(cost).alias("mean_monthly_cost"),
-            F.count_if("cheapest").alias("cheapest_for"),
+            F.count_if(cost == F.col("cheapest_of_several")).alias("cheapest_for"),
         )
         .withColumn("share", F.col("cars") / brand_cars)
         .select("brand", "is_sold", "pc_type", "cars", "share", "mean_monthly_cost", "cheapest_for")

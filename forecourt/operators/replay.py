@@ -54,8 +54,16 @@ def status_history(
 ) -> DataFrame:
     """Every status that each id holds, from ``step`` up to but not including ``until``.
 
-    ``event`` says what brought it about: ``new``, ``sold`` or ``relisted``, or null for the stored
-    status at step 0.
+    The stored status is step 0 and has no ``event``. After it, a status changes only when a run
+    shows an id that the step before did not have on sale, or the other way around:
+
+    ========  ======  ============  ==========================  =============
+    before    shown   ``event``     ``crawled_at``              ``sold_at``
+    ========  ======  ============  ==========================  =============
+    unknown   yes     ``new``       its first date in that run  null
+    on sale   no      ``sold``      unchanged                   the run's day
+    sold      yes     ``relisted``  the run's day               null
+    ========  ======  ============  ==========================  =============
     """
     stored = F.col("is_sold").isNotNull()
     shown = F.coalesce("shown_in", F.array().cast("array<int>"))
@@ -68,6 +76,7 @@ def status_history(
     )
     index, step = F.col("index"), F.col("step")
     is_sold = ~F.array_contains("on_sale", step)
+    # A sale ends the spell that the turn before it began. An id's first spell keeps its own date.
     listed_index = F.when(is_sold, index - 1).otherwise(index)
     crawled_at = F.when(listed_index > 0, calendar.day_at(F.get("turns", listed_index)))
     sold_at = F.when(step == 0, F.col("sold_at")).when(is_sold, calendar.day_at(step))

@@ -32,6 +32,7 @@ def daily_trend(sale_status: DataFrame, as_of: date) -> DataFrame:
         .groupBy("day")
         .agg(F.count_if(~F.col("sale")).alias("listed"), F.count_if("sale").alias("sold"))
     )
+    # This window has one row per day, whatever the size of the stock.
     by_day = Window.orderBy("day")
     return (
         days.join(counts, "day", "left")

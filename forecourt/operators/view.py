@@ -39,7 +39,8 @@ def state_rows(state: State) -> DataFrame:
 
 def display_rows(state: State) -> DataFrame:
     """The distinct listings that the dashboard shows. Plans at one price collapse into one row."""
-    return state_rows(state).select(*DISPLAY_COLUMNS, "is_sold").distinct()
+    prices = state.offers.select("id", "price").distinct()
+    return tracked_vehicles(state).join(prices, "id").select(*DISPLAY_COLUMNS, "is_sold").distinct()
 
 
 def listing_view(state: State) -> DataFrame:

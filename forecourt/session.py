@@ -15,6 +15,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load compiles more classes than the default cache of 100 holds, and the next reuses them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Class loaders per session and call sites per column only add to every query's start-up time.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Captured pages are small files, and snapshots compress so well that even a small file is

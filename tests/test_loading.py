@@ -18,7 +18,7 @@ from forecourt.sources.archive import read_archive
 from forecourt.sources.scratch import shared_folder
 from forecourt.sources.state import StateStore, read_opening_state
 from forecourt.sources.versioned import VersionedTables
-from tests.page_samples import card, page, page_html, photo
+from tests.page_samples import card, expected_results, page, page_html, photo
 from tests.support import (
     assert_same_rows,
     car,
@@ -170,6 +170,22 @@ def test_only_safe_runs_of_pages_are_ingested(spark, tmp_path):
     assert hours == {f"2025040{day}12" for day in (1, 5, 6, 7)}
 
 
+def test_ingesting_pages_equals_loading_a_plain_reading_of_them(spark, sample_dir, tmp_path):
+    read = expected_results(read_records(sample_dir, "result_pages"))
+    audit = read["audit_page_runs"]
+    safe = {run["run_seq"] for run in audit if run["complete"] and not run["rejected"]}
+    manifests = read_records(sample_dir, "crawl_runs")
+    as_snapshots = write_tables(
+        tmp_path,
+        listings=read["extract_listings"],
+        crawl_runs=[run | {"complete": run["run_seq"] in safe} for run in manifests],
+        **{name: read_records(sample_dir, name) for name in State._fields},
+    )
+    assert safe
+    state = loading.ingest_pages_to_state(spark, sample_dir)
+    assert_same_rows(state, run_sql(as_snapshots, LOAD_SNAPSHOTS_SQL))
+
+
 @pytest.mark.parametrize(
     "staged, verdict",
     [
