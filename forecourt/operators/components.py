@@ -24,8 +24,9 @@ def connected_components(
 
     Every task merges the edges it holds into pieces. A node that lands in several pieces ties them
     together, which gives a smaller graph of pieces to treat the same way. Pieces are named after a
-    random member, so even a long path loses a steady share of its nodes in each pass. The result
-    reads from ``scratch``.
+    random member, so even a long path loses a steady share of its nodes in each pass. Passes repeat
+    until no tie is left. ``edges_per_task`` bounds a task's memory. The result reads from
+    ``scratch``.
     """
     levels = []
     for seed in count():
@@ -33,14 +34,13 @@ def connected_components(
         chosen = pieces.groupBy("node").agg(F.min("piece").alias("component"))
         levels.append(chosen)
         ties = join_back(pieces, chosen, ["node"]).where(F.col("piece") != F.col("component"))
-        edges = scratch.table(ties.selectExpr("component AS a", "piece AS b").distinct())
-        tasks = math.ceil(edges.count() / edges_per_task)
-        if tasks <= 1:
+        ties = scratch.table(ties.selectExpr("component AS a", "piece AS b").distinct())
+        remaining = ties.count()
+        if not remaining:
             break
-        edges = edges.repartitionByRange(tasks, "a", "b")
+        edges = ties.repartitionByRange(math.ceil(remaining / edges_per_task), "a", "b")
 
-    # What is left has just been counted, and fits one task's budget.
-    labels = _merge_within_tasks(edges.coalesce(1), 0, edges_per_task).toDF("node", "component")
+    labels = levels.pop()
     for level in reversed(levels):
         merged = join_back(level, labels.toDF("component", "merged"), ["component"])
         labels = merged.select("node", F.coalesce("merged", "component").alias("component"))
@@ -56,7 +56,7 @@ def _merge_within_tasks(edges: DataFrame, seed: int, edges_per_task: int) -> Dat
             order = ends.view(np.uint64) * scramble
             _, first, index = np.unique(order, return_index=True, return_inverse=True)
             nodes = ends[first]
-            roots = _roots(len(nodes), *np.split(index, 2))
+            roots = lowest_connected(len(nodes), *np.split(index, 2))
             yield pa.record_batch({"node": nodes, "piece": nodes[roots]})
 
     return edges.mapInArrow(merge, "node bigint, piece bigint")
@@ -75,7 +75,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For nodes numbered below ``size``, the lowest node that edges ``a``-``b`` connect each to."""
     root = np.arange(size)
     while len(a):
