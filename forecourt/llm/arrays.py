@@ -40,6 +40,16 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def distinct_in_segments(
+    values: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each segment's different 32-bit values, how often each occurs, and their new offsets."""
+    keys = np.sort(owners(offsets) << 32 | values.astype(np.int64))
+    first = np.flatnonzero(run_starts(keys))
+    bounds = np.searchsorted(keys[first], np.arange(len(offsets)) << 32)
+    return keys[first] & 0xFFFFFFFF, np.diff(first, append=len(keys)), bounds
+
+
 def slices_by_weight(offsets: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive segments, as many at a time as hold ``limit`` values, and at least one."""
     start = 0

@@ -3,14 +3,23 @@
 The folder holds ``documents``, ``embeddings``, ``labels`` and ``benchmark`` as ``<name>.parquet``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.llm.context_mixing import fit_context_mixer
+from forecourt.llm.decontamination import find_leaks
 from forecourt.llm.embedding_dedup import embedding_groups
+from forecourt.llm.language import fit_languages
 from forecourt.llm.packing import pack_documents
+from forecourt.llm.quality import QualityModel, fit_quality
 from forecourt.llm.simhash import simhash_groups
 from forecourt.llm.substring_dedup import remove_repeated_passages
 from forecourt.llm.suffix_dedup import remove_repeated_bytes
+from forecourt.llm.toxicity import fit_toxicity
+from forecourt.llm.unigram import unigram_scores
+
+MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.7
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,6 +27,18 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept from training: the CRC-32 of its id as text picks its fold."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold).alias("held_out")
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality classifier for a data folder, fitted without one fifth of its documents."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    known = labels.where(~held_out(5, 0)).selectExpr("doc_id", "quality AS label")
+    return fit_quality(docs, known, metadata=["n_chars"])
+
+
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.95 or more, its group, and whether it is kept."""
     return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.95)
@@ -53,3 +74,48 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return pack_documents(docs, capacity=2048, with_ids=False)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, and whether it reaches ``MIN_QUALITY``."""
+    score = quality_model(spark, data_dir).score(spark).alias("score")
+    scored = read_corpus_table(spark, data_dir, "documents").select("doc_id", held_out(5, 0), score)
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether it reaches ``MIN_TOXICITY``."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    known = labels.where(~held_out(3, 1)).selectExpr("doc_id", "toxic AS label")
+    predicted = (F.col("score") >= MIN_TOXICITY).cast("int").alias("predicted")
+    return fit_toxicity(docs, known).score(docs).select("doc_id", held_out(3, 1), "score", predicted)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and its spans, learned from four fifths of the documents."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = fit_languages(docs.where(~held_out(5, 0))).identify(docs)
+    return found.select("doc_id", held_out(5, 0), "lang_pred", "score", "spans")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document leaks benchmark items, how many, and the one it has most of."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    closest = F.max(F.struct("overlap", "item_id")).alias("closest")
+    leaks = find_leaks(docs, items).groupBy("doc_id").agg(F.count("*").alias("n_items"), closest)
+    return docs.select("doc_id").join(leaks, "doc_id", "left").selectExpr(
+        "doc_id",
+        "n_items IS NOT NULL AS contaminated",
+        "zeroifnull(n_items) AS n_items",
+        "closest.item_id",
+        "zeroifnull(closest.overlap) AS overlap",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by context mixing, beside that of a unigram word model."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    training = docs.where(~held_out(7, 2))
+    scores = unigram_scores(docs, training).join(fit_context_mixer(training).score(docs), "doc_id")
+    counts = ("n_tokens", "n_known", "train_tokens")
+    return scores.select("doc_id", held_out(7, 2), *counts, "base_score", "score", "bits_per_byte")

@@ -20,7 +20,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from forecourt.llm.anchors import Anchors, find_hits, hits_in
@@ -55,9 +56,20 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, crowd: int = 200
     columns are ignored.
     """
     marked = with_spans(id_and_text(docs), repeated_passages(docs, window, crowd))
-    return marked.mapInArrow(
-        _cut, f"doc_id long, text string, n_words long, n_removed long, spans {SPAN_LIST}"
-    )
+    return marked.select("doc_id", _remainder()).select("doc_id", "remainder.*")
+
+
+def without_repeated_passages(docs: DataFrame, window: int = 20, crowd: int = 2000) -> DataFrame:
+    """``docs`` with all their columns, and the ``text`` that ``remove_repeated_passages`` leaves.
+
+    A document that loses every word is dropped. One without repeats stays as it is, even if null.
+    """
+    row = F.struct(*docs.drop("text"), F.col("text").isNull().alias("text")).alias("row")
+    marked = with_spans(id_and_text(docs, row), repeated_passages(docs, window, crowd))
+    left = marked.select("row", _remainder().alias("left"))
+    left = left.where("left.n_removed = 0 OR left.n_removed < left.n_words")
+    restored = F.col("row").withField("text", F.when(~F.col("row.text"), F.col("left.text")))
+    return left.select(restored.alias("row")).select("row.*").select(docs.columns)
 
 
 def repeated_passages(docs: DataFrame, window: int = 20, crowd: int = 2000) -> DataFrame:
@@ -201,19 +213,31 @@ def _extend(excerpts: pa.Table, shape: _Shape) -> pa.RecordBatch:
     return merged_spans(doc_id[found], (anchor - left)[found], (anchor + right)[found])
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, texts in text_blocks(batches):
-        words, spans = texts.words(), maximal_spans(rows["spans"])
-        kept, n_words = texts.arrow().to_pylist(), np.diff(words.offsets)
-        n_removed = np.zeros_like(n_words)
-        for row, removed in enumerate(spans.to_pylist()):
-            if removed:
-                stretches, base = list(gaps(removed, n_words[row])), words.offsets[row]
-                n_removed[row] = n_words[row] - sum(end - start for start, end in stretches)
-                kept[row] = b" ".join(
-                    words.data[words.starts[base + start] : words.ends[base + end - 1]]
-                    for start, end in stretches
-                )
-        text = pa.array(kept, pa.binary()).view(pa.string())
-        columns = {"text": text, "n_words": n_words, "n_removed": n_removed, "spans": spans}
-        yield pa.record_batch({"doc_id": rows["doc_id"], **columns})
+def _remainder() -> Column:
+    """What is left of ``text`` without its ``spans``.
+
+    Marked as not deterministic only so that a filter on the result does not compute it again.
+    """
+    fields = f"text string, n_words long, n_removed long, spans {SPAN_LIST}"
+    return F.arrow_udf(_cut, fields).asNondeterministic()("text", "spans").alias("remainder")
+
+
+def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
+    blocks = text_blocks([pa.record_batch({"text": text, "spans": spans})])
+    return pa.concat_arrays([_cut_block(texts, rows["spans"]) for rows, texts in blocks])
+
+
+def _cut_block(texts: Texts, spans: pa.Array) -> pa.StructArray:
+    words, spans = texts.words(), maximal_spans(spans)
+    kept, n_words = texts.arrow().to_pylist(), np.diff(words.offsets)
+    n_removed = np.zeros_like(n_words)
+    for row, removed in enumerate(spans.to_pylist()):
+        if removed:
+            stretches, base = list(gaps(removed, n_words[row])), words.offsets[row]
+            n_removed[row] = n_words[row] - sum(end - start for start, end in stretches)
+            kept[row] = b" ".join(
+                words.data[words.starts[base + start] : words.ends[base + end - 1]]
+                for start, end in stretches
+            )
+    columns = [pa.array(kept, pa.binary()).view(pa.string()), n_words, n_removed, spans]
+    return pa.StructArray.from_arrays(columns, ["text", "n_words", "n_removed", "spans"])

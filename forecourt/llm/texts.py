@@ -1,5 +1,7 @@
 """Documents as blocks of UTF-8 bytes, and their words, for vectorised work inside tasks."""
 
+import re
+import string
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -16,6 +18,10 @@ SPACE = 0x20
 # Entry n keeps the first n bytes of a little-endian 64-bit value.
 LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LONG_WORD = 64
+_SEPARATORS = string.punctuation.encode() + bytes(range(SPACE))
+_PUNCTUATION = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
+# Latin-1, general and CJK punctuation and spaces.
+_WIDE_PUNCTUATION = re.compile(r"[\x85\xa0-\xbf\u2000-\u206f\u3000-\u3020]")
 
 
 def id_and_text(docs: DataFrame, *others: str | Column) -> DataFrame:
@@ -47,6 +53,14 @@ class Texts(NamedTuple):
         """The texts with A to Z in lower case."""
         return Texts(self.data.lower(), self.offsets)
 
+    def normalised(self) -> "Texts":
+        """The texts in lower case in every script, with spaces for punctuation and controls."""
+        texts = [
+            _WIDE_PUNCTUATION.sub(" ", text.decode(errors="replace").lower()).encode()
+            for text in self.arrow().to_pylist()
+        ]
+        return Texts(b"".join(texts).translate(_PUNCTUATION), offsets_of(list(map(len, texts))))
+
     def arrow(self) -> pa.Array:
         """The texts as an Arrow binary array."""
         buffers = [None, pa.py_buffer(np.ascontiguousarray(self.offsets)), pa.py_buffer(self.data)]

@@ -70,3 +70,8 @@ def smallest_connected(ids, linked):
             found.update(dict.fromkeys(reached, root))
             frontier += reached
     return found
+
+
+def labels(spark, rows):
+    """``(doc_id, label)`` rows as a table."""
+    return spark.createDataFrame(list(rows), "doc_id long, label int")
