@@ -82,7 +82,8 @@ def find_hits(
     keys = np.sort(frequent.select("key").toArrow()["key"].to_numpy().view(np.uint64))
     positions = F.sort_array(F.array_distinct(F.flatten(F.collect_list("positions"))))
     hits = matches.where("doc_id IS NOT NULL").groupBy("doc_id").agg(positions.alias("hits"))
-    return docs.join(hits, "doc_id").sortWithinPartitions("doc_id"), Crowded(keys, buckets)
+    touched = docs.join(hits, "doc_id").dropDuplicates(["doc_id"])
+    return touched.sortWithinPartitions("doc_id"), Crowded(keys, buckets)
 
 
 def hits_in(rows: pa.RecordBatch, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,9 +149,8 @@ def _pack(entries: np.ndarray) -> pa.RecordBatch:
     order = np.sort(bucket << 32 | np.arange(len(bucket))) & 0xFFFFFFFF
     starts = np.flatnonzero(run_starts(bucket[order]))
     rows, packer = entries.view(np.uint8).reshape(len(entries), -1), zstandard.ZstdCompressor(1)
-    parcels = [
-        packer.compress(rows.take(part, axis=0).T.tobytes()) for part in np.split(order, starts[1:])
-    ]
+    parts = (rows.take(part, axis=0).T.copy() for part in np.split(order, starts[1:]))
+    parcels = [packer.compress(part.ravel()) for part in parts]
     return pa.record_batch({"bucket": bucket[order[starts]], "parcel": parcels})
 
 

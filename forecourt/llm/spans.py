@@ -27,6 +27,15 @@ def merged_spans(doc_id: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.R
     )
 
 
+def later_members(
+    rows: np.ndarray, classes: np.ndarray, doc_id: np.ndarray, position: np.ndarray
+) -> np.ndarray:
+    """Those of ``rows``, given in reading order, whose class also occurs at an earlier place."""
+    _, first, member = np.unique(classes, return_index=True, return_inverse=True)
+    earliest = rows[first[member]]
+    return rows[(doc_id[earliest] != doc_id[rows]) | (position[earliest] != position[rows])]
+
+
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``docs`` with the list of their ``spans``, in any order; null where there are none."""
     found = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))

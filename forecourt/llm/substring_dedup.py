@@ -22,18 +22,24 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from forecourt.llm.anchors import Anchors, find_hits, hits_in
 from forecourt.llm.arrays import owners, ranges, run_starts, scramble
 from forecourt.llm.runtime import Workspace, grouped, share, whole_groups
-from forecourt.llm.spans import SPAN_LIST, SPANS, gaps, maximal_spans, merged_spans, with_spans
-from forecourt.llm.texts import Texts, id_and_text, text_blocks
+from forecourt.llm.spans import (
+    SPAN_LIST,
+    SPANS,
+    gaps,
+    later_members,
+    maximal_spans,
+    merged_spans,
+    with_spans,
+)
+from forecourt.llm.texts import Texts, Words, id_and_text, text_blocks
 
 _BYTES_PER_WORD = 6
 _REMEMBERED_EXCERPTS = 200_000
 _EXCERPTS = "key long, words binary, before int, doc_id long, start int, end int"
-_EXCERPT_TYPES = (pa.int64(), pa.binary(), pa.int32(), pa.int64(), pa.int32(), pa.int32())
 _EXCERPT_NAMES = ["key", "words", "before", "doc_id", "start", "end"]
 
 
@@ -114,42 +120,57 @@ def _excerpts(
 ) -> Iterator[pa.RecordBatch]:
     """The ``words`` around each hit, of which ``before`` precede the block, under the block's key.
 
-    A crowded block's excerpt is sent as its single windows, each under a key of its own. An excerpt
-    that this task has already sent is a repeat as a whole, and travels without its words.
+    A crowded block's excerpt is sent as its single windows, each under a key of its own. What this
+    task has met before is a repeat as a whole, and travels as a span without its words.
     """
-    sent: dict[tuple[bytes, int], tuple[int, int]] = {}
-
-    def excerpt(key: int, words: bytes, before: int, doc_id: int, start: int, end: int) -> tuple:
-        if len(sent) > _REMEMBERED_EXCERPTS:
-            sent.clear()
-        if sent.setdefault((words, key), (doc_id, start)) < (doc_id, start):
-            return hash((doc_id, start)), None, 0, doc_id, start, end
-        return key, words, before, doc_id, start, end
-
+    first_met: dict[bytes, int] = {}
+    words_read = 0
     for rows, texts in text_blocks(batches):
-        words, found = texts.words().spaced(), []
+        if len(first_met) > _REMEMBERED_EXCERPTS:
+            first_met.clear()
+        words = texts.words().spaced()
+        cut_out = partial(_cut_out, words, rows["doc_id"].to_numpy(), first_met, words_read)
+        words_read += len(words.starts)
+
         row, position = hits_in(rows, words.offsets, shape.block)
-        origin = words.offsets[row]
-        hashes = _block_hashes(words.hashes(), shape.block)[origin + position]
-        starts = np.maximum(position - shape.block + 1, 0)
-        ends = np.minimum(position + shape.window, np.diff(words.offsets)[row])
-        columns = (hashes.view(np.int64), crowded.value.holds(hashes), origin, position - starts)
-        columns += (rows["doc_id"].to_numpy()[row], starts, ends)
-        long_enough = ends - starts >= shape.window
-        for key, split, base, before, doc_id, start, end in zip(
-            *(column[long_enough].tolist() for column in columns)
-        ):
-            text = words.data[words.starts[base + start] : words.ends[base + end - 1]]
-            whole = excerpt(key, text, before, doc_id, start, end)
-            if not split or whole[1] is None:
-                found.append(whole)
-                continue
-            for first in range(start, end - shape.window + 1):
-                last = first + shape.window
-                text = words.data[words.starts[base + first] : words.ends[base + last - 1]]
-                found.append(excerpt(xxh64_intdigest(text) >> 1, text, 0, doc_id, first, last))
-        if found:
-            yield pa.record_batch(list(map(pa.array, zip(*found), _EXCERPT_TYPES)), _EXCERPT_NAMES)
+        hit = words.offsets[row] + position
+        first = hit - np.minimum(position, shape.block - 1)
+        end = np.minimum(hit + shape.window, words.offsets[row + 1])
+        hit, first, end = np.stack([hit, first, end])[:, end - first >= shape.window]
+        hashes = _block_hashes(words.hashes(), shape.block)
+        around, copied = cut_out(first, end, hashes[hit], hit - first)
+
+        split = crowded.value.holds(hashes[hit]) & ~copied
+        starts = np.unique(ranges(first[split], (end - first)[split] - shape.window + 1))
+        keys = scramble(hashes[starts]) ^ hashes[starts + shape.window - shape.block]
+        windows, copied_windows = cut_out(starts, starts + shape.window, keys, 0 * starts)
+
+        yield around.filter(~copied & ~split)
+        yield windows.filter(~copied_windows)
+        copies = pa.concat_batches([around.filter(copied), windows.filter(copied_windows)])
+        spans = merged_spans(*(copies[name].to_numpy() for name in _EXCERPT_NAMES[3:]))
+        blank = [pa.nulls(spans.num_rows, pa.binary()), np.zeros(spans.num_rows, np.int32)]
+        yield pa.record_batch([spans["doc_id"], *blank, *spans.columns], _EXCERPT_NAMES)
+
+
+def _cut_out(
+    words: Words,
+    doc_ids: np.ndarray,
+    first_met: dict[bytes, int],
+    words_read: int,
+    first: np.ndarray,
+    end: np.ndarray,
+    keys: np.ndarray,
+    before: np.ndarray,
+) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Excerpts of a block's words, and which of them ``first_met`` knows from an earlier place."""
+    bounds = zip(words.starts[first].tolist(), words.ends[end - 1].tolist())
+    texts, places = [words.data[a:b] for a, b in bounds], words_read + first
+    copied = np.array(list(map(first_met.setdefault, texts, places.tolist()))) < places
+    row = np.searchsorted(words.offsets, first, "right") - 1
+    span = [(edge - words.offsets[row]).astype(np.int32) for edge in (first, end)]
+    columns = [keys.view(np.int64), pa.array(texts, pa.binary()), before.astype(np.int32)]
+    return pa.record_batch([*columns, doc_ids[row], *span], _EXCERPT_NAMES), copied
 
 
 def _repeats(batches: Iterator[pa.RecordBatch], shape: _Shape) -> Iterator[pa.RecordBatch]:
@@ -205,9 +226,7 @@ def _extend(excerpts: pa.Table, shape: _Shape) -> pa.RecordBatch:
         ahead = shape.window - back
         fits = reading_order[((before >= back) & (end - anchor >= ahead))[reading_order]]
         classes = to_left[back][fits] * len(doc_id) + to_right[ahead][fits]
-        _, first, member = np.unique(classes, return_index=True, return_inverse=True)
-        earliest = fits[first[member]]
-        repeated = fits[(doc_id[earliest] != doc_id[fits]) | (anchor[earliest] != anchor[fits])]
+        repeated = later_members(fits, classes, doc_id, anchor)
         left[repeated], right[repeated] = back, np.maximum(right[repeated], ahead)
     found = right > 0
     return merged_spans(doc_id[found], (anchor - left)[found], (anchor + right)[found])
