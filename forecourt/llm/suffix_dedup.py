@@ -14,35 +14,45 @@ a way that loses no repeat:
 """
 
 import math
-from bisect import bisect_right
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
 from typing import NamedTuple
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.anchors import Anchors, Crowded, find_hits, hits_in
-from forecourt.llm.arrays import scramble
+from forecourt.llm.anchors import Anchors, find_hits, hits_in
+from forecourt.llm.arrays import offsets_of, ranges, run_starts, scramble
 from forecourt.llm.runtime import Workspace, each_group, grouped, share, shuffle_partitions
-from forecourt.llm.spans import SPAN_LIST, SPANS, gaps, maximal_spans, merged_spans, with_spans
-from forecourt.llm.suffix_runs import Entry, front_code, front_decode, merge_runs
+from forecourt.llm.spans import (
+    SPAN_LIST,
+    SPANS,
+    gaps,
+    later_members,
+    maximal_spans,
+    merged_spans,
+    with_spans,
+)
+from forecourt.llm.suffix_runs import front_code, front_decode, merge_runs, shared_with_previous
 from forecourt.llm.texts import LOW_BYTES, Texts, id_and_text, overlapping, text_blocks
 
-SUFFIXES_PER_RUN = 200_000
+SUFFIXES_PER_RUN = 150_000
 SUFFIXES_PER_MERGE = 50_000
 # Splitters are sampled through the driver and broadcast. Beyond this many, ranges get hashed lanes.
 MAX_RANGES = 4096
 _SAMPLES_PER_RANGE = 32
 _MERGES_PER_PARTITION = 4
-_RUNS = "merge long, suffixes binary, leads binary, places binary"
+_HITS_AT_ONCE = 2000
+# Stands for what lies outside a text. It never counts as a match, because sizes are kept too.
+_OUTSIDE = 0xFF
+_PLACE = np.dtype([("doc_id", "<i8"), ("position", "<i4"), ("back", "u1"), ("ahead", "u1")])
+_RUN_PARTS = ["shared", "tails", "leads", "places"]
+_RUNS = "merge long, " + ", ".join(f"{name} binary" for name in _RUN_PARTS)
 
 
 class _Shape(NamedTuple):
@@ -56,17 +66,26 @@ class _Shape(NamedTuple):
         return self.length - self.prefix
 
 
-class _Suffix(NamedTuple):
-    """A suffix up to the minimum length, and its ``lead``: the bytes before it, nearest first.
+class _Suffixes(NamedTuple):
+    """Suffixes up to the minimum length, and their ``leads``: the bytes before, nearest first.
 
-    Suffixes that can be part of one repeat have the same ``key``, and must meet in one merge.
+    ``places`` says where each starts, and how many bytes ``back`` and ``ahead`` are real. Around a
+    crowded prefix they are ``dense``: all positions are taken, so that none needs a lead.
     """
 
-    text: bytes
-    lead: bytes
-    doc_id: int
-    position: int
-    key: bytes
+    texts: np.ndarray
+    leads: np.ndarray
+    places: np.ndarray
+    dense: np.ndarray
+
+    def take(self, rows: np.ndarray) -> "_Suffixes":
+        return _Suffixes(*(part[rows] for part in self))
+
+    def keys(self, shape: _Shape) -> np.ndarray:
+        """The bytes on which suffixes agree if they are part of one repeat, and so must meet."""
+        keys = self.texts.copy()
+        keys[~self.dense, shape.prefix :] = 0
+        return _strings(keys)
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 100, crowd: int = 2000) -> DataFrame:
@@ -101,10 +120,10 @@ def repeated_bytes(docs: DataFrame, length: int = 100, crowd: int = 2000) -> Dat
         anchors = partial(_minimisers, shape=shape)
         touched, crowded = find_hits(id_and_text(docs), anchors, shape.reach // 2, crowd, scratch)
         touched = scratch.table(touched)
-        suffixes = partial(_suffixes, shape=shape, crowded=share(spark, crowded))
-        splitters, lanes = _splitters(touched, suffixes)
-        splitters = share(spark, splitters)
-        runs = touched.mapInArrow(lambda rows: _runs(suffixes(rows), splitters.value, lanes), _RUNS)
+        chunks = partial(_chunks, shape=shape, crowded=share(spark, crowded))
+        splitters, lanes = _splitters(touched, chunks, shape, scratch)
+        send = partial(_runs, shape=shape, splitters=share(spark, splitters), lanes=lanes)
+        runs = touched.mapInArrow(lambda batches: send(chunks(batches)), _RUNS)
         spans = grouped(runs, ["merge"]).mapInArrow(partial(_merge, shape=shape), SPANS)
         return Workspace(spark).table(spans)
 
@@ -140,134 +159,155 @@ def _prefix_hashes(texts: Texts, places: np.ndarray, size: int) -> np.ndarray:
     return hashes
 
 
-def _suffixes(
-    batches: Iterator[pa.RecordBatch], shape: _Shape, crowded: "Broadcast[Crowded]"
-) -> Iterator[tuple[_Suffix, bool]]:
-    """The suffixes at the hits, each with whether this task has met it before, lead and all."""
-    met: dict[tuple[bytes, bytes, bool], tuple[int, int]] = {}
-
-    def met_before(text: bytes, lead: bytes, dense: bool, place: tuple[int, int]) -> bool:
-        if len(met) > SUFFIXES_PER_RUN:
-            met.clear()
-        return met.setdefault((text, lead, dense), place) < place
-
+def _strings(matrix: np.ndarray) -> np.ndarray:
+    """The rows of a matrix of bytes, as values that NumPy can sort and search."""
+    return np.ascontiguousarray(matrix).view(f"S{matrix.shape[1]}").ravel()
+
+
+def _suffixes_at(
+    texts: Texts, padded: np.ndarray, doc_ids: np.ndarray, shape: _Shape, at: np.ndarray, dense: bool
+) -> _Suffixes:
+    """The suffixes ``at`` places of a block, whose bytes are ``padded`` by the minimum length."""
+    row = np.searchsorted(texts.offsets, at, "right") - 1
+    places = np.empty(len(at), _PLACE)
+    places["doc_id"], places["position"] = doc_ids[row], at - texts.offsets[row]
+    places["back"] = np.minimum(places["position"], 0 if dense else shape.reach)
+    places["ahead"] = np.minimum(texts.offsets[row + 1] - at, shape.length)
+    windows, column = sliding_window_view(padded, shape.length), np.arange(256, dtype=np.uint8)
+    ahead, back = windows[at + shape.length], windows[at, : shape.prefix - 1 : -1]
+    ahead[column[: shape.length] >= places["ahead"][:, None]] = _OUTSIDE
+    back[column[: shape.reach] >= places["back"][:, None]] = _OUTSIDE
+    found = _Suffixes(ahead, back, places, np.full(len(at), dense))
+    return found.take(places["back"] >= shape.length - places["ahead"])
+
+
+def _chunks(
+    batches: Iterator[pa.RecordBatch], shape: _Shape, crowded: Broadcast
+) -> Iterator[_Suffixes]:
+    """The suffixes for the hits, about ``SUFFIXES_PER_RUN`` at a time."""
+    held: list[_Suffixes] = []
     for rows, texts in text_blocks(batches):
-        row, positions = hits_in(rows, texts.offsets, shape.prefix)
-        hashes = _prefix_hashes(texts, texts.offsets[row] + positions, shape.prefix)
-        documents, ids = texts.arrow().to_pylist(), rows["doc_id"].to_pylist()
-        sorted_until = [0] * len(ids)
-        hits = zip(row.tolist(), positions.tolist(), crowded.value.holds(hashes).tolist())
-        for number, at, dense in hits:
-            data, doc_id, first = documents[number], ids[number], max(at - shape.reach, 0)
-            text, lead = data[at : at + shape.length], data[first:at][::-1]
-            if len(lead) + len(text) < shape.length:
-                continue
-            repeat = met_before(text, lead, False, (doc_id, at))
-            if repeat or not dense:
-                yield _Suffix(text, lead, doc_id, at, text[: shape.prefix]), repeat
-                continue
-            end = min(at, len(data) - shape.length) + 1
-            for start in range(max(first, sorted_until[number]), end):
-                text = data[start : start + shape.length]
-                repeat = met_before(text, b"", True, (doc_id, start))
-                yield _Suffix(text, b"", doc_id, start, text), repeat
-            sorted_until[number] = end
-
-
-def _splitters(touched: DataFrame, suffixes: partial) -> tuple[list[bytes], int]:
+        padded = np.pad(texts.codes(), shape.length)
+        suffixes_at = partial(_suffixes_at, texts, padded, rows["doc_id"].to_numpy(), shape)
+        row, position = hits_in(rows, texts.offsets, shape.prefix)
+        hits = texts.offsets[row] + position
+        is_crowded = crowded.value.holds(_prefix_hashes(texts, hits, shape.prefix))
+        for start in range(0, len(hits), _HITS_AT_ONCE):
+            at, dense = (part[start : start + _HITS_AT_ONCE] for part in (hits, is_crowded))
+            first = np.maximum(at[dense] - shape.reach, np.append(0, at[dense] + 1)[:-1])
+            held.append(suffixes_at(at[~dense], False))
+            held.append(suffixes_at(ranges(first, at[dense] - first + 1), True))
+            if sum(len(part.dense) for part in held) >= SUFFIXES_PER_RUN:
+                chunk, held = _Suffixes(*map(np.concatenate, zip(*held))), []
+                yield chunk
+    if any(len(part.dense) for part in held):
+        yield _Suffixes(*map(np.concatenate, zip(*held)))
+
+
+def _is_copy(chunk: _Suffixes) -> np.ndarray:
+    """Which suffixes equal one at an earlier place, lead and all."""
+    sizes = [chunk.places[name][:, None] for name in ("back", "ahead")]
+    whole = np.hstack([chunk.texts, chunk.leads, *sizes])
+    buffers = [None, pa.py_buffer(whole)]
+    encoded = pa.Array.from_buffers(pa.binary(whole.shape[1]), len(whole), buffers).dictionary_encode()
+    doc_id, position = chunk.places["doc_id"], chunk.places["position"]
+    order, is_copy = np.lexsort((position, doc_id)), np.zeros(len(whole), bool)
+    is_copy[later_members(order, encoded.indices.to_numpy()[order], doc_id, position)] = True
+    return is_copy
+
+
+def _splitters(
+    touched: DataFrame, chunks: partial, shape: _Shape, scratch: Workspace
+) -> tuple[np.ndarray, int]:
     """Keys that cut the sorted order into even ranges, and the number of lanes in each range."""
     hits = touched.agg(F.sum(F.size("hits"))).first()[0] or 0
     merges = _MERGES_PER_PARTITION * shuffle_partitions(touched.sparkSession)
     merges = max(merges, math.ceil(hits / SUFFIXES_PER_MERGE))
-    ranges = min(merges, MAX_RANGES)
-    wanted = ranges * _SAMPLES_PER_RANGE
+    count = min(merges, MAX_RANGES)
+    wanted = count * _SAMPLES_PER_RANGE
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = (suffix.key for suffix, repeat in suffixes(batches) if not repeat)
-        chosen = list(islice(keys, 0, None, max(hits // (2 * wanted), 1)))
-        yield pa.record_batch({"key": pa.array(chosen, pa.binary())})
+        for chunk in chunks(batches):
+            chosen = np.flatnonzero(~_is_copy(chunk))[:: max(hits // (2 * wanted), 1)]
+            keys = chunk.take(chosen).keys(shape).tolist()
+            yield pa.record_batch({"key": pa.array(keys, pa.binary())})
 
-    drawn = touched.mapInArrow(sample, "key binary").orderBy(F.rand(0)).limit(wanted)
-    keys = sorted(drawn.toArrow()["key"].to_pylist())
-    return sorted(set(keys[:: max(len(keys) // ranges, 1)])), math.ceil(merges / ranges)
+    drawn = scratch.table(touched.mapInArrow(sample, "key binary"))
+    drawn = drawn.sample(wanted / max(drawn.count(), wanted), seed=0)
+    keys = np.sort(np.array(drawn.toArrow()["key"].to_pylist(), f"S{shape.length}"))
+    return np.unique(keys[:: max(len(keys) // count, 1)]), math.ceil(merges / count)
 
 
 def _runs(
-    suffixes: Iterator[tuple[_Suffix, bool]], splitters: list[bytes], lanes: int
+    chunks: Iterator[_Suffixes], shape: _Shape, splitters: Broadcast, lanes: int
 ) -> Iterator[pa.RecordBatch]:
     """Sorted, front-coded runs for each merge.
 
-    Copies within the task need no merge. Their spans travel as one row without suffixes, so a
-    passage that a third of the corpus holds reaches its merge about once per task.
+    Copies within a chunk need no merge. Their spans travel as one row without suffixes, so a
+    passage that a third of the corpus holds reaches its merge only once per chunk.
     """
     pack = zstandard.ZstdCompressor(1).compress
-    while chunk := list(islice(suffixes, SUFFIXES_PER_RUN)):
-        parts, rows = defaultdict(list), []
-        for suffix in sorted(suffix for suffix, repeat in chunk if not repeat):
-            lane = crc32(suffix.key) % lanes
-            parts[bisect_right(splitters, suffix.key) * lanes + lane].append(suffix)
-        for merge, part in parts.items():
-            texts, leads, doc_ids, positions, _ = zip(*part)
-            places = np.array([doc_ids, positions], np.int64).tobytes()
-            rows.append((merge, pack(front_code(texts)), pack(front_code(leads)), pack(places)))
-        copies = [
-            (copy.doc_id, copy.position - len(copy.lead), copy.position + len(copy.text))
-            for copy, repeat in chunk
-            if repeat
-        ]
-        if copies:
-            spans = np.array(merged_spans(*np.array(copies).T).columns, np.int64).tobytes()
-            rows.append((-1 - crc32(spans), None, None, pack(spans)))
-        columns = map(pa.array, zip(*rows), (pa.int64(), *[pa.binary()] * 3))
-        yield pa.record_batch(list(columns), ["merge", "suffixes", "leads", "places"])
+    for chunk in chunks:
+        is_copy = _is_copy(chunk)
+        copies, chunk = chunk.places[is_copy], chunk.take(~is_copy)
+        start, end = copies["position"] - copies["back"], copies["position"] + copies["ahead"]
+        spans = np.array(merged_spans(copies["doc_id"], start, end).columns, np.int64)
+        rows = [(~abs(int(chunk.places["doc_id"][0])), None, None, None, pack(spans.tobytes()))]
+
+        keys = chunk.keys(shape)
+        starts = shape.length * np.arange(len(keys))
+        lane = _prefix_hashes(Texts(keys.tobytes(), starts), starts, shape.length) % lanes
+        merge = np.searchsorted(splitters.value, keys, "right") * lanes + lane.astype(np.int64)
+        order = np.lexsort((_strings(chunk.texts), merge))
+        for members in np.split(order, np.flatnonzero(run_starts(merge[order]))[1:]):
+            run = chunk.take(members)
+            parts = (*front_code(run.texts), run.leads.tobytes(), run.places.tobytes())
+            rows.append((merge[members[0]], *map(pack, parts)))
+        columns = map(pa.array, zip(*rows), (pa.int64(), *[pa.binary()] * len(_RUN_PARTS)))
+        yield pa.record_batch(list(columns), ["merge", *_RUN_PARTS])
 
 
 def _merge(batches: Iterator[pa.RecordBatch], shape: _Shape) -> Iterator[pa.RecordBatch]:
     unpack = zstandard.ZstdDecompressor().decompress
-
-    def entries(run: dict) -> Iterator[Entry]:
-        places = np.frombuffer(unpack(run["places"]), np.int64).reshape(2, -1).tolist()
-        leads = (lead for lead, _ in front_decode(unpack(run["leads"])))
-        decoded = zip(front_decode(unpack(run["suffixes"])), zip(leads, *places))
-        return ((text, shared, payload) for (text, shared), payload in decoded)
-
     for group in each_group(batches, ["merge"]):
-        runs = group.to_pylist()
-        if runs[0]["suffixes"] is None:
-            for run in runs:
-                yield merged_spans(*np.frombuffer(unpack(run["places"]), np.int64).reshape(3, -1))
+        shared, tails, leads, places = (
+            [unpack(part) for part in group[name].drop_null().to_pylist()] for name in _RUN_PARTS
+        )
+        if not shared:
+            for spans in places:
+                yield merged_spans(*np.split(np.frombuffer(spans, np.int64), 3))
             continue
-        _, shared, payloads = zip(*merge_runs([entries(run) for run in runs]))
-        leads, doc_id, position = zip(*payloads)
-        yield _repeats(np.array(shared), leads, np.array(doc_id), np.array(position), shape)
+        firsts = offsets_of(list(map(len, shared))).tolist()
+        runs = list(map(front_decode, shared, tails, [shape.length] * len(tails), firsts))
+        common, order = np.array([entry[1:] for entry in merge_runs(runs)]).T
+        leads = np.frombuffer(b"".join(leads), np.uint8).reshape(len(order), -1)
+        yield _repeats(common, leads[order], np.frombuffer(b"".join(places), _PLACE)[order], shape)
 
 
 def _repeats(
-    shared: np.ndarray, leads: tuple[bytes], doc_id: np.ndarray, position: np.ndarray, shape: _Shape
+    common: np.ndarray, leads: np.ndarray, places: np.ndarray, shape: _Shape
 ) -> pa.RecordBatch:
     """The spans that merged suffixes, with their common-prefix array, share with earlier ones.
 
     Suffixes agree on n bytes if no entry of the array between them is below n. The same holds for
     their leads in sorted order, so each way to divide the minimum length gives classes of equals.
     """
-    lead_size = np.fromiter(map(len, leads), np.int64, len(leads))
-    padded = np.array(leads, f"S{shape.reach}")
-    lead_order = np.argsort(padded)
-    lines = padded[lead_order].view(np.uint8).reshape(len(leads), -1)
-    lead_shared = np.zeros(len(leads), np.int64)
-    lead_shared[1:] = np.logical_and.accumulate(lines[1:] == lines[:-1], axis=1).sum(axis=1)
-
-    reading_order, lead_class = np.lexsort((position, doc_id)), np.empty(len(leads), np.int64)
+    reach = np.minimum(np.maximum(common, np.append(common[1:], 0)), places["ahead"])
+    hopeful = np.flatnonzero(reach + places["back"] >= shape.length)
+    common = np.minimum.reduceat(np.append(common, 0), np.append(0, hopeful + 1))[:-1]
+    leads, reach, lead_size = leads[hopeful], reach[hopeful], places["back"][hopeful]
+    doc_id, position = places["doc_id"][hopeful], places["position"][hopeful]
+    lead_order = np.argsort(_strings(leads), kind="stable")
+    lead_common, lead_rank = shared_with_previous(leads[lead_order]), np.argsort(lead_order)
+
+    reading_order = np.lexsort((position, doc_id))
     left, right = np.zeros_like(position), np.zeros_like(position)
-    with_neighbour = np.maximum(shared, np.append(shared[1:], 0))
     for back in range(shape.reach + 1):
         ahead = shape.length - back
-        fits = reading_order[((lead_size >= back) & (with_neighbour >= ahead))[reading_order]]
-        lead_class[lead_order] = np.cumsum(lead_shared < back)
-        classes = np.cumsum(shared < ahead)[fits] * (len(leads) + 1) + lead_class[fits]
-        _, first, member = np.unique(classes, return_index=True, return_inverse=True)
-        earliest = fits[first[member]]
-        repeated = fits[(doc_id[earliest] != doc_id[fits]) | (position[earliest] != position[fits])]
+        fits = reading_order[((lead_size >= back) & (reach >= ahead))[reading_order]]
+        classes = np.cumsum(common < ahead)[fits] * (len(leads) + 1)
+        classes += np.cumsum(lead_common < back)[lead_rank[fits]]
+        repeated = later_members(fits, classes, doc_id, position)
         left[repeated], right[repeated] = back, np.maximum(right[repeated], ahead)
     found = right > 0
     return merged_spans(doc_id[found], (position - left)[found], (position + right)[found])

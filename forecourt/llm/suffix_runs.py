@@ -7,36 +7,39 @@ Sorting" (2017).
 from collections.abc import Iterator, Sequence
 from typing import Any
 
+import numpy as np
+
 # A string, the length of its common prefix with the string before it, and a payload.
 Entry = tuple[bytes, int, Any]
 _EXHAUSTED: Entry = (b"", -1, None)
 
 
 def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
-    """The length of the common prefix of two strings, whose first ``known`` bytes are not read."""
-    size = min(len(a), len(b))
-    difference = int.from_bytes(a[known:size]) ^ int.from_bytes(b[known:size])
-    return size - (difference.bit_length() + 7) // 8
+    """The common prefix length of two equally long strings, of which ``known`` bytes are skipped."""
+    difference = int.from_bytes(a[known:]) ^ int.from_bytes(b[known:])
+    return len(a) - (difference.bit_length() + 7) // 8
+
+
+def shared_with_previous(strings: np.ndarray) -> np.ndarray:
+    """For each row of a matrix of bytes, the length of its common prefix with the row before."""
+    differs = np.ones((len(strings), strings.shape[1] + 1), bool)
+    differs[1:, :-1] = strings[1:] != strings[:-1]
+    return differs.argmax(axis=1)
 
 
-def front_code(strings: Sequence[bytes]) -> bytes:
-    """Strings of under 256 bytes, each as: bytes shared with the last, bytes left, those bytes."""
-    parts, previous = [], b""
-    for string in strings:
-        shared = common_prefix(previous, string)
-        parts += (bytes((shared, len(string) - shared)), string[shared:])
-        previous = string
-    return b"".join(parts)
+def front_code(strings: np.ndarray) -> tuple[bytes, bytes]:
+    """Rows of under 256 bytes as the length each shares with the last, and the bytes after that."""
+    shared = shared_with_previous(strings).astype(np.uint8)
+    is_new = np.arange(strings.shape[1], dtype=np.uint8) >= shared[:, None]
+    return shared.tobytes(), strings[is_new].tobytes()
 
 
-def front_decode(coded: bytes) -> Iterator[tuple[bytes, int]]:
-    """The strings of ``front_code``, each with the length it shares with the one before."""
+def front_decode(shared: bytes, tails: bytes, width: int, first: int = 0) -> Iterator[Entry]:
+    """The entries of ``front_code``, with their numbers from ``first`` on as the payload."""
     at, string = 0, b""
-    while at < len(coded):
-        shared, end = coded[at], at + 2 + coded[at + 1]
-        string = string[:shared] + coded[at + 2 : end]
-        yield string, shared
-        at = end
+    for number, common in enumerate(shared, first):
+        string = string[:common] + tails[at : (at := at + width - common)]
+        yield string, common, number
 
 
 def merge_runs(runs: Sequence[Iterator[Entry]]) -> Iterator[Entry]:

@@ -4,6 +4,7 @@ import os
 from hashlib import sha256
 from itertools import groupby
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -111,10 +112,13 @@ def test_a_length_that_front_coding_cannot_hold_is_refused(spark):
         remove_repeated_bytes(documents(spark, []), length=256)
 
 
-@given(st.lists(st.lists(st.text("ab\0", max_size=6).map(str.encode)).map(sorted), max_size=9))
+STRINGS = st.text("ab\0", min_size=4, max_size=4).map(str.encode)
+
+
+@given(st.lists(st.lists(STRINGS).map(sorted), max_size=9))
 def test_merging_front_coded_runs_sorts_them_and_gives_common_prefixes(runs):
-    decoded = [[(*entry, None) for entry in front_decode(front_code(run))] for run in runs]
+    coded = [front_code(np.frombuffer(b"".join(run), np.uint8).reshape(-1, 4)) for run in runs]
     strings = sorted(string for run in runs for string in run)
     shared = [len(os.path.commonprefix(pair)) for pair in zip([b"", *strings], strings)]
-    merged = merge_runs([iter(run) for run in decoded])
+    merged = merge_runs([front_decode(*run, width=4) for run in coded])
     assert [entry[:2] for entry in merged] == list(zip(strings, shared))
