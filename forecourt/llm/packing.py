@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from forecourt.llm.runtime import Workspace, shuffle_partitions
 from forecourt.llm.tokenizing import token_pieces
 
-_LANES_PER_PARTITION = 4
-
 
 class Placement(NamedTuple):
     """``count`` pieces of one ``length`` go into the sequences from ``sequence`` on.
@@ -131,7 +129,7 @@ def _by_length(plan: list[Placement], pieces: DataFrame) -> DataFrame:
 
 def _ranked(pieces: DataFrame) -> DataFrame:
     """Add ``rank``, from 0 within each length. A common length is numbered in many lanes at once."""
-    lanes = _LANES_PER_PARTITION * shuffle_partitions(pieces.sparkSession)
+    lanes = shuffle_partitions(pieces.sparkSession)
     spread = pieces.withColumn("lane", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lanes)))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     sizes = spread.groupBy("length", "lane").count()

@@ -1,6 +1,9 @@
 """Token ids of whole documents, cut into pieces that fit a training sequence."""
 
 import os
+import re
+import struct
+from codecs import charmap_decode
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -16,6 +19,7 @@ from forecourt.llm.texts import Texts, id_and_text, is_white_space, text_blocks
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_BLOCK_BYTES = 4 << 20
 _ID = np.dtype("<u4")
 _REMEMBERED_FRAGMENTS = 600_000
 _REMEMBERED_FRAGMENT_BYTES = 32
@@ -23,6 +27,14 @@ _REMEMBERED_FRAGMENT_BYTES = 32
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0x9A, 0xA0, 0x80, 0x81])
 _PUNCTUATION = ".,;:!?"
 _IS_PUNCTUATION = np.isin(np.arange(256), list(_PUNCTUATION.encode()))
+# Latin, Greek or Cyrillic letters, which a byte-level tokenizer hands to its model in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
+# Such a model knows a visible byte as its Latin-1 character, and the others from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_MODEL_ALPHABET = "".join(
+    chr(0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte)
+    for byte in range(256)
+)
 
 
 def token_pieces(
@@ -46,7 +58,7 @@ def token_pieces(
     encoder = share(docs.sparkSession, Encoder(Tokenizer.from_file(path)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_blocks(batches, 2 << 20):
+        for rows, texts in text_blocks(batches, _BLOCK_BYTES):
             ids, offsets = encoder.value.encode(texts)
             ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-totals // capacity)
@@ -87,6 +99,7 @@ class Encoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+            and not any(_PLAIN_WORD.fullmatch(token.content) for token in added)
             and not any(c.isspace() or c in _PUNCTUATION for token in added for c in token.content)
         )
 
@@ -98,15 +111,20 @@ class Encoder:
         starts[texts.offsets] = True
         bounds = np.flatnonzero(starts)
         fragments = Texts(texts.data, bounds).arrow().dictionary_encode()
-        known = self._known.get
-        encoded = [known(text) or self._encode(text) for text in fragments.dictionary.to_pylist()]
+        known, different = self._known.get, fragments.dictionary.to_numpy(zero_copy_only=False)
+        encoded = [known(text) or self._encode(text) for text in different.tolist()]
         ids = Texts.of(pa.array(encoded, pa.large_binary()).take(fragments.indices))
         offsets = ids.offsets[np.searchsorted(bounds, texts.offsets)] // _ID.itemsize
         return np.frombuffer(ids.data, _ID), offsets
 
     def _encode(self, fragment: bytes) -> bytes:
-        found = self._tokenizer.encode(fragment.decode(errors="replace"), add_special_tokens=False)
-        ids = np.array(found.ids, _ID).tobytes()
+        text = fragment.decode(errors="replace")
+        if self._cuts and _PLAIN_WORD.fullmatch(text):
+            piece, _ = charmap_decode(fragment, "strict", _MODEL_ALPHABET)
+            found = [token.id for token in self._tokenizer.model.tokenize(piece)]
+        else:
+            found = self._tokenizer.encode(text, add_special_tokens=False).ids
+        ids = struct.pack(f"<{len(found)}I", *found)
         if len(fragment) <= _REMEMBERED_FRAGMENT_BYTES and len(self._known) < _REMEMBERED_FRAGMENTS:
             self._known[fragment] = ids
         return ids
