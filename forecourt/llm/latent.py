@@ -21,7 +21,9 @@ from forecourt.llm.texts import Texts, Words, id_and_text, text_blocks
 # Words are hashed to this many terms. The number after the last stands for no word.
 TERMS = 1 << 15
 _OVERSAMPLING = 8
-_PASSAGES_AT_ONCE = 1024
+_NEGLIGIBLE = 1e-12
+_PASSAGES_AT_ONCE = 512
+_CODED_BLOCK_BYTES = 1 << 19
 
 
 class Passages(NamedTuple):
@@ -84,11 +86,11 @@ def decompose(docs: DataFrame, length: int, rank: int, seed: int = 0) -> Decompo
 
         def total(of: Callable[[np.ndarray], np.ndarray], *shape: int) -> np.ndarray:
             def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-                for _, block in text_blocks(batches):
+                for _, block in text_blocks(batches, _CODED_BLOCK_BYTES):
                     terms = np.frombuffer(block.data, np.uint16)
                     yield of(cut_passages(terms, block.offsets // 2, length, length).terms)
 
-            return summed(corpus, parts, shape)
+            return summed(corpus, parts, shape, np.float32)
 
         frequencies = total(_passage_counts, TERMS + 1)
         idf = np.log((frequencies[TERMS] + 2) / (frequencies + 1)).astype(np.float32)
@@ -107,10 +109,10 @@ def decompose(docs: DataFrame, length: int, rank: int, seed: int = 0) -> Decompo
             rows, _ = product(terms, weighted_basis.value)
             return (rows.T @ rows).astype(np.float64)
 
-        draw = np.random.default_rng(seed).standard_normal((TERMS + 1, width), np.float32)
-        random = share(spark, draw * idf[:, None])
-        basis = np.linalg.qr(total(sketch, TERMS + 1, width) * idf[:, None])[0].astype(np.float32)
-        weighted_basis = share(spark, np.ascontiguousarray(basis * idf[:, None]))
+        draw = np.random.default_rng(seed).standard_normal
+        random = share(spark, draw((TERMS + 1, width), np.float32) * idf[:, None])
+        basis = _orthonormal(total(sketch, TERMS + 1, width) * idf[:, None])
+        weighted_basis = share(spark, basis * idf[:, None])
         squares, rotation = np.linalg.eigh(total(gram, width, width))
     random.destroy()
     weighted_basis.destroy()
@@ -126,6 +128,14 @@ def _as_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"text": coded.arrow().cast(pa.binary())})
 
 
+def _orthonormal(matrix: np.ndarray) -> np.ndarray:
+    """Orthonormal columns that span those of a tall matrix, and zeros beyond its rank."""
+    parts = (part.astype(np.float64) for part in np.array_split(matrix, 32))
+    squares, rotation = np.linalg.eigh(sum(part.T @ part for part in parts))
+    real = squares > _NEGLIGIBLE * squares.max()
+    return matrix @ (rotation * real / np.sqrt(np.where(real, squares, 1))).astype(matrix.dtype)
+
+
 def _passage_counts(terms: np.ndarray) -> np.ndarray:
     """The passages that hold each term, and then the number of all."""
     return np.append(np.bincount(terms.ravel(), minlength=TERMS + 1)[:TERMS], len(terms))
