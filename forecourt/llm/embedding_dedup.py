@@ -1,7 +1,7 @@
 """Near-duplicate vectors by random-hyperplane hashing, exact cosine and connected components."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from forecourt.llm.arrays import partner_pairs, segment_sums
 from forecourt.llm.clusters import smallest_reachable, with_links
 from forecourt.llm.runtime import Workspace, group_offsets, grouped, whole_groups
+from forecourt.operators.skew import join_back
 
 # With these bits beyond log2 of the vector count, one vector in 16 meets another by chance.
 _SPARE_BITS = 4
 _MAX_BITS = 48
 _TILE = ["width", "bucket", "low", "high"]
+_LINKS = "a long, b long, links long"
+_ROUNDING_MARGIN = 1e-9
 _VALUES_AT_ONCE = 1 << 21
 
 
@@ -36,8 +39,9 @@ def embedding_groups(
 
     Candidates share the signs of several random projections in at least one table. There are
     enough tables to find a pair right at the threshold with probability ``recall``; closer pairs
-    are found more surely, and no link is false. Equal vectors take part once. A bucket of any size
-    is compared whole, in tiles of about ``tile_rows`` by ``tile_rows`` spread over the cluster.
+    are found more surely, and no link is false. Equal vectors take part once, and a crowd of near
+    copies is linked by the triangle inequality. Whatever else shares a bucket is compared, in tiles
+    of about ``tile_rows`` by ``tile_rows`` that are spread over the cluster.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing,
     and vectors of different lengths never link. A repeated row links with its twin like any copy.
@@ -54,12 +58,13 @@ def embedding_groups(
         bits, tables = table_shape(distinct.count(), threshold, recall)
         buckets = F.arrow_udf(_bucket_function(bits, tables, seed), "array<long>")
         hashed = scratch.table(distinct.withColumn("buckets", buckets("embedding")))
+        hashed = _with_cliques(hashed, threshold, tile_rows, scratch)
 
         tiles = _tiles(hashed, tile_rows, scratch).join(hashed, "node")
         tiles = tiles.where(F.size("embedding") == F.col("width"))
         verify = partial(_verified_links, threshold=threshold)
-        links = grouped(tiles, _TILE, "chunk", "node")
-        links = scratch.table(links.mapInArrow(verify, "a long, b long, links long"))
+        links = grouped(tiles, _TILE, "chunk", "node").mapInArrow(verify, _LINKS)
+        links = scratch.table(links.unionByName(_clique_links(hashed)))
         components = smallest_reachable(links.where("a != b").select("a", "b"), scratch)
         totals = links.groupBy(F.col("b").alias("node")).agg(F.sum("links").alias("links"))
         verdicts = distinct.join(totals.join(components, "node"), "node", "left")
@@ -95,7 +100,12 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _bucket_function(bits: int, tables: int, seed: int):
+def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    dot = partial(np.einsum, "ij,ij->i")
+    return dot(left, right) / np.sqrt(dot(left, left) * dot(right, right))
+
+
+def _bucket_function(bits: int, tables: int, seed: int) -> Callable[[pa.Array], pa.Array]:
     def buckets(vectors: pa.Array) -> pa.Array:
         """Each vector's bucket in every table: the table's number above the sign bits."""
         widths = pc.list_value_length(vectors).to_numpy()
@@ -111,20 +121,77 @@ def _bucket_function(bits: int, tables: int, seed: int):
     return buckets
 
 
+def _members(hashed: DataFrame, *columns: str) -> DataFrame:
+    width, bucket = F.size("embedding").alias("width"), F.explode("buckets").alias("bucket")
+    return hashed.select("node", *columns, width, bucket)
+
+
+def _with_cliques(hashed: DataFrame, threshold: float, crowd: int, scratch: Workspace) -> DataFrame:
+    """Add the ``clique`` of nodes that are known to link with each other; null for the rest.
+
+    A node's pivot is the smallest node in any of its crowded buckets. Those within half of the
+    threshold's angle of one pivot are within the whole angle of each other.
+    """
+    near_enough = math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
+
+    def near_their_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for width in pc.unique(batch["width"]).to_pylist():
+                rows = batch.filter(pc.equal(batch["width"], width))
+                cosines = _cosines(_matrix(rows["embedding"], width), _matrix(rows["pivot"], width))
+                yield rows.filter(cosines >= near_enough).select(["node", "clique"])
+
+    members = _members(hashed)
+    sizes = members.groupBy("width", "bucket").agg(F.count("*").alias("size"), F.min("node"))
+    crowded = scratch.table(sizes.toDF("width", "bucket", "size", "first").where(f"size > {crowd}"))
+    pivots = hashed.selectExpr("node AS clique", "size(embedding) AS width", "embedding AS pivot")
+    cliques = (
+        members.join(crowded, ["width", "bucket"])
+        .groupBy("node")
+        .agg(F.min("first").alias("clique"))
+        .join(hashed.selectExpr("node", "size(embedding) AS width", "embedding"), "node")
+        .join(pivots, ["clique", "width"])
+        .mapInArrow(near_their_pivot, "node long, clique long")
+    )
+    return hashed.join(scratch.table(cliques), "node", "left")
+
+
+def _clique_links(hashed: DataFrame) -> DataFrame:
+    """Each member of a clique with the clique's smallest node, and its links inside the clique."""
+    members = hashed.where("clique IS NOT NULL")
+    totals = members.groupBy("clique").agg(F.min("node").alias("a"), F.sum("copies").alias("rows"))
+    return join_back(members, totals, ["clique"]).selectExpr("a", "node b", "rows - copies links")
+
+
 def _tiles(hashed: DataFrame, tile_rows: int, scratch: Workspace) -> DataFrame:
     """Cut each shared bucket into chunks, and send a node to every pair of chunks with its own.
 
+    A bucket's largest clique, its ``core``, fills the last chunks, which need not meet each other.
     Only ids move here, so vectors that are alone in a bucket are never shuffled for it.
     """
-    members = hashed.select(
-        "node", F.size("embedding").alias("width"), F.explode("buckets").alias("bucket")
+    members = _members(hashed, "clique")
+    clique_size = F.when(F.col("clique").isNotNull(), F.col("count"))
+    in_core, everyone = F.zeroifnull(F.max(clique_size)), F.sum("count")
+    shared = scratch.table(
+        members.groupBy("width", "bucket", "clique")
+        .count()
+        .groupBy("width", "bucket")
+        .agg(
+            everyone.alias("size"),
+            F.max_by("clique", clique_size).alias("core"),
+            F.ceil(in_core / tile_rows).alias("inner"),
+            F.ceil((everyone - in_core) / tile_rows).alias("outer"),
+        )
+        .where("size > 1 AND outer > 0")
     )
-    shared = members.groupBy("width", "bucket").count().where("count > 1")
-    shared = scratch.table(shared.withColumn("chunks", F.ceil(F.col("count") / tile_rows)))
+    inner, outer, spread = F.col("inner"), F.col("outer"), F.xxhash64("node")
+    is_core = F.col("clique") == F.col("core")
+    chunk = F.when(is_core, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
+    partners = F.when(is_core, outer).otherwise(outer + inner)
     return (
         members.join(shared, ["width", "bucket"])
-        .withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .withColumn("chunk", chunk)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
         .select(*_TILE, "chunk", "node")
     )
@@ -139,14 +206,12 @@ def _verified_links(
 
 
 def _compare(tiles: pa.Table, width: int, threshold: float) -> pa.RecordBatch:
-    """For each linked node ``b``: the rows it ``links`` with here, and a node ``a`` of its group."""
+    """Per linked node ``b``: the rows it ``links`` with here, and a node ``a`` of its group."""
     vectors = _matrix(tiles["embedding"], width)
-    norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
     nodes, copies = tiles["node"].to_numpy(), tiles["copies"].to_numpy()
     roots, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
     for left, right in _new_pairs(tiles, max(_VALUES_AT_ONCE // width, 1)):
-        dots = np.einsum("ij,ij->i", vectors[left], vectors[right])
-        close = dots / (norms[left] * norms[right]) >= threshold
+        close = _cosines(vectors[left], vectors[right]) >= threshold
         left, right = left[close], right[close]
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
@@ -156,7 +221,7 @@ def _compare(tiles: pa.Table, width: int, threshold: float) -> pa.RecordBatch:
 
 
 def _new_pairs(tiles: pa.Table, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of rows in each tile that met in no earlier table, so that a link counts once."""
+    """The pairs in each tile that share no clique and no earlier table, so a link counts once."""
     chunk, low, high = (tiles[name].to_numpy() for name in ("chunk", "low", "high"))
     buckets = np.asarray(pc.list_flatten(tiles["buckets"])).reshape(len(chunk), -1).T.copy()
     table = tiles["bucket"].to_numpy() >> _MAX_BITS
@@ -166,7 +231,10 @@ def _new_pairs(tiles: pa.Table, limit: int) -> Iterator[tuple[np.ndarray, np.nda
     second_chunk = np.repeat(offsets[:-1] + segment_sums(chunk == low, offsets), sizes)
     across = np.where(chunk == low, second_chunk, end)
     first = np.where(low == high, np.arange(len(chunk)) + 1, across)
+    loose, clique = tiles["clique"].is_null().to_numpy(), tiles["clique"].fill_null(0).to_numpy()
     for left, right in partner_pairs(first, end, limit):
+        apart = loose[left] | loose[right] | (clique[left] != clique[right])
+        left, right = left[apart], right[apart]
         for earlier in range(table[left].max(initial=0)):
             new = (table[left] <= earlier) | (buckets[earlier][left] != buckets[earlier][right])
             left, right = left[new], right[new]

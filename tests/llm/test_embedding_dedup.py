@@ -41,6 +41,13 @@ def test_a_hot_cluster_copies_and_a_chain_match_all_pairs(spark):
     assert values(found, *COLUMNS) == all_pairs(matrix)
 
 
+def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark):
+    size = 20_000
+    vector = "transform(sequence(1, 16), n -> n + (hash(id, n) % 1000) / 10000) AS embedding"
+    found = embedding_groups(spark.range(size).selectExpr("id AS vec_id", vector))
+    assert set(values(found, "n_links", "component_id")) == {(size - 1, 0)}
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     draw, rows = np.random.default_rng(2), []
     for cosine in [0.9501] * 500 + [0.9499] * 500:
