@@ -1,8 +1,8 @@
 """Predictions of a text's next bit from hashed contexts, the inputs of context mixing.
 
 A prediction is the log-odds of the bit that really follows, in sixteenths; that of the other bit is
-its negative. A context's row of a table has a cell for each value of the next half byte, which holds
-the four predictions on the way to that value. One lookup thus serves four bits.
+its negative. A context's row of a table has a cell for each value of the next half byte, which
+holds the four predictions on the way to that value. One lookup thus serves four bits.
 """
 
 from typing import NamedTuple

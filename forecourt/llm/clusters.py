@@ -21,7 +21,7 @@ def with_links(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nda
 
 
 def smallest_reachable(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``node`` of ``edges`` (``a``, ``b``) with ``component_id``, the least node it reaches."""
+    """Each ``node`` of ``edges`` (``a``, ``b``) with the least it reaches: ``component_id``."""
     members = scratch.table(connected_components(edges, scratch))
     smallest = members.groupBy("component").agg(F.min("node").alias("component_id"))
     return join_back(members, smallest, ["component"]).select("node", "component_id")

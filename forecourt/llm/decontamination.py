@@ -71,7 +71,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     ``overlap`` and ``answer_found``. Case and punctuation do not count.
 
     A null or empty text leaks nothing, and neither does an item of under ``rules.min_words``.
-    Repeats of a row count once, documents without an id are left out, and other columns are ignored.
+    Repeats of a row count once, documents without an id are left out, and other columns are
+    ignored.
     """
     spark = docs.sparkSession
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
@@ -117,7 +118,7 @@ def _item_blocks(items: DataFrame) -> Iterator[pa.Table]:
 
 
 def _prepare(block: pa.Table, space: LatentSpace, rules: LeakRules) -> _Items:
-    """An item shorter than a passage fills only part of one, so its vector is lengthened to match."""
+    """An item shorter than a passage fills only part of one, so its vector is made longer."""
     texts, answers = (
         Texts.of(block[name].combine_chunks()).normalised() for name in ("text", "answer")
     )

@@ -57,7 +57,7 @@ def pack_documents(
 
 
 def packed_sequences(pieces: DataFrame) -> DataFrame:
-    """Per ``sequence_id`` of packed pieces: its ``ids``, and the ``doc_ids`` and ``lengths`` in it."""
+    """Per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         pieces.groupBy("sequence_id")
@@ -128,7 +128,7 @@ def _by_length(plan: list[Placement], pieces: DataFrame) -> DataFrame:
 
 
 def _ranked(pieces: DataFrame) -> DataFrame:
-    """Add ``rank``, from 0 within each length. A common length is numbered in many lanes at once."""
+    """Add ``rank``, from 0 within each length. A common length is numbered in many lanes."""
     lanes = shuffle_partitions(pieces.sparkSession)
     spread = pieces.withColumn("lane", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lanes)))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))

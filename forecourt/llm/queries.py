@@ -29,7 +29,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def held_out(folds: int, fold: int) -> Column:
     """Whether a document is kept from training: the CRC-32 of its id as text picks its fold."""
-    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold).alias("held_out")
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return (checksum % folds == fold).alias("held_out")
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
@@ -45,21 +46,21 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint in hexadecimal, its group within 3 bits, and whether it is kept."""
+    """Each document's hexadecimal fingerprint, its group within 3 bits, and whether it is kept."""
     docs = read_corpus_table(spark, data_dir, "documents")
     groups = simhash_groups(docs, shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words each document loses to earlier runs of 20 words, and a digest of those it keeps."""
+    """The words each document loses to earlier runs of 20 words, and a digest of the rest."""
     kept = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), window=20)
     words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bytes each document loses to earlier runs of 100 bytes, and a digest of those it keeps."""
+    """The bytes each document loses to earlier runs of 100 bytes, and a digest of the rest."""
     kept = remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents"), length=100)
     return kept.select(
         "doc_id",
@@ -88,7 +89,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     known = labels.where(~held_out(3, 1)).selectExpr("doc_id", "toxic AS label")
     predicted = (F.col("score") >= MIN_TOXICITY).cast("int").alias("predicted")
-    return fit_toxicity(docs, known).score(docs).select("doc_id", held_out(3, 1), "score", predicted)
+    scored = fit_toxicity(docs, known).score(docs)
+    return scored.select("doc_id", held_out(3, 1), "score", predicted)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

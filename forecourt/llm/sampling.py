@@ -9,7 +9,7 @@ from forecourt.sources.scratch import Scratch
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, scratch: Scratch
 ) -> DataFrame:
-    """Whole ``docs`` with their ``label``: at most ``max_rows``, with at most ``max_bytes`` of text.
+    """Whole ``docs`` with their ``label``: at most ``max_rows`` and ``max_bytes`` of text.
 
     ``labels`` has ``doc_id`` and ``label``. A label other than 0 or 1 is no label, and an id with
     both has 1. Documents are drawn by a hash of their id, so the sample does not depend on how the

@@ -57,9 +57,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, crowd: int = 200
     ``spans``, the maximal removed runs as word positions. A text without repeats is unchanged.
     Otherwise the remaining stretches keep their layout and are joined by one space.
 
-    A null, empty or blank text has no words. Of equal texts the smallest id keeps its words. Repeats
-    of a row are one document and get the same result, rows without an id get none, and other
-    columns are ignored.
+    A null, empty or blank text has no words. Of equal texts the smallest id keeps its words.
+    Repeats of a row are one document and get the same result, rows without an id get none, and
+    other columns are ignored.
     """
     marked = with_spans(id_and_text(docs), repeated_passages(docs, window, crowd))
     return marked.select("doc_id", _remainder()).select("doc_id", "remainder.*")

@@ -165,12 +165,12 @@ def _strings(matrix: np.ndarray) -> np.ndarray:
 
 
 def _suffixes_at(
-    texts: Texts, padded: np.ndarray, doc_ids: np.ndarray, shape: _Shape, at: np.ndarray, dense: bool
+    texts: Texts, padded: np.ndarray, ids: np.ndarray, shape: _Shape, at: np.ndarray, dense: bool
 ) -> _Suffixes:
     """The suffixes ``at`` places of a block, whose bytes are ``padded`` by the minimum length."""
     row = np.searchsorted(texts.offsets, at, "right") - 1
     places = np.empty(len(at), _PLACE)
-    places["doc_id"], places["position"] = doc_ids[row], at - texts.offsets[row]
+    places["doc_id"], places["position"] = ids[row], at - texts.offsets[row]
     places["back"] = np.minimum(places["position"], 0 if dense else shape.reach)
     places["ahead"] = np.minimum(texts.offsets[row + 1] - at, shape.length)
     windows, column = sliding_window_view(padded, shape.length), np.arange(256, dtype=np.uint8)
@@ -209,10 +209,11 @@ def _is_copy(chunk: _Suffixes) -> np.ndarray:
     sizes = [chunk.places[name][:, None] for name in ("back", "ahead")]
     whole = np.hstack([chunk.texts, chunk.leads, *sizes])
     buffers = [None, pa.py_buffer(whole)]
-    encoded = pa.Array.from_buffers(pa.binary(whole.shape[1]), len(whole), buffers).dictionary_encode()
+    values = pa.Array.from_buffers(pa.binary(whole.shape[1]), len(whole), buffers)
+    classes = values.dictionary_encode().indices.to_numpy()
     doc_id, position = chunk.places["doc_id"], chunk.places["position"]
     order, is_copy = np.lexsort((position, doc_id)), np.zeros(len(whole), bool)
-    is_copy[later_members(order, encoded.indices.to_numpy()[order], doc_id, position)] = True
+    is_copy[later_members(order, classes[order], doc_id, position)] = True
     return is_copy
 
 

@@ -15,7 +15,7 @@ _EXHAUSTED: Entry = (b"", -1, None)
 
 
 def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
-    """The common prefix length of two equally long strings, of which ``known`` bytes are skipped."""
+    """The common prefix length of two equally long strings; ``known`` bytes are not read again."""
     difference = int.from_bytes(a[known:]) ^ int.from_bytes(b[known:])
     return len(a) - (difference.bit_length() + 7) // 8
 

@@ -92,20 +92,10 @@ def fit_toxicity(
     with Workspace(docs.sparkSession) as scratch:
         sample = labelled_sample(id_and_text(docs), labels, max_rows, max_bytes, scratch)
         sample = sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
-        partial_counts = sample.mapInArrow(_count_grams, "gram long, cell int, count long")
-        sums = [
-            F.sum(F.when(F.col("cell") == cell, F.col("count")).otherwise(0)).cast("int").alias(name)
-            for cell, name in enumerate(_CELLS)
-        ]
-        totals = partial_counts.groupBy("gram").agg(F.sum("count").alias("total"), *sums)
-        table = totals.orderBy(F.desc("total"), "gram").limit(max_grams).drop("total").toArrow()
-        grams = table["gram"].to_numpy().view(np.uint64)
-        order = np.argsort(grams)
-        counts = np.stack([table[name].to_numpy()[order] for name in _CELLS], axis=1)
-        grams, counts = grams[order], counts.reshape(-1, FOLDS, 2)
-
+        grams, counts = _frequent_grams(sample, max_grams)
         everything = counts.sum(axis=1, dtype=np.int32)
-        blind = [KneserNey.from_counts(grams, everything - own, discount) for own in counts.swapaxes(0, 1)]
+        others = (everything - counts[:, fold] for fold in range(FOLDS))
+        blind = [KneserNey.from_counts(grams, seen, discount) for seen in others]
         curve = _fit_curve(*_gaps_by_fold(sample, blind))
     return ToxicityModel(KneserNey.from_counts(grams, everything, discount), curve)
 
@@ -137,6 +127,21 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"gram": grams, "cell": cell_column, "count": counts[counts > 0]})
 
 
+def _frequent_grams(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sample's most frequent grams, sorted, and their counts by fold and label."""
+    sums = [
+        F.sum(F.when(F.col("cell") == cell, F.col("count")).otherwise(0)).cast("int").alias(name)
+        for cell, name in enumerate(_CELLS)
+    ]
+    partial_counts = sample.mapInArrow(_count_grams, "gram long, cell int, count long")
+    totals = partial_counts.groupBy("gram").agg(F.sum("count").alias("total"), *sums)
+    table = totals.orderBy(F.desc("total"), "gram").limit(limit).drop("total").toArrow()
+    grams = table["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    counts = np.stack([table[name].to_numpy()[order] for name in _CELLS], axis=1)
+    return grams[order], counts.reshape(-1, FOLDS, 2)
+
+
 def _log_likelihoods(language: KneserNey, texts: Texts) -> np.ndarray:
     """The ordinary and the toxic log-likelihood of each text, divided by its length."""
     spelling = _spell(texts)

@@ -56,7 +56,8 @@ def test_held_out_accuracy(spark, sample_dir):
 def test_spans_of_a_mixed_text(spark, model):
     order = ["en", "ru", "de", "en"]
     text = " 42 ".join(SENTENCES[lang] for lang in order)
-    (found,) = records(model.identify(documents(spark, [(0, "a"), (1, text)], 1)).where("doc_id = 1"))
+    docs = documents(spark, [(0, "a"), (1, text), (2, "b")], partitions=1)
+    (found,) = records(model.identify(docs).where("doc_id = 1"))
     spans = [(s["lang"], text.encode()[s["start"] : s["end"]].decode()) for s in found["spans"]]
     assert spans == [(lang, SENTENCES[lang]) for lang in order]
     assert found["lang_pred"] == "en" and 0.4 < found["score"] < 0.6
@@ -83,7 +84,8 @@ def test_odd_rows(spark, model):
 def test_nothing_learned_and_nothing_to_label(spark):
     blank = fit_languages(documents(spark, []).withColumn("lang", F.lit("en")))
     assert blank.identify(documents(spark, [])).count() == 0
-    assert values(blank.identify(documents(spark, [(1, "a")])), "lang_pred", "score") == [("und", 0)]
+    found = blank.identify(documents(spark, [(1, "a")]))
+    assert values(found, "lang_pred", "score") == [("und", 0)]
 
 
 def test_too_many_languages_are_refused(spark):

@@ -115,9 +115,9 @@ def test_encoding_by_fragments_changes_no_id(tokenizer, texts):
 @given(st.lists(st.integers(1, 30), max_size=80))
 def test_planning_on_the_histogram_equals_packing_one_by_one(lengths):
     places = [
-        (place.sequence + n // place.each, place.offset + n % place.each * place.length, place.length)
-        for place in plan_packing(Counter(lengths), 30)
-        for n in range(place.count)
+        (sequence + n // each, offset + n % each * length, length)
+        for length, count, sequence, each, offset in plan_packing(Counter(lengths), 30)
+        for n in range(count)
     ]
     assert sorted(length for *_, length in places) == sorted(lengths)
     assert sorted(sequence_sizes(places)) == sorted(one_by_one(lengths, 30))

@@ -19,9 +19,9 @@ def fingerprint(text, size=3):
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
-def all_pairs(rows, size=3, distance=3):
+def all_pairs(rows, size=3, bits=3):
     prints = {doc_id: fingerprint(text, size) for doc_id, text in with_ids(rows)}
-    groups = smallest_connected(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= distance)
+    groups = smallest_connected(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= bits)
     return [(doc_id, prints[doc_id], groups[doc_id]) for doc_id, _ in with_ids(rows)]
 
 
