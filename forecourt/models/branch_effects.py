@@ -5,7 +5,6 @@ branch, and that small system is solved by conjugate gradients.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +14,15 @@ from pyspark.sql import functions as F
 from forecourt.operators.view import PEER_KEY, with_peer_key
 from forecourt.sources.scratch import Scratch
 
-# Up to this many branches, the system's matrix is built in one pass. Beyond it, each step of the
-# solver takes a pass and only one number per branch is ever held.
-DENSE_BRANCHES = 500
+# The equations are solved in one process. Data beyond these bounds is refused, never cut.
 MAX_BRANCHES = 1_000_000
+MAX_BRANCH_PAIRS = 25_000_000
 
+_CELLS_PER_BLOCK = 2048
 _TOLERANCE = 1e-12
 
 
-def branch_price_effects(cars: DataFrame, dense_branches: int = DENSE_BRANCHES) -> DataFrame:
+def branch_price_effects(cars: DataFrame) -> DataFrame:
     """Each branch's cars and ``price_factor``, by least squares on the logarithm of the price.
 
     Only differences between branches that share models can be known. Among equally good fits this
@@ -36,10 +35,7 @@ def branch_price_effects(cars: DataFrame, dense_branches: int = DENSE_BRANCHES)
         branches = totals.orderBy("area").limit(MAX_BRANCHES + 1).toArrow()
         if branches.num_rows > MAX_BRANCHES:
             raise ValueError(f"Over {MAX_BRANCHES:,} distinct areas cannot be a dealer's branches")
-        if branches.num_rows <= dense_branches:
-            absorbed = _absorption_matrix(cells, branches["area"]).dot
-        else:
-            absorbed = partial(_absorbed, cells, branches["area"])
+        absorbed = _absorption(cells, branches["area"])
         effects = _solve(absorbed, branches["cars"].to_numpy(), branches["excess"].to_numpy())
     factors = pa.array(np.exp(effects))
     return spark.createDataFrame(branches.drop("excess").append_column("price_factor", factors))
@@ -61,47 +57,43 @@ def _cells(cars: DataFrame) -> DataFrame:
     )
 
 
-def _with_values(cells: DataFrame, areas: pa.ChunkedArray, values: np.ndarray) -> DataFrame:
-    lookup = cells.sparkSession.createDataFrame(pa.table({"area": areas, "value": values}))
-    return cells.join(lookup, "area")
+def _absorption(cells: DataFrame, areas: pa.ChunkedArray) -> Callable[[np.ndarray], np.ndarray]:
+    """From the branches' effects to how much of them each branch's peer groups would take over.
 
-
-def _absorbed(cells: DataFrame, areas: pa.ChunkedArray, effects: np.ndarray) -> np.ndarray:
-    """Per branch, how much of the given effects its cars' peer groups would take for their own."""
-    shares = _with_values(cells, areas, effects).select(
-        "area", (F.col("cars") * _peer_mean(F.col("value"))).alias("share")
-    )
-    return shares.groupBy("area").sum("share").toArrow().sort_by("area").column(1).to_numpy()
-
-
-def _absorption_matrix(cells: DataFrame, areas: pa.ChunkedArray) -> np.ndarray:
-    """The matrix that ``_absorbed`` multiplies by, summed from one block product per batch."""
+    That is a sparse matrix with an entry for any two branches that share a model and year. It is
+    summed in one pass, from a product for each block of peer groups and the branches in it.
+    """
     size = len(areas)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros((size, size))
         for batch in batches:
-            spreads = batch["spread"]
-            branch, cars = (np.asarray(part) for part in spreads.flatten().flatten())
-            block = np.zeros((len(spreads), size))
-            block[np.asarray(spreads.value_parent_indices()), branch] = cars
-            product += block.T @ (block / block.sum(axis=1, keepdims=True))
-        filled = np.flatnonzero(product)
-        yield pa.record_batch({"entry": filled, "weight": product.flat[filled]})
-
+            filled = np.cumsum(batch["spread"].value_lengths()) // _CELLS_PER_BLOCK
+            _, starts, counts = np.unique(filled, return_index=True, return_counts=True)
+            for spreads in map(batch["spread"].slice, starts, counts):
+                branch, cars = (np.asarray(part) for part in spreads.flatten().flatten())
+                present, column = np.unique(branch, return_inverse=True)
+                block = np.zeros((len(spreads), len(present)))
+                block[np.repeat(np.arange(len(spreads)), spreads.value_lengths()), column] = cars
+                product = block.T @ (block / block.sum(axis=1, keepdims=True))
+                a, b = np.nonzero(product)
+                yield pa.record_batch({"a": present[a], "b": present[b], "weight": product[a, b]})
+
+    numbers = cells.sparkSession.createDataFrame(pa.table({"area": areas, "n": np.arange(size)}))
     entries = (
-        _with_values(cells, areas, np.arange(size))
+        cells.join(numbers, "area")
         .groupBy(*PEER_KEY)
-        .agg(F.collect_list(F.struct("value", "cars")).alias("spread"))
+        .agg(F.collect_list(F.struct("n", "cars")).alias("spread"))
         .select("spread")
-        .mapInArrow(multiply, "entry bigint, weight double")
-        .groupBy("entry")
-        .agg(F.sum("weight").alias("weight"))
+        .mapInArrow(multiply, "a bigint, b bigint, weight double")
+        .groupBy("a", "b")
+        .sum("weight")
+        .limit(MAX_BRANCH_PAIRS + 1)
         .toArrow()
     )
-    matrix = np.zeros((size, size))
-    matrix.flat[entries["entry"].to_numpy()] = entries["weight"].to_numpy()
-    return matrix
+    if entries.num_rows > MAX_BRANCH_PAIRS:
+        raise ValueError(f"Over {MAX_BRANCH_PAIRS:,} pairs of branches share a model and year")
+    a, b, weight = (column.to_numpy() for column in entries.columns)
+    return lambda effects: np.bincount(a, weight * effects[b], size)
 
 
 def _solve(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import clamp
-from forecourt.models.features import WEAR, describe
+from forecourt.models.features import WEAR, WearLimits, describe
 from forecourt.models.regression import NestedRegression
 
 # Models differ far more in price than cars of one model do, so a single sale already says a lot.
@@ -14,12 +14,12 @@ _LOG_PRICE = NestedRegression(WEAR, {"brand": 2.0, "model": 0.2, "fuel": 5.0}, r
 _PRICE_RANGE = (1, 2**31 - 1)
 
 
-def fair_prices(cars: DataFrame, as_of: date) -> DataFrame:
+def fair_prices(cars: DataFrame, as_of: date, limits: WearLimits = WearLimits()) -> DataFrame:
     """Each unsold car's ``price`` and ``fair_price``, which is null if no car has sold.
 
     The logarithm of a price is a curve in age and mileage plus a level for brand, model and fuel.
     """
-    described = describe(cars, F.lit(as_of))
+    described = describe(cars, F.lit(as_of), limits)
     on_sale = described.where(~F.col("is_sold"))
     model = _LOG_PRICE.fit(described.where(F.col("is_sold") & (F.col("price") > 0)), F.log("price"))
     if model is None:

@@ -1,5 +1,7 @@
 """How the price and sale models describe a car."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,12 +11,15 @@ from forecourt.operators.view import with_brand_model
 
 WEAR = ["age", "age_squared", "age_unknown", "mileage", "mileage_squared"]
 
-# Beyond these, a car is simply old or worn, and an absurd value must not drag a fit along.
-_OLDEST_MONTHS = 300
-_HIGHEST_KM = 400_000
+
+class WearLimits(NamedTuple):
+    """Beyond these, a car is simply old or worn, so an absurd value cannot drag a fit along."""
+
+    months: int = 300
+    km: int = 400_000
 
 
-def describe(cars: DataFrame, day: Column) -> DataFrame:
+def describe(cars: DataFrame, day: Column, limits: WearLimits) -> DataFrame:
     """Add ``brand`` and ``model`` regardless of case, and the ``WEAR`` columns as of ``day``.
 
     Those lie between 0 and 1 and are never null.
@@ -23,9 +28,9 @@ def describe(cars: DataFrame, day: Column) -> DataFrame:
     return (
         with_brand_model(cars.withColumn("name", F.lower("name")))
         .withColumn("age_months", age_in_months(F.col("model_year"), day))
-        .withColumn("age", clamp(months, 0, _OLDEST_MONTHS) / _OLDEST_MONTHS)
+        .withColumn("age", clamp(months, 0, limits.months) / limits.months)
         .withColumn("age_squared", F.col("age") * F.col("age"))
         .withColumn("age_unknown", months.isNull().cast("double"))
-        .withColumn("mileage", clamp(F.col("km"), 0, _HIGHEST_KM) / _HIGHEST_KM)
+        .withColumn("mileage", clamp(F.col("km"), 0, limits.km) / limits.km)
         .withColumn("mileage_squared", F.col("mileage") * F.col("mileage"))
     )

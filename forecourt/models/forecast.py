@@ -9,7 +9,6 @@ from forecourt.operators.sales import dated_sales
 from forecourt.sources.scratch import materialize
 
 _HALF_LIFE_DAYS = 42
-_RHYTHM_WEEKS = 26
 # Sales added to every weekday, which flatten a rhythm that rests on only a few.
 _RHYTHM_PRIOR = 30
 
@@ -48,20 +47,11 @@ def brand_sales_forecast(tracked: DataFrame, last_known: date, horizon: int = 7)
 
 
 def _rhythm(known: DataFrame, days_known: int) -> Column:
-    """How busy the weekday of a row's ``age`` is, 1 being average."""
-    weeks = min(days_known // 7, _RHYTHM_WEEKS)
-    if weeks < 2:
-        return F.lit(1.0)
+    """How busy the weekday of a row's ``age`` is over all known days, 1 being average."""
     weekday = F.pmod("age", F.lit(7))
-    quiet_days = known.sparkSession.range(7 * weeks, numPartitions=1).select("id", F.lit(0))
-    medians = (
-        known.where(F.col("age") < 7 * weeks)
-        .select("age", "sold")
-        .union(quiet_days)
-        .groupBy("age")
-        .agg(F.sum("sold").alias("sold"))
-        .groupBy(weekday)
-        .agg(F.median("sold"))
-    )
-    weights = [median * weeks + _RHYTHM_PRIOR for _, median in sorted(medians.collect())]
+    quiet_days = known.sparkSession.range(days_known, numPartitions=1).select("id", F.lit(0))
+    by_day = known.select("age", "sold").union(quiet_days).groupBy("age").sum("sold")
+    medians = dict(by_day.groupBy(weekday).agg(F.median("sum(sold)")).collect())
+    usual, weeks = sum(medians.values()) / len(medians), days_known / 7
+    weights = [medians.get(day, usual) * weeks + _RHYTHM_PRIOR for day in range(7)]
     return F.get(F.lit([7 * weight / sum(weights) for weight in weights]), weekday)

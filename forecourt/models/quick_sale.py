@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.models.features import WEAR, describe
+from forecourt.models.features import WEAR, WearLimits, describe
 from forecourt.models.regression import NestedRegression
 
 # One car's fate is mostly luck, so a kind needs many cars before it departs from the wider one.
@@ -14,7 +14,11 @@ _QUICK_SHARE = NestedRegression(WEAR, {"brand": 20.0, "model": 12.0}, ridge=0.5)
 
 
 def quick_sale_probability(
-    cars: DataFrame, learn_before: date, as_of: date, quick_days: int = 14
+    cars: DataFrame,
+    learn_before: date,
+    as_of: date,
+    quick_days: int = 14,
+    limits: WearLimits = WearLimits(),
 ) -> DataFrame:
     """Score the cars listed from ``learn_before`` on by what became of those listed earlier.
 
@@ -25,7 +29,7 @@ def quick_sale_probability(
     in_time = F.datediff("sold_at", listed).between(0, quick_days)
     quick = (F.col("is_sold") & in_time).eqNullSafe(True)
     outcome = F.when(listed <= as_of - timedelta(days=quick_days), quick).alias("quick")
-    described = describe(cars, listed)
+    described = describe(cars, listed, limits)
     later = described.where(listed >= learn_before)
     model = _QUICK_SHARE.fit(described.where(listed < learn_before), quick.cast("double"))
     if model is None:

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import age_in_months
 from forecourt.sources.scratch import materialize
 
-_CELLS_PER_DEVIATION = 16
 
-
-def market_segments(cars: DataFrame, as_of: date, segments: int = 8, seed: int = 1) -> DataFrame:
+def market_segments(
+    cars: DataFrame, as_of: date, segments: int = 8, seed: int = 1, grid: int = 16
+) -> DataFrame:
     """The ``segment`` of each unsold car that has a positive price and a valid model year.
 
-    Log price, mileage and age are standardised. Centres are fitted on a fine grid whose cells weigh
-    as much as the cars in them, so the iterations cost the same however large the stock is. Then
-    each car goes to its nearest centre.
+    Log price, mileage and age are standardised. Centres are fitted on ``grid`` cells per standard
+    deviation, which weigh as much as the cars in them, so the iterations cost the same however
+    large the stock is. Then each car goes to its nearest centre.
     """
     stock = materialize(
         cars.where(~F.col("is_sold") & (F.col("price") > 0))
@@ -34,7 +34,7 @@ def market_segments(cars: DataFrame, as_of: date, segments: int = 8, seed: int =
         return stock.withColumn("segment", F.lit(0))
 
     point = [(axis - mean) / (spread or 1.0) for axis, mean, spread in zip(axes, means, deviations)]
-    cells = stock.groupBy(*(F.floor(value * _CELLS_PER_DEVIATION) for value in point)).agg(
+    cells = stock.groupBy(*(F.floor(value * grid) for value in point)).agg(
         array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("cars")
     )
     # The default block solver fails when there are fewer distinct points than segments.

@@ -11,7 +11,7 @@ _LOOKS = ["name", "model_year", "fuel"]
 _PROFILE = [*_LOOKS, "km", "crawled_at", "left_on"]
 
 # Lookalikes are swept in cells of this much mileage and time, which spreads out a common model.
-_CELL_KM = 4096
+_CELL_KM = 1024
 _CELL_DAYS = 64
 
 
@@ -66,24 +66,25 @@ def spanning_links(profiles: DataFrame, max_days: int, max_km: int) -> DataFrame
     cell = ["km_cell", "day_cell", *_LOOKS]
 
     # The leading hash only speeds up the sorts, which would otherwise compare long names.
-    in_cell = Window.partitionBy("cell_hash", *cell)
     sweep = Window.partitionBy(F.xxhash64("cell_hash", "day"), "day", "cell_hash", *cell).orderBy(
         "km", "is_listing", "node"
     )
-    listing_days = F.collect_set(F.when(is_listing, first_day)).over(in_cell)
     next_listing = F.expr("lead(IF(is_listing, struct(km, node), NULL)) IGNORE NULLS").over(sweep)
     so_far = sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     reach = F.max(F.when(~is_listing, km)).over(so_far) + max_km
-    return (
+    placed = (
         listings.union(sales)
         .toDF(*_LOOKS, "node", "km", "first_day", "is_listing")
         .withColumn("last_day", F.when(is_listing, first_day).otherwise(first_day + max_days))
         .withColumn("km_cell", F.explode(km_cells))
         .withColumn("day_cell", F.explode(day_cells))
+    )
+    open_days = placed.where(is_listing).groupBy(*cell).agg(F.collect_set(first_day).alias("days"))
+    in_reach = F.filter("days", lambda day: day.between(first_day, last_day))
+    return (
+        join_back(placed, open_days, cell, "inner")
         .withColumn("cell_hash", F.xxhash64(*cell))
-        .withColumn("days", listing_days)
-        .withColumn("day", F.explode("days"))
-        .where(F.col("day").between(first_day, last_day))
+        .withColumn("day", F.explode(in_reach))
         .withColumns({"next": next_listing, "reach": reach})
         .where(F.col("next.km") <= F.col("reach"))
         .select(F.col("node").alias("a"), F.col("next.node").alias("b"))

@@ -60,12 +60,11 @@ def test_branch_effects_are_the_least_squares_fit(spark, request, folder):
     )
 
 
-@pytest.mark.parametrize("dense_branches", [0, 100])
-def test_branches_that_share_no_model_are_centred_apart(spark, tmp_path, dense_branches):
+def test_branches_that_share_no_model_are_centred_apart(spark, tmp_path):
     stock = [("a", "x", 100), ("b", "x", 400), ("c", "y", 90), ("d", "y", 10), ("", "z", 7)]
     cars = [car(id, area=a, name=n, price=p) for id, (a, n, p) in enumerate(stock)]
     priced = priced_cars(read_state(spark, write_state(tmp_path, cars)))
-    factors = dict(values(branch_price_effects(priced, dense_branches), "area", "price_factor"))
+    factors = dict(values(branch_price_effects(priced), "area", "price_factor"))
     assert factors == pytest.approx({"a": 1 / 2, "b": 2, "c": 3, "d": 1 / 3, "": 1})
 
 
@@ -155,6 +154,15 @@ def test_later_sales_are_counted_but_do_not_move_the_forecast(spark, tmp_path):
     ]
 
 
+def test_the_weekly_rhythm_rests_on_all_forty_weeks(spark, tmp_path):
+    # Only the oldest 21 weeks have a busy day, which a median over recent weeks would not show.
+    days = [*range(280), *(7 * week for week in range(19, 40) for _ in range(7))]
+    sold = [car(id, days_ago(day + 8)) for id, day in enumerate(days)]
+    cars = priced_cars(read_state(spark, write_state(tmp_path, sold)))
+    *ordinary, busy = values(brand_sales_forecast(cars, days_ago(8)), "day", "forecast")
+    assert busy[1] / ordinary[0][1] == pytest.approx((8 * 40 + 30) / (40 + 30), rel=1e-4)
+
+
 @pytest.mark.parametrize(
     "job",
     [
