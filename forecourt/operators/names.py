@@ -1,7 +1,7 @@
 """One canonical brand and model for the many ways in which sellers name a car.
 
-There is no dictionary of models. Which words are prefixes and which spellings are slips is learned
-from how the stock uses them.
+There is no dictionary. Which words are brands, advertising or prefixes, which models take a second
+word and which spellings are slips is all learned from how the stock uses them.
 """
 
 import pandas as pd
@@ -11,42 +11,38 @@ from pyspark.sql import functions as F
 from forecourt.operators.skew import join_back
 from forecourt.sources.scratch import Scratch, materialize
 
+# The brand is one of this many words at the start of a name.
+LEADING_WORDS = 4
+# A brand stands first in at least this share of its uses there.
+BRAND_SHARE = 0.3
 # A word opens model names if at least this share of its uses come straight after the brand.
 OPENER_SHARE = 0.1
 # A word is a prefix ("the", "new") if at least this share of its uses come before such an opener.
 PREFIX_SHARE = 0.4
-# A spelling is a slip if one a single letter away is this many times as common under its brand.
-SLIP_RATIO = 100
+# A spelling is a slip if one a single letter away is this many times as common.
+SLIP_RATIO = 20
 # Short names and names with digits, such as K5 and K7, differ by one letter on purpose.
-_CAN_BE_MISSPELT = r"(?U)\A\D{6,}\z"
+_CAN_BE_MISSPELT = r"(?U)\A\D{5,}\z"
+# A lone letter or a small whole number after a model's name tells its siblings apart.
+_SERIES_MARK = r"\A(?:[A-Za-z]|[0-9]{1,2})\z"
 
 
 def unify_names(vehicles: DataFrame) -> DataFrame:
     """Each distinct ``name`` with its canonical ``brand`` and ``model``, and its ``cars``.
 
-    The brand is the first word and the model is the next one that is not a prefix; what follows is
-    trim and advertising. Case, Unicode form and punctuation do not tell words apart, and each is
-    shown in its commonest spelling. A name without words has no brand; a brand alone has the empty
-    model.
+    The brand is the first word that the stock uses as one, and the model is the next word that is
+    not a prefix. It takes one more word if that is a series mark, as in ``Model Y``, or if it never
+    stands without a word of its own, as in ``Grand Cherokee``. What follows is trim and
+    advertising. Case, Unicode form, punctuation and slips do not tell words apart, and each is
+    shown in its commonest spelling. A name may lack a brand; a brand alone has the empty model.
     """
     with Scratch(vehicles.sparkSession) as scratch:
         names = scratch.table(_split_names(vehicles))
-        brand, model = F.get("words", 0), F.get("words", F.col("model_place"))
-        parsed = materialize(
-            names.join(_model_places(names), "name", "left").select(
-                "name",
-                "cars",
-                brand.alias("brand"),
-                _key(brand).alias("brand_key"),
-                model.alias("model"),
-                _normalized(_key(model), "NFD").alias("model_key"),
-            )
-        )
-    keyed = (
-        join_back(parsed, _slips(parsed), ["brand_key", "model_key"])
-        .withColumn("model_key", F.coalesce("meant", "model_key"))
-        .drop("brand", "model")
-    )
+        branded = scratch.table(_after(names, _brand_places(names, scratch), "brand"))
+        named = scratch.table(_after(branded, _model_places(branded), "model"))
+        named = scratch.table(_mended(named, "model_key", "brand_key"))
+        parsed = materialize(_with_second_words(named))
+    keyed = parsed.drop("brand", "model")
     for part in ("brand", "model"):
         keyed = join_back(keyed, _commonest_spelling(parsed, part), [f"{part}_key"])
     return keyed.select("name", "brand", "model", "cars").fillna({"model": ""})
@@ -75,31 +71,69 @@ def _normalized(text: Column, form: str) -> Column:
     return normalize(text)
 
 
-def _key(word: Column) -> Column:
-    return F.lower(F.regexp_replace(word, r"(?U)[^\p{Alnum}]", ""))
-
-
 def _split_names(vehicles: DataFrame) -> DataFrame:
-    """Distinct names with their words. Decorations like ``★sale★`` or ``[new]`` are not words."""
-    text = _normalized(F.col("name"), "NFKC")
+    """Distinct names with their ``words``, and ``keys`` that spell those letter by letter.
+
+    Decorations like ``★sale★`` or ``[new]`` are not words.
+    """
+    text = _normalized(F.coalesce("name", F.lit("")), "NFKC")
     words = F.regexp_extract_all(text, F.lit(r"(?U)(?<!\S)\p{Alnum}\S*"), 0)
-    return vehicles.groupBy("name").agg(F.count("*").alias("cars")).withColumn("words", words)
+    plain = F.lower(F.regexp_replace(F.array_join("words", " "), r"(?U)[^\p{Alnum} ]", ""))
+    keys = F.regexp_extract_all(_normalized(plain, "NFD"), F.lit("[^ ]+"), 0)
+    names = vehicles.groupBy("name").agg(F.count("*").alias("cars"))
+    return names.withColumn("words", words).withColumn("keys", keys)
+
+
+def _cars_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("cars")).otherwise(0))
 
 
 def _share_of_cars(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("cars"))) / F.sum("cars")
+    return _cars_where(condition) / F.sum("cars")
+
+
+def _after(names: DataFrame, places: DataFrame, part: str) -> DataFrame:
+    """Take the word at each name's ``place`` as its ``part``, and keep only the words after it."""
+    place = F.col("place")
+    rest = {
+        column: F.slice(column, F.coalesce(place + 2, F.lit(1)), F.size(column))
+        for column in ("words", "keys")
+    }
+    found = {part: F.get("words", place), f"{part}_key": F.col("key")}
+    return names.join(places, "name", "left").withColumns(found | rest).drop("place", "key")
+
+
+def _brand_places(names: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per name, the ``place`` and ``key`` of its brand.
+
+    A brand mostly stands first. So may advertising, but mostly before a word that leads more cars.
+    """
+    first = F.col("place") == 0
+    leaders = names.groupBy(F.get("keys", 0).alias("word")).agg(F.sum("cars").alias("cars"))
+    leaders = _mended(leaders.withColumn("key", F.col("word")), "key")
+    led = F.sum("cars").over(Window.partitionBy("key")).alias("led")
+    leading = F.posexplode(F.slice("keys", 1, LEADING_WORDS)).alias("place", "word")
+    uses = names.select("name", "cars", leading)
+    uses = join_back(uses, leaders.select("word", "key", led), ["word"], "inner")
+    outranked = F.col("led") < F.max("led").over(Window.partitionBy("name"))
+    uses = scratch.table(uses.withColumn("outranked", outranked))
+    is_brand = _share_of_cars(first) >= BRAND_SHARE
+    is_brand &= 2 * _cars_where(first & F.col("outranked")) < _cars_where(first)
+    brands = uses.groupBy("key").agg(is_brand.alias("is_brand")).where("is_brand")
+    return _first_of(join_back(uses, brands, ["key"], "left_semi"), "key")
+
+
+def _first_of(uses: DataFrame, key: str) -> DataFrame:
+    first = [F.min("place").alias("place"), F.min_by(key, "place").alias("key")]
+    return uses.groupBy("name").agg(*first)
 
 
 def _model_places(names: DataFrame) -> DataFrame:
-    """Per name, the place of its first word after the brand that is not a prefix."""
+    """Per name, the ``place`` and ``key`` of the first word after its brand that is no prefix."""
     place = F.col("place")
-    uses = (
-        names.withColumn("keys", F.transform("words", _key))
-        .select("name", "cars", "keys", F.posexplode("keys").alias("place", "word"))
-        .where(place > 0)
-    )
+    uses = names.select("name", "cars", "keys", F.posexplode("keys").alias("place", "word"))
     pairs = uses.groupBy(
-        "word", F.get("keys", place + 1).alias("follower"), (place == 1).alias("opens")
+        "word", F.get("keys", place + 1).alias("follower"), (place == 0).alias("opens")
     ).agg(F.sum("cars").alias("cars"))
     openers = pairs.groupBy(F.col("word").alias("follower")).agg(
         (_share_of_cars(F.col("opens")) >= OPENER_SHARE).alias("before_opener")
@@ -110,34 +144,59 @@ def _model_places(names: DataFrame) -> DataFrame:
         .agg(_share_of_cars(F.col("before_opener")).alias("share"))
         .where(F.col("share") >= PREFIX_SHARE)
     )
-    candidates = join_back(uses, prefixes, ["word"], "left_anti")
-    return candidates.groupBy("name").agg(F.min(place).alias("model_place"))
+    return _first_of(join_back(uses, prefixes, ["word"], "left_anti"), "word")
+
+
+def _with_second_words(named: DataFrame) -> DataFrame:
+    """Extend each ``model`` and ``model_key`` by the next word where that is part of the model.
+
+    A word is a model's own if it is all letters and follows no other model, while the word after it
+    is a trim, one that does.
+    """
+    second, third = F.get("keys", 0), F.get("keys", 1)
+    pairs = named.groupBy("model_key", second.alias("second"), third.alias("third")).count()
+    spread = pairs.groupBy("second").agg(F.count_distinct("model_key").alias("models"))
+    trims = spread.dropna().select(F.col("second").alias("third"), F.lit(True).alias("trim_next"))
+    own = (F.col("models") == 1) & F.col("second").rlike(r"(?U)\A\p{Alpha}+\z")
+    incomplete = (
+        join_back(join_back(pairs, spread, ["second"]), trims, ["third"])
+        .groupBy("model_key")
+        .agg((F.bool_and(own.eqNullSafe(True)) & F.bool_or("trim_next")).alias("incomplete"))
+    )
+    extends = F.col("incomplete") | F.get("words", 0).rlike(_SERIES_MARK)
+    longer = {
+        name: F.when(extends, F.concat_ws(" ", name, F.get(rest, 0))).otherwise(F.col(name))
+        for name, rest in (("model", "words"), ("model_key", "keys"))
+    }
+    return join_back(named, incomplete, ["model_key"]).withColumns(longer).drop("words", "keys")
 
 
-def _slips(parsed: DataFrame) -> DataFrame:
-    """The model that each misspelt one ``meant``.
+def _mended(rows: DataFrame, column: str, *within: str) -> DataFrame:
+    """``rows`` with each slip in ``column`` replaced by the spelling meant, by their ``cars``.
 
     Spellings one edit apart are equal after dropping at most one letter from each. Every spelling
     is therefore compared only with the commonest that shares such a remainder.
     """
-    key, drop = F.col("model_key"), F.col("drop")
+    key, drop = F.col(column), F.col("drop")
     remainders = (
-        parsed.where(key.rlike(_CAN_BE_MISSPELT))
-        .groupBy("brand_key", "model_key")
+        rows.where(key.rlike(_CAN_BE_MISSPELT))
+        .groupBy(*within, column)
         .agg(F.sum("cars").alias("cars"))
         .withColumn("drop", F.explode(F.sequence(F.lit(1), F.length(key) + 1)))
         .withColumn("remainder", F.xxhash64(F.overlay(key, F.lit(""), drop, 1)))
     )
-    commonest = remainders.groupBy("brand_key", "remainder").agg(
-        F.max(F.struct("cars", "model_key")).alias("usual")
+    commonest = remainders.groupBy(*within, "remainder").agg(
+        F.max(F.struct("cars", column)).alias("usual")
     )
-    return (
-        join_back(remainders, commonest, ["brand_key", "remainder"])
+    slips = (
+        join_back(remainders, commonest, [*within, "remainder"])
         .where(F.col("usual.cars") >= F.col("cars") * SLIP_RATIO)
-        .where(F.levenshtein(key, "usual.model_key", 1) == 1)
-        .groupBy("brand_key", "model_key")
-        .agg(F.max("usual")["model_key"].alias("meant"))
+        .where(F.levenshtein(key, f"usual.{column}", 1) == 1)
+        .groupBy(*within, column)
+        .agg(F.max("usual")[column].alias("meant"))
     )
+    mended = join_back(rows, slips, [*within, column])
+    return mended.withColumn(column, F.coalesce("meant", column)).drop("meant")
 
 
 def _commonest_spelling(parsed: DataFrame, part: str) -> DataFrame:

@@ -33,6 +33,40 @@ def test_trims_prefixes_spellings_and_advertising_are_set_aside(spark):
     assert {name: tuple(rest) for name, *rest in unified} == NAMES
 
 
+def test_hand_labelled_names_with_long_models_advertising_and_misspelt_brands(spark):
+    names = {
+        "테슬라 모델 3 롱레인지": (40, "테슬라", "모델 3"),
+        "테슬라 모델 Y 롱레인지": (30, "테슬라", "모델 Y"),
+        "테슬라 모델 y": (1, "테슬라", "모델 Y"),
+        "현대 아이오닉 5 롱레인지": (60, "현대", "아이오닉 5"),
+        "현대 더 뉴 아이오닉 6": (25, "현대", "아이오닉 6"),
+        "현대 뉴 아이오닉 1.6": (9, "현대", "아이오닉"),
+        "현대 쏘나타 2.0": (500, "현대", "쏘나타"),
+        "현대 쏘나타 DN8 2.0 무사고": (30, "현대", "쏘나타"),
+        "현대 소나타 2.0": (20, "현대", "쏘나타"),
+        "헌대 쏘나타 2.0": (3, "현대", "쏘나타"),
+        "무사고 현대 쏘나타": (50, "현대", "쏘나타"),
+        "무사고 바로출고 헌대 쏘나타": (1, "현대", "쏘나타"),
+        "무사고 지프 그랜드 체로키 2.0": (1, "지프", "그랜드 체로키"),
+        "지프 그랜드 체로키 3.6": (8, "지프", "그랜드 체로키"),
+        "지프 그랜드 왜고니어 2.0": (4, "지프", "그랜드 왜고니어"),
+        "쏘나타 2.0": (2, None, "쏘나타"),
+    }
+    cars = [listing(0, name=name) for name, (count, *_) in names.items() for _ in range(count)]
+    unified = values(unify_names(frame(spark, "vehicles", cars)), "name", "cars", "brand", "model")
+    assert {name: tuple(rest) for name, *rest in unified} == names
+
+
+def test_hand_typed_names_mostly_come_out_in_the_makers_spelling(spark, sample_dir):
+    data_dir = sample_dir.replace("sf0.01", "sf0.1")
+    listed = read_records(data_dir, "model_catalog")
+    brands, families = {row["brand"] for row in listed}, {row["model"].split()[0] for row in listed}
+    book = spark.read.parquet(f"{data_dir}/sales_book.parquet")
+    unified = values(unify_names(book), "cars", "brand", "model")
+    assert sum(cars for cars, brand, _ in unified if brand in brands) >= 0.95 * book.count()
+    assert sum(cars for cars, _, model in unified if model in families) >= 0.88 * book.count()
+
+
 def test_rankings_count_all_names_of_a_model_together(spark, tmp_path):
     names = [name for name, (count, *_) in NAMES.items() for _ in range(count)]
     cars = [car(id, TODAY if id else None, name=name) for id, name in enumerate(names)]
