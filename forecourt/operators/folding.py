@@ -31,8 +31,16 @@ def _fold(rows: DataFrame, keys: list[str], run: str, *extra: Column) -> DataFra
     return rows.groupBy(*keys, block).agg(F.bit_or(bit).alias("run_bits"), *extra)
 
 
+def offsets_spanning(bits: Column) -> Column:
+    """The offsets from the lowest to the highest set bit, and at most one more; none for zero."""
+    # Beyond 53 bits the logarithm may round up. The sign bit has none and is offset 63.
+    lowest = F.bit_count(bits.bitwiseXOR(F.try_subtract(bits, F.lit(1)))) - 1
+    highest = F.least((F.log2(bits) + 1e-9).cast("int"), F.lit(63))
+    return F.when(bits != 0, F.sequence(F.coalesce(lowest, highest), highest))
+
+
 def _offsets() -> Column:
-    return F.sequence(F.lit(0), F.lit(_BLOCK_RUNS - 1))
+    return offsets_spanning(F.col("run_bits"))
 
 
 def _is_set(offset: Column) -> Column:

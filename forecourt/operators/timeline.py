@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.cleaning import parse_plans
-from forecourt.operators.folding import bit_at
+from forecourt.operators.folding import bit_at, offsets_spanning
 from forecourt.operators.run_calendar import RunCalendar
 from forecourt.operators.skew import join_back
 
@@ -40,7 +40,7 @@ def _at(variants: DataFrame, turns: Column, calendar: RunCalendar) -> DataFrame:
     """One row per variant and ``step`` in the bits ``turns``, with whether it is then ``shown``."""
     offset = F.col("offset")
     return (
-        variants.withColumn("offset", F.explode(F.sequence(F.lit(1), F.lit(_BLOCK_STEPS))))
+        variants.withColumn("offset", F.explode(offsets_spanning(turns.bitwiseAND(~1))))
         .withColumn("step", F.col("block") * _BLOCK_STEPS + offset)
         .where((F.getbit(turns, offset) == 1) & (F.col("step") <= len(calendar)))
         .withColumn("shown", F.getbit("bits", offset) == 1)
