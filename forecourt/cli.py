@@ -6,13 +6,14 @@ parameters, so the two cannot drift apart.
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_args
 
 from pyspark.sql import DataFrame
 
 from forecourt.plans import (
+    cycles,
     dashboard,
     history,
     loading,
@@ -29,7 +30,7 @@ from forecourt.streaming import pages as page_streams
 from forecourt.streaming import runs as run_streams
 
 _JOB_MODULES = (
-    *(loading, pages, merging, quality, transfer, dashboard, history, market, modelling),
+    *(cycles, loading, pages, merging, quality, transfer, dashboard, history, market, modelling),
     *(run_streams, page_streams, listing_streams),
 )
 
@@ -49,6 +50,11 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     option = f"--{parameter.name.replace('_', '-')}"
     if parameter.default is inspect.Parameter.empty:
         command.add_argument(parameter.name)
+    elif parameter.name == "as_of":
+        # A scheduled job that fell back on a fixed date would stamp every sale with it.
+        command.add_argument(option, type=date.fromisoformat, required=True)
+    elif kind == list[int]:
+        command.add_argument(option, type=int, nargs="+")
     elif kind is bool:
         command.add_argument(option, action="store_true")
     else:
@@ -57,10 +63,10 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(option, type=parse, default=parameter.default, help=shown)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forecourt", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -70,9 +76,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that ``argv`` names, and save its result or print the first rows."""
-    arguments = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, *others: Callable[..., DataFrame]) -> None:
+    """Run the job that ``argv`` names, and save its result or print the first rows.
+
+    A program with jobs of its own passes them as ``others``, in place of the usual ones.
+    """
+    offered = {job.__name__: job for job in others} or jobs()
+    arguments = vars(_parser(offered).parse_args(argv))
     job, destination = arguments.pop("job"), arguments.pop("save")
     result = job(build_session(), **arguments)
     if destination:

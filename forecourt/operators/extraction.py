@@ -1,5 +1,8 @@
 """From captured result pages to cards, photos, typed listings and a verdict on each crawl."""
 
+import json
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,21 +10,40 @@ from forecourt.functions.cards import card_fault, photo_id_text, typed_card
 from forecourt.functions.dates import local_date
 from forecourt.functions.numbers import parse_int
 from forecourt.functions.text import strip, without
-from forecourt.operators.markup import scan_markup
+from forecourt.operators.markup import SELECTORS, scan_markup
 from forecourt.schemas import LISTING_COLUMNS, PAGE_KEY
+from forecourt.settings import DETAIL_URL, TIME_ZONE
 
 # How the site marks a vehicle photo (the odd first syllable is the site's own) and a further page.
 PHOTO_ALT = "챠량이미지"
 PHOTO_ADDRESS = r"(?U)https://[\w.]+/\w"
 NEXT_PAGE_ALT = "다음"
-DETAIL_URL = "https://cars.example/detail?id="
 
 CARD_KEY = [*PAGE_KEY, "pos"]
 CARD_TEXTS = ["name_text", "price_text", "plans", "details"]
 PAIRING_COLUMNS = [*PAGE_KEY, "captured_at", "pairs"]
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+class Site(NamedTuple):
+    """A site's own settings: what precedes the id in a car's link, its time zone and its markup.
+
+    ``selectors`` is a JSON object of those roles in ``markup.SELECTORS`` that the site marks in
+    another way, such as ``{"card": ["li", "offer"]}``.
+    """
+
+    detail_url: str = DETAIL_URL
+    time_zone: str = TIME_ZONE
+    selectors: str | None = None
+
+    def all_selectors(self) -> dict:
+        """The tag and classes of every role."""
+        changed = json.loads(self.selectors or "{}")
+        if unknown := changed.keys() - SELECTORS.keys():
+            raise ValueError(f"No such roles in a page: {sorted(unknown)}")
+        return SELECTORS | changed
+
+
+def parse_pages(pages: DataFrame, site: Site = Site()) -> DataFrame:
     """One row per distinct page with its status, cards, photos and their typed ``pairs``.
 
     Everything else in this module starts from these rows, of a table or of a stream. They are
@@ -35,7 +57,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .otherwise("error")
     )
     return (
-        scan_markup(pages)
+        scan_markup(pages, site.all_selectors())
         .withColumns({"photos": _vehicle_photos(F.col("images")), "status": status})
         .withColumn("pairs", _typed_pairs(F.col("cards"), F.col("photos.id_text")))
         .withColumns(
@@ -93,19 +115,19 @@ def extract_ids(parsed: DataFrame) -> DataFrame:
     return _numbered(parsed, F.col("photos")).select(*CARD_KEY, "src", "id_text")
 
 
-def pair_cards(parsed: DataFrame, detail_url: str = DETAIL_URL) -> DataFrame:
+def pair_cards(parsed: DataFrame, site: Site = Site()) -> DataFrame:
     """Every card that has a photo, with the listing columns and any ``reason`` to reject it."""
     return _numbered(parsed, F.col("pairs")).withColumns(
         {
-            "url": F.concat(F.lit(detail_url), "id_text"),
-            "crawled_at": local_date(F.col("captured_at")),
+            "url": F.concat(F.lit(site.detail_url), "id_text"),
+            "crawled_at": local_date(F.col("captured_at"), site.time_zone),
         }
     )
 
 
-def extract_listings(parsed: DataFrame, detail_url: str = DETAIL_URL) -> DataFrame:
+def extract_listings(parsed: DataFrame, site: Site = Site()) -> DataFrame:
     """The paired cards that can be read, as listings."""
-    sound = pair_cards(parsed, detail_url).where(F.col("reason").isNull())
+    sound = pair_cards(parsed, site).where(F.col("reason").isNull())
     return sound.select(*CARD_KEY, *LISTING_COLUMNS)
 
 

@@ -11,12 +11,16 @@ from forecourt.operators.cleaning import malformed_plans, parse_plans
 from forecourt.operators.folding import count_per_run, fold_runs, shared_runs, unfold_runs
 from forecourt.operators.skew import join_back
 from forecourt.schemas import OFFER_PRICES, VEHICLE_ATTRIBUTES
+from forecourt.settings import TIME_ZONE
 from forecourt.sources.scratch import Scratch
 
 ACCEPTED = "accepted"
 UNLOGGED = "unlogged"
 INCOMPLETE = "incomplete"
 BAD_CARD = "bad_card"
+MISPAIRED = "mispaired"
+SUPERSEDED = "superseded"
+RETRACTED = "retracted"
 EMPTY = "empty"
 BAD_PLAN = "bad_plan"
 CONFLICT = "conflict"
@@ -75,6 +79,20 @@ def refuse_incomplete(manifests: DataFrame) -> DataFrame:
     return manifests.select("run_seq", "run_ts", refusal.alias("refusal"))
 
 
+def refuse(runs: DataFrame, refused: DataFrame, reason: str) -> DataFrame:
+    """``runs`` with ``reason`` as the ``refusal`` of those in ``refused`` that have none yet."""
+    marks = refused.select("run_seq", F.lit(reason).alias("reason")).distinct()
+    marked = runs.join(marks, "run_seq", "left")
+    return marked.withColumn("refusal", F.coalesce("refusal", "reason")).drop("reason")
+
+
+def refuse_broken_crawls(audit: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Audited runs of pages as ``judge_runs`` takes them, refused if cut short or unreadable."""
+    refusal = F.when(~F.col("complete"), INCOMPLETE).when(F.col("rejected") > 0, BAD_CARD)
+    ended = manifests.select("run_seq", "run_ts")
+    return audit.withColumn("refusal", refusal).join(ended, "run_seq", "left")
+
+
 class Findings(NamedTuple):
     """What is known about the runs from their rows. Every table has a ``run_seq``."""
 
@@ -92,7 +110,7 @@ def inspect_runs(folded: DataFrame, scratch: Scratch) -> Findings:
     )
 
 
-def judge_runs(runs: DataFrame, findings: Findings) -> DataFrame:
+def judge_runs(runs: DataFrame, findings: Findings, time_zone: str = TIME_ZONE) -> DataFrame:
     """Every run's ``as_of`` day, its sizes and its ``verdict``.
 
     ``runs`` has ``run_seq``, ``run_ts`` and a ``refusal`` that is already known, if any; its
@@ -114,7 +132,7 @@ def judge_runs(runs: DataFrame, findings: Findings) -> DataFrame:
     return (
         runs.join(findings.sizes.join(faults, "run_seq", "left"), "run_seq", "full")
         .fillna({"clean_rows": 0})
-        .withColumns({"as_of": local_date(F.col("run_ts")), "verdict": verdict})
+        .withColumns({"as_of": local_date(F.col("run_ts"), time_zone), "verdict": verdict})
         .drop("fault")
     )
 

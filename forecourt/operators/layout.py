@@ -1,10 +1,28 @@
 """Noticing that the site's markup has changed in a way that extraction would not fail on."""
 
+import math
+from collections import deque
+from statistics import median
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.operators.extraction import search_progress
+from forecourt.operators.folding import collect_runs
+from forecourt.operators.skew import join_back
+from forecourt.sources.scratch import materialize
+
 LOST_CARDS = "lost_cards"
 WRONG_IDS = "wrong_ids"
+UNKNOWN_IDS = "ids_unknown_to_sound_runs"
+# Stock turns over, above all after an outage, so only this rise in unknown ids is a warning.
+UNKNOWN_IDS_RISE = 0.4
+
+_VERDICTS = """
+    run_seq bigint, signal string, risk string, affected bigint, items bigint,
+    share double, baseline double, drifted boolean
+"""
 
 
 def _signals() -> dict[str, tuple[str, Column, Column]]:
@@ -13,7 +31,10 @@ def _signals() -> dict[str, tuple[str, Column, Column]]:
     cards, photos, images = F.col("card_count"), F.col("photo_count"), F.col("image_count")
     pairs, broken = F.least(cards, photos), F.col("status") == "error"
     card_like = F.greatest(cards, "name_count", "price_count")
+    anywhere, room = F.col("page_card_count"), F.when(F.col("status") == "more", F.col("page_size"))
     return {
+        "cards_outside_the_container": (LOST_CARDS, anywhere - cards, anywhere),
+        "empty_places_on_full_pages": (LOST_CARDS, room - F.least(cards, room), room),
         "pages_without_container": (LOST_CARDS, page & ~has_container, page),
         "pages_without_cards": (LOST_CARDS, has_container & (cards == 0), has_container),
         "unreadable_pagers": (LOST_CARDS, has_container & broken, has_container),
@@ -31,31 +52,85 @@ def layout_drift(
 ) -> DataFrame:
     """Per run and signal: the share of items affected, its usual level and whether it ``drifted``.
 
-    Every run has a few faults, so a share is compared with its median over the ``lookback`` runs
-    before. It has drifted if it rose by ``min_rise`` and by ``min_sigmas`` standard errors. Faults
-    come a page at a time, so the error is that of a sample of the run's pages and not of its cards.
+    Every run has a few faults, so a share is compared with its median over the last ``lookback``
+    runs in which it had not drifted. A lasting break therefore never becomes the usual level. A
+    share has drifted if it rose by ``min_rise`` and by ``min_sigmas`` standard errors. Faults come
+    a page at a time, so the error is that of a sample of the run's pages and not of its cards.
     """
-    signals = _signals()
-    measures = [
-        F.struct(
-            F.lit(name).alias("signal"),
-            F.lit(risk).alias("risk"),
-            F.sum(affected.cast("bigint")).alias("affected"),
-            F.sum(items.cast("bigint")).alias("items"),
-        )
-        for name, (risk, affected, items) in signals.items()
+
+    def judge(runs: pa.Table) -> pa.Table:
+        """One signal's runs in order. There is a row per run, whatever the size of the stock."""
+        usual, drifted_runs, verdicts = deque(maxlen=lookback), set(), []
+        runs = runs.sort_by("run_seq")
+        for run in runs.to_pylist():
+            doubtful = sum(ids for origin, ids in run["origins"] or () if origin in drifted_runs)
+            affected = (run["affected"] or 0) + doubtful
+            share = affected / run["items"] if run["items"] else None
+            baseline, drifted = median(usual) if usual else None, False
+            if share is not None and run["signal"] == UNKNOWN_IDS:
+                drifted = share - (baseline or 0) >= UNKNOWN_IDS_RISE
+            elif share is not None and baseline is not None:
+                expected = (baseline * run["pages"] + 1) / (run["pages"] + 2)
+                error = math.sqrt(expected * (1 - expected) / run["pages"])
+                drifted = share - baseline >= max(min_rise, min_sigmas * error)
+            if drifted:
+                drifted_runs.add(run["run_seq"])
+            elif share is not None:
+                usual.append(share)
+            verdicts.append((affected, share, baseline, drifted))
+        kinds = {"affected": "int64", "share": "double", "baseline": "double", "drifted": "bool"}
+        found = dict(zip(kinds, map(pa.array, zip(*verdicts), kinds.values())))
+        given = {name: runs[name] for name in ("run_seq", "signal", "risk", "items")}
+        return pa.table(given | found)
+
+    pages = parsed.withColumn("ids", F.col("photos.id_text")).drop("cards", "photos", "pairs")
+    pages = materialize(pages)
+    measures = _page_measures(pages).unionByName(_shortfalls(pages))
+    measures = measures.unionByName(_id_origins(pages), allowMissingColumns=True)
+    sizes = pages.groupBy("run_seq").agg(F.count_if("captured").alias("pages"))
+    return measures.join(sizes, "run_seq").groupBy("signal").applyInArrow(judge, _VERDICTS)
+
+
+def _measure(signal: str, risk: str, affected: Column, items: Column) -> list[Column]:
+    return [
+        F.lit(signal).alias("signal"),
+        F.lit(risk).alias("risk"),
+        F.sum(affected.cast("bigint")).alias("affected"),
+        F.sum(items.cast("bigint")).alias("items"),
     ]
-    earlier_runs = Window.partitionBy("signal").orderBy("run_seq").rowsBetween(-lookback, -1)
-    share, baseline, pages = F.col("share"), F.col("baseline"), F.col("pages")
-    expected = (baseline * pages + 1) / (pages + 2)
-    error = F.sqrt(F.try_divide(expected * (1 - expected), pages))
-    drifted = share - baseline >= F.greatest(F.lit(min_rise), min_sigmas * error)
+
+
+def _page_measures(pages: DataFrame) -> DataFrame:
+    """The signals on single pages. A full page is as large as it usually was in any run yet."""
+    usual = F.mode(F.when(F.col("status") == "more", F.col("card_count")), True).alias("usual")
+    page_size = F.max("usual").over(Window.orderBy("run_seq")).alias("page_size")
+    sizes = pages.groupBy("run_seq").agg(usual).select("run_seq", page_size)
+    measures = [F.struct(*_measure(name, *parts)) for name, parts in _signals().items()]
+    per_run = join_back(pages, sizes, ["run_seq"]).groupBy("run_seq")
+    return per_run.agg(F.array(*measures).alias("measures")).select("run_seq", F.inline("measures"))
+
+
+def _shortfalls(pages: DataFrame) -> DataFrame:
+    """The cars that finished searches advertise but did not yield."""
+    searches = search_progress(pages, found=F.sum(F.least("card_count", "photo_count")))
+    advertised = F.greatest("advertised", "found")
+    missing = advertised - F.col("found")
+    measure = _measure("advertised_cars_missing", LOST_CARDS, missing, advertised)
+    return searches.where("finished").groupBy("run_seq").agg(*measure)
+
+
+def _id_origins(pages: DataFrame) -> DataFrame:
+    """Per run after the first: its new ids, and in ``origins`` how many each run showed first."""
+    shown = collect_runs(pages.select("run_seq", F.explode("ids").alias("id")), ["id"], "run_seq")
+    origin, ids = F.col("origin"), F.col("count")
+    origins = F.map_from_entries(F.collect_list(F.struct(origin, ids))).alias("origins")
+    measure = _measure(UNKNOWN_IDS, WRONG_IDS, F.when(origin == F.col("run_seq"), ids), ids)
     return (
-        parsed.groupBy("run_seq")
-        .agg(F.count_if("captured").alias("pages"), F.array(*measures).alias("measures"))
-        .select("run_seq", "pages", F.inline("measures"))
-        .withColumn("share", F.try_divide("affected", "items"))
-        .withColumn("baseline", F.percentile(share, 0.5).over(earlier_runs))
-        .withColumn("drifted", drifted.eqNullSafe(True))
-        .drop("pages")
+        shown.select(F.explode("shown_in").alias("run_seq"), F.get("shown_in", 0).alias("origin"))
+        .groupBy("run_seq", "origin")
+        .count()
+        .groupBy("run_seq")
+        .agg(*measure, origins)
+        .orderBy("run_seq")
+        .offset(1)
     )

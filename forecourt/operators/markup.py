@@ -8,8 +8,8 @@ nothing; filtering, pairing and typing are Spark expressions in ``extraction``.
 import re
 import sys
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator, Mapping
+from functools import lru_cache, partial
 from html import unescape
 from itertools import count
 from operator import attrgetter
@@ -45,7 +45,7 @@ _FOUND = """
         name_text: string, price_text: string, plans: array<string>, details: array<string>,
         place: int>>,
     images array<struct<src: string, alt: string, place: int>>,
-    name_count int, price_count int
+    name_count int, price_count int, page_card_count int
 """
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -70,12 +70,14 @@ _OPENS, _CLOSES, _STANDS_ALONE = range(3)
 _start = attrgetter("start")
 
 
-def _roles(name: str, classes: list[str]) -> list[str]:
+def _roles(name: str, classes: list[str], selectors: Mapping) -> list[str]:
     accepted = {"", " ".join(classes), *classes}
-    return [role for role, (tag, wanted) in SELECTORS.items() if tag == name and wanted in accepted]
+    return [role for role, (tag, wanted) in selectors.items() if tag == name and wanted in accepted]
 
 
-def _read_tag(markup: str) -> tuple[int, str, list[str], dict[str, str]]:
+def _read_tag(
+    markup: str, selectors: Mapping = SELECTORS
+) -> tuple[int, str, list[str], dict[str, str]]:
     """What a piece of markup does, its tag name, the roles it matches and its attributes."""
     found = _TAG_NAME.match(markup)
     name = sys.intern(found[2].lower()) if found and markup.endswith(">") else ""
@@ -88,7 +90,7 @@ def _read_tag(markup: str) -> tuple[int, str, list[str], dict[str, str]]:
         for key, double, single, bare in _ATTRIBUTE.findall(markup, found.end())
     }
     effect = _STANDS_ALONE if name in _VOID_TAGS or markup.endswith("/>") else _OPENS
-    return effect, name, _roles(name, attributes.get("class", "").split()), attributes
+    return effect, name, _roles(name, attributes.get("class", "").split(), selectors), attributes
 
 
 class _Element:
@@ -170,10 +172,11 @@ def scan_page(html: str | None, read_tag: Callable = _read_tag) -> dict:
         ],
         "name_count": len(page.all("name", container)),
         "price_count": len(page.all("price", container)),
+        "page_card_count": len(page.all("card", page.whole)),
     }
 
 
-def scan_markup(pages: DataFrame) -> DataFrame:
+def scan_markup(pages: DataFrame, selectors: Mapping = SELECTORS) -> DataFrame:
     """Replace each page's ``html`` with what ``scan_page`` finds in it. Works on streams too.
 
     Pages are read where they lie, so HTML is not shuffled. A task skips copies of a page it has
@@ -184,7 +187,7 @@ def scan_markup(pages: DataFrame) -> DataFrame:
     arrow_type = to_arrow_type(found_type)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, read_tag = set(), lru_cache(maxsize=4096)(_read_tag)
+        seen, read_tag = set(), lru_cache(maxsize=4096)(partial(_read_tag, selectors=selectors))
         for batch in batches:
             keys = zip(*(batch[name].to_pylist() for name in PAGE_KEY))
             fresh = {key: row for row, key in enumerate(keys) if key not in seen}

@@ -22,31 +22,27 @@ from forecourt.schemas import PLAN_COLUMNS, STATUS_COLUMNS, State
 _DAY_RANGE = 1 << 32
 
 
-def sightings_by_id(folded: DataFrame, calendar: RunCalendar) -> DataFrame:
+def sightings_by_id(snapshots: DataFrame, calendar: RunCalendar) -> DataFrame:
     """Per id: the steps it is ``shown_in``, and ``first_seen``, its first run's earliest date."""
     # Step and date share one number, whose minimum a hash aggregation can keep.
     day = F.unix_date("crawled_at").cast("bigint") + _DAY_RANGE // 2
-    rows = calendar.number(unfold_runs(folded))
+    rows = calendar.number(snapshots)
     seen = collect_runs(rows, ["id"], "step", earliest=F.col("step") * _DAY_RANGE + day)
     first_seen = F.date_from_unix_date(F.col("earliest") % _DAY_RANGE - _DAY_RANGE // 2)
     return seen.select("id", "shown_in", first_seen.alias("first_seen"))
 
 
-def _rows_of_last_step(folded: DataFrame, last: DataFrame, calendar: RunCalendar) -> DataFrame:
-    last_runs = last.select("id", calendar.run_at(F.col("last_step")).alias("last_run"))
-    return rows_shown_in(join_back(folded, last_runs, ["id"], "inner"), "last_run")
-
-
-def latest_plans(folded: DataFrame, sightings: DataFrame, calendar: RunCalendar) -> DataFrame:
-    """Each run's plan rows, without those of ids that a later run shows again."""
-    last = sightings.withColumn("last_step", F.array_max("shown_in"))
-    return parse_plans(_rows_of_last_step(folded, last, calendar)).select(*PLAN_COLUMNS, "run_seq")
+def plans_to_stage(folded: DataFrame, calendar: RunCalendar) -> DataFrame:
+    """Every plan row of each of the calendar's runs. A row that runs repeat is parsed once."""
+    return calendar.number(unfold_runs(parse_plans(folded))).select(*PLAN_COLUMNS, "run_seq")
 
 
 def last_listings_of_sold(folded: DataFrame, calendar: RunCalendar) -> DataFrame:
     """For each id that the final run lacks, its rows in the last run that showed it."""
-    last = calendar.number(unfold_runs(folded)).groupBy("id").agg(F.max("step").alias("last_step"))
-    return _rows_of_last_step(folded, last.where(F.col("last_step") < len(calendar)), calendar)
+    last = calendar.number(unfold_runs(folded)).groupBy("id").agg(F.max("step").alias("step"))
+    sold = last.where(F.col("step") < len(calendar))
+    last_runs = sold.select("id", calendar.run_at(F.col("step")).alias("last_run"))
+    return rows_shown_in(join_back(folded, last_runs, ["id"], "inner"), "last_run")
 
 
 def status_history(
@@ -113,10 +109,12 @@ def sale_events(history: DataFrame, calendar: RunCalendar) -> DataFrame:
 def apply_runs(
     state: State, staged: DataFrame, sightings: DataFrame, calendar: RunCalendar
 ) -> State:
-    """The state after all the calendar's runs, given their ``latest_plans`` and sightings."""
+    """The state after all the calendar's runs, given their staged plan rows and sightings."""
+    last_runs = sightings.select("id", calendar.run_at(F.array_max("shown_in")).alias("run_seq"))
+    latest = staged.join(last_runs, ["id", "run_seq"], "left_semi")
     return State(
-        replace_listed(state.vehicles, staged),
-        replace_listed(state.offers, staged),
+        replace_listed(state.vehicles, latest),
+        replace_listed(state.offers, latest),
         final_status(status_history(state.sale_status, sightings, calendar), calendar),
     )
 

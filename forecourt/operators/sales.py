@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import week_start
@@ -98,13 +98,18 @@ def survival_curves(tracked: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def age_band(age: Column) -> Column:
+    """The label of the band into which a number of days on sale falls."""
+    fitting = [F.when(age <= most_days, label) for label, most_days in AGE_BANDS.items()]
+    return F.coalesce(*fitting, F.lit(OLDEST_BAND))
+
+
 def stock_ageing(cars: DataFrame, branches: DataFrame, as_of: date) -> DataFrame:
     """Each region's unsold cars and their asking value by how long they have been on sale."""
     age = F.datediff(F.lit(as_of), "crawled_at")
-    fitting = [F.when(age <= most_days, label) for label, most_days in AGE_BANDS.items()]
     by_branch = (
         cars.where(~F.col("is_sold"))
-        .groupBy("area", F.coalesce(*fitting, F.lit(OLDEST_BAND)).alias("band"))
+        .groupBy("area", age_band(age).alias("band"))
         .agg(F.count("*").alias("cars"), F.sum("price").alias("stock_value"))
     )
     return (

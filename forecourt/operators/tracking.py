@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.folding import fold_runs, refold, unfold_runs
+from forecourt.operators.folding import fold_runs, unfold_runs
 from forecourt.operators.skew import join_back
 from forecourt.schemas import LISTING_COLUMNS
 
@@ -14,13 +14,17 @@ _TIE_BREAKERS = ["price", "km", "name", "pc_type", "model_year", "fuel", "area",
 
 
 def latest_listing(listings: DataFrame) -> DataFrame:
-    """Each id's row from its highest run and latest day, with its ``first_run``."""
+    """Each id's row from its highest run and latest day, with its ``first_run``.
+
+    Applied to several of its own results together, it gives the result for all their rows.
+    """
+    first_run = "first_run" if "first_run" in listings.columns else "run_seq"
     # Complemented, the highest run and day sort first, like the least of the tie-breakers.
     newest = [F.bitwise_not("run_seq"), F.bitwise_not(F.unix_date("crawled_at"))]
     ranked = F.struct(*newest, *_TIE_BREAKERS, "crawled_at", "run_seq")
     return (
         listings.groupBy("id")
-        .agg(F.min(ranked).alias("latest"), F.min("run_seq").alias("first_run"))
+        .agg(F.min(ranked).alias("latest"), F.min(first_run).alias("first_run"))
         .select("id", "latest.*", "first_run")
         .select(*LISTING_COLUMNS, "run_seq", "first_run")
     )
@@ -31,11 +35,6 @@ def price_runs(listings: DataFrame) -> DataFrame:
     return fold_runs(listings.select(*CAR, "price", "run_seq").dropna())
 
 
-def extend_price_runs(known: DataFrame, fresh: DataFrame) -> DataFrame:
-    """All the ``price_runs``, known or fresh, of the cars that have fresh ones."""
-    return refold(known.join(fresh.select(*CAR), CAR, "left_semi").unionByName(fresh))
-
-
 def price_drops(prices: DataFrame, min_percent: int) -> DataFrame:
     """The runs in which a car's lowest price fell by ``min_percent`` since it was last shown.
 

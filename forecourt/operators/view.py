@@ -37,15 +37,25 @@ def state_rows(state: State) -> DataFrame:
     return joined.select(*OFFER_KEY, *VEHICLE_ATTRIBUTES, *OFFER_PRICES, *STATUS_COLUMNS[1:])
 
 
-def display_rows(state: State) -> DataFrame:
-    """The distinct listings that the dashboard shows. Plans at one price collapse into one row."""
+def display_rows(state: State, tracked: DataFrame | None = None) -> DataFrame:
+    """The distinct listings that the dashboard shows. Plans at one price collapse into one row.
+
+    A caller that already has the ``tracked_vehicles`` passes those too, to save the join.
+    """
+    tracked = tracked_vehicles(state) if tracked is None else tracked
     prices = state.offers.select("id", "price").distinct()
-    return tracked_vehicles(state).join(prices, "id").select(*DISPLAY_COLUMNS, "is_sold").distinct()
+    return tracked.join(prices, "id").select(*DISPLAY_COLUMNS, "is_sold").distinct()
 
 
-def listing_view(state: State) -> DataFrame:
+def listing_view(state: State, tracked: DataFrame | None = None) -> DataFrame:
     """``display_rows`` with ``brand`` and ``model``."""
-    return with_brand_model(display_rows(state))
+    return with_brand_model(display_rows(state, tracked))
+
+
+def described_status(state: State) -> DataFrame:
+    """Every status row, with its attributes where it ``has_vehicle``."""
+    vehicles = state.vehicles.withColumn("has_vehicle", F.lit(True))
+    return state.sale_status.join(vehicles, "id", "left")
 
 
 def tracked_vehicles(state: State) -> DataFrame:

@@ -7,33 +7,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators import catalog, kpis, regions, view
-from forecourt.schemas import State
+from forecourt.operators import catalog, regions, view
+from forecourt.plans.publishing import Pages, region_map
 from forecourt.settings import DEFAULT_BRAND, DEFAULT_MODEL, DEFAULT_REPORT_DATE
-from forecourt.sources.geography import read_branches, read_map_regions
-from forecourt.sources.scratch import Scratch, fresh_folder
+from forecourt.sources.scratch import Scratch
 from forecourt.sources.state import read_state
-from forecourt.sources.versioned import VersionedTables
-
-
-def _publish(output_dir: str | None, figures: DataFrame, **others: DataFrame) -> DataFrame:
-    spark = figures.sparkSession
-    page = VersionedTables(spark, output_dir or fresh_folder(spark, "dashboard"))
-    return page.read("figures", page.replace(figures=figures, **others))
-
-
-def _retrievable_by(rows: DataFrame, column: str) -> DataFrame:
-    """Cluster rows so that Parquet's statistics let a filter on ``column`` skip the rest.
-
-    Free text makes poor folder names, and Spark splits a popular value over several files.
-    """
-    return rows.hint("rebalance", column).sortWithinPartitions(column)
-
-
-def _region_map(spark: SparkSession, data_dir: str, state: State) -> DataFrame:
-    by_branch = regions.branch_stock(view.tracked_vehicles(state))
-    by_region = regions.region_stock(by_branch, read_branches(spark, data_dir))
-    return regions.region_points(by_region, read_map_regions(spark, data_dir))
 
 
 def market_overview(
@@ -47,15 +25,9 @@ def market_overview(
 
     Returns the figures: stock, total, daily and weekly sales, and their four rates.
     """
-    state = read_state(spark, data_dir, state_dir)
-    listings = view.listing_view(state)
-    return _publish(
-        output_dir,
-        figures=kpis.kpi_rates(kpis.kpi_summary(state.vehicles, state.sale_status, as_of)),
-        top_brands=catalog.top_brands(listings),
-        regions=_region_map(spark, data_dir, state),
-        available=catalog.available_listings(listings).select(*view.DISPLAY_COLUMNS),
-    )
+    with Scratch(spark) as scratch:
+        pages = Pages(read_state(spark, data_dir, state_dir), scratch)
+        return pages.main(output_dir, data_dir, as_of)["figures"]
 
 
 def brand_pages(
@@ -66,13 +38,7 @@ def brand_pages(
     Returns the figures: sales, stock, and the stock's mean price and mileage.
     """
     with Scratch(spark) as scratch:
-        listings = scratch.table(view.listing_view(read_state(spark, data_dir, state_dir)))
-        return _publish(
-            output_dir,
-            figures=catalog.brand_summary(listings),
-            top_models=catalog.top_models(listings),
-            available=_retrievable_by(catalog.available_listings(listings), "brand"),
-        )
+        return Pages(read_state(spark, data_dir, state_dir), scratch).brands(output_dir)["figures"]
 
 
 def model_pages(
@@ -83,66 +49,78 @@ def model_pages(
     Returns the figures: sales, stock, and the sold cars' mean price and mileage.
     """
     with Scratch(spark) as scratch:
-        listings = scratch.table(view.listing_view(read_state(spark, data_dir, state_dir)))
-        return _publish(
-            output_dir,
-            figures=catalog.model_pages(listings),
-            points=catalog.price_mileage_points(listings),
-            available=_retrievable_by(catalog.available_listings(listings), "model"),
-        )
+        return Pages(read_state(spark, data_dir, state_dir), scratch).models(output_dir)["figures"]
 
 
-def listing_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_view(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The sold and unsold cars as the dashboard shows them, with brand and model."""
-    return view.listing_view(read_state(spark, data_dir))
+    return view.listing_view(read_state(spark, data_dir, state_dir))
 
 
 def available_listings(
-    spark: SparkSession, data_dir: str, brand: str = DEFAULT_BRAND, model: str = DEFAULT_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    brand: str = DEFAULT_BRAND,
+    model: str = DEFAULT_MODEL,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """The cars on sale: all of them, those of ``brand`` and those of ``model``."""
-    return catalog.available_by_scope(listing_view(spark, data_dir), brand, model)
+    return catalog.available_by_scope(listing_view(spark, data_dir, state_dir), brand, model)
 
 
-def brand_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_options(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The choices in the brand selector: every brand with a sale."""
-    return catalog.brand_options(listing_view(spark, data_dir))
+    return catalog.brand_options(listing_view(spark, data_dir, state_dir))
 
 
-def model_options(spark: SparkSession, data_dir: str, brand: str | None = None) -> DataFrame:
+def model_options(
+    spark: SparkSession, data_dir: str, brand: str | None = None, state_dir: str | None = None
+) -> DataFrame:
     """The choices in the model selector: the models that each brand, or ``brand``, has sold."""
-    return catalog.model_options(listing_view(spark, data_dir), brand)
+    return catalog.model_options(listing_view(spark, data_dir, state_dir), brand)
 
 
-def branch_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def branch_stock(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The number of cars on sale at each selling branch."""
-    return regions.branch_stock(view.tracked_vehicles(read_state(spark, data_dir)))
+    return regions.branch_stock(view.tracked_vehicles(read_state(spark, data_dir, state_dir)))
 
 
-def region_stock_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_stock_map(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The number of cars on sale in each map region, with its coordinates."""
-    return _region_map(spark, data_dir, read_state(spark, data_dir))
+    return region_map(view.tracked_vehicles(read_state(spark, data_dir, state_dir)), data_dir)
 
 
-def top_brands(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_brands(
+    spark: SparkSession, data_dir: str, k: int = 10, state_dir: str | None = None
+) -> DataFrame:
     """The brands with the most sales."""
-    return catalog.top_brands(listing_view(spark, data_dir), k)
+    return catalog.top_brands(listing_view(spark, data_dir, state_dir), k)
 
 
 def top_models_per_brand(
-    spark: SparkSession, data_dir: str, brand: str | None = None, k: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    brand: str | None = None,
+    k: int = 10,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Each brand's best-selling models and their shares of its pie chart."""
-    return catalog.top_models(listing_view(spark, data_dir), brand, k)
+    return catalog.top_models(listing_view(spark, data_dir, state_dir), brand, k)
 
 
-def listings_with_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def listings_with_group_counts(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Every listing with the size of its brand and of its model, sold and unsold counted apart."""
-    return catalog.with_group_counts(listing_view(spark, data_dir))
+    return catalog.with_group_counts(listing_view(spark, data_dir, state_dir))
 
 
 def price_mileage_points(
-    spark: SparkSession, data_dir: str, brand: str | None = None, model: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    brand: str | None = None,
+    model: str | None = None,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """The points of every selectable model's price-against-mileage chart."""
-    return catalog.price_mileage_points(listing_view(spark, data_dir), brand, model)
+    return catalog.price_mileage_points(listing_view(spark, data_dir, state_dir), brand, model)

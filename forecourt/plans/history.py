@@ -6,11 +6,13 @@ run is passed over and never counts as an absence.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators import closing, estimates, history
+from forecourt.operators import closing, confirmation, estimates, history
 from forecourt.operators.cleaning import drop_nulls
 from forecourt.operators.run_calendar import RunCalendar
+from forecourt.operators.view import tracked_vehicles
 from forecourt.sources.geography import read_branches, read_map_regions
 from forecourt.sources.scratch import fresh_folder
+from forecourt.sources.state import read_opening_state
 from forecourt.sources.tables import read_table
 from forecourt.sources.versioned import VersionedTables
 
@@ -31,6 +33,15 @@ def listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.listing_spells(*_history(spark, data_dir))
 
 
+def confirmed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per day and brand, less those explained by a missed crawl or a relisting under any id.
+
+    Covers the opening state and the snapshots that follow it.
+    """
+    tracked = tracked_vehicles(read_opening_state(spark, data_dir))
+    return confirmation.confirmed_sales(tracked, *_history(spark, data_dir))
+
+
 def vehicle_versions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -187,3 +187,53 @@ links AS (
 )
 SELECT *, 100 * product(link) OVER (PARTITION BY brand ORDER BY day) AS price_index FROM links
 """
+
+CONFIRMED_SALES_SQL = f"""
+WITH {_COUNTED},
+described AS (
+    SELECT id, step, spell, min({{name: c.name, model_year: model_year, fuel: fuel, km: km}}) AS car
+    FROM counted c JOIN seen USING (id, step) GROUP BY id, step, spell
+),
+shown AS (
+    SELECT id, min(step) AS step, max(step) + 1 AS until, arg_min(car, step) AS first_car,
+        arg_max(car, step) AS last_car
+    FROM described GROUP BY id, spell
+),
+opening AS (
+    SELECT *, {{name: name, model_year: model_year, fuel: fuel, km: km}} AS car
+    FROM vehicles JOIN sale_status USING (id)
+),
+spells AS (
+    SELECT coalesce(o.id, s.id) AS id, if(o.id IS NULL, s.step, 0) AS step,
+        coalesce(o.car, first_car) AS first_car, coalesce(last_car, o.car) AS last_car,
+        coalesce(o.crawled_at, began.day) AS listed_on, if(o.is_sold, o.sold_at, ended.day) AS day
+    FROM opening o
+    FULL JOIN shown s ON s.id = o.id AND s.step = if(o.is_sold, 0, 1)
+    LEFT JOIN runs began ON began.step = s.step
+    LEFT JOIN runs ended ON ended.step = coalesce(s.until, 1)
+),
+starts AS (SELECT id, listed_on, unnest(first_car) FROM spells),
+sales AS (
+    SELECT id, day, unnest(last_car), lead(first_car) OVER (PARTITION BY id ORDER BY step) AS later
+    FROM spells
+),
+kinds AS (
+    SELECT day, coalesce({BRAND}, '') AS brand,
+        CASE
+            WHEN later.name = name AND later.model_year = model_year AND later.fuel = fuel
+                THEN 'returned'
+            WHEN name <> '' AND EXISTS (
+                FROM starts n
+                WHERE n.name = s.name AND n.model_year = s.model_year AND n.fuel = s.fuel
+                    AND n.id <> s.id AND n.listed_on - s.day BETWEEN 0 AND 14
+                    AND n.km::BIGINT - s.km BETWEEN 0 AND 500
+            ) THEN 'renumbered'
+            ELSE 'confirmed'
+        END AS kind
+    FROM sales s WHERE day IS NOT NULL
+)
+SELECT day, brand, count(*) AS reported, count(*) FILTER (kind = 'returned') AS returned,
+    count(*) FILTER (kind = 'renumbered') AS renumbered,
+    count(*) FILTER (kind = 'confirmed') AS confirmed
+FROM kinds GROUP BY day, brand
+"""

@@ -6,13 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators import cleaning, gate, replay
+from forecourt.operators import cleaning, extraction, gate, replay
 from forecourt.operators.folding import fold_runs, unfold_runs
 from forecourt.operators.run_calendar import Run, RunCalendar, fetch_runs
-from forecourt.schemas import LEDGER
+from forecourt.schemas import LEDGER, TABLES
 from forecourt.session import run_together
-from forecourt.sources.archive import read_archived_runs, write_archive
-from forecourt.sources.scratch import Scratch
+from forecourt.settings import TIME_ZONE
+from forecourt.sources.archive import read_archived_runs, superseded_runs, write_archive
+from forecourt.sources.scratch import Scratch, fresh_folder
 from forecourt.sources.state import StateStore
 from forecourt.sources.tables import empty_table, read_table, write_by_run
 from forecourt.sources.versioned import KeyedTable, Version
@@ -21,13 +22,16 @@ from forecourt.sources.versioned import KeyedTable, Version
 def read_snapshots(
     spark: SparkSession, data_dir: str, archive_dir: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The raw listings, or those in an archive, and their runs with the incomplete ones refused."""
+    """The raw listings, or those in an archive, and their runs with the incomplete ones refused.
+
+    An archive holds one run per hour, and the others of that hour are refused as superseded.
+    """
     manifests = read_table(spark, data_dir, "crawl_runs")
-    if archive_dir:
-        listings = read_archived_runs(spark, archive_dir, manifests.where("complete"))
-    else:
-        listings = read_table(spark, data_dir, "listings")
-    return listings, gate.refuse_incomplete(manifests)
+    runs, complete = gate.refuse_incomplete(manifests), manifests.where("complete")
+    if not archive_dir:
+        return read_table(spark, data_dir, "listings"), runs
+    runs = gate.refuse(runs, superseded_runs(complete), gate.SUPERSEDED)
+    return read_archived_runs(spark, archive_dir, complete), runs
 
 
 def accepted_history(
@@ -66,6 +70,25 @@ class Loader:
     report_dir: str
     archive_dir: str | None = None
     keep_ledger: bool = False
+    time_zone: str = TIME_ZONE
+
+    @classmethod
+    def at(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        state_dir: str | None,
+        archive_dir: str | None,
+        report_dir: str | None,
+        **options: bool | str,
+    ) -> "Loader":
+        """A loader with its opening state in ``data_dir``; a missing location is a new folder."""
+        return cls(
+            StateStore(spark, state_dir or fresh_folder(spark, "state"), data_dir),
+            report_dir or fresh_folder(spark, "reports"),
+            archive_dir or fresh_folder(spark, "archive"),
+            **options,
+        )
 
     @property
     def run_reports(self) -> KeyedTable:
@@ -84,25 +107,88 @@ class Loader:
 
         ``runs`` has a row per manifest with ``run_seq``, ``run_ts`` and any known ``refusal``.
         """
-        spark, base = self.store.spark, self.store.latest()
-        listings, runs = after_last_run(listings, base), after_last_run(runs, base)
+        base = self.store.latest()
+        records = self.store.records_at(base)
+        self._apply(after_last_run(listings, base), after_last_run(runs, base), base, base, records)
+
+    def load_pages(
+        self,
+        pages: DataFrame,
+        manifests: DataFrame,
+        site: extraction.Site,
+        refuse_mispaired: bool = False,
+    ) -> None:
+        """``load`` the listings on captured pages, with ``bad_cards`` among the reports.
+
+        With ``refuse_mispaired``, a run in which a card got another car's id is refused too, and
+        those cards go to ``mispaired_cards``.
+        """
+        parsed = extraction.parse_pages(after_last_run(pages, self.store.latest()), site)
+        with Scratch(self.store.spark) as scratch:
+            parsed = scratch.table(parsed if refuse_mispaired else parsed.drop("cards", "photos"))
+            write_by_run(extraction.rejected_cards(parsed), f"{self.report_dir}/bad_cards", parsed)
+            runs = gate.refuse_broken_crawls(extraction.audit_runs(parsed), manifests)
+            if refuse_mispaired:
+                shifted = extraction.mispaired_cards(parsed)
+                shifted = write_by_run(shifted, f"{self.report_dir}/mispaired_cards", parsed)
+                runs = gate.refuse(runs, shifted, gate.MISPAIRED)
+            listings = extraction.extract_listings(parsed, site)
+            self.load(listings.select(*TABLES["listings"].names), runs)
+
+    def rebuild(
+        self, listings: DataFrame, runs: DataFrame, retracting: DataFrame | None = None
+    ) -> None:
+        """Merge the safe runs into the opening state, and publish that as the next version.
+
+        Runs in ``retracting`` are recorded as ``retracted``. Neither this nor any later load or
+        rebuild merges those.
+        """
+        latest = self.store.latest()
+        records = self.store.records_at(latest)
+        if "ledger" in records:
+            records["ledger"] = records["ledger"].limit(0)
+        if retracting is not None:
+            earlier = records.get("retracted", retracting).select("run_seq")
+            records["retracted"] = earlier.union(retracting.select("run_seq")).distinct()
+        if not self._apply(listings, runs, None, latest, records):
+            opening = self.store.state_at(None)._asdict()
+            self.store.publish(self.store.draft(opening | records, latest))
+
+    def _apply(
+        self,
+        listings: DataFrame,
+        runs: DataFrame,
+        base: Version | None,
+        latest: Version | None,
+        records: dict[str, DataFrame],
+    ) -> bool:
+        """Merge into ``base`` and publish after ``latest``. False if no run could be merged."""
+        spark = self.store.spark
+        if "retracted" in records:
+            runs = gate.refuse(runs, records["retracted"], gate.RETRACTED)
         with Scratch(spark) as scratch:
             distinct = scratch.table(fold_runs(listings))
             clean = cleaning.drop_nulls(distinct)
             findings = self._inspect(clean, cleaning.quality_report(listings, distinct), scratch)
-            report = scratch.table(gate.judge_runs(runs, findings))
+            report = scratch.table(gate.judge_runs(runs, findings, self.time_zone))
             judged = fetch_runs(report.select("run_seq", "as_of", "verdict"))
             if not judged:
-                return
+                return False
             accepted = [Run(r.run_seq, r.as_of) for r in judged if r.verdict == gate.ACCEPTED]
+
+            def write_draft() -> Version | None:
+                if not accepted:
+                    return None
+                tables = self._merge(base, records, clean, RunCalendar(accepted), scratch)
+                return self.store.draft(tables, latest, accepted[-1].run_seq)
+
             draft, *_ = run_together(
                 spark,
-                partial(self._merge, base, clean, RunCalendar(accepted), scratch),
+                write_draft,
                 partial(self._archive, clean, report),
                 partial(self._record, report, findings),
             )
-            if draft:
-                self.store.publish(draft)
+            return bool(draft and self.store.publish(draft))
 
     @staticmethod
     def _inspect(clean: DataFrame, quality: DataFrame, scratch: Scratch) -> gate.Findings:
@@ -112,32 +198,36 @@ class Loader:
         return gate.Findings(*scratch.tables(sizes, bad_plans, conflicts))
 
     def _merge(
-        self, base: Version | None, clean: DataFrame, calendar: RunCalendar, scratch: Scratch
-    ) -> Version | None:
-        """Stage the accepted runs' plan rows by run, and write the next state as a draft.
+        self,
+        base: Version | None,
+        records: dict[str, DataFrame],
+        clean: DataFrame,
+        calendar: RunCalendar,
+        scratch: Scratch,
+    ) -> dict[str, DataFrame]:
+        """Stage every plan row of the accepted runs by run, and derive the next tables from those.
 
         Staging is in this load's own scratch folder, so it is cleared after the merge and nothing
         that a failed load left there can reach a later one.
         """
-        if not calendar:
-            return None
         state = self.store.state_at(base)
-        sightings = scratch.table(replay.sightings_by_id(clean, calendar))
-        staged = write_by_run(replay.latest_plans(clean, sightings, calendar), scratch.new_path())
-        tables = replay.apply_runs(state, staged, sightings, calendar)._asdict()
-        if self.keep_ledger or (base and "ledger" in base.schemas):
+        staged = write_by_run(replay.plans_to_stage(clean, calendar), scratch.new_path())
+        sightings = scratch.table(replay.sightings_by_id(staged, calendar))
+        tables = records | replay.apply_runs(state, staged, sightings, calendar)._asdict()
+        if self.keep_ledger or "ledger" in records:
             entries = replay.load_ledger(state, clean, sightings, calendar)
-            tables["ledger"] = self.ledger().unionByName(entries)
-        return self.store.draft(tables, base, calendar.runs[-1].run_seq)
+            earlier = records.get("ledger", empty_table(self.store.spark, LEDGER))
+            tables["ledger"] = earlier.unionByName(entries)
+        return tables
 
     def _archive(self, clean: DataFrame, report: DataFrame) -> None:
         """Archive every whole snapshot, also one that is refused for its plans or keys."""
         if self.archive_dir:
             whole = report.where(F.col("verdict").isin(gate.ACCEPTED, gate.BAD_PLAN, gate.CONFLICT))
-            write_archive(unfold_runs(clean), whole, self.archive_dir)
+            write_archive(unfold_runs(clean), whole, self.archive_dir, self.time_zone)
 
     def _record(self, report: DataFrame, findings: gate.Findings) -> None:
         """Keep the verdicts, and quarantine the rows behind the refusals."""
         self.run_reports.upsert(report.drop("refusal"))
-        write_by_run(findings.bad_plans, f"{self.report_dir}/bad_plans")
-        write_by_run(findings.conflicts, f"{self.report_dir}/conflicts")
+        write_by_run(findings.bad_plans, f"{self.report_dir}/bad_plans", report)
+        write_by_run(findings.conflicts, f"{self.report_dir}/conflicts", report)

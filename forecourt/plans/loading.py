@@ -7,13 +7,14 @@ not given is a new folder in the shared scratch folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators import catalog, extraction, gate, replay
+from forecourt.operators import catalog, extraction, replay
+from forecourt.operators.folding import unfold_runs
 from forecourt.operators.view import DISPLAY_COLUMNS, state_rows, with_brand_model
-from forecourt.plans.loader import Loader, accepted_history, after_last_run, read_snapshots
-from forecourt.schemas import TABLES
+from forecourt.plans.loader import Loader, accepted_history, read_snapshots
+from forecourt.settings import DETAIL_URL, TIME_ZONE
 from forecourt.sources.scratch import Scratch, fresh_folder, materialize
 from forecourt.sources.state import StateStore, read_opening_state
-from forecourt.sources.tables import read_pages, read_table, write_by_run
+from forecourt.sources.tables import read_table
 
 
 def ingest_pages_to_state(
@@ -22,6 +23,9 @@ def ingest_pages_to_state(
     state_dir: str | None = None,
     archive_dir: str | None = None,
     report_dir: str | None = None,
+    detail_url: str = DETAIL_URL,
+    time_zone: str = TIME_ZONE,
+    selectors: str | None = None,
 ) -> DataFrame:
     """Turn each new run's captured pages into listings and merge the safe runs into the state.
 
@@ -29,20 +33,9 @@ def ingest_pages_to_state(
     reasons; a count that differs from the advertised one is only reported. Unreadable cards go to
     ``bad_cards`` in ``report_dir``. Returns the final state, one row per id and plan.
     """
-    loader = Loader(
-        StateStore(spark, state_dir or fresh_folder(spark, "state"), data_dir),
-        report_dir or fresh_folder(spark, "reports"),
-        archive_dir or fresh_folder(spark, "archive"),
-    )
-    pages = after_last_run(read_pages(spark, data_dir), loader.store.latest())
-    manifests = read_table(spark, data_dir, "crawl_runs").select("run_seq", "run_ts")
-    refusal = F.when(~F.col("complete"), gate.INCOMPLETE).when(F.col("rejected") > 0, gate.BAD_CARD)
-    with Scratch(spark) as scratch:
-        parsed = scratch.table(extraction.parse_pages(pages).drop("cards", "photos"))
-        write_by_run(extraction.rejected_cards(parsed), f"{loader.report_dir}/bad_cards")
-        audit = extraction.audit_runs(parsed).withColumn("refusal", refusal)
-        listings = extraction.extract_listings(parsed).select(*TABLES["listings"].names)
-        loader.load(listings, audit.join(manifests, "run_seq", "left"))
+    loader = Loader.at(spark, data_dir, state_dir, archive_dir, report_dir, time_zone=time_zone)
+    pages, runs = (read_table(spark, data_dir, name) for name in ("result_pages", "crawl_runs"))
+    loader.load_pages(pages, runs, extraction.Site(detail_url, time_zone, selectors))
     return state_rows(loader.store.current())
 
 
@@ -59,12 +52,7 @@ def load_snapshots(
     Runs that the state already includes are skipped. Returns the final state, one row per id and
     plan.
     """
-    loader = Loader(
-        StateStore(spark, state_dir or fresh_folder(spark, "state"), data_dir),
-        report_dir or fresh_folder(spark, "reports"),
-        archive_dir or fresh_folder(spark, "archive"),
-        keep_ledger,
-    )
+    loader = Loader.at(spark, data_dir, state_dir, archive_dir, report_dir, keep_ledger=keep_ledger)
     loader.load(*read_snapshots(spark, data_dir))
     return state_rows(loader.store.current())
 
@@ -76,14 +64,15 @@ def rebuild_state_from_archive(
     archive_dir: str | None = None,
     report_dir: str | None = None,
 ) -> DataFrame:
-    """Build the state in a new ``state_dir`` from the snapshot history alone.
+    """Build the state from the snapshot history alone, as the next version in ``state_dir``.
 
-    The history is the listings table or, given an ``archive_dir``, the CSV archive, which holds one
-    run per hour. Returns what loading it run by run into empty tables would give.
+    The history is the listings table or, given an ``archive_dir``, the CSV archive. That holds one
+    run per hour, so the others are reported as superseded and what only they showed is lost.
+    Returns what loading the history run by run into empty tables would give.
     """
     listings, runs = read_snapshots(spark, data_dir, archive_dir)
     store = StateStore(spark, state_dir or fresh_folder(spark, "state"))
-    Loader(store, report_dir or fresh_folder(spark, "reports")).load(listings, runs)
+    Loader(store, report_dir or fresh_folder(spark, "reports")).rebuild(listings, runs)
     return state_rows(store.current())
 
 
@@ -101,6 +90,6 @@ def overview_after_each_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline counts as they stood after each accepted run, from the opening state on."""
     with Scratch(spark) as scratch:
         folded, calendar = accepted_history(*read_snapshots(spark, data_dir), scratch)
-        sightings = replay.sightings_by_id(folded, calendar)
+        sightings = replay.sightings_by_id(unfold_runs(folded), calendar)
         opening = read_opening_state(spark, data_dir)
         return materialize(replay.counts_after_each_run(opening, sightings, calendar))

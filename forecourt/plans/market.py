@@ -11,99 +11,129 @@ from forecourt.sources.geography import read_branches
 from forecourt.sources.state import read_state
 
 
-def _tracked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tracked_vehicles(read_state(spark, data_dir))
+def _tracked(spark: SparkSession, data_dir: str, state_dir: str | None) -> DataFrame:
+    return tracked_vehicles(read_state(spark, data_dir, state_dir))
 
 
-def _cars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return priced_cars(read_state(spark, data_dir))
+def _cars(spark: SparkSession, data_dir: str, state_dir: str | None) -> DataFrame:
+    return priced_cars(read_state(spark, data_dir, state_dir))
 
 
 def daily_sales_trend(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_REPORT_DATE,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """New listings and sales per day, with the day-over-day change and a seven-day mean."""
-    return sales.daily_trend(read_state(spark, data_dir).sale_status, as_of)
+    return sales.daily_trend(read_state(spark, data_dir, state_dir).sale_status, as_of)
 
 
-def weekly_brand_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_brand_sales(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """Each brand's weekly sales, with market share, rank and week-over-week change."""
-    return sales.weekly_brand_sales(_tracked(spark, data_dir))
+    return sales.weekly_brand_sales(_tracked(spark, data_dir, state_dir))
 
 
-def days_to_sell(spark: SparkSession, data_dir: str) -> DataFrame:
+def days_to_sell(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """How long each model takes to sell: the mean, median and 90th percentile in days."""
-    return sales.days_to_sell(_tracked(spark, data_dir))
+    return sales.days_to_sell(_tracked(spark, data_dir, state_dir))
 
 
 def time_on_market_survival(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_REPORT_DATE,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Per brand, the share of cars still unsold after each number of days."""
-    return sales.survival_curves(_tracked(spark, data_dir), as_of)
+    return sales.survival_curves(_tracked(spark, data_dir, state_dir), as_of)
 
 
 def stock_ageing(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_REPORT_DATE,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """How much of each region's stock has been on sale for how long."""
-    return sales.stock_ageing(_cars(spark, data_dir), read_branches(spark, data_dir), as_of)
+    cars = _cars(spark, data_dir, state_dir)
+    return sales.stock_ageing(cars, read_branches(spark, data_dir), as_of)
 
 
 def sell_through_cube(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_REPORT_DATE,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Stock, four-week sales and days of supply by region, brand and fuel, with all subtotals."""
-    return sales.sell_through_cube(_tracked(spark, data_dir), read_branches(spark, data_dir), as_of)
+    tracked = _tracked(spark, data_dir, state_dir)
+    return sales.sell_through_cube(tracked, read_branches(spark, data_dir), as_of)
 
 
-def depreciation_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def depreciation_curves(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """How the last asking price of each model's sold cars falls with model year."""
-    return pricing.depreciation_curves(_cars(spark, data_dir))
+    return pricing.depreciation_curves(_cars(spark, data_dir, state_dir))
 
 
-def payment_plan_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_plan_mix(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Which payment plans each brand's cars offer, what they cost and which is cheapest."""
-    state = read_state(spark, data_dir)
+    state = read_state(spark, data_dir, state_dir)
     return pricing.payment_plan_mix(tracked_vehicles(state), state.offers)
 
 
-def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_outliers(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Every unsold car's price rated against its peers, to flag bargains and typing errors."""
-    return pricing.price_outliers(_cars(spark, data_dir))
+    return pricing.price_outliers(_cars(spark, data_dir, state_dir))
 
 
-def comparable_sales(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def comparable_sales(
+    spark: SparkSession, data_dir: str, k: int = 5, state_dir: str | None = None
+) -> DataFrame:
     """For every car on sale, the sold cars of its model and year that are nearest in mileage."""
-    return comparables.comparable_sales(_cars(spark, data_dir), k)
+    return comparables.comparable_sales(_cars(spark, data_dir, state_dir), k)
 
 
-def best_value_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_value_frontier(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """The cars on sale that no other of their model beats on both price and mileage."""
-    return pricing.best_value_frontier(_cars(spark, data_dir))
+    return pricing.best_value_frontier(_cars(spark, data_dir, state_dir))
 
 
-def price_mileage_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_mileage_fit(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """The trend line of each model's price-against-mileage chart, for sold and unsold cars."""
-    return pricing.price_mileage_fit(_cars(spark, data_dir))
+    return pricing.price_mileage_fit(_cars(spark, data_dir, state_dir))
 
 
-def scatter_sample(spark: SparkSession, data_dir: str, size: int = 50) -> DataFrame:
+def scatter_sample(
+    spark: SparkSession, data_dir: str, size: int = 50, state_dir: str | None = None
+) -> DataFrame:
     """Each price-against-mileage chart thinned to a uniform sample of sold and of unsold cars."""
-    return pricing.scatter_sample(_cars(spark, data_dir), size)
+    return pricing.scatter_sample(_cars(spark, data_dir, state_dir), size)
 
 
-def same_car_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def same_car_chains(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The ids that are probably one car listed again and again, and so counted as several sales."""
-    return chains.same_car_chains(_tracked(spark, data_dir))
+    return chains.same_car_chains(_tracked(spark, data_dir, state_dir))
 
 
-def unify_model_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def unify_model_names(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """A canonical brand and model for each free-text name, across trims, prefixes and spellings."""
-    return names.unify_names(read_state(spark, data_dir).vehicles)
+    return names.unify_names(read_state(spark, data_dir, state_dir).vehicles)
 
 
-def top_unified_models(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_unified_models(
+    spark: SparkSession, data_dir: str, k: int = 10, state_dir: str | None = None
+) -> DataFrame:
     """Each brand's best-selling models, counting all trims and spellings of one together."""
-    state = read_state(spark, data_dir)
+    state = read_state(spark, data_dir, state_dir)
     return names.top_unified_models(tracked_vehicles(state), names.unify_names(state.vehicles), k)

@@ -52,28 +52,33 @@ def merge_staged_snapshot(
         if accepted:
             base = store.latest()
             merged = merge.apply_snapshot(store.state_at(base), staged, as_of)
-            store.publish(store.draft(merged._asdict(), base, base and base.progress))
+            tables = merged._asdict() | store.records_at(base)
+            store.publish(store.draft(tables, base, base and base.progress))
     return state_rows(store.current())
 
 
-def upsert_vehicles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_vehicles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, state_dir: str | None = None
+) -> DataFrame:
     """Publish the next ``vehicles`` table: staged ids are inserted or overwritten, others stay."""
     staged = read_table(spark, data_dir, "staged_plans")
     accepted, report = _judge(staged, gate.key_conflicts(staged, "vehicles"))
-    stored = read_state(spark, data_dir).vehicles
+    stored = read_state(spark, data_dir, state_dir).vehicles
     vehicles = merge.upsert_vehicles(stored, staged.where(F.lit(accepted)))
     output = _output(spark, output_dir)
     return output.read("vehicles", output.replace(vehicles=vehicles, **report))
 
 
-def merge_offers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_offers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, state_dir: str | None = None
+) -> DataFrame:
     """Publish the next ``offers`` table and the ``deleted`` plans that listed cars have withdrawn.
 
     Returns both, each row with its ``action``.
     """
     staged = read_table(spark, data_dir, "staged_plans")
     accepted, report = _judge(staged, gate.key_conflicts(staged, "offers"))
-    stored, staged = read_state(spark, data_dir).offers, staged.where(F.lit(accepted))
+    stored, staged = read_state(spark, data_dir, state_dir).offers, staged.where(F.lit(accepted))
     output = _output(spark, output_dir)
     version = output.replace(
         offers=merge.upsert_offers(merge.prune_offers(stored, staged), staged),
@@ -88,11 +93,12 @@ def update_sale_status(
     data_dir: str,
     as_of: date = DEFAULT_MERGE_DATE,
     output_dir: str | None = None,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Publish the next ``sale_status`` table: new ids, vanished ids sold, returned ids relisted."""
     staged = read_table(spark, data_dir, "staged_plans")
     accepted, report = _judge(staged, conflicts=None)
-    stored = read_state(spark, data_dir).sale_status
+    stored = read_state(spark, data_dir, state_dir).sale_status
     on_sale = staged if accepted else stored.where(~F.col("is_sold"))
     sale_status = merge.update_status(stored, on_sale, as_of)
     output = _output(spark, output_dir)

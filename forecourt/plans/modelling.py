@@ -10,20 +10,25 @@ from forecourt.settings import DEFAULT_REPORT_DATE
 from forecourt.sources.state import read_state
 
 
-def _cars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return priced_cars(read_state(spark, data_dir))
+def _cars(spark: SparkSession, data_dir: str, state_dir: str | None) -> DataFrame:
+    return priced_cars(read_state(spark, data_dir, state_dir))
 
 
-def branch_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def branch_price_effects(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None
+) -> DataFrame:
     """How much dearer or cheaper each branch is for the same model and year."""
-    return branch_effects.branch_price_effects(_cars(spark, data_dir))
+    return branch_effects.branch_price_effects(_cars(spark, data_dir, state_dir))
 
 
 def fair_price_estimates(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_REPORT_DATE,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """A fair price for every car on sale, learned from the cars that sold."""
-    return fair_price.fair_prices(_cars(spark, data_dir), as_of)
+    return fair_price.fair_prices(_cars(spark, data_dir, state_dir), as_of)
 
 
 def quick_sale_probability(
@@ -31,24 +36,32 @@ def quick_sale_probability(
     data_dir: str,
     as_of: date = DEFAULT_REPORT_DATE,
     learn_before: date | None = None,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """The chance of selling within two weeks for each car listed from ``learn_before`` on.
 
     By default that is the first day of the month before ``as_of``'s.
     """
     learn_before = learn_before or (as_of.replace(day=1) - timedelta(days=1)).replace(day=1)
-    return quick_sale.quick_sale_probability(_cars(spark, data_dir), learn_before, as_of)
+    return quick_sale.quick_sale_probability(_cars(spark, data_dir, state_dir), learn_before, as_of)
 
 
 def market_segments(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_REPORT_DATE,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """The cars on sale in eight segments by price, mileage and age."""
-    return segments.market_segments(_cars(spark, data_dir), as_of)
+    return segments.market_segments(_cars(spark, data_dir, state_dir), as_of)
 
 
 def brand_sales_forecast(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_REPORT_DATE, held_out_days: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_REPORT_DATE,
+    held_out_days: int = 7,
+    state_dir: str | None = None,
 ) -> DataFrame:
     """Each brand's daily sales a week ahead, beside what really sold.
 
@@ -56,4 +69,5 @@ def brand_sales_forecast(
     none held out, the week starts on ``as_of``.
     """
     last_known = as_of - timedelta(days=held_out_days + 1)
-    return forecast.brand_sales_forecast(tracked_vehicles(read_state(spark, data_dir)), last_known)
+    state = read_state(spark, data_dir, state_dir)
+    return forecast.brand_sales_forecast(tracked_vehicles(state), last_known)

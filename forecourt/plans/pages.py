@@ -6,25 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import extraction, layout
 from forecourt.session import run_together
+from forecourt.settings import DETAIL_URL, TIME_ZONE
 from forecourt.sources.scratch import Scratch, fresh_folder
-from forecourt.sources.tables import read_pages, write_by_run
+from forecourt.sources.tables import read_table, write_by_run
+
+
+def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "result_pages")
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extraction.parse_pages(read_pages(spark, data_dir))
+    return extraction.parse_pages(_pages(spark, data_dir))
 
 
 def extract_listings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    detail_url: str = DETAIL_URL,
+    time_zone: str = TIME_ZONE,
+    selectors: str | None = None,
 ) -> DataFrame:
     """Write every page's typed ``listings`` by run, and its unreadable cards to ``bad_cards``."""
     output_dir = output_dir or fresh_folder(spark, "extraction")
+    site = extraction.Site(detail_url, time_zone, selectors)
+    parsed = extraction.parse_pages(_pages(spark, data_dir), site)
     with Scratch(spark) as scratch:
-        parsed = scratch.table(_parsed(spark, data_dir).select(*extraction.PAIRING_COLUMNS))
+        parsed = scratch.table(parsed.select(*extraction.PAIRING_COLUMNS))
+        sound, faulty = extraction.extract_listings(parsed, site), extraction.rejected_cards(parsed)
         listings, _ = run_together(
             spark,
-            partial(write_by_run, extraction.extract_listings(parsed), f"{output_dir}/listings"),
-            partial(write_by_run, extraction.rejected_cards(parsed), f"{output_dir}/bad_cards"),
+            partial(write_by_run, sound, f"{output_dir}/listings", parsed),
+            partial(write_by_run, faulty, f"{output_dir}/bad_cards", parsed),
         )
     return listings
 
@@ -42,8 +55,8 @@ def extract_photo_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the cards that cannot be typed, with their raw texts, and list their reasons."""
     rejects = extraction.rejected_cards(_parsed(spark, data_dir))
-    quarantined = write_by_run(rejects, output_dir or fresh_folder(spark, "bad_cards"))
-    return quarantined.drop(*extraction.CARD_TEXTS)
+    output_dir = output_dir or fresh_folder(spark, "bad_cards")
+    return write_by_run(rejects, output_dir, _pages(spark, data_dir)).drop(*extraction.CARD_TEXTS)
 
 
 def page_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +74,13 @@ def mispaired_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.mispaired_cards(_parsed(spark, data_dir))
 
 
-def detect_page_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run, signs that changed markup is losing cards or pairing them with the wrong ids."""
-    return layout.layout_drift(_parsed(spark, data_dir))
+def detect_page_layout_drift(
+    spark: SparkSession, data_dir: str, from_run: int | None = None, selectors: str | None = None
+) -> DataFrame:
+    """Per run, signs that changed markup is losing cards or pairing them with the wrong ids.
+
+    A warning lasts as long as its cause. To accept a change as the new normal, start ``from_run``.
+    """
+    pages = _pages(spark, data_dir)
+    pages = pages if from_run is None else pages.where(pages.run_seq >= from_run)
+    return layout.layout_drift(extraction.parse_pages(pages, extraction.Site(selectors=selectors)))

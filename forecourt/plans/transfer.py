@@ -12,19 +12,32 @@ from forecourt.session import run_together
 from forecourt.sources import listing_files
 from forecourt.sources.archive import read_archive, write_archive
 from forecourt.sources.csv_snapshots import hourly_manifests, read_csv_snapshots
-from forecourt.sources.database import connect
-from forecourt.sources.page_files import read_page_files
+from forecourt.sources.database import CONNECTIONS, connect
+from forecourt.sources.page_files import read_page_files, run_folders
 from forecourt.sources.scratch import Scratch, fresh_folder, materialize
-from forecourt.sources.tables import read_table, write_by_run
+from forecourt.sources.tables import read_by_run, read_table, upsert_by_run, write_by_run
 from forecourt.sources.versioned import KeyedTable
 
 
-def import_page_files(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the captured HTML files under ``folder`` into a page table, separated by run.
+def import_page_files(
+    spark: SparkSession, folder: str, output_dir: str | None = None, from_run: int | None = None
+) -> DataFrame:
+    """Add the captured HTML files under ``folder`` to a page table, separated by run.
 
+    Runs are listed and imported one at a time, from ``from_run`` on. A run without new files is
+    not read again, and a late or recaptured page leaves the rest of its run alone.
     Returns each stored page's length and SHA-256, to check against what the crawler wrote.
     """
-    pages = write_by_run(read_page_files(spark, folder), output_dir or fresh_folder(spark, "pages"))
+    output_dir, schema = output_dir or fresh_folder(spark, "pages"), TABLES["result_pages"]
+    for run_seq, run_folder in run_folders(spark, folder):
+        if from_run is not None and run_seq < from_run:
+            continue
+        stored = read_by_run(spark, output_dir, schema).where(F.col("run_seq") == run_seq)
+        found = read_page_files(spark, run_folder)
+        fresh = found.join(stored, [*PAGE_KEY, "captured_at"], "left_anti")
+        if not fresh.isEmpty():
+            upsert_by_run(found, output_dir, found.select(*PAGE_KEY))
+    pages = read_by_run(spark, output_dir, schema)
     chars = F.length("html").cast("bigint").alias("chars")
     return pages.select(*PAGE_KEY, chars, F.sha2("html", 256).alias("sha256"))
 
@@ -32,20 +45,22 @@ def import_page_files(spark: SparkSession, folder: str, output_dir: str | None =
 def import_listing_files(
     spark: SparkSession, folder: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn the JSON-lines files under ``folder`` into typed ``listings``, separated by run.
+    """Add the JSON-lines files under ``folder`` to typed ``listings``, separated by run.
 
-    Lines that cannot be read go to ``broken_lines`` with their file's name. Nothing is cleaned.
+    A file that is imported again replaces its own rows and no others. Lines that cannot be read go
+    to ``broken_lines`` with their file's name. Nothing is cleaned.
     """
     output_dir = output_dir or fresh_folder(spark, "import")
-    quarantine = KeyedTable(spark, f"{output_dir}/broken_lines", ["file_name"])
+    quarantine = KeyedTable(spark, f"{output_dir}/broken_lines", ["file_path"])
     with Scratch(spark) as scratch:
         lines = scratch.table(listing_files.read_listing_lines(spark, folder))
+        whole, delivered = listing_files.whole_lines(lines), lines.select("file_path").distinct()
         listings, _ = run_together(
             spark,
-            partial(write_by_run, listing_files.whole_lines(lines), f"{output_dir}/listings"),
-            partial(quarantine.upsert, listing_files.broken_lines(lines)),
+            partial(upsert_by_run, whole, f"{output_dir}/listings", delivered),
+            partial(quarantine.upsert, listing_files.broken_lines(lines), replacing=delivered),
         )
-    return listings
+    return listings.drop("file_path")
 
 
 def import_csv_snapshots(
@@ -75,10 +90,16 @@ def archive_snapshots(
 
 
 def database_bulk_append(
-    spark: SparkSession, data_dir: str, url: str | None = None, table: str = "staged_plans"
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    table: str = "staged_plans",
+    user: str | None = None,
+    password: str | None = None,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """Append the staged snapshot to a database table in bulk, and return it as read back."""
-    with connect(spark, url) as database:
+    with connect(spark, url, user, password, connections) as database:
         database.append(read_table(spark, data_dir, "staged_plans"), table)
         return materialize(database.read(table, TABLES["staged_plans"]))
 
@@ -89,6 +110,9 @@ def database_read_listings(
     vehicles: str = "vehicles",
     offers: str = "offers",
     sale_status: str = "sale_status",
+    user: str | None = None,
+    password: str | None = None,
+    connections: int = CONNECTIONS,
 ) -> DataFrame:
     """The dashboard's sold and unsold listings from state tables that live in a database.
 
@@ -96,5 +120,5 @@ def database_read_listings(
     collation is.
     """
     tables = zip(State._fields, (vehicles, offers, sale_status))
-    with connect(spark, url) as database:
+    with connect(spark, url, user, password, connections) as database:
         return display_rows(State(*(database.read(t, TABLES[name]) for name, t in tables)))

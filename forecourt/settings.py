@@ -5,14 +5,22 @@ from datetime import date
 # Business days are calendar days in this zone, whatever the session's time zone is.
 TIME_ZONE = "Asia/Seoul"
 
+# What precedes the id in the link to a car's own page.
+DETAIL_URL = "https://cars.example/detail?id="
+
 # The region of every selling branch that the branch table does not list.
 FALLBACK_REGION = "경기"
 
-# No job reads the clock, so that any result can be reproduced. A scheduler passes ``as_of``;
-# without it, reports are drawn up for the first date and a staged snapshot is merged on the second.
+# No job reads the clock, so that any result can be reproduced. The command line requires ``as_of``.
+# Called without it, reports are for the first date and a staged snapshot is merged on the second.
 DEFAULT_REPORT_DATE = date(2025, 3, 25)
 DEFAULT_MERGE_DATE = date(2025, 3, 27)
 
+# The same for the jobs that load first and then report, and the link of the refreshed dashboard.
+DEFAULT_REVIEW_DATE = date(2025, 4, 9)
+DEFAULT_REFRESH_DATE = date(2025, 4, 11)
+DASHBOARD_DETAIL_URL = "https://lot.example/car/"
+
 # The dashboard's preselected brand and model.
 DEFAULT_BRAND = "누벨론"
 DEFAULT_MODEL = "욘세덴 VQ7 2.7 산뜻"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import local_hour_stamp
 from forecourt.schemas import ARCHIVE, LISTING_COLUMNS
+from forecourt.settings import TIME_ZONE
 
 # RFC 4180 quoting and no trimming, so that any text survives the trip.
 CSV_DIALECT = {
@@ -18,12 +19,12 @@ CSV_DIALECT = {
 }
 
 
-def _run_of_each_hour(runs: DataFrame) -> DataFrame:
-    run_hour = local_hour_stamp(F.col("run_ts")).alias("run_hour")
+def _run_of_each_hour(runs: DataFrame, time_zone: str = TIME_ZONE) -> DataFrame:
+    run_hour = local_hour_stamp(F.col("run_ts"), time_zone).alias("run_hour")
     return runs.groupBy(run_hour).agg(F.max("run_seq").alias("run_seq"))
 
 
-def write_archive(clean: DataFrame, runs: DataFrame, path: str) -> None:
+def write_archive(clean: DataFrame, runs: DataFrame, path: str, time_zone: str = TIME_ZONE) -> None:
     """Archive the clean listings of ``runs`` (``run_seq``, ``run_ts``) under their run hours.
 
     The highest run of an hour stands for it and replaces what the hour held; other hours are left
@@ -31,7 +32,7 @@ def write_archive(clean: DataFrame, runs: DataFrame, path: str) -> None:
     about one shuffle partition.
     """
     (
-        clean.join(_run_of_each_hour(runs), "run_seq")
+        clean.join(_run_of_each_hour(runs, time_zone), "run_seq")
         .select(*LISTING_COLUMNS, "run_hour")
         .hint("rebalance", "run_hour")
         .write.partitionBy("run_hour")
@@ -54,3 +55,8 @@ def read_archived_runs(spark: SparkSession, path: str, runs: DataFrame) -> DataF
     """The archive as a listings table, each hour under the highest of its ``runs``."""
     numbered = read_archive(spark, path).join(_run_of_each_hour(runs), "run_hour")
     return numbered.select(*LISTING_COLUMNS, "run_seq")
+
+
+def superseded_runs(runs: DataFrame) -> DataFrame:
+    """Those of ``runs`` that an archive does not hold, because a later one took their hour."""
+    return runs.join(_run_of_each_hour(runs), "run_seq", "left_anti")

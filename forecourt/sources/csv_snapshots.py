@@ -1,7 +1,8 @@
 """Snapshots that a single-machine crawler exported as CSV, one file per run hour.
 
-A file is named ``<anything>_<yyyyMMddHH>.csv`` in market time. It has a header, and a column of row
-numbers before the ten listing columns, as pandas writes by default.
+A file is named ``<export>_<yyyyMMddHH>.csv`` in market time, or, if an export has several parts,
+``<export>.part<anything>_<yyyyMMddHH>.csv``. It has a header, and a column of row numbers before
+the ten listing columns, as pandas writes by default.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from forecourt.sources.archive import CSV_DIALECT
 def read_csv_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The listings in the files under ``folder``, with the hour in a file's name as ``run_seq``.
 
+    Different exports of one hour are different runs, and the one written last replaces the others.
     Exports are cleaned first, so an empty text field is an empty string. A number or date that
     cannot be read fails the import, because a row that went missing would count as a sale.
     """
@@ -25,7 +27,11 @@ def read_csv_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     # A column that held a null before cleaning is exported with decimals, as in ``1200.0``.
     whole = {name: F.regexp_replace(name, r"\.0\z", "") for name in ("id", "price", "km")}
     run_hour = F.regexp_extract("_metadata.file_name", r"([0-9]{10})\.csv\z", 1)
-    texts = rows.withColumns({**whole, "run_seq": run_hour}).fillna("")
+    export = F.regexp_replace("_metadata.file_name", r"(\.part[^.]*)?_[0-9]{10}\.csv\z", "")
+    written = F.col("_metadata.file_modification_time")
+    texts = rows.withColumns({**whole, "run_seq": run_hour, "export": export, "written": written})
+    last = F.max_by("export", F.struct("written", "export")).alias("export")
+    texts = texts.join(texts.groupBy("run_seq").agg(last), ["run_seq", "export"]).fillna("")
     return texts.select(*(F.col(c.name).cast(c.dataType) for c in TABLES["listings"]))
 
 

@@ -12,9 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 URL_SETTING = "spark.forecourt.jdbc.url"
+USER_SETTING = "spark.forecourt.jdbc.user"
+PASSWORD_SETTING = "spark.forecourt.jdbc.password"
 BATCH_ROWS = 20_000
+CONNECTIONS = 8
 
 _UPLOAD_ATTEMPTS = 3
+# Deals ids to readers in portable SQL. A multiple modulo a prime evens out clusters and strides.
+_SHARE = "COALESCE(MOD(MOD(ABS(MOD({column}, 10007)) * 6185, 10007), {readers}), 0)"
 _DERBY_DROPPED = "08006"
 # Derby inserts twice as fast when writers take turns at a table as when they lock every row.
 _DERBY_TABLE_LOCKS = "ALTER TABLE {table} LOCKSIZE TABLE"
@@ -34,7 +39,7 @@ class Database:
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = CONNECTIONS
     table_setup: str | None = None
 
     def append(self, rows: DataFrame, table: str, batch_rows: int = BATCH_ROWS) -> None:
@@ -71,12 +76,14 @@ class Database:
     def read(self, table: str, schema: StructType, split_on: str = "id") -> DataFrame:
         """A table, or a parenthesised and aliased query, with the columns and types of ``schema``.
 
-        Tasks read disjoint ranges of the integer column ``split_on``, so each row comes once.
+        Each connection reads the rows with one hash of the integer column ``split_on``, so
+        every row comes once and the shares are even however the values cluster.
         """
-        reader = self.spark.read.format("jdbc").options(**self._options(table))
         column = self._dialect().quoteIdentifier(split_on)
-        low, high = (self._fetch(f"SELECT {end}({column}) FROM {table}") for end in ("MIN", "MAX"))
-        return reader.load(partitionColumn=split_on, lowerBound=low, upperBound=high).to(schema)
+        share = _SHARE.format(column=column, readers=self.connections)
+        shares = [f"{share} = {number}" for number in range(self.connections)]
+        read = self.spark.read.jdbc
+        return read(self.url, table, predicates=shares, properties=dict(self.properties)).to(schema)
 
     def _move(self, landing: str, table: str, columns: list[str]) -> None:
         dialect = self._dialect()
@@ -120,15 +127,25 @@ class Database:
 
 
 @contextmanager
-def connect(spark: SparkSession, url: str | None = None) -> Iterator[Database]:
-    """The database at ``url``, or at the session's ``spark.forecourt.jdbc.url``.
-
-    With neither, a local session gets a new in-memory Derby database for the length of the block.
+def connect(
+    spark: SparkSession,
+    url: str | None = None,
+    user: str | None = None,
+    password: str | None = None,
+    connections: int = CONNECTIONS,
+) -> Iterator[Database]:
+    """The database at ``url``. It, ``user`` and ``password`` default to ``spark.forecourt.jdbc.*``.
+
+    Without a URL, a local session gets a new in-memory Derby database for the length of the block.
     Only its own process can see that one, so a cluster must name a database.
     """
     url = url or spark.conf.get(URL_SETTING, None)
     if url:
-        yield Database(spark, url)
+        login = {
+            "user": user or spark.conf.get(USER_SETTING, None),
+            "password": password or spark.conf.get(PASSWORD_SETTING, None),
+        }
+        yield Database(spark, url, {key: text for key, text in login.items() if text}, connections)
         return
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise ValueError(f"Executors cannot see an embedded database; set {URL_SETTING}.")
@@ -139,7 +156,7 @@ def connect(spark: SparkSession, url: str | None = None) -> Iterator[Database]:
     with closing(open_connection(f"{embedded};create=true")) as connection:
         connection.createStatement().execute(_DERBY_WAIT_FOR_LOCKS)
     try:
-        yield Database(spark, embedded, table_setup=_DERBY_TABLE_LOCKS)
+        yield Database(spark, embedded, connections=connections, table_setup=_DERBY_TABLE_LOCKS)
     finally:
         try:
             open_connection(f"{embedded};drop=true")

@@ -8,27 +8,29 @@ from forecourt.schemas import TABLES
 
 
 def read_listing_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per line that is not empty: a listing, or a ``broken_line`` and its ``file_name``."""
+    """One row per line that is not empty: a listing or a ``broken_line``, with its file."""
     schema = StructType([*TABLES["listings"], StructField("unreadable", StringType())])
     record = F.from_json("value", schema, {"columnNameOfCorruptRecord": "unreadable"})
     broken = F.col("record.unreadable").isNotNull() | F.col("record.run_seq").isNull()
     return (
         spark.read.text(folder)
         .where(F.col("value") != "")
-        .select("value", "_metadata.file_name", record.alias("record"))
+        .select("value", "_metadata.file_name", "_metadata.file_path", record.alias("record"))
         .select(
             *(f"record.{name}" for name in TABLES["listings"].names),
             F.when(broken, F.col("value")).alias("broken_line"),
             F.when(broken, F.col("file_name")).alias("file_name"),
+            "file_path",
         )
     )
 
 
 def whole_lines(lines: DataFrame) -> DataFrame:
-    """The listings on the lines that could be read."""
-    return lines.where(F.col("broken_line").isNull()).select(*TABLES["listings"].names)
+    """The listings on the lines that could be read, each with its ``file_path``."""
+    return lines.where(F.col("broken_line").isNull()).select(*TABLES["listings"].names, "file_path")
 
 
 def broken_lines(lines: DataFrame) -> DataFrame:
     """The lines that are not JSON, do not fit the schema or name no run, each with its file."""
-    return lines.where(F.col("broken_line").isNotNull()).select("file_name", "broken_line")
+    broken = lines.where(F.col("broken_line").isNotNull())
+    return broken.select("file_path", "file_name", "broken_line")

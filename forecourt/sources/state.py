@@ -1,6 +1,6 @@
 """Where the three state tables live."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.schemas import TABLES, State
 from forecourt.sources.tables import empty_table, read_table
@@ -30,6 +30,11 @@ class StateStore(VersionedTables):
             return read_opening_state(self.spark, self._opening_dir)
         return State(*(empty_table(self.spark, TABLES[name]) for name in State._fields))
 
+    def records_at(self, version: Version | None) -> dict[str, DataFrame]:
+        """The other tables of ``version``, such as the ledger, which the next one must carry on."""
+        names = set(version.schemas) - set(State._fields) if version else ()
+        return {name: self.read(name, version) for name in names}
+
     def current(self) -> State:
         """The newest whole state. Later loads do not change the DataFrames returned."""
         return self.state_at(self.latest())

@@ -2,10 +2,15 @@
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forecourt.schemas import TABLES
+from forecourt.sources import files
+from forecourt.sources.scratch import Scratch
+
+_RUN_FOLDER = "run_seq="
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -13,18 +18,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_pages(spark: SparkSession, data_dir: str, stream: DataFrame | None = None) -> DataFrame:
-    """The page table, or a ``stream`` of it, ready for parsing.
-
-    Pages compress so well that a single split can be minutes of work. A table with too few splits
-    to keep half of the cores busy is therefore spread over all of them; a larger one is not moved.
-    """
-    table = read_table(spark, data_dir, "result_pages")
-    cores = spark.sparkContext.defaultParallelism
-    pages = table if stream is None else stream
-    return pages if 2 * table.rdd.getNumPartitions() > cores else pages.repartition(cores)
-
-
 def small_table(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFrame:
     """A few literal rows as a table. Passed as Arrow, they keep their size for the optimiser."""
     records = [dict(zip(schema.names, row)) for row in rows]
@@ -36,12 +29,53 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def write_by_run(rows: DataFrame, path: str) -> DataFrame:
+def read_by_run(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that ``write_by_run`` keeps; empty before its first run."""
+    if not files.exists(spark, path):
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def write_by_run(rows: DataFrame, path: str, runs: DataFrame | None = None) -> DataFrame:
     """Write one folder per ``run_seq`` and return the whole table as stored.
 
-    Writing a run again replaces that run and no other, so a retry repeats nothing. Rows are first
-    gathered by run into well-sized partitions; Spark splits a large run over as many as it needs.
+    Writing a run again replaces that run and no other, so a retry repeats nothing. ``runs`` has the
+    ``run_seq`` of everything that was processed; those that now have no rows are left empty. Rows
+    are first gathered by run into well-sized partitions; Spark splits a large run as it needs.
     """
+    spark = rows.sparkSession
+    redone = [] if runs is None else _stored_runs(path, runs)
+    before = {run: files.list_names(spark, f"{path}/{_RUN_FOLDER}{run}") for run in redone}
     writer = rows.hint("rebalance", "run_seq").write.partitionBy("run_seq")
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    for run, names in before.items():
+        folder = f"{path}/{_RUN_FOLDER}{run}"
+        if set(files.list_names(spark, folder)) == set(names):
+            rows.drop("run_seq").limit(0).write.mode("overwrite").parquet(folder)
+    return read_by_run(spark, path, rows.schema)
+
+
+def upsert_by_run(rows: DataFrame, path: str, keys: DataFrame) -> DataFrame:
+    """``write_by_run`` for parts of runs: ``rows`` replace only stored rows that match ``keys``.
+
+    Rows may come late, and one that went missing from its run would count as a sale.
+    """
+    spark = rows.sparkSession
+    stored = read_by_run(spark, path, rows.schema)
+    replaced = stored.join(keys, keys.columns, "left_semi")
+    runs = rows.select("run_seq").union(replaced.select("run_seq"))
+    touched = _stored_runs(path, runs)
+    if not touched:
+        return write_by_run(rows, path)
+    with Scratch(spark) as scratch:
+        others = stored.where(F.col("run_seq").isin(touched)).join(keys, keys.columns, "left_anti")
+        return write_by_run(rows.unionByName(scratch.table(others)), path, runs)
+
+
+def _stored_runs(path: str, runs: DataFrame) -> list[int]:
+    """Those of ``runs`` that have a folder under ``path``."""
+    names = [n for n in files.list_names(runs.sparkSession, path) if n.startswith(_RUN_FOLDER)]
+    if not names:
+        return []
+    stored = F.col("run_seq").isin([int(name.removeprefix(_RUN_FOLDER)) for name in names])
+    return [row.run_seq for row in runs.where(stored).select("run_seq").distinct().collect()]

@@ -10,50 +10,60 @@ and a failed writer leaves nothing that a later one has to clean up first::
 
 import json
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.session import run_together
 from forecourt.sources import files
 from forecourt.sources.tables import empty_table
 
-KEPT_VERSIONS = 10
+KEEP_VERSIONS_SETTING = "spark.forecourt.keepVersions"
+_LAYERS_PER_COMPACTION = 4
 
 
 @dataclass(frozen=True)
 class Version:
-    """One whole set of tables. ``progress`` is the last run or batch that it includes, if any."""
+    """One whole set of tables. ``progress`` is the last run or batch that it includes, if any.
+
+    A version that holds only changes lists the numbers of those it ``builds_on``, oldest first.
+    """
 
     number: int
     folder: str
     schemas: dict[str, Any]
     progress: int | None
+    builds_on: list[int] = field(default_factory=list)
 
 
 class VersionedTables:
     """The versions stored under one path.
 
-    A writer that keeps running, such as a stream, removes all but its last ``KEPT_VERSIONS``. It
-    never touches a version that another writer or an earlier run published.
+    All versions stay, so a reader may hold one for as long as it likes. Given ``keep_versions``,
+    here or in the session's ``spark.forecourt.keepVersions``, a writer that keeps running removes
+    those it published itself before its last so many; readers must then be done by that time.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keep_versions: int | None = None):
         self.spark = spark
         self.path = path
-        self._own_folders: list[str] = []
+        self._keep_versions = keep_versions or int(spark.conf.get(KEEP_VERSIONS_SETTING, "0"))
+        self._own: list[Version] = []
 
     def latest(self) -> Version | None:
         """The newest published version; ``None`` before the first."""
         names = files.list_names(self.spark, f"{self.path}/commits")
         newest = max((name for name in names if name.endswith(".json")), default=None)
-        if newest is None:
-            return None
-        return Version(**json.loads(files.read_text(self.spark, f"{self.path}/commits/{newest}")))
+        return None if newest is None else self.numbered(int(newest.removesuffix(".json")))
+
+    def numbered(self, number: int) -> Version:
+        """The published version with this number."""
+        return Version(**json.loads(files.read_text(self.spark, self._marker_path(number))))
 
     def read(self, name: str, version: Version | None = None) -> DataFrame:
         """One table of ``version``, by default of the newest."""
@@ -83,35 +93,61 @@ class VersionedTables:
 
     def publish(self, version: Version) -> Version:
         """Make a draft the newest version. Raises ``FileExistsError`` if a rival writer won."""
-        marker = f"{self.path}/commits/{version.number:010d}.json"
-        files.create_text(self.spark, marker, json.dumps(vars(version)))
-        self._own_folders.append(version.folder)
-        if len(self._own_folders) > KEPT_VERSIONS:
-            system, outdated = files.resolve(self.spark, f"{self.path}/{self._own_folders.pop(0)}")
-            system.delete(outdated, True)
+        files.create_text(self.spark, self._marker_path(version.number), json.dumps(vars(version)))
+        if self._keep_versions:
+            self._own.append(version)
+            self._retire_own()
         return version
 
     def replace(self, **tables: DataFrame) -> Version:
         """Publish tables that owe nothing to the version before them."""
         return self.publish(self.draft(tables, after=self.latest()))
 
+    def _retire_own(self) -> None:
+        recent = self._own[-self._keep_versions :]
+        needed = {number for kept in recent for number in (kept.number, *kept.builds_on)}
+        for outdated in [own for own in self._own if own.number not in needed]:
+            system, located = files.resolve(self.spark, f"{self.path}/{outdated.folder}")
+            system.delete(located, True)
+            self._own.remove(outdated)
+
+    def _marker_path(self, number: int) -> str:
+        return f"{self.path}/commits/{number:010d}.json"
+
     def _table_path(self, version: Version, name: str) -> str:
         return f"{self.path}/{version.folder}/{name}.parquet"
 
 
 class KeyedTable:
-    """A single table that is kept current by replacing the rows of changed keys."""
+    """A single table that is kept current by changing the rows of some keys.
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str]):
+    A change is stored as a layer of just its rows, and a reader takes each key from the newest
+    layer that has it. Given ``combine``, it applies that to the rows of all layers instead. Layers
+    are compacted once the later ones outweigh an earlier one, so there are few of them and a row is
+    rewritten only a logarithmic number of times.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: list[str],
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self._versions = VersionedTables(spark, path)
-        self._key = key
+        self._key, self._combine = key, combine
+
+    def read(self, schema: StructType | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, of all or of some ``keys``.
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The current rows; before the first change, an empty table of the given ``schema``."""
+        Before the first change, this is an empty table of the given ``schema``.
+        """
         version = self._versions.latest()
-        if version is None and schema is not None:
-            return empty_table(self._versions.spark, schema)
-        return self._versions.read("rows", version)
+        if version is not None:
+            return self._resolve(self._layers(version), keys)
+        if schema is None:
+            raise FileNotFoundError(f"Nothing has been published under {self._versions.path}")
+        return empty_table(self._versions.spark, schema)
 
     def upsert(
         self, rows: DataFrame, batch_id: int | None = None, replacing: DataFrame | None = None
@@ -121,10 +157,61 @@ class KeyedTable:
         A ``batch_id`` that has already been applied changes nothing, so a stream may replay it.
         """
         version = self._versions.latest()
-        if version:
-            if batch_id is not None and batch_id <= version.progress:
+        if version and batch_id is not None and batch_id <= version.progress:
+            return
+        tables = {"rows": rows}
+        if version and replacing is not None:
+            tables["keys"] = replacing.select(*self._key).distinct()
+        below = self._layers(version) if version else []
+        self._compact([*below, self._publish(tables, version, batch_id, below)])
+
+    def _layers(self, version: Version) -> list[Version]:
+        return [*map(self._versions.numbered, version.builds_on), version]
+
+    def _publish(
+        self,
+        tables: dict[str, DataFrame],
+        after: Version | None,
+        progress: int | None,
+        below: list[Version],
+    ) -> Version:
+        draft = self._versions.draft(tables, after, progress)
+        return self._versions.publish(replace(draft, builds_on=[layer.number for layer in below]))
+
+    def _compact(self, layers: list[Version]) -> None:
+        store = self._versions
+        sizes = [files.size(store.spark, f"{store.path}/{layer.folder}") for layer in layers]
+        for first in range(len(layers) - _LAYERS_PER_COMPACTION + 1):
+            if sizes[first] <= sum(sizes[first + 1 :]):
+                tables = {"rows": self._resolve(layers[first:]).hint("rebalance")}
+                if first and not self._combine:
+                    tables["keys"] = self._changed(layers[first:]).drop("layer").distinct()
+                self._publish(tables, layers[-1], layers[-1].progress, layers[:first])
                 return
-            changed = (rows if replacing is None else replacing).select(*self._key)
-            kept = self._versions.read("rows", version).join(changed, self._key, "left_anti")
-            rows = rows.unionByName(kept, allowMissingColumns=True).hint("rebalance")
-        self._versions.publish(self._versions.draft({"rows": rows}, version, batch_id))
+
+    def _changed(self, layers: list[Version]) -> DataFrame:
+        """The keys that each ``layer`` replaces."""
+        parts = [
+            self._versions.read("keys" if "keys" in layer.schemas else "rows", layer).select(
+                *self._key, F.lit(layer.number).alias("layer")
+            )
+            for layer in layers
+        ]
+        return reduce(DataFrame.union, parts)
+
+    def _resolve(self, layers: list[Version], keys: DataFrame | None = None) -> DataFrame:
+        parts = [
+            self._versions.read("rows", layer).withColumn("layer", F.lit(layer.number))
+            for layer in reversed(layers)
+        ]
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        columns = rows.drop("layer").columns
+        if keys is not None:
+            rows = rows.join(keys.select(*self._key), self._key, "left_semi")
+        if len(layers) == 1:
+            return rows.select(columns)
+        if self._combine:
+            return self._combine(rows.select(columns))
+        newest = self._changed(layers[1:]).groupBy(*self._key).agg(F.max("layer").alias("newest"))
+        current = F.col("layer") >= F.zeroifnull("newest")
+        return rows.join(newest, self._key, "left").where(current).select(columns)

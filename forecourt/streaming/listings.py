@@ -1,7 +1,7 @@
 """Streams of listing rows.
 
 A row may come any number of runs late and must still count, so nothing here has a watermark. What
-a job has to remember is either one entry per car or lies in tables that are read only in part.
+a job has to remember lies in tables, to which a batch adds only its own rows.
 """
 
 from functools import partial
@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import cleaning, tracking
+from forecourt.operators.folding import refold
 from forecourt.operators.regions import with_region
 from forecourt.operators.skew import join_back
 from forecourt.session import run_together
@@ -17,11 +18,11 @@ from forecourt.sources.scratch import Scratch, fresh_folder
 from forecourt.sources.tables import empty_table
 from forecourt.sources.versioned import KeyedTable
 from forecourt.streaming.runner import read_stream, run_stream
-from forecourt.streaming.sinks import BatchLog, keep_current
+from forecourt.streaming.sinks import BatchLog
 
 
 def _append_unseen(log: BatchLog, rows: DataFrame, batch_id: int) -> None:
-    earlier = log.read_around(rows, "run_seq", before=batch_id)
+    earlier = log.read_periods_of(rows, before=batch_id)
     unseen = join_back(cleaning.drop_duplicates(rows), earlier, rows.columns, "left_anti")
     log.append(unseen, batch_id)
 
@@ -64,7 +65,13 @@ def stream_latest_listing(
     """Keep a table of each id's most recent listing. A late row never overwrites a newer one."""
     listings = cleaning.drop_nulls(read_stream(spark, data_dir, "listings", files_per_batch))
     output_dir = output_dir or fresh_folder(spark, "stream")
-    return keep_current(tracking.latest_listing(listings), ["id"], output_dir, every)
+    table = KeyedTable(spark, f"{output_dir}/table", ["id"], combine=tracking.latest_listing)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(tracking.latest_listing(batch), batch_id)
+
+    run_stream(spark, listings.writeStream.foreachBatch(update), output_dir, every)
+    return table.read(tracking.latest_listing(listings).schema)
 
 
 def stream_price_drop_alerts(
@@ -88,8 +95,8 @@ def stream_price_drop_alerts(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with Scratch(spark) as scratch:
-            known = prices.read(nothing_yet.schema)
-            touched = scratch.table(tracking.extend_price_runs(known, tracking.price_runs(batch)))
+            fresh = scratch.table(tracking.price_runs(batch))
+            touched = scratch.table(refold(prices.read(fresh.schema, fresh).unionByName(fresh)))
             drops = tracking.price_drops(touched, min_drop_percent)
             run_together(
                 spark,
@@ -119,12 +126,12 @@ def stream_daily_region_supply(
     located = with_region(listings.dropna(subset=["id", "crawled_at"]), branches).select(
         "crawled_at", "region", "id", "price"
     )
-    cars = BatchLog(spark, f"{output_dir}/cars", tracking.daily_cars(located).schema)
+    cars = BatchLog(spark, f"{output_dir}/cars", tracking.daily_cars(located).schema, "crawled_at")
     supply = KeyedTable(spark, f"{output_dir}/table", ["crawled_at", "region"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         stored = cars.append(tracking.daily_cars(batch), batch_id)
-        supply.upsert(tracking.daily_supply(cars.read_around(stored, "crawled_at")), batch_id)
+        supply.upsert(tracking.daily_supply(cars.read_periods_of(stored)), batch_id)
 
     run_stream(spark, located.writeStream.foreachBatch(update), output_dir, every)
     return supply.read(tracking.daily_supply(cars.read()).schema)

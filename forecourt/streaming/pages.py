@@ -5,29 +5,28 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import extraction
 from forecourt.schemas import LISTING_COLUMNS
+from forecourt.settings import DETAIL_URL, TIME_ZONE
 from forecourt.sources.scratch import fresh_folder
-from forecourt.sources.tables import read_pages
 from forecourt.streaming.runner import read_stream
 from forecourt.streaming.sinks import append_with_quarantine, keep_current
 
 
-def _parsed(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    stream = read_stream(spark, data_dir, "result_pages", files_per_batch)
-    return extraction.parse_pages(read_pages(spark, data_dir, stream))
-
-
 def stream_extract_listings(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    detail_url: str = DETAIL_URL,
+    time_zone: str = TIME_ZONE,
+    selectors: str | None = None,
 ) -> DataFrame:
     """Append each arriving page's listings to a table, and its unreadable cards to a quarantine."""
-    parsed = _parsed(spark, data_dir, files_per_batch)
+    site = extraction.Site(detail_url, time_zone, selectors)
+    pages = read_stream(spark, data_dir, "result_pages", files_per_batch)
     unreadable = F.col("reason").isNotNull()
     raw_card = F.when(unreadable, F.struct("reason", "id_text", "raw.*"))
-    cards = extraction.pair_cards(parsed).select(
+    cards = extraction.pair_cards(extraction.parse_pages(pages, site), site).select(
         *extraction.CARD_KEY, *LISTING_COLUMNS, raw_card.alias("raw_card")
     )
     output_dir = output_dir or fresh_folder(spark, "stream")
@@ -43,7 +42,7 @@ def stream_crawl_progress(
     every: str | None = None,
 ) -> DataFrame:
     """Keep a table of how many pages each search has, and whether it is finished."""
-    parsed = _parsed(spark, data_dir, files_per_batch)
+    parsed = extraction.parse_pages(read_stream(spark, data_dir, "result_pages", files_per_batch))
     output_dir = output_dir or fresh_folder(spark, "stream")
     progress = extraction.search_progress(parsed)
     return keep_current(progress, ["run_seq", "search_id"], output_dir, every)

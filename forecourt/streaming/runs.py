@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators import gate, replay
+from forecourt.operators.folding import unfold_runs
 from forecourt.operators.run_calendar import fetch_runs
 from forecourt.operators.view import state_rows
 from forecourt.plans.loader import Loader, accepted_history, after_last_run
@@ -81,7 +82,7 @@ def stream_sale_events(
             if not calendar:
                 return
             before = statuses.read("status", base) if base else opening
-            sightings = replay.sightings_by_id(folded, calendar)
+            sightings = replay.sightings_by_id(unfold_runs(folded), calendar)
             history = scratch.table(replay.status_history(before, sightings, calendar))
             events.append(replay.sale_events(history, calendar), batch_id)
             after = {"status": replay.final_status(history, calendar)}

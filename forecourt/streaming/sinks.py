@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from forecourt.operators.run_calendar import fetch_runs
 from forecourt.sources import files
 from forecourt.sources.scratch import Scratch
 from forecourt.sources.tables import empty_table
@@ -53,19 +54,22 @@ def keep_current(
 
 
 class BatchLog:
-    """An append-only table with one folder per batch, which appears whole and only once."""
+    """An append-only table with one folder per batch, which appears whole and only once.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._spark, self._path, self._schema = spark, path, schema
+    Within a batch, rows are kept apart by their ``period``, a column of runs or days.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, period: str = "run_seq"):
+        self._spark, self._path, self._schema, self._period = spark, path, schema, period
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of one batch, unless an earlier attempt did, and return them as stored."""
         folder = f"{self._path}/batch_id={batch_id}"
         if not files.exists(self._spark, folder):
             pending = f"{self._path}/_pending-{uuid.uuid4().hex}"
-            rows.write.parquet(pending)
+            rows.hint("rebalance", self._period).write.partitionBy(self._period).parquet(pending)
             files.put_in_place(self._spark, pending, folder)
-        return self._spark.read.schema(self._schema).parquet(folder)
+        return self._spark.read.schema(self._schema).parquet(folder).select(*self._schema.names)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those ``before`` one."""
@@ -73,14 +77,11 @@ class BatchLog:
         rows = _read_or_empty(self._spark, self._path, schema)
         if before is not None:
             rows = rows.where(F.col("batch_id") < before)
-        return rows.drop("batch_id")
-
-    def read_around(self, batch: DataFrame, column: str, before: int | None = None) -> DataFrame:
-        """``read``, kept to the range of ``column`` that a batch covers.
+        return rows.select(*self._schema.names)
 
-        Batches come roughly in order, so Parquet's statistics rule out most of the log.
-        """
+    def read_periods_of(self, batch: DataFrame, before: int | None = None) -> DataFrame:
+        """``read``, opening only the files of the runs or days that a batch has rows of."""
         if before == 0:
             return empty_table(self._spark, self._schema)
-        low, high = batch.agg(F.min(column), F.max(column)).first()
-        return self.read(before).where(F.col(column).between(low, high))
+        periods = fetch_runs(batch.select(F.col(self._period).alias("run_seq")).distinct())
+        return self.read(before).where(F.col(self._period).isin([row[0] for row in periods]))

@@ -1,12 +1,16 @@
 """The command line."""
 
+import inspect
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from forecourt import cli
-from tests.support import values
+from forecourt.schemas import State
+from forecourt.sources.versioned import VersionedTables
+from tests.page_samples import card, page, page_html, photo
+from tests.support import car, frame, values, write_tables
 
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, odd_dir, tmp_path):
@@ -14,6 +18,36 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, odd_dir, tmp_path)
     assert values(spark.read.parquet(f"{tmp_path}/out"), "day")[-1] == date(2025, 3, 20)
 
 
+def test_a_job_that_needs_a_date_is_not_run_without_one(odd_dir, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["merge_staged_snapshot", odd_dir])
+    assert "--as-of" in capsys.readouterr().err
+
+
+def test_a_site_has_its_own_link_time_zone_and_markup(spark, tmp_path):
+    html = page_html(photo("07") + card()).replace("carName", "title")
+    data_dir = write_tables(tmp_path / "in", result_pages=[page(html)])
+    options = ["--detail-url", "https://lot.example/", "--time-zone", "UTC"]
+    options += ["--selectors", '{"name": ["div", "title"]}', "--save", f"{tmp_path}/out"]
+    cli.main(["extract_listings", data_dir, *options])
+    found = values(spark.read.parquet(f"{tmp_path}/out"), "name", "url", "crawled_at")
+    assert found == [("가람 한별 2.0", "https://lot.example/07", date(2025, 3, 23))]
+
+
+def test_every_report_on_the_state_takes_its_folder(spark, tmp_path, empty_dir):
+    sold = {name: frame(spark, name, [car(1, date(2025, 3, 25))]) for name in State._fields}
+    VersionedTables(spark, str(tmp_path)).replace(**sold)
+    reports = [
+        job
+        for job in cli.jobs().values()
+        if job.__module__.endswith(("dashboard", "market", "modelling"))
+    ]
+    assert all("state_dir" in inspect.signature(job).parameters for job in reports)
+    for name in ("top_brands", "days_to_sell"):
+        report = cli.jobs()[name](spark, empty_dir, state_dir=str(tmp_path))
+        assert values(report, "brand") == ["가람"]
+
+
 def test_every_job_is_in_the_help_and_the_readme(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

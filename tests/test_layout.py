@@ -6,6 +6,7 @@ import pytest
 
 from forecourt.operators.extraction import parse_pages
 from forecourt.operators.layout import layout_drift
+from forecourt.plans.pages import detect_page_layout_drift, mispaired_cards
 from tests.page_samples import card, page, page_html, photo
 from tests.support import frame, values
 
@@ -49,3 +50,39 @@ def test_a_redesign_is_noticed_while_it_is_new(warnings, place, signal):
 
 def test_ordinary_runs_raise_no_warning(warnings):
     assert [warning for warning in warnings if warning[0] % 10 < 4] == []
+
+
+def in_two_containers(html):
+    return re.sub(r"(<img[^>]*d/\d+3_1/)", r'</div><div class="resultCnt">\1', html)
+
+
+def under_serial_numbers(html):
+    return re.sub(r"d/(\d+)_1/", r"d/9000\1_\1/", html)
+
+
+@pytest.mark.parametrize(
+    "change, signals",
+    [
+        (
+            in_two_containers,
+            "advertised_cars_missing cards_outside_the_container empty_places_on_full_pages",
+        ),
+        (under_serial_numbers, "ids_unknown_to_sound_runs"),
+    ],
+)
+def test_a_silent_break_warns_for_as_long_as_it_lasts(spark, change, signals):
+    pages, broken = [], range(3, 23)
+    for run_seq in range(26):
+        pages += crawl(run_seq, change if run_seq in broken else str)
+        pages.append(page(page_html(photo(run_seq) + card(), total="101"), run_seq, 1, 21))
+    drift = layout_drift(parse_pages(frame(spark, "result_pages", pages)))
+    expected = [(run_seq, signal) for run_seq in broken for signal in signals.split()]
+    assert values(drift.where("drifted"), "run_seq", "signal") == expected
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "empty_dir"])
+def test_of_everyday_crawls_only_those_with_shifted_ids_warn(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    warned = values(detect_page_layout_drift(spark, data_dir).where("drifted"), "run_seq", "risk")
+    shifted = values(mispaired_cards(spark, data_dir), "run_seq")
+    assert set(warned) <= {(run_seq, "wrong_ids") for run_seq in shifted}

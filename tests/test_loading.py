@@ -6,20 +6,27 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.operators import cleaning, merge
+from forecourt.operators import cleaning, merge, replay
 from forecourt.operators.view import state_rows
-from forecourt.plans import dashboard, loading, merging, transfer
+from forecourt.plans import dashboard, loading, merging, quality, transfer
 from forecourt.plans.loader import Loader, read_snapshots
 from forecourt.plans.loading_sql import LOAD_LEDGER_SQL, LOAD_SNAPSHOTS_SQL
-from forecourt.plans.quality_sql import KEY_CONFLICTS_SQL, PLAN_REJECTS_SQL, RUN_LOAD_GATE_SQL
+from forecourt.plans.quality_sql import (
+    KEY_CONFLICTS_SQL,
+    PLAN_REJECTS_SQL,
+    RUN_LOAD_GATE_SQL,
+    STAGE_PAYMENT_PLANS_SQL,
+)
 from forecourt.plans.transfer_sql import ARCHIVE_SNAPSHOTS_SQL
 from forecourt.schemas import State
+from forecourt.sources import files
 from forecourt.sources.archive import read_archive
 from forecourt.sources.scratch import shared_folder
 from forecourt.sources.state import StateStore, read_opening_state
 from forecourt.sources.versioned import VersionedTables
 from tests.page_samples import card, expected_results, page, page_html, photo
 from tests.support import (
+    add_file,
     assert_same_rows,
     car,
     frame,
@@ -131,6 +138,62 @@ def test_an_interrupted_load_is_invisible_and_a_restart_finishes_it(spark, odd_d
         assert_same_rows(output.select(*expected[0]), expected)
 
 
+def test_every_plan_row_of_each_accepted_run_is_staged_then_cleared(spark, odd_dir, monkeypatch):
+    merge_runs, staging = replay.apply_runs, {}
+
+    def spy(state, staged, *others):
+        staging.update(rows=records(staged), files=staged.inputFiles())
+        return merge_runs(state, staged, *others)
+
+    monkeypatch.setattr(replay, "apply_runs", spy)
+    loading.load_snapshots(spark, odd_dir)
+    accepted = f"SELECT run_seq FROM ({RUN_LOAD_GATE_SQL}) WHERE verdict = 'accepted'"
+    expected = run_sql(odd_dir, f"FROM ({STAGE_PAYMENT_PLANS_SQL}) WHERE run_seq IN ({accepted})")
+    assert_same_rows(staging["rows"], expected)
+    assert all("/run_seq=" in file and not files.exists(spark, file) for file in staging["files"])
+
+
+def test_restaging_can_empty_a_run_and_release_one_from_quarantine(spark, tmp_path):
+    def stage(name, plans):
+        rows = [listing(1, run_seq, pc_type=plan) for run_seq, plan in plans.items()]
+        data_dir = write_tables(tmp_path / name, listings=rows)
+        staged = quality.stage_payment_plans(spark, data_dir, f"{tmp_path}/out")
+        refused = spark.read.parquet(f"{tmp_path}/out/bad_plans")
+        return values(staged, "run_seq"), values(refused, "run_seq", "reason")
+
+    sound = "할부 월 20만원"
+    assert stage("first", {1: sound, 2: "할부", 3: sound}) == ([1, 3], [(2, "separator")])
+    assert stage("again", {1: "할부 월 상담", 2: sound}) == ([2, 3], [(1, "cost")])
+
+
+def test_the_ledger_outlives_the_merge_of_a_staged_snapshot(spark, tmp_path):
+    runs = [manifest(run_seq, day) for run_seq, day in enumerate(DAYS)]
+    data_dir = write_tables(tmp_path, listings=LIFECYCLE, crawl_runs=runs, staged_plans=[car(9)])
+    loading.load_snapshots(spark, data_dir, f"{tmp_path}/state", keep_ledger=True)
+    merging.merge_staged_snapshot(spark, data_dir, state_dir=f"{tmp_path}/state")
+    ledger = StateStore(spark, f"{tmp_path}/state").read("ledger")
+    assert values(ledger, *ledger.columns) == [
+        (0, DAYS[0], 3, 0, 0, 3, 4, 3),
+        (1, DAYS[1], 1, 2, 0, 4, 4, 4),
+        (2, DAYS[2], 0, 1, 1, 4, 4, 4),
+        (3, DAYS[3], 1, 1, 0, 5, 5, 5),
+    ]
+
+
+def test_a_rebuild_starts_empty_and_reports_what_the_archive_superseded(spark, tmp_path):
+    runs = [manifest(1, DAYS[0]), manifest(2, DAYS[1]), manifest(3, DAYS[1], 12.5)]
+    data_dir = write_tables(tmp_path, listings=[listing(2, 2), listing(3, 3)], crawl_runs=runs)
+    folders = [f"{tmp_path}/{name}" for name in ("state", "archive", "reports")]
+    loading.rebuild_state_from_archive(spark, data_dir, folders[0])
+    add_file(data_dir, "listings", [listing(1, 1)])
+    transfer.archive_snapshots(spark, data_dir, folders[1])
+    rebuilt = loading.rebuild_state_from_archive(spark, data_dir, *folders)
+    assert values(rebuilt, "id", "sold_at") == [(1, DAYS[1]), (3, None)]
+    reports = Loader(StateStore(spark, folders[0]), folders[2]).run_reports.read()
+    refused = reports.where("verdict != 'accepted'")
+    assert values(refused, "run_seq", "verdict") == [(2, "superseded")]
+
+
 def test_the_odd_market_reaches_every_verdict_and_a_second_block_of_runs(odd_dir):
     verdicts = values(run_sql(odd_dir, RUN_LOAD_GATE_SQL), "verdict")
     assert set(verdicts) == {"accepted", "unlogged", "incomplete", "empty", "bad_plan", "conflict"}

@@ -7,7 +7,7 @@ import pytest
 from forecourt.sources.database import connect
 from forecourt.sources.scratch import shared_folder
 from forecourt.sources.tables import write_by_run
-from forecourt.sources.versioned import KEPT_VERSIONS, VersionedTables
+from forecourt.sources.versioned import KEEP_VERSIONS_SETTING, KeyedTable, VersionedTables
 from tests.support import frame, listing, values
 
 
@@ -26,8 +26,8 @@ def test_of_two_rival_writers_only_one_publishes(spark, tmp_path):
 
 def test_a_writer_retires_only_its_own_old_versions(spark, tmp_path):
     earlier = VersionedTables(spark, str(tmp_path)).replace(numbers=spark.range(1))
-    tables = VersionedTables(spark, str(tmp_path))
-    own = [tables.replace(numbers=spark.range(1)) for _ in range(KEPT_VERSIONS + 1)]
+    tables = VersionedTables(spark, str(tmp_path), keep_versions=2)
+    own = [tables.replace(numbers=spark.range(1)) for _ in range(3)]
     left = {f"versions/{folder.name}" for folder in (tmp_path / "versions").iterdir()}
     assert left == {version.folder for version in (earlier, *own[1:])}
 
@@ -38,6 +38,22 @@ def test_writing_a_run_again_replaces_only_that_run(spark, tmp_path):
     assert values(stored, "run_seq", "id") == [(1, 1), (2, 3)]
 
 
+def test_layers_of_changes_are_compacted_without_touching_a_large_base(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(KEEP_VERSIONS_SETTING, "1")
+    table = KeyedTable(session, str(tmp_path), ["id"])
+    table.upsert(session.range(50_000).selectExpr("id", "-1 AS batch"))
+    for batch in range(6):
+        rows = session.range(batch, batch + 1).selectExpr("id", f"{batch} AS batch")
+        table.upsert(rows, replacing=session.range(batch, batch + 2))
+    expected = [(n, n) for n in range(6)] + [(7, -1)]
+    assert values(table.read().where("id < 8"), "id", "batch") == expected
+    assert values(table.read(keys=session.range(8)), "id", "batch") == expected
+    layers = VersionedTables(session, str(tmp_path)).latest().builds_on
+    assert layers[0] == 1 and len(layers) < 5
+    assert len(list((tmp_path / "versions").iterdir())) == len(layers) + 1
+
+
 def cluster_session(**settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +12,7 @@ from forecourt.streaming import listings, listings_sql, runs_sql
 from forecourt.streaming.sinks import BatchLog
 from tests.odd_market import odd_tables
 from tests.page_samples import expected_results, odd_pages
-from tests.support import add_file, assert_same_rows, listing, run_sql, values, write_tables
+from tests.support import add_file, assert_same_rows, frame, listing, run_sql, values, write_tables
 
 
 def fail_after(monkeypatch, owner, method):
@@ -97,3 +98,25 @@ def test_a_row_with_a_null_is_quarantined_once(spark, tmp_path):
     clean = listings.stream_clean_listings(spark, data_dir, f"{tmp_path}/out", files_per_batch=1)
     assert values(clean, "id") == [1]
     assert values(spark.read.parquet(f"{tmp_path}/out/quarantine"), "id") == [2, None]
+
+
+@pytest.mark.parametrize("name", ["stream_latest_listing", "stream_price_drop_alerts"])
+def test_a_batch_of_one_row_writes_few_rows_to_a_large_table(spark, tmp_path, name):
+    stock = [listing(id, run, price=1000 // run) for id in range(2000) for run in (1, 2)]
+    data_dir = write_tables(tmp_path / "in", listings=stock)
+    jobs()[name](spark, data_dir, f"{tmp_path}/out")
+    before = set(tmp_path.glob("out/**/part-*.parquet"))
+    add_file(data_dir, "listings", [listing(7, 2, price=400)])
+    assert jobs()[name](spark, data_dir, f"{tmp_path}/out").count() == 2000
+    written = set(tmp_path.glob("out/**/part-*.parquet")) - before
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in written) < 10
+
+
+def test_an_old_row_opens_only_the_files_of_its_own_run(spark, tmp_path):
+    history = frame(spark, "listings", [listing(1, run_seq) for run_seq in range(1, 6)])
+    log = BatchLog(spark, str(tmp_path), history.schema)
+    log.append(history, 0)
+    for file in tmp_path.glob("batch_id=0/run_seq=[234]/*.parquet"):
+        file.write_text("Corrupted for this test, so that reading it fails.")
+    batch = frame(spark, "listings", [listing(2, 1), listing(2, 5)])
+    assert values(log.read_periods_of(batch), "run_seq") == [1, 5]

@@ -2,10 +2,12 @@
 
 import hashlib
 import json
+import os
 from dataclasses import dataclass, field
 from datetime import date
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from forecourt.plans import history, transfer
 from forecourt.plans.dashboard_sql import LISTING_VIEW_SQL
@@ -16,6 +18,7 @@ from forecourt.sources.versioned import KeyedTable
 from tests.support import (
     arrow_table,
     assert_same_rows,
+    car,
     frame,
     listing,
     manifest,
@@ -78,7 +81,7 @@ def test_listing_files_are_typed_and_broken_lines_set_aside(spark, tmp_path):
     for _ in range(2):
         imported = transfer.import_listing_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert_same_rows(imported, rows)
-    quarantine = KeyedTable(spark, f"{tmp_path}/out/broken_lines", ["file_name"]).read()
+    quarantine = KeyedTable(spark, f"{tmp_path}/out/broken_lines", ["file_path"]).read()
     assert values(quarantine, "broken_line") == sorted(broken)
     assert set(values(quarantine, "file_name")) == {"delivery.json"}
 
@@ -96,6 +99,58 @@ def test_csv_exports_become_a_history(spark, tmp_path):
     assert set(values(spells, "listed_on", "sold_on")) == {(first, second), (second, None)}
 
 
+def test_of_two_exports_in_one_hour_the_later_stands_with_all_its_parts(spark, tmp_path):
+    for id, name in enumerate(["retry.part1", "first", "retry.part2"]):
+        path = tmp_path / f"{name}_2025032512.csv"
+        pd.DataFrame([listing(id)])[LISTING_COLUMNS].to_csv(path)
+        os.utime(path, (1_700_000_000 + id,) * 2)
+    assert values(transfer.import_csv_snapshots(spark, str(tmp_path)), "id") == [0, 2]
+
+
+def test_a_late_row_joins_its_run_once_and_a_mended_file_leaves_the_quarantine(spark, tmp_path):
+    def deliver(folder, lines):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / "cars.json").write_text("\n".join(lines))
+        imported = transfer.import_listing_files(spark, f"{tmp_path}/{folder}", f"{tmp_path}/out")
+        return values(imported, "id")
+
+    lines = [json.dumps({"run_seq": 1, "id": id}) for id in range(101)]
+    deliver("first", lines[:100])
+    assert deliver("late", [lines[100], '{"run_seq": 2, "id": 500}', "{"]) == [*range(101), 500]
+    assert deliver("late", lines[100:]) == list(range(101))
+    assert KeyedTable(spark, f"{tmp_path}/out/broken_lines", ["file_path"]).read().count() == 0
+
+
+def test_a_late_page_joins_its_run_once(spark, tmp_path):
+    for page_no in range(1, 12):
+        folder = tmp_path / ("first" if page_no <= 10 else "late") / "run_1"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"search_1_page_{page_no}.html").write_text("<p>")
+
+    def deliver(folder, **options):
+        locations = (f"{tmp_path}/{folder}", f"{tmp_path}/out")
+        pages = transfer.import_page_files(spark, *locations, **options)
+        return values(pages, "page_no"), sorted(tmp_path.glob("out/*/*.parquet"))
+
+    assert deliver("first") == deliver("late", from_run=2)
+    stored = deliver("late")
+    assert stored[0] == list(range(1, 12))
+    assert deliver("late") == stored
+
+
+def test_clustered_ids_are_read_in_even_shares_under_the_given_login(spark):
+    ids = [-(2**63), *range(0, 1600, 4), 2**63 - 1]
+    # The user and password are made up for this test.
+    with connect(spark) as embedded, connect(spark, embedded.url, "clerk", "pw", 4) as database:
+        for name in State._fields:
+            database.append(frame(spark, name, [car(id) for id in ids]), name)
+        rows = database.read("clerk.offers", TABLES["offers"])
+        shares = values(rows.groupBy(F.spark_partition_id()).count(), "count")
+        assert len(shares) == 4 and sum(shares) == len(ids) and max(shares) < 0.3 * len(ids)
+        listings = transfer.database_read_listings(spark, embedded.url, user="clerk", connections=2)
+        assert listings.count() == len(ids)
+
+
 def test_appends_add_up_and_keep_any_value(spark):
     rows = frame(spark, "staged_plans", AWKWARD_ROWS + [listing(-5), listing(None, name=None)])
     with connect(spark) as database:
