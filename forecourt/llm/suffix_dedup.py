@@ -43,7 +43,7 @@ from forecourt.llm.texts import LOW_BYTES, Texts, id_and_text, overlapping, text
 
 SUFFIXES_PER_RUN = 150_000
 SUFFIXES_PER_MERGE = 50_000
-# Splitters are sampled through the driver and broadcast. Beyond this many, ranges get hashed lanes.
+# Splitters are broadcast. Where more merges than this are needed, each range has hashed lanes.
 MAX_RANGES = 4096
 _SAMPLES_PER_RANGE = 32
 _MERGES_PER_PARTITION = 4

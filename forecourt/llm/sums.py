@@ -8,7 +8,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from forecourt.llm.runtime import grouped
+from forecourt.llm.runtime import grouped, shuffle_partitions
 
 SLICES = 128
 _SLICE_ROWS = "slice long, data binary"
@@ -23,7 +23,8 @@ def summed(
     """The sum of the arrays of ``shape`` that ``parts_of`` yields for the partitions of ``rows``.
 
     Each task cuts its own sum into slices along the first axis, and a shuffle adds up each slice in
-    double precision. ``finish`` converts a summed slice before it is collected.
+    double precision. There are no more such tasks than shuffle partitions, however large the input
+    is. ``finish`` converts a summed slice before it is collected.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,7 +48,8 @@ def summed(
         if total is not None:
             yield _slice_row(current, finish(total))
 
-    slices = grouped(rows.mapInArrow(send, _SLICE_ROWS), ["slice"]).mapInArrow(add, _SLICE_ROWS)
+    sent = rows.coalesce(shuffle_partitions(rows.sparkSession)).mapInArrow(send, _SLICE_ROWS)
+    slices = grouped(sent, ["slice"]).mapInArrow(add, _SLICE_ROWS)
     found = [_unpack(data) for _, data in sorted(slices.collect())]
     return np.concatenate(found) if found else finish(np.zeros(shape))
 
