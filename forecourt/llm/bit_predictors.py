@@ -5,6 +5,7 @@ its negative. A context's row of a table has a cell for each value of the next h
 holds the four predictions on the way to that value. One lookup thus serves four bits.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -60,22 +61,14 @@ class Stream(NamedTuple):
         history[bounds[:-1, None] + np.arange(len(_LEAD_IN))] = int.from_bytes(END * 8)
         return cls(bounds[:-1] + len(_LEAD_IN), bounds[1:], symbols, history, word_shift)
 
-    def cells(self, places: np.ndarray, row_bits: int) -> np.ndarray:
-        """For each context and place, the table cells of the byte's high and low half."""
-        history, symbols = self.history[places], self.symbols[places].astype(np.uint32)
-        contexts = np.empty((CONTEXTS, len(places)), np.uint64)
-        shifts = [*(64 - 8 * order for order in ORDERS), self.word_shift[places]]
-        for context, shift in zip(contexts, shifts):
-            np.right_shift(history, shift, out=context)
-        contexts *= 0x9E3779B97F4A7C15
-        contexts >>= 32
-        before_high, high = contexts.astype(np.uint32), symbols >> 4
-        before_low = (before_high + (high + 1)) * np.uint32(0x85EBCA6B)
-        table = np.arange(CONTEXTS, dtype=np.uint32)[:, None] << row_bits + 4
-        cells = np.empty((CONTEXTS, len(places), 2), np.intp)
-        cells[:, :, 0] = before_high >> 32 - row_bits << 4 | high | table
-        cells[:, :, 1] = before_low >> 32 - row_bits << 4 | symbols & 15 | table
-        return cells
+    def contexts(self, places: np.ndarray) -> Iterator[np.ndarray]:
+        """For each context in turn, its 32-bit hash at all ``places``."""
+        history = self.history.take(places)
+        for shift in (*(64 - 8 * order for order in ORDERS), self.word_shift.take(places)):
+            context = history >> shift
+            context *= 0x9E3779B97F4A7C15
+            context >>= 32
+            yield context.astype(np.uint32)
 
     def echoes(self) -> np.ndarray:
         """The eight predictions, packed, that each byte gets from its own text's last like place.
@@ -92,6 +85,13 @@ class Stream(NamedTuple):
         return echoes
 
 
+def cells(hashes: np.ndarray, symbols: np.ndarray, row_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """A table's cells for the high and the low half of each byte, after its context."""
+    high = symbols >> 4
+    with_high = (hashes + (high + 1)) * np.uint32(0x85EBCA6B)
+    return hashes >> 32 - row_bits << 4 | high, with_high >> 32 - row_bits << 4 | symbols & 15
+
+
 def model_texts(texts: Texts) -> list[bytes]:
     """Each text as its words with A to Z lowered, a space after each, and then an end mark."""
     words = texts.lowered().words().spaced()
