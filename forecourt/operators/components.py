@@ -31,14 +31,14 @@ def connected_components(
     levels = []
     for seed in count():
         pieces = scratch.table(_merge_within_tasks(edges, seed, edges_per_task))
-        chosen = pieces.groupBy("node").agg(F.min("piece").alias("component"))
+        chosen = pieces.groupBy("node").agg(F.min_by("piece", "rank").alias("component"))
         levels.append(chosen)
         ties = join_back(pieces, chosen, ["node"]).where(F.col("piece") != F.col("component"))
         ties = scratch.table(ties.selectExpr("component AS a", "piece AS b").distinct())
         remaining = ties.count()
         if not remaining:
             break
-        edges = ties.repartitionByRange(math.ceil(remaining / edges_per_task), "a", "b")
+        edges = _by_neighbourhood(ties, math.ceil(2 * remaining / edges_per_task))
 
     labels = levels.pop()
     for level in reversed(levels):
@@ -47,19 +47,25 @@ def connected_components(
     return labels
 
 
+def _by_neighbourhood(edges: DataFrame, tasks: int) -> DataFrame:
+    """Each edge at both its ends, so a node meets all its neighbours unless it has too many."""
+    both_ways = edges.union(edges.select("b", "a"))
+    return both_ways.repartitionByRange(tasks, "a", F.pmod(F.xxhash64("b"), F.lit(tasks)))
+
+
 def _merge_within_tasks(edges: DataFrame, seed: int, edges_per_task: int) -> DataFrame:
     scramble = np.uint64(random.Random(seed).getrandbits(64) | 1)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, edges_per_task):
             ends = np.concatenate([chunk["a"].to_numpy(), chunk["b"].to_numpy()])
-            order = ends.view(np.uint64) * scramble
-            _, first, index = np.unique(order, return_index=True, return_inverse=True)
+            order = (ends.view(np.uint64) * scramble).view(np.int64)
+            ranks, first, index = np.unique(order, return_index=True, return_inverse=True)
             nodes = ends[first]
             roots = lowest_connected(len(nodes), *np.split(index, 2))
-            yield pa.record_batch({"node": nodes, "piece": nodes[roots]})
+            yield pa.record_batch({"node": nodes, "piece": nodes[roots], "rank": ranks[roots]})
 
-    return edges.mapInArrow(merge, "node bigint, piece bigint")
+    return edges.mapInArrow(merge, "node bigint, piece bigint, rank bigint")
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
