@@ -101,6 +101,28 @@ def test_bytes_match_a_scan(spark, rows, length, crowd):
     assert found == scan(rows, str.encode, length)
 
 
+def test_results_do_not_depend_on_how_much_a_task_holds_at_once(spark, monkeypatch):
+    limits = {
+        "anchors.ANCHORS_PER_BUCKET": 300,
+        "anchors.MAX_CROWDED": 5,
+        "substring_dedup._REMEMBERED_EXCERPTS": 50,
+        "suffix_dedup.SUFFIXES_PER_RUN": 200,
+        "suffix_dedup.MAX_RANGES": 3,
+    }
+    for name, limit in limits.items():
+        monkeypatch.setattr(f"forecourt.llm.{name}", limit)
+    session, rows = spark.newSession(), patchwork(4, 150)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8k")
+    docs = documents(session, rows)
+    for remove, units_of, size in [
+        (remove_repeated_passages, words_of, 20),
+        (remove_repeated_bytes, str.encode, 100),
+    ]:
+        found = [row["spans"] for row in by_id(remove(docs, size, crowd=20))]
+        assert found == [spans for *_, spans in scan(rows, units_of, size)]
+
+
 def test_the_remaining_text_keeps_its_layout(spark):
     rows = [(1, " a b\nc  d "), (2, "x\ty a b c d z\n\nw")]
     found = remove_repeated_passages(documents(spark, rows), window=4)
