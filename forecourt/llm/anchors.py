@@ -27,7 +27,7 @@ _KEY_BITS = 36
 _ENTRY = np.dtype(
     [("key", "<u8"), ("doc_id", "<i8"), ("position", "<i4"), ("count", "<i4"), ("indexed", "?")]
 )
-_MATCHES = "doc_id long, positions array<int>, key long, count long"
+_MATCHES = "doc_id long, position int, key long, count long"
 
 
 class Anchors(NamedTuple):
@@ -80,7 +80,7 @@ def find_hits(
 
     frequent = matches.where("key IS NOT NULL").orderBy(F.desc("count"), "key").limit(MAX_CROWDED)
     keys = np.sort(frequent.select("key").toArrow()["key"].to_numpy().view(np.uint64))
-    positions = F.sort_array(F.array_distinct(F.flatten(F.collect_list("positions"))))
+    positions = F.sort_array(F.array_distinct(F.collect_list("position")))
     hits = matches.where("doc_id IS NOT NULL").groupBy("doc_id").agg(positions.alias("hits"))
     touched = docs.join(hits, "doc_id").dropDuplicates(["doc_id"])
     return touched.sortWithinPartitions("doc_id"), Crowded(keys, buckets)
@@ -163,7 +163,7 @@ def _unpack(parcels: pa.ChunkedArray) -> np.ndarray:
 
 
 def _matches(batches: Iterator[pa.RecordBatch], crowd: int) -> Iterator[pa.RecordBatch]:
-    """Per bucket: a row for each document with hits, and a row for each crowded key."""
+    """Per bucket: a row for each hit, and a row for each crowded key."""
     for bucket in each_group(batches, ["bucket"]):
         entries = _unpack(bucket["parcel"])
         total, indexed = entries["count"].astype(np.int64), entries["indexed"].copy()
@@ -174,10 +174,7 @@ def _matches(batches: Iterator[pa.RecordBatch], crowd: int) -> Iterator[pa.Recor
             indexed[shared] = np.repeat(np.logical_or.reduceat(indexed[shared], starts), sizes)
 
         hits = entries[(entries["count"] == 0) | (total > 1) & indexed]
-        hits = hits[np.argsort(hits["doc_id"])]
-        first = np.flatnonzero(run_starts(hits["doc_id"]))
-        positions = pa.ListArray.from_arrays(np.append(first, len(hits)), hits["position"].copy())
-        yield _match_rows(doc_id=hits["doc_id"][first], positions=positions)
+        yield _match_rows(doc_id=hits["doc_id"].copy(), position=hits["position"].copy())
         keys, first = np.unique(entries["key"][total > crowd], return_index=True)
         yield _match_rows(key=keys.view(np.int64), count=total[total > crowd][first])
 
@@ -185,6 +182,6 @@ def _matches(batches: Iterator[pa.RecordBatch], crowd: int) -> Iterator[pa.Recor
 def _match_rows(**filled: pa.Array | np.ndarray) -> pa.RecordBatch:
     """Rows in which the columns that are not ``filled`` are null."""
     size = len(next(iter(filled.values())))
-    number, numbers = pa.nulls(size, pa.int64()), pa.nulls(size, pa.list_(pa.int32()))
-    blank = {"doc_id": number, "positions": numbers, "key": number, "count": number}
+    wide, narrow = pa.nulls(size, pa.int64()), pa.nulls(size, pa.int32())
+    blank = {"doc_id": wide, "position": narrow, "key": wide, "count": wide}
     return pa.record_batch(blank | filled)
