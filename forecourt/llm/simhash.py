@@ -51,7 +51,7 @@ def simhash_groups(
         members = _split_crowded(members, max_distance, max_bucket, scratch)
         verify = partial(_verified_links, max_distance=max_distance)
         edges = grouped(members, ["bucket"], "node").mapInArrow(verify, "a long, b long")
-        groups = distinct.join(smallest_reachable(edges, scratch), "node", "left")
+        groups = distinct.join(smallest_reachable(scratch.table(edges), scratch), "node", "left")
         component = F.coalesce("component_id", "node").alias("component_id")
         groups = results.table(groups.select("fingerprint", component))
     kept = (F.col("doc_id") == F.col("component_id")).alias("kept")
