@@ -41,13 +41,13 @@ from forecourt.llm.spans import (
 from forecourt.llm.suffix_runs import front_code, front_decode, merge_runs, shared_with_previous
 from forecourt.llm.texts import LOW_BYTES, Texts, id_and_text, overlapping, text_blocks
 
-SUFFIXES_PER_RUN = 150_000
+SUFFIXES_PER_RUN = 120_000
 SUFFIXES_PER_MERGE = 50_000
 # Splitters are broadcast. Where more merges than this are needed, each range has hashed lanes.
 MAX_RANGES = 4096
 _SAMPLES_PER_RANGE = 32
 _MERGES_PER_PARTITION = 4
-_HITS_AT_ONCE = 2000
+_HITS_AT_ONCE = 500
 # Stands for what lies outside a text. It never counts as a match, because sizes are kept too.
 _OUTSIDE = 0xFF
 _PLACE = np.dtype([("doc_id", "<i8"), ("position", "<i4"), ("back", "u1"), ("ahead", "u1")])
