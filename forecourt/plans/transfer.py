@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators import cleaning
-from forecourt.operators.view import display_rows
-from forecourt.schemas import PAGE_KEY, TABLES, State
+from forecourt.operators.view import display_rows, state_rows
+from forecourt.plans.loader import Loader, read_snapshots
+from forecourt.schemas import OFFER_KEY, PAGE_KEY, TABLES, State
 from forecourt.session import run_together
 from forecourt.sources import listing_files
 from forecourt.sources.archive import read_archive, write_archive
 from forecourt.sources.csv_snapshots import hourly_manifests, read_csv_snapshots
 from forecourt.sources.database import CONNECTIONS, connect
+from forecourt.sources.mirror import Mirror, sync_tables
 from forecourt.sources.page_files import read_page_files, run_folders
 from forecourt.sources.scratch import Scratch, fresh_folder, materialize
+from forecourt.sources.state import read_opening_state
 from forecourt.sources.tables import read_by_run, read_table, upsert_by_run, write_by_run
 from forecourt.sources.versioned import KeyedTable
 
@@ -122,3 +125,46 @@ def database_read_listings(
     tables = zip(State._fields, (vehicles, offers, sale_status))
     with connect(spark, url, user, password, connections) as database:
         return display_rows(State(*(database.read(t, TABLES[name]) for name, t in tables)))
+
+
+def sync_state_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    url: str | None = None,
+    vehicles: str = "vehicles",
+    offers: str = "offers",
+    sale_status: str = "sale_status",
+    user: str | None = None,
+    password: str | None = None,
+    connections: int = CONNECTIONS,
+    archive_dir: str | None = None,
+    report_dir: str | None = None,
+) -> DataFrame:
+    """Load the waiting snapshots, then bring a database's three state tables up to date as a unit.
+
+    A table that the database lacks is first copied from the opening state. After that only inserts,
+    updates and deletes are sent, so syncing the same state again changes no row. Returns the tables
+    as read back, one row per id and plan; ``vehicle_change``, ``offer_change`` and
+    ``status_change`` tell whether the row of each was ``inserted``, ``updated`` or ``kept``.
+    """
+    mirrors = {
+        "vehicle_change": Mirror(vehicles, TABLES["vehicles"], ["id"]),
+        "offer_change": Mirror(offers, TABLES["offers"], OFFER_KEY),
+        "status_change": Mirror(sale_status, TABLES["sale_status"], ["id"]),
+    }
+    with connect(spark, url, user, password, connections) as database, Scratch(spark) as scratch:
+        opening = zip(mirrors.values(), read_opening_state(spark, data_dir))
+        missing = [(mirror, rows) for mirror, rows in opening if not database.has(mirror.table)]
+        sync_tables(database, missing, scratch)
+
+        loader = Loader.at(spark, data_dir, state_dir, archive_dir, report_dir)
+        loader.load(*read_snapshots(spark, data_dir))
+        sent = sync_tables(database, list(zip(mirrors.values(), loader.store.current())), scratch)
+
+        stored = (database.read(mirror.table, mirror.schema) for mirror in mirrors.values())
+        rows = state_rows(State(*stored))
+        for (column, mirror), changes in zip(mirrors.items(), sent):
+            marks = changes.select(*mirror.key, F.col("change").alias(column))
+            rows = rows.join(marks, mirror.key, "left")
+        return materialize(rows.fillna("kept", list(mirrors)))

@@ -1,6 +1,7 @@
 """What the jobs in ``transfer`` that read the input tables return, as DuckDB SQL."""
 
-from forecourt.plans.common_sql import CLEAN, RUN_TIME
+from forecourt.plans.common_sql import ATTRIBUTES, CLEAN, RUN_TIME
+from forecourt.plans.loading_sql import LOADED
 
 ARCHIVE_SNAPSHOTS_SQL = f"""
 WITH {CLEAN},
@@ -14,3 +15,22 @@ SELECT run_hour, clean.* EXCLUDE (run_seq) FROM hours JOIN clean USING (run_seq)
 """
 
 DATABASE_BULK_APPEND_SQL = "SELECT * FROM staged_plans"
+
+
+def _change(table: str, key: str, payload: str) -> str:
+    def found(columns: str) -> str:
+        equal = (f"was.{name} IS NOT DISTINCT FROM now.{name}" for name in columns.split(", "))
+        return f"EXISTS (FROM {table} was WHERE {' AND '.join(equal)})"
+
+    whole = found(f"{key}, {payload}")
+    return f"CASE WHEN {whole} THEN 'kept' WHEN {found(key)} THEN 'updated' ELSE 'inserted' END"
+
+
+SYNC_STATE_TO_DATABASE_SQL = f"""
+WITH {LOADED}
+SELECT now.*,
+    {_change("vehicles", "id", ATTRIBUTES)} AS vehicle_change,
+    {_change("offers", "id, pc_type", "monthly_cost, price")} AS offer_change,
+    {_change("sale_status", "id", "crawled_at, is_sold, sold_at")} AS status_change
+FROM final_state now
+"""

@@ -43,11 +43,16 @@ class Database:
     table_setup: str | None = None
 
     def append(self, rows: DataFrame, table: str, batch_rows: int = BATCH_ROWS) -> None:
-        """Append all of ``rows`` to ``table`` exactly once, or none; a missing table is created.
+        """Append all of ``rows`` to ``table`` exactly once, or none; create it if need be."""
+        with self.landed(rows, table, batch_rows) as landing:
+            self._move(landing, table, rows.columns)
 
-        A task that is lost just after it committed is run again and sends its rows twice. So tasks
-        upload to a landing table of this call's own, which is counted before the database moves its
-        rows over in one statement.
+    @contextmanager
+    def landed(self, rows: DataFrame, table: str, batch_rows: int = BATCH_ROWS) -> Iterator[str]:
+        """A new table beside ``table`` that holds exactly ``rows`` for the length of the block.
+
+        A task that is lost just after it committed is run again and sends its rows twice. So the
+        landing table is counted, and filled anew if the count is off.
         """
         expected = rows.count()
         for _ in range(_UPLOAD_ATTEMPTS):
@@ -55,11 +60,11 @@ class Database:
             try:
                 self.upload(rows, landing, batch_rows)
                 if self._fetch(f"SELECT COUNT(*) FROM {landing}") == expected:
-                    self._move(landing, table, rows.columns)
+                    yield landing
                     return
             finally:
-                if self._has(landing):
-                    self._execute(f"DROP TABLE {landing}")
+                if self.has(landing):
+                    self.execute(f"DROP TABLE {landing}")
         raise RuntimeError(f"No upload for {table} held the expected {expected:,} rows")
 
     def upload(self, rows: DataFrame, table: str, batch_rows: int) -> None:
@@ -70,7 +75,7 @@ class Database:
         options = {**self._options(table), "batchsize": batch_rows}
         rows.limit(0).write.save(format="jdbc", **options)
         if self.table_setup:
-            self._execute(self.table_setup.format(table=table))
+            self.execute(self.table_setup.format(table=table))
         rows.write.save(format="jdbc", mode="append", **options)
 
     def read(self, table: str, schema: StructType, split_on: str = "id") -> DataFrame:
@@ -79,21 +84,60 @@ class Database:
         Each connection reads the rows with one hash of the integer column ``split_on``, so
         every row comes once and the shares are even however the values cluster.
         """
-        column = self._dialect().quoteIdentifier(split_on)
-        share = _SHARE.format(column=column, readers=self.connections)
+        share = _SHARE.format(column=self.quoted(split_on), readers=self.connections)
         shares = [f"{share} = {number}" for number in range(self.connections)]
         read = self.spark.read.jdbc
         return read(self.url, table, predicates=shares, properties=dict(self.properties)).to(schema)
 
+    def create(self, table: str, schema: StructType, key: list[str]) -> None:
+        """Create an empty ``table`` with the column types of ``upload`` and a primary ``key``."""
+        sql = self.spark._jvm.org.apache.spark.sql
+        columns = []
+        for column in schema:
+            kind = sql.types.DataType.fromJson(column.dataType.json())
+            match = sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(kind, self._dialect())
+            required = " NOT NULL" if column.name in key else ""
+            columns.append(f"{self.quoted(column.name)} {match.databaseTypeDefinition()}{required}")
+        listed = ", ".join(columns)
+        self.execute(f"CREATE TABLE {table} ({listed}, PRIMARY KEY ({self.quoted(*key)}))")
+
+    def index(self, table: str, key: list[str]) -> None:
+        """Give a filled ``table`` a unique index on ``key``."""
+        name = f"{table.rpartition('.')[2]}_key"
+        self.execute(f"CREATE UNIQUE INDEX {name} ON {table} ({self.quoted(*key)})")
+
+    def has(self, table: str) -> bool:
+        """Whether ``table`` exists and can be read."""
+        try:
+            self.execute(self._dialect().getTableExistsQuery(table))
+        except Py4JJavaError:
+            return False
+        return True
+
+    def execute(self, *statements: str) -> None:
+        """Run ``statements`` as one transaction: if one fails, none takes effect."""
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    def quoted(self, *columns: str) -> str:
+        """Column names as this database's SQL spells them, separated by commas."""
+        return ", ".join(map(self._dialect().quoteIdentifier, columns))
+
     def _move(self, landing: str, table: str, columns: list[str]) -> None:
-        dialect = self._dialect()
-        if self._has(table):
-            listed = ", ".join(dialect.quoteIdentifier(name) for name in columns)
-            self._execute(f"INSERT INTO {table} ({listed}) SELECT {listed} FROM {landing}")
+        if self.has(table):
+            listed = self.quoted(*columns)
+            self.execute(f"INSERT INTO {table} ({listed}) SELECT {listed} FROM {landing}")
         elif self.url.startswith("jdbc:derby:"):
-            self._execute(f"RENAME TABLE {landing} TO {table.rpartition('.')[2]}")
+            self.execute(f"RENAME TABLE {landing} TO {table.rpartition('.')[2]}")
         else:
-            self._execute(f"ALTER TABLE {landing} RENAME TO {table.rpartition('.')[2]}")
+            self.execute(f"ALTER TABLE {landing} RENAME TO {table.rpartition('.')[2]}")
 
     def _options(self, table: str) -> dict[str, object]:
         own = {"url": self.url, "dbtable": table, "numPartitions": self.connections}
@@ -107,10 +151,6 @@ class Database:
         properties.putAll(dict(self.properties))
         return closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties))
 
-    def _execute(self, statement: str) -> None:
-        with self._connection() as connection:
-            connection.createStatement().execute(statement)
-
     def _fetch(self, query: str) -> int:
         """The whole number that a query returns; zero for null."""
         with self._connection() as connection:
@@ -118,13 +158,6 @@ class Database:
             result.next()
             return result.getLong(1)
 
-    def _has(self, table: str) -> bool:
-        try:
-            self._execute(self._dialect().getTableExistsQuery(table))
-        except Py4JJavaError:
-            return False
-        return True
-
 
 @contextmanager
 def connect(
