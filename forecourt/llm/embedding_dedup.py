@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import partner_pairs, segment_sums
+from forecourt.llm.arrays import offsets_of, partner_pairs, segment_sums
 from forecourt.llm.clusters import smallest_reachable, with_links
 from forecourt.llm.runtime import Workspace, group_offsets, grouped, whole_groups
 from forecourt.operators.skew import join_back
@@ -61,7 +61,8 @@ def embedding_groups(
         hashed = _with_cliques(hashed, threshold, tile_rows, scratch)
 
         tiles = _tiles(hashed, tile_rows, scratch).join(hashed, "node")
-        tiles = tiles.where(F.size("embedding") == F.col("width"))
+        so_far = F.slice("buckets", 1, F.shiftright("bucket", _MAX_BITS).cast("int") + 1)
+        tiles = tiles.where(F.size("embedding") == F.col("width")).withColumn("buckets", so_far)
         verify = partial(_verified_links, threshold=threshold)
         links = grouped(tiles, _TILE, "chunk", "node").mapInArrow(verify, _LINKS)
         links = scratch.table(links.unionByName(_clique_links(hashed)))
@@ -167,22 +168,29 @@ def _tiles(hashed: DataFrame, tile_rows: int, scratch: Workspace) -> DataFrame:
     """Cut each shared bucket into chunks, and send a node to every pair of chunks with its own.
 
     A bucket's largest clique, its ``core``, fills the last chunks, which need not meet each other.
-    Only ids move here, so vectors that are alone in a bucket are never shuffled for it.
+    Only ids move here, so vectors that are alone in a bucket are never shuffled for it. Near copies
+    meet in most tables; of the buckets with the same members, only the earliest has new pairs.
     """
     members = _members(hashed, "clique")
     clique_size = F.when(F.col("clique").isNotNull(), F.col("count"))
     in_core, everyone = F.zeroifnull(F.max(clique_size)), F.sum("count")
     shared = scratch.table(
         members.groupBy("width", "bucket", "clique")
-        .count()
+        .agg(F.count("*"), F.min("node"), F.bit_xor(F.xxhash64("node")))
+        .toDF("width", "bucket", "clique", "count", "first", "digest")
         .groupBy("width", "bucket")
         .agg(
             everyone.alias("size"),
+            F.min("first").alias("first"),
+            F.bit_xor("digest").alias("digest"),
             F.max_by("clique", clique_size).alias("core"),
             F.ceil(in_core / tile_rows).alias("inner"),
             F.ceil((everyone - in_core) / tile_rows).alias("outer"),
         )
         .where("size > 1 AND outer > 0")
+        .groupBy("width", "size", "first", "digest", "core", "inner", "outer")
+        .agg(F.min("bucket").alias("bucket"))
+        .drop("size", "first", "digest")
     )
     inner, outer, spread = F.col("inner"), F.col("outer"), F.xxhash64("node")
     is_core = F.col("clique") == F.col("core")
@@ -223,8 +231,9 @@ def _compare(tiles: pa.Table, width: int, threshold: float) -> pa.RecordBatch:
 def _new_pairs(tiles: pa.Table, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs in each tile that share no clique and no earlier table, so a link counts once."""
     chunk, low, high = (tiles[name].to_numpy() for name in ("chunk", "low", "high"))
-    buckets = np.asarray(pc.list_flatten(tiles["buckets"])).reshape(len(chunk), -1).T.copy()
     table = tiles["bucket"].to_numpy() >> _MAX_BITS
+    # A row carries its buckets only up to the table of its tile.
+    buckets, starts = np.asarray(pc.list_flatten(tiles["buckets"])), offsets_of(table + 1)
     offsets = group_offsets(tiles, _TILE)
     sizes = np.diff(offsets)
     end = np.repeat(offsets[1:], sizes)
@@ -236,6 +245,7 @@ def _new_pairs(tiles: pa.Table, limit: int) -> Iterator[tuple[np.ndarray, np.nda
         apart = loose[left] | loose[right] | (clique[left] != clique[right])
         left, right = left[apart], right[apart]
         for earlier in range(table[left].max(initial=0)):
-            new = (table[left] <= earlier) | (buckets[earlier][left] != buckets[earlier][right])
+            there = buckets.take(starts + earlier, mode="clip")
+            new = (table[left] <= earlier) | (there[left] != there[right])
             left, right = left[new], right[new]
         yield left, right
