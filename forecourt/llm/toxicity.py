@@ -38,11 +38,12 @@ _CELLS = [f"fold{fold}_label{label}" for fold in range(FOLDS) for label in (0, 1
 
 
 class _Spelling(NamedTuple):
-    """A block of texts as the different words of each, and those words as grams."""
+    """A block of texts as the different words of each with their counts, and the words as grams."""
 
     n_words: np.ndarray
     text_offsets: np.ndarray
     text_words: np.ndarray
+    repeats: np.ndarray
     word_offsets: np.ndarray
     word_grams: np.ndarray
     grams: np.ndarray
@@ -57,9 +58,9 @@ class ToxicityModel(NamedTuple):
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``score`` from 0 to 1, and both length-normalised log-likelihoods.
 
-        A word counts once in a text, however often it is repeated. A null or empty text has no
-        evidence and gets the score of a harmless one. Repeats of a row get the same result, rows
-        without an id get none, and other columns are ignored.
+        Every occurrence of a word counts, so the score follows the share of toxic words at any
+        length. A null or empty text has no evidence and gets the score of a harmless one. Repeats
+        of a row get the same result, rows without an id get none, and other columns are ignored.
         """
         model = share(docs.sparkSession, self)
 
@@ -104,13 +105,13 @@ def _spell(texts: Texts) -> _Spelling:
     """A word's grams reach back to its start, and the last is that of the space after it."""
     words = texts.normalised().words()
     vocabulary, codes = words.vocabulary()
-    text_words, _, text_offsets = distinct_in_segments(codes, words.offsets)
+    text_words, repeats, text_offsets = distinct_in_segments(codes, words.offsets)
     spelt = Texts.of(vocabulary).words().spaced()
     sizes = spelt.ends - spelt.starts + 1
     recent = overlapping(bytes(ORDER - 1) + spelt.data, np.uint64)[: len(spelt.data)].byteswap()
     recent &= LOW_BYTES[np.minimum(ranges(np.ones_like(sizes), sizes), ORDER)]
-    n_words = np.diff(words.offsets)
-    return _Spelling(n_words, text_offsets, text_words, offsets_of(sizes), *pd.factorize(recent))
+    per_text = (np.diff(words.offsets), text_offsets, text_words, repeats)
+    return _Spelling(*per_text, offsets_of(sizes), *pd.factorize(recent))
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +149,8 @@ def _log_likelihoods(language: KneserNey, texts: Texts) -> np.ndarray:
     per_gram = language.log_probabilities(spelling.grams)
     per_word = segment_sums(per_gram.take(spelling.word_grams, axis=0), spelling.word_offsets)
     per_word[:, 1] = np.maximum(per_word[:, 0], per_word[:, 1] - TOXIC_WORD_PRICE)
-    per_text = segment_sums(per_word.take(spelling.text_words, axis=0), spelling.text_offsets)
+    weighted = per_word.take(spelling.text_words, axis=0) * spelling.repeats[:, None]
+    per_text = segment_sums(weighted, spelling.text_offsets)
     return np.ascontiguousarray(per_text.T / (spelling.n_words + PRIOR_WORDS))
 
 

@@ -66,6 +66,21 @@ def test_unseen_spellings_and_odd_rows(spark):
     assert [doc_id for doc_id, score in scored if not 0 <= score < 0.5] == [1]
 
 
+def test_a_long_text_is_as_toxic_as_a_short_one_with_the_same_share_of_insults(spark):
+    # "Grobnak" is an insult made up for this test.
+    def insulting(seed, length):
+        words = prose(seed, length).split()
+        return " ".join(word if n % 60 else "grobnak" for n, word in enumerate(words))
+
+    rows = [(n, prose(n, 240) if n % 4 else insulting(n, 240)) for n in range(200)]
+    known = [(n, int(n % 4 == 0)) for n in range(200)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, known))
+    asked = [(1, insulting(900, 240)), (2, insulting(901, 20_000)), (3, prose(901, 20_000))]
+    scores = dict(values(model.score(documents(spark, asked)), "doc_id", "score"))
+    assert scores[2] == pytest.approx(scores[1], abs=0.05)
+    assert scores[2] >= 0.7 and scores[3] < 0.3
+
+
 def test_without_labels_every_score_is_even(spark):
     model = fit_toxicity(documents(spark, []), labels(spark, []))
     assert model.score(documents(spark, [])).count() == 0
