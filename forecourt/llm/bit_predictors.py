@@ -1,21 +1,22 @@
-"""Predictions of a text's next bit from hashed contexts, the inputs of context mixing.
+"""Predictions of a text's next bit from its contexts, the inputs of context mixing.
 
 A prediction is the log-odds of the bit that really follows, in sixteenths; that of the other bit is
-its negative. A context's row of a table has a cell for each value of the next half byte, which
-holds the four predictions on the way to that value. One lookup thus serves four bits.
+its negative. A table holds the eight predictions on the way to each byte that has followed a
+context. One lookup thus serves eight bits.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 
-from forecourt.llm.arrays import offsets_of, owners
+from forecourt.llm.arrays import offsets_of, owners, run_starts, scramble
 from forecourt.llm.texts import SPACE, Texts, overlapping
 
 # Contexts are this many preceding bytes. One more is the word so far, up to eight bytes.
 ORDERS = (2, 4, 6)
-CONTEXTS = len(ORDERS) + 1
+WORD = len(ORDERS)
+CONTEXTS = WORD + 1
 # A last predictor repeats what followed this many bytes when they last occurred in the same text.
 ECHO_ORDER = 7
 PREDICTORS = CONTEXTS + 1
@@ -23,14 +24,18 @@ UNIT = 1 / 16
 # UTF-8 never uses this byte.
 END = b"\xff"
 MAX_TEXTS = 40
+# A pair is a context's key and then the byte that follows it.
+TALLY = np.dtype([("pair", "<i8"), ("count", "<i8")])
+_KEY_BITS = 53
 # Added to the count of each value of a bit.
 _PRIOR = 0.1
 _LEAD_IN = END * 7 + b" "
-# By the difference between the echoed and the true byte: agree up to the first wrong bit.
-_ECHO = np.array(
-    [([32] * (8 - wrong.bit_length()) + [-32] + [0] * 7)[:8] for wrong in range(256)] + [[0] * 8],
+# By the difference between an expected and the true byte: agree up to the first wrong bit.
+_AGREEMENT = np.array(
+    [([1] * (8 - wrong.bit_length()) + [-1] + [0] * 7)[:8] for wrong in range(256)] + [[0] * 8],
     np.int8,
-).view(np.uint64)[:, 0]
+)
+_ECHO = (32 * _AGREEMENT).view(np.uint64)[:, 0]
 
 
 class Stream(NamedTuple):
@@ -61,14 +66,36 @@ class Stream(NamedTuple):
         history[bounds[:-1, None] + np.arange(len(_LEAD_IN))] = int.from_bytes(END * 8)
         return cls(bounds[:-1] + len(_LEAD_IN), bounds[1:], symbols, history, word_shift)
 
-    def contexts(self, places: np.ndarray) -> Iterator[np.ndarray]:
-        """For each context in turn, its 32-bit hash at all ``places``."""
-        history = self.history.take(places)
-        for shift in (*(64 - 8 * order for order in ORDERS), self.word_shift.take(places)):
-            context = history >> shift
-            context *= 0x9E3779B97F4A7C15
-            context >>= 32
-            yield context.astype(np.uint32)
+    def part(self, texts: slice) -> tuple["Stream", slice]:
+        """Some consecutive texts as a stream of their own, and its place in this one."""
+        starts, ends = self.starts[texts], self.ends[texts]
+        span = slice(starts[0] - len(_LEAD_IN), ends[-1])
+        arrays = (array[span] for array in (self.symbols, self.history, self.word_shift))
+        return Stream(starts - span.start, ends - span.start, *arrays), span
+
+    def inside(self) -> np.ndarray:
+        """Which places belong to a text."""
+        inside = np.ones(len(self.symbols), bool)
+        inside[self.starts[:, None] - 1 - np.arange(len(_LEAD_IN))] = False
+        return inside
+
+    def contexts(self, kind: int, places: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The key of one context at all ``places``: its kind, then its bytes or a word's hash."""
+        if kind == WORD:
+            shift = self.word_shift[places]
+            keys = scramble(self.history[places] >> shift << shift)
+            keys >>= 64 - _KEY_BITS
+        else:
+            keys = self.history[places] >> 64 - 8 * ORDERS[kind]
+        keys |= kind << _KEY_BITS
+        return keys.view(np.int64)
+
+    def pairs(self, kind: int) -> np.ndarray:
+        """The pair of one context and the byte at every place."""
+        pairs = self.contexts(kind)
+        pairs <<= 8
+        pairs |= self.symbols
+        return pairs
 
     def echoes(self) -> np.ndarray:
         """The eight predictions, packed, that each byte gets from its own text's last like place.
@@ -85,11 +112,37 @@ class Stream(NamedTuple):
         return echoes
 
 
-def cells(hashes: np.ndarray, symbols: np.ndarray, row_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """A table's cells for the high and the low half of each byte, after its context."""
-    high = symbols >> 4
-    with_high = (hashes + (high + 1)) * np.uint32(0x85EBCA6B)
-    return hashes >> 32 - row_bits << 4 | high, with_high >> 32 - row_bits << 4 | symbols & 15
+class Table(NamedTuple):
+    """Sorted pairs of a context and a byte, and the eight predictions of each, packed."""
+
+    pairs: np.ndarray
+    predictions: np.ndarray
+
+    @classmethod
+    def of(cls, parts: Iterable[np.ndarray]) -> "Table":
+        """From arrays of ``TALLY`` in which each context's are together, whole and in order."""
+        pairs, predictions = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        for tallies in filter(len, parts):
+            pairs.append(tallies["pair"].copy())
+            predictions.append(_log_odds(pairs[-1], tallies["count"]))
+        pairs, predictions = np.concatenate(pairs), np.concatenate(predictions)
+        predictions = predictions[np.argsort(pairs)]
+        pairs.sort()
+        return cls(pairs, predictions)
+
+    def predict(self, pairs: np.ndarray) -> np.ndarray:
+        """The predictions of any pairs; zero where the table lacks the context.
+
+        A byte that never followed its context goes the way of the most similar one that did, and
+        has even odds after the bit at which they part.
+        """
+        if not len(self.pairs):
+            return np.zeros(len(pairs), np.uint64)
+        after = np.searchsorted(self.pairs, pairs)
+        below, above = (pairs ^ self.pairs.take(at, mode="clip") for at in (after - 1, after))
+        nearest = self.predictions.take(after - (below < above), mode="clip")
+        signs = _AGREEMENT.view(np.uint64).take(np.minimum(below, above), mode="clip")
+        return (nearest.view(np.int8) * signs.view(np.int8)).view(np.uint64)
 
 
 def model_texts(texts: Texts) -> list[bytes]:
@@ -99,16 +152,11 @@ def model_texts(texts: Texts) -> list[bytes]:
     return [words.data[start:end] + END for start, end in zip(bounds, bounds[1:])]
 
 
-def table_of(counts: np.ndarray) -> np.ndarray:
-    """The four predictions of each cell, packed, from rows of 16 counts."""
-    used = np.flatnonzero(counts.any(axis=1))
-    branches, cells = counts[used].astype(np.float32), np.empty((len(used), 16, 4), np.int8)
-    for bit in (3, 2, 1, 0):
-        zero, one = branches[:, ::2], branches[:, 1::2]
-        for_zero = np.rint(np.log((zero + _PRIOR) / (one + _PRIOR)) / UNIT).clip(-127, 127)
-        signs = np.tile(np.repeat(np.int8([1, -1]), 8 >> bit), 1 << bit)
-        cells[:, :, bit] = np.repeat(for_zero.astype(np.int8), 16 >> bit, axis=1) * signs
-        branches = zero + one
-    table = np.zeros(counts.shape, np.uint32)
-    table[used] = cells.view(np.uint32)[:, :, 0]
-    return table
+def _log_odds(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    odds, taken = np.empty((len(pairs), 8), np.int8), counts
+    for bit in reversed(range(8)):
+        first = np.flatnonzero(run_starts(pairs >> 8 - bit))
+        both = np.repeat(np.add.reduceat(counts, first), np.diff(first, append=len(pairs)))
+        ratio = (taken + _PRIOR) / (both - taken + _PRIOR)
+        odds[:, bit], taken = np.rint(np.log(ratio) / UNIT).clip(-127, 127), both
+    return odds.view(np.uint64)[:, 0]

@@ -80,6 +80,19 @@ def test_scores_depend_on_the_text_alone(spark, model):
     assert scores[10_010] == pytest.approx(scores[10_012])
 
 
+def test_scores_do_not_depend_on_how_many_contexts_are_broadcast(spark):
+    asked = documents(spark, [(1, prose(5, 200)), (2, "Ünseen 😀"), *TRAINING[:3]])
+    models = (fit_context_mixer(documents(spark, TRAINING), row_bits=bits) for bits in (8, 18))
+    few, every = (dict(values(model.score(asked), "doc_id", "score")) for model in models)
+    assert few == pytest.approx(every, rel=1e-5)
+
+
+def test_unseen_contexts_borrow_no_counts(model):
+    unseen = bytes(range(128, 250))
+    start, whole = model.bits([unseen[:8], unseen])
+    assert whole - start == pytest.approx(8 * len(unseen[8:]), abs=1e-2)
+
+
 def test_nothing_learned_and_nothing_to_score(spark):
     blank = fit_context_mixer(documents(spark, []), row_bits=8)
     assert blank.score(documents(spark, [])).count() == 0
