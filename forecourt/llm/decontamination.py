@@ -3,20 +3,24 @@
 Passages of every document are compared with passages of the items by cosine in a latent semantic
 space. Around each close pair, the document's words are then checked against the whole item: by
 their longest common subsequence, which survives replaced, added and dropped words, and by whether
-the item's answer stands there.
+the item's answer stands there. Heavy rewording can leave no passage close, so the same check is also
+made wherever a document quotes an answer.
 """
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from forecourt.llm.arrays import scramble
 from forecourt.llm.latent import LatentSpace, Passages, cut_passages, decompose, word_terms
 from forecourt.llm.runtime import Workspace, share
 from forecourt.llm.texts import Texts, Words, id_and_text, text_blocks
@@ -24,6 +28,8 @@ from forecourt.llm.texts import Texts, Words, id_and_text, text_blocks
 # Items are broadcast in blocks of about this much text, and each block reads the corpus once.
 ITEM_BLOCK_BYTES = 4 << 20
 _COSINES_AT_ONCE = 1 << 20
+# An answer is looked up by at most this many of its first words, and then compared whole.
+_ANSWER_KEY_WORDS = 4
 _LEAKS = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -53,13 +59,18 @@ class LeakRules(NamedTuple):
 
 
 class _Items(NamedTuple):
-    """A block of items: ids, words and answers, and their passages with a vector each."""
+    """A block of items: ids, words and answers, and their passages with a vector each.
+
+    ``quotes`` lists, by the length and the hash of a run of words, each item that it points to and
+    how many of the item's words come before it.
+    """
 
     ids: list[int | None]
     words: list[list[bytes]]
     answers: list[list[bytes]]
     passages: Passages
     vectors: np.ndarray
+    quotes: dict[int, dict[int, set[tuple[int, int]]]]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -130,13 +141,62 @@ def _prepare(block: pa.Table, space: LatentSpace, rules: LeakRules) -> _Items:
     item_words = [text.split() for text in texts.arrow().to_pylist()]
     given = answers.arrow().to_pylist()
     answer_words = [answer.split() or own[-4:] for answer, own in zip(given, item_words)]
-    return _Items(block["item_id"].to_pylist(), item_words, answer_words, passages, vectors)
+    quotes = _quotes(item_words, answer_words, rules)
+    return _Items(block["item_id"].to_pylist(), item_words, answer_words, passages, vectors, quotes)
+
+
+def _run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every run of ``length`` words, from those of runs half as long."""
+    covered = 1
+    while covered < length:
+        step = min(covered, length - covered)
+        hashes, covered = scramble(hashes[:-step]) + hashes[step:], covered + step
+    return hashes
+
+
+def _quotes(items: list[list[bytes]], answers: list[list[bytes]], rules: LeakRules) -> dict:
+    """An answer may stand before its item, after it, or where the item itself has it."""
+    spelt = pa.array([b" ".join(text) for text in items + answers], pa.binary())
+    words, quotes = Texts.of(spelt).words(), {}
+    hashes = np.split(words.hashes(), words.offsets[1:-1])
+    for item, (own, answer) in enumerate(zip(hashes[: len(items)], hashes[len(items) :])):
+        if len(own) < max(rules.min_words, 1):
+            continue
+        length = min(len(answer), _ANSWER_KEY_WORDS)
+        key = _run_hashes(answer, length)[0]
+        leads = [0, len(own), *np.flatnonzero(_run_hashes(own, length) == key).tolist()]
+        runs = [(length, key, lead) for lead in leads]
+        for length, key, lead in runs:
+            quotes.setdefault(length, {}).setdefault(int(key), set()).add((item, lead))
+    return quotes
+
+
+def _quoted(words: Words, items: _Items) -> Iterator[tuple[int, int, int, int, None]]:
+    """Like ``_candidates`` for the start of each of ``items.quotes``, but without a cosine."""
+    hashes = words.hashes()
+    for length, quotes in items.quotes.items():
+        keys = _run_hashes(hashes, length)
+        places = np.flatnonzero(pd.Index(keys).isin(np.fromiter(quotes, np.uint64)))
+        texts = np.searchsorted(words.offsets, places, "right") - 1
+        whole = places + length <= words.offsets[texts + 1]
+        columns = (texts, places - words.offsets[texts], keys[places])
+        for text, start, key in zip(*(column[whole].tolist() for column in columns)):
+            for item, lead in quotes[key]:
+                yield text, start, item, lead, None
+
+
+def _cosine(passage: list[bytes], space: LatentSpace, items: _Items, item: int) -> float:
+    """The cosine between some words and the closest passage of an item."""
+    words = Texts.of(pa.array([b" ".join(passage)])).words()
+    vector = space.embed(np.unique(word_terms(words))[None])[0]
+    first, end = np.searchsorted(items.passages.text, [item, item + 1])
+    return float((items.vectors[first:end] @ vector).max())
 
 
 def _candidates(
     words: Words, space: LatentSpace, items: _Items, rules: LeakRules
-) -> Iterator[tuple[int, int, int, float]]:
-    """The text and start of each passage that is close to an item's, that one, and their cosine."""
+) -> Iterator[tuple[int, int, int, int, float]]:
+    """For each close pair of passages: text and start, item and start, and their cosine."""
     length = rules.passage_words
     passages = cut_passages(word_terms(words), words.offsets, length, length // 2)
     step = max(_COSINES_AT_ONCE // max(len(items.vectors), 256), 16)
@@ -144,7 +204,8 @@ def _candidates(
         cosines = space.embed(passages.terms[first : first + step]) @ items.vectors.T
         close = np.flatnonzero(cosines >= rules.min_cosine)
         ours, theirs = np.divmod(close, max(len(items.vectors), 1))
-        columns = (passages.text[first + ours], passages.start[first + ours], theirs)
+        columns = (passages.text[first + ours], passages.start[first + ours])
+        columns += (items.passages.text[theirs], items.passages.start[theirs])
         yield from zip(*(column.tolist() for column in (*columns, cosines.flat[close])))
 
 
@@ -153,8 +214,9 @@ def _search(
 ) -> Iterator[pa.RecordBatch]:
     for rows, texts in text_blocks(batches):
         words, ids, leaks = texts.normalised().words(), rows["doc_id"].to_pylist(), []
-        for text, start, passage, cosine in _candidates(words, space.value, items.value, rules):
-            item, lead = items.value.passages.text[passage], items.value.passages.start[passage]
+        close = _candidates(words, space.value, items.value, rules)
+        best: dict[tuple[int, int], tuple[int, bool]] = {}
+        for text, start, item, lead, cosine in chain(close, _quoted(words, items.value)):
             wanted, answer = items.value.words[item], items.value.answers[item]
             slack = rules.passage_words + len(wanted) // 4
             first = words.offsets[text] + start - lead
@@ -166,7 +228,15 @@ def _search(
             if shared < max(rules.min_words, rules.min_overlap_with_answer * len(wanted)):
                 continue
             answered = b" %b " % b" ".join(answer) in b" %b " % b" ".join(nearby)
-            if answered or shared >= rules.min_overlap * len(wanted):
-                leak = (ids[text], items.value.ids[item], start, cosine, shared / len(wanted))
-                leaks.append(dict(zip(_LEAKS.names, (*leak, answered))))
+            if not (answered or shared >= rules.min_overlap * len(wanted)):
+                continue
+            before = best.get((text, item), (0, False))
+            best[text, item] = max(before, (shared, answered))
+            if cosine is None:
+                if best[text, item] == before:
+                    continue
+                passage = nearby[words.offsets[text] + start - first :][: rules.passage_words]
+                cosine = _cosine(passage, space.value, items.value, item)
+            leak = (ids[text], items.value.ids[item], start, cosine, shared / len(wanted))
+            leaks.append(dict(zip(_LEAKS.names, (*leak, answered))))
         yield pa.RecordBatch.from_pylist(leaks, _LEAKS)

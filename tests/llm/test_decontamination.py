@@ -1,5 +1,6 @@
 """Benchmark leaks are found, copied or reworded, and clean documents are left alone."""
 
+import math
 import random
 
 import numpy as np
@@ -76,6 +77,26 @@ def test_recall_of_reworded_items_against_checking_all_pairs(spark, sample_dir):
     assert all(doc_id % 2 for doc_id, _ in found)
 
 
+def test_every_heavily_reworded_item_with_its_answer_is_found(spark, sample_dir):
+    # The rewordings are made up for this test: all but a share of the words become filler.
+    draw, rows, table = random.Random(4), [], []
+    for number, share in enumerate([0.45, 0.5, 0.6] * 100):
+        words = prose(number, draw.randint(18, 24)).split()
+        answer = [None, f"reply{number}"][number % 2]
+        kept = set() if answer else set(range(len(words) - 4, len(words)))
+        others = math.ceil(share * len(words)) - len(kept)
+        kept |= set(draw.sample(range(len(words) - len(kept)), others))
+        reworded = " ".join(word if n in kept else f"filler{n}" for n, word in enumerate(words))
+        before, after = prose(1000 + number, 30 + number % 8), prose(2000 + number, 30)
+        rows.append((-1 - number, f"{before} {reworded} {answer or ''} {after}"))
+        table.append((number, " ".join(words), answer))
+    clean = [(row["doc_id"], row["text"]) for row in read_records(sample_dir, "documents")]
+    leaks = find_leaks(documents(spark, rows + clean), items(spark, table))
+    found = set(values(leaks, "doc_id", "item_id"))
+    assert len(found & {(-1 - number, number) for number in range(300)}) == 300
+    assert all(doc_id < 0 for doc_id, _ in found)
+
+
 def test_answers_blocks_of_items_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "ITEM_BLOCK_BYTES", 200)
     question = [f"quest{n}" for n in range(30)]
