@@ -4,7 +4,8 @@ Passages of every document are compared with passages of the items by cosine in
 space. Around each close pair, the document's words are then checked against the whole item: by
 their longest common subsequence, which survives replaced, added and dropped words, and by whether
 the item's answer stands there. Heavy rewording can leave no passage close, so the same check is also
-made wherever a document quotes an answer.
+made wherever a document quotes an answer. A long verbatim run is looked up likewise, and is a leak
+however small a part of its item it is.
 """
 
 from collections.abc import Iterator
@@ -48,6 +49,7 @@ class LeakRules(NamedTuple):
     Passages of ``passage_words`` are candidates at ``min_cosine`` in a space of ``rank``
     dimensions. A document leaks an item if it has ``min_overlap`` of the item's words in order, or
     ``min_overlap_with_answer`` of them and the answer, and in either case at least ``min_words``.
+    It also leaks an item of any length if it has ``min_run`` of its words in a row.
     """
 
     passage_words: int = 16
@@ -56,6 +58,7 @@ class LeakRules(NamedTuple):
     min_overlap: float = 0.65
     min_overlap_with_answer: float = 0.45
     min_words: int = 8
+    min_run: int = 20
 
 
 class _Items(NamedTuple):
@@ -120,6 +123,11 @@ def common_subsequence(first: list, second: list) -> int:
     return len(first) - unmatched.bit_count()
 
 
+def _share_a_run(first: list[bytes], second: list[bytes], length: int) -> bool:
+    ours, theirs = (zip(*(words[n:] for n in range(length))) for words in (first, second))
+    return not set(ours).isdisjoint(theirs)
+
+
 def _item_blocks(items: DataFrame) -> Iterator[pa.Table]:
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer"))).first()[0] or 0
     blocks = size // ITEM_BLOCK_BYTES + 1
@@ -166,6 +174,8 @@ def _quotes(items: list[list[bytes]], answers: list[list[bytes]], rules: LeakRul
         key = _run_hashes(answer, length)[0]
         leads = [0, len(own), *np.flatnonzero(_run_hashes(own, length) == key).tolist()]
         runs = [(length, key, lead) for lead in leads]
+        verbatim = enumerate(_run_hashes(own, rules.min_run))
+        runs += [(rules.min_run, key, lead) for lead, key in verbatim]
         for length, key, lead in runs:
             quotes.setdefault(length, {}).setdefault(int(key), set()).add((item, lead))
     return quotes
@@ -173,7 +183,7 @@ def _quotes(items: list[list[bytes]], answers: list[list[bytes]], rules: LeakRul
 
 def _quoted(words: Words, items: _Items) -> Iterator[tuple[int, int, int, int, None]]:
     """Like ``_candidates`` for the start of each of ``items.quotes``, but without a cosine."""
-    hashes = words.hashes()
+    hashes, aligned = words.hashes(), {}
     for length, quotes in items.quotes.items():
         keys = _run_hashes(hashes, length)
         places = np.flatnonzero(pd.Index(keys).isin(np.fromiter(quotes, np.uint64)))
@@ -182,7 +192,10 @@ def _quoted(words: Words, items: _Items) -> Iterator[tuple[int, int, int, int, N
         columns = (texts, places - words.offsets[texts], keys[places])
         for text, start, key in zip(*(column[whole].tolist() for column in columns)):
             for item, lead in quotes[key]:
-                yield text, start, item, lead, None
+                # All runs of one copy lead to the same check.
+                if aligned.get(item) != (text, start - lead):
+                    aligned[item] = (text, start - lead)
+                    yield text, start, item, lead, None
 
 
 def _cosine(passage: list[bytes], space: LatentSpace, items: _Items, item: int) -> float:
@@ -225,10 +238,12 @@ def _search(
             nearby = words.data[words.starts[first] : words.ends[end - 1]].split()
 
             shared = common_subsequence(wanted, nearby)
-            if shared < max(rules.min_words, rules.min_overlap_with_answer * len(wanted)):
+            least = max(rules.min_words, rules.min_overlap_with_answer * len(wanted))
+            if shared < min(least, rules.min_run):
                 continue
             answered = b" %b " % b" ".join(answer) in b" %b " % b" ".join(nearby)
-            if not (answered or shared >= rules.min_overlap * len(wanted)):
+            reworded = shared >= least and (answered or shared >= rules.min_overlap * len(wanted))
+            if not (reworded or _share_a_run(wanted, nearby, rules.min_run)):
                 continue
             before = best.get((text, item), (0, False))
             best[text, item] = max(before, (shared, answered))

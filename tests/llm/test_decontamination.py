@@ -115,6 +115,16 @@ def test_answers_blocks_of_items_and_odd_rows(spark, monkeypatch):
     assert values(found, "doc_id", "item_id", "overlap", "answer_found") == expected
 
 
+def test_a_long_verbatim_run_is_a_leak_whatever_the_length_of_its_item(spark):
+    short, long = ([f"{name}{n}" for n in range(size)] for name, size in (("s", 59), ("l", 300)))
+    runs = [short[:37], long[100:200], long[3:23], long[3:22], long[50:65] + ["x"] + long[65:80]]
+    rows = [(n, f"{prose(n, 45)} {' '.join(run)} {prose(9, 45)}") for n, run in enumerate(runs)]
+    rows += [(5, " ".join(long[:10])), (6, " ".join(long[10:20])), (7, " ".join(long[270:290]))]
+    table = items(spark, [(1, " ".join(short), None), (2, " ".join(long), None)])
+    found = values(find_leaks(documents(spark, rows, 1), table), "doc_id", "item_id", "overlap")
+    assert found == [(0, 1, 37 / 59), (1, 2, 100 / 300), (2, 2, 20 / 300), (7, 2, 20 / 300)]
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), items(spark, [])).count() == 0
     assert find_leaks(documents(spark, [(1, "text"), (2, None)]), items(spark, [])).count() == 0
