@@ -119,12 +119,15 @@ class Table(NamedTuple):
     predictions: np.ndarray
 
     @classmethod
-    def of(cls, parts: Iterable[np.ndarray]) -> "Table":
-        """From arrays of ``TALLY`` in which each context's are together, whole and in order."""
+    def of(cls, parts: Iterable[np.ndarray], left_out: int = 0) -> "Table":
+        """From arrays of ``TALLY`` in which each context's are together, whole and in order.
+
+        Each pair is predicted as if ``left_out`` of its own occurrences had not been counted.
+        """
         pairs, predictions = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
         for tallies in filter(len, parts):
             pairs.append(tallies["pair"].copy())
-            predictions.append(_log_odds(pairs[-1], tallies["count"]))
+            predictions.append(_log_odds(pairs[-1], tallies["count"], left_out))
         pairs, predictions = np.concatenate(pairs), np.concatenate(predictions)
         predictions = predictions[np.argsort(pairs)]
         pairs.sort()
@@ -152,11 +155,11 @@ def model_texts(texts: Texts) -> list[bytes]:
     return [words.data[start:end] + END for start, end in zip(bounds, bounds[1:])]
 
 
-def _log_odds(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _log_odds(pairs: np.ndarray, counts: np.ndarray, left_out: int) -> np.ndarray:
     odds, taken = np.empty((len(pairs), 8), np.int8), counts
     for bit in reversed(range(8)):
         first = np.flatnonzero(run_starts(pairs >> 8 - bit))
         both = np.repeat(np.add.reduceat(counts, first), np.diff(first, append=len(pairs)))
-        ratio = (taken + _PRIOR) / (both - taken + _PRIOR)
+        ratio = (taken - left_out + _PRIOR) / (both - taken + _PRIOR)
         odds[:, bit], taken = np.rint(np.log(ratio) / UNIT).clip(-127, 127), both
     return odds.view(np.uint64)[:, 0]

@@ -36,10 +36,10 @@ class ContextCounts(NamedTuple):
     rows: DataFrame
     rare_up_to: int
 
-    def frequent(self) -> Table:
+    def frequent(self, left_out: int = 0) -> Table:
         """The predictions of the contexts that are broadcast."""
         found = self.rows.where(F.col("total") > self.rare_up_to).select("tallies").toArrow()
-        return Table.of(map(_tallies_of, found["tallies"].chunks))
+        return Table.of(map(_tallies_of, found["tallies"].chunks), left_out)
 
     def with_rare(
         self, texts: DataFrame, frequent: Broadcast, encode: Encoder = model_texts
@@ -68,10 +68,10 @@ def count_contexts(texts: DataFrame, frequent_pairs: int) -> ContextCounts:
     return ContextCounts(rows, 0)
 
 
-def rare_table(rare: pa.ListArray) -> Table:
+def rare_table(rare: pa.ListArray, left_out: int = 0) -> Table:
     """The predictions from some texts' ``rare`` column."""
     tallies = _tallies_of(rare.flatten())
-    return Table.of([tallies.take(np.unique(tallies["pair"], return_index=True)[1])])
+    return Table.of([tallies.take(np.unique(tallies["pair"], return_index=True)[1])], left_out)
 
 
 def _tallies_of(column: pa.Array) -> np.ndarray:

@@ -93,6 +93,12 @@ def test_unseen_contexts_borrow_no_counts(model):
     assert whole - start == pytest.approx(8 * len(unseen[8:]), abs=1e-2)
 
 
+def test_short_unseen_texts_gain_from_a_start_fitted_on_the_training_texts(spark, model):
+    unfitted = model._replace(start=fit_context_mixer(documents(spark, [])).start)
+    short = [prose(n, 30).encode()[:BYTES_PER_UPDATE] for n in range(40)]
+    assert model.bits(short).sum() < 0.97 * unfitted.bits(short).sum()
+
+
 def test_nothing_learned_and_nothing_to_score(spark):
     blank = fit_context_mixer(documents(spark, []), row_bits=8)
     assert blank.score(documents(spark, [])).count() == 0
