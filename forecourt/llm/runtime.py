@@ -1,31 +1,47 @@
 """How the corpus operators use the cluster: working tables, shared models and grouped input."""
 
 import pickle
+import threading
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import run_starts
 from forecourt.sources.scratch import Scratch
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
+# Per session, the value that each running step found. The first is the session's own.
+_found_values: dict[SparkSession, list[str]] = {}
 
 
 class Workspace(Scratch):
     """Scratch space that frees a step's shuffle files as soon as its table is written."""
 
     def table(self, rows: DataFrame) -> DataFrame:
-        settings = rows.sparkSession.conf
-        before = settings.get(_DROP_SHUFFLE_FILES)
-        settings.set(_DROP_SHUFFLE_FILES, "true")
-        try:
+        with _shuffle_files_dropped(rows.sparkSession):
             return super().table(rows)
-        finally:
-            settings.set(_DROP_SHUFFLE_FILES, before)
+
+
+@contextmanager
+def _shuffle_files_dropped(spark: SparkSession) -> Iterator[None]:
+    """Steps that share a session may overlap, so the last one to end restores its setting."""
+    with _SETTING_LOCK:
+        _found_values.setdefault(spark, []).append(spark.conf.get(_DROP_SHUFFLE_FILES))
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        with _SETTING_LOCK:
+            spark.conf.set(_DROP_SHUFFLE_FILES, _found_values[spark].pop())
+            if not _found_values[spark]:
+                del _found_values[spark]
 
 
 class _WithCode:
@@ -43,6 +59,14 @@ def share(spark: SparkSession, model: Any) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def distinct_blocks(rows: DataFrame, weight: Column, limit: int) -> Iterator[pa.Table]:
+    """The distinct ``rows`` on the driver, in blocks whose ``weight`` sums to about ``limit``."""
+    blocks = (rows.agg(F.sum(weight)).first()[0] or 0) // limit + 1
+    block_of = F.pmod(F.xxhash64(*rows.columns), F.lit(blocks))
+    for block in range(blocks):
+        yield rows.where(block_of == block).distinct().toArrow()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LONG_WORD = 64
 _SEPARATORS = string.punctuation.encode() + bytes(range(SPACE))
 _PUNCTUATION = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
+_LETTERS_AND_DIGITS = bytes(
+    code if code > 0x7F or chr(code).isalnum() else SPACE for code in range(256)
+).lower()
 # Latin-1, general and CJK punctuation and spaces.
 _WIDE_PUNCTUATION = re.compile(r"[\x85\xa0-\xbf\u2000-\u206f\u3000-\u3020]")
 
@@ -76,6 +80,10 @@ class Texts(NamedTuple):
         ends = np.flatnonzero(inside & ~joined[1:]) + 1
         return Words(self.data, starts, ends, np.searchsorted(starts, self.offsets))
 
+    def terms(self) -> "Words":
+        """The runs of ASCII letters, digits and other scripts, with A to Z in lower case."""
+        return Texts(self.data.translate(_LETTERS_AND_DIGITS), self.offsets).words()
+
 
 class Words(NamedTuple):
     """The words of several texts. Text ``i`` has words ``offsets[i]`` up to ``offsets[i + 1]``."""
@@ -130,6 +138,11 @@ def text_blocks(
             yield rows, Texts.of(rows["text"])
 
 
+def index_in(values: pa.Array, listed: pa.Array) -> np.ndarray:
+    """The index of each value in ``listed``; -1 where it is missing."""
+    return pc.index_in(values, listed).fill_null(-1).to_numpy()
+
+
 def is_white_space(codes: np.ndarray) -> np.ndarray:
     """Which bytes are ASCII white space."""
     return (codes == SPACE) | (codes - np.uint8(0x09) < 5)

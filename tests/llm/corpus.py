@@ -1,14 +1,17 @@
 """Small corpora for the tests. Every text is made up."""
 
 import random
+import re
 
+import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 SCHEMA = pa.schema([("doc_id", pa.int64()), ("text", pa.string())])
 # Names that the operators use for their own columns.
 CLASHING = (
     "score key bucket node spans hits count length rank piece fingerprint component_id kept label "
-    "position start end lane held_out item_id word n_words"
+    "position start end lane held_out item_id word n_words matches terms query"
 ).split()
 
 
@@ -75,3 +78,16 @@ def smallest_connected(ids, linked):
 def labels(spark, rows):
     """``(doc_id, label)`` rows as a table."""
     return spark.createDataFrame(list(rows), "doc_id long, label int")
+
+
+def corpus_sql(folder, sql):
+    """The result of DuckDB SQL over the corpus tables of a data folder, as a list of dicts."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "embeddings", "benchmark"):
+            connection.register(name, pq.read_table(f"{folder}/{name}.parquet"))
+        return connection.sql(sql).to_arrow_table().to_pylist()
+
+
+def terms(text):
+    """The runs of ASCII letters, digits and other scripts in a text, with A to Z lowered."""
+    return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
