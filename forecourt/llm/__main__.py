@@ -14,6 +14,9 @@ REPORTS = (
     queries.benchmark_contamination,
     queries.language_model_scores,
     queries.sequence_packing,
+    queries.license_labels,
+    queries.hard_negative_triples,
+    queries.benchmark_search,
 )
 
 if __name__ == "__main__":

@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 from forecourt.llm.context_mixing import fit_context_mixer
 from forecourt.llm.decontamination import find_leaks
 from forecourt.llm.embedding_dedup import embedding_groups
+from forecourt.llm.hard_negatives import mine_hard_negatives
 from forecourt.llm.language import fit_languages
+from forecourt.llm.lexical_search import SignatureIndex
+from forecourt.llm.license_templates import COMMON_NAMES, TEMPLATES
+from forecourt.llm.licenses import scan_licenses
 from forecourt.llm.packing import pack_documents
 from forecourt.llm.quality import QualityModel, fit_quality
+from forecourt.llm.runtime import Workspace
 from forecourt.llm.simhash import simhash_groups
 from forecourt.llm.substring_dedup import remove_repeated_passages
 from forecourt.llm.suffix_dedup import remove_repeated_bytes
@@ -121,3 +126,40 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = unigram_scores(docs, training).join(fit_context_mixer(training).score(docs), "doc_id")
     counts = ("n_tokens", "n_known", "train_tokens")
     return scores.select("doc_id", held_out(7, 2), *counts, "base_score", "score", "bits_per_byte")
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence ``labels``, with its best containment of a template as ``score``.
+
+    The base columns describe the places at which one of the ``COMMON_NAMES`` stands.
+    """
+
+    def listed(labels: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    common = [TEMPLATES.index(name) for name in COMMON_NAMES]
+    scans = scan_licenses(read_corpus_table(spark, data_dir, "documents"), TEMPLATES)
+    base = F.filter("matches", lambda match: match["template"].isin(common))
+    return scans.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        listed("base.label").alias("base_labels"),
+        listed("matches.label").alias("labels"),
+        F.zeroifnull(F.array_max("matches.containment")).alias("score"),
+    )
+
+
+def hard_negative_triples(spark: SparkSession, data_dir: str, anchor_every: int = 100) -> DataFrame:
+    """The positives and hard negatives of each vector whose id is divisible by ``anchor_every``."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return mine_hard_negatives(embeddings, F.col("vec_id") % anchor_every == 0)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that BM25 ranks highest for each benchmark item."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    with Workspace(spark) as scratch:
+        return SignatureIndex.build(docs, scratch.new_path()).search(items, k=20)

@@ -22,3 +22,79 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
 FROM tokens LEFT JOIN counts USING (token)
 GROUP BY doc_id, held_out
 """
+
+_TERMS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+COMMON_LICENSE_NAMES_SQL = f"""
+WITH texts AS (SELECT doc_id, {_TERMS} AS words FROM documents),
+places AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM texts
+), ahead AS (
+    SELECT doc_id, place, string_agg(word || ' ', '') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS words
+    FROM places
+), names(phrase, label) AS (
+    VALUES ('gnu general public license ', 'gpl'), ('apache license ', 'apache'),
+           ('cc by ', 'cc-by'), ('mit license ', 'mit')
+), found AS (
+    SELECT doc_id, count(*) AS n_base, min(place) AS first_word, max(place) AS last_word,
+           string_agg(DISTINCT label, ',' ORDER BY label) AS base_labels
+    FROM ahead JOIN names ON starts_with(words, phrase)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_base, 0) AS n_base, first_word, last_word,
+       coalesce(base_labels, '') AS base_labels
+FROM texts LEFT JOIN found USING (doc_id)
+"""
+
+HARD_NEGATIVE_TRIPLES_SQL = """
+WITH vectors AS (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scores AS (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS same_label,
+           list_dot_product(a.vector, b.vector)::BIGINT AS score
+    FROM vectors a JOIN vectors b ON a.vec_id <> b.vec_id
+    WHERE a.vec_id % 100 = 0
+), positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scores WHERE same_label
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, positive_id,
+       row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id)::INT
+           AS rank,
+       vec_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scores USING (anchor_id)
+WHERE NOT same_label AND 100 * score BETWEEN 30 * positive_score AND 90 * positive_score
+QUALIFY rank <= 10
+"""
+
+BENCHMARK_SEARCH_SQL = f"""
+WITH counts AS (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, unnest({_TERMS}) AS term FROM documents)
+    GROUP BY doc_id, term
+), lengths AS (
+    SELECT doc_id, count(*) OVER () AS documents,
+           75 + 25 * sum(tf) * documents // sum(sum(tf)) OVER () AS m
+    FROM counts GROUP BY doc_id
+), points AS (
+    SELECT doc_id, term,
+           floor(1000 * ln((2 * documents + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))
+               ::BIGINT * (1000000000 * tf // (1000 * tf + 12 * m)) AS points
+    FROM counts JOIN lengths USING (doc_id)
+), asked AS (
+    SELECT item_id, unnest({_TERMS}) AS term FROM (SELECT DISTINCT item_id, text FROM benchmark)
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM (
+    SELECT item_id, doc_id, sum(points)::BIGINT AS score
+    FROM asked JOIN points USING (term) GROUP BY item_id, doc_id
+)
+WHERE score > 0
+QUALIFY rank <= 20
+"""
