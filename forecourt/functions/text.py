@@ -1,5 +1,6 @@
 """Rules for free text. White space is always Unicode's, so no-break spaces separate words too."""
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +31,21 @@ def without(text: Column, *fragments: str) -> Column:
     return text
 
 
+def normalized(text: Column, form: str) -> Column:
+    """``text`` in a Unicode normal form such as ``NFC``, for which Spark has no function."""
+
+    @F.pandas_udf("string")
+    def normalize(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize(form)
+
+    return normalize(text)
+
+
+def words_of(text: Column) -> Column:
+    """The words of ``text``."""
+    return F.regexp_extract_all(text, F.lit(r"(?U)\S+"), 0)
+
+
 def first_word(text: Column) -> Column:
     """The first word of ``text``; empty when the text is blank."""
     return F.regexp_extract(text, r"(?U)\S+", 0)
@@ -47,10 +63,9 @@ def brand_of(name: Column) -> Column:
 
 def model_of(name: Column) -> Column:
     """A car's model: words two to five of its name, joined by single spaces."""
-    words = F.regexp_extract_all(name, F.lit(r"(?U)\S+"), 0)
     # Most names have single spaces, and cutting those is much cheaper than listing their words.
     five_words = F.substring_index(name, " ", 5)
     return F.when(
         five_words.rlike(r"(?U)\A\S++(?: \S++)++\z"),
         F.substr(five_words, F.instr(five_words, " ") + 1),
-    ).otherwise(F.array_join(F.slice(words, 2, 4), " "))
+    ).otherwise(F.array_join(F.slice(words_of(name), 2, 4), " "))

@@ -1,19 +1,19 @@
 """One canonical brand and model for the many ways in which sellers name a car.
 
-There is no dictionary. Which words are brands, advertising or prefixes, which models take a second
-word and which spellings are slips is all learned from how the stock uses them.
+No dictionary is needed. Which words are brands, advertising or prefixes, which models take a second
+word and which spellings are slips is all learned from how the stock uses them. Where there is a
+makers' list of models, it has the last word on the models that it lists.
 """
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.text import first_word, normalized
+from forecourt.operators.model_matching import match_names
 from forecourt.operators.skew import join_back
 from forecourt.sources.scratch import Scratch, materialize
 
-# The brand is one of this many words at the start of a name.
-LEADING_WORDS = 4
-# A brand stands first in at least this share of its uses there.
+# A brand stands first in at least this share of its uses.
 BRAND_SHARE = 0.3
 # A word opens model names if at least this share of its uses come straight after the brand.
 OPENER_SHARE = 0.1
@@ -48,6 +48,22 @@ def unify_names(vehicles: DataFrame) -> DataFrame:
     return keyed.select("name", "brand", "model", "cars").fillna({"model": ""})
 
 
+def under_listed_models(unified: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``unify_names`` with the makers' own ``brand`` and ``model`` wherever a name has one of them.
+
+    Use alone cannot tell whether a code after a model's name makes another model, but their list
+    can. It may lack a model that is one letter from a listed one, so a misspelt match counts only
+    if the stock's own use takes it for a slip too.
+    """
+    listed = catalog.select("model_id", F.struct("brand", "model").alias("listed"))
+    learned, official = (F.lower(first_word(F.col(name))) for name in ("model", "listed.model"))
+    trusted = F.when((F.col("model_edits") == 0) | (learned == official), F.col("listed"))
+    chosen = {part: F.coalesce(trusted[part], part) for part in ("brand", "model")}
+    with Scratch(unified.sparkSession) as scratch:
+        matched = match_names(unified, catalog, scratch).join(listed, "model_id", "left")
+        return materialize(matched.withColumns(chosen).select(*unified.columns))
+
+
 def top_unified_models(tracked: DataFrame, unified: DataFrame, k: int = 10) -> DataFrame:
     """Each canonical brand's ``k`` best-selling canonical models, with stock and ``names``."""
     by_name = tracked.groupBy("name").agg(
@@ -63,23 +79,15 @@ def top_unified_models(tracked: DataFrame, unified: DataFrame, k: int = 10) -> D
     )
 
 
-def _normalized(text: Column, form: str) -> Column:
-    @F.pandas_udf("string")
-    def normalize(texts: pd.Series) -> pd.Series:
-        return texts.str.normalize(form)
-
-    return normalize(text)
-
-
 def _split_names(vehicles: DataFrame) -> DataFrame:
     """Distinct names with their ``words``, and ``keys`` that spell those letter by letter.
 
     Decorations like ``★sale★`` or ``[new]`` are not words.
     """
-    text = _normalized(F.coalesce("name", F.lit("")), "NFKC")
+    text = normalized(F.coalesce("name", F.lit("")), "NFKC")
     words = F.regexp_extract_all(text, F.lit(r"(?U)(?<!\S)\p{Alnum}\S*"), 0)
     plain = F.lower(F.regexp_replace(F.array_join("words", " "), r"(?U)[^\p{Alnum} ]", ""))
-    keys = F.regexp_extract_all(_normalized(plain, "NFD"), F.lit("[^ ]+"), 0)
+    keys = F.regexp_extract_all(normalized(plain, "NFD"), F.lit("[^ ]+"), 0)
     names = vehicles.groupBy("name").agg(F.count("*").alias("cars"))
     return names.withColumn("words", words).withColumn("keys", keys)
 
@@ -112,8 +120,7 @@ def _brand_places(names: DataFrame, scratch: Scratch) -> DataFrame:
     leaders = names.groupBy(F.get("keys", 0).alias("word")).agg(F.sum("cars").alias("cars"))
     leaders = _mended(leaders.withColumn("key", F.col("word")), "key")
     led = F.sum("cars").over(Window.partitionBy("key")).alias("led")
-    leading = F.posexplode(F.slice("keys", 1, LEADING_WORDS)).alias("place", "word")
-    uses = names.select("name", "cars", leading)
+    uses = names.select("name", "cars", F.posexplode("keys").alias("place", "word"))
     uses = join_back(uses, leaders.select("word", "key", led), ["word"], "inner")
     outranked = F.col("led") < F.max("led").over(Window.partitionBy("name"))
     uses = scratch.table(uses.withColumn("outranked", outranked))

@@ -9,6 +9,7 @@ from forecourt.operators.view import priced_cars, tracked_vehicles
 from forecourt.settings import DEFAULT_REPORT_DATE
 from forecourt.sources.geography import read_branches
 from forecourt.sources.state import read_state
+from forecourt.sources.tables import has_table, read_table
 
 
 def _tracked(spark: SparkSession, data_dir: str, state_dir: str | None) -> DataFrame:
@@ -127,8 +128,11 @@ def same_car_chains(spark: SparkSession, data_dir: str, state_dir: str | None =
 def unify_model_names(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:
-    """A canonical brand and model for each free-text name, across trims, prefixes and spellings."""
-    return names.unify_names(read_state(spark, data_dir, state_dir).vehicles)
+    """A canonical brand and model for each free-text name, across trims, prefixes and spellings.
+
+    If the data folder has a ``model_catalog``, the models that it lists apart stay apart.
+    """
+    return _unified(read_state(spark, data_dir, state_dir).vehicles, data_dir)
 
 
 def top_unified_models(
@@ -136,4 +140,11 @@ def top_unified_models(
 ) -> DataFrame:
     """Each brand's best-selling models, counting all trims and spellings of one together."""
     state = read_state(spark, data_dir, state_dir)
-    return names.top_unified_models(tracked_vehicles(state), names.unify_names(state.vehicles), k)
+    return names.top_unified_models(tracked_vehicles(state), _unified(state.vehicles, data_dir), k)
+
+
+def _unified(vehicles: DataFrame, data_dir: str) -> DataFrame:
+    spark, unified = vehicles.sparkSession, names.unify_names(vehicles)
+    if not has_table(spark, data_dir, "model_catalog"):
+        return unified
+    return names.under_listed_models(unified, read_table(spark, data_dir, "model_catalog"))

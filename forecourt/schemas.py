@@ -46,6 +46,8 @@ TABLES = {
     "sale_status": _schema(id=_BIGINT, crawled_at=_DATE, is_sold=_FLAG, sold_at=_DATE),
     "branches": _schema(area=_TEXT, region=_TEXT),
     "map_regions": _schema(region=_TEXT, ord=_INT, lat=_DOUBLE, lng=_DOUBLE),
+    "model_catalog": _schema(model_id=_BIGINT, brand=_TEXT, model=_TEXT),
+    "sales_book": _schema(entry_id=_BIGINT, name=_TEXT, sold_at=_DATE),
 }
 ARCHIVE = _schema(**_LISTING, run_hour=_TEXT)
 LEDGER = _schema(
@@ -55,6 +57,23 @@ LEDGER = _schema(
     **dict.fromkeys(["vehicle_rows", "offer_rows", "status_rows"], _BIGINT),
 )
 SALE_EVENTS = _schema(run_seq=_BIGINT, id=_BIGINT, event=_TEXT, day=_DATE)
+MERGED_RUNS = _schema(
+    step=_BIGINT,
+    source=_TEXT,
+    run_seq=_BIGINT,
+    as_of=_DATE,
+    rows_at=_TEXT,
+    kept_rows=_BIGINT,
+    version=_BIGINT,
+)
+HISTORY = _schema(**_LISTING, monthly_cost=_INT, run_block=_BIGINT, run_bits=_BIGINT, rows_at=_TEXT)
+RUN_FIGURES = _schema(run_seq=_BIGINT, section=_TEXT, item=_TEXT, cnt=_BIGINT, change=_BIGINT)
+PAGE_ITEMS = _schema(
+    **{"part": _TEXT, "label": _TEXT, "value": _BIGINT, "rank": _INT, "share": _DOUBLE},
+    **{name: _LISTING[name] for name in ("price", "model_year", "km", "fuel", "area", "url")},
+    is_sold=_FLAG,
+)
+LEARNED_LAYOUT = _schema(entry=_TEXT, learned=_FLAG, value=_TEXT, witnesses=_BIGINT)
 
 
 class State(NamedTuple):

@@ -18,6 +18,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder has the table ``name``."""
+    return files.exists(spark, f"{data_dir}/{name}.parquet")
+
+
 def small_table(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFrame:
     """A few literal rows as a table. Passed as Arrow, they keep their size for the optimiser."""
     records = [dict(zip(schema.names, row)) for row in rows]

@@ -52,6 +52,22 @@ MAP_REGIONS = [
     {"region": region, "ord": place, "lat": 35.5 + place, "lng": 127.25}
     for place, region in enumerate(["북부", "경기", "빈 곳"])
 ]
+MODELS = [
+    *((DEFAULT_BRAND, model) for model in ("욘세덴", "욘세덴 VQ7", "욘세덴 ZK", "", "덤 덤 덤 끝")),
+    *(("Other", f"모델{number}") for number in range(11)),
+    *((brand, "한별") for brand in ("상표1", "상표12", "상표2", "상표2", "other", "Two Words")),
+]
+
+
+def _sales_book(chance):
+    entries = [{"entry_id": -1}]
+    for entry_id in range(400):
+        name = chance.choice([*NAMES[:-1], *map(" ".join, MODELS), "TwoWords 한별"])[:60]
+        for _ in range(chance.randrange(3)):
+            at = chance.randrange(len(name) + 1)
+            name = name[:at] + chance.choice(["", "", "x", " "]) + name[at + chance.randrange(2) :]
+        entries.append({"entry_id": entry_id, "name": chance.choice(["", "", "특가 "]) + name})
+    return entries + entries[:9]
 
 
 def _random_listing(chance, id):
@@ -139,6 +155,8 @@ def odd_tables(seed=1):
         "staged_plans": staged,
         "branches": BRANCHES,
         "map_regions": MAP_REGIONS,
+        "model_catalog": [dict(model_id=n, brand=b, model=m) for n, (b, m) in enumerate(MODELS)],
+        "sales_book": _sales_book(chance),
     }
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from forecourt.operators.names import unify_names
 from forecourt.plans import market
+from forecourt.sources.tables import read_table
 from tests.support import TODAY, car, frame, listing, read_records, values, write_state
 
 # Made-up names, each with its number of cars and the brand and model that it stands for.
@@ -47,6 +48,7 @@ def test_hand_labelled_names_with_long_models_advertising_and_misspelt_brands(sp
         "헌대 쏘나타 2.0": (3, "현대", "쏘나타"),
         "무사고 현대 쏘나타": (50, "현대", "쏘나타"),
         "무사고 바로출고 헌대 쏘나타": (1, "현대", "쏘나타"),
+        "오늘만 특가 무사고 바로출고 현대 쏘나타": (1, "현대", "쏘나타"),
         "무사고 지프 그랜드 체로키 2.0": (1, "지프", "그랜드 체로키"),
         "지프 그랜드 체로키 3.6": (8, "지프", "그랜드 체로키"),
         "지프 그랜드 왜고니어 2.0": (4, "지프", "그랜드 왜고니어"),
@@ -80,13 +82,29 @@ def test_rankings_count_all_names_of_a_model_together(spark, tmp_path):
 
 
 def test_the_prefixes_of_the_sample_market_are_learned(spark, sample_dir):
-    unified = market.unify_model_names(spark, sample_dir)
+    unified = unify_names(read_table(spark, sample_dir, "vehicles"))
     for name, brand, model in values(unified, "name", "brand", "model"):
         words = unicodedata.normalize("NFC", name).lower().split()
         expected = [word for word in words if word not in ("더", "새")] + ["", ""]
         assert [(brand or "").lower(), model] == expected[:2]
 
 
+def test_whole_models_that_the_makers_list_apart_stay_apart(spark, sample_dir):
+    data_dir = sample_dir.replace("sf0.01", "sf0.1")
+    listed = {
+        tuple(f"{row['brand']} {row['model']}".lower().split()): (row["brand"], row["model"])
+        for row in read_records(data_dir, "model_catalog")
+    }
+    unified, judged = market.unify_model_names(spark, data_dir), 0
+    for name, brand, model, cars in values(unified, "name", "brand", "model", "cars"):
+        words = unicodedata.normalize("NFC", name).lower().split()
+        words = tuple(word for word in words if word not in ("더", "새"))
+        if official := listed.get(words[:3]) or listed.get(words[:2]):
+            assert (brand, model) == official
+            judged += cars
+    assert judged > 25_000
+
+
 @pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
 def test_every_name_is_mapped_once(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -11,6 +11,7 @@ from forecourt.plans import (
     loading_sql,
     market_sql,
     merging_sql,
+    naming_sql,
     quality_sql,
     transfer_sql,
 )
@@ -19,7 +20,7 @@ from tests.support import assert_same_rows, records, run_sql
 
 MODULES = [
     *(dashboard_sql, history_sql, loading_sql, market_sql, merging_sql, quality_sql, transfer_sql),
-    *(listings_sql, runs_sql),
+    *(naming_sql, listings_sql, runs_sql),
 ]
 STATEMENTS = {
     name: getattr(module, f"{name.upper()}_SQL")
