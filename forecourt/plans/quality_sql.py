@@ -53,3 +53,32 @@ UNION ALL SELECT id, 'blank_name' FROM vehicles WHERE {BRAND} IS NULL
 UNION ALL SELECT id, 'sold_at_mismatch' FROM sale_status WHERE is_sold = (sold_at IS NULL)
 UNION ALL SELECT id, 'sold_before_listed' FROM sale_status WHERE sold_at < crawled_at
 """
+
+ESTIMATE_CRAWL_MISSES_SQL = f"""
+WITH {CLEAN},
+shown AS (
+    SELECT DISTINCT id, run_seq, dense_rank() OVER (ORDER BY run_seq) AS step
+    FROM clean JOIN crawl_runs USING (run_seq)
+    WHERE complete
+),
+witnessed AS (
+    SELECT a.id, a.step + 1 AS step FROM shown a JOIN shown b ON a.id = b.id AND b.step = a.step + 2
+),
+counts AS (
+    SELECT max(run_seq) AS run_seq, count(shown.id) AS cars, count(witnessed.id) AS witnesses,
+        count(*) FILTER (shown.id IS NULL) AS missed
+    FROM shown FULL JOIN witnessed USING (id, step)
+    GROUP BY step
+),
+rates AS (
+    SELECT *, nullif(witnesses, 0) AS n, missed / n AS p, 1.96::DOUBLE AS z,
+        (p + z * z / (2 * n)) / (1 + z * z / n) AS centre,
+        z * sqrt(p * (1 - p) / n + z * z / (4 * n * n)) / (1 + z * z / n) AS margin
+    FROM counts
+)
+SELECT run_seq, cars, witnesses, missed, p AS miss_rate, if(p = 0, 0, centre - margin) AS miss_low,
+    centre + margin AS miss_high,
+    cars * witnesses / nullif(witnesses - missed, 0) AS estimated_stock,
+    coalesce(miss_low > 0.05, false) AS suspect
+FROM rates
+"""
