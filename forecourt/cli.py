@@ -20,8 +20,10 @@ from forecourt.plans import (
     market,
     merging,
     modelling,
+    naming,
     pages,
     quality,
+    recovery,
     transfer,
 )
 from forecourt.session import build_session
@@ -31,7 +33,7 @@ from forecourt.streaming import runs as run_streams
 
 _JOB_MODULES = (
     *(cycles, loading, pages, merging, quality, transfer, dashboard, history, market, modelling),
-    *(run_streams, page_streams, listing_streams),
+    *(naming, recovery, run_streams, page_streams, listing_streams),
 )
 
 

@@ -18,6 +18,11 @@ from forecourt.settings import DETAIL_URL, TIME_ZONE
 PHOTO_ALT = "챠량이미지"
 PHOTO_ADDRESS = r"(?U)https://[\w.]+/\w"
 NEXT_PAGE_ALT = "다음"
+DETAIL_FIELDS = ["model_year", "km", "fuel", "area"]
+# Where everything lies: each role's selector, the address attribute and alternative text of a
+# vehicle photo, and the place of each field in a card's list of details.
+LAYOUT = SELECTORS | {"photo": ("src", PHOTO_ALT)}
+LAYOUT |= {field: place for place, field in enumerate(DETAIL_FIELDS)}
 
 CARD_KEY = [*PAGE_KEY, "pos"]
 CARD_TEXTS = ["name_text", "price_text", "plans", "details"]
@@ -27,20 +32,20 @@ PAIRING_COLUMNS = [*PAGE_KEY, "captured_at", "pairs"]
 class Site(NamedTuple):
     """A site's own settings: what precedes the id in a car's link, its time zone and its markup.
 
-    ``selectors`` is a JSON object of those roles in ``markup.SELECTORS`` that the site marks in
-    another way, such as ``{"card": ["li", "offer"]}``.
+    ``selectors`` is a JSON object of those entries of ``LAYOUT`` that differ on the site, such as
+    ``{"card": ["li", "offer"], "km": 0}``. An entry that is null is found nowhere.
     """
 
     detail_url: str = DETAIL_URL
     time_zone: str = TIME_ZONE
     selectors: str | None = None
 
-    def all_selectors(self) -> dict:
-        """The tag and classes of every role."""
+    def layout(self) -> dict:
+        """Every entry of ``LAYOUT`` as this site has it."""
         changed = json.loads(self.selectors or "{}")
-        if unknown := changed.keys() - SELECTORS.keys():
+        if unknown := changed.keys() - LAYOUT.keys():
             raise ValueError(f"No such roles in a page: {sorted(unknown)}")
-        return SELECTORS | changed
+        return LAYOUT | changed
 
 
 def parse_pages(pages: DataFrame, site: Site = Site()) -> DataFrame:
@@ -56,9 +61,13 @@ def parse_pages(pages: DataFrame, site: Site = Site()) -> DataFrame:
         .when(total.isNotNull(), "last")
         .otherwise("error")
     )
+    layout = site.layout()
+    selectors = {role: layout[role] for role in SELECTORS if layout[role]}
+    address, alt = layout["photo"] or ("", None)
     return (
-        scan_markup(pages, site.all_selectors())
-        .withColumns({"photos": _vehicle_photos(F.col("images")), "status": status})
+        scan_markup(pages, selectors, address)
+        .withColumn("cards", _with_usual_details(F.col("cards"), layout))
+        .withColumns({"photos": _vehicle_photos(F.col("images"), alt), "status": status})
         .withColumn("pairs", _typed_pairs(F.col("cards"), F.col("photos.id_text")))
         .withColumns(
             {
@@ -76,8 +85,21 @@ def parse_pages(pages: DataFrame, site: Site = Site()) -> DataFrame:
     )
 
 
-def _vehicle_photos(images: Column) -> Column:
-    photos = F.filter(images, lambda i: (i["alt"] == PHOTO_ALT) & i["src"].rlike(PHOTO_ADDRESS))
+def _with_usual_details(cards: Column, layout: dict) -> Column:
+    """The cards with their details in the order of ``DETAIL_FIELDS``."""
+    places = [layout[field] for field in DETAIL_FIELDS]
+    if places == list(range(len(places))):
+        return cards
+
+    def reordered(card: Column) -> Column:
+        details = (F.get(card["details"], F.lit(place).cast("int")) for place in places)
+        return card.withField("details", F.array_compact(F.array(*details)))
+
+    return F.transform(cards, reordered)
+
+
+def _vehicle_photos(images: Column, alt: str | None) -> Column:
+    photos = F.filter(images, lambda i: i["alt"].eqNullSafe(alt) & i["src"].rlike(PHOTO_ADDRESS))
     return F.transform(photos, lambda i: i.withField("id_text", photo_id_text(i["src"])))
 
 
@@ -100,24 +122,30 @@ def _is_displaced(photo: Column, index: Column) -> Column:
     return ~photo["place"].between(F.zeroifnull(previous), own) & own.isNotNull()
 
 
-def _numbered(parsed: DataFrame, items: Column) -> DataFrame:
+def numbered_items(parsed: DataFrame, items: Column) -> DataFrame:
+    """A row for each struct in a page's ``items``, with its fields and its ``pos`` from 1."""
     rows = parsed.select(*PAGE_KEY, "captured_at", F.posexplode(items).alias("pos", "item"))
     return rows.select(*PAGE_KEY, (F.col("pos") + 1).alias("pos"), "captured_at", "item.*")
 
 
 def extract_cards(parsed: DataFrame) -> DataFrame:
     """Every card's raw texts, numbered from 1 within its page."""
-    return _numbered(parsed, F.col("cards")).select(*CARD_KEY, *CARD_TEXTS)
+    return numbered_items(parsed, F.col("cards")).select(*CARD_KEY, *CARD_TEXTS)
 
 
 def extract_ids(parsed: DataFrame) -> DataFrame:
     """Every vehicle photo's address and the id text in it, numbered from 1 within its page."""
-    return _numbered(parsed, F.col("photos")).select(*CARD_KEY, "src", "id_text")
+    return numbered_items(parsed, F.col("photos")).select(*CARD_KEY, "src", "id_text")
 
 
 def pair_cards(parsed: DataFrame, site: Site = Site()) -> DataFrame:
     """Every card that has a photo, with the listing columns and any ``reason`` to reject it."""
-    return _numbered(parsed, F.col("pairs")).withColumns(
+    return with_link_and_day(numbered_items(parsed, F.col("pairs")), site)
+
+
+def with_link_and_day(cards: DataFrame, site: Site) -> DataFrame:
+    """Add the two listing columns that do not stand on a card: ``url`` and ``crawled_at``."""
+    return cards.withColumns(
         {
             "url": F.concat(F.lit(site.detail_url), "id_text"),
             "crawled_at": local_date(F.col("captured_at"), site.time_zone),
@@ -137,6 +165,13 @@ def rejected_cards(parsed: DataFrame) -> DataFrame:
     return rejected.select(*CARD_KEY, "id_text", "reason", *(f"raw.{name}" for name in CARD_TEXTS))
 
 
+def own_id_text(card: Column, index: Column) -> Column:
+    """The id text of the last photo between a page's nth card and the one before it, if any."""
+    since = F.zeroifnull(F.get("cards", index - 1)["place"])
+    own = F.filter("photos", lambda photo: photo["place"].between(since, card["place"]))
+    return F.try_element_at(own, F.lit(-1))["id_text"]
+
+
 def mispaired_cards(parsed: DataFrame) -> DataFrame:
     """The cards whose id, taken by position, is not that of the photo right before them.
 
@@ -145,15 +180,13 @@ def mispaired_cards(parsed: DataFrame) -> DataFrame:
     """
 
     def both_ids(card: Column, index: Column) -> Column:
-        since = F.zeroifnull(F.get("cards", index - 1)["place"])
-        own = F.filter("photos", lambda photo: photo["place"].between(since, card["place"]))
         return F.struct(
             F.get("photos", index)["id_text"].alias("id_text"),
-            F.try_element_at(own, F.lit(-1))["id_text"].alias("own_id_text"),
+            own_id_text(card, index).alias("own_id_text"),
             strip(card["name_text"]).alias("name"),
         )
 
-    paired = _numbered(parsed, F.transform("cards", both_ids)).drop("captured_at")
+    paired = numbered_items(parsed, F.transform("cards", both_ids)).drop("captured_at")
     return paired.where(~F.col("id_text").eqNullSafe(F.col("own_id_text")))
 
 

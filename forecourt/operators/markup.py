@@ -8,6 +8,7 @@ nothing; filtering, pairing and typing are Spark expressions in ``extraction``.
 import re
 import sys
 from bisect import bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache, partial
 from html import unescape
@@ -47,6 +48,13 @@ _FOUND = """
     images array<struct<src: string, alt: string, place: int>>,
     name_count int, price_count int, page_card_count int
 """
+_LISTED = """
+    elements array<struct<
+        place: int, tag: string, classes: array<string>, sibling: int, ancestors: array<int>,
+        text: string, attributes: map<string, string>>>
+"""
+# An element with more tags than this inside is a part of the page, and not one field of a card.
+_FIELD_TAGS = 16
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>?"""
@@ -110,7 +118,7 @@ class _Page:
     def __init__(self, html: str, read_tag: Callable):
         self.pieces = pieces = _MARKUP.split(html)
         self.whole = _Element(-1, len(pieces), {})
-        self.elements = {role: [] for role in SELECTORS}
+        self.elements = defaultdict(list)
         open_names, open_elements, unselected = [], [], _Element(0, 0, {})
         for place, tag in zip(count(1, 2), map(read_tag, pieces[1::2])):
             effect, name, roles, attributes = tag
@@ -147,8 +155,11 @@ class _Page:
         return inside and [self.text(element) for element in self.all(role, inside)]
 
 
-def scan_page(html: str | None, read_tag: Callable = _read_tag) -> dict:
-    """The raw texts of one page. Most tags repeat, so for many pages pass a cached ``read_tag``."""
+def scan_page(html: str | None, read_tag: Callable = _read_tag, address: str = "src") -> dict:
+    """The raw texts of one page, whose images have their ``address`` in that attribute.
+
+    Most tags repeat, so for many pages pass a cached ``read_tag``.
+    """
     page = _Page(html or "", read_tag)
     container = page.first("container", page.whole)
     arrows = page.all("image", page.first("pager", page.whole))
@@ -168,7 +179,8 @@ def scan_page(html: str | None, read_tag: Callable = _read_tag) -> dict:
             for card in page.all("card", container)
         ],
         "images": [
-            {**image.attributes, "place": image.start} for image in page.all("image", container)
+            {**image.attributes, "src": image.attributes.get(address), "place": image.start}
+            for image in page.all("image", container)
         ],
         "name_count": len(page.all("name", container)),
         "price_count": len(page.all("price", container)),
@@ -176,14 +188,60 @@ def scan_page(html: str | None, read_tag: Callable = _read_tag) -> dict:
     }
 
 
-def scan_markup(pages: DataFrame, selectors: Mapping = SELECTORS) -> DataFrame:
+def list_elements(html: str | None, read_tag: Callable = _read_tag) -> dict:
+    """All ``elements`` of one page, whatever their role.
+
+    Each has the places of its ``ancestors``, the outermost first, and as ``sibling`` the number of
+    earlier children of its parent with its tag. Images have ``attributes``, and elements that are
+    small enough to be a field have their ``text``.
+    """
+
+    def read_any_tag(markup: str) -> tuple:
+        effect, name, _, attributes = read_tag(markup)
+        return effect, name, ["any"] if name else [], attributes
+
+    page, elements = _Page(html or "", read_any_tag), []
+    around = [(page.whole, Counter())]
+    for element in page.all("any", page.whole):
+        while around[-1][0].end < element.start:
+            around.pop()
+        tag, siblings = read_tag(page.pieces[element.start])[1], around[-1][1]
+        is_small = element.end - element.start <= 2 * (_FIELD_TAGS + 1)
+        elements.append(
+            {
+                "place": element.start,
+                "tag": tag,
+                "classes": element.attributes.get("class", "").split(),
+                "sibling": siblings[tag],
+                "ancestors": [outer.start for outer, _ in around[1:]],
+                "text": page.text(element) if is_small else None,
+                "attributes": list(element.attributes.items()) if tag == "img" else None,
+            }
+        )
+        siblings[tag] += 1
+        around.append((element, Counter()))
+    return {"elements": elements}
+
+
+def scan_markup(
+    pages: DataFrame, selectors: Mapping = SELECTORS, address: str = "src"
+) -> DataFrame:
     """Replace each page's ``html`` with what ``scan_page`` finds in it. Works on streams too.
 
     Pages are read where they lie, so HTML is not shuffled. A task skips copies of a page it has
     already read, which leaves at most one copy per task for the caller to drop.
     """
+    return _scan_each(pages, partial(scan_page, address=address), selectors, _FOUND)
+
+
+def scan_elements(pages: DataFrame) -> DataFrame:
+    """Like ``scan_markup``, with what ``list_elements`` finds."""
+    return _scan_each(pages, list_elements, {}, _LISTED)
+
+
+def _scan_each(pages: DataFrame, read: Callable, selectors: Mapping, columns: str) -> DataFrame:
     kept = [*PAGE_KEY, "captured_at"]
-    found_type = StructType.fromDDL(_FOUND)
+    found_type = StructType.fromDDL(columns)
     arrow_type = to_arrow_type(found_type)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +251,7 @@ def scan_markup(pages: DataFrame, selectors: Mapping = SELECTORS) -> DataFrame:
             fresh = {key: row for row, key in enumerate(keys) if key not in seen}
             seen.update(fresh)
             html = batch["html"]
-            found = [scan_page(html[row].as_py(), read_tag) for row in fresh.values()]
+            found = [read(html[row].as_py(), read_tag) for row in fresh.values()]
             rows = batch.select(kept).take(pa.array(fresh.values(), pa.int64()))
             yield rows.append_column("found", pa.array(found, arrow_type))
 
