@@ -6,6 +6,10 @@ single hash aggregation that also drops repeats within a run, and it loses nothi
 gives back exactly the distinct rows.
 """
 
+import ctypes
+from collections import defaultdict
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,10 +60,15 @@ def fold_runs(rows: DataFrame) -> DataFrame:
     return _fold(rows, [name for name in rows.columns if name != "run_seq"], "run_seq")
 
 
-def refold(folded: DataFrame) -> DataFrame:
-    """Merge the rows of several folded tables that differ only in their runs."""
-    keys = [name for name in folded.columns if name != "run_bits"]
-    return folded.groupBy(*keys).agg(F.bit_or("run_bits").alias("run_bits"))
+def keep_runs(folded: DataFrame, runs: Iterable[int]) -> DataFrame:
+    """The folded table of just these ``runs``."""
+    masks: dict[int, int] = defaultdict(int)
+    for run in runs:
+        masks[run >> _BLOCK_SHIFT] |= 1 << run % _BLOCK_RUNS
+    pairs = ", ".join(f"{block}L, {ctypes.c_int64(mask).value}L" for block, mask in masks.items())
+    mask = F.expr(f"map({pairs})").cast("map<bigint, bigint>")[F.col("run_block")]
+    kept = folded.withColumn("run_bits", F.col("run_bits").bitwiseAND(mask))
+    return kept.where(F.col("run_bits") != 0)
 
 
 def unfold_runs(folded: DataFrame) -> DataFrame:

@@ -51,6 +51,19 @@ def key_conflicts(plans: DataFrame, target: str | None = None) -> DataFrame:
     )
 
 
+def judge_staged(
+    staged: DataFrame, conflicts: DataFrame | None
+) -> tuple[bool, dict[str, DataFrame]]:
+    """Whether one staged snapshot may be merged, and the ``verdict`` and ``conflicts`` to keep."""
+    report, verdict = {}, ACCEPTED
+    if staged.isEmpty():
+        verdict = EMPTY
+    elif conflicts is not None and not conflicts.isEmpty():
+        report["conflicts"], verdict = conflicts, CONFLICT
+    report["verdict"] = staged.sparkSession.sql("SELECT :verdict AS verdict", {"verdict": verdict})
+    return verdict == ACCEPTED, report
+
+
 def history_conflicts(folded: DataFrame, scratch: Scratch) -> DataFrame:
     """``key_conflicts`` of every run in a folded history of clean listings.
 

@@ -44,7 +44,9 @@ def prune_offers(offers: DataFrame, staged: DataFrame) -> DataFrame:
     return offers.join(withdrawn_offers(offers, staged), OFFER_KEY, "left_anti")
 
 
-def update_status(sale_status: DataFrame, staged: DataFrame, as_of: date) -> DataFrame:
+def update_status(
+    sale_status: DataFrame, staged: DataFrame, as_of: date, buckets: int | None = None
+) -> DataFrame:
     """The next status table, each row with its ``transition``.
 
     One join registers unseen ids, marks vanished ones sold and puts returned ones back on sale. A
@@ -60,7 +62,7 @@ def update_status(sale_status: DataFrame, staged: DataFrame, as_of: date) -> Dat
         .when(was_sold, "still_sold")
         .otherwise("still_listed")
     )
-    return sale_status.join(shown, "id", "full").select(
+    return sale_status.join(in_buckets(shown, buckets), "id", "full").select(
         "id",
         _on(relisted, as_of, F.coalesce("crawled_at", "first_seen")).alias("crawled_at"),
         (~listed).alias("is_sold"),
@@ -73,19 +75,27 @@ def _on(condition: Column, day: date, otherwise: Column) -> Column:
     return F.when(condition, F.lit(day)).otherwise(otherwise)
 
 
-def replace_listed(stored: DataFrame, staged: DataFrame) -> DataFrame:
+def in_buckets(rows: DataFrame, buckets: int | None) -> DataFrame:
+    """``rows`` partitioned like a state in so many ``buckets``, which can then stay where it is."""
+    return rows.repartition(buckets, "id") if buckets else rows
+
+
+def replace_listed(stored: DataFrame, staged: DataFrame, buckets: int | None = None) -> DataFrame:
     """``stored`` (vehicles or offers) with all rows of each staged id replaced by the staged ones.
 
     This prunes and upserts in one anti join, for callers that need no ``action``.
     """
-    fresh = staged.select(*stored.columns).distinct()
-    return stored.join(staged.select("id"), "id", "left_anti").unionByName(fresh)
+    fresh = in_buckets(staged.select(*stored.columns).distinct(), buckets)
+    listed = in_buckets(staged.select("id").distinct(), buckets)
+    return stored.join(listed, "id", "left_anti").unionByName(fresh)
 
 
-def apply_snapshot(state: State, staged: DataFrame, as_of: date) -> State:
+def apply_snapshot(
+    state: State, staged: DataFrame, as_of: date, buckets: int | None = None
+) -> State:
     """The state after one snapshot taken on ``as_of``. Applying it again changes nothing."""
     return State(
-        replace_listed(state.vehicles, staged),
-        replace_listed(state.offers, staged),
-        update_status(state.sale_status, staged, as_of).drop("transition"),
+        replace_listed(state.vehicles, staged, buckets),
+        replace_listed(state.offers, staged, buckets),
+        update_status(state.sale_status, staged, as_of, buckets).drop("transition"),
     )

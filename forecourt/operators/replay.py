@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from forecourt.operators.cleaning import parse_plans
 from forecourt.operators.folding import collect_runs, rows_shown_in, unfold_runs
 from forecourt.operators.kpis import count_conditions
-from forecourt.operators.merge import replace_listed
+from forecourt.operators.merge import in_buckets, replace_listed
 from forecourt.operators.run_calendar import RunCalendar
 from forecourt.operators.skew import join_back
-from forecourt.operators.timeline import plan_timeline
 from forecourt.schemas import PLAN_COLUMNS, STATUS_COLUMNS, State
 
 _DAY_RANGE = 1 << 32
@@ -107,20 +106,50 @@ def sale_events(history: DataFrame, calendar: RunCalendar) -> DataFrame:
 
 
 def apply_runs(
-    state: State, staged: DataFrame, sightings: DataFrame, calendar: RunCalendar
+    state: State,
+    staged: DataFrame,
+    sightings: DataFrame,
+    calendar: RunCalendar,
+    buckets: int | None = None,
 ) -> State:
-    """The state after all the calendar's runs, given their staged plan rows and sightings."""
+    """The state after all the calendar's runs, given their staged plan rows and sightings.
+
+    If the state is partitioned by id into ``buckets``, none of its rows move.
+    """
+    if not calendar:
+        return state
     last_runs = sightings.select("id", calendar.run_at(F.array_max("shown_in")).alias("run_seq"))
     latest = staged.join(last_runs, ["id", "run_seq"], "left_semi")
+    history = status_history(state.sale_status, in_buckets(sightings, buckets), calendar)
     return State(
-        replace_listed(state.vehicles, latest),
-        replace_listed(state.offers, latest),
-        final_status(status_history(state.sale_status, sightings, calendar), calendar),
+        replace_listed(state.vehicles, latest, buckets),
+        replace_listed(state.offers, latest, buckets),
+        final_status(history, calendar),
     )
 
 
+def affected_ids(
+    state: State, staged: DataFrame, calendar: RunCalendar, steps: list[int]
+) -> DataFrame:
+    """Every id whose fate may depend on whether the calendar's runs at ``steps`` are merged.
+
+    Merging the same rows twice changes nothing, on whatever day. So a run matters only to the ids
+    that it shows differently from the run before it or, for the first, from the stock of ``state``.
+    """
+    content = [name for name in PLAN_COLUMNS if name != "crawled_at"]
+    compared = {*steps, *(step - 1 for step in steps)}
+    rows = calendar.number(staged).where(F.col("step").isin(compared)).select(*content, "step")
+    if 0 in compared:
+        stock = state.sale_status.where(~F.col("is_sold"))
+        stock = stock.join(state.vehicles, "id", "left").join(state.offers, "id", "left")
+        rows = rows.union(stock.select(*content, F.lit(0)))
+    turns = calendar.turning_points(F.col("shown_in"))
+    differing = collect_runs(rows, content, "step").where(F.arrays_overlap(turns, F.lit(steps)))
+    return differing.select("id").distinct()
+
+
 def load_ledger(
-    state: State, folded: DataFrame, sightings: DataFrame, calendar: RunCalendar
+    state: State, staged: DataFrame, sightings: DataFrame, calendar: RunCalendar
 ) -> DataFrame:
     """Per run: how many ids it added, sold and relisted, and the three tables' sizes after it."""
     step, opening, one = F.col("step"), F.lit(1), F.lit(1)
@@ -128,12 +157,12 @@ def load_ledger(
     newcomers = sightings.join(state.vehicles, "id", "left_anti")
     # Rows of step, kind and amount. What the tables held before counts towards the first step.
     entries = [
-        calendar.table(folded.sparkSession).select(step, F.lit("new"), F.lit(0)),
+        calendar.table(staged.sparkSession).select(step, F.lit("new"), F.lit(0)),
         history.select(F.greatest(step, opening), F.coalesce("event", F.lit("stored")), one),
         state.vehicles.select(opening, F.lit("vehicles"), one),
         newcomers.select(F.array_min("shown_in"), F.lit("vehicles"), one),
         state.offers.select(opening, F.lit("offers"), one),
-        _offer_growth(state.offers, folded, calendar).select(step, F.lit("offers"), "growth"),
+        _offer_growth(state.offers, staged, calendar).select(step, F.lit("offers"), "growth"),
     ]
     totals = [
         F.sum(F.when(F.col("kind") == kind, F.col("amount")).otherwise(0)).alias(kind)
@@ -151,10 +180,10 @@ def load_ledger(
     )
 
 
-def _offer_growth(offers: DataFrame, folded: DataFrame, calendar: RunCalendar) -> DataFrame:
-    """Per id and step at which its plans may change: how many more it has than before."""
-    plans = plan_timeline(unfold_runs(folded), calendar)
-    counts = plans.select("id", "step", F.size("plans").alias("count"))
+def _offer_growth(offers: DataFrame, staged: DataFrame, calendar: RunCalendar) -> DataFrame:
+    """Per id and step that shows it: how many more plans it has than before."""
+    plans = F.count_distinct("pc_type").alias("count")
+    counts = calendar.number(staged).groupBy("id", "step").agg(plans)
     stored = offers.groupBy("id").count().withColumn("step", F.lit(0))
     before = F.lag("count", 1, 0).over(Window.partitionBy("id").orderBy("step"))
     growth = counts.unionByName(stored).withColumn("growth", F.col("count") - before)

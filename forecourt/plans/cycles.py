@@ -15,18 +15,22 @@ from forecourt.operators.corrections import state_corrections
 from forecourt.operators.extraction import Site
 from forecourt.operators.kpis import count_conditions
 from forecourt.operators.review import review_sheet
-from forecourt.operators.view import priced_cars, tracked_vehicles
+from forecourt.operators.run_calendar import fetch_runs
+from forecourt.operators.view import priced_cars, state_rows, tracked_vehicles
+from forecourt.plans import revision
 from forecourt.plans.loader import Loader, read_snapshots
 from forecourt.plans.publishing import Pages
 from forecourt.settings import (
     DASHBOARD_DETAIL_URL,
+    DEFAULT_MERGE_DATE,
     DEFAULT_REFRESH_DATE,
     DEFAULT_REVIEW_DATE,
+    DETAIL_URL,
     TIME_ZONE,
 )
 from forecourt.sources.geography import read_branches
 from forecourt.sources.scratch import Scratch, fresh_folder
-from forecourt.sources.tables import read_table
+from forecourt.sources.tables import has_table, read_table
 from forecourt.sources.versioned import VersionedTables
 
 
@@ -98,24 +102,60 @@ def retract_suspect_runs(
 ) -> DataFrame:
     """Load the waiting snapshots, then take back ``runs``: by default, those that lack many cars.
 
-    The next version of the state is what it would be had they been refused, and no later load
-    merges them. Publishes and returns the ``corrections``, one row per id that changed.
+    The next version of the state is what it would be had they been refused. All other runs still
+    count, whatever their source, and no later load merges the retracted ones. Publishes and returns
+    the ``corrections``, one row per id that changed.
     """
     output = VersionedTables(spark, output_dir or fresh_folder(spark, "retraction"))
     loader = Loader.at(spark, data_dir, state_dir, archive_dir, f"{output.path}/reports")
-    listings, logged = read_snapshots(spark, data_dir)
-    loader.load(listings, logged)
-    old, manifests = loader.store.current(), read_table(spark, data_dir, "crawl_runs")
+    if has_table(spark, data_dir, "listings"):
+        loader.load(*read_snapshots(spark, data_dir))
     if runs is None:
-        retracting = gate.volume_anomalies(listings, manifests).where("suspect")
-    else:
-        retracting = manifests.where(F.col("run_seq").isin(runs))
-    with Scratch(spark) as scratch:
-        loader.rebuild(listings, logged, scratch.table(retracting))
+        history = (read_table(spark, data_dir, name) for name in ("listings", "crawl_runs"))
+        runs = [run.run_seq for run in fetch_runs(gate.volume_anomalies(*history).where("suspect"))]
+    revision.require_journal(loader.store, runs)
+    old = loader.store.current()
+    revision.retract(loader, set(runs))
     corrections = state_corrections(old, loader.store.current())
     return output.read("corrections", output.replace(corrections=corrections))
 
 
+def merge_late_runs(
+    spark: SparkSession,
+    data_dir: str,
+    runs: list[int] | None = None,
+    as_of: date = DEFAULT_MERGE_DATE,
+    state_dir: str | None = None,
+    archive_dir: str | None = None,
+    output_dir: str | None = None,
+    detail_url: str = DETAIL_URL,
+    time_zone: str = TIME_ZONE,
+    selectors: str | None = None,
+) -> DataFrame:
+    """Load one state from all sources, then fit in late ``runs``: by default, the retried ones.
+
+    The sources are the staged snapshot, taken on ``as_of``, the listings and the pages; any may be
+    missing. What else is waiting is published first. The next version is then what loading the late
+    runs on time would have given, and the ids that it changes go to ``corrections``. Returns that
+    state, one row per id and plan, with whether the id was ``corrected``.
+    """
+    output = VersionedTables(spark, output_dir or fresh_folder(spark, "late-runs"))
+    locations = (state_dir, archive_dir, f"{output.path}/reports")
+    loader = Loader.at(spark, data_dir, *locations, time_zone=time_zone)
+    if runs is None:
+        retried = read_table(spark, data_dir, "crawl_runs").where(F.col("attempt") > 1)
+        runs = [run.run_seq for run in fetch_runs(retried)]
+    revision.require_journal(loader.store, runs)
+    site, is_late = Site(detail_url, time_zone, selectors), F.col("run_seq").isin(runs)
+    revision.fit_in(loader, data_dir, ~is_late, site, staged_on=as_of)
+    old = loader.store.current()
+    revision.fit_in(loader, data_dir, is_late, site)
+    new = loader.store.current()
+    version = output.replace(corrections=state_corrections(old, new))
+    corrected = output.read("corrections", version).select("id", F.lit(True).alias("corrected"))
+    return state_rows(new).join(corrected, "id", "left").fillna({"corrected": False})
+
+
 def _figures(page: str, rows: DataFrame, item: Column, names: list[str]) -> DataFrame:
     numbers = [F.col(name).cast("bigint") for name in names]
     wide = rows.select(F.lit(page).alias("page"), item.alias("item"), *numbers)

@@ -1,22 +1,27 @@
 """The load that the scheduled, the streaming and the backfill jobs share."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators import cleaning, extraction, gate, replay
-from forecourt.operators.folding import fold_runs, unfold_runs
-from forecourt.operators.run_calendar import Run, RunCalendar, fetch_runs
-from forecourt.schemas import LEDGER, TABLES
+from forecourt.operators.folding import fold_runs
+from forecourt.operators.run_calendar import RunCalendar
+from forecourt.plans.intake import Intake, Judged
+from forecourt.schemas import LEDGER, State
 from forecourt.session import run_together
 from forecourt.settings import TIME_ZONE
-from forecourt.sources.archive import read_archived_runs, superseded_runs, write_archive
+from forecourt.sources.archive import read_archived_runs, superseded_runs
+from forecourt.sources.changes import ChangeLog
+from forecourt.sources.journal import LISTINGS, PAGES, Journal
 from forecourt.sources.scratch import Scratch, fresh_folder
 from forecourt.sources.state import StateStore
-from forecourt.sources.tables import empty_table, read_table, write_by_run
-from forecourt.sources.versioned import KeyedTable, Version
+from forecourt.sources.tables import empty_table, read_table
+from forecourt.sources.versioned import Version
 
 
 def read_snapshots(
@@ -54,13 +59,31 @@ def after_last_run(rows: DataFrame, version: Version | None) -> DataFrame:
     return rows.where(F.col("run_seq") > version.progress)
 
 
+def refuse_retracted(runs: DataFrame, records: dict[str, DataFrame]) -> DataFrame:
+    """``runs`` with those refused that a state's ``records`` list as retracted."""
+    if "retracted" not in records:
+        return runs
+    return gate.refuse(runs, records["retracted"], gate.RETRACTED)
+
+
+class Merge(NamedTuple):
+    """A merge under way: the version and state that it starts from, and the runs it applies."""
+
+    base: Version | None
+    before: State
+    records: dict[str, DataFrame]
+    staged: DataFrame
+    sightings: DataFrame
+    calendar: RunCalendar
+    scratch: Scratch
+
+
 @dataclass(frozen=True)
 class Loader:
-    """Cleans, judges, archives and merges snapshots into a state store.
+    """Merges the runs that its ``intake`` accepts into a state store.
 
-    Under ``report_dir`` it keeps ``runs`` (each run's verdict and quality counts), ``bad_plans``
-    and ``conflicts``. It archives only if given an ``archive_dir``. With ``keep_ledger``, every
-    state version from then on also has a ``ledger`` of what each merged run did.
+    With ``keep_ledger``, every state version from then on also has a ``ledger`` of what each merged
+    run did. ``summarise`` may derive more tables, which are published as one with the state.
 
     Publishing the new state is the last step, and every step before it can be repeated. So a load
     that fails anywhere is simply run again, and one that succeeded does nothing the second time.
@@ -71,6 +94,7 @@ class Loader:
     archive_dir: str | None = None
     keep_ledger: bool = False
     time_zone: str = TIME_ZONE
+    summarise: Callable[[Merge], dict[str, DataFrame]] | None = None
 
     @classmethod
     def at(
@@ -91,25 +115,27 @@ class Loader:
         )
 
     @property
-    def run_reports(self) -> KeyedTable:
+    def intake(self) -> Intake:
+        """What cleans, judges, archives and reports on this loader's runs."""
+        return Intake(self.store.spark, self.report_dir, self.archive_dir, self.time_zone)
+
+    @property
+    def run_reports(self) -> ChangeLog:
         """The latest report on every run that a load has looked at."""
-        return KeyedTable(self.store.spark, f"{self.report_dir}/runs", ["run_seq"])
+        return self.intake.run_reports
 
     def ledger(self) -> DataFrame:
         """One row per merged run: the ids it added, sold and relisted, and the tables' sizes."""
-        version = self.store.latest()
-        if version and "ledger" in version.schemas:
-            return self.store.read("ledger", version)
-        return empty_table(self.store.spark, LEDGER)
+        return self.store.read_or_empty("ledger", LEDGER)
 
-    def load(self, listings: DataFrame, runs: DataFrame) -> None:
+    def load(self, listings: DataFrame, runs: DataFrame, source: str = LISTINGS) -> None:
         """Merge the safe ones of the runs that are newer than the state.
 
         ``runs`` has a row per manifest with ``run_seq``, ``run_ts`` and any known ``refusal``.
         """
         base = self.store.latest()
-        records = self.store.records_at(base)
-        self._apply(after_last_run(listings, base), after_last_run(runs, base), base, base, records)
+        listings, runs = after_last_run(listings, base), after_last_run(runs, base)
+        self._apply(source, listings, runs, base, base, self.store.records_at(base))
 
     def load_pages(
         self,
@@ -118,44 +144,26 @@ class Loader:
         site: extraction.Site,
         refuse_mispaired: bool = False,
     ) -> None:
-        """``load`` the listings on captured pages, with ``bad_cards`` among the reports.
-
-        With ``refuse_mispaired``, a run in which a card got another car's id is refused too, and
-        those cards go to ``mispaired_cards``.
-        """
-        parsed = extraction.parse_pages(after_last_run(pages, self.store.latest()), site)
+        """``load`` what ``Intake.read_pages`` finds on captured pages."""
+        pages = after_last_run(pages, self.store.latest())
         with Scratch(self.store.spark) as scratch:
-            parsed = scratch.table(parsed if refuse_mispaired else parsed.drop("cards", "photos"))
-            write_by_run(extraction.rejected_cards(parsed), f"{self.report_dir}/bad_cards", parsed)
-            runs = gate.refuse_broken_crawls(extraction.audit_runs(parsed), manifests)
-            if refuse_mispaired:
-                shifted = extraction.mispaired_cards(parsed)
-                shifted = write_by_run(shifted, f"{self.report_dir}/mispaired_cards", parsed)
-                runs = gate.refuse(runs, shifted, gate.MISPAIRED)
-            listings = extraction.extract_listings(parsed, site)
-            self.load(listings.select(*TABLES["listings"].names), runs)
-
-    def rebuild(
-        self, listings: DataFrame, runs: DataFrame, retracting: DataFrame | None = None
-    ) -> None:
-        """Merge the safe runs into the opening state, and publish that as the next version.
+            found = self.intake.read_pages(pages, manifests, site, scratch, refuse_mispaired)
+            self.load(*found, source=PAGES)
 
-        Runs in ``retracting`` are recorded as ``retracted``. Neither this nor any later load or
-        rebuild merges those.
-        """
-        latest = self.store.latest()
-        records = self.store.records_at(latest)
+    def rebuild(self, listings: DataFrame, runs: DataFrame) -> None:
+        """Merge the safe runs into the opening state, and publish that as the next version."""
+        store, latest = self.store, self.store.latest()
+        records = store.records_at(latest)
         if "ledger" in records:
             records["ledger"] = records["ledger"].limit(0)
-        if retracting is not None:
-            earlier = records.get("retracted", retracting).select("run_seq")
-            records["retracted"] = earlier.union(retracting.select("run_seq")).distinct()
-        if not self._apply(listings, runs, None, latest, records):
-            opening = self.store.state_at(None)._asdict()
-            self.store.publish(self.store.draft(opening | records, latest))
+        if not self._apply(LISTINGS, listings, runs, None, latest, records):
+            journal, buckets = Journal(store), store.buckets_after(None)
+            tables = records | store.state_in_buckets(None, buckets)._asdict()
+            store.publish(journal.draft(tables, journal.entries(None), latest, buckets))
 
     def _apply(
         self,
+        source: str,
         listings: DataFrame,
         runs: DataFrame,
         base: Version | None,
@@ -163,71 +171,53 @@ class Loader:
         records: dict[str, DataFrame],
     ) -> bool:
         """Merge into ``base`` and publish after ``latest``. False if no run could be merged."""
-        spark = self.store.spark
-        if "retracted" in records:
-            runs = gate.refuse(runs, records["retracted"], gate.RETRACTED)
-        with Scratch(spark) as scratch:
-            distinct = scratch.table(fold_runs(listings))
-            clean = cleaning.drop_nulls(distinct)
-            findings = self._inspect(clean, cleaning.quality_report(listings, distinct), scratch)
-            report = scratch.table(gate.judge_runs(runs, findings, self.time_zone))
-            judged = fetch_runs(report.select("run_seq", "as_of", "verdict"))
-            if not judged:
+        with Scratch(self.store.spark) as scratch:
+            judged = self.intake.judge(source, listings, refuse_retracted(runs, records), scratch)
+            if judged is None:
                 return False
-            accepted = [Run(r.run_seq, r.as_of) for r in judged if r.verdict == gate.ACCEPTED]
-
-            def write_draft() -> Version | None:
-                if not accepted:
-                    return None
-                tables = self._merge(base, records, clean, RunCalendar(accepted), scratch)
-                return self.store.draft(tables, latest, accepted[-1].run_seq)
-
-            draft, *_ = run_together(
-                spark,
-                write_draft,
-                partial(self._archive, clean, report),
-                partial(self._record, report, findings),
+            draft, _ = run_together(
+                self.store.spark,
+                partial(self._write_draft, judged, base, latest, records, scratch),
+                partial(self.intake.record, judged),
             )
             return bool(draft and self.store.publish(draft))
 
-    @staticmethod
-    def _inspect(clean: DataFrame, quality: DataFrame, scratch: Scratch) -> gate.Findings:
-        """Store the findings, with the quality counts as the runs' sizes."""
-        _, bad_plans, conflicts = gate.inspect_runs(clean, scratch)
-        sizes = quality.withColumnRenamed("rows_out", "clean_rows")
-        return gate.Findings(*scratch.tables(sizes, bad_plans, conflicts))
-
-    def _merge(
+    def _write_draft(
         self,
+        judged: Judged,
         base: Version | None,
+        latest: Version | None,
         records: dict[str, DataFrame],
-        clean: DataFrame,
-        calendar: RunCalendar,
         scratch: Scratch,
-    ) -> dict[str, DataFrame]:
+    ) -> Version | None:
         """Stage every plan row of the accepted runs by run, and derive the next tables from those.
 
         Staging is in this load's own scratch folder, so it is cleared after the merge and nothing
         that a failed load left there can reach a later one.
         """
-        state = self.store.state_at(base)
-        staged = write_by_run(replay.plans_to_stage(clean, calendar), scratch.new_path())
-        sightings = scratch.table(replay.sightings_by_id(staged, calendar))
-        tables = records | replay.apply_runs(state, staged, sightings, calendar)._asdict()
+        store, journal, calendar = self.store, Journal(self.store), judged.accepted
+        if not calendar:
+            return None
+
+        def stage() -> tuple[DataFrame, DataFrame]:
+            staged = judged.stage(scratch)
+            return staged, scratch.table(replay.sightings_by_id(staged, calendar))
+
+        buckets = store.buckets_after(latest)
+        (staged, sightings), before, earlier, added = run_together(
+            store.spark,
+            stage,
+            partial(store.state_in_buckets, base, buckets),
+            partial(journal.entries, base),
+            partial(journal.keep, judged.source, judged.folded_plans(), calendar.runs),
+        )
+        tables = records | replay.apply_runs(before, staged, sightings, calendar, buckets)._asdict()
         if self.keep_ledger or "ledger" in records:
-            entries = replay.load_ledger(state, clean, sightings, calendar)
-            earlier = records.get("ledger", empty_table(self.store.spark, LEDGER))
-            tables["ledger"] = earlier.unionByName(entries)
-        return tables
-
-    def _archive(self, clean: DataFrame, report: DataFrame) -> None:
-        """Archive every whole snapshot, also one that is refused for its plans or keys."""
-        if self.archive_dir:
-            whole = report.where(F.col("verdict").isin(gate.ACCEPTED, gate.BAD_PLAN, gate.CONFLICT))
-            write_archive(unfold_runs(clean), whole, self.archive_dir, self.time_zone)
-
-    def _record(self, report: DataFrame, findings: gate.Findings) -> None:
-        """Keep the verdicts, and quarantine the rows behind the refusals."""
-        self.run_reports.upsert(report.drop("refusal"))
-        write_by_run(findings.bad_plans, f"{self.report_dir}/bad_plans", report)
-        write_by_run(findings.conflicts, f"{self.report_dir}/conflicts", report)
+            lines = replay.load_ledger(before, staged, sightings, calendar)
+            ledger = records.get("ledger", empty_table(store.spark, LEDGER))
+            tables["ledger"] = ledger.unionByName(lines)
+        if self.summarise:
+            sightings = sightings.repartition(buckets, "id")
+            merge = Merge(base, before, records, staged, sightings, calendar, scratch)
+            tables |= self.summarise(merge)
+        return journal.draft(tables, earlier + added, latest, buckets)

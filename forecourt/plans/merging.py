@@ -11,23 +11,13 @@ from pyspark.sql import functions as F
 from forecourt.operators import gate, merge
 from forecourt.operators.view import state_rows
 from forecourt.settings import DEFAULT_MERGE_DATE
+from forecourt.sources.journal import Journal
 from forecourt.sources.scratch import Scratch, fresh_folder
 from forecourt.sources.state import StateStore, read_state
 from forecourt.sources.tables import read_table
 from forecourt.sources.versioned import VersionedTables
 
 
-def _judge(staged: DataFrame, conflicts: DataFrame | None) -> tuple[bool, dict[str, DataFrame]]:
-    """Whether the snapshot may be merged, and the tables that say why."""
-    report, verdict = {}, gate.ACCEPTED
-    if staged.isEmpty():
-        verdict = gate.EMPTY
-    elif conflicts is not None and not conflicts.isEmpty():
-        report["conflicts"], verdict = conflicts, gate.CONFLICT
-    report["verdict"] = staged.sparkSession.sql("SELECT :verdict AS verdict", {"verdict": verdict})
-    return verdict == gate.ACCEPTED, report
-
-
 def _output(spark: SparkSession, output_dir: str | None) -> VersionedTables:
     return VersionedTables(spark, output_dir or fresh_folder(spark, "merge"))
 
@@ -47,13 +37,15 @@ def merge_staged_snapshot(
     store = StateStore(spark, state_dir or fresh_folder(spark, "state"), data_dir)
     with Scratch(spark) as scratch:
         staged = scratch.table(read_table(spark, data_dir, "staged_plans"))
-        accepted, report = _judge(staged, gate.key_conflicts(staged))
+        accepted, report = gate.judge_staged(staged, gate.key_conflicts(staged))
         _output(spark, report_dir).replace(**report)
         if accepted:
-            base = store.latest()
-            merged = merge.apply_snapshot(store.state_at(base), staged, as_of)
-            tables = merged._asdict() | store.records_at(base)
-            store.publish(store.draft(tables, base, base and base.progress))
+            base, journal = store.latest(), Journal(store)
+            buckets = store.buckets_after(base)
+            before = store.state_in_buckets(base, buckets)
+            tables = merge.apply_snapshot(before, staged, as_of, buckets)._asdict()
+            entries = [*journal.entries(base), journal.keep_staged(staged, as_of)]
+            store.publish(journal.draft(store.records_at(base) | tables, entries, base, buckets))
     return state_rows(store.current())
 
 
@@ -62,7 +54,7 @@ def upsert_vehicles(
 ) -> DataFrame:
     """Publish the next ``vehicles`` table: staged ids are inserted or overwritten, others stay."""
     staged = read_table(spark, data_dir, "staged_plans")
-    accepted, report = _judge(staged, gate.key_conflicts(staged, "vehicles"))
+    accepted, report = gate.judge_staged(staged, gate.key_conflicts(staged, "vehicles"))
     stored = read_state(spark, data_dir, state_dir).vehicles
     vehicles = merge.upsert_vehicles(stored, staged.where(F.lit(accepted)))
     output = _output(spark, output_dir)
@@ -77,7 +69,7 @@ def merge_offers(
     Returns both, each row with its ``action``.
     """
     staged = read_table(spark, data_dir, "staged_plans")
-    accepted, report = _judge(staged, gate.key_conflicts(staged, "offers"))
+    accepted, report = gate.judge_staged(staged, gate.key_conflicts(staged, "offers"))
     stored, staged = read_state(spark, data_dir, state_dir).offers, staged.where(F.lit(accepted))
     output = _output(spark, output_dir)
     version = output.replace(
@@ -97,7 +89,7 @@ def update_sale_status(
 ) -> DataFrame:
     """Publish the next ``sale_status`` table: new ids, vanished ids sold, returned ids relisted."""
     staged = read_table(spark, data_dir, "staged_plans")
-    accepted, report = _judge(staged, conflicts=None)
+    accepted, report = gate.judge_staged(staged, conflicts=None)
     stored = read_state(spark, data_dir, state_dir).sale_status
     on_sale = staged if accepted else stored.where(~F.col("is_sold"))
     sale_status = merge.update_status(stored, on_sale, as_of)

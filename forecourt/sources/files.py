@@ -12,6 +12,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, so that it means the same from any working folder."""
+    system, located = resolve(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, located = resolve(spark, path)

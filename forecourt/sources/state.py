@@ -1,11 +1,23 @@
-"""Where the three state tables live."""
+"""Where the three state tables live.
+
+A load stores them in equal buckets on ``id``. The next load then moves only its snapshot's rows,
+and reports join the three tables without a shuffle.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from forecourt.schemas import TABLES, State
+from forecourt.sources import files
+from forecourt.sources.buckets import read_bucketed, write_bucketed
 from forecourt.sources.tables import empty_table, read_table
 from forecourt.sources.versioned import Version, VersionedTables
 
+BUCKETS_SETTING = "spark.forecourt.stateBuckets"
+BUCKET_BYTES = 128 << 20
+# A table whose name starts with this describes one version only, and is not carried to the next.
+SUMMARY = "current_"
+
 
 def read_opening_state(spark: SparkSession, data_dir: str) -> State:
     """The plain state tables in a data folder, which loads start from and never change."""
@@ -20,25 +32,72 @@ class StateStore(VersionedTables):
 
     def __init__(self, spark: SparkSession, path: str, opening_dir: str | None = None):
         super().__init__(spark, path)
-        self._opening_dir = opening_dir
+        self.opening_dir = opening_dir
 
     def state_at(self, version: Version | None) -> State:
         """The three tables of ``version``; the opening state for ``None``."""
         if version:
-            return State(*(self.read(name, version) for name in State._fields))
-        if self._opening_dir:
-            return read_opening_state(self.spark, self._opening_dir)
+            return State(*(self._state_table(name, version) for name in State._fields))
+        if self.opening_dir:
+            return read_opening_state(self.spark, self.opening_dir)
         return State(*(empty_table(self.spark, TABLES[name]) for name in State._fields))
 
+    def state_in_buckets(self, version: Version | None, buckets: int) -> State:
+        """``state_at``, partitioned by id; without a shuffle if it is stored in ``buckets``."""
+        state = self.state_at(version)
+        if version and version.buckets == buckets:
+            return state
+        return State(*(table.repartition(buckets, "id") for table in state))
+
+    def buckets_after(self, version: Version | None) -> int:
+        """How many buckets the next version gets, unless the session's setting fixes that.
+
+        The first gets one per core. The number is doubled whenever the state has outgrown it.
+        """
+        settings = self.spark.conf
+        if fixed := settings.get(BUCKETS_SETTING, None):
+            return int(fixed)
+        cores = self.spark.sparkContext.defaultParallelism
+        buckets = min(cores, int(settings.get("spark.sql.shuffle.partitions")))
+        buckets = (version and version.buckets) or buckets
+        size = sum(files.size(self.spark, path) for path in self._state_paths(version))
+        while buckets * BUCKET_BYTES < size:
+            buckets *= 2
+        return buckets
+
+    def holds(self, version: Version | None) -> bool:
+        """Whether the three tables of ``version`` are still there."""
+        return all(files.exists(self.spark, path) for path in self._state_paths(version))
+
     def records_at(self, version: Version | None) -> dict[str, DataFrame]:
         """The other tables of ``version``, such as the ledger, which the next one must carry on."""
         names = set(version.schemas) - set(State._fields) if version else ()
-        return {name: self.read(name, version) for name in names}
+        return {name: self.read(name, version) for name in names if not name.startswith(SUMMARY)}
 
     def current(self) -> State:
         """The newest whole state. Later loads do not change the DataFrames returned."""
         return self.state_at(self.latest())
 
+    def write_table(self, version: Version, name: str, rows: DataFrame) -> None:
+        if version.buckets and name in State._fields:
+            write_bucketed(rows, self.table_path(version, name), "id", version.buckets)
+        else:
+            super().write_table(version, name, rows)
+
+    def _state_table(self, name: str, version: Version) -> DataFrame:
+        if not version.buckets:
+            return self.read(name, version)
+        path, schema = self.table_path(version, name), StructType.fromJson(version.schemas[name])
+        # The catalog would read a missing folder as an empty table.
+        if not files.exists(self.spark, path):
+            raise FileNotFoundError(path)
+        return read_bucketed(self.spark, path, schema, "id", version.buckets)
+
+    def _state_paths(self, version: Version | None) -> list[str]:
+        if version:
+            return [self.table_path(version, name) for name in State._fields]
+        return [f"{self.opening_dir}/{name}.parquet" for name in State._fields if self.opening_dir]
+
 
 def read_state(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> State:
     """The newest state in ``state_dir`` (by default ``<data_dir>/state``), else the opening one."""

@@ -10,13 +10,12 @@ and a failed writer leaves nothing that a later one has to clean up first::
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field, replace
-from functools import partial, reduce
+from collections.abc import Mapping
+from dataclasses import dataclass, fields
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.session import run_together
@@ -24,21 +23,20 @@ from forecourt.sources import files
 from forecourt.sources.tables import empty_table
 
 KEEP_VERSIONS_SETTING = "spark.forecourt.keepVersions"
-_LAYERS_PER_COMPACTION = 4
 
 
 @dataclass(frozen=True)
 class Version:
     """One whole set of tables. ``progress`` is the last run or batch that it includes, if any.
 
-    A version that holds only changes lists the numbers of those it ``builds_on``, oldest first.
+    A version of the state also has the number of ``buckets`` that its three tables are stored in.
     """
 
     number: int
     folder: str
     schemas: dict[str, Any]
     progress: int | None
-    builds_on: list[int] = field(default_factory=list)
+    buckets: int | None = None
 
 
 class VersionedTables:
@@ -63,7 +61,8 @@ class VersionedTables:
 
     def numbered(self, number: int) -> Version:
         """The published version with this number."""
-        return Version(**json.loads(files.read_text(self.spark, self._marker_path(number))))
+        marker = json.loads(files.read_text(self.spark, self._marker_path(number)))
+        return Version(*(marker.get(part.name) for part in fields(Version)))
 
     def read(self, name: str, version: Version | None = None) -> DataFrame:
         """One table of ``version``, by default of the newest."""
@@ -71,10 +70,21 @@ class VersionedTables:
         if version is None:
             raise FileNotFoundError(f"Nothing has been published under {self.path}")
         schema = StructType.fromJson(version.schemas[name])
-        return self.spark.read.schema(schema).parquet(self._table_path(version, name))
+        return self.spark.read.schema(schema).parquet(self.table_path(version, name))
+
+    def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
+        """One table of the newest version; an empty one of ``schema`` if there is none."""
+        version = self.latest()
+        if version and name in version.schemas:
+            return self.read(name, version)
+        return empty_table(self.spark, schema)
 
     def draft(
-        self, tables: Mapping[str, DataFrame], after: Version | None, progress: int | None = None
+        self,
+        tables: Mapping[str, DataFrame],
+        after: Version | None,
+        progress: int | None = None,
+        buckets: int | None = None,
     ) -> Version:
         """Write the version that follows ``after``. Nobody sees it until it is published."""
         version = Version(
@@ -82,6 +92,7 @@ class VersionedTables:
             folder=f"versions/{uuid.uuid4().hex}",
             schemas={name: rows.schema.jsonValue() for name, rows in tables.items()},
             progress=progress,
+            buckets=buckets,
         )
         writes = [partial(self.write_table, version, name, rows) for name, rows in tables.items()]
         run_together(self.spark, *writes)
@@ -89,7 +100,7 @@ class VersionedTables:
 
     def write_table(self, version: Version, name: str, rows: DataFrame) -> None:
         """Write one table of a draft."""
-        rows.write.parquet(self._table_path(version, name))
+        rows.write.parquet(self.table_path(version, name))
 
     def publish(self, version: Version) -> Version:
         """Make a draft the newest version. Raises ``FileExistsError`` if a rival writer won."""
@@ -103,115 +114,14 @@ class VersionedTables:
         """Publish tables that owe nothing to the version before them."""
         return self.publish(self.draft(tables, after=self.latest()))
 
+    def table_path(self, version: Version, name: str) -> str:
+        """Where one table of ``version`` lies."""
+        return f"{self.path}/{version.folder}/{name}.parquet"
+
     def _retire_own(self) -> None:
-        recent = self._own[-self._keep_versions :]
-        needed = {number for kept in recent for number in (kept.number, *kept.builds_on)}
-        for outdated in [own for own in self._own if own.number not in needed]:
-            system, located = files.resolve(self.spark, f"{self.path}/{outdated.folder}")
+        while len(self._own) > self._keep_versions:
+            system, located = files.resolve(self.spark, f"{self.path}/{self._own.pop(0).folder}")
             system.delete(located, True)
-            self._own.remove(outdated)
 
     def _marker_path(self, number: int) -> str:
         return f"{self.path}/commits/{number:010d}.json"
-
-    def _table_path(self, version: Version, name: str) -> str:
-        return f"{self.path}/{version.folder}/{name}.parquet"
-
-
-class KeyedTable:
-    """A single table that is kept current by changing the rows of some keys.
-
-    A change is stored as a layer of just its rows, and a reader takes each key from the newest
-    layer that has it. Given ``combine``, it applies that to the rows of all layers instead. Layers
-    are compacted once the later ones outweigh an earlier one, so there are few of them and a row is
-    rewritten only a logarithmic number of times.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: list[str],
-        combine: Callable[[DataFrame], DataFrame] | None = None,
-    ):
-        self._versions = VersionedTables(spark, path)
-        self._key, self._combine = key, combine
-
-    def read(self, schema: StructType | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, of all or of some ``keys``.
-
-        Before the first change, this is an empty table of the given ``schema``.
-        """
-        version = self._versions.latest()
-        if version is not None:
-            return self._resolve(self._layers(version), keys)
-        if schema is None:
-            raise FileNotFoundError(f"Nothing has been published under {self._versions.path}")
-        return empty_table(self._versions.spark, schema)
-
-    def upsert(
-        self, rows: DataFrame, batch_id: int | None = None, replacing: DataFrame | None = None
-    ) -> None:
-        """Store ``rows`` in place of the stored rows with their keys, or those of ``replacing``.
-
-        A ``batch_id`` that has already been applied changes nothing, so a stream may replay it.
-        """
-        version = self._versions.latest()
-        if version and batch_id is not None and batch_id <= version.progress:
-            return
-        tables = {"rows": rows}
-        if version and replacing is not None:
-            tables["keys"] = replacing.select(*self._key).distinct()
-        below = self._layers(version) if version else []
-        self._compact([*below, self._publish(tables, version, batch_id, below)])
-
-    def _layers(self, version: Version) -> list[Version]:
-        return [*map(self._versions.numbered, version.builds_on), version]
-
-    def _publish(
-        self,
-        tables: dict[str, DataFrame],
-        after: Version | None,
-        progress: int | None,
-        below: list[Version],
-    ) -> Version:
-        draft = self._versions.draft(tables, after, progress)
-        return self._versions.publish(replace(draft, builds_on=[layer.number for layer in below]))
-
-    def _compact(self, layers: list[Version]) -> None:
-        store = self._versions
-        sizes = [files.size(store.spark, f"{store.path}/{layer.folder}") for layer in layers]
-        for first in range(len(layers) - _LAYERS_PER_COMPACTION + 1):
-            if sizes[first] <= sum(sizes[first + 1 :]):
-                tables = {"rows": self._resolve(layers[first:]).hint("rebalance")}
-                if first and not self._combine:
-                    tables["keys"] = self._changed(layers[first:]).drop("layer").distinct()
-                self._publish(tables, layers[-1], layers[-1].progress, layers[:first])
-                return
-
-    def _changed(self, layers: list[Version]) -> DataFrame:
-        """The keys that each ``layer`` replaces."""
-        parts = [
-            self._versions.read("keys" if "keys" in layer.schemas else "rows", layer).select(
-                *self._key, F.lit(layer.number).alias("layer")
-            )
-            for layer in layers
-        ]
-        return reduce(DataFrame.union, parts)
-
-    def _resolve(self, layers: list[Version], keys: DataFrame | None = None) -> DataFrame:
-        parts = [
-            self._versions.read("rows", layer).withColumn("layer", F.lit(layer.number))
-            for layer in reversed(layers)
-        ]
-        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        columns = rows.drop("layer").columns
-        if keys is not None:
-            rows = rows.join(keys.select(*self._key), self._key, "left_semi")
-        if len(layers) == 1:
-            return rows.select(columns)
-        if self._combine:
-            return self._combine(rows.select(columns))
-        newest = self._changed(layers[1:]).groupBy(*self._key).agg(F.max("layer").alias("newest"))
-        current = F.col("layer") >= F.zeroifnull("newest")
-        return rows.join(newest, self._key, "left").where(current).select(columns)

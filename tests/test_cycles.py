@@ -10,8 +10,9 @@ from forecourt.plans.dashboard_sql import BRAND_PAGES_SQL
 from forecourt.plans.loading_sql import LOAD_SNAPSHOTS_SQL
 from forecourt.plans.quality_sql import RUN_VOLUME_ANOMALIES_SQL
 from forecourt.schemas import State
+from forecourt.sources.changes import ChangeLog
 from forecourt.sources.state import StateStore
-from forecourt.sources.versioned import KeyedTable, VersionedTables
+from forecourt.sources.versioned import VersionedTables
 from tests.page_samples import card, page, page_html, photo
 from tests.support import (
     add_file,
@@ -50,7 +51,7 @@ def test_a_refresh_refuses_shifted_ids_and_publishes_the_loaded_state(spark, tmp
     assert found["model", "한별 2.0 고급", "mean_sold_price"] == 1000
     assert len(found) == 7 + 4 + 4 + 1
 
-    audit = KeyedTable(spark, f"{tmp_path}/site/reports/runs", ["run_seq"]).read()
+    audit = ChangeLog(spark, f"{tmp_path}/site/reports/runs", ["run_seq"]).read()
     assert values(audit, "run_seq", "verdict") == [(1, "accepted"), (2, "mispaired")]
     assert values(spark.read.parquet(f"{tmp_path}/site/reports/mispaired_cards"), "pos") == [1, 2]
     state = StateStore(spark, f"{tmp_path}/state").current()._asdict()
@@ -86,6 +87,23 @@ def test_no_later_load_merges_a_retracted_run(spark, tmp_path):
     assert values(loading.load_snapshots(spark, data_dir, state_dir), "id") == [1]
 
 
+def test_the_review_is_of_the_loaded_state(spark, tmp_path):
+    sold = [car(id, days_ago(id % 9), km=1000 * id) for id in range(10, 50)]
+    data_dir = write_state(
+        tmp_path,
+        [*sold, car(1, name="나래 새별", price=700), car(2, name="나래 새별"), car(3)],
+        listings=[listing(2, name="나래 새별", price=650), listing(3, price=3000), listing(4)],
+        crawl_runs=[manifest(1)],
+    )
+    sheet = cycles.stock_review_sheet(spark, data_dir, days_ago(0))
+    assert values(sheet, "id", "price", "comparables", "comparable_price") == [
+        (2, 650, 1, 700),
+        (3, 3000, 5, 1000),
+        (4, 1000, 5, 1000),
+    ]
+    assert values(sheet.where("id > 2"), "fair_price") == pytest.approx([1000, 1000], rel=0.05)
+
+
 def test_every_slot_of_the_schedule_gets_its_outcome(spark, tmp_path):
     first, second = days_ago(1), days_ago(0)
     runs = [manifest(1, first, 6), manifest(2, first, 13.5), manifest(3, second, 0, complete=False)]
@@ -112,6 +130,7 @@ def test_every_slot_of_the_schedule_gets_its_outcome(spark, tmp_path):
         (cycles.refresh_dashboard, 7),
         (cycles.stock_review_sheet, 0),
         (cycles.retract_suspect_runs, 0),
+        (cycles.merge_late_runs, 0),
         (quality.crawl_schedule_health, 0),
     ],
 )

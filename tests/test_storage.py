@@ -4,10 +4,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from forecourt.sources.changes import ChangeLog
 from forecourt.sources.database import connect
 from forecourt.sources.scratch import shared_folder
 from forecourt.sources.tables import write_by_run
-from forecourt.sources.versioned import KEEP_VERSIONS_SETTING, KeyedTable, VersionedTables
+from forecourt.sources.versioned import VersionedTables
 from tests.support import frame, listing, values
 
 
@@ -38,20 +39,20 @@ def test_writing_a_run_again_replaces_only_that_run(spark, tmp_path):
     assert values(stored, "run_seq", "id") == [(1, 1), (2, 3)]
 
 
-def test_layers_of_changes_are_compacted_without_touching_a_large_base(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set(KEEP_VERSIONS_SETTING, "1")
-    table = KeyedTable(session, str(tmp_path), ["id"])
-    table.upsert(session.range(50_000).selectExpr("id", "-1 AS batch"))
-    for batch in range(6):
-        rows = session.range(batch, batch + 1).selectExpr("id", f"{batch} AS batch")
-        table.upsert(rows, replacing=session.range(batch, batch + 2))
-    expected = [(n, n) for n in range(6)] + [(7, -1)]
-    assert values(table.read().where("id < 8"), "id", "batch") == expected
-    assert values(table.read(keys=session.range(8)), "id", "batch") == expected
-    layers = VersionedTables(session, str(tmp_path)).latest().builds_on
-    assert layers[0] == 1 and len(layers) < 5
-    assert len(list((tmp_path / "versions").iterdir())) == len(layers) + 1
+def test_a_log_of_changes_is_plain_parquet_and_reads_the_same_once_compacted(spark, tmp_path):
+    table = ChangeLog(spark, f"{tmp_path}/table", ["id"])
+
+    def append(batch):
+        return table.append(spark.range(batch, 12).selectExpr("id", f"{batch} AS batch"), batch)
+
+    assert [append(batch) for batch in (0, 9, 9, 10)] == [True, True, False, True]
+    assert values(table.read(), "batch") == [0] * 9 + [9, 10, 10]
+    table.compact()
+    append(11)
+    assert values(table.read(), "batch") == [0] * 9 + [9, 10, 11]
+    folders = {tuple(file.split("/")[-3:-1]) for file in table.read().inputFiles()}
+    assert folders == {("table-compacted", "batch_id=10"), ("table", "batch_id=11")}
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 12 + 3 + 2 + 1
 
 
 def cluster_session(**settings):
