@@ -1,10 +1,8 @@
 """Summaries of listing rows that come out the same in whatever order the rows arrive."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.folding import fold_runs, unfold_runs
-from forecourt.operators.skew import join_back
 from forecourt.schemas import LISTING_COLUMNS
 
 # An id may go to another car, so prices are followed by id and name together.
@@ -30,34 +28,40 @@ def latest_listing(listings: DataFrame) -> DataFrame:
     )
 
 
-def price_runs(listings: DataFrame) -> DataFrame:
-    """Each car's distinct prices, folded over the runs that showed them."""
-    return fold_runs(listings.select(*CAR, "price", "run_seq").dropna())
+def price_histories(listings: DataFrame) -> DataFrame:
+    """Each car's different pairs of run and price, as sorted ``prices``. Works on streams too."""
+    prices = F.sort_array(F.collect_set(F.struct("run_seq", "price"))).alias("prices")
+    return listings.dropna(subset=[*CAR, "price"]).groupBy(*CAR).agg(prices)
 
 
-def price_drops(prices: DataFrame, min_percent: int) -> DataFrame:
-    """The runs in which a car's lowest price fell by ``min_percent`` since it was last shown.
+def price_drops(histories: DataFrame, min_percent: int) -> DataFrame:
+    """Per car, the ``drops``: runs in which its lowest price fell by ``min_percent`` or more.
 
-    Only cars that have had two prices that far apart are unfolded.
+    Every car that has had two prices that far apart gets a row, so one that a late price has left
+    without drops still replaces its earlier row.
     """
 
     def is_drop(old: Column, new: Column) -> Column:
         return (old > 0) & (new.cast("bigint") * 100 <= old.cast("bigint") * (100 - min_percent))
 
-    spreads = prices.groupBy(*CAR).agg(is_drop(F.max("price"), F.min("price")).alias("wide"))
-    by_run = Window.partitionBy(*CAR).orderBy("run_seq")
-    return (
-        unfold_runs(join_back(prices, spreads.where("wide"), CAR, "left_semi"))
-        .groupBy(*CAR, "run_seq")
-        .agg(F.min("price").alias("new_price"))
-        .select(
-            *CAR,
-            "run_seq",
-            F.lag("run_seq").over(by_run).alias("prev_run_seq"),
-            F.lag("new_price").over(by_run).alias("old_price"),
-            "new_price",
+    def opens_run(seen: Column, index: Column) -> Column:
+        return ~seen["run_seq"].eqNullSafe(F.get("prices", index - 1)["run_seq"])
+
+    def with_previous(seen: Column, index: Column) -> Column:
+        previous = F.get("lowest", index - 1)
+        return F.struct(
+            seen["run_seq"].alias("run_seq"),
+            previous["run_seq"].alias("prev_run_seq"),
+            previous["price"].alias("old_price"),
+            seen["price"].alias("new_price"),
         )
-        .where(is_drop(F.col("old_price"), F.col("new_price")))
+
+    steps = F.transform("lowest", with_previous)
+    drops = F.filter(steps, lambda step: is_drop(step["old_price"], step["new_price"]))
+    return (
+        histories.where(is_drop(F.array_max("prices.price"), F.array_min("prices.price")))
+        .withColumn("lowest", F.filter("prices", opens_run))
+        .select(*CAR, drops.alias("drops"))
     )
 
 

@@ -1,24 +1,24 @@
 """Streams of listing rows.
 
-A row may come any number of runs late and must still count, so nothing here has a watermark. What
-a job has to remember lies in tables, to which a batch adds only its own rows.
+A row may come any number of runs late and must still count, so nothing here has a watermark. A
+batch adds only its own rows to a job's tables. With ``compact``, a table of changes is afterwards
+rewritten as one folder, which keeps it quick to read.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.operators import cleaning, tracking
-from forecourt.operators.folding import refold
 from forecourt.operators.regions import with_region
 from forecourt.operators.skew import join_back
 from forecourt.session import run_together
+from forecourt.sources.changes import ChangeLog
 from forecourt.sources.geography import read_branches
-from forecourt.sources.scratch import Scratch, fresh_folder
-from forecourt.sources.tables import empty_table
-from forecourt.sources.versioned import KeyedTable
+from forecourt.sources.scratch import fresh_folder
 from forecourt.streaming.runner import read_stream, run_stream
-from forecourt.streaming.sinks import BatchLog
+from forecourt.streaming.sinks import BatchLog, current_rows, keep_current
 
 
 def _append_unseen(log: BatchLog, rows: DataFrame, batch_id: int) -> None:
@@ -61,17 +61,18 @@ def stream_latest_listing(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Keep a table of each id's most recent listing. A late row never overwrites a newer one."""
     listings = cleaning.drop_nulls(read_stream(spark, data_dir, "listings", files_per_batch))
     output_dir = output_dir or fresh_folder(spark, "stream")
-    table = KeyedTable(spark, f"{output_dir}/table", ["id"], combine=tracking.latest_listing)
+    table = ChangeLog(spark, f"{output_dir}/table", ["id"], resolve=tracking.latest_listing)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(tracking.latest_listing(batch), batch_id)
+        table.append(tracking.latest_listing(batch), batch_id)
 
     run_stream(spark, listings.writeStream.foreachBatch(update), output_dir, every)
-    return table.read(tracking.latest_listing(listings).schema)
+    return current_rows(table, tracking.latest_listing(listings).schema, compact)
 
 
 def stream_price_drop_alerts(
@@ -81,31 +82,18 @@ def stream_price_drop_alerts(
     files_per_batch: int | None = None,
     every: str | None = None,
     min_drop_percent: int = 2,
+    compact: bool = False,
 ) -> DataFrame:
     """Keep a table of the runs in which a car's asking price fell by ``min_drop_percent`` or more.
 
-    A late row can add, correct or withdraw an alert. So the job remembers which runs showed each of
-    a car's ``prices``, and works out afresh the alerts of just the cars in a batch.
+    A late row can add, correct or withdraw an alert. So the stream's keyed state holds each car's
+    prices by run, and the alerts of just the cars in a batch are worked out afresh.
     """
     output_dir = output_dir or fresh_folder(spark, "stream")
-    listings = read_stream(spark, data_dir, "listings", files_per_batch)
-    nothing_yet = tracking.price_runs(empty_table(spark, listings.schema))
-    prices = KeyedTable(spark, f"{output_dir}/prices", tracking.CAR)
-    alerts = KeyedTable(spark, f"{output_dir}/table", tracking.CAR)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        with Scratch(spark) as scratch:
-            fresh = scratch.table(tracking.price_runs(batch))
-            touched = scratch.table(refold(prices.read(fresh.schema, fresh).unionByName(fresh)))
-            drops = tracking.price_drops(touched, min_drop_percent)
-            run_together(
-                spark,
-                partial(prices.upsert, touched, batch_id),
-                partial(alerts.upsert, drops, batch_id, replacing=touched),
-            )
-
-    run_stream(spark, listings.writeStream.foreachBatch(update), output_dir, every)
-    return alerts.read(tracking.price_drops(nothing_yet, min_drop_percent).schema)
+    prices = tracking.price_histories(read_stream(spark, data_dir, "listings", files_per_batch))
+    drops = tracking.price_drops(prices, min_drop_percent)
+    cars = keep_current(drops, tracking.CAR, output_dir, every, compact)
+    return cars.select(*tracking.CAR, F.inline("drops"))
 
 
 def stream_daily_region_supply(
@@ -114,6 +102,7 @@ def stream_daily_region_supply(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Keep a table of the exact number of cars seen per day and region, with their price range.
 
@@ -127,11 +116,11 @@ def stream_daily_region_supply(
         "crawled_at", "region", "id", "price"
     )
     cars = BatchLog(spark, f"{output_dir}/cars", tracking.daily_cars(located).schema, "crawled_at")
-    supply = KeyedTable(spark, f"{output_dir}/table", ["crawled_at", "region"])
+    supply = ChangeLog(spark, f"{output_dir}/table", ["crawled_at", "region"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         stored = cars.append(tracking.daily_cars(batch), batch_id)
-        supply.upsert(tracking.daily_supply(cars.read_periods_of(stored)), batch_id)
+        supply.append(tracking.daily_supply(cars.read_periods_of(stored)), batch_id)
 
     run_stream(spark, located.writeStream.foreachBatch(update), output_dir, every)
-    return supply.read(tracking.daily_supply(cars.read()).schema)
+    return current_rows(supply, tracking.daily_supply(cars.read()).schema, compact)

@@ -40,9 +40,10 @@ def stream_crawl_progress(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Keep a table of how many pages each search has, and whether it is finished."""
     parsed = extraction.parse_pages(read_stream(spark, data_dir, "result_pages", files_per_batch))
     output_dir = output_dir or fresh_folder(spark, "stream")
     progress = extraction.search_progress(parsed)
-    return keep_current(progress, ["run_seq", "search_id"], output_dir, every)
+    return keep_current(progress, ["run_seq", "search_id"], output_dir, every, compact)

@@ -7,13 +7,15 @@ the listings up. Time passing without a run sells nothing.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from forecourt.operators import gate, replay
+from forecourt.operators import catalog, gate, replay, tallies
 from forecourt.operators.folding import unfold_runs
 from forecourt.operators.run_calendar import fetch_runs
 from forecourt.operators.view import state_rows
-from forecourt.plans.loader import Loader, accepted_history, after_last_run
-from forecourt.schemas import SALE_EVENTS
+from forecourt.plans.loader import Loader, Merge, accepted_history, after_last_run
+from forecourt.schemas import RUN_FIGURES, SALE_EVENTS
+from forecourt.sources.geography import read_branches, read_map_regions
 from forecourt.sources.scratch import Scratch, fresh_folder
 from forecourt.sources.state import StateStore
 from forecourt.sources.tables import read_table
@@ -31,6 +33,17 @@ def _snapshots(
     return read_table(spark, data_dir, "listings").where(F.col("run_seq").isin(wanted)), runs
 
 
+def _loading(loader: Loader, data_dir: str, files_per_batch: int | None) -> DataStreamWriter:
+    """The stream that hands each batch of manifests to ``loader``."""
+    spark = loader.store.spark
+
+    def load(batch: DataFrame, _batch_id: int) -> None:
+        loader.load(*_snapshots(spark, data_dir, batch))
+
+    manifests = read_stream(spark, data_dir, "crawl_runs", files_per_batch)
+    return manifests.writeStream.foreachBatch(load)
+
+
 def stream_ingest_runs(
     spark: SparkSession,
     data_dir: str,
@@ -48,13 +61,47 @@ def stream_ingest_runs(
     output_dir = output_dir or fresh_folder(spark, "stream")
     store = StateStore(spark, f"{output_dir}/state", data_dir)
     loader = Loader(store, f"{output_dir}/reports", archive_dir)
+    run_stream(spark, _loading(loader, data_dir, files_per_batch), output_dir, every)
+    return state_rows(store.current())
 
-    def load(batch: DataFrame, _batch_id: int) -> None:
-        loader.load(*_snapshots(spark, data_dir, batch))
 
-    manifests = read_stream(spark, data_dir, "crawl_runs", files_per_batch)
-    run_stream(spark, manifests.writeStream.foreachBatch(load), output_dir, every)
-    return state_rows(store.current())
+def stream_dashboard_counts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Merge runs like ``stream_ingest_runs``, and keep the dashboard's counts from their changes.
+
+    The state is counted once, and again only if another job has changed it. Each version of
+    ``state`` also has the ``current_tallies``, the ``current_top_brands`` and all ``run_figures``,
+    so these can never be ahead of it or behind. Returns the last: the headline counts, regional
+    stock and brand sales after each run, with what the run changed.
+    """
+    output_dir = output_dir or fresh_folder(spark, "stream")
+    store = StateStore(spark, f"{output_dir}/state", data_dir)
+
+    def summarise(merge: Merge) -> dict[str, DataFrame]:
+        base, before, records, staged, sightings, calendar, scratch = merge
+        if base and "current_tallies" in base.schemas:
+            stored = store.read("current_tallies", base)
+        else:
+            stored = scratch.table(tallies.count_state(store.state_at(base)))
+        changes = tallies.signed_changes(before, stored, staged, sightings, calendar, scratch)
+        changes = scratch.table(changes)
+        geography = read_branches(spark, data_dir), read_map_regions(spark, data_dir)
+        figures = tallies.figures_by_run(stored, changes, calendar, *geography)
+        current = tallies.after_changes(stored, changes)
+        return {
+            "current_tallies": current,
+            "current_top_brands": catalog.best_brands(tallies.brand_sales(current)),
+            "run_figures": records.get("run_figures", figures.limit(0)).unionByName(figures),
+        }
+
+    loader = Loader(store, f"{output_dir}/reports", summarise=summarise)
+    run_stream(spark, _loading(loader, data_dir, files_per_batch), output_dir, every)
+    return store.read_or_empty("run_figures", RUN_FIGURES)
 
 
 def stream_sale_events(

@@ -1,16 +1,13 @@
 """Where streams put their results. A batch that is replayed after a failure takes effect once."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from forecourt.operators.run_calendar import fetch_runs
 from forecourt.sources import files
-from forecourt.sources.scratch import Scratch
+from forecourt.sources.changes import ChangeLog, write_batch
 from forecourt.sources.tables import empty_table
-from forecourt.sources.versioned import KeyedTable
 from forecourt.streaming.runner import run_stream
 
 
@@ -37,20 +34,27 @@ def append_with_quarantine(
 
 
 def keep_current(
-    totals: DataFrame, key: list[str], output_dir: str, every: str | None
+    totals: DataFrame, key: list[str], output_dir: str, every: str | None, compact: bool
 ) -> DataFrame:
-    """Upsert a streaming aggregation's changes into ``<output_dir>/table`` and return that."""
+    """Append a streaming aggregation's changes to ``<output_dir>/table``, and return its rows."""
     spark = totals.sparkSession
-    table = KeyedTable(spark, f"{output_dir}/table", key)
+    table = ChangeLog(spark, f"{output_dir}/table", key)
 
-    def upsert(changes: DataFrame, batch_id: int) -> None:
-        # The stream commits its state only if the batch is computed, and once is enough.
-        with Scratch(spark) as scratch:
-            table.upsert(scratch.table(changes), batch_id)
+    def append(changes: DataFrame, batch_id: int) -> None:
+        # The stream commits its state only if the batch is computed, also when it is replayed.
+        if not table.append(changes, batch_id):
+            changes.write.format("noop").mode("append").save()
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
+    writer = totals.writeStream.outputMode("update").foreachBatch(append)
     run_stream(spark, writer, output_dir, every)
-    return table.read(totals.schema)
+    return current_rows(table, totals.schema, compact)
+
+
+def current_rows(table: ChangeLog, schema: StructType, compact: bool) -> DataFrame:
+    """The rows of a stream's table, after compacting it if asked to."""
+    if compact:
+        table.compact()
+    return table.read(schema)
 
 
 class BatchLog:
@@ -64,11 +68,9 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of one batch, unless an earlier attempt did, and return them as stored."""
+        writer = rows.hint("rebalance", self._period).write.partitionBy(self._period)
+        write_batch(self._spark, writer, self._path, batch_id)
         folder = f"{self._path}/batch_id={batch_id}"
-        if not files.exists(self._spark, folder):
-            pending = f"{self._path}/_pending-{uuid.uuid4().hex}"
-            rows.hint("rebalance", self._period).write.partitionBy(self._period).parquet(pending)
-            files.put_in_place(self._spark, pending, folder)
         return self._spark.read.schema(self._schema).parquet(folder).select(*self._schema.names)
 
     def read(self, before: int | None = None) -> DataFrame:

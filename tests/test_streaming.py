@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from forecourt.cli import jobs
+from forecourt.sources.changes import ChangeLog
 from forecourt.sources.versioned import VersionedTables
 from forecourt.streaming import listings, listings_sql, runs_sql
 from forecourt.streaming.sinks import BatchLog
@@ -48,10 +49,11 @@ def run_in_instalments(spark, tmp_path, name, tables, source, failure):
     "name, source, failure",
     [
         ("stream_clean_listings", "listings", (BatchLog, "append")),
-        ("stream_latest_listing", "listings", (VersionedTables, "publish")),
-        ("stream_price_drop_alerts", "listings", (VersionedTables, "publish")),
+        ("stream_latest_listing", "listings", (ChangeLog, "append")),
+        ("stream_price_drop_alerts", "listings", (ChangeLog, "append")),
         ("stream_daily_region_supply", "listings", (BatchLog, "append")),
         ("stream_ingest_runs", "crawl_runs", (VersionedTables, "publish")),
+        ("stream_dashboard_counts", "crawl_runs", (VersionedTables, "draft")),
         ("stream_sale_events", "crawl_runs", (BatchLog, "append")),
     ],
 )
@@ -63,7 +65,7 @@ def test_streams_of_listings_and_runs_recover(spark, odd_dir, tmp_path, name, so
 
 @pytest.mark.parametrize(
     "name, failure",
-    [("stream_extract_listings", None), ("stream_crawl_progress", (VersionedTables, "draft"))],
+    [("stream_extract_listings", None), ("stream_crawl_progress", (ChangeLog, "append"))],
 )
 def test_streams_of_pages_recover(spark, tmp_path, name, failure):
     pages = odd_pages()
@@ -84,7 +86,7 @@ def test_a_late_row_withdraws_an_alert(spark, tmp_path):
     )
 
     def alerts():
-        result = listings.stream_price_drop_alerts(spark, data_dir, f"{tmp_path}/out")
+        result = listings.stream_price_drop_alerts(spark, data_dir, f"{tmp_path}/out", compact=True)
         return values(result, "run_seq", "old_price", "new_price")
 
     assert alerts() == [(3, 1000, 980)]
