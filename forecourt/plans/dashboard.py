@@ -8,9 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import catalog, regions, view
-from forecourt.plans.publishing import Pages, region_map
+from forecourt.plans.publishing import Pages, region_map, selected_page_items, stacked
 from forecourt.settings import DEFAULT_BRAND, DEFAULT_MODEL, DEFAULT_REPORT_DATE
-from forecourt.sources.scratch import Scratch
+from forecourt.sources.scratch import Scratch, fresh_folder
 from forecourt.sources.state import read_state
 
 
@@ -52,6 +52,36 @@ def model_pages(
         return Pages(read_state(spark, data_dir, state_dir), scratch).models(output_dir)["figures"]
 
 
+def publish_selected_page(
+    spark: SparkSession,
+    data_dir: str,
+    brand: str | None = None,
+    model: str | None = None,
+    state_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish the page of one ``brand`` or of one of its models, in ``brand`` or ``model``.
+
+    Without a brand, both pages of the dashboard's preselection are published. A selection without a
+    sale cannot be chosen: its page is empty, and its ``selection`` table says so. Returns each
+    page's figures, chart data and available cars.
+    """
+    if brand is not None:
+        selections = {"brand" if model is None else "model": (brand, model)}
+    elif model is None:
+        selections = {"brand": (DEFAULT_BRAND, None), "model": (DEFAULT_BRAND, DEFAULT_MODEL)}
+    else:
+        raise ValueError("A model is chosen under its brand")
+    output_dir = output_dir or fresh_folder(spark, "dashboard")
+    with Scratch(spark) as scratch:
+        pages = Pages(read_state(spark, data_dir, state_dir), scratch)
+        items = {
+            page: selected_page_items(pages.selected(f"{output_dir}/{page}", *selection))
+            for page, selection in selections.items()
+        }
+    return stacked("page", items)
+
+
 def listing_view(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The sold and unsold cars as the dashboard shows them, with brand and model."""
     return view.listing_view(read_state(spark, data_dir, state_dir))

@@ -131,3 +131,44 @@ SELECT DISTINCT brand, model, price, km, is_sold, cnt
 FROM (SELECT *, count(brand) OVER (PARTITION BY model, is_sold) AS cnt FROM listing_view)
 JOIN selectable USING (brand, model)
 """
+
+_CHOSEN_BRAND, _CHOSEN_MODEL = f"brand = '{DEFAULT_BRAND}'", f"model = '{DEFAULT_MODEL}'"
+_CARS = "'car' AS part, name AS label, * EXCLUDE (name, is_sold, brand, model) FROM listing_view"
+
+PUBLISH_SELECTED_PAGE_SQL = f"""
+WITH {LISTING_VIEW},
+brand_page AS (FROM ({BRAND_PAGES_SQL}) WHERE {_CHOSEN_BRAND}),
+model_page AS (FROM ({MODEL_PAGES_SQL}) WHERE {_CHOSEN_BRAND} AND {_CHOSEN_MODEL})
+SELECT 'brand' AS page, 'figure' AS part, label, value FROM brand_page
+UNPIVOT INCLUDE NULLS (value FOR label IN (sold, available, mean_unsold_price, mean_unsold_km))
+UNION ALL BY NAME
+SELECT 'model' AS page, 'figure' AS part, label, value FROM model_page
+UNPIVOT INCLUDE NULLS (value FOR label IN (sold, available, mean_sold_price, mean_sold_km))
+UNION ALL BY NAME
+SELECT 'brand' AS page, 'top' AS part, model AS label, cnt AS value, rank, share
+FROM ({TOP_MODELS_PER_BRAND_SQL}) WHERE {_CHOSEN_BRAND}
+UNION ALL BY NAME
+SELECT 'model' AS page, 'point' AS part, cnt AS value, price, km, is_sold
+FROM ({PRICE_MILEAGE_POINTS_SQL}) WHERE {_CHOSEN_BRAND} AND {_CHOSEN_MODEL}
+UNION ALL BY NAME
+SELECT 'brand' AS page, {_CARS} WHERE NOT is_sold AND brand IN (SELECT brand FROM brand_page)
+UNION ALL BY NAME
+SELECT 'model' AS page, {_CARS} WHERE NOT is_sold AND model IN (SELECT model FROM model_page)
+"""
+
+MAIN_PAGE_ITEMS_SQL = f"""
+SELECT 'main' AS section, item, cnt,
+    CASE item
+        WHEN 'available' THEN new_pct
+        WHEN 'sold_total' THEN sold_today_pct
+        WHEN 'sold_today' THEN daily_change_pct
+        WHEN 'sold_this_week' THEN weekly_change_pct
+    END AS pct
+FROM ({MARKET_OVERVIEW_SQL}) UNPIVOT (cnt FOR item IN (
+    available, new_today, sold_total, sold_today, sold_yesterday, sold_this_week, sold_last_week
+))
+UNION ALL BY NAME SELECT 'branch' AS section, area AS item, cnt FROM ({BRANCH_STOCK_SQL})
+UNION ALL BY NAME
+SELECT 'region' AS section, region AS item, cnt, ord, lat, lng FROM ({REGION_STOCK_MAP_SQL})
+UNION ALL BY NAME SELECT 'brand' AS section, brand AS item, cnt, rank AS ord FROM ({TOP_BRANDS_SQL})
+"""

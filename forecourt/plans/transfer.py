@@ -1,46 +1,68 @@
 """Jobs that move listings and pages in and out: files, the CSV archive and relational databases."""
 
+import uuid
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators import cleaning
-from forecourt.operators.view import display_rows, state_rows
+from forecourt.operators import cleaning, regions
+from forecourt.operators.extraction import Site
+from forecourt.operators.view import display_rows, state_rows, tracked_vehicles
+from forecourt.plans.intake import Intake
 from forecourt.plans.loader import Loader, read_snapshots
-from forecourt.schemas import OFFER_KEY, PAGE_KEY, TABLES, State
+from forecourt.plans.publishing import Pages, main_page_items
+from forecourt.schemas import PAGE_KEY, TABLES, State
 from forecourt.session import run_together
+from forecourt.settings import DEFAULT_REPORT_DATE, DETAIL_URL, TIME_ZONE
 from forecourt.sources import listing_files
 from forecourt.sources.archive import read_archive, write_archive
 from forecourt.sources.csv_snapshots import hourly_manifests, read_csv_snapshots
 from forecourt.sources.database import CONNECTIONS, connect
-from forecourt.sources.mirror import Mirror, sync_tables
-from forecourt.sources.page_files import read_page_files, run_folders
+from forecourt.sources.database_state import DatabaseState
+from forecourt.sources.journal import PAGES
+from forecourt.sources.mirror import sync_tables
+from forecourt.sources.page_files import store_pages, stream_page_files
 from forecourt.sources.scratch import Scratch, fresh_folder, materialize
 from forecourt.sources.state import read_opening_state
-from forecourt.sources.tables import read_by_run, read_table, upsert_by_run, write_by_run
-from forecourt.sources.versioned import KeyedTable
+from forecourt.sources.tables import (
+    has_table,
+    read_by_run,
+    read_table,
+    upsert_by_run,
+    write_by_run,
+)
+from forecourt.streaming.runner import run_stream
+
+_READ_ATTEMPTS = 3
 
 
 def import_page_files(
-    spark: SparkSession, folder: str, output_dir: str | None = None, from_run: int | None = None
+    spark: SparkSession,
+    folder: str,
+    output_dir: str | None = None,
+    from_run: int | None = None,
+    rescan: bool = False,
+    files_per_batch: int = 1_000_000,
+    max_delay: str = "36500d",
+    every: str | None = None,
 ) -> DataFrame:
     """Add the captured HTML files under ``folder`` to a page table, separated by run.
 
-    Runs are listed and imported one at a time, from ``from_run`` on. A run without new files is
-    not read again, and a late or recaptured page leaves the rest of its run alone.
+    One checkpointed stream reads each file of the runs from ``from_run`` on once, so a late page
+    joins its run and leaves the rest alone. It remembers the names of the last ``max_delay`` and
+    ignores files that turn up older. Pages captured anew under the same name need a ``rescan``.
     Returns each stored page's length and SHA-256, to check against what the crawler wrote.
     """
-    output_dir, schema = output_dir or fresh_folder(spark, "pages"), TABLES["result_pages"]
-    for run_seq, run_folder in run_folders(spark, folder):
-        if from_run is not None and run_seq < from_run:
-            continue
-        stored = read_by_run(spark, output_dir, schema).where(F.col("run_seq") == run_seq)
-        found = read_page_files(spark, run_folder)
-        fresh = found.join(stored, [*PAGE_KEY, "captured_at"], "left_anti")
-        if not fresh.isEmpty():
-            upsert_by_run(found, output_dir, found.select(*PAGE_KEY))
-    pages = read_by_run(spark, output_dir, schema)
+    output_dir = output_dir or fresh_folder(spark, "pages")
+    found = stream_page_files(spark, folder, files_per_batch, max_delay)
+    if from_run is not None:
+        found = found.where(F.col("run_seq") >= from_run)
+    stream = uuid.uuid4() if rescan else uuid.uuid5(uuid.NAMESPACE_URL, f"{folder}#{from_run}")
+    writer = found.writeStream.foreachBatch(lambda batch, _: store_pages(batch, output_dir))
+    run_stream(spark, writer, f"{output_dir}/_imports/{stream}", every)
+    pages = read_by_run(spark, output_dir, TABLES["result_pages"])
     chars = F.length("html").cast("bigint").alias("chars")
     return pages.select(*PAGE_KEY, chars, F.sha2("html", 256).alias("sha256"))
 
@@ -54,14 +76,13 @@ def import_listing_files(
     to ``broken_lines`` with their file's name. Nothing is cleaned.
     """
     output_dir = output_dir or fresh_folder(spark, "import")
-    quarantine = KeyedTable(spark, f"{output_dir}/broken_lines", ["file_path"])
     with Scratch(spark) as scratch:
         lines = scratch.table(listing_files.read_listing_lines(spark, folder))
         whole, delivered = listing_files.whole_lines(lines), lines.select("file_path").distinct()
         listings, _ = run_together(
             spark,
             partial(upsert_by_run, whole, f"{output_dir}/listings", delivered),
-            partial(quarantine.upsert, listing_files.broken_lines(lines), replacing=delivered),
+            partial(listing_files.quarantine, lines, f"{output_dir}/broken_lines"),
         )
     return listings.drop("file_path")
 
@@ -122,9 +143,88 @@ def database_read_listings(
     Spark does the join and removes the repeats, so text compares exactly whatever the database's
     collation is.
     """
-    tables = zip(State._fields, (vehicles, offers, sale_status))
     with connect(spark, url, user, password, connections) as database:
-        return display_rows(State(*(database.read(t, TABLES[name]) for name, t in tables)))
+        return display_rows(DatabaseState(database, vehicles, offers, sale_status).read())
+
+
+def publish_overview_from_database(
+    spark: SparkSession,
+    url: str,
+    data_dir: str,
+    as_of: date = DEFAULT_REPORT_DATE,
+    output_dir: str | None = None,
+    vehicles: str = "vehicles",
+    offers: str = "offers",
+    sale_status: str = "sale_status",
+    user: str | None = None,
+    password: str | None = None,
+    connections: int = CONNECTIONS,
+) -> DataFrame:
+    """Publish the main page, as ``market_overview`` does, from state tables in a database.
+
+    ``data_dir`` only supplies the branches and the map. The database counts the statuses itself and
+    is not changed. If a load changes those counts while the tables are read, they are read again.
+    Returns the page's counts, rates, regions and top brands, and the stock of each branch.
+    """
+    with connect(spark, url, user, password, connections) as database, Scratch(spark) as scratch:
+        tables = DatabaseState(database, vehicles, offers, sale_status)
+        for _ in range(_READ_ATTEMPTS):
+            before = scratch.table(tables.status_counts())
+            counts, *copies = scratch.tables(tables.described_counts(), *tables.read())
+            after = scratch.table(tables.status_counts())
+            if before.exceptAll(after).union(after.exceptAll(before)).isEmpty():
+                break
+        else:
+            raise RuntimeError("The database's state changed during every attempt to read it")
+        state = State(*copies)
+        page, by_branch = run_together(
+            spark,
+            partial(Pages(state, scratch).main, output_dir, data_dir, as_of, counts),
+            partial(materialize, regions.branch_stock(tracked_vehicles(state))),
+        )
+    return main_page_items(page, by_branch)
+
+
+def ingest_pages_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    vehicles: str = "vehicles",
+    offers: str = "offers",
+    sale_status: str = "sale_status",
+    merged_runs: str = "merged_runs",
+    user: str | None = None,
+    password: str | None = None,
+    connections: int = CONNECTIONS,
+    archive_dir: str | None = None,
+    report_dir: str | None = None,
+    detail_url: str = DETAIL_URL,
+    time_zone: str = TIME_ZONE,
+    selectors: str | None = None,
+) -> DataFrame:
+    """Do the work of ``ingest_pages_to_state`` with a database as the only state.
+
+    A blank database first gets the opening state. Each safe run that is newer than those in
+    ``merged_runs`` is then staged there in bulk and merged as one transaction, so a failure leaves
+    the tables as the run before left them. Returns them as read back, one row per id and plan.
+    """
+    report_dir = report_dir or fresh_folder(spark, "reports")
+    intake = Intake(spark, report_dir, archive_dir or fresh_folder(spark, "archive"), time_zone)
+    pages, runs = (read_table(spark, data_dir, name) for name in ("result_pages", "crawl_runs"))
+    with connect(spark, url, user, password, connections) as database, Scratch(spark) as scratch:
+        state = DatabaseState(database, vehicles, offers, sale_status, merged_runs)
+        if (last_run := state.last_run()) is not None:
+            pages = pages.where(F.col("run_seq") > last_run)
+        elif state.is_blank():
+            state.fill(read_opening_state(spark, data_dir), scratch)
+        found = intake.read_pages(pages, runs, Site(detail_url, time_zone, selectors), scratch)
+        if judged := intake.judge(PAGES, *found, scratch):
+            staged, _ = run_together(
+                spark, partial(judged.stage, scratch), partial(intake.record, judged)
+            )
+            for run in judged.accepted.runs:
+                state.merge(staged.where(F.col("run_seq") == run.run_seq), run)
+        return materialize(state_rows(state.read()))
 
 
 def sync_state_to_database(
@@ -141,29 +241,26 @@ def sync_state_to_database(
     archive_dir: str | None = None,
     report_dir: str | None = None,
 ) -> DataFrame:
-    """Load the waiting snapshots, then bring a database's three state tables up to date as a unit.
+    """Load any waiting snapshots, then bring a database's three state tables up to date as a unit.
 
     A table that the database lacks is first copied from the opening state. After that only inserts,
     updates and deletes are sent, so syncing the same state again changes no row. Returns the tables
     as read back, one row per id and plan; ``vehicle_change``, ``offer_change`` and
     ``status_change`` tell whether the row of each was ``inserted``, ``updated`` or ``kept``.
     """
-    mirrors = {
-        "vehicle_change": Mirror(vehicles, TABLES["vehicles"], ["id"]),
-        "offer_change": Mirror(offers, TABLES["offers"], OFFER_KEY),
-        "status_change": Mirror(sale_status, TABLES["sale_status"], ["id"]),
-    }
     with connect(spark, url, user, password, connections) as database, Scratch(spark) as scratch:
+        tables = DatabaseState(database, vehicles, offers, sale_status)
+        mirrors = dict(zip(("vehicle_change", "offer_change", "status_change"), tables.mirrors()))
         opening = zip(mirrors.values(), read_opening_state(spark, data_dir))
         missing = [(mirror, rows) for mirror, rows in opening if not database.has(mirror.table)]
         sync_tables(database, missing, scratch)
 
         loader = Loader.at(spark, data_dir, state_dir, archive_dir, report_dir)
-        loader.load(*read_snapshots(spark, data_dir))
+        if has_table(spark, data_dir, "listings"):
+            loader.load(*read_snapshots(spark, data_dir))
         sent = sync_tables(database, list(zip(mirrors.values(), loader.store.current())), scratch)
 
-        stored = (database.read(mirror.table, mirror.schema) for mirror in mirrors.values())
-        rows = state_rows(State(*stored))
+        rows = state_rows(tables.read())
         for (column, mirror), changes in zip(mirrors.items(), sent):
             marks = changes.select(*mirror.key, F.col("change").alias(column))
             rows = rows.join(marks, mirror.key, "left")

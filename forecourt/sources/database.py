@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -18,8 +19,10 @@ BATCH_ROWS = 20_000
 CONNECTIONS = 8
 
 _UPLOAD_ATTEMPTS = 3
-# Deals ids to readers in portable SQL. A multiple modulo a prime evens out clusters and strides.
-_SHARE = "COALESCE(MOD(MOD(ABS(MOD({column}, 10007)) * 6185, 10007), {readers}), 0)"
+_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+# A histogram of keys has this many cells, and is refined until none exceeds an eighth of a share.
+_CELLS = 256
+_CELLS_PER_SHARE = 8
 _DERBY_DROPPED = "08006"
 # Derby inserts twice as fast when writers take turns at a table as when they lock every row.
 _DERBY_TABLE_LOCKS = "ALTER TABLE {table} LOCKSIZE TABLE"
@@ -59,7 +62,7 @@ class Database:
             landing = f"{table}_{uuid.uuid4().hex[:12]}"
             try:
                 self.upload(rows, landing, batch_rows)
-                if self._fetch(f"SELECT COUNT(*) FROM {landing}") == expected:
+                if self.fetch(f"SELECT COUNT(*) FROM {landing}") == [[expected]]:
                     yield landing
                     return
             finally:
@@ -81,14 +84,52 @@ class Database:
     def read(self, table: str, schema: StructType, split_on: str = "id") -> DataFrame:
         """A table, or a parenthesised and aliased query, with the columns and types of ``schema``.
 
-        Each connection reads the rows with one hash of the integer column ``split_on``, so
-        every row comes once and the shares are even however the values cluster.
+        Each connection reads one of the ``key_ranges`` of the integer column ``split_on``.
         """
-        share = _SHARE.format(column=self.quoted(split_on), readers=self.connections)
-        shares = [f"{share} = {number}" for number in range(self.connections)]
-        read = self.spark.read.jdbc
+        read, shares = self.spark.read.jdbc, self.key_ranges(table, split_on)
         return read(self.url, table, predicates=shares, properties=dict(self.properties)).to(schema)
 
+    def key_ranges(self, table: str, column: str) -> list[str]:
+        """At most one condition per connection, such that every row meets exactly one of them.
+
+        They are plain ranges, which an index serves. They end at quantiles of the keys, so they are
+        even however those cluster, and the outer two are open, so that they hold later rows too.
+        """
+        key = self.quoted(column)
+        cuts = self._quantiles(table, key)
+        if not cuts:
+            return ["1 = 1"]
+        inner = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+        return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
+
+    def table(self, name: str) -> DataFrame:
+        """A table through Spark's JDBC catalog, which hands aggregates down to the database."""
+        options = {**self.properties, "url": self.url, "pushDownAggregate": "true"}
+        catalog = f"database_{uuid.uuid5(uuid.NAMESPACE_URL, repr(options)).hex}"
+        settings = {f"spark.sql.catalog.{catalog}.{key}": value for key, value in options.items()}
+        settings[f"spark.sql.catalog.{catalog}"] = _CATALOG
+        with self._connection() as connection:
+            # The catalog quotes names, so they must be in the case in which they are stored.
+            about = connection.getMetaData()
+            name = name.upper() if about.storesUpperCaseIdentifiers() else name
+            name = name.lower() if about.storesLowerCaseIdentifiers() else name
+        for setting, value in settings.items():
+            self.spark.conf.set(setting, value)
+        try:
+            return self.spark.table(f"{catalog}.{name}")
+        finally:
+            for setting in settings:
+                self.spark.conf.unset(setting)
+
+    def fetch(self, query: str) -> list[list[int | None]]:
+        """The few rows of whole numbers that a query returns."""
+        with self._connection() as connection:
+            result, rows = connection.createStatement().executeQuery(query), []
+            columns = range(1, result.getMetaData().getColumnCount() + 1)
+            while result.next():
+                rows.append([text and int(text) for text in map(result.getString, columns)])
+            return rows
+
     def create(self, table: str, schema: StructType, key: list[str]) -> None:
         """Create an empty ``table`` with the column types of ``upload`` and a primary ``key``."""
         sql = self.spark._jvm.org.apache.spark.sql
@@ -151,12 +192,27 @@ class Database:
         properties.putAll(dict(self.properties))
         return closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties))
 
-    def _fetch(self, query: str) -> int:
-        """The whole number that a query returns; zero for null."""
-        with self._connection() as connection:
-            result = connection.createStatement().executeQuery(query)
-            result.next()
-            return result.getLong(1)
+    def _quantiles(self, table: str, key: str) -> list[int]:
+        """The keys at which the shares after the first start, by histograms in the database."""
+        extent = f"SELECT MIN({key}), MAX({key}), COUNT({key}) FROM"
+        crowded, cells = self.fetch(f"{extent} {table}"), []
+        total = crowded[0][2]
+        if not total or self.connections == 1:
+            return []
+        while crowded:
+            low, high, count = crowded.pop()
+            if low == high or count * _CELLS_PER_SHARE * self.connections <= total:
+                cells.append((low, count))
+                continue
+            cell = f"{key} - MOD({key}, {(high - low) // _CELLS + 1}) AS cell"
+            keys = f"SELECT {key}, {cell} FROM {table} WHERE {key} BETWEEN {low} AND {high}"
+            crowded += self.fetch(f"{extent} ({keys}) binned GROUP BY cell")
+        starts, before = {}, 0
+        for low, count in sorted(cells):
+            share = min((before + count // 2) * self.connections // total, self.connections - 1)
+            starts.setdefault(share, low)
+            before += count
+        return list(starts.values())[1:]
 
 
 @contextmanager

@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from forecourt.schemas import TABLES
+from forecourt.sources import files
+from forecourt.sources.changes import write_batch
+
+_QUARANTINE = "file_path string, file_name string, broken_line string, batch_id bigint"
 
 
 def read_listing_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,3 +38,23 @@ def broken_lines(lines: DataFrame) -> DataFrame:
     """The lines that are not JSON, do not fit the schema or name no run, each with its file."""
     broken = lines.where(F.col("broken_line").isNotNull())
     return broken.select("file_path", "file_name", "broken_line")
+
+
+def quarantine(lines: DataFrame, path: str) -> None:
+    """Append the broken ones of an import's ``lines`` to the Parquet table at ``path``.
+
+    A file that was in quarantine gets a row without a line too, which releases it if it is mended.
+    """
+    spark = lines.sparkSession
+    held = read_quarantine(spark, path).select("file_path").distinct()
+    again = held.join(lines.select("file_path").distinct(), "file_path", "left_semi")
+    write_batch(spark, broken_lines(lines).unionByName(again, allowMissingColumns=True).write, path)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The ``broken_lines`` that each file had when it was last imported."""
+    if not files.exists(spark, path):
+        return spark.createDataFrame([], _QUARANTINE).limit(0).drop("batch_id")
+    rows = spark.read.schema(_QUARANTINE).parquet(path)
+    latest = rows.groupBy("file_path").agg(F.max("batch_id").alias("batch_id"))
+    return broken_lines(rows.join(latest, ["file_path", "batch_id"], "left_semi"))

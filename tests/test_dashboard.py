@@ -67,3 +67,18 @@ def test_a_folder_without_geography_uses_the_default_map(spark, tmp_path):
     assert len(points) == 11
     stocked = [point for point in points if point[2]]
     assert stocked == [(0, "서울", 2), (1, "경기", 2), (10, "강원", 1)]
+
+
+@pytest.mark.parametrize(
+    "brand, model, rows, options",
+    [("가람", "새별", 0, ["한별"]), ("나래", None, 0, []), ("가람", "한별", 6, ["한별"])],
+)
+def test_only_a_selection_with_a_sale_gets_its_page(spark, tmp_path, brand, model, rows, options):
+    cars = [car(1, TODAY, name="가람 한별"), car(2, name="가람 새별"), car(3, name="나래 한별")]
+    data_dir, output_dir = write_state(tmp_path, cars), tmp_path / "site"
+    items = dashboard.publish_selected_page(spark, data_dir, brand, model, None, str(output_dir))
+    assert items.count() == rows
+    [folder] = output_dir.iterdir()
+    page = VersionedTables(spark, str(folder))
+    assert values(page.read("selection"), "model", "selectable") == [(model, rows > 0)]
+    assert values(page.read("model_options"), "model") == options

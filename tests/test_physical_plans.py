@@ -11,9 +11,9 @@ from forecourt.cli import jobs
 from forecourt.operators.skew import join_back
 
 
-def plan_of(result):
+def plan_of(result, mode="formatted"):
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
+        result.explain(mode)
     return printed.getvalue()
 
 

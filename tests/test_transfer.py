@@ -13,8 +13,8 @@ from forecourt.plans import history, transfer
 from forecourt.plans.dashboard_sql import LISTING_VIEW_SQL
 from forecourt.schemas import LISTING_COLUMNS, TABLES, State
 from forecourt.sources.database import Database, connect
+from forecourt.sources.listing_files import read_quarantine
 from forecourt.sources.tables import read_table
-from forecourt.sources.versioned import KeyedTable
 from tests.support import (
     arrow_table,
     assert_same_rows,
@@ -81,7 +81,7 @@ def test_listing_files_are_typed_and_broken_lines_set_aside(spark, tmp_path):
     for _ in range(2):
         imported = transfer.import_listing_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert_same_rows(imported, rows)
-    quarantine = KeyedTable(spark, f"{tmp_path}/out/broken_lines", ["file_path"]).read()
+    quarantine = read_quarantine(spark, f"{tmp_path}/out/broken_lines")
     assert values(quarantine, "broken_line") == sorted(broken)
     assert set(values(quarantine, "file_name")) == {"delivery.json"}
 
@@ -118,7 +118,7 @@ def test_a_late_row_joins_its_run_once_and_a_mended_file_leaves_the_quarantine(s
     deliver("first", lines[:100])
     assert deliver("late", [lines[100], '{"run_seq": 2, "id": 500}', "{"]) == [*range(101), 500]
     assert deliver("late", lines[100:]) == list(range(101))
-    assert KeyedTable(spark, f"{tmp_path}/out/broken_lines", ["file_path"]).read().count() == 0
+    assert read_quarantine(spark, f"{tmp_path}/out/broken_lines").count() == 0
 
 
 def test_a_late_page_joins_its_run_once(spark, tmp_path):
@@ -138,6 +138,31 @@ def test_a_late_page_joins_its_run_once(spark, tmp_path):
     assert deliver("late") == stored
 
 
+def test_the_jobs_of_an_import_do_not_grow_with_its_runs(spark, tmp_path):
+    def jobs_to_import(runs):
+        for run_seq in range(runs):
+            folder = tmp_path / f"in{runs}" / f"run_{run_seq}"
+            folder.mkdir(parents=True)
+            (folder / "search_1_page_1.html").write_text("<p>")
+        scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+        before = scheduler.numTotalJobs()
+        assert transfer.import_page_files(spark, f"{tmp_path}/in{runs}").count() == runs
+        return scheduler.numTotalJobs() - before
+
+    assert jobs_to_import(30) <= jobs_to_import(2) + 2
+
+
+def test_a_rescan_replaces_a_recaptured_page_and_repeats_no_other(spark, tmp_path):
+    (tmp_path / "run_1").mkdir()
+    files = [tmp_path / "run_1" / f"search_1_page_{page_no}.html" for page_no in (1, 2)]
+    for file in files:
+        file.write_text("<p>")
+    transfer.import_page_files(spark, str(tmp_path), f"{tmp_path}/out", files_per_batch=1)
+    files[0].write_text("<p>anew")
+    pages = transfer.import_page_files(spark, str(tmp_path), f"{tmp_path}/out", rescan=True)
+    assert values(pages, "page_no", "chars") == [(1, 7), (2, 3)]
+
+
 def test_clustered_ids_are_read_in_even_shares_under_the_given_login(spark):
     ids = [-(2**63), *range(0, 1600, 4), 2**63 - 1]
     # The user and password are made up for this test.
