@@ -81,19 +81,18 @@ def fit_toxicity(
     discount: float = 2.0,
     max_rows: int = 12_000,
     max_bytes: int = 32 << 20,
-    max_grams: int = 1_000_000,
 ) -> ToxicityModel:
     """Learn which ``docs`` have ``label`` 1 in ``labels``.
 
     Spark counts grams over a ``labelled_sample`` of at most ``max_rows`` whole documents and
-    ``max_bytes`` of text. The model is broadcast, and holds the ``max_grams`` most frequent. The
+    ``max_bytes`` of text. The broadcast model holds all of them, at most one for each byte. The
     curve is fitted on gaps from models that have not seen the document in question. Without any
     labelled document, every score is 0.5.
     """
     with Workspace(docs.sparkSession) as scratch:
         sample = labelled_sample(id_and_text(docs), labels, max_rows, max_bytes, scratch)
         sample = sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
-        grams, counts = _frequent_grams(sample, max_grams)
+        grams, counts = _gram_counts(sample)
         everything = counts.sum(axis=1, dtype=np.int32)
         others = (everything - counts[:, fold] for fold in range(FOLDS))
         blind = [KneserNey.from_counts(grams, seen, discount) for seen in others]
@@ -128,15 +127,14 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"gram": grams, "cell": cell_column, "count": counts[counts > 0]})
 
 
-def _frequent_grams(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sample's most frequent grams, sorted, and their counts by fold and label."""
+def _gram_counts(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sample's grams, sorted, and their counts by fold and label."""
     sums = [
         F.sum(F.when(F.col("cell") == cell, F.col("count")).otherwise(0)).cast("int").alias(name)
         for cell, name in enumerate(_CELLS)
     ]
     partial_counts = sample.mapInArrow(_count_grams, "gram long, cell int, count long")
-    totals = partial_counts.groupBy("gram").agg(F.sum("count").alias("total"), *sums)
-    table = totals.orderBy(F.desc("total"), "gram").limit(limit).drop("total").toArrow()
+    table = partial_counts.groupBy("gram").agg(*sums).toArrow()
     grams = table["gram"].to_numpy().view(np.uint64)
     order = np.argsort(grams)
     counts = np.stack([table[name].to_numpy()[order] for name in _CELLS], axis=1)

@@ -81,6 +81,12 @@ def test_odd_rows(spark, model):
     assert values(model.identify(documents(spark, [(1, None)])), "lang_pred") == ["und"]
 
 
+def test_a_tie_goes_to_the_first_name(spark):
+    twins = documents(spark, [(1, "the same words"), (2, "the same words")])
+    model = fit_languages(twins.withColumn("lang", F.expr("if(doc_id = 1, 'zz', 'aa')")))
+    assert values(model.identify(twins), "lang_pred", "score") == [("aa", 0.5)] * 2
+
+
 def test_nothing_learned_and_nothing_to_label(spark):
     blank = fit_languages(documents(spark, []).withColumn("lang", F.lit("en")))
     assert blank.identify(documents(spark, [])).count() == 0
