@@ -1,36 +1,48 @@
 """Finding benchmark items in a corpus, whether copied or reworded.
 
-Passages of every document are compared with passages of the items by cosine in a latent semantic
-space. Around each close pair, the document's words are then checked against the whole item: by
-their longest common subsequence, which survives replaced, added and dropped words, and by whether
-the item's answer stands there. Heavy rewording can leave no passage close, so the same check is also
-made wherever a document quotes an answer. A long verbatim run is looked up likewise, and is a leak
-however small a part of its item it is.
+Passages of every document are looked up by cosine, in a latent semantic space, in an index of the
+items' passages. Around each close pair, the document's words are then checked against the whole
+item: by their longest common subsequence, which survives replaced, added and dropped words, and by
+whether the item's answer stands there. Heavy rewording can leave no passage close, and a short item
+fills too little of one, so the same check is also made wherever a document quotes an answer or a
+short item. A long verbatim run is looked up likewise, and is a leak however long its item is.
 """
 
+import warnings
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from forecourt.llm.arrays import scramble
-from forecourt.llm.latent import LatentSpace, Passages, cut_passages, decompose, word_terms
-from forecourt.llm.runtime import Workspace, share
+from forecourt.llm.arrays import partner_pairs, scramble
+from forecourt.llm.cells import CellIndex
+from forecourt.llm.latent import (
+    LatentSpace,
+    Passages,
+    cut_passages,
+    decompose,
+    plain_words,
+    word_terms,
+)
+from forecourt.llm.runtime import Workspace, distinct_blocks, share
 from forecourt.llm.texts import Texts, Words, id_and_text, text_blocks
 
 # Items are broadcast in blocks of about this much text, and each block reads the corpus once.
 ITEM_BLOCK_BYTES = 4 << 20
-_COSINES_AT_ONCE = 1 << 20
-# An answer is looked up by at most this many of its first words, and then compared whole.
-_ANSWER_KEY_WORDS = 4
+# An item without an answer is taken for a passage to be completed by this many last words.
+COMPLETION_WORDS = 4
+# A quotation is looked up by at most this many of its first words, and then compared whole.
+_KEY_WORDS = 4
+_FILTER_MASK = (1 << 20) - 1
+_PASSAGES_AT_ONCE = 1 << 15
 _LEAKS = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -39,6 +51,7 @@ _LEAKS = pa.schema(
         ("cosine", pa.float64()),
         ("overlap", pa.float64()),
         ("answer_found", pa.bool_()),
+        ("by_cosine", pa.bool_()),
     ]
 )
 
@@ -47,68 +60,88 @@ class LeakRules(NamedTuple):
     """What makes a leak.
 
     Passages of ``passage_words`` are candidates at ``min_cosine`` in a space of ``rank``
-    dimensions. A document leaks an item if it has ``min_overlap`` of the item's words in order, or
-    ``min_overlap_with_answer`` of them and the answer, and in either case at least ``min_words``.
-    It also leaks an item of any length if it has ``min_run`` of its words in a row.
+    dimensions, whose index lists an item's passage in ``listings`` cells. A document leaks an item
+    if it has ``min_overlap`` of the item's words in order, or ``min_overlap_with_answer`` of them
+    and the answer, and in either case at least ``min_reworded`` words. An item with fewer words
+    must stand there word for word, with its answer. A document also leaks an item of any length if
+    it has ``min_run`` of its words in a row.
     """
 
     passage_words: int = 16
     rank: int = 96
     min_cosine: float = 0.5
+    listings: int = 24
     min_overlap: float = 0.65
     min_overlap_with_answer: float = 0.45
-    min_words: int = 8
+    min_reworded: int = 8
     min_run: int = 20
 
 
-class _Items(NamedTuple):
-    """A block of items: ids, words and answers, and their passages with a vector each.
+class _Quotes(NamedTuple):
+    """The sorted hashes of runs of ``length`` words, and a filter on their low bits.
 
-    ``quotes`` lists, by the length and the hash of a run of words, each item that it points to and
-    how many of the item's words come before it.
+    Each points to an item, ``leads`` of whose words come before it.
     """
 
+    length: int
+    keys: np.ndarray
+    items: np.ndarray
+    leads: np.ndarray
+    possible: np.ndarray
+
+
+class _Items(NamedTuple):
+    """A block of items: ids, words and answers, and their passages with a vector each."""
+
     ids: list[int | None]
     words: list[list[bytes]]
     answers: list[list[bytes]]
     passages: Passages
     vectors: np.ndarray
-    quotes: dict[int, dict[int, set[tuple[int, int]]]]
+    index: CellIndex
+    quotes: list[_Quotes]
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """A row for each document and each benchmark item that it leaks.
+def find_leaks(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rules: LeakRules = LeakRules(),
+    results: Workspace | None = None,
+) -> DataFrame:
+    """A row for each document and each benchmark item that it leaks, stored in ``results``.
 
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``; an item without an answer is
     taken for a passage to be completed, whose answer is its last four words. The result has
-    ``doc_id``, ``item_id``, the word ``position`` of the best passage, its ``cosine``, the
-    ``overlap`` and ``answer_found``. Case and punctuation do not count.
+    ``doc_id``, ``item_id``, the word ``position`` of the best passage (of equals, the last), its
+    ``cosine``, the ``overlap``, ``answer_found`` and whether the leak was found ``by_cosine``. Case
+    and punctuation do not count, and in scripts without spaces each character is a word.
 
-    A null or empty text leaks nothing, and neither does an item of under ``rules.min_words``.
-    Repeats of a row count once, documents without an id are left out, and other columns are
-    ignored.
+    A null or empty text leaks nothing. An item that has no words besides its answer cannot be told
+    from ordinary text, and is named in a warning. Repeats of a row count once, documents without an
+    id are left out, and other columns are ignored.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, id_and_text(docs)
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
-    items = benchmark.where("text IS NOT NULL").select(
+    items = benchmark.select(
         F.col("item_id").try_cast("long").alias("item_id"),
-        F.col("text").cast("string").alias("text"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
         F.coalesce(answer.cast("string"), F.lit("")).alias("answer"),
     )
-    docs = id_and_text(docs)
     everything = docs.unionByName(items.select(F.lit(0).alias("doc_id"), "text"))
     space = decompose(everything, rules.passage_words, rules.rank).space()
-    search = partial(_search, space=share(spark, space), rules=rules)
-    found = [
-        docs.mapInArrow(
-            partial(search, items=share(spark, _prepare(block, space, rules))),
-            from_arrow_schema(_LEAKS),
-        )
-        for block in _item_blocks(items)
-    ]
-    best = F.max(F.struct("overlap", "answer_found", "cosine", "position")).alias("best")
-    leaks = reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(best)
-    return Workspace(spark).table(leaks.select("*", "best.*").select(_LEAKS.names))
+    shared_space, found = share(spark, space), []
+    size = F.octet_length("text") + F.octet_length("answer") + 8
+    with Workspace(spark) as scratch:
+        for block in distinct_blocks(items, size, ITEM_BLOCK_BYTES):
+            shared = share(spark, _prepare(_checkable(block), space, rules))
+            search = partial(_search, space=shared_space, items=shared, rules=rules)
+            found.append(scratch.table(docs.mapInArrow(search, from_arrow_schema(_LEAKS))))
+            shared.destroy()
+        shared_space.destroy()
+        best = F.max(F.struct("overlap", "answer_found", "cosine", "position")).alias("best")
+        leaks = reduce(DataFrame.union, found).groupBy("doc_id", "item_id")
+        leaks = leaks.agg(best, F.bool_or("by_cosine").alias("by_cosine"))
+        return (results or Workspace(spark)).table(leaks.select("*", "best.*").select(_LEAKS.names))
 
 
 def common_subsequence(first: list, second: list) -> int:
@@ -128,29 +161,36 @@ def _share_a_run(first: list[bytes], second: list[bytes], length: int) -> bool:
     return not set(ours).isdisjoint(theirs)
 
 
-def _item_blocks(items: DataFrame) -> Iterator[pa.Table]:
-    size = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer"))).first()[0] or 0
-    blocks = size // ITEM_BLOCK_BYTES + 1
-    block_of = F.pmod(F.xxhash64(*items.columns), F.lit(blocks))
-    for block in range(blocks):
-        yield items.where(block_of == block).distinct().toArrow()
+def _holds(words: list[bytes], run: list[bytes]) -> bool:
+    return b" %b " % b" ".join(run) in b" %b " % b" ".join(words)
+
+
+def _word_lists(column: pa.ChunkedArray) -> list[list[bytes]]:
+    words = plain_words(Texts.of(column.combine_chunks()))
+    each = words.each().arrow().to_pylist()
+    return [each[first:end] for first, end in zip(words.offsets, words.offsets[1:])]
+
+
+def _checkable(block: pa.Table) -> pa.Table:
+    texts, answers = _word_lists(block["text"]), _word_lists(block["answer"])
+    fine = [len(text) > (0 if answer else COMPLETION_WORDS) for text, answer in zip(texts, answers)]
+    if others := [id for id, is_fine in zip(block["item_id"].to_pylist(), fine) if not is_fine]:
+        warnings.warn(f"Items without words besides their answer cannot be checked: {others}")
+    return block.filter(pa.array(fine, pa.bool_()))
 
 
 def _prepare(block: pa.Table, space: LatentSpace, rules: LeakRules) -> _Items:
-    """An item shorter than a passage fills only part of one, so its vector is made longer."""
-    texts, answers = (
-        Texts.of(block[name].combine_chunks()).normalised() for name in ("text", "answer")
-    )
-    words, length = texts.words(), rules.passage_words
+    """An item shorter than a passage fills only part of one, so its indexed vector is longer."""
+    block = block.sort_by([(name, "ascending") for name in block.column_names])
+    words, length = plain_words(Texts.of(block["text"].combine_chunks())), rules.passage_words
     passages = cut_passages(word_terms(words), words.offsets, length, length // 2)
-    sizes = np.diff(words.offsets)[passages.text]
-    stretch = np.sqrt(length / np.minimum(sizes, length)) * (sizes >= rules.min_words)
-    vectors = space.embed(passages.terms) * stretch[:, None].astype(np.float32)
-    item_words = [text.split() for text in texts.arrow().to_pylist()]
-    given = answers.arrow().to_pylist()
-    answer_words = [answer.split() or own[-4:] for answer, own in zip(given, item_words)]
-    quotes = _quotes(item_words, answer_words, rules)
-    return _Items(block["item_id"].to_pylist(), item_words, answer_words, passages, vectors, quotes)
+    sizes, vectors = np.diff(words.offsets)[passages.text], space.embed(passages.terms)
+    stretch = np.sqrt(length / np.minimum(sizes, length)) * (sizes >= rules.min_reworded)
+    index = CellIndex.of(vectors * stretch[:, None].astype(np.float32), rules.listings)
+    texts, given = _word_lists(block["text"]), _word_lists(block["answer"])
+    answers = [answer or own[-COMPLETION_WORDS:] for answer, own in zip(given, texts)]
+    quotes = _quotes(texts, answers, rules)
+    return _Items(block["item_id"].to_pylist(), texts, answers, passages, vectors, index, quotes)
 
 
 def _run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -162,36 +202,42 @@ def _run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
-def _quotes(items: list[list[bytes]], answers: list[list[bytes]], rules: LeakRules) -> dict:
+def _quotes(items: list[list], answers: list[list], rules: LeakRules) -> list[_Quotes]:
     """An answer may stand before its item, after it, or where the item itself has it."""
     spelt = pa.array([b" ".join(text) for text in items + answers], pa.binary())
-    words, quotes = Texts.of(spelt).words(), {}
+    words, runs, quotes = Texts.of(spelt).words(), defaultdict(list), []
     hashes = np.split(words.hashes(), words.offsets[1:-1])
     for item, (own, answer) in enumerate(zip(hashes[: len(items)], hashes[len(items) :])):
-        if len(own) < max(rules.min_words, 1):
-            continue
-        length = min(len(answer), _ANSWER_KEY_WORDS)
-        key = _run_hashes(answer, length)[0]
-        leads = [0, len(own), *np.flatnonzero(_run_hashes(own, length) == key).tolist()]
-        runs = [(length, key, lead) for lead in leads]
-        verbatim = enumerate(_run_hashes(own, rules.min_run))
-        runs += [(rules.min_run, key, lead) for lead, key in verbatim]
-        for length, key, lead in runs:
-            quotes.setdefault(length, {}).setdefault(int(key), set()).add((item, lead))
+        is_short = len(own) < rules.min_reworded
+        quoted = (own if is_short else answer)[:_KEY_WORDS]
+        [key] = _run_hashes(quoted, len(quoted))
+        inside = np.flatnonzero(_run_hashes(own, len(quoted)) == key)
+        leads = np.unique([0] if is_short else [0, len(own), *inside])
+        runs[len(quoted)].append((np.full(len(leads), key), np.full(len(leads), item), leads))
+        keys = _run_hashes(own, rules.min_run)
+        runs[rules.min_run].append((keys, np.full(len(keys), item), np.arange(len(keys))))
+    for length, parts in runs.items():
+        keys, owners, leads = map(np.concatenate, zip(*parts))
+        order, possible = np.argsort(keys, kind="stable"), np.zeros(_FILTER_MASK + 1, bool)
+        possible[keys & _FILTER_MASK] = True
+        quotes.append(_Quotes(length, keys[order], owners[order], leads[order], possible))
     return quotes
 
 
 def _quoted(words: Words, items: _Items) -> Iterator[tuple[int, int, int, int, None]]:
     """Like ``_candidates`` for the start of each of ``items.quotes``, but without a cosine."""
     hashes, aligned = words.hashes(), {}
-    for length, quotes in items.quotes.items():
-        keys = _run_hashes(hashes, length)
-        places = np.flatnonzero(pd.Index(keys).isin(np.fromiter(quotes, np.uint64)))
+    for quotes in items.quotes:
+        keys = _run_hashes(hashes, quotes.length)
+        places = np.flatnonzero(quotes.possible[keys & _FILTER_MASK])
         texts = np.searchsorted(words.offsets, places, "right") - 1
-        whole = places + length <= words.offsets[texts + 1]
-        columns = (texts, places - words.offsets[texts], keys[places])
-        for text, start, key in zip(*(column[whole].tolist() for column in columns)):
-            for item, lead in quotes[key]:
+        whole = places + quotes.length <= words.offsets[texts + 1]
+        texts, places = texts[whole], places[whole]
+        first, end = (np.searchsorted(quotes.keys, keys[places], s) for s in ("left", "right"))
+        for ours, theirs in partner_pairs(first, end):
+            starts = places[ours] - words.offsets[texts[ours]]
+            columns = (texts[ours], starts, quotes.items[theirs], quotes.leads[theirs])
+            for text, start, item, lead in zip(*(column.tolist() for column in columns)):
                 # All runs of one copy lead to the same check.
                 if aligned.get(item) != (text, start - lead):
                     aligned[item] = (text, start - lead)
@@ -212,21 +258,19 @@ def _candidates(
     """For each close pair of passages: text and start, item and start, and their cosine."""
     length = rules.passage_words
     passages = cut_passages(word_terms(words), words.offsets, length, length // 2)
-    step = max(_COSINES_AT_ONCE // max(len(items.vectors), 256), 16)
-    for first in range(0, len(passages.text), step):
-        cosines = space.embed(passages.terms[first : first + step]) @ items.vectors.T
-        close = np.flatnonzero(cosines >= rules.min_cosine)
-        ours, theirs = np.divmod(close, max(len(items.vectors), 1))
-        columns = (passages.text[first + ours], passages.start[first + ours])
-        columns += (items.passages.text[theirs], items.passages.start[theirs])
-        yield from zip(*(column.tolist() for column in (*columns, cosines.flat[close])))
+    for first in range(0, len(passages.text), _PASSAGES_AT_ONCE):
+        vectors = space.embed(passages.terms[first : first + _PASSAGES_AT_ONCE])
+        for ours, theirs, cosines in items.index.search(vectors, rules.min_cosine):
+            columns = (passages.text[first + ours], passages.start[first + ours])
+            columns += (items.passages.text[theirs], items.passages.start[theirs], cosines)
+            yield from zip(*(column.tolist() for column in columns))
 
 
 def _search(
     batches: Iterator[pa.RecordBatch], space: Broadcast, items: Broadcast, rules: LeakRules
 ) -> Iterator[pa.RecordBatch]:
     for rows, texts in text_blocks(batches):
-        words, ids, leaks = texts.normalised().words(), rows["doc_id"].to_pylist(), []
+        words, ids, leaks = plain_words(texts), rows["doc_id"].to_pylist(), []
         close = _candidates(words, space.value, items.value, rules)
         best: dict[tuple[int, int], tuple[int, bool]] = {}
         for text, start, item, lead, cosine in chain(close, _quoted(words, items.value)):
@@ -238,20 +282,21 @@ def _search(
             nearby = words.data[words.starts[first] : words.ends[end - 1]].split()
 
             shared = common_subsequence(wanted, nearby)
-            least = max(rules.min_words, rules.min_overlap_with_answer * len(wanted))
-            if shared < min(least, rules.min_run):
+            least = max(rules.min_reworded, rules.min_overlap_with_answer * len(wanted))
+            if shared < min(least, rules.min_run, len(wanted)):
                 continue
-            answered = b" %b " % b" ".join(answer) in b" %b " % b" ".join(nearby)
+            answered, by_cosine = _holds(nearby, answer), cosine is not None
             reworded = shared >= least and (answered or shared >= rules.min_overlap * len(wanted))
-            if not (reworded or _share_a_run(wanted, nearby, rules.min_run)):
+            copied = answered and _holds(nearby, wanted)
+            if not (reworded or copied or _share_a_run(wanted, nearby, rules.min_run)):
                 continue
             before = best.get((text, item), (0, False))
             best[text, item] = max(before, (shared, answered))
-            if cosine is None:
+            if not by_cosine:
                 if best[text, item] == before:
                     continue
                 passage = nearby[words.offsets[text] + start - first :][: rules.passage_words]
                 cosine = _cosine(passage, space.value, items.value, item)
             leak = (ids[text], items.value.ids[item], start, cosine, shared / len(wanted))
-            leaks.append(dict(zip(_LEAKS.names, (*leak, answered))))
+            leaks.append(dict(zip(_LEAKS.names, (*leak, answered, by_cosine))))
         yield pa.RecordBatch.from_pylist(leaks, _LEAKS)

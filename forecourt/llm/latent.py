@@ -58,6 +58,11 @@ class Decomposition(NamedTuple):
         return LatentSpace((self.vectors * (self.idf / lengths)[:, None]).astype(np.float32))
 
 
+def plain_words(texts: Texts) -> Words:
+    """The words without case and punctuation; single characters in scripts that have no spaces."""
+    return texts.normalised().spaced_out().words()
+
+
 def word_terms(words: Words) -> np.ndarray:
     """The term of every word."""
     return (words.hashes() % TERMS).astype(np.uint16)
@@ -123,7 +128,7 @@ def decompose(docs: DataFrame, length: int, rank: int, seed: int = 0) -> Decompo
 def _as_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text as two bytes per word, which spares the later passes from reading words."""
     for _, texts in text_blocks(batches):
-        words = texts.normalised().words()
+        words = plain_words(texts)
         coded = Texts(word_terms(words).tobytes(), 2 * words.offsets)
         yield pa.record_batch({"text": coded.arrow().cast(pa.binary())})
 

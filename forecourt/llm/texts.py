@@ -26,6 +26,11 @@ _LETTERS_AND_DIGITS = bytes(
 ).lower()
 # Latin-1, general and CJK punctuation and spaces.
 _WIDE_PUNCTUATION = re.compile(r"[\x85\xa0-\xbf\u2000-\u206f\u3000-\u3020]")
+# Thai, Lao, Myanmar, Khmer, kana and Han, which are written without spaces between words.
+_UNSPACED = re.compile(
+    r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]"
+)
+_FULL_WIDTH_PUNCTUATION = re.compile(r"[\uff01-\uff0f\uff1a-\uff20]")
 
 
 def id_and_text(docs: DataFrame, *others: str | Column) -> DataFrame:
@@ -37,6 +42,11 @@ def id_and_text(docs: DataFrame, *others: str | Column) -> DataFrame:
     )
 
 
+def columns_of(rows: DataFrame) -> list[Column]:
+    """All columns of ``rows``, even if their names have dots or backticks."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
+
+
 class Texts(NamedTuple):
     """Several texts in one buffer. Text ``i`` is ``data[offsets[i] : offsets[i + 1]]``."""
 
@@ -65,6 +75,15 @@ class Texts(NamedTuple):
         ]
         return Texts(b"".join(texts).translate(_PUNCTUATION), offsets_of(list(map(len, texts))))
 
+    def spaced_out(self) -> "Texts":
+        """The texts with each character of a script that has no spaces as a word of its own."""
+        if self.codes().max(initial=0) < 0xE0:
+            return self
+        texts = (text.decode(errors="replace") for text in self.arrow().to_pylist())
+        texts = (_FULL_WIDTH_PUNCTUATION.sub(" ", text) for text in texts)
+        texts = [_UNSPACED.sub(r" \g<0> ", text).encode() for text in texts]
+        return Texts(b"".join(texts), offsets_of(list(map(len, texts))))
+
     def arrow(self) -> pa.Array:
         """The texts as an Arrow binary array."""
         buffers = [None, pa.py_buffer(np.ascontiguousarray(self.offsets)), pa.py_buffer(self.data)]

@@ -5,15 +5,17 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from forecourt.llm import decontamination
+from forecourt.llm.cells import CellIndex
 from forecourt.llm.decontamination import LeakRules, common_subsequence, find_leaks
 from forecourt.llm.latent import cut_passages, decompose, word_terms
 from forecourt.llm.queries import benchmark_contamination
 from forecourt.llm.texts import Texts
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, odd_rows, prose, terms
 from tests.support import read_records, values
 
 SEQUENCES = st.lists(st.integers(0, 3), max_size=12)
@@ -55,6 +57,30 @@ def test_sample_leaks_equal_a_search_for_every_item(spark, sample_dir):
     assert values(benchmark_contamination(spark, sample_dir), "doc_id", "contaminated") == expected
 
 
+def leaks_by_checking_all_pairs(rows, benchmark):
+    """The documents that have enough of an item's words in order, within half again its length."""
+    wanted, found = {item["item_id"]: terms(item["text"]) for item in benchmark}, set()
+    for doc_id, words in ((doc_id, terms(text)) for doc_id, text in rows):
+        for item_id, item in wanted.items():
+            needed = max(LeakRules().min_overlap * len(item), LeakRules().min_reworded)
+            windows = (words[start : start + len(item) * 3 // 2] for start in range(len(words)))
+            if common_subsequence(item, words) >= needed:
+                if any(common_subsequence(item, window) >= needed for window in windows):
+                    found.add((doc_id, item_id))
+    return found
+
+
+def test_the_work_per_query_grows_with_the_root_of_the_index():
+    def comparisons(size):
+        vectors = np.random.default_rng(size).standard_normal((size, 96), np.float32)
+        index = CellIndex.of(vectors, LeakRules().listings)
+        found = {pair for part in index.search(vectors[:50], 60) for pair in zip(*part[:2])}
+        assert found == {(n, n) for n in range(50) if vectors[n] @ vectors[n] >= 60}
+        return len(index.centres) + np.mean(list(map(len, index.members)))
+
+    assert comparisons(20_000) < 5.5 * comparisons(800) < 2000
+
+
 def test_recall_of_reworded_items_against_checking_all_pairs(spark, sample_dir):
     draw, benchmark = random.Random(3), read_records(sample_dir, "benchmark")
     clean = [
@@ -72,9 +98,13 @@ def test_recall_of_reworded_items_against_checking_all_pairs(spark, sample_dir):
         if common_subsequence(original, reworded) >= LeakRules().min_overlap * len(original):
             expected.add((doc_id, item["item_id"]))
     table = items(spark, [(item["item_id"], item["text"], None) for item in benchmark])
-    found = set(values(find_leaks(documents(spark, rows), table), "doc_id", "item_id"))
+    leaks = find_leaks(documents(spark, rows), table)
+    found = set(values(leaks, "doc_id", "item_id"))
     assert len(found & expected) >= 0.95 * len(expected) > 300
     assert all(doc_id % 2 for doc_id, _ in found)
+    by_cosine = set(values(leaks.where("by_cosine"), "doc_id", "item_id"))
+    everything = leaks_by_checking_all_pairs(rows, benchmark)
+    assert len(by_cosine & everything) >= 0.9 * len(everything) > 300
 
 
 def test_every_heavily_reworded_item_with_its_answer_is_found(spark, sample_dir):
@@ -110,7 +140,8 @@ def test_answers_blocks_of_items_and_odd_rows(spark, monkeypatch):
     ]
     table = [(7, " ".join(question), "forty two"), *[(8, short, None)] * 2]
     table += [(9, None, None), (10, "", ""), (11, "Two words", None), (None, prose(19, 20), None)]
-    found = find_leaks(documents(spark, rows + odd_rows()), items(spark, table))
+    with pytest.warns(UserWarning, match="cannot be checked"):
+        found = find_leaks(documents(spark, rows + odd_rows()), items(spark, table))
     expected = [(1, 7, 1.0, False), (2, 7, 16 / 30, True), (4, 8, 1.0, True)]
     assert values(found, "doc_id", "item_id", "overlap", "answer_found") == expected
 
@@ -125,6 +156,34 @@ def test_a_long_verbatim_run_is_a_leak_whatever_the_length_of_its_item(spark):
     assert found == [(0, 1, 37 / 59), (1, 2, 100 / 300), (2, 2, 20 / 300), (7, 2, 20 / 300)]
 
 
+def test_short_and_unspaced_items_are_checked_or_named(spark):
+    # The questions are made up for this test.
+    question, chinese = "Which river runs through Old Marwick?", "哪一条河流经过古老的马威克城？"
+    table = [(1, question, "the Tarn"), (2, chinese, None), (3, "Marwick?", "a town")]
+    table.append((4, "Yes", ""))
+    rows = [
+        (1, f"{prose(1, 40)} {question.upper()} Answer: the Tarn. {prose(2, 40)}"),
+        (2, f"{prose(3, 40)} {question} {prose(4, 40)} the Tarn"),
+        (3, "which river runs right through Old Marwick? The Tarn, yes."),
+        (4, f"今天的问题是：{chinese}请在下面写出答案。"),
+        (5, "有一条河流经过这座古老的马威克城吗"),
+        (6, "马威克是一个古老的地方，那里没有河。"),
+        (7, "Marwick: a town"),
+    ]
+    with pytest.warns(UserWarning, match=r"\[4\]"):
+        leaks = find_leaks(documents(spark, rows), items(spark, table))
+    assert values(leaks, "doc_id", "item_id") == [(1, 1), (4, 2), (5, 2), (7, 3)]
+
+
+def test_the_report_names_the_highest_of_equally_leaked_items(spark, tmp_path):
+    table = items(spark, [(item_id, prose(item_id, 30), None) for item_id in (5, 9, 7)])
+    table.write.parquet(f"{tmp_path}/benchmark.parquet")
+    text = " ".join(values(table, "text"))
+    documents(spark, [(1, text), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    report = benchmark_contamination(spark, str(tmp_path))
+    assert values(report, "doc_id", "n_items", "item_id") == [(1, 3, 9), (2, 0, None)]
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), items(spark, [])).count() == 0
     assert find_leaks(documents(spark, [(1, "text"), (2, None)]), items(spark, [])).count() == 0
