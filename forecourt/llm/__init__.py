@@ -8,6 +8,9 @@ says otherwise, all of these hold:
 - Every text is read whole. A task's memory is bounded by a block of texts, or by the longest one.
 - Rows that share an id are taken for repeats of one row, and each gets that row's result.
 - A table without rows gives a result without rows.
+
+Some results read from tables that the operator wrote to the shared folder. Pass a ``Workspace`` as
+``results`` to have those removed with it; otherwise they stay.
 """
 
 from forecourt.session import ship_with_tasks

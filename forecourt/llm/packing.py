@@ -35,6 +35,7 @@ def pack_documents(
     tokenizer_file: str | None = None,
     end_id: int = 0,
     with_ids: bool = True,
+    results: Workspace | None = None,
 ) -> DataFrame:
     """The rows of ``token_pieces``, each with its ``sequence_id`` and its ``offset`` there.
 
@@ -44,8 +45,8 @@ def pack_documents(
     A null or empty text is packed as its end id alone. Each repeat of a row is packed, rows without
     an id are not, and other columns are ignored.
     """
-    spark = docs.sparkSession
-    pieces = Workspace(spark).table(token_pieces(docs, capacity, tokenizer_file, end_id, with_ids))
+    results = results or Workspace(docs.sparkSession)
+    pieces = results.table(token_pieces(docs, capacity, tokenizer_file, end_id, with_ids))
     plan = plan_packing(dict(pieces.groupBy("length").count().collect()), capacity)
     ranked = _ranked(pieces).join(F.broadcast(_by_length(plan, pieces)), "length")
     place = F.element_at(F.filter("places", lambda place: place.rank <= F.col("rank")), -1)

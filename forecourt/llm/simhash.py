@@ -27,6 +27,7 @@ def simhash_groups(
     max_distance: int = 3,
     shared_blocks: int = 3,
     max_bucket: int = 1024,
+    results: Workspace | None = None,
 ) -> DataFrame:
     """``doc_id``, ``fingerprint``, ``component_id`` and ``kept`` for every document.
 
@@ -42,7 +43,7 @@ def simhash_groups(
     the same result, rows without an id get none, and other columns are ignored.
     """
     spark = docs.sparkSession
-    results = Workspace(spark)
+    results = results or Workspace(spark)
     prints = results.table(fingerprints(docs, shingle_words))
     with Workspace(spark) as scratch:
         distinct = scratch.table(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))

@@ -35,7 +35,7 @@ from forecourt.llm.spans import (
     merged_spans,
     with_spans,
 )
-from forecourt.llm.texts import Texts, Words, id_and_text, text_blocks
+from forecourt.llm.texts import Texts, Words, columns_of, id_and_text, text_blocks
 
 _BYTES_PER_WORD = 6
 _REMEMBERED_EXCERPTS = 200_000
@@ -50,7 +50,9 @@ class _Shape(NamedTuple):
     block: int
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 20, crowd: int = 2000) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 20, crowd: int = 2000, results: Workspace | None = None
+) -> DataFrame:
     """Every document without the words that ``repeated_passages`` finds.
 
     Returns ``doc_id``, the remaining ``text``, ``n_words`` before the removal, ``n_removed`` and
@@ -61,24 +63,28 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, crowd: int = 200
     Repeats of a row are one document and get the same result, rows without an id get none, and
     other columns are ignored.
     """
-    marked = with_spans(id_and_text(docs), repeated_passages(docs, window, crowd))
+    marked = with_spans(id_and_text(docs), repeated_passages(docs, window, crowd, results))
     return marked.select("doc_id", _remainder()).select("doc_id", "remainder.*")
 
 
-def without_repeated_passages(docs: DataFrame, window: int = 20, crowd: int = 2000) -> DataFrame:
+def without_repeated_passages(
+    docs: DataFrame, window: int = 20, crowd: int = 2000, results: Workspace | None = None
+) -> DataFrame:
     """``docs`` with all their columns, and the ``text`` that ``remove_repeated_passages`` leaves.
 
     A document that loses every word is dropped. One without repeats stays as it is, even if null.
     """
-    row = F.struct(*docs.drop("text"), F.col("text").isNull().alias("text")).alias("row")
-    marked = with_spans(id_and_text(docs, row), repeated_passages(docs, window, crowd))
+    row = F.struct(*columns_of(docs.drop("text")), F.col("text").isNull().alias("text")).alias("row")
+    marked = with_spans(id_and_text(docs, row), repeated_passages(docs, window, crowd, results))
     left = marked.select("row", _remainder().alias("left"))
     left = left.where("left.n_removed = 0 OR left.n_removed < left.n_words")
     restored = F.col("row").withField("text", F.when(~F.col("row.text"), F.col("left.text")))
-    return left.select(restored.alias("row")).select("row.*").select(docs.columns)
+    return left.select(restored.alias("row")).select("row.*").select(columns_of(docs))
 
 
-def repeated_passages(docs: DataFrame, window: int = 20, crowd: int = 2000) -> DataFrame:
+def repeated_passages(
+    docs: DataFrame, window: int = 20, crowd: int = 2000, results: Workspace | None = None
+) -> DataFrame:
     """Spans (``doc_id``, ``start``, ``end``) that cover the repeated words; they may overlap.
 
     A word is repeated if it lies in ``window`` consecutive words whose sequence also starts
@@ -93,7 +99,8 @@ def repeated_passages(docs: DataFrame, window: int = 20, crowd: int = 2000) -> D
         cut_out = partial(_excerpts, shape=shape, crowded=share(spark, crowded))
         excerpts = touched.mapInArrow(cut_out, _EXCERPTS)
         excerpts = grouped(excerpts, ["key"], "words", "before", "doc_id", "start")
-        return Workspace(spark).table(excerpts.mapInArrow(partial(_repeats, shape=shape), SPANS))
+        spans = excerpts.mapInArrow(partial(_repeats, shape=shape), SPANS)
+        return (results or Workspace(spark)).table(spans)
 
 
 def _block_hashes(word_hashes: np.ndarray, block: int) -> np.ndarray:

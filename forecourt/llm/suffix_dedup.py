@@ -88,7 +88,9 @@ class _Suffixes(NamedTuple):
         return _strings(keys)
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 100, crowd: int = 2000) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, length: int = 100, crowd: int = 2000, results: Workspace | None = None
+) -> DataFrame:
     """Every document without the bytes that ``repeated_bytes`` finds.
 
     Returns ``doc_id``, the ``kept`` bytes, ``n_bytes`` before the removal, ``n_removed`` and
@@ -99,13 +101,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, crowd: int = 2000)
     one document and get the same result, rows without an id get none, and other columns are
     ignored.
     """
-    marked = with_spans(id_and_text(docs), repeated_bytes(docs, length, crowd))
+    marked = with_spans(id_and_text(docs), repeated_bytes(docs, length, crowd, results))
     return marked.mapInArrow(
         _cut, f"doc_id long, kept binary, n_bytes long, n_removed long, spans {SPAN_LIST}"
     )
 
 
-def repeated_bytes(docs: DataFrame, length: int = 100, crowd: int = 2000) -> DataFrame:
+def repeated_bytes(
+    docs: DataFrame, length: int = 100, crowd: int = 2000, results: Workspace | None = None
+) -> DataFrame:
     """Spans (``doc_id``, ``start``, ``end``) that cover the repeated bytes; they may overlap.
 
     A byte of UTF-8 is repeated if it lies in ``length`` bytes of one document that also start
@@ -125,7 +129,7 @@ def repeated_bytes(docs: DataFrame, length: int = 100, crowd: int = 2000) -> Dat
         send = partial(_runs, shape=shape, splitters=share(spark, splitters), lanes=lanes)
         runs = touched.mapInArrow(lambda batches: send(chunks(batches)), _RUNS)
         spans = grouped(runs, ["merge"]).mapInArrow(partial(_merge, shape=shape), SPANS)
-        return Workspace(spark).table(spans)
+        return (results or Workspace(spark)).table(spans)
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:

@@ -1,18 +1,22 @@
 """Every stage of the corpus pipeline takes effect, and leaves clean documents alone."""
 
+import os
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from forecourt.llm.queries import MIN_QUALITY, quality_model
 from forecourt.llm.runtime import Workspace
+from forecourt.sources.scratch import shared_folder
 from tests.llm.corpus import documents, odd_rows
 from tests.support import read_records, records, values
 
 
 def table(spark, rows):
-    return documents(spark, rows).select(F.length("text").cast("long").alias("n_chars"), "*")
+    docs = documents(spark, rows).select(F.length("text").cast("long").alias("n_chars"), "*")
+    return docs.withColumns({"meta.url": F.lit("dotted"), "a`b": F.lit("quoted")})
 
 
 def test_planted_cases_go_at_their_stage(spark, sample_dir):
@@ -50,7 +54,9 @@ def test_odd_rows_and_no_rows(spark, sample_dir, name, stage):
     result = stage(spark, table(spark, odd_rows()), sample_dir)
     found = Counter(values(result.select("doc_id"), "doc_id"))
     if name == "quality_classifier":
-        assert found <= everything
+        score = quality_model(spark, sample_dir).score(spark).alias("score")
+        scores = values(table(spark, odd_rows()).select("doc_id", score), "doc_id", "score")
+        assert found == Counter(id for id, score in scores if id and score >= MIN_QUALITY) != {}
     elif name == "simhash_near_dedup":
         assert found == Counter(everything.keys() - {10_001, 10_002, 10_011, 10_012})
     elif name == "substring_dedup":
@@ -62,7 +68,9 @@ def test_odd_rows_and_no_rows(spark, sample_dir, name, stage):
 
 
 def test_the_whole_pipeline_packs_most_sample_documents(spark, sample_dir):
+    before = set(os.listdir(shared_folder(spark)))
     pieces = corpus_pipeline.run(spark, sample_dir)
+    assert len(set(os.listdir(shared_folder(spark))) - before) == 1
     kept = pieces.select("doc_id").distinct().count()
     assert 0.6 < kept / len(read_records(sample_dir, "documents")) < 0.9
     assert max(values(pieces.groupBy("sequence_id").agg(F.sum("length").alias("n")), "n")) == 2048
