@@ -3,8 +3,11 @@
 A stage takes the session, the documents that the stage before it kept and the data folder, which
 also holds ``labels`` and ``benchmark``. All but the last return the columns they were given.
 
-In every stage a null text counts as an empty one, a row without an id goes, other columns pass
-through whatever their names, and no documents give no rows.
+In every stage a null text counts as an empty one, a text of any length is read whole, a row without
+an id goes, other columns pass through whatever their names, and no documents give no rows. Repeats
+of a row share its fate, except that the near-duplicate stage keeps only one of them.
+
+A stage's result may read from working tables, which lie in ``working`` if that is given.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,38 +19,51 @@ from forecourt.llm.queries import MIN_QUALITY, quality_model, read_corpus_table
 from forecourt.llm.runtime import Workspace
 from forecourt.llm.simhash import simhash_groups
 from forecourt.llm.substring_dedup import without_repeated_passages
+from forecourt.llm.texts import columns_of
 
 
-def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_low_quality(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, working: Workspace | None = None
+) -> DataFrame:
     """Keep the documents that the classifier, fitted on the folder's labels, accepts."""
     score = quality_model(spark, sf_dir).score(spark)
     return _with_id(docs).where(score >= MIN_QUALITY)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_near_duplicates(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, working: Workspace | None = None
+) -> DataFrame:
     """Keep one row of each SimHash group, with its smallest id. Texts without words are a group."""
-    kept = simhash_groups(docs, shingle_words=3, max_distance=3).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    groups = simhash_groups(docs, shingle_words=3, max_distance=3, results=working)
+    kept = docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi")
+    return kept.dropDuplicates(["doc_id"]).select(columns_of(docs))
 
 
-def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def cut_repeated_passages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, working: Workspace | None = None
+) -> DataFrame:
     """Cut out runs of 20 words that occur earlier, and drop the documents that lose every word.
 
     ``n_chars`` is the length of the text that remains.
     """
-    remaining = without_repeated_passages(docs, window=20)
-    return remaining.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    remaining = without_repeated_passages(docs, window=20, results=working)
+    return remaining.withColumn("n_chars", F.length("text").cast("long")).select(columns_of(docs))
 
 
-def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_benchmark_leaks(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, working: Workspace | None = None
+) -> DataFrame:
     """Drop every document that holds a benchmark item, copied or reworded."""
-    leaks = find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark")).select("doc_id")
-    return _with_id(docs).join(leaks, "doc_id", "left_anti").select(docs.columns)
+    leaks = find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"), results=working)
+    clean = _with_id(docs).join(leaks.select("doc_id"), "doc_id", "left_anti")
+    return clean.select(columns_of(docs))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_sequences(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, working: Workspace | None = None
+) -> DataFrame:
     """Tokenise, and give each piece with its ids a place in a sequence of 2,048 tokens."""
-    return pack_documents(docs, capacity=2048)
+    return pack_documents(docs, capacity=2048, results=working)
 
 
 STAGES = [
@@ -60,13 +76,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, each written as Parquet for the next."""
+    """Apply the stages to the folder's ``documents``, each written as Parquet for the next.
+
+    Only the table of the last stage stays in the shared folder.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    *cleaning, (_, last) = STAGES
-    with Workspace(spark) as scratch:
-        for _, stage in cleaning:
-            docs = scratch.table(stage(spark, docs, sf_dir))
-        return Workspace(spark).table(last(spark, docs, sf_dir))
+    with Workspace(spark) as between:
+        for place, (_, stage) in enumerate(STAGES, 1):
+            destination = Workspace(spark) if place == len(STAGES) else between
+            with Workspace(spark) as working:
+                docs = destination.table(stage(spark, docs, sf_dir, working))
+    return docs
 
 
 def _with_id(docs: DataFrame) -> DataFrame:
