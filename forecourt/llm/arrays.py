@@ -4,6 +4,9 @@ from collections.abc import Iterator
 
 import numpy as np
 
+# Work on so many 64-bit values at a time stays in the processor's cache.
+CACHED_VALUES = 1 << 15
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where segments of these lengths start, and then where the last one ends."""
@@ -77,6 +80,42 @@ def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[found] == wanted, found, -1)
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order."""
+    values = np.sort(values)
+    return values[np.flatnonzero(run_starts(values))]
+
+
+def coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted different 64-bit values, and the index of each value among them.
+
+    Every value is known to be there, so a hash table needs no comparisons: the few that clash go to
+    a second, smaller table, and so on. That is several times as fast as an indirect sort.
+    """
+    different = sorted_distinct(values)
+
+    def find(indices: np.ndarray, keys: np.ndarray, wanted: np.ndarray, factor: int) -> np.ndarray:
+        bits = (3 * len(keys) + 1).bit_length()
+
+        def slots(numbers: np.ndarray) -> np.ndarray:
+            hashes = numbers.view(np.uint64) * np.uint64(factor)
+            hashes >>= 64 - bits
+            return hashes.view(np.int64)
+
+        table, own = np.empty(1 << bits, np.int32), slots(keys)
+        table[own] = indices
+        table[own[np.flatnonzero(table.take(own) != indices)]] = -1
+        parts = np.split(wanted, range(CACHED_VALUES, len(wanted), CACHED_VALUES))
+        found = np.concatenate([table.take(slots(part)) for part in parts])
+        if len(clashing := np.flatnonzero(table.take(own) < 0)):
+            again, factor = np.flatnonzero(found < 0), factor * 0xBF58476D1CE4E5B9 % (1 << 64)
+            found[again] = find(indices[clashing], keys[clashing], wanted[again], factor)
+        return found
+
+    indices = np.arange(len(different), dtype=np.int32)
+    return different, find(indices, different, values, 0x9E3779B97F4A7C15)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit values in which every bit depends on all others (SplitMix64)."""
     mixed = values.astype(np.uint64)

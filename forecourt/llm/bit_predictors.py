@@ -5,16 +5,25 @@ its negative. A table holds the eight predictions on the way to each byte that h
 context. One lookup thus serves eight bits.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
 
-from forecourt.llm.arrays import offsets_of, owners, run_starts, scramble
+from forecourt.llm.arrays import (
+    CACHED_VALUES,
+    coded,
+    offsets_of,
+    owners,
+    run_starts,
+    scramble,
+    sorted_distinct,
+)
 from forecourt.llm.texts import SPACE, Texts, overlapping
 
 # Contexts are this many preceding bytes. One more is the word so far, up to eight bytes.
 ORDERS = (2, 4, 6)
+LONGEST = len(ORDERS) - 1
 WORD = len(ORDERS)
 CONTEXTS = WORD + 1
 # A last predictor repeats what followed this many bytes when they last occurred in the same text.
@@ -52,9 +61,12 @@ class Stream(NamedTuple):
     word_shift: np.ndarray
 
     @classmethod
-    def of(cls, texts: list[bytes]) -> "Stream":
-        """Lay out the results of ``model_texts``, so that none sees the one before it."""
-        data = b"".join(_LEAD_IN + text for text in texts)
+    def of(cls, texts: list[bytes], lead: bytes = b"") -> "Stream":
+        """Lay out the results of ``model_texts``, so that none sees the one before it.
+
+        The rest of a long text has the eight bytes before it as ``lead``.
+        """
+        data = (lead or _LEAD_IN) + _LEAD_IN.join(texts)
         bounds = offsets_of([len(_LEAD_IN) + len(text) for text in texts])
         symbols = np.frombuffer(data, np.uint8)
         word_shift = np.zeros(len(data), np.uint8)
@@ -79,23 +91,43 @@ class Stream(NamedTuple):
         inside[self.starts[:, None] - 1 - np.arange(len(_LEAD_IN))] = False
         return inside
 
-    def contexts(self, kind: int, places: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """The key of one context at all ``places``: its kind, then its bytes or a word's hash."""
-        if kind == WORD:
-            shift = self.word_shift[places]
-            keys = scramble(self.history[places] >> shift << shift)
-            keys >>= 64 - _KEY_BITS
-        else:
-            keys = self.history[places] >> 64 - 8 * ORDERS[kind]
-        keys |= kind << _KEY_BITS
-        return keys.view(np.int64)
-
     def pairs(self, kind: int) -> np.ndarray:
-        """The pair of one context and the byte at every place."""
-        pairs = self.contexts(kind)
-        pairs <<= 8
-        pairs |= self.symbols
-        return pairs
+        """At every place: a context's kind, its bytes or a word's hash, and the byte after it."""
+        pairs = np.empty(len(self.symbols), np.uint64)
+        for first in range(0, len(pairs), CACHED_VALUES):
+            places = slice(first, first + CACHED_VALUES)
+            if kind == WORD:
+                shift = self.word_shift[places].astype(np.uint64)
+                keys = scramble(self.history[places] >> shift << shift)
+                keys >>= 64 - _KEY_BITS
+            else:
+                keys = self.history[places] >> 64 - 8 * ORDERS[kind]
+            keys |= kind << _KEY_BITS
+            keys <<= 8
+            np.bitwise_or(keys, self.symbols[places], out=pairs[places])
+        return pairs.view(np.int64)
+
+    def different_pairs(self) -> np.ndarray:
+        """The different pairs of all contexts, sorted."""
+        found = [sorted_distinct(self.pairs(kind)) for kind in (LONGEST, WORD)]
+        for kind in reversed(range(LONGEST)):
+            found.insert(0, sorted_distinct(shortened(found[0], kind)))
+        return np.concatenate(found)
+
+    def predicted(self, predict: Callable) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per context: predictions, and which one each place has.
+
+        ``predict`` gives the predictions of the ``different_pairs``.
+        """
+        kinds = [coded(self.pairs(kind)) for kind in (LONGEST, WORD)]
+        for kind in reversed(range(LONGEST)):
+            kinds.insert(0, coded(shortened(kinds[0][0], kind)))
+        pairs, codes = zip(*kinds)
+        found = np.split(predict(np.concatenate(pairs)), np.cumsum(list(map(len, pairs[:-1]))))
+        for kind in range(LONGEST):
+            for longer in codes[kind:LONGEST]:
+                found[kind] = found[kind].take(longer)
+        return [(own, codes[max(kind, LONGEST)]) for kind, own in enumerate(found)]
 
     def echoes(self) -> np.ndarray:
         """The eight predictions, packed, that each byte gets from its own text's last like place.
@@ -133,19 +165,29 @@ class Table(NamedTuple):
         pairs.sort()
         return cls(pairs, predictions)
 
-    def predict(self, pairs: np.ndarray) -> np.ndarray:
-        """The predictions of any pairs; zero where the table lacks the context.
+    def knows(self, pairs: np.ndarray) -> np.ndarray:
+        """Whether the table has the context of each of the sorted ``pairs``."""
+        if not len(self.pairs):
+            return np.zeros(len(pairs), bool)
+        starts = run_starts(pairs >> 8)
+        contexts = pairs[starts] >> 8
+        found = self.pairs.take(np.searchsorted(self.pairs, contexts << 8), mode="clip")
+        return (found >> 8 == contexts)[np.cumsum(starts) - 1]
+
+    def predict(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The predictions of any pairs, and whether the table has their context; if not, zero.
 
         A byte that never followed its context goes the way of the most similar one that did, and
         has even odds after the bit at which they part.
         """
         if not len(self.pairs):
-            return np.zeros(len(pairs), np.uint64)
+            return np.zeros(len(pairs), np.uint64), np.zeros(len(pairs), bool)
         after = np.searchsorted(self.pairs, pairs)
         below, above = (pairs ^ self.pairs.take(at, mode="clip") for at in (after - 1, after))
         nearest = self.predictions.take(after - (below < above), mode="clip")
-        signs = _AGREEMENT.view(np.uint64).take(np.minimum(below, above), mode="clip")
-        return (nearest.view(np.int8) * signs.view(np.int8)).view(np.uint64)
+        difference = np.minimum(below, above)
+        signs = _AGREEMENT.view(np.uint64).take(difference, mode="clip")
+        return (nearest.view(np.int8) * signs.view(np.int8)).view(np.uint64), difference < 256
 
 
 def model_texts(texts: Texts) -> list[bytes]:
@@ -155,6 +197,12 @@ def model_texts(texts: Texts) -> list[bytes]:
     return [words.data[start:end] + END for start, end in zip(bounds, bounds[1:])]
 
 
+def shortened(pairs: np.ndarray, kind: int) -> np.ndarray:
+    """The pairs of one order from those of the next longer one, by dropping the oldest bytes."""
+    keys = (pairs >> 8 & (1 << _KEY_BITS) - 1) >> 8 * (ORDERS[kind + 1] - ORDERS[kind])
+    return (keys | kind << _KEY_BITS) << 8 | pairs & 0xFF
+
+
 def _log_odds(pairs: np.ndarray, counts: np.ndarray, left_out: int) -> np.ndarray:
     odds, taken = np.empty((len(pairs), 8), np.int8), counts
     for bit in reversed(range(8)):

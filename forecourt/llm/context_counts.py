@@ -1,161 +1,243 @@
 """What follows each context in a corpus, as a table that grows with the corpus.
 
-The commonest contexts are broadcast and the others joined to the texts that have them, so no
-context is left out or shares its counts with another, and none is hot.
+The commonest contexts are broadcast. The others lie in buckets, whose number follows the size of
+the corpus. A block of texts asks each bucket once for the predictions that it lacks, so no context
+is left out or shares its counts with another, and none is hot.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import distinct_in_segments, offsets_of, run_starts, scramble
-from forecourt.llm.bit_predictors import CONTEXTS, ORDERS, TALLY, WORD, Stream, Table, model_texts
+from forecourt.llm.arrays import coded, offsets_of, ranges, run_starts, scramble
+from forecourt.llm.bit_predictors import (
+    LONGEST,
+    TALLY,
+    WORD,
+    Stream,
+    Table,
+    model_texts,
+    shortened,
+)
 from forecourt.llm.runtime import Workspace, shuffle_partitions
-from forecourt.llm.texts import Texts, text_blocks
+from forecourt.llm.text_parts import Part, parts_of
 
-Encoder = Callable[[Texts], list[bytes]]
-_BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 2 << 20
+# There is a bucket for every so much training text, which has at most four pairs per byte.
+BUCKET_BYTES = 8 << 20
 _PAIRS_HELD = 2_000_000
-_BUCKETS_PER_PARTITION = 2
+# Contexts are ranked by the logarithm of their total, in so many levels per doubling.
+_LEVELS_PER_OCTAVE = 8
+_EXCHANGED = "block long, part int, bucket long, data binary"
 
 
 class ContextCounts(NamedTuple):
-    """``rows`` has each ``context``, its ``total`` and its ``tallies``, an array of ``TALLY``.
+    """``rows`` has the sorted tallies of each of the ``buckets`` as ``data``.
 
-    Contexts with a total of at most ``rare_up_to`` are joined instead of broadcast.
+    Contexts from ``frequent_level`` up are broadcast.
     """
 
     rows: DataFrame
-    rare_up_to: int
+    buckets: int
+    frequent_level: int
 
-    def frequent(self, left_out: int = 0) -> Table:
+    def frequent(self) -> Table:
         """The predictions of the contexts that are broadcast."""
-        found = self.rows.where(F.col("total") > self.rare_up_to).select("tallies").toArrow()
-        return Table.of(map(_tallies_of, found["tallies"].chunks), left_out)
-
-    def with_rare(
-        self, texts: DataFrame, frequent: Broadcast, encode: Encoder = model_texts
-    ) -> DataFrame:
-        """``doc_id`` and ``text``, with the tallies of the text's ``rare`` contexts."""
-        # Texts that share a digest only get some tallies that they do not need.
-        texts = texts.withColumn("digest", F.xxhash64("doc_id", "text"))
-        missing = partial(_missing, frequent=frequent, encode=encode)
-        wanted = texts.mapInArrow(missing, "digest long, context long")
-        found = wanted.join(self.rows.where(F.col("total") <= self.rare_up_to), "context")
-        rare = found.groupBy("digest").agg(F.collect_set("tallies").alias("rare"))
-        return texts.join(rare, "digest", "left").drop("digest")
-
-
-def count_contexts(texts: DataFrame, frequent_pairs: int) -> ContextCounts:
+        pick = partial(_frequent, level=self.frequent_level)
+        found = self.rows.select("data").mapInArrow(pick, "data binary").toArrow()
+        return Table.of(_unpacked(data.as_py(), TALLY) for data in found["data"])
+
+    def with_rare(self, parts: DataFrame, frequent: Broadcast, left_out: int = 0) -> DataFrame:
+        """Stored ``part_rows`` and the predictions that ``frequent`` lacks, for ``rare_of_parts``.
+
+        Each pair is predicted as if ``left_out`` of its own occurrences had not been counted.
+        """
+        tasks = max(shuffle_partitions(parts.sparkSession), self.buckets // 2)
+        asked = parts.mapInArrow(partial(_ask, frequent=frequent, buckets=self.buckets), _EXCHANGED)
+        met = asked.unionByName(self.rows.select("bucket", "data"), allowMissingColumns=True)
+        met = _dealt(met, tasks, "bucket", "block")
+        answers = met.mapInArrow(partial(_answer, left_out=left_out), _EXCHANGED)
+        both = parts.unionByName(answers, allowMissingColumns=True)
+        return _dealt(both, tasks, "block", "part", "bucket")
+
+
+def count_contexts(texts: DataFrame, frequent_pairs: int, results: Workspace) -> ContextCounts:
     """Count every byte of ``texts``. At most ``frequent_pairs`` tallies are broadcast."""
-    buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(texts.sparkSession)
-    parts = texts.mapInArrow(partial(_count, buckets=buckets), "bucket long, tallies binary")
-    together = parts.repartition("bucket").sortWithinPartitions("bucket")
-    rows = together.mapInArrow(_add_up, "context long, total long, pairs long, tallies binary")
-    rows = Workspace(texts.sparkSession).table(rows)
-    for total, pairs in sorted(rows.groupBy("total").sum("pairs").collect(), reverse=True):
+    spark = texts.sparkSession
+    size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    buckets = max(shuffle_partitions(spark), size // BUCKET_BYTES)
+    parts = texts.mapInArrow(partial(_count, buckets=buckets), "bucket long, data binary")
+    together = _dealt(parts, max(shuffle_partitions(spark), buckets // 2), "bucket")
+    rows = together.mapInArrow(_add_up, "bucket long, data binary, levels array<long>")
+    rows = results.table(rows)
+    levels = rows.select(F.posexplode("levels")).groupBy("pos").sum("col").collect()
+    for level, pairs in sorted(levels, reverse=True):
         frequent_pairs -= pairs
         if frequent_pairs < 0:
-            return ContextCounts(rows, total)
-    return ContextCounts(rows, 0)
+            return ContextCounts(rows, buckets, level + 1)
+    return ContextCounts(rows, buckets, 0)
+
+
+def rare_of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Part, np.ndarray]]:
+    """Each part in a partition of ``with_rare``, in order, with the answers to what it asked."""
+    for _, (own, *answers) in groupby(_rows(batches), itemgetter("block", "part")):
+        found = (_unpacked(answer["data"], np.uint64) for answer in answers)
+        yield Part.from_row(own), np.concatenate([np.empty(0, np.uint64), *found])
+
+
+def predictions_of(
+    pairs: np.ndarray, frequent: Table, rare: np.ndarray, buckets: int
+) -> np.ndarray:
+    """The predictions of a part's sorted different ``pairs``, given its ``rare`` answers."""
+    predictions, known = frequent.predict(pairs)
+    asked = np.flatnonzero(~known)
+    predictions[asked[_bucket_order(pairs[asked], buckets)[0]]] = rare
+    return predictions
+
+
+def _dealt(rows: DataFrame, tasks: int, key: str, *order: str) -> DataFrame:
+    return rows.repartition(tasks, key).sortWithinPartitions(key, *map(F.asc_nulls_first, order))
 
 
-def rare_table(rare: pa.ListArray, left_out: int = 0) -> Table:
-    """The predictions from some texts' ``rare`` column."""
-    tallies = _tallies_of(rare.flatten())
-    return Table.of([tallies.take(np.unique(tallies["pair"], return_index=True)[1])], left_out)
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for first in range(0, len(batch), 32):
+            yield from batch.slice(first, 32).to_pylist()
 
 
-def _tallies_of(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(Texts.of(column).data, TALLY)
+def _packed(values: np.ndarray) -> bytes:
+    """Sorted numbers compress far better with all their first bytes together, and so on."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.ravel(), 1)
 
 
-def _as_column(tallies: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return Texts(tallies.tobytes(), offsets * TALLY.itemsize).arrow().cast(pa.binary())
+def _unpacked(data: bytes, kind: np.dtype | type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8)
+    return planes.reshape(np.dtype(kind).itemsize, -1).T.ravel().view(kind)
+
+
+def _bucket_order(pairs: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that brings each bucket's pairs together, and how many each bucket has."""
+    bucket = (scramble(pairs >> 8) % buckets).astype(np.min_scalar_type(buckets))
+    return np.argsort(bucket, kind="stable"), np.bincount(bucket)
+
+
+def _by_bucket(values: np.ndarray, pairs: np.ndarray, buckets: int) -> dict[str, pa.Array]:
+    order, sizes = _bucket_order(pairs, buckets)
+    values, used, bounds = values.take(order), np.flatnonzero(sizes), offsets_of(sizes)
+    data = [_packed(values[bounds[bucket] : bounds[bucket + 1]]) for bucket in used]
+    return {"bucket": pa.array(used), "data": pa.array(data, pa.binary())}
+
+
+def _tallied(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    order = np.argsort(pairs, kind="stable")
+    pairs = pairs[order]
+    first = np.flatnonzero(run_starts(pairs))
+    tallies = np.empty(len(first), TALLY)
+    tallies["pair"] = pairs[first]
+    tallies["count"] = np.diff(offsets_of(counts[order])[first], append=counts.sum())
+    return tallies
 
 
 def _merged(parts: list[np.ndarray]) -> np.ndarray:
-    tallies = np.concatenate(parts)
-    tallies = tallies.take(np.argsort(tallies["pair"], kind="stable"))
-    first = np.flatnonzero(run_starts(tallies["pair"]))
-    merged = tallies.take(first)
-    merged["count"] = np.add.reduceat(tallies["count"], first)
-    return merged
+    return _tallied(*(np.concatenate([part[name] for part in parts]) for name in TALLY.names))
 
 
 def _count(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Most pairs of a context and a byte recur, so they are tallied before they are sent."""
-    held: list[list[np.ndarray]] = [[] for _ in range(CONTEXTS)]
-    for _, texts in text_blocks(batches, _BLOCK_BYTES):
-        stream = Stream.of(model_texts(texts))
+    """Most pairs recur, so they are tallied before they are sent. Short orders sum up long ones."""
+
+    def sent(kind: int) -> Iterator[pa.RecordBatch]:
+        tallies = _merged(held.pop(kind))
+        yield pa.record_batch(_by_bucket(tallies, tallies["pair"], buckets))
+        for shorter in reversed(range(LONGEST if kind == LONGEST else 0)):
+            tallies = _tallied(shortened(tallies["pair"], shorter), tallies["count"])
+            yield pa.record_batch(_by_bucket(tallies, tallies["pair"], buckets))
+
+    held: dict[int, list[np.ndarray]] = {}
+    for part in parts_of(batches, model_texts, BLOCK_BYTES):
+        stream = Stream.of(part.texts, part.lead)
         inside = stream.inside()
-        for kind, parts in enumerate(held):
+        for kind in (LONGEST, WORD):
             pairs = stream.pairs(kind)[inside]
             pairs.sort()
             first = np.flatnonzero(run_starts(pairs))
-            parts.append(tallies := np.empty(len(first), TALLY))
+            held.setdefault(kind, []).append(tallies := np.empty(len(first), TALLY))
             tallies["pair"], tallies["count"] = pairs[first], np.diff(first, append=len(pairs))
-            if sum(map(len, parts)) > _PAIRS_HELD:
-                parts[:] = [_merged(parts)]
-                if len(parts[0]) > _PAIRS_HELD * 3 // 4:
-                    yield _by_bucket(parts.pop(), buckets)
-    for parts in filter(None, held):
-        yield _by_bucket(_merged(parts), buckets)
+            if sum(map(len, held[kind])) > _PAIRS_HELD:
+                yield from sent(kind)
+    for kind in list(held):
+        yield from sent(kind)
 
 
-def _by_bucket(tallies: np.ndarray, buckets: int) -> pa.RecordBatch:
-    bucket = (scramble(tallies["pair"] >> 8) % buckets).astype(np.min_scalar_type(buckets))
-    sizes = np.bincount(bucket)
-    used = np.flatnonzero(sizes)
-    column = _as_column(tallies.take(np.argsort(bucket, kind="stable")), offsets_of(sizes[used]))
-    return pa.record_batch({"bucket": used, "tallies": column})
+def _levels(tallies: np.ndarray) -> np.ndarray:
+    """The level of each tally's context."""
+    bounds = np.append(np.flatnonzero(run_starts(tallies["pair"] >> 8)), len(tallies))
+    totals = np.diff(offsets_of(tallies["count"])[bounds])
+    return np.repeat((_LEVELS_PER_OCTAVE * np.log2(totals)).astype(np.int16), np.diff(bounds))
 
 
 def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["tallies"]))
-    for _, bucket in groupby(rows, lambda row: row[0]):
+    for bucket, rows in groupby(_rows(batches), itemgetter("bucket")):
         parts, waiting = [], 0
-        for _, data in bucket:
-            parts.append(np.frombuffer(data.as_py(), TALLY))
-            if (waiting := waiting + len(parts[-1])) > _PAIRS_HELD:
+        for row in rows:
+            parts.append(_unpacked(row["data"], TALLY))
+            if (waiting := waiting + len(parts[-1])) > _PAIRS_HELD // 2:
                 parts, waiting = [_merged(parts)], 0
         tallies = _merged(parts)
-        first = np.flatnonzero(run_starts(tallies["pair"] >> 8))
-        offsets = np.append(first, len(tallies))
-        yield pa.record_batch(
-            {
-                "context": tallies["pair"][first] >> 8,
-                "total": np.add.reduceat(tallies["count"], first),
-                "pairs": np.diff(offsets),
-                "tallies": _as_column(tallies, offsets),
-            }
-        )
-
-
-def _missing(
-    batches: Iterator[pa.RecordBatch], frequent: Broadcast, encode: Encoder
+        levels = np.bincount(_levels(tallies))
+        yield pa.record_batch({"bucket": [bucket], "data": [_packed(tallies)], "levels": [levels]})
+
+
+def _frequent(batches: Iterable[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
+    for row in _rows(batches):
+        tallies = _unpacked(row["data"], TALLY)
+        yield pa.record_batch({"data": [_packed(tallies[_levels(tallies) >= level])]})
+
+
+def _ask(
+    batches: Iterator[pa.RecordBatch], frequent: Broadcast, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each text's different contexts that are not broadcast."""
-    known = frequent.value.pairs >> 8
-    known = pd.Index(known[run_starts(known)])
-    for rows, texts in text_blocks(batches, _BLOCK_BYTES):
-        stream = Stream.of(encode(texts))
-        # The end of a frequent context is frequent too, so it needs no lookup.
-        for kinds in ([WORD], reversed(range(len(ORDERS)))):
-            places = np.flatnonzero(stream.inside())
-            for kind in kinds:
-                contexts = stream.contexts(kind, places)
-                unknown = np.flatnonzero(known.get_indexer(contexts) < 0)
-                places, (codes, different) = places[unknown], pd.factorize(contexts[unknown])
-                offsets = np.searchsorted(places, np.append(0, stream.ends))
-                codes, _, offsets = distinct_in_segments(codes, offsets)
-                digests = np.repeat(rows["digest"].to_numpy(), np.diff(offsets))
-                yield pa.record_batch({"digest": digests, "context": different[codes]})
+    """Each part's different pairs whose context is not broadcast, by bucket."""
+    for row in _rows(batches):
+        part = Part.from_row(row)
+        pairs = Stream.of(part.texts, part.lead).different_pairs()
+        pairs = pairs[~frequent.value.knows(pairs)]
+        asked = _by_bucket(pairs, pairs, buckets)
+        count = len(asked["bucket"])
+        own = {"block": np.full(count, row["block"]), "part": np.full(count, row["part"], np.int32)}
+        yield pa.record_batch(own | asked)
+
+
+def _answer(batches: Iterator[pa.RecordBatch], left_out: int) -> Iterator[pa.RecordBatch]:
+    """The predictions of the pairs asked for, in their order. A bucket's tallies come first."""
+    for _, rows in groupby(_rows(batches), itemgetter("bucket")):
+        tallies, asked, waiting = np.empty(0, TALLY), [], 0
+        for row in rows:
+            if row["block"] is None:
+                tallies = _unpacked(row["data"], TALLY)
+                continue
+            asked.append(row | {"data": _unpacked(row["data"], np.int64)})
+            if (waiting := waiting + len(asked[-1]["data"])) > _PAIRS_HELD // 2:
+                yield _answered(asked, tallies, left_out)
+                asked, waiting = [], 0
+        if asked:
+            yield _answered(asked, tallies, left_out)
+
+
+def _answered(asked: list[dict], tallies: np.ndarray, left_out: int) -> pa.RecordBatch:
+    pairs, codes = coded(np.concatenate([row["data"] for row in asked]))
+    contexts = pairs[run_starts(pairs >> 8)] >> 8
+    first, end = np.searchsorted(tallies["pair"], [contexts << 8, contexts + 1 << 8])
+    found, _ = Table.of([tallies.take(ranges(first, end - first))], left_out).predict(pairs)
+    answers = np.split(found[codes], np.cumsum([len(row["data"]) for row in asked[:-1]]))
+    kinds = {"block": pa.int64(), "part": pa.int32(), "bucket": pa.int64()}
+    columns = {name: pa.array([row[name] for row in asked], kind) for name, kind in kinds.items()}
+    return pa.record_batch(columns | {"data": list(map(_packed, answers))})

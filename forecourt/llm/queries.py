@@ -106,7 +106,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document leaks benchmark items, how many, and the one it has most of."""
+    """Whether each document leaks benchmark items, how many, and the one it has most of.
+
+    Of items with equal overlap, that is the one with the highest id.
+    """
     docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     closest = F.max(F.struct("overlap", "item_id")).alias("closest")
     leaks = find_leaks(docs, items).groupBy("doc_id").agg(F.count("*").alias("n_items"), closest)
@@ -123,7 +126,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by context mixing, beside that of a unigram word model."""
     docs = read_corpus_table(spark, data_dir, "documents")
     training = docs.where(~held_out(7, 2))
-    scores = unigram_scores(docs, training).join(fit_context_mixer(training).score(docs), "doc_id")
+    scores = unigram_scores(docs, training)
+    with Workspace(spark) as model:
+        scores = scores.join(fit_context_mixer(training, results=model).score(docs), "doc_id")
     counts = ("n_tokens", "n_known", "train_tokens")
     return scores.select("doc_id", held_out(7, 2), *counts, "base_score", "score", "bits_per_byte")
 

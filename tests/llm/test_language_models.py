@@ -1,13 +1,14 @@
 """The unigram scores are exact, and context mixing is a proper model that learns."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from forecourt.llm import context_counts, context_mixing, text_parts
 from forecourt.llm.context_mixing import BYTES_PER_UPDATE, fit_context_mixer
 from forecourt.llm.queries import language_model_scores
 from forecourt.llm.queries_sql import UNIGRAM_SCORES_SQL
@@ -27,6 +28,62 @@ def tokens(text):
     return [*text.encode().lower().split(), None]
 
 
+def as_read(text):
+    return b"".join(word + b" " for word in tokens(text)[:-1]) + b"\xff"
+
+
+def steps_through(data):
+    """For each byte: the eight before it, its four contexts, and its bits."""
+    padded = b"\xff" * 7 + b" " + data
+    for place, byte in enumerate(data):
+        history = padded[place : place + 8]
+        word = history[max(history.rfind(b" "), 0) :].rjust(8, b"\0")
+        yield history, [history[-2:], history[-4:], history[-6:], word], f"{byte:08b}"
+
+
+def bit_by_bit(text, counts, model, part_bytes):
+    """The log10 probability of a text, from ``counts`` by context and leading bits."""
+    state, squares, slope, nats = model.start.astype(float), np.full(13, 100.0), np.zeros(13), 0
+    for place, (history, contexts, bits) in enumerate(steps_through(as_read(text))):
+        if place % part_bytes == 0:
+            followers = {}
+        if place % BYTES_PER_UPDATE == 0:
+            squares += slope**2
+            state, slope = state + model.rate * slope / np.sqrt(squares), np.zeros(13)
+        echo, followers[history[1:]] = followers.get(history[1:]), bits
+        for n in range(8):
+            inputs = []
+            for context in contexts:
+                both, taken = counts[context, bits[:n]], counts[context, bits[: n + 1]]
+                odds = math.log((taken + 0.1) / (both - taken + 0.1))
+                inputs.append(np.clip(round(16 * odds), -127, 127) / 16)
+            inputs.append(2 * (-1) ** (echo[n] != bits[n]) if echo and echo[:n] == bits[:n] else 0)
+            gate = slice(5, 10) if abs(inputs[3]) >= 2 else slice(0, 5)
+            pieces = np.clip(state[gate] @ inputs, [-1.5, -4, -15], [1.5, 4, 15])
+            right = 1 / (1 + math.exp(-state[10:] @ pieces))
+            slope[gate] += (1 - right) * np.array(inputs)
+            slope[10:] += (1 - right) * pieces
+            nats -= math.log(right)
+    return -nats / math.log(10)
+
+
+def test_scores_equal_reading_bit_by_bit_across_parts_blocks_and_waves(spark, monkeypatch):
+    monkeypatch.setattr(text_parts, "PART_BYTES", 2 * BYTES_PER_UPDATE)
+    monkeypatch.setattr(context_mixing, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(context_counts, "_PAIRS_HELD", 500)
+    monkeypatch.setattr(context_counts, "BUCKET_BYTES", 1000)
+    training, counts = TRAINING[:20] + odd_rows()[:7], defaultdict(int)
+    for _, text in with_ids(training):
+        for _, contexts, bits in steps_through(as_read(text)):
+            for key in ((context, bits[:n]) for context in contexts for n in range(9)):
+                counts[key] += 1
+    model = fit_context_mixer(documents(spark, training), row_bits=10)
+    asked = [(n, prose(n, 2 * n)) for n in range(25)] + [(30, prose(1, 40) * 9), *training[18:]]
+    expected = {id: bit_by_bit(text, counts, model, 512) for id, text in with_ids(asked)}
+    found = values(model.score(documents(spark, asked)), "doc_id", "score")
+    assert len(found) == len(expected) and dict(found) == pytest.approx(expected, rel=1e-3)
+
+
 def test_sample_scores(spark, sample_dir):
     found = records(language_model_scores(spark, sample_dir))
     with duckdb.connect() as connection:
