@@ -15,33 +15,44 @@ from pyspark.sql import functions as F
 from forecourt.llm.arrays import run_starts
 from forecourt.sources.scratch import Scratch
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_SETTING_LOCK = threading.Lock()
-# Per session, the value that each running step found. The first is the session's own.
-_found_values: dict[SparkSession, list[str]] = {}
+# A step frees its shuffle files as soon as its table is written, and sends texts to Python in
+# batches that fit a buffer of 16 MB, of which a task holds several.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
+}
+_SETTINGS_LOCK = threading.Lock()
+# Per session, the values that each running step found. The first are the session's own.
+_found_settings: dict[SparkSession, list[dict[str, str]]] = {}
 
 
 class Workspace(Scratch):
-    """Scratch space that frees a step's shuffle files as soon as its table is written."""
+    """Scratch space whose steps are sparing with the executors' disks and memory."""
 
     def table(self, rows: DataFrame) -> DataFrame:
-        with _shuffle_files_dropped(rows.sparkSession):
+        with _step_settings(rows.sparkSession):
             return super().table(rows)
 
 
 @contextmanager
-def _shuffle_files_dropped(spark: SparkSession) -> Iterator[None]:
-    """Steps that share a session may overlap, so the last one to end restores its setting."""
-    with _SETTING_LOCK:
-        _found_values.setdefault(spark, []).append(spark.conf.get(_DROP_SHUFFLE_FILES))
-        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Steps that share a session may overlap, so the last one to end restores its settings."""
+
+    def change_to(settings: dict[str, str]) -> dict[str, str]:
+        before = {key: spark.conf.get(key) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        return before
+
+    with _SETTINGS_LOCK:
+        _found_settings.setdefault(spark, []).append(change_to(_STEP_SETTINGS))
     try:
         yield
     finally:
-        with _SETTING_LOCK:
-            spark.conf.set(_DROP_SHUFFLE_FILES, _found_values[spark].pop())
-            if not _found_values[spark]:
-                del _found_values[spark]
+        with _SETTINGS_LOCK:
+            change_to(_found_settings[spark].pop())
+            if not _found_settings[spark]:
+                del _found_settings[spark]
 
 
 class _WithCode:

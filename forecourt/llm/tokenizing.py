@@ -19,9 +19,9 @@ from forecourt.llm.texts import Texts, id_and_text, is_white_space, text_blocks
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 _ID = np.dtype("<u4")
-_REMEMBERED_FRAGMENTS = 600_000
+_REMEMBERED_FRAGMENTS = 300_000
 _REMEMBERED_FRAGMENT_BYTES = 32
 # The last byte but one of every Unicode white-space character beyond ASCII, in UTF-8.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0x9A, 0xA0, 0x80, 0x81])
