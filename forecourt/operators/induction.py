@@ -56,15 +56,19 @@ def learn_layout(
     shown = scratch.table(shown.dropna().distinct())
     labelled = shown.join(known, "id", "left_semi").drop("id").distinct()
     drawn = F.broadcast(scratch.table(labelled.orderBy("page").limit(max_pages)))
-    sample = pages.join(drawn, PAGE_KEY, "left_semi").dropDuplicates(PAGE_KEY)
+    # The sample is small but slow to read, so it must not be merged into one partition.
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    sample = pages.join(drawn, PAGE_KEY, "left_semi").repartition(min(cores, max_pages), *PAGE_KEY)
     searches = shown.groupBy(*PAGE_KEY[:2]).agg(F.count_distinct("id").alias("cars"))
     elements, facts, sizes = scratch.tables(
-        scan_elements(sample).select(page, F.inline("elements")),
+        scan_elements(sample.dropDuplicates(PAGE_KEY)).select(page, F.inline("elements")),
         _facts(known.join(shown.join(drawn, "page", "left_semi").select(*_CAR), "id")),
         searches.join(drawn, PAGE_KEY[:2]).select("page", "cars"),
     )
 
-    matches = scratch.table(_readings(elements).join(facts, ["page", "field", "value"]))
+    readings = elements.join(scratch.table(_readings(elements)), "text")
+    matches = readings.join(facts, ["page", "field", "value"]).drop("text", "classes", "attributes")
+    matches = scratch.table(matches)
     cards = scratch.table(_cards(matches))
     fields = matches.join(cards, _CAR).where(F.array_contains("ancestors", F.col("card")))
     votes = _card_votes(cards, fields) + _page_votes(cards, elements, sizes)
@@ -92,7 +96,7 @@ def _facts(cars: DataFrame) -> DataFrame:
 
 
 def _readings(elements: DataFrame) -> DataFrame:
-    """The ``value`` that each element would give if it held each ``field``."""
+    """The ``value`` that each different ``text`` would give if it were each ``field``."""
     text = F.col("text")
     card = F.struct(
         text.alias("name_text"),
@@ -100,9 +104,8 @@ def _readings(elements: DataFrame) -> DataFrame:
         F.array(text).alias("plans"),
         F.array_repeat(text, len(DETAIL_FIELDS)).alias("details"),
     )
-    kept = ["page", "place", "tag", "sibling", "ancestors"]
-    typed = elements.where(text != "").select(*kept, typed_card(card, text).alias("typed"))
-    return _as_values(typed.select(*kept, "typed.*"), kept)
+    typed = elements.select("text").distinct().select("text", typed_card(card, text).alias("typed"))
+    return _as_values(typed.select("text", "typed.*"), ["text"])
 
 
 def _with_each_ancestor(rows: DataFrame) -> DataFrame:

@@ -179,6 +179,35 @@ def _typed(texts, id_text):
     }
 
 
+def cards_with_photos(html):
+    """Each card's texts, the id of the photo right before it and that of the photo in its place."""
+
+    def in_order(element):
+        for child in element.children:
+            if isinstance(child, Element):
+                yield child
+                yield from in_order(child)
+
+    photos = read_page(html)["photos"]
+    ids = {photo["src"]: _number(photo["id_text"], 18) for photo in photos}
+    paired, own = (ids[photo["src"]] for photo in photos), None
+    for found in in_order(TreeBuilder(html or "").root.find("div", "resultCnt") or Element("", {})):
+        if found.attributes.get("alt") == "챠량이미지" and found.attributes.get("src") in ids:
+            own = ids[found.attributes["src"]]
+        elif found.attributes.get("class", "").split() == ["detailInfo", "srchTimedeal"]:
+            yield _texts(found), own, next(paired, None)
+            own = None
+
+
+def identity_of(texts):
+    """A card's name, model year, mileage and fuel, if all four can be read."""
+    details = texts["details"] or []
+    typed = _typed(texts | {"price_text": "1", "plans": [], "details": [*details[:3], ""]}, "1")
+    if isinstance(typed, dict):
+        return typed["name"], typed["model_year"], typed["km"], typed["fuel"]
+    return None
+
+
 def expected_results(pages):
     """What each extraction job should return for rows of the page table, by the job's name."""
     names = "extract_cards extract_photo_ids extract_listings card_rejects page_status".split()

@@ -3,9 +3,18 @@
 import json
 
 from forecourt.operators.extraction import CARD_KEY, Site, page_status, parse_pages
-from forecourt.plans import pages, recovery
+from forecourt.plans import recovery
 from forecourt.sources.versioned import VersionedTables
-from tests.page_samples import DETAILS, card, expected_results, page, page_html, photo
+from tests.page_samples import (
+    DETAILS,
+    card,
+    cards_with_photos,
+    expected_results,
+    identity_of,
+    page,
+    page_html,
+    photo,
+)
 from tests.support import assert_same_rows, frame, listing, read_records, values, write_tables
 
 NEW_NAMES = {
@@ -141,13 +150,26 @@ def test_shifted_ids_are_mended_from_photos_and_history_or_refuse_their_run(spar
     assert values(runs.where("refusal IS NULL"), "run_seq") == [1, 2, 3, 5, 7]
 
 
-def test_ids_recalled_in_the_sample_belong_to_cars_of_that_name(spark, sample_dir, tmp_path):
-    repairs = recovery.repair_shifted_ids(spark, sample_dir, str(tmp_path))
-    assert {"photo", "history"} <= set(values(repairs, "source"))
-    listings = spark.read.parquet(f"{tmp_path}/listings")
-    mended = listings.join(repairs.where("source = 'history'"), CARD_KEY, "left_semi")
-    others = pages.extract_listings(spark, sample_dir).join(repairs, CARD_KEY, "left_anti")
-    assert set(values(mended, "id", "name")) <= set(values(others, "id", "name"))
+def test_sample_repairs_equal_a_plain_reading_of_the_pages(spark, sample_dir):
+    captured = set(values(read_records(sample_dir, "result_pages"), *CARD_KEY[:3], "html"))
+    cards = [
+        ((*key, pos), identity_of(texts), own, paired)
+        for *key, html in captured
+        for pos, (texts, own, paired) in enumerate(cards_with_photos(html), 1)
+    ]
+    expected = []
+    for key, identity, own, paired in cards:
+        if own is None:
+            ids = {id for at, same, id, _ in cards if same and same == identity and at[0] < key[0]}
+            ids -= {None}
+            outcome = (*ids, "history") if len(ids) == 1 else (None, "none")
+            expected.append((*key, paired, *outcome))
+        elif own != paired:
+            expected.append((*key, paired, own, "photo"))
+    refused = {row[0] for row in expected if row[-1] == "none"}
+    repairs = recovery.repair_shifted_ids(spark, sample_dir)
+    assert values(repairs, *repairs.columns) == sorted((*r, r[0] in refused) for r in expected)
+    assert {"photo", "history"} <= {row[-1] for row in expected}
 
 
 def test_no_pages_need_no_repairs(spark, empty_dir):
