@@ -4,24 +4,34 @@ A refused snapshot changes nothing. Each job publishes a ``verdict`` and the ``c
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators import gate, merge
 from forecourt.operators.view import state_rows
+from forecourt.session import run_together
 from forecourt.settings import DEFAULT_MERGE_DATE
 from forecourt.sources.journal import Journal
 from forecourt.sources.scratch import Scratch, fresh_folder
 from forecourt.sources.state import StateStore, read_state
 from forecourt.sources.tables import read_table
-from forecourt.sources.versioned import VersionedTables
+from forecourt.sources.versioned import Version, VersionedTables
 
 
 def _output(spark: SparkSession, output_dir: str | None) -> VersionedTables:
     return VersionedTables(spark, output_dir or fresh_folder(spark, "merge"))
 
 
+def _draft(store: StateStore, staged: DataFrame, as_of: date) -> Version:
+    base, journal = store.latest(), Journal(store)
+    buckets = store.buckets_after(base)
+    after = merge.apply_snapshot(store.state_in_buckets(base, buckets), staged, as_of, buckets)
+    entries = [*journal.entries(base), journal.keep_staged(staged, as_of)]
+    return journal.draft(store.records_at(base) | after._asdict(), entries, base, buckets)
+
+
 def merge_staged_snapshot(
     spark: SparkSession,
     data_dir: str,
@@ -38,14 +48,12 @@ def merge_staged_snapshot(
     with Scratch(spark) as scratch:
         staged = scratch.table(read_table(spark, data_dir, "staged_plans"))
         accepted, report = gate.judge_staged(staged, gate.key_conflicts(staged))
-        _output(spark, report_dir).replace(**report)
+        write_report = partial(_output(spark, report_dir).replace, **report)
         if accepted:
-            base, journal = store.latest(), Journal(store)
-            buckets = store.buckets_after(base)
-            before = store.state_in_buckets(base, buckets)
-            tables = merge.apply_snapshot(before, staged, as_of, buckets)._asdict()
-            entries = [*journal.entries(base), journal.keep_staged(staged, as_of)]
-            store.publish(journal.draft(store.records_at(base) | tables, entries, base, buckets))
+            draft, _ = run_together(spark, partial(_draft, store, staged, as_of), write_report)
+            store.publish(draft)
+        else:
+            write_report()
     return state_rows(store.current())
 
 
