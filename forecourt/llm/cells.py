@@ -48,7 +48,8 @@ class CellIndex(NamedTuple):
         order, offsets = _by_cell(_nearest(queries, self.centres), len(self.members))
         for members, asking in zip(self.members, np.split(order, offsets[1:-1])):
             if len(members) and len(asking):
-                listed, step = self.vectors[members].T, _PRODUCTS_AT_ONCE // len(members) + 1
+                listed = self.vectors.take(members, axis=0).T
+                step = _PRODUCTS_AT_ONCE // len(members) + 1
                 for part in np.split(asking, range(step, len(asking), step)):
                     products = queries[part] @ listed
                     rows, columns = np.divmod(np.flatnonzero(products >= least), len(members))

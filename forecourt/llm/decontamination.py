@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from forecourt.llm.arrays import partner_pairs, scramble
+from forecourt.llm.arrays import partner_pairs
 from forecourt.llm.cells import CellIndex
 from forecourt.llm.latent import (
     LatentSpace,
     Passages,
     cut_passages,
     decompose,
+    hash_terms,
     plain_words,
     word_terms,
 )
@@ -42,7 +43,8 @@ COMPLETION_WORDS = 4
 # A quotation is looked up by at most this many of its first words, and then compared whole.
 _KEY_WORDS = 4
 _FILTER_MASK = (1 << 20) - 1
-_PASSAGES_AT_ONCE = 1 << 15
+_BLOCK_BYTES = 2 << 20
+_PASSAGES_AT_ONCE = 1 << 16
 _LEAKS = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -194,11 +196,12 @@ def _prepare(block: pa.Table, space: LatentSpace, rules: LeakRules) -> _Items:
 
 
 def _run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every run of ``length`` words, from those of runs half as long."""
+    """A polynomial hash of every run of ``length`` words, from those of runs half as long."""
     covered = 1
     while covered < length:
         step = min(covered, length - covered)
-        hashes, covered = scramble(hashes[:-step]) + hashes[step:], covered + step
+        factor = np.uint64(pow(0x9E3779B97F4A7C15, covered, 1 << 64))
+        hashes, covered = hashes[:-step] * factor + hashes[step:], covered + step
     return hashes
 
 
@@ -224,9 +227,11 @@ def _quotes(items: list[list], answers: list[list], rules: LeakRules) -> list[_Q
     return quotes
 
 
-def _quoted(words: Words, items: _Items) -> Iterator[tuple[int, int, int, int, None]]:
+def _quoted(
+    words: Words, hashes: np.ndarray, items: _Items
+) -> Iterator[tuple[int, int, int, int, None]]:
     """Like ``_candidates`` for the start of each of ``items.quotes``, but without a cosine."""
-    hashes, aligned = words.hashes(), {}
+    aligned = {}
     for quotes in items.quotes:
         keys = _run_hashes(hashes, quotes.length)
         places = np.flatnonzero(quotes.possible[keys & _FILTER_MASK])
@@ -253,11 +258,11 @@ def _cosine(passage: list[bytes], space: LatentSpace, items: _Items, item: int)
 
 
 def _candidates(
-    words: Words, space: LatentSpace, items: _Items, rules: LeakRules
+    words: Words, hashes: np.ndarray, space: LatentSpace, items: _Items, rules: LeakRules
 ) -> Iterator[tuple[int, int, int, int, float]]:
     """For each close pair of passages: text and start, item and start, and their cosine."""
     length = rules.passage_words
-    passages = cut_passages(word_terms(words), words.offsets, length, length // 2)
+    passages = cut_passages(hash_terms(hashes), words.offsets, length, length // 2)
     for first in range(0, len(passages.text), _PASSAGES_AT_ONCE):
         vectors = space.embed(passages.terms[first : first + _PASSAGES_AT_ONCE])
         for ours, theirs, cosines in items.index.search(vectors, rules.min_cosine):
@@ -269,11 +274,12 @@ def _candidates(
 def _search(
     batches: Iterator[pa.RecordBatch], space: Broadcast, items: Broadcast, rules: LeakRules
 ) -> Iterator[pa.RecordBatch]:
-    for rows, texts in text_blocks(batches):
+    for rows, texts in text_blocks(batches, _BLOCK_BYTES):
         words, ids, leaks = plain_words(texts), rows["doc_id"].to_pylist(), []
-        close = _candidates(words, space.value, items.value, rules)
+        hashes = words.hashes()
+        close = _candidates(words, hashes, space.value, items.value, rules)
         best: dict[tuple[int, int], tuple[int, bool]] = {}
-        for text, start, item, lead, cosine in chain(close, _quoted(words, items.value)):
+        for text, start, item, lead, cosine in chain(close, _quoted(words, hashes, items.value)):
             wanted, answer = items.value.words[item], items.value.answers[item]
             slack = rules.passage_words + len(wanted) // 4
             first = words.offsets[text] + start - lead

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from forecourt.llm.arrays import ranges
+from forecourt.llm.arrays import offsets_of, ranges
 from forecourt.llm.runtime import Workspace, share
 from forecourt.llm.sums import summed
 from forecourt.llm.texts import Texts, Words, id_and_text, text_blocks
@@ -23,6 +23,7 @@ TERMS = 1 << 15
 _OVERSAMPLING = 8
 _NEGLIGIBLE = 1e-12
 _PASSAGES_AT_ONCE = 512
+_FEW_USES = 64
 _CODED_BLOCK_BYTES = 1 << 19
 
 
@@ -42,7 +43,8 @@ class LatentSpace(NamedTuple):
     def embed(self, terms: np.ndarray) -> np.ndarray:
         """The unit vector of each passage."""
         vectors = _times(terms, self.term_vectors)
-        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+        vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)[:, None]
+        return vectors
 
 
 class Decomposition(NamedTuple):
@@ -65,7 +67,12 @@ def plain_words(texts: Texts) -> Words:
 
 def word_terms(words: Words) -> np.ndarray:
     """The term of every word."""
-    return (words.hashes() % TERMS).astype(np.uint16)
+    return hash_terms(words.hashes())
+
+
+def hash_terms(hashes: np.ndarray) -> np.ndarray:
+    """The terms of the words with these hashes."""
+    return (hashes & TERMS - 1).astype(np.uint16)
 
 
 def cut_passages(terms: np.ndarray, offsets: np.ndarray, length: int, stride: int) -> Passages:
@@ -157,7 +164,25 @@ def _times(terms: np.ndarray, matrix: np.ndarray) -> np.ndarray:
 
 
 def _transposed_times(terms: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """For each term, the sum of its passages' rows of ``matrix``."""
-    flat, columns = terms.T.astype(np.intp).ravel(), matrix.T.astype(np.float64, order="C")
-    sums = [np.bincount(flat, np.tile(column, terms.shape[1]), TERMS + 1) for column in columns]
-    return np.array(sums, np.float32).T
+    """For each term, the sum of its passages' rows of ``matrix``.
+
+    Common terms are summed one at a time. The others take their next passage all at once.
+    """
+    uses = np.sort(terms.astype(np.int64) << 32 | np.arange(len(terms))[:, None], axis=None)
+    passages, counts = uses & 0xFFFFFFFF, _passage_counts(terms)[:TERMS]
+    starts, sums = offsets_of(counts), np.zeros((TERMS + 1, matrix.shape[1]), np.float32)
+    ones = np.ones(len(terms), np.float32)
+    for term in np.flatnonzero(counts > _FEW_USES):
+        own = passages[starts[term] : starts[term + 1]]
+        sums[term] = ones[: len(own)] @ matrix.take(own, axis=0)
+    rare = np.flatnonzero((counts > 0) & (counts <= _FEW_USES))
+    rare = rare[np.argsort(-counts[rare].astype(np.int16), kind="stable")]
+    for first in range(0, len(rare), _PASSAGES_AT_ONCE):
+        group = rare[first : first + _PASSAGES_AT_ONCE]
+        places, sizes = starts[group], counts[group]
+        part = matrix.take(passages[places], axis=0)
+        for nth in range(1, sizes[0]):
+            live = np.count_nonzero(sizes > nth)
+            part[:live] += matrix.take(passages[places[:live] + nth], axis=0)
+        sums[group] = part
+    return sums

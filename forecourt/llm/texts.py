@@ -70,18 +70,19 @@ class Texts(NamedTuple):
     def normalised(self) -> "Texts":
         """The texts in lower case in every script, with spaces for punctuation and controls."""
         texts = [
-            _WIDE_PUNCTUATION.sub(" ", text.decode(errors="replace").lower()).encode()
+            text.lower()
+            if text.isascii()
+            else _WIDE_PUNCTUATION.sub(" ", text.decode(errors="replace").lower()).encode()
             for text in self.arrow().to_pylist()
         ]
         return Texts(b"".join(texts).translate(_PUNCTUATION), offsets_of(list(map(len, texts))))
 
     def spaced_out(self) -> "Texts":
         """The texts with each character of a script that has no spaces as a word of its own."""
-        if self.codes().max(initial=0) < 0xE0:
-            return self
-        texts = (text.decode(errors="replace") for text in self.arrow().to_pylist())
-        texts = (_FULL_WIDTH_PUNCTUATION.sub(" ", text) for text in texts)
-        texts = [_UNSPACED.sub(r" \g<0> ", text).encode() for text in texts]
+        wide, texts = np.flatnonzero(self.codes() >= 0xE0), self.arrow().to_pylist()
+        for number in np.flatnonzero(np.diff(np.searchsorted(wide, self.offsets))):
+            text = _FULL_WIDTH_PUNCTUATION.sub(" ", texts[number].decode(errors="replace"))
+            texts[number] = _UNSPACED.sub(r" \g<0> ", text).encode()
         return Texts(b"".join(texts), offsets_of(list(map(len, texts))))
 
     def arrow(self) -> pa.Array:
