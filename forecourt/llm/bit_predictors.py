@@ -5,6 +5,7 @@ its negative. A table holds the eight predictions on the way to each byte that h
 context. One lookup thus serves eight bits.
 """
 
+import re
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
@@ -14,12 +15,11 @@ from forecourt.llm.arrays import (
     CACHED_VALUES,
     coded,
     offsets_of,
-    owners,
     run_starts,
     scramble,
     sorted_distinct,
 )
-from forecourt.llm.texts import SPACE, Texts, overlapping
+from forecourt.llm.texts import SPACE, WHITE_SPACE, Texts, overlapping
 
 # Contexts are this many preceding bytes. One more is the word so far, up to eight bytes.
 ORDERS = (2, 4, 6)
@@ -39,6 +39,8 @@ _KEY_BITS = 53
 # Added to the count of each value of a bit.
 _PRIOR = 0.1
 _LEAD_IN = END * 7 + b" "
+_LOWER_AND_SPACES = bytes.maketrans(WHITE_SPACE, b" " * len(WHITE_SPACE)).lower()
+_SPACES = re.compile(b"   *")
 # By the difference between an expected and the true byte: agree up to the first wrong bit.
 _AGREEMENT = np.array(
     [([1] * (8 - wrong.bit_length()) + [-1] + [0] * 7)[:8] for wrong in range(256)] + [[0] * 8],
@@ -114,36 +116,65 @@ class Stream(NamedTuple):
             found.insert(0, sorted_distinct(shortened(found[0], kind)))
         return np.concatenate(found)
 
-    def predicted(self, predict: Callable) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Per context: predictions, and which one each place has.
-
-        ``predict`` gives the predictions of the ``different_pairs``.
-        """
+    def predicted(self, predict: Callable) -> "Predictions":
+        """What all contexts predict, given the function that predicts the ``different_pairs``."""
         kinds = [coded(self.pairs(kind)) for kind in (LONGEST, WORD)]
         for kind in reversed(range(LONGEST)):
             kinds.insert(0, coded(shortened(kinds[0][0], kind)))
         pairs, codes = zip(*kinds)
         found = np.split(predict(np.concatenate(pairs)), np.cumsum(list(map(len, pairs[:-1]))))
-        for kind in range(LONGEST):
-            for longer in codes[kind:LONGEST]:
-                found[kind] = found[kind].take(longer)
-        return [(own, codes[max(kind, LONGEST)]) for kind, own in enumerate(found)]
+        orders = np.zeros((len(found[0]), CONTEXTS), np.uint64)
+        for kind in range(len(ORDERS)):
+            orders[:, kind] = found[kind]
+            orders = orders.take(codes[kind], axis=0) if kind < LONGEST else orders
+        return Predictions(orders, codes[LONGEST], found[WORD], codes[WORD])
 
     def echoes(self) -> np.ndarray:
         """The eight predictions, packed, that each byte gets from its own text's last like place.
 
         Needs at most ``MAX_TEXTS`` texts.
         """
-        text = owners(np.append(0, self.ends)).view(np.uint64)
-        context = (self.history >> 64 - 8 * ECHO_ORDER) * np.uint64(0x9E3779B97F4A7C15) >> 38
-        keys = np.sort((text << 26 | context) << 32 | np.arange(len(text), dtype=np.uint64))
+        keys = self.history >> 64 - 8 * ECHO_ORDER
+        keys *= 0x9E3779B97F4A7C15
+        keys >>= 38
+        for text, own in enumerate(np.split(keys, self.ends[:-1])):
+            own |= text << 26
+        keys <<= 32
+        keys |= np.arange(len(keys), dtype=np.uint64)
+        keys.sort()
         again = np.flatnonzero(keys[1:] ^ keys[:-1] < 1 << 32)
         earlier, later = (keys[again + step].astype(np.uint32) for step in (0, 1))
-        echoes = np.full(len(text), _ECHO[-1])
+        echoes = np.zeros(len(keys), np.uint64)
         echoes[later] = _ECHO[self.symbols[earlier] ^ self.symbols[later]]
         return echoes
 
 
+class Predictions(NamedTuple):
+    """Packed predictions, and the code of the one that each place of a stream has.
+
+    The longest order's pair settles those of the shorter ones, so a row of ``orders`` has them all.
+    """
+
+    orders: np.ndarray
+    order_codes: np.ndarray
+    words: np.ndarray
+    word_codes: np.ndarray
+    echoes: np.ndarray | None = None
+
+    def within(self, stream: Stream, span: slice) -> "Predictions":
+        """Those for a ``part`` of the stream, with its ``echoes``."""
+        codes = {"order_codes": self.order_codes[span], "word_codes": self.word_codes[span]}
+        return self._replace(**codes, echoes=stream.echoes())
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The predictions by predictor and place."""
+        packed = np.empty((PREDICTORS, len(places)), np.uint64)
+        packed[:CONTEXTS] = self.orders.take(self.order_codes.take(places, mode="clip"), axis=0).T
+        packed[WORD] = self.words.take(self.word_codes.take(places, mode="clip"))
+        packed[CONTEXTS] = self.echoes.take(places, mode="clip")
+        return packed
+
+
 class Table(NamedTuple):
     """Sorted pairs of a context and a byte, and the eight predictions of each, packed."""
 
@@ -192,9 +223,9 @@ class Table(NamedTuple):
 
 def model_texts(texts: Texts) -> list[bytes]:
     """Each text as its words with A to Z lowered, a space after each, and then an end mark."""
-    words = texts.lowered().words().spaced()
-    bounds = np.append(words.starts, len(words.data))[words.offsets].tolist()
-    return [words.data[start:end] + END for start, end in zip(bounds, bounds[1:])]
+    plain = Texts(texts.data.translate(_LOWER_AND_SPACES), texts.offsets).arrow().to_pylist()
+    spaced = (_SPACES.sub(b" ", text.strip(b" ")) for text in plain)
+    return [text + b" " + END if text else END for text in spaced]
 
 
 def shortened(pairs: np.ndarray, kind: int) -> np.ndarray:

@@ -16,6 +16,7 @@ from forecourt.llm.arrays import offsets_of, scramble, slices_by_weight
 
 BLOCK_BYTES = 1 << 20
 SPACE = 0x20
+WHITE_SPACE = b" \t\n\v\f\r"
 # Entry n keeps the first n bytes of a little-endian 64-bit value.
 LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LONG_WORD = 64
@@ -115,8 +116,7 @@ class Words(NamedTuple):
 
     def each(self) -> Texts:
         """Every word as a text of its own."""
-        codes = np.frombuffer(self.data, np.uint8)
-        return Texts(codes[~is_white_space(codes)].tobytes(), offsets_of(self.ends - self.starts))
+        return Texts(self.data.translate(None, WHITE_SPACE), offsets_of(self.ends - self.starts))
 
     def spaced(self) -> "Words":
         """The same words in a new buffer, where exactly one space follows each."""
