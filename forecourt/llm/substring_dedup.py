@@ -74,7 +74,8 @@ def without_repeated_passages(
 
     A document that loses every word is dropped. One without repeats stays as it is, even if null.
     """
-    row = F.struct(*columns_of(docs.drop("text")), F.col("text").isNull().alias("text")).alias("row")
+    is_null = F.col("text").isNull().alias("text")
+    row = F.struct(*columns_of(docs.drop("text")), is_null).alias("row")
     marked = with_spans(id_and_text(docs, row), repeated_passages(docs, window, crowd, results))
     left = marked.select("row", _remainder().alias("left"))
     left = left.where("left.n_removed = 0 OR left.n_removed < left.n_words")
