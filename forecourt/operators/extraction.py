@@ -221,6 +221,18 @@ def search_progress(parsed: DataFrame, **extra: Column) -> DataFrame:
     )
 
 
+def run_digests(pages: DataFrame, manifests: DataFrame, settings: str) -> DataFrame:
+    """Per run, a ``digest`` of its pages, its end and the ``settings`` that they are read with.
+
+    It takes no parsing, and neither repeated pages nor their order change it.
+    """
+    content = F.xxhash64(*PAGE_KEY, "captured_at", "html").alias("content")
+    distinct = pages.select("run_seq", content).distinct()
+    runs = distinct.groupBy("run_seq").agg(F.bit_xor("content").alias("content"))
+    digest = F.xxhash64("content", "run_ts", F.lit(settings)).alias("digest")
+    return runs.join(manifests, "run_seq", "left").select("run_seq", digest)
+
+
 def audit_runs(parsed: DataFrame) -> DataFrame:
     """Per run: whether every search finished, and what it yielded against what was advertised."""
     searches = search_progress(

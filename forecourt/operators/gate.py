@@ -19,6 +19,7 @@ UNLOGGED = "unlogged"
 INCOMPLETE = "incomplete"
 BAD_CARD = "bad_card"
 MISPAIRED = "mispaired"
+WITHOUT_ID = "card_without_id"
 SUPERSEDED = "superseded"
 RETRACTED = "retracted"
 EMPTY = "empty"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.cards import card_fault, typed_card
 from forecourt.functions.numbers import parse_bigint
-from forecourt.operators import extraction
+from forecourt.operators import extraction, gate
 from forecourt.operators.extraction import CARD_KEY, CARD_TEXTS, Site
 from forecourt.operators.skew import join_back
 from forecourt.schemas import LISTING_COLUMNS
@@ -25,24 +25,28 @@ def cards_with_own_ids(parsed: DataFrame) -> DataFrame:
     return extraction.numbered_items(parsed, F.transform("cards", typed))
 
 
-def mend_ids(cards: DataFrame) -> DataFrame:
+def own_sightings(cards: DataFrame) -> DataFrame:
+    """Per run and ``IDENTITY`` of ``cards_with_own_ids``: its ``least`` and ``greatest`` own id."""
+    sighting = F.when(F.col("id").isNotNull(), F.struct("id", "id_text"))
+    extremes = F.min(sighting).alias("least"), F.max("id").alias("greatest")
+    return cards.groupBy(*IDENTITY, "run_seq").agg(*extremes)
+
+
+def mend_ids(cards: DataFrame, sightings: DataFrame | None = None) -> DataFrame:
     """``cards_with_own_ids`` with lost ids recovered, and the ``source`` of each one.
 
     That is ``photo`` for a card's own id. A card without one takes it from ``history`` if earlier
-    runs showed its ``IDENTITY`` under exactly one own id, and otherwise has ``none``.
+    runs showed its ``IDENTITY`` under exactly one own id, and otherwise has ``none``. To recall
+    from runs that ``cards`` lacks, pass the ``own_sightings`` of those runs and of ``cards``.
     """
     lost, key = cards.where(F.col("id").isNull()), [*IDENTITY, "run_seq"]
+    sightings = own_sightings(cards) if sightings is None else sightings
     # Sightings are reduced to one row per run first, so no window is longer than the list of runs.
     earlier = Window.partitionBy(*IDENTITY).orderBy("run_seq")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    sighting = F.when(F.col("id").isNotNull(), F.struct("id", "id_text"))
     least, greatest = F.min("least").over(earlier), F.max("greatest").over(earlier)
-    recalled = (
-        cards.join(lost.select(*IDENTITY).distinct(), IDENTITY, "left_semi")
-        .groupBy(*key)
-        .agg(F.min(sighting).alias("least"), F.max("id").alias("greatest"))
-        .select(*key, F.when(least["id"] == greatest, least).alias("recalled"))
-    )
+    wanted = sightings.join(lost.select(*IDENTITY).distinct(), IDENTITY, "left_semi")
+    recalled = wanted.select(*key, F.when(least["id"] == greatest, least).alias("recalled"))
     recovered = join_back(lost, recalled, key).withColumns(
         {
             "id": F.col("recalled.id"),
@@ -68,7 +72,32 @@ def audit_repairs(mended: DataFrame, runs: DataFrame) -> DataFrame:
     )
     per_run = mended.groupBy("run_seq").agg(F.count("*").alias("cards"), *counts)
     audit = runs.select("run_seq").distinct().join(per_run, "run_seq", "left").fillna(0)
-    return audit.withColumn("refusal", F.when(F.col("without_id") > 0, "card_without_id"))
+    return audit.withColumn("refusal", F.when(F.col("without_id") > 0, gate.WITHOUT_ID))
+
+
+def list_repairs(mended: DataFrame) -> DataFrame:
+    """Each mispaired card with the id that its position gave it, its mended one and its source."""
+    return mended.where(is_mispaired()).select(*CARD_KEY, "paired_id", "id", "source")
+
+
+def audit_mended_runs(parsed: DataFrame, repairs: DataFrame, faulty: DataFrame) -> DataFrame:
+    """``extraction.audit_runs`` as it stands after ``audit_repairs`` and ``sort_out``.
+
+    Every card counts, also one that ran out of photos. A card without an id is counted as such and
+    not as ``rejected``.
+    """
+    unreadable = F.count_if(F.col("reason") != "id").alias("rejected")
+    faults = faulty.groupBy("run_seq").agg(F.count("*").alias("faulty"), unreadable)
+    return (
+        extraction.audit_runs(parsed)
+        .drop("rejected")
+        .join(repairs.drop("refusal"), "run_seq")
+        .join(faults, "run_seq", "left")
+        .fillna(0, ["faulty", "rejected"])
+        .withColumn("extracted", F.col("cards") - F.col("faulty"))
+        .withColumn("total_matches", F.col("extracted") == F.col("advertised"))
+        .drop("cards", "faulty")
+    )
 
 
 def sort_out(mended: DataFrame, audit: DataFrame, site: Site) -> tuple[DataFrame, DataFrame]:

@@ -4,19 +4,20 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators import cleaning, extraction, gate, replay
+from forecourt.operators import cleaning, extraction, gate, repair, replay
 from forecourt.operators.folding import fold_runs, keep_runs, unfold_runs
 from forecourt.operators.run_calendar import Run, RunCalendar, fetch_runs
 from forecourt.schemas import TABLES
 from forecourt.session import run_together
 from forecourt.settings import TIME_ZONE
 from forecourt.sources.archive import superseded_runs, write_archive
-from forecourt.sources.changes import ChangeLog
+from forecourt.sources.changes import ChangeLog, batch_ids
+from forecourt.sources.journal import PAGES
 from forecourt.sources.scratch import Scratch
-from forecourt.sources.tables import write_by_run
+from forecourt.sources.tables import run_folders, write_by_run
 
 
 class Judged(NamedTuple):
@@ -79,6 +80,69 @@ class Intake:
             runs = gate.refuse(runs, shifted, gate.MISPAIRED)
         return extraction.extract_listings(parsed, site).select(*TABLES["listings"].names), runs
 
+    def read_mended_pages(
+        self,
+        pages: DataFrame,
+        manifests: DataFrame,
+        site: extraction.Site,
+        scratch: Scratch,
+        is_new: Column,
+    ) -> tuple[DataFrame, DataFrame]:
+        """``read_pages`` for the runs that ``is_new`` picks, with shifted ids mended.
+
+        The mended cards go to ``repairs``. Lost ids are recalled from ``sightings``, which has each
+        run's cars by their own photos, so an old run is parsed only if it is not there yet.
+        """
+        folder = self.report_dir
+        known = F.col("run_seq").isin(run_folders(self.spark, f"{folder}/sightings"))
+        parsed = extraction.parse_pages(pages.where(is_new | ~known), site)
+        parsed = scratch.table(parsed.drop("pairs"))
+        cards = scratch.table(repair.cards_with_own_ids(parsed))
+        sightings = write_by_run(repair.own_sightings(cards), f"{folder}/sightings", parsed)
+
+        parsed = parsed.where(is_new)
+        mended = scratch.table(repair.mend_ids(cards.where(is_new), sightings))
+        outcomes = scratch.table(repair.audit_repairs(mended, parsed))
+        listings, faulty = repair.sort_out(mended, outcomes, site)
+        run_together(
+            self.spark,
+            partial(write_by_run, faulty, f"{folder}/bad_cards", outcomes),
+            partial(write_by_run, repair.list_repairs(mended), f"{folder}/repairs", outcomes),
+        )
+        audit = repair.audit_mended_runs(parsed, outcomes, faulty)
+        runs = gate.refuse_broken_crawls(audit, manifests)
+        runs = gate.refuse(runs, outcomes.where(F.col("without_id") > 0), gate.WITHOUT_ID)
+        return listings.select(*TABLES["listings"].names), runs
+
+    def still_refused(
+        self, pages: DataFrame, manifests: DataFrame, settings: str, is_new: Column
+    ) -> list[int]:
+        """The new runs that were refused with just these pages, manifests and ``settings``."""
+        if not batch_ids(self.spark, self._refusals_dir):
+            return []
+        noted = ChangeLog(self.spark, self._refusals_dir, ["run_seq"]).read().where(is_new)
+        before = {run.run_seq: run.digest for run in fetch_runs(noted)}
+        again = pages.where(F.col("run_seq").isin(list(before)))
+        now = fetch_runs(extraction.run_digests(again, manifests, settings))
+        return [run.run_seq for run in now if run.digest == before[run.run_seq]]
+
+    def note_refusals(self, pages: DataFrame, manifests: DataFrame, settings: str) -> None:
+        """Remember for ``still_refused`` which runs of these judged ``pages`` were refused.
+
+        A retraction is left out, as it lies in the state and not in the pages.
+        """
+        if pages.isEmpty():
+            return
+        at_fault = ~F.col("verdict").isin(gate.ACCEPTED, gate.RETRACTED)
+        refused = self.run_reports.read().where((F.col("source") == PAGES) & at_fault)
+        digests = extraction.run_digests(pages, manifests, settings)
+        noted = ChangeLog(self.spark, self._refusals_dir, ["run_seq"])
+        noted.append(digests.join(refused, "run_seq", "left_semi"))
+
+    @property
+    def _refusals_dir(self) -> str:
+        return f"{self.report_dir}/refused_pages"
+
     def judge(
         self, source: str, listings: DataFrame, runs: DataFrame, scratch: Scratch
     ) -> Judged | None:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators import cleaning, extraction, gate, replay
@@ -52,11 +52,16 @@ def accepted_history(
     return folded, RunCalendar.of(judged.where(F.col("verdict") == gate.ACCEPTED))
 
 
+def is_after_last_run(version: Version | None) -> Column:
+    """Whether a row's run is above the last one that ``version`` includes."""
+    if version is None or version.progress is None:
+        return F.lit(True)
+    return F.col("run_seq") > version.progress
+
+
 def after_last_run(rows: DataFrame, version: Version | None) -> DataFrame:
     """The rows of the runs above the last one that ``version`` includes."""
-    if version is None or version.progress is None:
-        return rows
-    return rows.where(F.col("run_seq") > version.progress)
+    return rows.where(is_after_last_run(version))
 
 
 def refuse_retracted(runs: DataFrame, records: dict[str, DataFrame]) -> DataFrame:
@@ -144,10 +149,26 @@ class Loader:
         site: extraction.Site,
         refuse_mispaired: bool = False,
     ) -> None:
-        """``load`` what ``Intake.read_pages`` finds on captured pages."""
-        pages = after_last_run(pages, self.store.latest())
+        """``load`` what ``Intake.read_pages`` finds on captured pages.
+
+        A refused run is parsed again only once its pages, its manifest or the settings change.
+        """
+        intake, is_new = self.intake, is_after_last_run(self.store.latest())
+        settings = repr((*site, refuse_mispaired))
+        hopeless = intake.still_refused(pages, manifests, settings, is_new)
+        pages = pages.where(is_new & ~F.col("run_seq").isin(hopeless))
+        with Scratch(self.store.spark) as scratch:
+            found = intake.read_pages(pages, manifests, site, scratch, refuse_mispaired)
+            self.load(*found, source=PAGES)
+        intake.note_refusals(after_last_run(pages, self.store.latest()), manifests, settings)
+
+    def load_mended_pages(
+        self, pages: DataFrame, manifests: DataFrame, site: extraction.Site
+    ) -> None:
+        """``load`` what ``Intake.read_mended_pages`` finds on captured pages."""
+        is_new = is_after_last_run(self.store.latest())
         with Scratch(self.store.spark) as scratch:
-            found = self.intake.read_pages(pages, manifests, site, scratch, refuse_mispaired)
+            found = self.intake.read_mended_pages(pages, manifests, site, scratch, is_new)
             self.load(*found, source=PAGES)
 
     def rebuild(self, listings: DataFrame, runs: DataFrame) -> None:

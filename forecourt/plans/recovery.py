@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import extraction, repair
 from forecourt.operators.induction import learn_layout
+from forecourt.operators.view import state_rows
+from forecourt.plans.loader import Loader
 from forecourt.schemas import LEARNED_LAYOUT, TABLES
 from forecourt.session import run_together
 from forecourt.settings import DETAIL_URL, TIME_ZONE
@@ -85,8 +87,30 @@ def repair_shifted_ids(
         audit = scratch.table(repair.audit_repairs(mended, pages))
         listings, faulty = repair.sort_out(mended, audit, site)
         refused = F.col("refusal").isNotNull().alias("run_refused")
-        repairs = mended.where(repair.is_mispaired()).join(audit, "run_seq")
-        repairs = repairs.select(*extraction.CARD_KEY, "paired_id", "id", "source", refused)
+        repairs = repair.list_repairs(mended).join(audit.select("run_seq", refused), "run_seq")
         tables = {"repairs": repairs, "listings": listings, "bad_cards": faulty, "runs": audit}
         writes = (partial(write_by_run, tables[n], f"{output_dir}/{n}", audit) for n in tables)
         return run_together(spark, *writes)[0]
+
+
+def ingest_repaired_pages(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    archive_dir: str | None = None,
+    report_dir: str | None = None,
+    detail_url: str = DETAIL_URL,
+    time_zone: str = TIME_ZONE,
+    selectors: str | None = None,
+) -> DataFrame:
+    """Load the new runs' pages with shifted ids mended, so a lost photo makes no false sale.
+
+    Ids are mended as by ``repair_shifted_ids``, and runs judged as by ``ingest_pages_to_state``.
+    A run is also refused if a card is left without an id. A recalled id that the run shows
+    elsewhere too is a repeat if the two cards agree, and otherwise a conflict. The mended cards go
+    to ``repairs`` in ``report_dir``. Returns the final state, one row per id and plan.
+    """
+    loader = Loader.at(spark, data_dir, state_dir, archive_dir, report_dir, time_zone=time_zone)
+    pages, runs = (read_table(spark, data_dir, name) for name in ("result_pages", "crawl_runs"))
+    loader.load_mended_pages(pages, runs, extraction.Site(detail_url, time_zone, selectors))
+    return state_rows(loader.store.current())

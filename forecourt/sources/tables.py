@@ -77,10 +77,16 @@ def upsert_by_run(rows: DataFrame, path: str, keys: DataFrame) -> DataFrame:
         return write_by_run(rows.unionByName(scratch.table(others)), path, runs)
 
 
+def run_folders(spark: SparkSession, path: str) -> list[int]:
+    """The runs that have a folder in a table that ``write_by_run`` keeps."""
+    names = [name for name in files.list_names(spark, path) if name.startswith(_RUN_FOLDER)]
+    return [int(name.removeprefix(_RUN_FOLDER)) for name in names]
+
+
 def _stored_runs(path: str, runs: DataFrame) -> list[int]:
     """Those of ``runs`` that have a folder under ``path``."""
-    names = [n for n in files.list_names(runs.sparkSession, path) if n.startswith(_RUN_FOLDER)]
-    if not names:
+    folders = run_folders(runs.sparkSession, path)
+    if not folders:
         return []
-    stored = F.col("run_seq").isin([int(name.removeprefix(_RUN_FOLDER)) for name in names])
+    stored = F.col("run_seq").isin(folders)
     return [row.run_seq for row in runs.where(stored).select("run_seq").distinct().collect()]
