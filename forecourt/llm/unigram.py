@@ -2,100 +2,209 @@
 
 import math
 from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import segment_sums
-from forecourt.llm.runtime import Workspace, share
-from forecourt.llm.texts import id_and_text, text_blocks
-
+from forecourt.llm.arrays import offsets_of, segment_sums
+from forecourt.llm.exchange import (
+    bucket_order,
+    dealt,
+    each_row,
+    frequent_level,
+    levels_of,
+    packed_table,
+    unpacked_table,
+)
+from forecourt.llm.runtime import Workspace, share, shuffle_partitions
+from forecourt.llm.texts import Texts, id_and_text, index_in, text_blocks
+
+# There is a bucket of words for every so much training text.
+BUCKET_BYTES = 64 << 20
 _BLOCK_BYTES = 4 << 20
 _FREQUENT_WORD_BYTES = 32
 _WORDS_HELD = 1_000_000
-_PARTIAL_SCORES = "doc_id long, n_words long, known long, weight double, rare array<binary>"
-
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """Each ``word`` of ``docs``, with A to Z lowered and as UTF-8 bytes, and its ``count``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for _, texts in text_blocks(batches, _BLOCK_BYTES):
-            words, counts = texts.lowered().words().each().arrow().value_counts().flatten()
-            held.append(pa.table({"word": words.cast(pa.binary()), "count": counts}))
-            if sum(map(len, held)) > _WORDS_HELD:
-                yield from _combined(held)
-                held = []
-        if held:
-            yield from _combined(held)
-
-    partial_counts = id_and_text(docs).mapInArrow(count, "word binary, count long")
-    return partial_counts.groupBy("word").agg(F.sum("count").alias("count"))
+_COUNTS = pa.schema({"word": pa.binary(), "count": pa.int64()})
+_EXCHANGED = "block long, bucket long, data binary"
+# In place of a bucket, for the row that has a block's texts.
+_TEXTS = -1
 
 
 def unigram_scores(docs: DataFrame, training: DataFrame, frequent: int = 400_000) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score`` of all ``docs``.
 
     A text's tokens are its words and then an end. ``base_score`` sums log10((c + 1) / (N + V + 1)),
-    where ``training`` has N tokens, V different ones and c of this one. The ``frequent`` commonest
-    words are broadcast and the others joined, so no vocabulary is too large and no word is hot.
+    where ``training`` has N tokens, V different ones and c of this one. At most ``frequent`` common
+    words are broadcast, and each block of texts asks once for any other. So no vocabulary is too
+    large and no word is hot.
 
     A null text has only its end. Without training text every score is zero. Repeats of a row give
     one result, rows without an id give none, and other columns are ignored.
     """
-    spark, ends = docs.sparkSession, id_and_text(training).count()
+    spark, training = docs.sparkSession, id_and_text(training)
+    ends, size = training.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
+    buckets = max(shuffle_partitions(spark), size // BUCKET_BYTES)
     with Workspace(spark) as scratch:
-        counts = scratch.table(word_counts(training))
-        words, different = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-        short = counts.where(F.length("word") <= _FREQUENT_WORD_BYTES)
-        head = share(spark, short.orderBy(F.desc("count"), "word").limit(frequent).toArrow())
-        partial_scores = id_and_text(docs).mapInArrow(
-            lambda batches: _look_up(batches, head.value), _PARTIAL_SCORES
-        )
-        partial_scores = scratch.table(partial_scores.dropDuplicates(["doc_id"]))
-        rare = partial_scores.select("doc_id", F.explode("rare").alias("word")).join(counts, "word")
-        rare = rare.selectExpr("doc_id", "0L n_words", "1L known", "log10(count + 1) weight")
-        n_tokens = F.sum("n_words") + 1
+        counts = scratch.table(_counts_by_bucket(training, buckets))
+        sums = (F.zeroifnull(F.sum(name)) for name in ("words", "different"))
+        words, different = counts.agg(*sums).first()
+        pick = partial(_frequent, level=frequent_level(counts, frequent))
+        head = counts.select("data").mapInArrow(pick, "word binary, count long").toArrow()
+
+        look_up = partial(_look_up, head=share(spark, head), buckets=buckets)
+        blocks = scratch.table(id_and_text(docs).mapInArrow(look_up, _EXCHANGED))
+        has_texts = F.col("bucket") == _TEXTS
+        met = blocks.where(~has_texts).unionByName(counts.select("bucket", "data"), True)
+        answers = dealt(met, buckets, "bucket", "block").mapInArrow(_answer, _EXCHANGED)
+        both = dealt(blocks.where(has_texts).union(answers), buckets, "block", "bucket")
+        totals = both.mapInArrow(_complete, "doc_id long, n_words long, known long, weight double")
+
+        n_tokens = F.col("n_words") + 1
         per_token = math.log10(words + ends + different + bool(ends) + 1)
-        scores = (
-            partial_scores.drop("rare")
-            .unionByName(rare)
-            .groupBy("doc_id")
-            .agg(
-                n_tokens.alias("n_tokens"),
-                (F.sum("known") + int(bool(ends))).alias("n_known"),
-                F.lit(words + ends).cast("long").alias("train_tokens"),
-                (F.sum("weight") + math.log10(ends + 1) - n_tokens * per_token).alias("base_score"),
-            )
+        scores = totals.dropDuplicates(["doc_id"]).select(
+            "doc_id",
+            n_tokens.alias("n_tokens"),
+            (F.col("known") + int(bool(ends))).alias("n_known"),
+            F.lit(words + ends).cast("long").alias("train_tokens"),
+            (F.col("weight") + math.log10(ends + 1) - n_tokens * per_token).alias("base_score"),
         )
         return Workspace(spark).table(scores)
 
 
-def _combined(counts: list[pa.Table]) -> list[pa.RecordBatch]:
-    by_word = pa.concat_tables(counts).group_by("word", use_threads=False)
-    return by_word.aggregate([("count", "sum")]).rename_columns(["word", "count"]).to_batches()
+def _counts_by_bucket(texts: DataFrame, buckets: int) -> DataFrame:
+    """Each bucket's words, with A to Z lowered, and their counts as ``data``; and their totals."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for _, block in text_blocks(batches, _BLOCK_BYTES):
+            found = block.lowered().words().each().arrow().cast(pa.binary()).value_counts()
+            held.append(pa.table(found.flatten(), schema=_COUNTS))
+            if sum(map(len, held)) > _WORDS_HELD:
+                yield pa.record_batch(_by_bucket(_combined(held), buckets))
+                held = []
+        if held:
+            yield pa.record_batch(_by_bucket(_combined(held), buckets))
 
-def _look_up(batches: Iterator[pa.RecordBatch], head: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Per text: the totals of its words that ``head`` counts, and a list of the ``rare`` others."""
-    weights = np.append(np.log10(head["count"].to_numpy() + 1), 0)
-    frequent = head["word"].combine_chunks().cast(pa.large_binary())
-    for rows, texts in text_blocks(batches, _BLOCK_BYTES):
+    parts = dealt(texts.mapInArrow(count, "bucket long, data binary"), buckets, "bucket")
+    totals = "words long, different long, levels array<long>"
+    return parts.mapInArrow(_add_up, f"bucket long, data binary, {totals}")
+
+
+def _combined(counts: list[pa.Table]) -> pa.Table:
+    words, parts = (column.combine_chunks() for column in pa.concat_tables(counts).columns)
+    encoded = words.dictionary_encode()
+    sums = np.zeros(len(encoded.dictionary), np.int64)
+    np.add.at(sums, encoded.indices.to_numpy(), parts.to_numpy())
+    return pa.table([encoded.dictionary, sums], schema=_COUNTS)
+
+
+def _by_bucket(words: pa.Table, buckets: int) -> dict[str, pa.Array]:
+    hashes = Texts.of(words["word"].combine_chunks()).words().hashes()
+    order, spans = bucket_order(hashes, buckets)
+    words = words.take(order)
+    data = [packed_table(words[span]) for span in spans.values()]
+    return {"bucket": pa.array(list(spans), pa.int64()), "data": pa.array(data, pa.binary())}
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for bucket, rows in groupby(each_row(batches), itemgetter("bucket")):
+        parts, waiting = [], 0
+        for row in rows:
+            parts.append(unpacked_table(row["data"]))
+            if (waiting := waiting + len(parts[-1])) > _WORDS_HELD:
+                parts, waiting = [_combined(parts)], 0
+        table = _combined(parts)
+        counts = table["count"].to_numpy()
+        levels = np.bincount(levels_of(counts))
+        totals = {"words": [counts.sum()], "different": [len(counts)], "levels": [levels]}
+        yield pa.record_batch({"bucket": [bucket], "data": [packed_table(table)], **totals})
+
+
+def _frequent(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
+    for row in each_row(batches):
+        table = unpacked_table(row["data"])
+        short = pc.binary_length(table["word"]).to_numpy() <= _FREQUENT_WORD_BYTES
+        common = levels_of(table["count"].to_numpy()) >= level
+        yield from table.filter(short & common).to_batches()
+
+
+def _counts_of(words: pa.Array, counts: pa.Table) -> np.ndarray:
+    """The count of each word; zero for one that ``counts`` lacks."""
+    found = index_in(words, counts["word"].combine_chunks().cast(pa.binary()))
+    return np.append(counts["count"].to_numpy(), 0)[found]
+
+
+def _look_up(
+    batches: Iterator[pa.RecordBatch], head: Broadcast, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """Per block: its different words that ``head`` lacks, by bucket, and a row for its texts.
+
+    That has each text's ``weight`` from the frequent words, and the codes of its ``rare`` ones.
+    """
+    first = TaskContext.get().partitionId() << 32
+    for block, (rows, texts) in enumerate(text_blocks(batches, _BLOCK_BYTES), first):
         words = texts.lowered().words()
         vocabulary, codes = words.vocabulary()
-        found = pc.index_in(vocabulary, frequent).fill_null(-1).to_numpy()[codes]
-        missing = np.flatnonzero(found < 0)
-        bounds, rare = np.searchsorted(missing, words.offsets), vocabulary.take(codes[missing])
-        yield pa.record_batch(
-            {
-                "doc_id": rows["doc_id"],
-                "n_words": np.diff(words.offsets),
-                "known": np.diff(words.offsets) - np.diff(bounds),
-                "weight": segment_sums(weights[found], words.offsets),
-                "rare": pa.ListArray.from_arrays(bounds, rare.cast(pa.binary())),
-            }
-        )
+        vocabulary = vocabulary.cast(pa.binary())
+        counts = _counts_of(vocabulary, head.value)
+        lacking = np.flatnonzero(counts == 0).astype(np.int32)
+        asked = _by_bucket(pa.table({"word": vocabulary.take(lacking), "code": lacking}), buckets)
+        yield pa.record_batch({"block": np.full(len(asked["bucket"]), block), **asked})
+
+        rare = np.flatnonzero((counts == 0).take(codes))
+        totals = {
+            "doc_id": rows["doc_id"],
+            "n_words": np.diff(words.offsets),
+            "weight": segment_sums(np.log10(counts + 1).take(codes), words.offsets),
+            "rare": pa.ListArray.from_arrays(np.searchsorted(rare, words.offsets), codes[rare]),
+        }
+        data = packed_table(pa.table(totals))
+        yield pa.record_batch({"block": [block], "bucket": [_TEXTS], "data": [data]})
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``count`` of each ``code`` that a block asked for. A bucket's counts come first."""
+    for _, rows in groupby(each_row(batches), itemgetter("bucket")):
+        counts, asked, waiting = _COUNTS.empty_table(), [], 0
+        for row in rows:
+            table = unpacked_table(row["data"])
+            if row["block"] is None:
+                counts = table
+                continue
+            asked.append(row | {"data": table})
+            if (waiting := waiting + len(table)) > _WORDS_HELD:
+                yield _answered(asked, counts)
+                asked, waiting = [], 0
+        if asked:
+            yield _answered(asked, counts)
+
+
+def _answered(asked: list[dict], counts: pa.Table) -> pa.RecordBatch:
+    tables = [row["data"] for row in asked]
+    found = _counts_of(pa.concat_tables(tables)["word"].combine_chunks(), counts)
+    answers = np.split(found, np.cumsum(list(map(len, tables[:-1]))))
+    replies = (pa.table({"code": t["code"], "count": answer}) for t, answer in zip(tables, answers))
+    rows = [row | {"data": packed_table(reply)} for row, reply in zip(asked, replies)]
+    return pa.RecordBatch.from_pylist(rows)
+
+
+def _complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's totals with those of its rare words. A block's texts precede its answers."""
+    for _, rows in groupby(each_row(batches), itemgetter("block")):
+        texts, *answers = (unpacked_table(row["data"]) for row in rows)
+        rare = texts["rare"].combine_chunks()
+        codes, offsets = rare.flatten().to_numpy(), offsets_of(rare.value_lengths().to_numpy())
+        counts = np.zeros(codes.max(initial=0) + 1, np.int64)
+        for answer in answers:
+            counts[answer["code"].to_numpy()] = answer["count"].to_numpy()
+        totals = {name: texts[name].to_numpy() for name in ("doc_id", "n_words")}
+        known = totals["n_words"] - segment_sums(counts[codes] == 0, offsets)
+        weight = texts["weight"].to_numpy() + segment_sums(np.log10(counts[codes] + 1), offsets)
+        yield pa.record_batch(totals | {"known": known, "weight": weight})
