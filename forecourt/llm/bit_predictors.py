@@ -6,19 +6,11 @@ context. One lookup thus serves eight bits.
 """
 
 import re
-from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
 
-from forecourt.llm.arrays import (
-    CACHED_VALUES,
-    coded,
-    offsets_of,
-    run_starts,
-    scramble,
-    sorted_distinct,
-)
+from forecourt.llm.arrays import CACHED_VALUES, offsets_of, run_starts
 from forecourt.llm.texts import SPACE, WHITE_SPACE, Texts, overlapping
 
 # Contexts are this many preceding bytes. One more is the word so far, up to eight bytes.
@@ -46,7 +38,7 @@ _AGREEMENT = np.array(
     [([1] * (8 - wrong.bit_length()) + [-1] + [0] * 7)[:8] for wrong in range(256)] + [[0] * 8],
     np.int8,
 )
-_ECHO = (32 * _AGREEMENT).view(np.uint64)[:, 0]
+_ECHO = (32 * _AGREEMENT).view(np.int64)[:, 0]
 
 
 class Stream(NamedTuple):
@@ -100,7 +92,9 @@ class Stream(NamedTuple):
             places = slice(first, first + CACHED_VALUES)
             if kind == WORD:
                 shift = self.word_shift[places].astype(np.uint64)
-                keys = scramble(self.history[places] >> shift << shift)
+                keys = self.history[places] >> shift
+                keys <<= shift
+                keys *= 0x9E3779B97F4A7C15
                 keys >>= 64 - _KEY_BITS
             else:
                 keys = self.history[places] >> 64 - 8 * ORDERS[kind]
@@ -109,26 +103,6 @@ class Stream(NamedTuple):
             np.bitwise_or(keys, self.symbols[places], out=pairs[places])
         return pairs.view(np.int64)
 
-    def different_pairs(self) -> np.ndarray:
-        """The different pairs of all contexts, sorted."""
-        found = [sorted_distinct(self.pairs(kind)) for kind in (LONGEST, WORD)]
-        for kind in reversed(range(LONGEST)):
-            found.insert(0, sorted_distinct(shortened(found[0], kind)))
-        return np.concatenate(found)
-
-    def predicted(self, predict: Callable) -> "Predictions":
-        """What all contexts predict, given the function that predicts the ``different_pairs``."""
-        kinds = [coded(self.pairs(kind)) for kind in (LONGEST, WORD)]
-        for kind in reversed(range(LONGEST)):
-            kinds.insert(0, coded(shortened(kinds[0][0], kind)))
-        pairs, codes = zip(*kinds)
-        found = np.split(predict(np.concatenate(pairs)), np.cumsum(list(map(len, pairs[:-1]))))
-        orders = np.zeros((len(found[0]), CONTEXTS), np.uint64)
-        for kind in range(len(ORDERS)):
-            orders[:, kind] = found[kind]
-            orders = orders.take(codes[kind], axis=0) if kind < LONGEST else orders
-        return Predictions(orders, codes[LONGEST], found[WORD], codes[WORD])
-
     def echoes(self) -> np.ndarray:
         """The eight predictions, packed, that each byte gets from its own text's last like place.
 
@@ -144,37 +118,11 @@ class Stream(NamedTuple):
         keys.sort()
         again = np.flatnonzero(keys[1:] ^ keys[:-1] < 1 << 32)
         earlier, later = (keys[again + step].astype(np.uint32) for step in (0, 1))
-        echoes = np.zeros(len(keys), np.uint64)
+        echoes = np.zeros(len(keys), np.int64)
         echoes[later] = _ECHO[self.symbols[earlier] ^ self.symbols[later]]
         return echoes
 
 
-class Predictions(NamedTuple):
-    """Packed predictions, and the code of the one that each place of a stream has.
-
-    The longest order's pair settles those of the shorter ones, so a row of ``orders`` has them all.
-    """
-
-    orders: np.ndarray
-    order_codes: np.ndarray
-    words: np.ndarray
-    word_codes: np.ndarray
-    echoes: np.ndarray | None = None
-
-    def within(self, stream: Stream, span: slice) -> "Predictions":
-        """Those for a ``part`` of the stream, with its ``echoes``."""
-        codes = {"order_codes": self.order_codes[span], "word_codes": self.word_codes[span]}
-        return self._replace(**codes, echoes=stream.echoes())
-
-    def at(self, places: np.ndarray) -> np.ndarray:
-        """The predictions by predictor and place."""
-        packed = np.empty((PREDICTORS, len(places)), np.uint64)
-        packed[:CONTEXTS] = self.orders.take(self.order_codes.take(places, mode="clip"), axis=0).T
-        packed[WORD] = self.words.take(self.word_codes.take(places, mode="clip"))
-        packed[CONTEXTS] = self.echoes.take(places, mode="clip")
-        return packed
-
-
 class Table(NamedTuple):
     """Sorted pairs of a context and a byte, and the eight predictions of each, packed."""
 
@@ -182,43 +130,28 @@ class Table(NamedTuple):
     predictions: np.ndarray
 
     @classmethod
-    def of(cls, parts: Iterable[np.ndarray], left_out: int = 0) -> "Table":
-        """From arrays of ``TALLY`` in which each context's are together, whole and in order.
+    def of(cls, tallies: np.ndarray, left_out: int = 0) -> "Table":
+        """From a sorted array of ``TALLY`` that has all the pairs of each of its contexts.
 
         Each pair is predicted as if ``left_out`` of its own occurrences had not been counted.
         """
-        pairs, predictions = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-        for tallies in filter(len, parts):
-            pairs.append(tallies["pair"].copy())
-            predictions.append(_log_odds(pairs[-1], tallies["count"], left_out))
-        pairs, predictions = np.concatenate(pairs), np.concatenate(predictions)
-        predictions = predictions[np.argsort(pairs)]
-        pairs.sort()
-        return cls(pairs, predictions)
-
-    def knows(self, pairs: np.ndarray) -> np.ndarray:
-        """Whether the table has the context of each of the sorted ``pairs``."""
-        if not len(self.pairs):
-            return np.zeros(len(pairs), bool)
-        starts = run_starts(pairs >> 8)
-        contexts = pairs[starts] >> 8
-        found = self.pairs.take(np.searchsorted(self.pairs, contexts << 8), mode="clip")
-        return (found >> 8 == contexts)[np.cumsum(starts) - 1]
+        pairs = tallies["pair"].copy()
+        return cls(pairs, _log_odds(pairs, tallies["count"], left_out))
 
-    def predict(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The predictions of any pairs, and whether the table has their context; if not, zero.
+    def predict(self, pairs: np.ndarray) -> np.ndarray:
+        """The predictions of any pairs; zero where the table lacks the context.
 
         A byte that never followed its context goes the way of the most similar one that did, and
         has even odds after the bit at which they part.
         """
         if not len(self.pairs):
-            return np.zeros(len(pairs), np.uint64), np.zeros(len(pairs), bool)
+            return np.zeros(len(pairs), np.int64)
         after = np.searchsorted(self.pairs, pairs)
         below, above = (pairs ^ self.pairs.take(at, mode="clip") for at in (after - 1, after))
         nearest = self.predictions.take(after - (below < above), mode="clip")
         difference = np.minimum(below, above)
         signs = _AGREEMENT.view(np.uint64).take(difference, mode="clip")
-        return (nearest.view(np.int8) * signs.view(np.int8)).view(np.uint64), difference < 256
+        return (nearest.view(np.int8) * signs.view(np.int8)).view(np.int64)
 
 
 def model_texts(texts: Texts) -> list[bytes]:
@@ -228,6 +161,11 @@ def model_texts(texts: Texts) -> list[bytes]:
     return [text + b" " + END if text else END for text in spaced]
 
 
+def kinds_of(pairs: np.ndarray) -> np.ndarray:
+    """The kind of each pair's context: its place in ``ORDERS``, or ``WORD``."""
+    return (pairs >> 8 + _KEY_BITS).astype(np.int8)
+
+
 def shortened(pairs: np.ndarray, kind: int) -> np.ndarray:
     """The pairs of one order from those of the next longer one, by dropping the oldest bytes."""
     keys = (pairs >> 8 & (1 << _KEY_BITS) - 1) >> 8 * (ORDERS[kind + 1] - ORDERS[kind])
@@ -235,10 +173,21 @@ def shortened(pairs: np.ndarray, kind: int) -> np.ndarray:
 
 
 def _log_odds(pairs: np.ndarray, counts: np.ndarray, left_out: int) -> np.ndarray:
-    odds, taken = np.empty((len(pairs), 8), np.int8), counts
+    """The only byte of its context has the same odds for all bits; the others go bit by bit."""
+
+    def rounded(taken: np.ndarray, against: np.ndarray | int) -> np.ndarray:
+        ratio = (taken - left_out + _PRIOR) / (against + _PRIOR)
+        return np.rint(np.log(ratio) / UNIT).clip(-127, 127).astype(np.int8)
+
+    odds = np.repeat(rounded(counts, 0), 8).reshape(-1, 8)
+    opens = run_starts(pairs >> 8)
+    rivalled = np.flatnonzero(~(opens & np.roll(opens, -1)))
+    pairs, taken = pairs[rivalled], counts[rivalled]
+    totals, own = offsets_of(taken), np.empty((len(pairs), 8), np.int8)
     for bit in reversed(range(8)):
-        first = np.flatnonzero(run_starts(pairs >> 8 - bit))
-        both = np.repeat(np.add.reduceat(counts, first), np.diff(first, append=len(pairs)))
-        ratio = (taken - left_out + _PRIOR) / (both - taken + _PRIOR)
-        odds[:, bit], taken = np.rint(np.log(ratio) / UNIT).clip(-127, 127), both
-    return odds.view(np.uint64)[:, 0]
+        bounds = np.append(np.flatnonzero(run_starts(pairs >> 8 - bit)), len(pairs))
+        both = np.repeat(np.diff(totals[bounds]), np.diff(bounds))
+        own[:, bit], taken = rounded(taken, both - taken), both
+    predictions = odds.view(np.int64)[:, 0]
+    predictions[rivalled] = own.view(np.int64)[:, 0]
+    return predictions

@@ -1,8 +1,8 @@
 """What follows each context in a corpus, as a table that grows with the corpus.
 
-The commonest contexts are broadcast. The others lie in buckets, whose number follows the size of
-the corpus. A block of texts asks each bucket once for the predictions that it lacks, so no context
-is left out or shares its counts with another, and none is hot.
+The counts lie in buckets, whose number follows the size of the corpus. The commonest pairs'
+predictions are broadcast, and a block of texts asks each bucket once for those that it lacks. So no
+context is left out or shares its counts with another, and none is hot.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,7 +13,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +27,16 @@ from forecourt.llm.bit_predictors import (
     model_texts,
     shortened,
 )
+from forecourt.llm.exchange import (
+    bucket_order,
+    dealt,
+    each_row,
+    frequent_level,
+    levels_of,
+    packed,
+    unpacked,
+)
+from forecourt.llm.frequent_pairs import ENTRY, FrequentPairs
 from forecourt.llm.runtime import Workspace, shuffle_partitions
 from forecourt.llm.text_parts import Part, parts_of
 
@@ -35,26 +44,26 @@ BLOCK_BYTES = 2 << 20
 # There is a bucket for every so much training text, which has at most four pairs per byte.
 BUCKET_BYTES = 8 << 20
 _PAIRS_HELD = 2_000_000
-# Contexts are ranked by the logarithm of their total, in so many levels per doubling.
-_LEVELS_PER_OCTAVE = 8
+_MERGED_AT_ONCE = 1 << 13
 _EXCHANGED = "block long, part int, bucket long, data binary"
 
 
 class ContextCounts(NamedTuple):
     """``rows`` has the sorted tallies of each of the ``buckets`` as ``data``.
 
-    Contexts from ``frequent_level`` up are broadcast.
+    Pairs from ``frequent_level`` up are broadcast.
     """
 
     rows: DataFrame
     buckets: int
     frequent_level: int
 
-    def frequent(self) -> Table:
-        """The predictions of the contexts that are broadcast."""
+    def frequent(self) -> FrequentPairs:
+        """The predictions of the pairs that are broadcast."""
         pick = partial(_frequent, level=self.frequent_level)
         found = self.rows.select("data").mapInArrow(pick, "data binary").toArrow()
-        return Table.of(_unpacked(data.as_py(), TALLY) for data in found["data"])
+        entries = (unpacked(data.as_py(), ENTRY) for data in found["data"])
+        return FrequentPairs.of(np.concatenate([np.empty(0, ENTRY), *entries]))
 
     def with_rare(self, parts: DataFrame, frequent: Broadcast, left_out: int = 0) -> DataFrame:
         """Stored ``part_rows`` and the predictions that ``frequent`` lacks, for ``rare_of_parts``.
@@ -64,10 +73,10 @@ class ContextCounts(NamedTuple):
         tasks = max(shuffle_partitions(parts.sparkSession), self.buckets // 2)
         asked = parts.mapInArrow(partial(_ask, frequent=frequent, buckets=self.buckets), _EXCHANGED)
         met = asked.unionByName(self.rows.select("bucket", "data"), allowMissingColumns=True)
-        met = _dealt(met, tasks, "bucket", "block")
+        met = dealt(met, tasks, "bucket", "block")
         answers = met.mapInArrow(partial(_answer, left_out=left_out), _EXCHANGED)
         both = parts.unionByName(answers, allowMissingColumns=True)
-        return _dealt(both, tasks, "block", "part", "bucket")
+        return dealt(both, tasks, "block", "part", "bucket")
 
 
 def count_contexts(texts: DataFrame, frequent_pairs: int, results: Workspace) -> ContextCounts:
@@ -76,65 +85,30 @@ def count_contexts(texts: DataFrame, frequent_pairs: int, results: Workspace) ->
     size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     buckets = max(shuffle_partitions(spark), size // BUCKET_BYTES)
     parts = texts.mapInArrow(partial(_count, buckets=buckets), "bucket long, data binary")
-    together = _dealt(parts, max(shuffle_partitions(spark), buckets // 2), "bucket")
+    together = dealt(parts, max(shuffle_partitions(spark), buckets // 2), "bucket")
     rows = together.mapInArrow(_add_up, "bucket long, data binary, levels array<long>")
     rows = results.table(rows)
-    levels = rows.select(F.posexplode("levels")).groupBy("pos").sum("col").collect()
-    for level, pairs in sorted(levels, reverse=True):
-        frequent_pairs -= pairs
-        if frequent_pairs < 0:
-            return ContextCounts(rows, buckets, level + 1)
-    return ContextCounts(rows, buckets, 0)
+    return ContextCounts(rows, buckets, frequent_level(rows, frequent_pairs))
 
 
 def rare_of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Part, np.ndarray]]:
     """Each part in a partition of ``with_rare``, in order, with the answers to what it asked."""
-    for _, (own, *answers) in groupby(_rows(batches), itemgetter("block", "part")):
-        found = (_unpacked(answer["data"], np.uint64) for answer in answers)
-        yield Part.from_row(own), np.concatenate([np.empty(0, np.uint64), *found])
-
-
-def predictions_of(
-    pairs: np.ndarray, frequent: Table, rare: np.ndarray, buckets: int
-) -> np.ndarray:
-    """The predictions of a part's sorted different ``pairs``, given its ``rare`` answers."""
-    predictions, known = frequent.predict(pairs)
-    asked = np.flatnonzero(~known)
-    predictions[asked[_bucket_order(pairs[asked], buckets)[0]]] = rare
-    return predictions
-
-
-def _dealt(rows: DataFrame, tasks: int, key: str, *order: str) -> DataFrame:
-    return rows.repartition(tasks, key).sortWithinPartitions(key, *map(F.asc_nulls_first, order))
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for first in range(0, len(batch), 32):
-            yield from batch.slice(first, 32).to_pylist()
-
-
-def _packed(values: np.ndarray) -> bytes:
-    """Sorted numbers compress far better with all their first bytes together, and so on."""
-    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.ravel(), 1)
-
-
-def _unpacked(data: bytes, kind: np.dtype | type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8)
-    return planes.reshape(np.dtype(kind).itemsize, -1).T.ravel().view(kind)
+    for _, (own, *answers) in groupby(each_row(batches), itemgetter("block", "part")):
+        found = (unpacked(answer["data"], np.int64) for answer in answers)
+        yield Part.from_row(own), np.concatenate([np.empty(0, np.int64), *found])
 
 
-def _bucket_order(pairs: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that brings each bucket's pairs together, and how many each bucket has."""
-    bucket = (scramble(pairs >> 8) % buckets).astype(np.min_scalar_type(buckets))
-    return np.argsort(bucket, kind="stable"), np.bincount(bucket)
+def in_asked_order(pairs: np.ndarray, rare: np.ndarray, buckets: int) -> np.ndarray:
+    """A part's ``rare`` answers, which come by bucket, in the order of the ``pairs`` it lacks."""
+    predictions = np.empty(len(pairs), np.int64)
+    predictions[bucket_order(scramble(pairs >> 8), buckets)[0]] = rare
+    return predictions
 
 
 def _by_bucket(values: np.ndarray, pairs: np.ndarray, buckets: int) -> dict[str, pa.Array]:
-    order, sizes = _bucket_order(pairs, buckets)
-    values, used, bounds = values.take(order), np.flatnonzero(sizes), offsets_of(sizes)
-    data = [_packed(values[bounds[bucket] : bounds[bucket + 1]]) for bucket in used]
-    return {"bucket": pa.array(used), "data": pa.array(data, pa.binary())}
+    order, spans = bucket_order(scramble(pairs >> 8), buckets)
+    data = [packed(values.take(order[span])) for span in spans.values()]
+    return {"bucket": pa.array(list(spans), pa.int64()), "data": pa.array(data, pa.binary())}
 
 
 def _tallied(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -148,7 +122,23 @@ def _tallied(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _merged(parts: list[np.ndarray]) -> np.ndarray:
-    return _tallied(*(np.concatenate([part[name] for part in parts]) for name in TALLY.names))
+    """Add up sorted tallies, a narrow range of pairs at a time, so that few copies are alive."""
+    bounds = max(parts, key=len)["pair"][_MERGED_AT_ONCE::_MERGED_AT_ONCE]
+    pieces = zip(*(np.split(part, np.searchsorted(part["pair"], bounds)) for part in parts))
+    columns = ([np.concatenate([p[name] for p in own]) for name in TALLY.names] for own in pieces)
+    return np.concatenate([_tallied(*both).view(np.int64) for both in columns]).view(TALLY)
+
+
+def _tallies_of(part: Part) -> dict[int, np.ndarray]:
+    stream, found = Stream.of(part.texts, part.lead), {}
+    inside = stream.inside()
+    for kind in (LONGEST, WORD):
+        pairs = stream.pairs(kind)[inside]
+        pairs.sort()
+        first = np.flatnonzero(run_starts(pairs))
+        tallies = found[kind] = np.empty(len(first), TALLY)
+        tallies["pair"], tallies["count"] = pairs[first], np.diff(first, append=len(pairs))
+    return found
 
 
 def _count(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -163,53 +153,51 @@ def _count(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
 
     held: dict[int, list[np.ndarray]] = {}
     for part in parts_of(batches, model_texts, BLOCK_BYTES):
-        stream = Stream.of(part.texts, part.lead)
-        inside = stream.inside()
-        for kind in (LONGEST, WORD):
-            pairs = stream.pairs(kind)[inside]
-            pairs.sort()
-            first = np.flatnonzero(run_starts(pairs))
-            held.setdefault(kind, []).append(tallies := np.empty(len(first), TALLY))
-            tallies["pair"], tallies["count"] = pairs[first], np.diff(first, append=len(pairs))
+        for kind, tallies in _tallies_of(part).items():
+            held.setdefault(kind, []).append(tallies)
             if sum(map(len, held[kind])) > _PAIRS_HELD:
                 yield from sent(kind)
     for kind in list(held):
         yield from sent(kind)
 
 
-def _levels(tallies: np.ndarray) -> np.ndarray:
-    """The level of each tally's context."""
-    bounds = np.append(np.flatnonzero(run_starts(tallies["pair"] >> 8)), len(tallies))
-    totals = np.diff(offsets_of(tallies["count"])[bounds])
-    return np.repeat((_LEVELS_PER_OCTAVE * np.log2(totals)).astype(np.int16), np.diff(bounds))
-
-
 def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for bucket, rows in groupby(_rows(batches), itemgetter("bucket")):
+    for bucket, rows in groupby(each_row(batches), itemgetter("bucket")):
         parts, waiting = [], 0
         for row in rows:
-            parts.append(_unpacked(row["data"], TALLY))
+            parts.append(unpacked(row["data"], TALLY))
             if (waiting := waiting + len(parts[-1])) > _PAIRS_HELD // 2:
                 parts, waiting = [_merged(parts)], 0
         tallies = _merged(parts)
-        levels = np.bincount(_levels(tallies))
-        yield pa.record_batch({"bucket": [bucket], "data": [_packed(tallies)], "levels": [levels]})
+        levels = np.bincount(levels_of(tallies["count"]))
+        yield pa.record_batch({"bucket": [bucket], "data": [packed(tallies)], "levels": [levels]})
+
+
+def _predict(pairs: np.ndarray, tallies: np.ndarray, left_out: int = 0) -> np.ndarray:
+    """The predictions of sorted ``pairs``, from those of a bucket's ``tallies`` that matter."""
+    contexts = pairs[run_starts(pairs >> 8)] >> 8
+    first, end = np.searchsorted(tallies["pair"] >> 8, [contexts, contexts + 1])
+    return Table.of(tallies.take(ranges(first, end - first)), left_out).predict(pairs)
 
 
 def _frequent(batches: Iterable[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
-    for row in _rows(batches):
-        tallies = _unpacked(row["data"], TALLY)
-        yield pa.record_batch({"data": [_packed(tallies[_levels(tallies) >= level])]})
+    for row in each_row(batches):
+        tallies = unpacked(row["data"], TALLY)
+        levels = levels_of(tallies["count"])
+        pairs = tallies["pair"][levels >= level]
+        entries = np.empty(len(pairs), ENTRY)
+        entries["pair"], entries["prediction"] = pairs, _predict(pairs, tallies)
+        entries["level"] = levels[levels >= level]
+        yield pa.record_batch({"data": [packed(entries)]})
 
 
 def _ask(
     batches: Iterator[pa.RecordBatch], frequent: Broadcast, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each part's different pairs whose context is not broadcast, by bucket."""
-    for row in _rows(batches):
+    """Each part's different pairs that are not broadcast, by bucket."""
+    for row in each_row(batches):
         part = Part.from_row(row)
-        pairs = Stream.of(part.texts, part.lead).different_pairs()
-        pairs = pairs[~frequent.value.knows(pairs)]
+        pairs = FrequentPairs(*frequent.value).lacking(Stream.of(part.texts, part.lead))
         asked = _by_bucket(pairs, pairs, buckets)
         count = len(asked["bucket"])
         own = {"block": np.full(count, row["block"]), "part": np.full(count, row["part"], np.int32)}
@@ -218,13 +206,13 @@ def _ask(
 
 def _answer(batches: Iterator[pa.RecordBatch], left_out: int) -> Iterator[pa.RecordBatch]:
     """The predictions of the pairs asked for, in their order. A bucket's tallies come first."""
-    for _, rows in groupby(_rows(batches), itemgetter("bucket")):
+    for _, rows in groupby(each_row(batches), itemgetter("bucket")):
         tallies, asked, waiting = np.empty(0, TALLY), [], 0
         for row in rows:
             if row["block"] is None:
-                tallies = _unpacked(row["data"], TALLY)
+                tallies = unpacked(row["data"], TALLY)
                 continue
-            asked.append(row | {"data": _unpacked(row["data"], np.int64)})
+            asked.append(row | {"data": unpacked(row["data"], np.int64)})
             if (waiting := waiting + len(asked[-1]["data"])) > _PAIRS_HELD // 2:
                 yield _answered(asked, tallies, left_out)
                 asked, waiting = [], 0
@@ -234,10 +222,8 @@ def _answer(batches: Iterator[pa.RecordBatch], left_out: int) -> Iterator[pa.Rec
 
 def _answered(asked: list[dict], tallies: np.ndarray, left_out: int) -> pa.RecordBatch:
     pairs, codes = coded(np.concatenate([row["data"] for row in asked]))
-    contexts = pairs[run_starts(pairs >> 8)] >> 8
-    first, end = np.searchsorted(tallies["pair"], [contexts << 8, contexts + 1 << 8])
-    found, _ = Table.of([tallies.take(ranges(first, end - first))], left_out).predict(pairs)
+    found = _predict(pairs, tallies, left_out)
     answers = np.split(found[codes], np.cumsum([len(row["data"]) for row in asked[:-1]]))
     kinds = {"block": pa.int64(), "part": pa.int32(), "bucket": pa.int64()}
     columns = {name: pa.array([row[name] for row in asked], kind) for name, kind in kinds.items()}
-    return pa.record_batch(columns | {"data": list(map(_packed, answers))})
+    return pa.record_batch(columns | {"data": list(map(packed, answers))})

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from forecourt.llm import context_counts, context_mixing, text_parts
+from forecourt.llm import context_counts, context_mixing, text_parts, unigram
 from forecourt.llm.context_mixing import BYTES_PER_UPDATE, fit_context_mixer
 from forecourt.llm.queries import language_model_scores
 from forecourt.llm.queries_sql import UNIGRAM_SCORES_SQL
@@ -71,6 +71,7 @@ def test_scores_equal_reading_bit_by_bit_across_parts_blocks_and_waves(spark, mo
     monkeypatch.setattr(text_parts, "PART_BYTES", 2 * BYTES_PER_UPDATE)
     monkeypatch.setattr(context_mixing, "BLOCK_BYTES", 100)
     monkeypatch.setattr(context_counts, "_PAIRS_HELD", 500)
+    monkeypatch.setattr(context_counts, "_MERGED_AT_ONCE", 50)
     monkeypatch.setattr(context_counts, "BUCKET_BYTES", 1000)
     training, counts = TRAINING[:20] + odd_rows()[:7], defaultdict(int)
     for _, text in with_ids(training):
@@ -112,6 +113,15 @@ def test_unigram_scores_of_odd_rows_with_a_short_list_of_frequent_words(spark, t
     assert_same_rows(found, expected)
 
 
+def test_unigram_scores_do_not_depend_on_blocks_buckets_or_the_broadcast(spark, monkeypatch):
+    tables = documents(spark, TRAINING[:30] + odd_rows()[:13]), documents(spark, TRAINING)
+    expected = records(unigram_scores(*tables))
+    monkeypatch.setattr(unigram, "_BLOCK_BYTES", 2000)
+    monkeypatch.setattr(unigram, "_WORDS_HELD", 100)
+    monkeypatch.setattr(unigram, "BUCKET_BYTES", 8000)
+    assert_same_rows(unigram_scores(*tables, frequent=0), expected)
+
+
 @pytest.mark.parametrize("length", [0, 5, 2 * BYTES_PER_UPDATE, 2 * BYTES_PER_UPDATE + 9])
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, length):
     text = (prose(1, 20) * 20).encode()[:length]
