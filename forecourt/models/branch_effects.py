@@ -5,6 +5,7 @@ branch, and that small system is solved by conjugate gradients.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,12 @@ from pyspark.sql import functions as F
 from forecourt.operators.view import PEER_KEY, with_peer_key
 from forecourt.sources.scratch import Scratch
 
-# The equations are solved in one process. Data beyond these bounds is refused, never cut.
+LinearMap = Callable[[np.ndarray], np.ndarray]
+
+# One process holds a few numbers per branch. Data beyond this bound is refused, never cut.
 MAX_BRANCHES = 1_000_000
-MAX_BRANCH_PAIRS = 25_000_000
+# It holds at most so many pairs of branches. With more, each step of the solver is a Spark job.
+MAX_BRANCH_PAIRS = 1_000_000
 
 _CELLS_PER_BLOCK = 2048
 _TOLERANCE = 1e-12
@@ -35,7 +39,7 @@ def branch_price_effects(cars: DataFrame) -> DataFrame:
         branches = totals.orderBy("area").limit(MAX_BRANCHES + 1).toArrow()
         if branches.num_rows > MAX_BRANCHES:
             raise ValueError(f"Over {MAX_BRANCHES:,} distinct areas cannot be a dealer's branches")
-        absorbed = _absorption(cells, branches["area"])
+        absorbed = _absorption(cells, branches["area"], scratch)
         effects = _solve(absorbed, branches["cars"].to_numpy(), branches["excess"].to_numpy())
     factors = pa.array(np.exp(effects))
     return spark.createDataFrame(branches.drop("excess").append_column("price_factor", factors))
@@ -57,13 +61,48 @@ def _cells(cars: DataFrame) -> DataFrame:
     )
 
 
-def _absorption(cells: DataFrame, areas: pa.ChunkedArray) -> Callable[[np.ndarray], np.ndarray]:
+def _absorption(cells: DataFrame, areas: pa.ChunkedArray, scratch: Scratch) -> LinearMap:
     """From the branches' effects to how much of them each branch's peer groups would take over.
 
     That is a sparse matrix with an entry for any two branches that share a model and year. It is
-    summed in one pass, from a product for each block of peer groups and the branches in it.
+    written out only if it is sure to be small.
     """
     size = len(areas)
+    numbers = cells.sparkSession.createDataFrame(pa.table({"area": areas, "n": np.arange(size)}))
+    spreads = (
+        cells.join(numbers, "area")
+        .groupBy(*PEER_KEY)
+        .agg(F.collect_list(F.struct("n", "cars")).alias("spread"))
+        .select("spread")
+    )
+    if size**2 > MAX_BRANCH_PAIRS:
+        spreads = scratch.table(spreads)
+        if spreads.agg(F.sum(F.pow(F.size("spread"), 2))).first()[0] > MAX_BRANCH_PAIRS:
+            return partial(_absorbed_in_a_pass, spreads)
+    return _absorption_matrix(spreads, size)
+
+
+def _absorbed_in_a_pass(spreads: DataFrame, effects: np.ndarray) -> np.ndarray:
+    """Each branch's cars times the mean effect in their peer groups, without pairing branches."""
+    shared, size = spreads.sparkSession.sparkContext.broadcast(effects), len(effects)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size)
+        for batch in batches:
+            branch, cars = (np.asarray(part) for part in batch["spread"].flatten().flatten())
+            group = np.repeat(np.arange(len(batch)), batch["spread"].value_lengths())
+            means = np.bincount(group, cars * shared.value[branch]) / np.bincount(group, cars)
+            np.add.at(sums, branch, cars * means[group])
+        yield pa.record_batch({"n": np.flatnonzero(sums), "amount": sums[sums != 0]})
+
+    sums = spreads.mapInArrow(add_up, "n bigint, amount double").groupBy("n").sum("amount")
+    branch, amount = (column.to_numpy() for column in sums.toArrow().columns)
+    shared.destroy()
+    return np.bincount(branch, amount, size)
+
+
+def _absorption_matrix(groups: DataFrame, size: int) -> LinearMap:
+    """The matrix, summed from a product for each block of peer groups and the branches in it."""
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,27 +117,13 @@ def _absorption(cells: DataFrame, areas: pa.ChunkedArray) -> Callable[[np.ndarra
                 a, b = np.nonzero(product)
                 yield pa.record_batch({"a": present[a], "b": present[b], "weight": product[a, b]})
 
-    numbers = cells.sparkSession.createDataFrame(pa.table({"area": areas, "n": np.arange(size)}))
-    entries = (
-        cells.join(numbers, "area")
-        .groupBy(*PEER_KEY)
-        .agg(F.collect_list(F.struct("n", "cars")).alias("spread"))
-        .select("spread")
-        .mapInArrow(multiply, "a bigint, b bigint, weight double")
-        .groupBy("a", "b")
-        .sum("weight")
-        .limit(MAX_BRANCH_PAIRS + 1)
-        .toArrow()
-    )
-    if entries.num_rows > MAX_BRANCH_PAIRS:
-        raise ValueError(f"Over {MAX_BRANCH_PAIRS:,} pairs of branches share a model and year")
+    products = groups.mapInArrow(multiply, "a bigint, b bigint, weight double")
+    entries = products.groupBy("a", "b").sum("weight").toArrow()
     a, b, weight = (column.to_numpy() for column in entries.columns)
     return lambda effects: np.bincount(a, weight * effects[b], size)
 
 
-def _solve(
-    absorbed: Callable[[np.ndarray], np.ndarray], cars: np.ndarray, excess: np.ndarray
-) -> np.ndarray:
+def _solve(absorbed: LinearMap, cars: np.ndarray, excess: np.ndarray) -> np.ndarray:
     """Solve ``cars * x - absorbed(x) = excess``.
 
     Started at zero and scaled by ``cars``, conjugate gradients end at the solution with the least

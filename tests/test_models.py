@@ -60,6 +60,12 @@ def test_branch_effects_are_the_least_squares_fit(spark, request, folder):
     )
 
 
+def test_too_many_pairs_of_branches_give_the_same_fit(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("forecourt.models.branch_effects.MAX_BRANCH_PAIRS", 10)
+    found = modelling.branch_price_effects(spark, sample_dir)
+    assert_same_rows(found, least_squares_factors(sample_dir))
+
+
 def test_branches_that_share_no_model_are_centred_apart(spark, tmp_path):
     stock = [("a", "x", 100), ("b", "x", 400), ("c", "y", 90), ("d", "y", 10), ("", "z", 7)]
     cars = [car(id, area=a, name=n, price=p) for id, (a, n, p) in enumerate(stock)]
