@@ -176,8 +176,11 @@ def _log_odds(pairs: np.ndarray, counts: np.ndarray, left_out: int) -> np.ndarra
     """The only byte of its context has the same odds for all bits; the others go bit by bit."""
 
     def rounded(taken: np.ndarray, against: np.ndarray | int) -> np.ndarray:
-        ratio = (taken - left_out + _PRIOR) / (against + _PRIOR)
-        return np.rint(np.log(ratio) / UNIT).clip(-127, 127).astype(np.int8)
+        odds = taken + (_PRIOR - left_out)
+        odds /= against + _PRIOR
+        np.log(odds, out=odds)
+        odds *= 1 / UNIT
+        return np.rint(odds, out=odds).clip(-127, 127, out=odds).astype(np.int8)
 
     odds = np.repeat(rounded(counts, 0), 8).reshape(-1, 8)
     opens = run_starts(pairs >> 8)

@@ -61,9 +61,9 @@ class ContextCounts(NamedTuple):
     def frequent(self) -> FrequentPairs:
         """The predictions of the pairs that are broadcast."""
         pick = partial(_frequent, level=self.frequent_level)
-        found = self.rows.select("data").mapInArrow(pick, "data binary").toArrow()
+        found = self.rows.select("data").mapInArrow(pick, "data binary, size long").toArrow()
         entries = (unpacked(data.as_py(), ENTRY) for data in found["data"])
-        return FrequentPairs.of(np.concatenate([np.empty(0, ENTRY), *entries]))
+        return FrequentPairs.of(entries, sum(found["size"].to_pylist()))
 
     def with_rare(self, parts: DataFrame, frequent: Broadcast, left_out: int = 0) -> DataFrame:
         """Stored ``part_rows`` and the predictions that ``frequent`` lacks, for ``rare_of_parts``.
@@ -188,16 +188,17 @@ def _frequent(batches: Iterable[pa.RecordBatch], level: int) -> Iterator[pa.Reco
         entries = np.empty(len(pairs), ENTRY)
         entries["pair"], entries["prediction"] = pairs, _predict(pairs, tallies)
         entries["level"] = levels[levels >= level]
-        yield pa.record_batch({"data": [packed(entries)]})
+        yield pa.record_batch({"data": [packed(entries)], "size": [len(entries)]})
 
 
 def _ask(
     batches: Iterator[pa.RecordBatch], frequent: Broadcast, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     """Each part's different pairs that are not broadcast, by bucket."""
+    common = FrequentPairs(*frequent.value)
     for row in each_row(batches):
         part = Part.from_row(row)
-        pairs = FrequentPairs(*frequent.value).lacking(Stream.of(part.texts, part.lead))
+        pairs = common.lacking(Stream.of(part.texts, part.lead))
         asked = _by_bucket(pairs, pairs, buckets)
         count = len(asked["bucket"])
         own = {"block": np.full(count, row["block"]), "part": np.full(count, row["part"], np.int32)}

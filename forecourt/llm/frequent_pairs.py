@@ -5,14 +5,14 @@ pairs clash, the commoner keeps the slot. The other is asked for like any rare p
 changes no prediction.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from forecourt.llm.arrays import coded, sorted_distinct
+from forecourt.llm.arrays import CACHED_VALUES, coded, run_starts, sorted_distinct
 from forecourt.llm.bit_predictors import LONGEST, WORD, Stream, kinds_of, shortened
 
 ENTRY = np.dtype([("pair", "<i8"), ("prediction", "<i8"), ("level", "<i2")])
@@ -31,24 +31,21 @@ class FrequentPairs(NamedTuple):
     others: np.ndarray
 
     @classmethod
-    def of(cls, entries: np.ndarray) -> "FrequentPairs":
-        """From an array of ``ENTRY`` that has the shortened pairs of each of its pairs too.
+    def of(cls, parts: Iterable[np.ndarray], size: int) -> "FrequentPairs":
+        """From arrays of ``size`` ``ENTRY`` in all, among them the shortened pairs of every pair.
 
-        Together the tables have as many rows as there are entries, rounded up to a power of two.
+        Together the tables have ``size`` rows, rounded up to a power of two.
         """
-        kinds, slots = kinds_of(entries["pair"]), 1 << (max(len(entries), 4) - 1).bit_length() - 1
-        longest, others = np.full((slots, 2 + LONGEST), _VACANT), np.full((slots, 2), _VACANT)
-        filled, kept = _placed(entries[kinds != LONGEST], slots)
-        others[filled, 0], others[filled, 1] = kept["pair"], kept["prediction"]
-
-        filled, kept = _placed(entries[kinds == LONGEST], slots)
-        pairs = longest[filled, 0] = kept["pair"]
-        longest[filled, 1 + LONGEST] = kept["prediction"]
-        for kind in reversed(range(LONGEST)):
-            pairs, own = shortened(pairs, kind), entries[kinds == kind]
-            own = own[np.argsort(own["pair"])]
-            longest[filled, 1 + kind] = own["prediction"][np.searchsorted(own["pair"], pairs)]
-        return cls(longest, others)
+        slots, short = 1 << (max(size, 4) - 1).bit_length() - 1, [np.empty(0, ENTRY)]
+        tables = cls(np.full((slots, 2 + LONGEST), _VACANT), np.full((slots, 2), _VACANT))
+        levels = np.full((len(tables), slots), _VACANT, np.int16)
+        for entries in parts:
+            kinds = kinds_of(entries["pair"])
+            short.append(entries[kinds < LONGEST])
+            _place(entries[kinds == LONGEST], tables.longest, levels[0])
+            _place(entries[kinds != LONGEST], tables.others, levels[1])
+        _add_shorter_orders(tables.longest, np.concatenate(short))
+        return tables
 
     def broadcast(self, spark: SparkSession) -> Broadcast:
         """The two tables as a plain tuple, which a task can load without a second copy."""
@@ -98,13 +95,26 @@ def _slots(pairs: np.ndarray, slots: int) -> np.ndarray:
     return hashes.view(np.int64)
 
 
-def _placed(entries: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slots that the entries fill, and the commonest entry of each."""
-    ranks = entries["level"].astype(np.int64) << 32 | np.arange(len(entries))
-    winners = np.full(slots, _VACANT)
-    np.maximum.at(winners, _slots(entries["pair"], slots), ranks)
-    filled = np.flatnonzero(winners != _VACANT)
-    return filled, entries[winners[filled] & 0xFFFFFFFF]
+def _place(entries: np.ndarray, table: np.ndarray, levels: np.ndarray) -> None:
+    """Give each slot to its commonest entry, unless one of that level or higher has it already."""
+    slots = _slots(entries["pair"], len(table))
+    order = np.argsort((slots << 16) - entries["level"])
+    best = order[run_starts(slots[order])]
+    best = best[entries["level"][best] > levels[slots[best]]]
+    won, kept = slots[best], entries[best]
+    table[won, 0], table[won, -1], levels[won] = kept["pair"], kept["prediction"], kept["level"]
+
+
+def _add_shorter_orders(longest: np.ndarray, entries: np.ndarray) -> None:
+    order = np.argsort(entries["pair"])
+    known, predictions = entries["pair"][order], entries["prediction"][order]
+    for rows in np.split(longest, range(CACHED_VALUES, len(longest), CACHED_VALUES)):
+        filled = np.flatnonzero(rows[:, 0] != _VACANT)
+        filled = filled[np.argsort(rows[filled, 0])]
+        pairs = rows[filled, 0]
+        for kind in reversed(range(LONGEST)):
+            pairs = shortened(pairs, kind)
+            rows[filled, 1 + kind] = predictions[np.searchsorted(known, pairs)]
 
 
 def _look_up(

@@ -58,7 +58,7 @@ def unigram_scores(docs: DataFrame, training: DataFrame, frequent: int = 400_000
         pick = partial(_frequent, level=frequent_level(counts, frequent))
         head = counts.select("data").mapInArrow(pick, "word binary, count long").toArrow()
 
-        look_up = partial(_look_up, head=share(spark, head), buckets=buckets)
+        look_up = partial(_look_up, head=share(spark, head.combine_chunks()), buckets=buckets)
         blocks = scratch.table(id_and_text(docs).mapInArrow(look_up, _EXCHANGED))
         has_texts = F.col("bucket") == _TEXTS
         met = blocks.where(~has_texts).unionByName(counts.select("bucket", "data"), True)
@@ -135,12 +135,6 @@ def _frequent(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.Reco
         yield from table.filter(short & common).to_batches()
 
 
-def _counts_of(words: pa.Array, counts: pa.Table) -> np.ndarray:
-    """The count of each word; zero for one that ``counts`` lacks."""
-    found = index_in(words, counts["word"].combine_chunks().cast(pa.binary()))
-    return np.append(counts["count"].to_numpy(), 0)[found]
-
-
 def _look_up(
     batches: Iterator[pa.RecordBatch], head: Broadcast, buckets: int
 ) -> Iterator[pa.RecordBatch]:
@@ -153,7 +147,9 @@ def _look_up(
         words = texts.lowered().words()
         vocabulary, codes = words.vocabulary()
         vocabulary = vocabulary.cast(pa.binary())
-        counts = _counts_of(vocabulary, head.value)
+        counts = np.zeros(len(vocabulary) + 1, np.int64)
+        counts[index_in(head.value["word"], vocabulary)] = head.value["count"].to_numpy()
+        counts = counts[:-1]
         lacking = np.flatnonzero(counts == 0).astype(np.int32)
         asked = _by_bucket(pa.table({"word": vocabulary.take(lacking), "code": lacking}), buckets)
         yield pa.record_batch({"block": np.full(len(asked["bucket"]), block), **asked})
@@ -188,7 +184,8 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _answered(asked: list[dict], counts: pa.Table) -> pa.RecordBatch:
     tables = [row["data"] for row in asked]
-    found = _counts_of(pa.concat_tables(tables)["word"].combine_chunks(), counts)
+    places = index_in(pa.concat_tables(tables)["word"], counts["word"].combine_chunks())
+    found = np.append(counts["count"].to_numpy(), 0)[places]
     answers = np.split(found, np.cumsum(list(map(len, tables[:-1]))))
     replies = (pa.table({"code": t["code"], "count": answer}) for t, answer in zip(tables, answers))
     rows = [row | {"data": packed_table(reply)} for row, reply in zip(asked, replies)]
@@ -208,3 +205,5 @@ def _complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = totals["n_words"] - segment_sums(counts[codes] == 0, offsets)
         weight = texts["weight"].to_numpy() + segment_sums(np.log10(counts[codes] + 1), offsets)
         yield pa.record_batch(totals | {"known": known, "weight": weight})
+    # Workers are reused, and Arrow would keep the memory of its hash tables from later tasks.
+    pa.default_memory_pool().release_unused()
