@@ -82,9 +82,13 @@ class Stream(NamedTuple):
     def inside(self) -> np.ndarray:
         """Which places belong to a text."""
         inside = np.ones(len(self.symbols), bool)
-        inside[self.starts[:, None] - 1 - np.arange(len(_LEAD_IN))] = False
+        inside[self.lead_ins()] = False
         return inside
 
+    def lead_ins(self) -> np.ndarray:
+        """The places that belong to no text."""
+        return (self.starts[:, None] - 1 - np.arange(len(_LEAD_IN))).ravel()
+
     def pairs(self, kind: int) -> np.ndarray:
         """At every place: a context's kind, its bytes or a word's hash, and the byte after it."""
         pairs = np.empty(len(self.symbols), np.uint64)

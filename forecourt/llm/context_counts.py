@@ -131,10 +131,13 @@ def _merged(parts: list[np.ndarray]) -> np.ndarray:
 
 def _tallies_of(part: Part) -> dict[int, np.ndarray]:
     stream, found = Stream.of(part.texts, part.lead), {}
-    inside = stream.inside()
+    lead_ins = stream.lead_ins()
     for kind in (LONGEST, WORD):
-        pairs = stream.pairs(kind)[inside]
+        pairs = stream.pairs(kind)
+        # No pair is negative, so sorting moves the places between the texts to the front.
+        pairs[lead_ins] = -1
         pairs.sort()
+        pairs = pairs[len(lead_ins) :]
         first = np.flatnonzero(run_starts(pairs))
         tallies = found[kind] = np.empty(len(first), TALLY)
         tallies["pair"], tallies["count"] = pairs[first], np.diff(first, append=len(pairs))
@@ -195,7 +198,7 @@ def _ask(
     batches: Iterator[pa.RecordBatch], frequent: Broadcast, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     """Each part's different pairs that are not broadcast, by bucket."""
-    common = FrequentPairs(*frequent.value)
+    common = FrequentPairs(*frequent.value).without_predictions()
     for row in each_row(batches):
         part = Part.from_row(row)
         pairs = common.lacking(Stream.of(part.texts, part.lead))

@@ -51,6 +51,10 @@ class FrequentPairs(NamedTuple):
         """The two tables as a plain tuple, which a task can load without a second copy."""
         return spark.sparkContext.broadcast(tuple(self))
 
+    def without_predictions(self) -> "FrequentPairs":
+        """Only the pairs, which is all that ``lacking`` reads. Far more of them fit the cache."""
+        return FrequentPairs(*(table[:, :1].copy() for table in self))
+
     def lacking(self, stream: Stream) -> np.ndarray:
         """The different pairs that ``predict`` will have to ask for, sorted."""
 
