@@ -12,10 +12,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import offsets_of
+from forecourt.llm.arrays import CACHED_VALUES, offsets_of
 
 # Counts are ranked by their logarithm, in so many levels per doubling.
 _LEVELS_PER_OCTAVE = 8
+# So many values are taken apart into bytes at a time, which keeps them in the nearest cache.
+_SPLIT_AT_ONCE = 2048
 
 
 def dealt(rows: DataFrame, tasks: int, key: str, *order: str) -> DataFrame:
@@ -60,13 +62,23 @@ def frequent_level(buckets: DataFrame, room: int) -> int:
 
 def packed(values: np.ndarray) -> bytes:
     """Sorted numbers compress far better with all their first bytes together, and so on."""
-    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.ravel(), 1)
+    rows = values.view(np.uint8).reshape(-1, values.itemsize)
+    planes = np.empty(rows.T.shape, np.uint8)
+    for first in range(0, len(rows), _SPLIT_AT_ONCE):
+        planes[:, first : first + _SPLIT_AT_ONCE] = rows[first : first + _SPLIT_AT_ONCE].T
+    return zstandard.compress(planes.ravel(), 1)
 
 
 def unpacked(data: bytes, kind: np.dtype | type) -> np.ndarray:
     """The array that was ``packed``."""
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8)
-    return planes.reshape(np.dtype(kind).itemsize, -1).T.ravel().view(kind)
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1)
+    rows = np.empty(planes.T.shape, np.uint8)
+    for first in range(0, len(rows), CACHED_VALUES):
+        some = slice(first, first + CACHED_VALUES)
+        for byte in range(width):
+            rows[some, byte] = planes[byte, some]
+    return rows.ravel().view(kind)
 
 
 def packed_table(table: pa.Table) -> bytes:
