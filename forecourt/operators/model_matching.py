@@ -33,13 +33,13 @@ def match_names(
     and ``blank`` for a name without words. ``candidates`` lists the best models, and
     ``model_edits`` counts the edits in their words.
     """
-    name_words, model_words = (words_of(_folded(column)) for column in ("name", "model"))
+    name_words, model_words = (words_of(folded(column)) for column in ("name", "model"))
     numbered, models = scratch.tables(
         names.withColumns({"name_id": F.monotonically_increasing_id(), "words": name_words}),
-        catalog.select("model_id", _folded("brand").alias("brand"), model_words.alias("words")),
+        catalog.select("model_id", folded("brand").alias("brand"), model_words.alias("words")),
     )
     brands = models.select(F.col("brand").alias("term")).distinct()
-    words = scratch.table(_split_words(numbered, brands))
+    words = scratch.table(split_words(numbered, brands))
     terms = brands.union(models.select(F.explode("words")))
     near = scratch.table(near_pairs(words, terms, max_edits))
     best = _best_fits(words.join(near, "text"), models, brands)
@@ -72,11 +72,12 @@ def best_sellers(sales: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame
     )
 
 
-def _folded(column: str) -> Column:
+def folded(column: str) -> Column:
+    """A text as names are compared: in NFC and lower case, and empty for null."""
     return F.lower(normalized(F.coalesce(column, F.lit("")), "NFC"))
 
 
-def _split_words(names: DataFrame, brands: DataFrame) -> DataFrame:
+def split_words(names: DataFrame, brands: DataFrame) -> DataFrame:
     """Each word of each name as ``text`` with its ``place``, once leading brands are split off."""
     longest = brands.agg(F.max(F.length("term"))).first()[0] or 1
     words = names.select("name_id", F.posexplode("words").alias("index", "word"))

@@ -1,12 +1,15 @@
 """Jobs that put hand-typed and crawled names under the makers' official models."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators import model_matching
+from forecourt.operators import model_matching, unlisted
 from forecourt.operators.model_matching import AMBIGUOUS, MATCHED, UNKNOWN
 from forecourt.operators.skew import join_back
 from forecourt.operators.view import tracked_vehicles
+from forecourt.session import run_together
 from forecourt.sources.scratch import Scratch, fresh_folder
 from forecourt.sources.state import read_state
 from forecourt.sources.tables import read_table
@@ -15,6 +18,13 @@ from forecourt.sources.versioned import VersionedTables
 _SOURCES = ["book", "vehicles"]
 
 
+def _catalog(spark: SparkSession, data_dir: str, audit_dir: str | None) -> DataFrame:
+    """The makers' list, or the longer one that an audit has published in ``audit_dir``."""
+    if audit_dir:
+        return VersionedTables(spark, audit_dir).read("model_catalog")
+    return read_table(spark, data_dir, "model_catalog")
+
+
 def _entries(spark: SparkSession, data_dir: str, vehicles: DataFrame) -> DataFrame:
     """The ``source``, ``id`` and ``name`` of each book entry and each of ``vehicles``."""
     book = read_table(spark, data_dir, "sales_book").select("entry_id", "name").distinct()
@@ -30,16 +40,21 @@ def _matched_names(entries: DataFrame, catalog: DataFrame, scratch: Scratch) ->
 
 
 def match_names_to_catalog(
-    spark: SparkSession, data_dir: str, state_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    output_dir: str | None = None,
+    audit_dir: str | None = None,
 ) -> DataFrame:
     """Give every entry of the sales book and every vehicle its listed model, or a reason why not.
 
     Advertising words, one slip per word and a brand run together with the next word do no harm.
     Publishes and returns the ``matches``. The unknown and ambiguous names go to ``review``, with
-    their counts and the models that fit equally well.
+    their counts and the models that fit equally well. With the output of ``audit_model_catalog`` as
+    ``audit_dir``, the models that it found count as listed.
     """
     output = VersionedTables(spark, output_dir or fresh_folder(spark, "matches"))
-    catalog = read_table(spark, data_dir, "model_catalog")
+    catalog = _catalog(spark, data_dir, audit_dir)
     entries = _entries(spark, data_dir, read_state(spark, data_dir, state_dir).vehicles)
     with Scratch(spark) as scratch:
         names = _matched_names(entries, catalog, scratch)
@@ -55,14 +70,15 @@ def catalog_best_sellers(
     k: int = 10,
     state_dir: str | None = None,
     output_dir: str | None = None,
+    audit_dir: str | None = None,
 ) -> DataFrame:
     """Rank each brand's listed models by the sales in the book and the crawled ones together.
 
     Publishes and returns the ``ranking``. Sales whose name matches no single model are counted in
-    ``left_out``, by source and reason.
+    ``left_out``, by source and reason. ``audit_dir`` is as in ``match_names_to_catalog``.
     """
     output = VersionedTables(spark, output_dir or fresh_folder(spark, "best-sellers"))
-    catalog = read_table(spark, data_dir, "model_catalog")
+    catalog = _catalog(spark, data_dir, audit_dir)
     sold = tracked_vehicles(read_state(spark, data_dir, state_dir)).where("is_sold")
     with Scratch(spark) as scratch:
         names = _matched_names(_entries(spark, data_dir, sold), catalog, scratch)
@@ -76,3 +92,36 @@ def catalog_best_sellers(
         )
         ranking = model_matching.best_sellers(sales, catalog, k)
         return output.read("ranking", output.replace(ranking=ranking, left_out=left_out))
+
+
+def audit_model_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    min_entries: int = 5,
+    min_share: float = 0.001,
+    max_slip_rate: float = 0.05,
+    state_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Find the traded models that the makers' list lacks, and the listed ones never traded.
+
+    An unlisted model needs ``min_entries`` and ``min_share`` of its brand's book entries and
+    vehicles, and over ``max_slip_rate`` beside any model that is one letter away. Publishes and
+    returns the ``findings``: every model with its entries, and with those that the list alone gave
+    it. The list with the unlisted models added is published as ``model_catalog``.
+    """
+    output = VersionedTables(spark, output_dir or fresh_folder(spark, "catalog-audit"))
+    catalog = read_table(spark, data_dir, "model_catalog")
+    entries = _entries(spark, data_dir, read_state(spark, data_dir, state_dir).vehicles)
+    with Scratch(spark) as scratch:
+        names = scratch.table(entries.groupBy("name").agg(F.count("*").alias("entries")))
+        limits = (min_entries, min_share, max_slip_rate)
+        added, before = run_together(
+            spark,
+            lambda: scratch.table(unlisted.unlisted_models(names, catalog, scratch, *limits)),
+            partial(model_matching.match_names, names, catalog, scratch),
+        )
+        extended = catalog.unionByName(added)
+        after = model_matching.match_names(names, extended, scratch)
+        findings = unlisted.catalog_findings(catalog, added, before, after)
+        return output.read("findings", output.replace(findings=findings, model_catalog=extended))
