@@ -22,6 +22,7 @@ MISPAIRED = "mispaired"
 WITHOUT_ID = "card_without_id"
 SUPERSEDED = "superseded"
 RETRACTED = "retracted"
+SHORT = "short"
 EMPTY = "empty"
 BAD_PLAN = "bad_plan"
 CONFLICT = "conflict"

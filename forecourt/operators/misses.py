@@ -8,8 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.folding import collect_runs
+from forecourt.operators.gate import SHORT
 from forecourt.operators.run_calendar import RunCalendar
 
+ORDINARY = "ordinary"
+WAITING = "waiting"
+CONFIRMED = "confirmed"
+
 
 def crawl_misses(
     listings: DataFrame, calendar: RunCalendar, max_miss_rate: float = 0.05, z: float = 1.96
@@ -47,6 +52,53 @@ def crawl_misses(
     )
 
 
+def witness_runs(
+    listings: DataFrame,
+    calendar: RunCalendar,
+    max_miss_rate: float = 0.05,
+    reach: int = 2,
+    z: float = 1.96,
+) -> DataFrame:
+    """Per run of the calendar: a ``finding`` on whether the cars that it lacks have really left.
+
+    Cars that any of the ``reach`` runs before it showed are ``expected``. A run is ``ordinary``
+    unless the share of them that has ``vanished`` is surely above ``max_miss_rate``. If it is, the
+    run is ``waiting`` until ``reach`` more runs are there. The expected cars that any of those
+    shows are its ``witnesses``. It is then ``short`` if the share of them that it ``missed`` is
+    surely above the limit too, and otherwise its sales are ``confirmed``. So an outage of up to
+    ``reach`` runs is seen, and no later run changes a finding other than ``waiting``.
+    """
+    if reach < 1:
+        raise ValueError("A run needs at least one neighbour on either side")
+    shown, step, ids = F.col("shown_in"), F.col("step"), F.col("count")
+    before = F.exists(shown, lambda n: n.between(step - reach, step - 1))
+    after = F.exists(shown, lambda n: n.between(step + 1, step + reach))
+    gone = before & ~F.array_contains(shown, step)
+    kinds = dict(expected=before, vanished=gone, witnesses=before & after, missed=gone & after)
+    within_reach = F.flatten(F.transform(shown, lambda n: F.sequence(n, n + reach)))
+    counts = (
+        collect_runs(calendar.number(listings), ["id"], "step")
+        .groupBy("shown_in")
+        .count()
+        .withColumn("step", F.explode(F.array_distinct(within_reach)))
+        .where(step <= len(calendar))
+        .groupBy("step")
+        .agg(*(F.sum(ids * kind.cast("int")).alias(name) for name, kind in kinds.items()))
+    )
+
+    def too_many(hits: str, trials: str) -> Column:
+        low, _ = wilson_interval(F.col(hits), F.col(trials), z)
+        return (low > max_miss_rate).eqNullSafe(True)
+
+    finding = (
+        F.when(~too_many("vanished", "expected"), ORDINARY)
+        .when(step + reach > len(calendar), WAITING)
+        .when(too_many("missed", "witnesses"), SHORT)
+        .otherwise(CONFIRMED)
+    )
+    return counts.select(calendar.run_at(step).alias("run_seq"), *kinds, finding.alias("finding"))
+
+
 def wilson_interval(hits: Column, trials: Column, z: float) -> tuple[Column, Column]:
     """The Wilson score interval of a share; null without trials, and exact at zero and one."""
     share, scale = F.try_divide(hits, trials), trials + z * z

@@ -8,9 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators import cleaning, extraction, gate, replay
-from forecourt.operators.folding import fold_runs
-from forecourt.operators.run_calendar import RunCalendar
+from forecourt.operators import cleaning, extraction, gate, misses, replay
+from forecourt.operators.folding import fold_runs, unfold_runs
+from forecourt.operators.run_calendar import RunCalendar, fetch_runs
 from forecourt.plans.intake import Intake, Judged
 from forecourt.schemas import LEDGER, State
 from forecourt.session import run_together
@@ -129,6 +129,11 @@ class Loader:
         """The latest report on every run that a load has looked at."""
         return self.intake.run_reports
 
+    @property
+    def witness_reports(self) -> ChangeLog:
+        """The latest ``misses.witness_runs`` of every run that ``load_witnessed`` has looked at."""
+        return ChangeLog(self.store.spark, f"{self.report_dir}/witnesses", ["run_seq"])
+
     def ledger(self) -> DataFrame:
         """One row per merged run: the ids it added, sold and relisted, and the tables' sizes."""
         return self.store.read_or_empty("ledger", LEDGER)
@@ -142,6 +147,30 @@ class Loader:
         listings, runs = after_last_run(listings, base), after_last_run(runs, base)
         self._apply(source, listings, runs, base, base, self.store.records_at(base))
 
+    def load_witnessed(
+        self, listings: DataFrame, runs: DataFrame, max_miss_rate: float, reach: int
+    ) -> None:
+        """``load``, but refuse the runs that ``misses.witness_runs`` finds short.
+
+        A run that is waiting for its witnesses holds back the runs after it too. Of those that are
+        merged already, only the last ``reach`` are read again.
+        """
+        spark, base, run_seq = self.store.spark, self.store.latest(), F.col("run_seq")
+        merged = [e.run_seq for e in Journal(self.store).entries(base) if e.source == LISTINGS]
+        recent = listings.where(run_seq >= merged[-reach]) if len(merged) > reach else listings
+        with Scratch(spark) as scratch:
+            ids = cleaning.drop_nulls(recent).select("id", "run_seq")
+            sightings = unfold_runs(scratch.table(fold_runs(ids)))
+            manifests = runs.withColumn("complete", F.col("refusal").isNull())
+            calendar = RunCalendar.of_complete_runs(sightings, manifests)
+            found = misses.witness_runs(sightings, calendar, max_miss_rate, reach)
+            found = scratch.table(after_last_run(found, base))
+            self.witness_reports.append(found)
+            waiting = fetch_runs(found.where(F.col("finding") == misses.WAITING))
+            is_due = run_seq < waiting[0].run_seq if waiting else F.lit(True)
+            runs = gate.refuse(runs, found.where(F.col("finding") == gate.SHORT), gate.SHORT)
+            self.load(listings.where(is_due), runs.where(is_due))
+
     def load_pages(
         self,
         pages: DataFrame,

@@ -4,14 +4,17 @@ The state tables in ``data_dir`` are the opening state and are never changed. A
 not given is a new folder in the shared scratch folder.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators import catalog, extraction, replay
 from forecourt.operators.folding import unfold_runs
 from forecourt.operators.view import DISPLAY_COLUMNS, state_rows, with_brand_model
+from forecourt.plans import revision
 from forecourt.plans.loader import Loader, accepted_history, read_snapshots
-from forecourt.settings import DETAIL_URL, TIME_ZONE
+from forecourt.settings import DEFAULT_PAST_DATE, DETAIL_URL, TIME_ZONE
 from forecourt.sources.scratch import Scratch, fresh_folder, materialize
 from forecourt.sources.state import StateStore, read_opening_state
 from forecourt.sources.tables import read_table
@@ -57,6 +60,50 @@ def load_snapshots(
     return state_rows(loader.store.current())
 
 
+def load_witnessed_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    state_dir: str | None = None,
+    archive_dir: str | None = None,
+    report_dir: str | None = None,
+    max_miss_rate: float = 0.05,
+    reach: int = 2,
+) -> DataFrame:
+    """Load like ``load_snapshots``, but believe a wave of sales only once later runs confirm it.
+
+    A run that lacks over ``max_miss_rate`` of the recent cars waits for ``reach`` more runs. If
+    that many are back by then, the crawl had missed them and the run is refused as ``short``.
+    Runs before it are merged at once. The evidence goes to ``witnesses`` in ``report_dir``. Returns
+    the final state, one row per id and plan.
+    """
+    loader = Loader.at(spark, data_dir, state_dir, archive_dir, report_dir)
+    loader.load_witnessed(*read_snapshots(spark, data_dir), max_miss_rate, reach)
+    return state_rows(loader.store.current())
+
+
+def state_on_day(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_PAST_DATE,
+    ids: list[int] | None = None,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """The state after the last snapshot up to ``as_of``, one row per id and plan, or just ``ids``.
+
+    It follows the journal in ``state_dir`` as it is now, so late runs count and retracted ones do
+    not, and no version need have been published on that day. Nothing there is changed. Without a
+    ``state_dir``, the folder's snapshots are first loaded into a new one.
+    """
+    if state_dir:
+        store = StateStore(spark, state_dir, data_dir)
+    else:
+        store = StateStore(spark, fresh_folder(spark, "state"), data_dir)
+        Loader(store, fresh_folder(spark, "reports")).load(*read_snapshots(spark, data_dir))
+    wanted = F.lit(True) if ids is None else F.col("id").isin(ids)
+    with Scratch(spark) as scratch:
+        return materialize(state_rows(revision.state_on(store, as_of, wanted, scratch)))
+
+
 def rebuild_state_from_archive(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,7 @@
 """What the jobs in ``loading`` return, as DuckDB SQL that spells out every id after every run."""
 
 from forecourt.plans.common_sql import ATTRIBUTES, BRAND, VERDICTS
+from forecourt.settings import DEFAULT_PAST_DATE
 
 _STORED_OPENING = """
 old_vehicles AS (FROM vehicles), old_offers AS (FROM offers), old_status AS (FROM sale_status)"""
@@ -10,8 +11,9 @@ old_vehicles AS (FROM vehicles LIMIT 0),
 old_offers AS (FROM offers LIMIT 0),
 old_status AS (FROM sale_status LIMIT 0)"""
 
-_REPLAY = f"""{VERDICTS},
-accepted AS (SELECT run_seq, as_of FROM verdicts WHERE verdict = 'accepted'),
+_SAFE_RUNS = "SELECT run_seq, as_of FROM verdicts WHERE verdict = 'accepted'"
+
+_MERGES = f"""
 merged AS (FROM staged SEMI JOIN accepted USING (run_seq)),
 seen AS (
     SELECT id, run_seq, min(crawled_at) AS seen_on, count(DISTINCT pc_type) AS plan_count
@@ -66,10 +68,50 @@ final_state AS (
     ) USING (id)
 )"""
 
+_REPLAY = f"{VERDICTS}, accepted AS ({_SAFE_RUNS}), {_MERGES}"
+
 LOADED = f"{_STORED_OPENING}, {_REPLAY}"
 
 LOAD_SNAPSHOTS_SQL = f"WITH {LOADED} SELECT * FROM final_state"
 
+LOAD_WITNESSED_SNAPSHOTS_SQL = f"""
+WITH {_STORED_OPENING}, {VERDICTS},
+sighted AS (
+    SELECT DISTINCT id, run_seq, 1 AS here FROM clean JOIN crawl_runs USING (run_seq) WHERE complete
+),
+around AS (
+    SELECT run_seq, here IS NULL AS absent,
+        count(here) OVER (w ROWS BETWEEN 2 PRECEDING AND 1 PRECEDING) > 0 AS earlier,
+        count(here) OVER (w ROWS BETWEEN 1 FOLLOWING AND 2 FOLLOWING) > 0 AS later
+    FROM (FROM (SELECT DISTINCT id FROM sighted), (SELECT DISTINCT run_seq FROM sighted))
+    LEFT JOIN sighted USING (id, run_seq)
+    WINDOW w AS (PARTITION BY id ORDER BY run_seq)
+),
+evidence AS (
+    SELECT run_seq, lead(run_seq, 2) OVER (ORDER BY run_seq) IS NULL AS too_new,
+        count(*) FILTER (earlier) AS n, count(*) FILTER (earlier AND later) AS m,
+        count(*) FILTER (earlier AND absent) > 0.05 * n + 1.96 * sqrt(0.05 * 0.95 * n) AS doubtful,
+        count(*) FILTER (earlier AND absent AND later) > 0.05 * m + 1.96 * sqrt(0.05 * 0.95 * m)
+            AS missed_many
+    FROM around GROUP BY run_seq
+),
+accepted AS (
+    {_SAFE_RUNS}
+    AND run_seq < ALL (SELECT run_seq FROM evidence WHERE doubtful AND too_new)
+    AND run_seq NOT IN (SELECT run_seq FROM evidence WHERE doubtful AND missed_many)
+), {_MERGES}
+SELECT * FROM final_state
+"""
+
+STATE_ON_DAY_SQL = f"""
+WITH {_STORED_OPENING}, {VERDICTS},
+safe AS ({_SAFE_RUNS}),
+accepted AS (
+    FROM safe WHERE run_seq <= (SELECT max(run_seq) FROM safe WHERE as_of <= '{DEFAULT_PAST_DATE}')
+), {_MERGES}
+SELECT * FROM final_state
+"""
+
 REBUILD_STATE_FROM_ARCHIVE_SQL = f"WITH {_EMPTY_OPENING}, {_REPLAY} SELECT * FROM final_state"
 
 TOP_BRANDS_FROM_HISTORY_SQL = f"""

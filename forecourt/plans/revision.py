@@ -19,7 +19,7 @@ from forecourt.plans.intake import Judged
 from forecourt.plans.loader import Loader, refuse_retracted
 from forecourt.schemas import LEDGER, State
 from forecourt.session import run_together
-from forecourt.sources.journal import LISTINGS, PAGES, STAGED, Entry, Journal
+from forecourt.sources.journal import LISTINGS, PAGES, STAGED, UNRECORDED, Entry, Journal
 from forecourt.sources.scratch import Scratch
 from forecourt.sources.state import StateStore
 from forecourt.sources.tables import has_table, read_table
@@ -100,6 +100,28 @@ def retract(loader: Loader, runs: Collection[int]) -> None:
     store.publish(draft)
 
 
+def state_on(store: StateStore, day: date, wanted: Column, scratch: Scratch) -> State:
+    """The state after the journal's last snapshot up to ``day``, for the ids that are ``wanted``.
+
+    Only the snapshots since the newest stored version before it are replayed, and the condition on
+    ``id`` reaches the scans of both. Before the first snapshot it is the opening state. Raises
+    ``FileNotFoundError`` if the journal does not go back that far.
+    """
+    journal, latest = Journal(store), store.latest()
+    entries = journal.entries(latest)
+    last = max((n for n, entry in enumerate(entries[1:], 1) if entry.as_of <= day), default=0)
+    if entries[last].source == UNRECORDED:
+        raise FileNotFoundError(f"{store.path} has no record of the snapshots up to {day}")
+    done, base_store, base = journal.latest_stored(entries[: last + 1])
+    later, buckets = entries[done : last + 1], store.buckets_after(latest)
+    before = State(*(table.where(wanted) for table in base_store.state_in_buckets(base, buckets)))
+    if not later:
+        return before
+    staged, calendar = scratch.table(journal.plan_rows(later).where(wanted)), _calendar(later)
+    sightings = scratch.table(replay.sightings_by_id(staged, calendar))
+    return replay.apply_runs(before, staged, sightings, calendar, buckets)
+
+
 def require_journal(store: StateStore, runs: Collection[int]) -> None:
     """Raise ``FileNotFoundError`` if any of ``runs`` falls before the start of the journal."""
     start = Journal(store).entries(store.latest())[0].run_seq

@@ -15,6 +15,8 @@ FALLBACK_REGION = "경기"
 # Called without it, reports are for the first date and a staged snapshot is merged on the second.
 DEFAULT_REPORT_DATE = date(2025, 3, 25)
 DEFAULT_MERGE_DATE = date(2025, 3, 27)
+# The day that a look back at the state returns to.
+DEFAULT_PAST_DATE = date(2025, 4, 1)
 
 # The same for the jobs that load first and then report, and the link of the refreshed dashboard.
 DEFAULT_REVIEW_DATE = date(2025, 4, 9)

@@ -4,9 +4,19 @@ import random
 
 import pytest
 
-from forecourt.plans import quality
+from forecourt.plans import loading, quality
+from forecourt.plans.loader import Loader
 from forecourt.plans.quality_sql import RUN_VOLUME_ANOMALIES_SQL
-from tests.support import listing, manifest, records, run_sql, values, write_tables
+from tests.support import (
+    add_file,
+    days_ago,
+    listing,
+    manifest,
+    records,
+    run_sql,
+    values,
+    write_tables,
+)
 
 
 def test_intervals_cover_planted_miss_rates_in_a_changing_stock(spark, tmp_path):
@@ -31,3 +41,29 @@ def test_the_short_sample_run_is_flagged(spark, sample_dir):
     short = run_sql(sample_dir, f"FROM ({RUN_VOLUME_ANOMALIES_SQL}) WHERE suspect AND cars > 0")
     flagged = quality.estimate_crawl_misses(spark, sample_dir).where("suspect")
     assert values(flagged, "run_seq") == values(short, "run_seq") != []
+
+
+def test_an_outage_is_waited_out_and_refused_but_a_wave_of_sales_is_merged(spark, tmp_path):
+    # Runs 4 and 5 miss the same forty cars. Twenty others really sell before run 7.
+    stock = {run: range(100) for run in (1, 2, 3, 6)} | {run: range(60) for run in (4, 5)}
+    stock |= {run: range(20, 100) for run in (7, 8, 9, 10)}
+    data_dir = write_tables(tmp_path / "in")
+    folders = [f"{tmp_path}/{name}" for name in ("state", "archive", "reports")]
+    loader = Loader.at(spark, data_dir, *folders)
+
+    def deliver(runs):
+        add_file(data_dir, "listings", [listing(id, run) for run in runs for id in stock[run]])
+        add_file(data_dir, "crawl_runs", [manifest(run, days_ago(-run)) for run in runs])
+        state = loading.load_witnessed_snapshots(spark, data_dir, *folders)
+        return values(state.where("is_sold"), "id", "sold_at"), loader.store.latest().progress
+
+    def doubted():
+        reports = loader.witness_reports.read().where("finding != 'ordinary'")
+        return dict(values(reports, "run_seq", "finding"))
+
+    assert deliver(range(1, 6)) == ([], 3)
+    assert doubted() == {4: "waiting", 5: "waiting"}
+    assert deliver(range(6, 11)) == ([(id, days_ago(-7)) for id in range(20)], 10)
+    assert doubted() == {4: "short", 5: "short", 7: "confirmed", 8: "confirmed"}
+    assert values(loader.run_reports.read().where("verdict = 'short'"), "run_seq") == [4, 5]
+    assert set(values(loader.store.current().sale_status, "crawled_at")) == {days_ago(0)}

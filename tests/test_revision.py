@@ -174,3 +174,29 @@ def test_a_state_without_a_journal_cannot_be_corrected_before_its_last_run(
     store.publish(store.draft(read_opening_state(spark, empty_dir)._asdict(), None, progress=5))
     with pytest.raises(FileNotFoundError, match="up to 5"):
         cycles.merge_late_runs(spark, empty_dir, [4], state_dir=store.path)
+    with pytest.raises(FileNotFoundError, match="up to 2025-04-01"):
+        loading.state_on_day(spark, empty_dir, day(1), state_dir=store.path)
+
+
+def test_a_past_day_is_replayed_for_some_ids_from_the_version_before_it(
+    spark, tmp_path, monkeypatch
+):
+    listings = [listing(id, run, price=run) for run in (1, 2, 3) for id in range(run, run + 3)]
+    manifests = [manifest(run, day(2 * run)) for run in (1, 2, 3)]
+    data_dir = write_state(tmp_path, [car(9)], listings=listings, crawl_runs=manifests)
+    loader, runs = loader_at(spark, data_dir, tmp_path), list(accepted_snapshots(data_dir).values())
+    load(loader, data_dir, "run_seq = 1")
+    load(loader, data_dir, "run_seq > 1")
+    apply_runs, replayed, version = replay.apply_runs, [], loader.store.latest()
+
+    def spy(state, staged, *others):
+        replayed.extend(values(staged, "id", "price"))
+        return apply_runs(state, staged, *others)
+
+    monkeypatch.setattr(replay, "apply_runs", spy)
+    for as_of, merged in ((day(1), 0), (day(2), 1), (day(5), 2)):
+        found = loading.state_on_day(spark, data_dir, as_of, [1, 4, 9], loader.store.path)
+        expected = PlainState(data_dir, runs[:merged]).rows()
+        assert_same_rows(found, [row for row in expected if row["id"] in (1, 4, 9)])
+    assert replayed == [(4, 2)]
+    assert loader.store.latest() == version
