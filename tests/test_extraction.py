@@ -1,5 +1,6 @@
 """The page jobs against a plain reading of the same pages."""
 
+import tracemalloc
 from datetime import date
 from functools import cache
 
@@ -8,10 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forecourt.cli import jobs
-from forecourt.operators.markup import scan_page
+from forecourt.operators.markup import scan_markup, scan_page
 from forecourt.plans import pages
 from tests.page_samples import card, expected_results, odd_pages, page, page_html, photo, read_page
-from tests.support import assert_same_rows, read_records, records, values, write_tables
+from tests.support import assert_same_rows, frame, read_records, records, values, write_tables
 
 # Made-up scraps of markup, to be thrown together in any order.
 SCRAPS = [
@@ -100,3 +101,27 @@ def test_cards_after_a_missing_or_doubled_photo_are_mispaired(spark, tmp_path):
         (3, "b", "1", "2"),
         (3, "c", "2", "3"),
     ]
+
+
+def test_the_memory_of_a_scan_does_not_grow_with_its_batch(spark, monkeypatch):
+    html = page_html("".join(photo(id) + card() for id in range(40)))
+    captured = frame(spark, "result_pages", [page(html, page_no=n % 400) for n in range(410)])
+    map_in_arrow, scans = type(captured).mapInArrow, []
+
+    def spy(source, scan, schema):
+        scans.append((scan, source.toArrow().combine_chunks().to_batches()[0]))
+        return map_in_arrow(source, scan, schema)
+
+    monkeypatch.setattr(type(captured), "mapInArrow", spy)
+    scan_markup(captured)
+    [(scan, batch)] = scans
+
+    def peak_bytes(count):
+        tracemalloc.start()
+        read = [n for rows in scan([batch[:count]]) for n in rows["page_no"].to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert sorted(read) == sorted(set(batch["page_no"][:count].to_pylist()))
+        return peak
+
+    assert peak_bytes(410) < 1.5 * peak_bytes(100)
