@@ -15,6 +15,7 @@ from forecourt.operators.folding import collect_runs, rows_shown_in, unfold_runs
 from forecourt.operators.kpis import count_conditions
 from forecourt.operators.merge import in_buckets, replace_listed
 from forecourt.operators.run_calendar import RunCalendar
+from forecourt.operators.sieve import matching
 from forecourt.operators.skew import join_back
 from forecourt.schemas import PLAN_COLUMNS, STATUS_COLUMNS, State
 
@@ -119,7 +120,7 @@ def apply_runs(
     if not calendar:
         return state
     last_runs = sightings.select("id", calendar.run_at(F.array_max("shown_in")).alias("run_seq"))
-    latest = staged.join(last_runs, ["id", "run_seq"], "left_semi")
+    latest = matching(staged, last_runs)
     history = status_history(state.sale_status, in_buckets(sightings, buckets), calendar)
     return State(
         replace_listed(state.vehicles, latest, buckets),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators import cleaning, extraction, gate, repair, replay
-from forecourt.operators.folding import fold_runs, keep_runs, unfold_runs
+from forecourt.operators.folding import fold_runs, gather_runs, keep_runs, unfold_runs
 from forecourt.operators.run_calendar import Run, RunCalendar, fetch_runs
 from forecourt.schemas import TABLES
 from forecourt.session import run_together
@@ -36,7 +36,9 @@ class Judged(NamedTuple):
 
     def stage(self, scratch: Scratch) -> DataFrame:
         """Write every plan row of the accepted runs by run, to a folder that ends with the load."""
-        return write_by_run(replay.plans_to_stage(self.clean, self.accepted), scratch.new_path())
+        rows = replay.plans_to_stage(gather_runs(self.clean), self.accepted)
+        in_order = rows.sortWithinPartitions("run_seq", "id")
+        return write_by_run(in_order, scratch.new_path(), gathered=True)
 
 
 @dataclass(frozen=True)
@@ -150,7 +152,8 @@ class Intake:
 
         ``runs`` has a row per manifest with ``run_seq``, ``run_ts`` and any known ``refusal``.
         """
-        distinct = scratch.table(fold_runs(listings))
+        # In order of id, rows compress better in files and shuffles.
+        distinct = scratch.table(fold_runs(listings).sortWithinPartitions("id"))
         clean = cleaning.drop_nulls(distinct)
         _, bad_plans, conflicts = gate.inspect_runs(clean, scratch)
         sizes = cleaning.quality_report(listings, distinct)
@@ -185,4 +188,5 @@ class Intake:
         if archived is not None:
             rivals = whole.union(archived.select("run_seq", "run_ts"))
             whole = whole.join(superseded_runs(rivals), "run_seq", "left_anti")
-        write_archive(unfold_runs(judged.clean), whole, self.archive_dir, self.time_zone)
+        rows = unfold_runs(gather_runs(judged.clean))
+        write_archive(rows, whole, self.archive_dir, self.time_zone, gathered=True, compressed=True)

@@ -17,6 +17,8 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Writer options for text files. Spark, pandas and DuckDB know by a file's name to unpack it.
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def _run_of_each_hour(runs: DataFrame, time_zone: str = TIME_ZONE) -> DataFrame:
@@ -24,19 +26,28 @@ def _run_of_each_hour(runs: DataFrame, time_zone: str = TIME_ZONE) -> DataFrame:
     return runs.groupBy(run_hour).agg(F.max("run_seq").alias("run_seq"))
 
 
-def write_archive(clean: DataFrame, runs: DataFrame, path: str, time_zone: str = TIME_ZONE) -> None:
+def write_archive(
+    clean: DataFrame,
+    runs: DataFrame,
+    path: str,
+    time_zone: str = TIME_ZONE,
+    gathered: bool = False,
+    compressed: bool = False,
+) -> None:
     """Archive the clean listings of ``runs`` (``run_seq``, ``run_ts``) under their run hours.
 
     The highest run of an hour stands for it and replaces what the hour held; other hours are left
     alone. A quoted CSV file cannot be split when it is read, so each hour is cut into files of
-    about one shuffle partition.
+    about one shuffle partition, unless the rows come ``gathered`` by run. ``compressed`` files end
+    in ``.csv.gz``, and an archive may hold both kinds.
     """
+    hours = F.broadcast(_run_of_each_hour(runs, time_zone))
+    rows = clean.join(hours, "run_seq").select(*LISTING_COLUMNS, "run_hour")
     (
-        clean.join(_run_of_each_hour(runs, time_zone), "run_seq")
-        .select(*LISTING_COLUMNS, "run_hour")
-        .hint("rebalance", "run_hour")
+        (rows if gathered else rows.hint("rebalance", "run_hour"))
         .write.partitionBy("run_hour")
         .options(**CSV_DIALECT, quoteAll=True, partitionOverwriteMode="dynamic")
+        .options(**(GZIP if compressed else {}))
         .mode("overwrite")
         .csv(path)
     )

@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from forecourt.operators import cleaning, merge, replay
+from forecourt.operators import cleaning, folding, merge, replay
 from forecourt.operators.view import state_rows
-from forecourt.plans import dashboard, loading, merging, quality, transfer
+from forecourt.plans import dashboard, intake, loading, merging, quality, transfer
 from forecourt.plans.loader import Loader, read_snapshots
 from forecourt.plans.loading_sql import LOAD_LEDGER_SQL, LOAD_SNAPSHOTS_SQL
 from forecourt.plans.quality_sql import (
@@ -283,3 +283,22 @@ def test_the_state_can_be_rebuilt_from_the_csv_archive(spark, lifecycle_dir, tmp
     )
     rebuilt = loading.rebuild_state_from_archive(spark, only_manifests, None, f"{tmp_path}/archive")
     assert_same_rows(rebuilt, state_rows(StateStore(spark, f"{lifecycle_dir}/state").current()))
+
+
+def test_a_load_shuffles_only_folded_rows_and_compresses_its_archive(spark, tmp_path, monkeypatch):
+    rows = [listing(id, run, name='가람 "한별"\n2.0') for id in range(5) for run in (62, 63, 64)]
+    runs = [manifest(run, hour=run - 60) for run in (62, 63, 64)]
+    data_dir = write_tables(tmp_path, listings=rows, crawl_runs=runs)
+    gather_runs, shuffled = intake.gather_runs, []
+
+    def spy(folded):
+        shuffled.append(folded.count())
+        return gather_runs(folded)
+
+    monkeypatch.setattr(intake, "gather_runs", spy)
+    monkeypatch.setattr(folding, "_MOST_ROWS", 4)
+    loading.load_snapshots(spark, data_dir, archive_dir=f"{tmp_path}/archive")
+    assert shuffled == [10, 10]
+    assert {file.name[-7:] for file in tmp_path.glob("archive/*/part-*")} == {".csv.gz"}
+    archived = read_archive(spark, f"{tmp_path}/archive")
+    assert values(archived, "id", "name") == values(rows, "id", "name")
