@@ -31,7 +31,8 @@ def read_csv_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     written = F.col("_metadata.file_modification_time")
     texts = rows.withColumns({**whole, "run_seq": run_hour, "export": export, "written": written})
     last = F.max_by("export", F.struct("written", "export")).alias("export")
-    texts = texts.join(texts.groupBy("run_seq").agg(last), ["run_seq", "export"]).fillna("")
+    standing = F.broadcast(texts.groupBy("run_seq").agg(last))
+    texts = texts.join(standing, ["run_seq", "export"]).fillna("")
     return texts.select(*(F.col(c.name).cast(c.dataType) for c in TABLES["listings"]))
 
 
