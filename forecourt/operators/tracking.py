@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.sieve import sifted
+from forecourt.operators.skew import join_back
 from forecourt.schemas import LISTING_COLUMNS
 
 # An id may go to another car, so prices are followed by id and name together.
@@ -28,6 +30,17 @@ def latest_listing(listings: DataFrame) -> DataFrame:
     )
 
 
+def rows_of_last_runs(listings: DataFrame) -> DataFrame:
+    """Each id's rows in its highest run, with its ``first_run``: all that ``latest_listing`` needs.
+
+    Comparing whole rows takes a sort. The runs are found without one, from two numbers per id.
+    """
+    ends = F.max("run_seq").alias("run_seq"), F.min("run_seq").alias("first_run")
+    runs = listings.groupBy("id").agg(*ends)
+    key = ["id", "run_seq"]
+    return join_back(sifted(listings, runs.select(key)), runs, key, "inner")
+
+
 def price_histories(listings: DataFrame) -> DataFrame:
     """Each car's different pairs of run and price, as sorted ``prices``. Works on streams too."""
     prices = F.sort_array(F.collect_set(F.struct("run_seq", "price"))).alias("prices")

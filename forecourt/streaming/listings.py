@@ -69,7 +69,7 @@ def stream_latest_listing(
     table = ChangeLog(spark, f"{output_dir}/table", ["id"], resolve=tracking.latest_listing)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        table.append(tracking.latest_listing(batch), batch_id)
+        table.append(tracking.latest_listing(tracking.rows_of_last_runs(batch)), batch_id)
 
     run_stream(spark, listings.writeStream.foreachBatch(update), output_dir, every)
     return current_rows(table, tracking.latest_listing(listings).schema, compact)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from forecourt.cli import jobs
+from forecourt.operators import tracking
 from forecourt.sources.changes import ChangeLog
 from forecourt.sources.versioned import VersionedTables
 from forecourt.streaming import listings, listings_sql, runs_sql
@@ -122,3 +123,19 @@ def test_an_old_row_opens_only_the_files_of_its_own_run(spark, tmp_path):
         file.write_text("Corrupted for this test, so that reading it fails.")
     batch = frame(spark, "listings", [listing(2, 1), listing(2, 5)])
     assert values(log.read_periods_of(batch), "run_seq") == [1, 5]
+
+
+def test_only_the_rows_of_each_ids_last_run_are_ranked(spark, tmp_path, monkeypatch):
+    rows = [listing(id, run) for id in (1, 2) for run in range(id, 10 * id)]
+    data_dir = write_tables(tmp_path, listings=[*rows, listing(1, 9, price=5)])
+    latest_listing, ranked = tracking.latest_listing, []
+
+    def spy(candidates):
+        if not ranked:
+            ranked.extend(values(candidates, "id", "run_seq"))
+        return latest_listing(candidates)
+
+    monkeypatch.setattr(tracking, "latest_listing", spy)
+    found = listings.stream_latest_listing(spark, data_dir)
+    assert values(found, "id", "price", "run_seq", "first_run") == [(1, 5, 9, 1), (2, 1000, 19, 2)]
+    assert ranked == [(1, 9), (1, 9), (2, 19)]
