@@ -58,9 +58,9 @@ class ContextCounts(NamedTuple):
     buckets: int
     frequent_level: int
 
-    def frequent(self) -> FrequentPairs:
-        """The predictions of the pairs that are broadcast."""
-        pick = partial(_frequent, level=self.frequent_level)
+    def frequent(self, left_out: int = 0) -> FrequentPairs:
+        """The predictions of the pairs that are broadcast; ``left_out`` is as in ``with_rare``."""
+        pick = partial(_frequent, level=self.frequent_level, left_out=left_out)
         found = self.rows.select("data").mapInArrow(pick, "data binary, size long").toArrow()
         entries = (unpacked(data.as_py(), ENTRY) for data in found["data"])
         return FrequentPairs.of(entries, sum(found["size"].to_pylist()))
@@ -183,13 +183,15 @@ def _predict(pairs: np.ndarray, tallies: np.ndarray, left_out: int = 0) -> np.nd
     return Table.of(tallies.take(ranges(first, end - first)), left_out).predict(pairs)
 
 
-def _frequent(batches: Iterable[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
+def _frequent(
+    batches: Iterable[pa.RecordBatch], level: int, left_out: int
+) -> Iterator[pa.RecordBatch]:
     for row in each_row(batches):
         tallies = unpacked(row["data"], TALLY)
         levels = levels_of(tallies["count"])
         pairs = tallies["pair"][levels >= level]
         entries = np.empty(len(pairs), ENTRY)
-        entries["pair"], entries["prediction"] = pairs, _predict(pairs, tallies)
+        entries["pair"], entries["prediction"] = pairs, _predict(pairs, tallies, left_out)
         entries["level"] = levels[levels >= level]
         yield pa.record_batch({"data": [packed(entries)], "size": [len(entries)]})
 

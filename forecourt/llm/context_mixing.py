@@ -4,12 +4,12 @@ Several predictors give odds for each bit of a text. A mixer adds up their log-o
 that a gate picks by whether the word predictor is confident. An adaptive map then corrects the
 result for its level of confidence. Mixer and map keep learning while a text is read, always after
 the bits that they learn from have been scored, and start each text from a state that was fitted on
-the training texts. A score therefore depends on the model and the text alone, however the corpus is
+all training texts. A score therefore depends on the model and the text alone, however the corpus is
 partitioned.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, partial, reduce
 from typing import NamedTuple
 
@@ -47,10 +47,14 @@ _START = np.array(([1.2 / CONTEXTS] * CONTEXTS + [0.15]) * GATES + [0, 0, 1], np
 _RIDGE = 100
 _DAMPING = 1e-3
 _MAX_PASSES = 12
-# Fitting ends when a step promises to save less than this share of the cost.
+# Fitting ends with a step that promises to save less than this share of the cost.
 _TOLERANCE = 1e-3
-_FITTED_AT_ONCE = 1 << 13
-# A large corpus is scored in this many waves, so that only one's rare predictions are on disk.
+_FITTED_AT_ONCE = 1 << 11
+# The cost and its slope count every bit. Its bend only sizes the steps and does not move the best
+# state, so it is read off bits this far apart, which fall on each place of a byte in turn.
+_BEND_STRIDE = 17
+_SUMS = "cell long, value double"
+# A large corpus is read in this many waves, so that only one's rare predictions are on disk.
 _WAVES = 4
 # So few texts are mixed at a time that their bits stay in the processor's cache.
 _TEXTS_MIXED_AT_ONCE = 8
@@ -103,9 +107,7 @@ class ContextMixer(NamedTuple):
         measure = partial(_measure, self.frequent, self.counts.buckets, self.start, self.rate)
         with Workspace(spark) as scratch:
             parts = scratch.table(part_rows(docs, encode, BLOCK_BYTES))
-            waves = min(parts.count() // (2 * shuffle_partitions(spark)) + 1, _WAVES)
-            for wave in range(waves):
-                own = parts.where(F.pmod(F.xxhash64("block"), F.lit(waves)) == wave)
+            for own in _waves(parts):
                 joined = self.counts.with_rare(own, self.frequent)
                 costs = joined.mapInArrow(measure, "doc_id long, nats double, n_bytes long")
                 scored.append(results.table(costs))
@@ -129,16 +131,16 @@ def fit_context_mixer(
 
     The counts are stored in ``results``. The commonest predictions are broadcast, in at most
     ``2 ** row_bits`` rows of 16 or 32 bytes, and the others joined, so ``row_bits`` does not change
-    a score. The start is a logistic classifier of bits with 13 weights, fitted on a sample of at
-    most ``max_rows`` whole texts and ``max_bytes``. Without documents, every bit has even odds
-    until a text repeats itself.
+    a score. The start is a logistic classifier of bits with 13 weights, fitted on every bit of
+    ``docs``. Each step of that fit reads the corpus, so it sets out from a guess made on at most
+    ``max_rows`` texts and ``max_bytes``; a poorer guess takes more steps. Without documents, every
+    bit has even odds until a text repeats itself.
     """
     spark, docs = docs.sparkSession, id_and_text(docs)
     counts = count_contexts(docs, 1 << row_bits, results or Workspace(spark))
     with Workspace(spark) as scratch:
-        everyone = docs.select("doc_id", F.lit(1).alias("label"))
-        sample = labelled_sample(docs, everyone, max_rows, max_bytes, scratch)
-        start = _fit_start(scratch.table(_blind_predictions(sample, counts, scratch)))
+        guess = _first_guess(docs, counts, max_rows, max_bytes, scratch)
+        start = _fit_start(docs, counts, guess, scratch)
     return ContextMixer(counts, counts.frequent().broadcast(spark), start, rate)
 
 
@@ -146,31 +148,81 @@ def _verbatim(texts: Texts) -> list[bytes]:
     return texts.arrow().to_pylist()
 
 
-def _blind_predictions(sample: DataFrame, counts: ContextCounts, scratch: Workspace) -> DataFrame:
-    """The ``packed`` predictions of training texts, by predictor and place.
+def _waves(parts: DataFrame) -> list[DataFrame]:
+    """Stored ``part_rows`` in disjoint shares of whole blocks."""
+    waves = min(parts.count() // (2 * shuffle_partitions(parts.sparkSession)) + 1, _WAVES)
+    return [parts.where(F.pmod(F.xxhash64("block"), F.lit(waves)) == n) for n in range(waves)]
 
-    Each byte is left out of the counts that predict it, or long contexts would seem infallible.
-    """
-    spark, nothing, buckets = sample.sparkSession, FrequentPairs.of([], 0), counts.buckets
+
+def _first_guess(
+    docs: DataFrame, counts: ContextCounts, max_rows: int, max_bytes: int, scratch: Workspace
+) -> np.ndarray:
+    """A state for ``_fit_start`` to set out from, by so few texts that predictions are stored."""
+    spark, buckets = docs.sparkSession, counts.buckets
+    nothing = FrequentPairs.of([], 0).broadcast(spark)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, rare in rare_of_parts(batches):
-            stream, found = _predicted(part, nothing, rare, buckets)
-            places = np.flatnonzero(stream.inside())
-            for some in np.split(places, range(_FITTED_AT_ONCE, len(places), _FITTED_AT_ONCE)):
-                yield pa.record_batch({"packed": [found.take(some, axis=1).tobytes()]})
+        for some in _blind_predictions(batches, nothing, buckets):
+            yield pa.record_batch({"packed": [some.tobytes()]})
+
+    def derive(state: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stored = (np.frombuffer(row.as_buffer(), np.int8) for b in batches for row in b["packed"])
+        yield _summed_derivatives((some.reshape(PREDICTORS, -1) for some in stored), state)
+
+    everyone = docs.select("doc_id", F.lit(1).alias("label"))
+    few = labelled_sample(docs, everyone, max_rows, max_bytes, scratch).repartition(8, "doc_id")
+    parts = scratch.table(part_rows(few, model_texts, BLOCK_BYTES))
+    joined = counts.with_rare(parts, nothing, left_out=1)
+    predictions = scratch.table(joined.mapInArrow(predict, "packed binary"))
+    return _descend(lambda state: predictions.mapInArrow(partial(derive, state), _SUMS), _START)
+
+
+def _fit_start(
+    docs: DataFrame, counts: ContextCounts, guess: np.ndarray, scratch: Workspace
+) -> np.ndarray:
+    """The state that mixes the predictions of all ``docs`` best.
+
+    Predictions are 40 times the size of their texts, so each step makes them anew and keeps sums.
+    """
+    frequent, buckets = counts.frequent(left_out=1).broadcast(docs.sparkSession), counts.buckets
+    waves = _waves(scratch.table(part_rows(docs, model_texts, BLOCK_BYTES)))
+
+    def derive(state: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _summed_derivatives(_blind_predictions(batches, frequent, buckets), state)
 
-    spread = sample.repartition(8, "doc_id")
-    parts = scratch.table(part_rows(spread, model_texts, BLOCK_BYTES))
-    joined = counts.with_rare(parts, nothing.broadcast(spark), left_out=1)
-    return joined.mapInArrow(predict, "packed binary")
+    def sums_at(state: np.ndarray) -> DataFrame:
+        joined = (counts.with_rare(own, frequent, left_out=1) for own in waves)
+        sums = (scratch.table(rows.mapInArrow(partial(derive, state), _SUMS)) for rows in joined)
+        return reduce(DataFrame.union, sums)
 
+    try:
+        return _descend(sums_at, guess)
+    finally:
+        frequent.destroy()
 
-def _fit_start(predictions: DataFrame) -> np.ndarray:
-    """The state that mixes the ``predictions`` best, by Gauss-Newton steps."""
-    state, step, lowest = _START, np.zeros_like(_START), math.inf
+
+def _blind_predictions(
+    batches: Iterator[pa.RecordBatch], frequent: Broadcast, buckets: int
+) -> Iterator[np.ndarray]:
+    """The predictions of training texts by predictor and bit, a few bytes at a time.
+
+    Each byte is left out of the counts that predict it, or long contexts would seem infallible.
+    """
+    common = FrequentPairs(*frequent.value)
+    for part, rare in rare_of_parts(batches):
+        stream, found = _predicted(part, common, rare, buckets)
+        places = np.flatnonzero(stream.inside())
+        for first in range(0, len(places), _FITTED_AT_ONCE):
+            yield found.take(places[first : first + _FITTED_AT_ONCE], axis=1).view(np.int8)
+        # Or they would be held beside those of the next part.
+        del stream, found, places
+
+
+def _descend(sums_at: Callable[[np.ndarray], DataFrame], state: np.ndarray) -> np.ndarray:
+    """The state of the lowest cost, by Gauss-Newton steps from ``state``."""
+    step, lowest = np.zeros_like(state), math.inf
     for _ in range(_MAX_PASSES):
-        cost, slope, bend = _summed_derivatives(predictions, state + step)
+        cost, slope, bend = _with_ridge(sums_at(state + step), state + step)
         if cost > lowest:
             step /= 2
             continue
@@ -178,48 +230,49 @@ def _fit_start(predictions: DataFrame) -> np.ndarray:
         damped = bend + _DAMPING * np.diag(bend.diagonal())
         step = np.linalg.solve(damped, slope).astype(np.float32)
         if step @ slope / 2 <= _TOLERANCE * cost:
-            break
+            return state + step
     return state
 
 
-def _summed_derivatives(
-    predictions: DataFrame, state: np.ndarray
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The cost of the ``predictions`` and ridge, the direction that lowers it, and its bend."""
+def _with_ridge(sums: DataFrame, state: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The cost by the tasks' ``sums`` and the ridge, the direction that lowers it, and its bend."""
     size = len(state)
-
-    def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(1 + size + size**2)
-        for batch in batches:
-            for packed in batch["packed"]:
-                inputs = np.frombuffer(packed.as_buffer(), np.int8).reshape(PREDICTORS, -1)
-                sums += _derivatives(inputs, state)
-        yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
-
-    parts = predictions.mapInArrow(derive, "cell long, value double")
     totals, moved = np.zeros(1 + size + size**2), state - _START
-    for cell, value in parts.groupBy("cell").sum("value").collect():
+    for cell, value in sums.groupBy("cell").sum("value").collect():
         totals[cell] = value
     cost, slope, bend = totals[0], totals[1 : 1 + size], totals[1 + size :].reshape(size, size)
     return cost + _RIDGE * (moved @ moved) / 2, slope - _RIDGE * moved, bend + _RIDGE * np.eye(size)
 
 
+def _summed_derivatives(predictions: Iterator[np.ndarray], state: np.ndarray) -> pa.RecordBatch:
+    """One task's sum of ``_derivatives``, as a row per cell."""
+    sums = np.zeros(1 + len(state) + len(state) ** 2)
+    for some in predictions:
+        sums += _derivatives(some, state)
+    return pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
+
+
 def _derivatives(predictions: np.ndarray, state: np.ndarray) -> np.ndarray:
     """Cost, direction and bend in one flat array, from predictions by predictor and bit."""
-    rates = np.empty((len(state), predictions.shape[1]), np.float32)
-    inputs, pieces, gains = rates[:_WEIGHTS], rates[_WEIGHTS:], state[_WEIGHTS:]
+    inputs, gains = predictions.astype(np.float32), state[_WEIGHTS:]
     sure = np.abs(predictions[CONTEXTS - 1]) >= _CONFIDENT
-    for gated, gate in zip(np.split(inputs, GATES), (~sure, sure)):
-        np.multiply(predictions, gate * np.float32(UNIT), out=gated)
-    mixed = state[:_WEIGHTS] @ inputs
+    gates = np.array([~sure, sure]).view(np.int8).astype(np.float32)
+    gated = UNIT * state[:_WEIGHTS].reshape(GATES, PREDICTORS) @ inputs
+    gated *= gates
+    mixed, pieces = np.add(*gated), np.empty((len(MAP_BENDS), len(sure)), np.float32)
     for piece, bend in zip(pieces, MAP_BENDS):
         mixed.clip(-bend, bend, out=piece)
-    inputs *= gains @ (pieces == mixed).astype(np.float32)
-    against = np.exp(np.minimum(-gains @ pieces, 80))
-    error = against / (against + 1)
-    slope = rates @ error
-    rates *= np.sqrt(error * (1 - error))
-    return np.concatenate(([np.log1p(against).sum()], slope, (rates @ rates.T).ravel()))
+    gates *= UNIT * gains @ (pieces == mixed).view(np.int8).astype(np.float32)
+    against = np.exp((-gains @ pieces).clip(-80, 80))
+    inverse = against + 1
+    error = against / inverse
+    slopes = ((gates * error) @ inputs.T).ravel(), pieces @ error
+
+    spaced = (rows[..., ::_BEND_STRIDE].copy() for rows in (gates, inputs, pieces, error))
+    gates, inputs, pieces, error = spaced
+    rates = np.concatenate([*(gates[:, None] * inputs), pieces])
+    rates *= np.sqrt(_BEND_STRIDE * error * (1 - error))
+    return np.concatenate(([np.log(inverse).sum()], *slopes, (rates @ rates.T).ravel()))
 
 
 def _predicted(

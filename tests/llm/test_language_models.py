@@ -171,3 +171,10 @@ def test_nothing_learned_and_nothing_to_score(spark):
     assert blank.score(documents(spark, [])).count() == 0
     assert unigram_scores(documents(spark, []), documents(spark, [])).count() == 0
     assert blank.bits([b"abc"]) == pytest.approx([24], abs=1e-2)
+
+
+def test_the_start_is_fitted_on_all_texts_whatever_the_first_guess(spark, model):
+    training = documents(spark, TRAINING + odd_rows()[:3])
+    unguided = fit_context_mixer(training, row_bits=14, max_rows=0)
+    short = [prose(n, 30).encode()[:BYTES_PER_UPDATE] for n in range(40)]
+    assert unguided.bits(short).sum() == pytest.approx(model.bits(short).sum(), rel=5e-3)
