@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.llm.runtime import Workspace, shuffle_partitions
+from forecourt.llm.runtime import SMALL_BATCH, Workspace, shuffle_partitions
 from forecourt.llm.tokenizing import token_pieces
 
 
@@ -46,7 +46,8 @@ def pack_documents(
     an id are not, and other columns are ignored.
     """
     results = results or Workspace(docs.sparkSession)
-    pieces = results.table(token_pieces(docs, capacity, tokenizer_file, end_id, with_ids))
+    pieces = token_pieces(docs, capacity, tokenizer_file, end_id, with_ids)
+    pieces = results.table(pieces, SMALL_BATCH)
     plan = plan_packing(dict(pieces.groupBy("length").count().collect()), capacity)
     ranked = _ranked(pieces).join(F.broadcast(_by_length(plan, pieces)), "length")
     place = F.element_at(F.filter("places", lambda place: place.rank <= F.col("rank")), -1)

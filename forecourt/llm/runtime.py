@@ -1,9 +1,9 @@
 """How the corpus operators use the cluster: working tables, shared models and grouped input."""
 
+import ctypes
 import pickle
-import threading
+import sys
 from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
@@ -13,46 +13,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import run_starts
+from forecourt.session import step_settings
 from forecourt.sources.scratch import Scratch
 
-# A step frees its shuffle files as soon as its table is written, and sends texts to Python in
-# batches that fit a buffer of 16 MB, of which a task holds several.
-_STEP_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
-}
-_SETTINGS_LOCK = threading.Lock()
-# Per session, the values that each running step found. The first are the session's own.
-_found_settings: dict[SparkSession, list[dict[str, str]]] = {}
+# Texts go to Python in batches that fit a buffer of 16 MB, of which a task holds several.
+_BATCH = "15m"
+# For tasks that hold a large model beside their input.
+SMALL_BATCH = "1900k"
 
 
 class Workspace(Scratch):
     """Scratch space whose steps are sparing with the executors' disks and memory."""
 
-    def table(self, rows: DataFrame) -> DataFrame:
-        with _step_settings(rows.sparkSession):
+    def table(self, rows: DataFrame, batch: str = _BATCH) -> DataFrame:
+        """Python gets one ``batch`` at a time, and shuffle files go once the table is written."""
+        settings = {
+            "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+            "spark.sql.execution.arrow.maxBytesPerBatch": batch,
+        }
+        with step_settings(rows.sparkSession, settings):
             return super().table(rows)
 
 
-@contextmanager
-def _step_settings(spark: SparkSession) -> Iterator[None]:
-    """Steps that share a session may overlap, so the last one to end restores its settings."""
-
-    def change_to(settings: dict[str, str]) -> dict[str, str]:
-        before = {key: spark.conf.get(key) for key in settings}
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        return before
-
-    with _SETTINGS_LOCK:
-        _found_settings.setdefault(spark, []).append(change_to(_STEP_SETTINGS))
-    try:
-        yield
-    finally:
-        with _SETTINGS_LOCK:
-            change_to(_found_settings[spark].pop())
-            if not _found_settings[spark]:
-                del _found_settings[spark]
+def release_memory() -> None:
+    """Give the memory that this Python worker has freed back to the system.
+
+    Workers are reused, and Arrow and the C library each keep the most that any task took from them.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
 
 
 class _WithCode:

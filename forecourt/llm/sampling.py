@@ -1,5 +1,6 @@
 """A bounded sample of labelled documents, for fitting a classifier."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,8 @@ def labelled_sample(
     fitting = []
     for _, doc_id, size in sorted(sizes):
         if size <= max_bytes:
-            fitting.append((doc_id,))
+            fitting.append(doc_id)
             max_bytes -= size
-    chosen = docs.sparkSession.createDataFrame(fitting, "doc_id long")
+    # Rows from a Python list would start a second pool of Python workers on every executor.
+    chosen = docs.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(fitting, pa.int64())}))
     return sample.join(F.broadcast(chosen), "doc_id")

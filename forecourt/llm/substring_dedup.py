@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.anchors import Anchors, find_hits, hits_in
 from forecourt.llm.arrays import owners, ranges, run_starts, scramble
-from forecourt.llm.runtime import Workspace, grouped, share, whole_groups
+from forecourt.llm.runtime import Workspace, grouped, release_memory, share, whole_groups
 from forecourt.llm.spans import (
     SPAN_LIST,
     SPANS,
@@ -250,6 +250,7 @@ def _remainder() -> Column:
 
 
 def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
+    release_memory()
     blocks = text_blocks([pa.record_batch({"text": text, "spans": spans})])
     return pa.concat_arrays([_cut_block(texts, rows["spans"]) for rows, texts in blocks])
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import offsets_of, scramble, slices_by_weight
+from forecourt.llm.runtime import release_memory
 
 BLOCK_BYTES = 1 << 20
 SPACE = 0x20
@@ -151,7 +152,12 @@ class Words(NamedTuple):
 def text_blocks(
     batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """Rows with their ``text`` column as ``Texts``, about ``size`` bytes of whole texts at once."""
+    """Rows with their ``text`` column as ``Texts``, about ``size`` bytes of whole texts at once.
+
+    A task that passes its iterator of batches first gives up the memory that earlier tasks left.
+    """
+    if isinstance(batches, Iterator):
+        release_memory()
     for batch in batches:
         for block in slices_by_weight(_layout(batch["text"])[0], size):
             rows = batch[block]

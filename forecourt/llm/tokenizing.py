@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from forecourt.llm.arrays import offsets_of, ranges
-from forecourt.llm.runtime import share
+from forecourt.llm.runtime import release_memory, share
 from forecourt.llm.texts import Texts, id_and_text, is_white_space, text_blocks
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -76,6 +76,8 @@ def token_pieces(
             if with_ids:
                 columns["ids"] = pa.ListArray.from_arrays(bounds, ids.astype(np.int32))
             yield pa.record_batch(columns)
+        # The worker keeps its encoder while the executor sorts the ids.
+        release_memory()
 
     return id_and_text(docs).mapInArrow(cut, PIECES + (", ids array<int>" if with_ids else ""))
 
