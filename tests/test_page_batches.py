@@ -11,6 +11,7 @@ from tests.support import frame, manifest, write_tables
 JOBS = [
     "page_status",
     "extract_listings",
+    "extract_cards",
 ]
 
 
