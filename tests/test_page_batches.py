@@ -12,6 +12,7 @@ JOBS = [
     "page_status",
     "extract_listings",
     "extract_cards",
+    "audit_page_runs",
 ]
 
 
