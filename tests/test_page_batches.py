@@ -13,6 +13,7 @@ JOBS = [
     "extract_listings",
     "extract_cards",
     "audit_page_runs",
+    "detect_page_layout_drift",
 ]
 
 
