@@ -14,6 +14,7 @@ JOBS = [
     "extract_cards",
     "audit_page_runs",
     "detect_page_layout_drift",
+    "crawl_schedule_health",
 ]
 
 
