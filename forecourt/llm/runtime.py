@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import run_starts
-from forecourt.session import step_settings
+from forecourt.session import ARROW_BATCH_BYTES, step_settings
 from forecourt.sources.scratch import Scratch
 
 # Texts go to Python in batches that fit a buffer of 16 MB, of which a task holds several.
@@ -25,11 +25,14 @@ SMALL_BATCH = "1900k"
 class Workspace(Scratch):
     """Scratch space whose steps are sparing with the executors' disks and memory."""
 
+    # Its tables are mostly packed already, so they keep the session's own, quicker codec.
+    write_options = {}
+
     def table(self, rows: DataFrame, batch: str = _BATCH) -> DataFrame:
         """Python gets one ``batch`` at a time, and shuffle files go once the table is written."""
         settings = {
             "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-            "spark.sql.execution.arrow.maxBytesPerBatch": batch,
+            ARROW_BATCH_BYTES: batch,
         }
         with step_settings(rows.sparkSession, settings):
             return super().table(rows)

@@ -19,7 +19,7 @@ def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> None:
     spark = rows.sparkSession
     with _passing_name(spark) as name:
         writer = rows.write.format("parquet").bucketBy(buckets, key).sortBy(key)
-        writer.saveAsTable(name, path=files.qualified(spark, path))
+        writer.saveAsTable(name, path=files.qualified(spark, path), compression="zstd")
 
 
 def read_bucketed(

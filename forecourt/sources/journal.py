@@ -64,7 +64,7 @@ class Journal:
         """Store the folded plan rows of ``runs``, and return their entries."""
         rows_at = f"history/{uuid.uuid4().hex}"
         rows = plans.withColumn("rows_at", F.lit(rows_at)).select(*HISTORY.names)
-        rows.write.parquet(f"{self._store.path}/{rows_at}")
+        rows.write.parquet(f"{self._store.path}/{rows_at}", compression="zstd")
         kept_rows = self._read([rows_at]).count()
         return [Entry(source, *run, rows_at, kept_rows) for run in runs]
 
