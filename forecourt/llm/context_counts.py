@@ -37,7 +37,7 @@ from forecourt.llm.exchange import (
     unpacked,
 )
 from forecourt.llm.frequent_pairs import ENTRY, FrequentPairs
-from forecourt.llm.runtime import Workspace, shuffle_partitions
+from forecourt.llm.runtime import SMALL_BATCH, Workspace, release_memory, shuffle_partitions
 from forecourt.llm.text_parts import Part, parts_of
 
 BLOCK_BYTES = 2 << 20
@@ -93,6 +93,7 @@ def count_contexts(texts: DataFrame, frequent_pairs: int, results: Workspace) ->
 
 def rare_of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Part, np.ndarray]]:
     """Each part in a partition of ``with_rare``, in order, with the answers to what it asked."""
+    release_memory()
     for _, (own, *answers) in groupby(each_row(batches), itemgetter("block", "part")):
         found = (unpacked(answer["data"], np.int64) for answer in answers)
         yield Part.from_row(own), np.concatenate([np.empty(0, np.int64), *found])
@@ -200,6 +201,7 @@ def _ask(
     batches: Iterator[pa.RecordBatch], frequent: Broadcast, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     """Each part's different pairs that are not broadcast, by bucket."""
+    release_memory()
     common = FrequentPairs(*frequent.value).without_predictions()
     for row in each_row(batches):
         part = Part.from_row(row)

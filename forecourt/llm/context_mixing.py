@@ -28,7 +28,7 @@ from forecourt.llm.context_counts import (
     rare_of_parts,
 )
 from forecourt.llm.frequent_pairs import FrequentPairs
-from forecourt.llm.runtime import Workspace, shuffle_partitions
+from forecourt.llm.runtime import SMALL_BATCH, Workspace, shuffle_partitions
 from forecourt.llm.sampling import labelled_sample
 from forecourt.llm.text_parts import Encoder, Part, part_rows
 from forecourt.llm.texts import Texts, id_and_text
@@ -110,7 +110,7 @@ class ContextMixer(NamedTuple):
             for own in _waves(parts):
                 joined = self.counts.with_rare(own, self.frequent)
                 costs = joined.mapInArrow(measure, "doc_id long, nats double, n_bytes long")
-                scored.append(results.table(costs))
+                scored.append(results.table(costs, SMALL_BATCH))
         return reduce(DataFrame.union, scored).selectExpr(
             "doc_id",
             "-nats / ln(10) AS score",
@@ -173,7 +173,7 @@ def _first_guess(
     few = labelled_sample(docs, everyone, max_rows, max_bytes, scratch).repartition(8, "doc_id")
     parts = scratch.table(part_rows(few, model_texts, BLOCK_BYTES))
     joined = counts.with_rare(parts, nothing, left_out=1)
-    predictions = scratch.table(joined.mapInArrow(predict, "packed binary"))
+    predictions = scratch.table(joined.mapInArrow(predict, "packed binary"), SMALL_BATCH)
     return _descend(lambda state: predictions.mapInArrow(partial(derive, state), _SUMS), _START)
 
 
@@ -192,8 +192,8 @@ def _fit_start(
 
     def sums_at(state: np.ndarray) -> DataFrame:
         joined = (counts.with_rare(own, frequent, left_out=1) for own in waves)
-        sums = (scratch.table(rows.mapInArrow(partial(derive, state), _SUMS)) for rows in joined)
-        return reduce(DataFrame.union, sums)
+        sums = (rows.mapInArrow(partial(derive, state), _SUMS) for rows in joined)
+        return reduce(DataFrame.union, (scratch.table(own, SMALL_BATCH) for own in sums))
 
     try:
         return _descend(sums_at, guess)

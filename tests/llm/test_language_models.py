@@ -12,7 +12,9 @@ from forecourt.llm import context_counts, context_mixing, text_parts, unigram
 from forecourt.llm.context_mixing import BYTES_PER_UPDATE, fit_context_mixer
 from forecourt.llm.queries import language_model_scores
 from forecourt.llm.queries_sql import UNIGRAM_SCORES_SQL
+from forecourt.llm.runtime import SMALL_BATCH
 from forecourt.llm.unigram import unigram_scores
+from forecourt.sources.scratch import Scratch
 from tests.llm.corpus import documents, odd_rows, prose, with_ids
 from tests.support import assert_same_rows, records, values
 
@@ -178,3 +180,17 @@ def test_the_start_is_fitted_on_all_texts_whatever_the_first_guess(spark, model)
     unguided = fit_context_mixer(training, row_bits=14, max_rows=0)
     short = [prose(n, 30).encode()[:BYTES_PER_UPDATE] for n in range(40)]
     assert unguided.bits(short).sum() == pytest.approx(model.bits(short).sum(), rel=5e-3)
+
+
+def test_tasks_that_hold_the_frequent_predictions_get_small_batches(spark, monkeypatch):
+    table, sizes = Scratch.table, []
+
+    def spy(scratch, rows):
+        if {"packed", "cell", "nats"} & set(rows.columns):
+            sizes.append(spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch"))
+        return table(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "table", spy)
+    docs = documents(spark, TRAINING[:3])
+    assert fit_context_mixer(docs, row_bits=8).score(docs).count() == 3
+    assert len(sizes) >= 3 and set(sizes) == {SMALL_BATCH}
