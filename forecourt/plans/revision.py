@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from forecourt.operators import gate, replay
 from forecourt.operators.extraction import Site
 from forecourt.operators.run_calendar import Run, RunCalendar
+from forecourt.operators.sieve import matching
 from forecourt.plans.intake import Judged
 from forecourt.plans.loader import Loader, refuse_retracted
 from forecourt.schemas import LEDGER, State
@@ -172,7 +173,7 @@ def _revision(
         ids = replay.affected_ids(base_store.state_at(base), rows, _calendar(both), steps)
         affected = scratch.table(ids).repartition(buckets, "id")
         before = State(*(table.join(affected, "id", "left_semi") for table in before))
-        staged = staged.join(affected, "id", "left_semi")
+        staged = matching(staged, affected)
 
     staged = scratch.table(staged)
     sightings = scratch.table(replay.sightings_by_id(staged, calendar))
