@@ -4,11 +4,11 @@ import json
 
 from forecourt.plans import transfer
 from forecourt.sources import tables
-from tests.support import assert_same_rows, listing
+from tests.support import arrow_table, assert_same_rows, listing
 
 
 def test_new_lines_are_written_by_small_tasks_without_a_shuffle(spark, tmp_path, monkeypatch):
-    rows = [listing(n // 2, n % 3) for n in range(30)]
+    rows = arrow_table("listings", (listing(n // 2, n % 3) for n in range(30))).to_pylist()
     (folder := tmp_path / "delivered").mkdir()
     (folder / "lines.json").write_text("\n".join(json.dumps(row, default=str) for row in rows))
     monkeypatch.setitem(transfer._SHORT_FILES, "spark.sql.files.maxRecordsPerFile", "10")
