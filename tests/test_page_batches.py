@@ -16,6 +16,7 @@ JOBS = [
     "detect_page_layout_drift",
     "crawl_schedule_health",
     "ingest_pages_to_state",
+    "refresh_dashboard",
 ]
 
 
