@@ -17,6 +17,7 @@ JOBS = [
     "crawl_schedule_health",
     "ingest_pages_to_state",
     "refresh_dashboard",
+    "merge_late_runs",
 ]
 
 
