@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from forecourt.llm.arrays import CACHED_VALUES, offsets_of, run_starts
+from forecourt.llm.arrays import CACHED_VALUES, offsets_of, run_starts, slices_by_weight
 from forecourt.llm.texts import SPACE, WHITE_SPACE, Texts, overlapping
 
 # Contexts are this many preceding bytes. One more is the word so far, up to eight bytes.
@@ -24,7 +24,6 @@ PREDICTORS = CONTEXTS + 1
 UNIT = 1 / 16
 # UTF-8 never uses this byte.
 END = b"\xff"
-MAX_TEXTS = 40
 # A pair is a context's key and then the byte that follows it.
 TALLY = np.dtype([("pair", "<i8"), ("count", "<i8")])
 _KEY_BITS = 53
@@ -38,7 +37,11 @@ _AGREEMENT = np.array(
     [([1] * (8 - wrong.bit_length()) + [-1] + [0] * 7)[:8] for wrong in range(256)] + [[0] * 8],
     np.int8,
 )
-_ECHO = (32 * _AGREEMENT).view(np.int64)[:, 0]
+# By that difference, a byte's echo: 1 if all bits agree, and 9 if the first does not. Where nothing
+# was expected, the echo is 0.
+_ECHO = np.array([1 + wrong.bit_length() for wrong in range(256)], np.uint8)
+# By echo, its eight predictions, packed.
+ECHO_PREDICTIONS = (32 * _AGREEMENT[[256, *(1 << n >> 1 for n in range(9))]]).view(np.int64)[:, 0]
 
 
 class Stream(NamedTuple):
@@ -72,13 +75,6 @@ class Stream(NamedTuple):
         history[bounds[:-1, None] + np.arange(len(_LEAD_IN))] = int.from_bytes(END * 8)
         return cls(bounds[:-1] + len(_LEAD_IN), bounds[1:], symbols, history, word_shift)
 
-    def part(self, texts: slice) -> tuple["Stream", slice]:
-        """Some consecutive texts as a stream of their own, and its place in this one."""
-        starts, ends = self.starts[texts], self.ends[texts]
-        span = slice(starts[0] - len(_LEAD_IN), ends[-1])
-        arrays = (array[span] for array in (self.symbols, self.history, self.word_shift))
-        return Stream(starts - span.start, ends - span.start, *arrays), span
-
     def inside(self) -> np.ndarray:
         """Which places belong to a text."""
         inside = np.ones(len(self.symbols), bool)
@@ -108,22 +104,14 @@ class Stream(NamedTuple):
         return pairs.view(np.int64)
 
     def echoes(self) -> np.ndarray:
-        """The eight predictions, packed, that each byte gets from its own text's last like place.
-
-        Needs at most ``MAX_TEXTS`` texts.
-        """
-        keys = self.history >> 64 - 8 * ECHO_ORDER
-        keys *= 0x9E3779B97F4A7C15
-        keys >>= 38
-        for text, own in enumerate(np.split(keys, self.ends[:-1])):
-            own |= text << 26
-        keys <<= 32
-        keys |= np.arange(len(keys), dtype=np.uint64)
-        keys.sort()
-        again = np.flatnonzero(keys[1:] ^ keys[:-1] < 1 << 32)
-        earlier, later = (keys[again + step].astype(np.uint32) for step in (0, 1))
-        echoes = np.zeros(len(keys), np.int64)
-        echoes[later] = _ECHO[self.symbols[earlier] ^ self.symbols[later]]
+        """The echo of each byte: how far it agrees with that at its own text's last like place."""
+        echoes, offsets = np.zeros(len(self.symbols), np.uint8), np.append(0, self.ends)
+        for texts in slices_by_weight(offsets, CACHED_VALUES):
+            bounds = offsets[texts.start : texts.stop + 1]
+            span = slice(bounds[0], bounds[-1])
+            earlier, later = _like_places(self.history[span], np.diff(bounds))
+            symbols = self.symbols[span]
+            echoes[span][later] = _ECHO.take(symbols.take(earlier) ^ symbols.take(later))
         return echoes
 
 
@@ -176,6 +164,31 @@ def shortened(pairs: np.ndarray, kind: int) -> np.ndarray:
     return (keys | kind << _KEY_BITS) << 8 | pairs & 0xFF
 
 
+def _like_places(history: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in texts of these ``sizes``, and for each the next in its text with a like history."""
+    keys = history >> 64 - 8 * ECHO_ORDER
+    keys *= 0x9E3779B97F4A7C15
+    keys >>= 38
+    keys = keys.view(np.int64)
+    # Texts lie further apart than a hash reaches, by a step that changes the low bits too.
+    keys += np.repeat(np.arange(len(sizes)) * 0x9E3779B, sizes)
+
+    # Most places are alone in their slot of a hash table, and only the others have to be sorted.
+    bits = len(keys).bit_length()
+    places = np.arange(len(keys), dtype=np.min_scalar_type(len(keys)))
+    slots, table = keys & (8 << bits) - 1, np.empty(8 << bits, places.dtype)
+    table[slots] = places
+    holders = table.take(slots)
+    shared = holders != places
+    shared.put(holders.compress(shared), True)
+    places = np.flatnonzero(shared)
+    keys = keys.take(places) << bits | places
+    keys.sort()
+    again = np.flatnonzero(keys[1:] ^ keys[:-1] < 1 << bits)
+    keys &= (1 << bits) - 1
+    return keys.take(again), keys[1:].take(again)
+
+
 def _log_odds(pairs: np.ndarray, counts: np.ndarray, left_out: int) -> np.ndarray:
     """The only byte of its context has the same odds for all bits; the others go bit by bit."""
 

@@ -5,7 +5,7 @@ predictions are broadcast, and a block of texts asks each bucket once for those
 context is left out or shares its counts with another, and none is hot.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -18,15 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import coded, offsets_of, ranges, run_starts, scramble
-from forecourt.llm.bit_predictors import (
-    LONGEST,
-    TALLY,
-    WORD,
-    Stream,
-    Table,
-    model_texts,
-    shortened,
-)
+from forecourt.llm.bit_predictors import LONGEST, TALLY, WORD, Stream, Table, shortened
+from forecourt.llm.byte_cases import Cases
 from forecourt.llm.exchange import (
     bucket_order,
     dealt,
@@ -38,9 +31,8 @@ from forecourt.llm.exchange import (
 )
 from forecourt.llm.frequent_pairs import ENTRY, FrequentPairs
 from forecourt.llm.runtime import SMALL_BATCH, Workspace, release_memory, shuffle_partitions
-from forecourt.llm.text_parts import Part, parts_of
 
-BLOCK_BYTES = 2 << 20
+Reader = Callable[[dict], Stream]
 # There is a bucket for every so much training text, which has at most four pairs per byte.
 BUCKET_BYTES = 8 << 20
 _PAIRS_HELD = 2_000_000
@@ -58,20 +50,23 @@ class ContextCounts(NamedTuple):
     buckets: int
     frequent_level: int
 
-    def frequent(self, left_out: int = 0) -> FrequentPairs:
-        """The predictions of the pairs that are broadcast; ``left_out`` is as in ``with_rare``."""
-        pick = partial(_frequent, level=self.frequent_level, left_out=left_out)
+    def frequent(self) -> FrequentPairs:
+        """The predictions of the pairs that are broadcast."""
+        pick = partial(_frequent, level=self.frequent_level)
         found = self.rows.select("data").mapInArrow(pick, "data binary, size long").toArrow()
         entries = (unpacked(data.as_py(), ENTRY) for data in found["data"])
         return FrequentPairs.of(entries, sum(found["size"].to_pylist()))
 
-    def with_rare(self, parts: DataFrame, frequent: Broadcast, left_out: int = 0) -> DataFrame:
-        """Stored ``part_rows`` and the predictions that ``frequent`` lacks, for ``rare_of_parts``.
+    def with_rare(
+        self, parts: DataFrame, read: Reader, frequent: Broadcast, left_out: int = 0
+    ) -> DataFrame:
+        """Stored ``parts`` and the predictions that ``frequent`` lacks, for ``rare_of_parts``.
 
-        Each pair is predicted as if ``left_out`` of its own occurrences had not been counted.
+        ``read`` gives the stream in a row. Each pair is predicted as if ``left_out`` of its own
+        occurrences had not been counted.
         """
         tasks = max(shuffle_partitions(parts.sparkSession), self.buckets // 2)
-        asked = parts.mapInArrow(partial(_ask, frequent=frequent, buckets=self.buckets), _EXCHANGED)
+        asked = parts.mapInArrow(partial(_ask, read, frequent, self.buckets), _EXCHANGED)
         met = asked.unionByName(self.rows.select("bucket", "data"), allowMissingColumns=True)
         met = dealt(met, tasks, "bucket", "block")
         answers = met.mapInArrow(partial(_answer, left_out=left_out), _EXCHANGED)
@@ -79,24 +74,30 @@ class ContextCounts(NamedTuple):
         return dealt(both, tasks, "block", "part", "bucket")
 
 
-def count_contexts(texts: DataFrame, frequent_pairs: int, results: Workspace) -> ContextCounts:
-    """Count every byte of ``texts``. At most ``frequent_pairs`` tallies are broadcast."""
-    spark = texts.sparkSession
+def buckets_for(texts: DataFrame) -> int:
+    """The number of buckets over which the counts of ``texts`` are spread."""
     size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    buckets = max(shuffle_partitions(spark), size // BUCKET_BYTES)
-    parts = texts.mapInArrow(partial(_count, buckets=buckets), "bucket long, data binary")
+    return max(shuffle_partitions(texts.sparkSession), size // BUCKET_BYTES)
+
+
+def count_contexts(
+    cases: DataFrame, buckets: int, frequent_pairs: int, results: Workspace
+) -> ContextCounts:
+    """Count every byte behind ``case_rows``. At most ``frequent_pairs`` tallies are broadcast."""
+    spark = cases.sparkSession
+    parts = cases.mapInArrow(partial(_count, buckets=buckets), "bucket long, data binary")
     together = dealt(parts, max(shuffle_partitions(spark), buckets // 2), "bucket")
     rows = together.mapInArrow(_add_up, "bucket long, data binary, levels array<long>")
-    rows = results.table(rows)
+    rows = results.table(rows, SMALL_BATCH)
     return ContextCounts(rows, buckets, frequent_level(rows, frequent_pairs))
 
 
-def rare_of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Part, np.ndarray]]:
+def rare_of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray]]:
     """Each part in a partition of ``with_rare``, in order, with the answers to what it asked."""
     release_memory()
     for _, (own, *answers) in groupby(each_row(batches), itemgetter("block", "part")):
         found = (unpacked(answer["data"], np.int64) for answer in answers)
-        yield Part.from_row(own), np.concatenate([np.empty(0, np.int64), *found])
+        yield own, np.concatenate([np.empty(0, np.int64), *found])
 
 
 def in_asked_order(pairs: np.ndarray, rare: np.ndarray, buckets: int) -> np.ndarray:
@@ -130,21 +131,6 @@ def _merged(parts: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([_tallied(*both).view(np.int64) for both in columns]).view(TALLY)
 
 
-def _tallies_of(part: Part) -> dict[int, np.ndarray]:
-    stream, found = Stream.of(part.texts, part.lead), {}
-    lead_ins = stream.lead_ins()
-    for kind in (LONGEST, WORD):
-        pairs = stream.pairs(kind)
-        # No pair is negative, so sorting moves the places between the texts to the front.
-        pairs[lead_ins] = -1
-        pairs.sort()
-        pairs = pairs[len(lead_ins) :]
-        first = np.flatnonzero(run_starts(pairs))
-        tallies = found[kind] = np.empty(len(first), TALLY)
-        tallies["pair"], tallies["count"] = pairs[first], np.diff(first, append=len(pairs))
-    return found
-
-
 def _count(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """Most pairs recur, so they are tallied before they are sent. Short orders sum up long ones."""
 
@@ -156,9 +142,10 @@ def _count(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
             yield pa.record_batch(_by_bucket(tallies, tallies["pair"], buckets))
 
     held: dict[int, list[np.ndarray]] = {}
-    for part in parts_of(batches, model_texts, BLOCK_BYTES):
-        for kind, tallies in _tallies_of(part).items():
-            held.setdefault(kind, []).append(tallies)
+    for cases in map(Cases.from_row, each_row(batches)):
+        stream = cases.stream()
+        for kind in (LONGEST, WORD):
+            held.setdefault(kind, []).append(_tallied(stream.pairs(kind), cases.counts))
             if sum(map(len, held[kind])) > _PAIRS_HELD:
                 yield from sent(kind)
     for kind in list(held):
@@ -184,28 +171,25 @@ def _predict(pairs: np.ndarray, tallies: np.ndarray, left_out: int = 0) -> np.nd
     return Table.of(tallies.take(ranges(first, end - first)), left_out).predict(pairs)
 
 
-def _frequent(
-    batches: Iterable[pa.RecordBatch], level: int, left_out: int
-) -> Iterator[pa.RecordBatch]:
+def _frequent(batches: Iterable[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
     for row in each_row(batches):
         tallies = unpacked(row["data"], TALLY)
         levels = levels_of(tallies["count"])
         pairs = tallies["pair"][levels >= level]
         entries = np.empty(len(pairs), ENTRY)
-        entries["pair"], entries["prediction"] = pairs, _predict(pairs, tallies, left_out)
+        entries["pair"], entries["prediction"] = pairs, _predict(pairs, tallies)
         entries["level"] = levels[levels >= level]
         yield pa.record_batch({"data": [packed(entries)], "size": [len(entries)]})
 
 
 def _ask(
-    batches: Iterator[pa.RecordBatch], frequent: Broadcast, buckets: int
+    read: Reader, frequent: Broadcast, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each part's different pairs that are not broadcast, by bucket."""
     release_memory()
     common = FrequentPairs(*frequent.value).without_predictions()
     for row in each_row(batches):
-        part = Part.from_row(row)
-        pairs = common.lacking(Stream.of(part.texts, part.lead))
+        pairs = common.lacking(read(row))
         asked = _by_bucket(pairs, pairs, buckets)
         count = len(asked["bucket"])
         own = {"block": np.full(count, row["block"]), "part": np.full(count, row["part"], np.int32)}

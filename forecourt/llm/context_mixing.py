@@ -20,9 +20,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.bit_predictors import CONTEXTS, MAX_TEXTS, PREDICTORS, UNIT, Stream, model_texts
+from forecourt.llm.bit_predictors import (
+    CONTEXTS,
+    ECHO_PREDICTIONS,
+    PREDICTORS,
+    UNIT,
+    Stream,
+    model_texts,
+)
+from forecourt.llm.byte_cases import Cases, case_rows
 from forecourt.llm.context_counts import (
     ContextCounts,
+    buckets_for,
     count_contexts,
     in_asked_order,
     rare_of_parts,
@@ -51,20 +60,22 @@ _MAX_PASSES = 12
 _TOLERANCE = 1e-3
 _FITTED_AT_ONCE = 1 << 11
 # The cost and its slope count every bit. Its bend only sizes the steps and does not move the best
-# state, so it is read off bits this far apart, which fall on each place of a byte in turn.
+# state, so the first guess reads it off bits this far apart: each place of a byte in turn.
 _BEND_STRIDE = 17
 _SUMS = "cell long, value double"
 # A large corpus is read in this many waves, so that only one's rare predictions are on disk.
 _WAVES = 4
 # So few texts are mixed at a time that their bits stay in the processor's cache.
-_TEXTS_MIXED_AT_ONCE = 8
+_TEXTS_MIXED_AT_ONCE = 12
 _CACHE_LINE = 64
 _EVERY_BIT = np.ones(8 * BYTES_PER_UPDATE, np.float32)
+# So many bits share a logarithm. Each is a factor from 1 to 2, so their product cannot overflow.
+_BITS_PER_LOG = 16
 # A bit's terms are its predictions, and then the pieces of their mix up to each bend.
 _TERMS = PREDICTORS + len(MAP_BENDS)
 # From a state to the factors of the terms: the weights under the closed gate, what the open one
-# adds to them, and the map's gains, negated.
-_FACTORS = -np.eye(len(_START), dtype=np.float32)
+# adds to them, and the map's gains, negated and halved.
+_FACTORS = -np.eye(len(_START), dtype=np.float32) / 2
 _FACTORS[:_WEIGHTS, :_WEIGHTS] = UNIT * np.kron([[1, -1], [0, 1]], np.eye(PREDICTORS))
 # From each term's two sums, over all bits and over those with an open gate, to the state's slopes.
 _SLOPES = np.zeros((GATES * _TERMS, len(_START)), np.float32)
@@ -108,7 +119,7 @@ class ContextMixer(NamedTuple):
         with Workspace(spark) as scratch:
             parts = scratch.table(part_rows(docs, encode, BLOCK_BYTES))
             for own in _waves(parts):
-                joined = self.counts.with_rare(own, self.frequent)
+                joined = self.counts.with_rare(own, _text_stream, self.frequent)
                 costs = joined.mapInArrow(measure, "doc_id long, nats double, n_bytes long")
                 scored.append(results.table(costs, SMALL_BATCH))
         return reduce(DataFrame.union, scored).selectExpr(
@@ -132,15 +143,18 @@ def fit_context_mixer(
     The counts are stored in ``results``. The commonest predictions are broadcast, in at most
     ``2 ** row_bits`` rows of 16 or 32 bytes, and the others joined, so ``row_bits`` does not change
     a score. The start is a logistic classifier of bits with 13 weights, fitted on every bit of
-    ``docs``. Each step of that fit reads the corpus, so it sets out from a guess made on at most
+    ``docs``. Equal bytes in equal contexts are tallied first, so the texts are read only once. Each
+    step of the fit reads all those tallies, so it sets out from a guess made on at most
     ``max_rows`` texts and ``max_bytes``; a poorer guess takes more steps. Without documents, every
     bit has even odds until a text repeats itself.
     """
     spark, docs = docs.sparkSession, id_and_text(docs)
-    counts = count_contexts(docs, 1 << row_bits, results or Workspace(spark))
+    buckets = buckets_for(docs)
     with Workspace(spark) as scratch:
+        cases = scratch.table(case_rows(docs, buckets))
+        counts = count_contexts(cases, buckets, 1 << row_bits, results or Workspace(spark))
         guess = _first_guess(docs, counts, max_rows, max_bytes, scratch)
-        start = _fit_start(docs, counts, guess, scratch)
+        start = _fit_start(cases, counts, guess, scratch)
     return ContextMixer(counts, counts.frequent().broadcast(spark), start, rate)
 
 
@@ -148,8 +162,17 @@ def _verbatim(texts: Texts) -> list[bytes]:
     return texts.arrow().to_pylist()
 
 
+def _text_stream(row: dict) -> Stream:
+    part = Part.from_row(row)
+    return Stream.of(part.texts, part.lead)
+
+
+def _case_stream(row: dict) -> Stream:
+    return Cases.from_row(row).stream()
+
+
 def _waves(parts: DataFrame) -> list[DataFrame]:
-    """Stored ``part_rows`` in disjoint shares of whole blocks."""
+    """Stored ``part_rows`` or ``case_rows`` in disjoint shares of whole blocks."""
     waves = min(parts.count() // (2 * shuffle_partitions(parts.sparkSession)) + 1, _WAVES)
     return [parts.where(F.pmod(F.xxhash64("block"), F.lit(waves)) == n) for n in range(waves)]
 
@@ -167,38 +190,53 @@ def _first_guess(
 
     def derive(state: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stored = (np.frombuffer(row.as_buffer(), np.int8) for b in batches for row in b["packed"])
-        yield _summed_derivatives((some.reshape(PREDICTORS, -1) for some in stored), state)
+        once_each = ((some.reshape(PREDICTORS, -1), 1) for some in stored)
+        yield _summed_derivatives(once_each, state, _BEND_STRIDE)
 
     everyone = docs.select("doc_id", F.lit(1).alias("label"))
     few = labelled_sample(docs, everyone, max_rows, max_bytes, scratch).repartition(8, "doc_id")
     parts = scratch.table(part_rows(few, model_texts, BLOCK_BYTES))
-    joined = counts.with_rare(parts, nothing, left_out=1)
+    joined = counts.with_rare(parts, _text_stream, nothing, left_out=1)
     predictions = scratch.table(joined.mapInArrow(predict, "packed binary"), SMALL_BATCH)
     return _descend(lambda state: predictions.mapInArrow(partial(derive, state), _SUMS), _START)
 
 
 def _fit_start(
-    docs: DataFrame, counts: ContextCounts, guess: np.ndarray, scratch: Workspace
+    cases: DataFrame, counts: ContextCounts, guess: np.ndarray, scratch: Workspace
 ) -> np.ndarray:
-    """The state that mixes the predictions of all ``docs`` best.
+    """The state that best mixes the predictions of all bytes behind the stored ``case_rows``.
 
-    Predictions are 40 times the size of their texts, so each step makes them anew and keeps sums.
+    Predictions are several times the size of their cases, so each step makes them anew and keeps
+    sums. A common pair is in few cases, so none is worth broadcasting.
     """
-    frequent, buckets = counts.frequent(left_out=1).broadcast(docs.sparkSession), counts.buckets
-    waves = _waves(scratch.table(part_rows(docs, model_texts, BLOCK_BYTES)))
+    nothing = FrequentPairs.of([], 0).broadcast(cases.sparkSession)
+    waves, buckets = _waves(cases), counts.buckets
 
     def derive(state: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _summed_derivatives(_blind_predictions(batches, frequent, buckets), state)
+        yield _summed_derivatives(_case_predictions(batches, nothing, buckets), state)
 
     def sums_at(state: np.ndarray) -> DataFrame:
-        joined = (counts.with_rare(own, frequent, left_out=1) for own in waves)
+        joined = (counts.with_rare(own, _case_stream, nothing, left_out=1) for own in waves)
         sums = (rows.mapInArrow(partial(derive, state), _SUMS) for rows in joined)
         return reduce(DataFrame.union, (scratch.table(own, SMALL_BATCH) for own in sums))
 
-    try:
-        return _descend(sums_at, guess)
-    finally:
-        frequent.destroy()
+    return _descend(sums_at, guess)
+
+
+def _case_predictions(
+    batches: Iterator[pa.RecordBatch], frequent: Broadcast, buckets: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``_blind_predictions`` for cases, with the number of times that each bit occurs."""
+    common = FrequentPairs(*frequent.value)
+    for row, rare in rare_of_parts(batches):
+        cases = Cases.from_row(row)
+        size, times = len(cases.counts), cases.counts.astype(np.float32)
+        found = _predicted(cases.stream(), cases.echoes(), common, rare, buckets)
+        for first in range(0, size, _FITTED_AT_ONCE):
+            own = slice(first, min(first + _FITTED_AT_ONCE, size))
+            yield found[:, own].copy().view(np.int8), times[own].repeat(8)
+        # Or they would be held beside those of the next part.
+        del cases, found
 
 
 def _blind_predictions(
@@ -209,8 +247,9 @@ def _blind_predictions(
     Each byte is left out of the counts that predict it, or long contexts would seem infallible.
     """
     common = FrequentPairs(*frequent.value)
-    for part, rare in rare_of_parts(batches):
-        stream, found = _predicted(part, common, rare, buckets)
+    for row, rare in rare_of_parts(batches):
+        stream = _text_stream(row)
+        found = _predicted(stream, stream.echoes(), common, rare, buckets)
         places = np.flatnonzero(stream.inside())
         for first in range(0, len(places), _FITTED_AT_ONCE):
             yield found.take(places[first : first + _FITTED_AT_ONCE], axis=1).view(np.int8)
@@ -244,16 +283,23 @@ def _with_ridge(sums: DataFrame, state: np.ndarray) -> tuple[float, np.ndarray,
     return cost + _RIDGE * (moved @ moved) / 2, slope - _RIDGE * moved, bend + _RIDGE * np.eye(size)
 
 
-def _summed_derivatives(predictions: Iterator[np.ndarray], state: np.ndarray) -> pa.RecordBatch:
+def _summed_derivatives(
+    predictions: Iterator[tuple[np.ndarray, np.ndarray | int]], state: np.ndarray, stride: int = 1
+) -> pa.RecordBatch:
     """One task's sum of ``_derivatives``, as a row per cell."""
     sums = np.zeros(1 + len(state) + len(state) ** 2)
-    for some in predictions:
-        sums += _derivatives(some, state)
+    for some, times in predictions:
+        sums += _derivatives(some, times, state, stride)
     return pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
 
 
-def _derivatives(predictions: np.ndarray, state: np.ndarray) -> np.ndarray:
-    """Cost, direction and bend in one flat array, from predictions by predictor and bit."""
+def _derivatives(
+    predictions: np.ndarray, times: np.ndarray | int, state: np.ndarray, stride: int
+) -> np.ndarray:
+    """Cost, direction and bend in one flat array, from predictions by predictor and bit.
+
+    Each bit counts so many ``times``. The bend is read off bits that are ``stride`` apart.
+    """
     inputs, gains = predictions.astype(np.float32), state[_WEIGHTS:]
     sure = np.abs(predictions[CONTEXTS - 1]) >= _CONFIDENT
     gates = np.array([~sure, sure]).view(np.int8).astype(np.float32)
@@ -266,26 +312,25 @@ def _derivatives(predictions: np.ndarray, state: np.ndarray) -> np.ndarray:
     against = np.exp((-gains @ pieces).clip(-80, 80))
     inverse = against + 1
     error = against / inverse
-    slopes = ((gates * error) @ inputs.T).ravel(), pieces @ error
+    counted = error * times
+    slopes = ((gates * counted) @ inputs.T).ravel(), pieces @ counted
+    cost = (np.log(inverse) * times).sum()
 
-    spaced = (rows[..., ::_BEND_STRIDE].copy() for rows in (gates, inputs, pieces, error))
-    gates, inputs, pieces, error = spaced
+    spaced = (rows[..., ::stride] for rows in (gates, inputs, pieces, error, counted))
+    gates, inputs, pieces, error, counted = map(np.ascontiguousarray, spaced)
     rates = np.concatenate([*(gates[:, None] * inputs), pieces])
-    rates *= np.sqrt(_BEND_STRIDE * error * (1 - error))
-    return np.concatenate(([np.log(inverse).sum()], *slopes, (rates @ rates.T).ravel()))
+    rates *= np.sqrt(stride * counted * (1 - error))
+    return np.concatenate(([cost], *slopes, (rates @ rates.T).ravel()))
 
 
 def _predicted(
-    part: Part, frequent: FrequentPairs, rare: np.ndarray, buckets: int
-) -> tuple[Stream, np.ndarray]:
-    """A part's texts, and their predictions by predictor and place, with room for a last update."""
-    stream = Stream.of(part.texts, part.lead)
-    found = np.empty((PREDICTORS, len(stream.symbols) + BYTES_PER_UPDATE), np.int64)
+    stream: Stream, echoes: np.ndarray, frequent: FrequentPairs, rare: np.ndarray, buckets: int
+) -> np.ndarray:
+    """A stream's predictions by predictor and place, with room for a last update."""
+    found = np.empty((PREDICTORS, len(echoes) + BYTES_PER_UPDATE), np.int64)
     frequent.predict(stream, partial(in_asked_order, rare=rare, buckets=buckets), found)
-    for first in range(0, len(part.texts), MAX_TEXTS):
-        some, span = stream.part(slice(first, first + MAX_TEXTS))
-        found[CONTEXTS, span] = some.echoes()
-    return stream, found
+    ECHO_PREDICTIONS.take(echoes, out=found[CONTEXTS, : len(echoes)], mode="clip")
+    return found
 
 
 def _measure(
@@ -297,15 +342,20 @@ def _measure(
 ) -> Iterator[pa.RecordBatch]:
     """The cost and size of each text. A block's row is held back until all its parts are read."""
     totals, common = {}, FrequentPairs(*frequent.value)
-    for part, rare in rare_of_parts(batches):
+    for row, rare in rare_of_parts(batches):
+        part = Part.from_row(row)
         if not part.lead:
             if totals:
                 yield pa.record_batch(totals)
             totals = {"doc_id": part.doc_ids, "nats": 0, "n_bytes": 0}
             state = np.tile(start, (len(part.texts), 1))
             mixers = state, np.full_like(state, 100)
-        totals["nats"] += _read(*_predicted(part, common, rare, buckets), *mixers, rate)
+        stream = Stream.of(part.texts, part.lead)
+        found = _predicted(stream, stream.echoes(), common, rare, buckets)
+        totals["nats"] += _read(stream, found, *mixers, rate)
         totals["n_bytes"] += np.array(list(map(len, part.texts)))
+        # Or they would be held beside those of the next part.
+        del stream, found
     if totals:
         yield pa.record_batch(totals)
 
@@ -319,7 +369,7 @@ def _read(
     """
     sizes, group_of = (stream.ends - stream.starts).tolist(), cache(_Group)
     live = len(sizes)
-    costs, sums = np.empty(live, np.float32), np.empty((live, _TERMS, GATES), np.float32)
+    costs, sums = np.empty(live, np.float32), np.empty((live, GATES, _TERMS), np.float32)
     # Beyond its end a text gets even odds, which teach nothing and cost one bit each.
     nats = -8 * math.log(2) * (np.negative(sizes) % BYTES_PER_UPDATE)
     windows = sliding_window_view(found, BYTES_PER_UPDATE, axis=1).transpose(1, 0, 2)
@@ -334,7 +384,7 @@ def _read(
                 if size - done < BYTES_PER_UPDATE:
                     ahead[text, :, size - done :] = 0
             group_of(len(ahead)).mix(ahead.view(np.int8), factors[own], costs[own], sums[own])
-        slope = sums[:live].reshape(live, -1) @ _SLOPES
+        slope = sums[:live].mT.reshape(live, -1) @ _SLOPES / 2
         nats[:live] += costs[:live]
         squares[:live] += slope * slope
         state[:live] += rate * slope / np.sqrt(squares[:live])
@@ -358,7 +408,7 @@ class _Group:
     def mix(
         self, predictions: np.ndarray, factors: np.ndarray, costs: np.ndarray, sums: np.ndarray
     ) -> None:
-        """Fill in each text's cost, and the ``sums`` of each term times the error, by gate.
+        """Fill in each text's cost, and the ``sums`` of each term times twice the error, by gate.
 
         ``predictions`` is indexed by text, predictor and bit. Gate and map look only at magnitudes,
         so they do not know the true bit, and the odds of its two values are each other's inverse.
@@ -375,9 +425,12 @@ class _Group:
             always.clip(-bend, bend, out=piece)
 
         np.matmul(factors[:, None, _WEIGHTS:], self.pieces, out=self.both[:, :1])
-        against = np.exp(always, out=always)
-        inverse = np.add(against, 1, out=gated)
-        error = np.divide(against, inverse, out=always)
-        np.vecdot(np.log(inverse, out=inverse), _EVERY_BIT, out=costs)
-        np.multiply(error, gate, out=gated)
-        np.matmul(self.terms, self.both.transpose(0, 2, 1), out=sums)
+        # A bit costs what its likelier value would, plus the log-odds if it has the other one.
+        np.vecdot(always.clip(0, np.inf, out=gated), _EVERY_BIT, out=costs)
+        leaning = np.tanh(always, out=always)
+        twice_likelier = np.add(np.abs(leaning, out=gated), 1, out=gated)
+        products = twice_likelier.reshape(len(costs), _BITS_PER_LOG, -1).prod(axis=1)
+        costs += costs - np.log(products / 2**_BITS_PER_LOG).sum(axis=1)
+        twice_error = np.add(leaning, 1, out=always)
+        np.multiply(twice_error, gate, out=gated)
+        np.matmul(self.terms[:, None], self.both[..., None], out=sums[..., None])

@@ -1,8 +1,8 @@
 """The predictions that are broadcast: those of the commonest pairs of a context and a byte.
 
-They lie in hash tables with one row per slot, so a lookup is one read and one comparison. Where two
-pairs clash, the commoner keeps the slot. The other is asked for like any rare pair, so a clash
-changes no prediction.
+They lie in hash tables with one row per slot, so most lookups are one read and one comparison.
+Where two pairs clash, the commoner keeps the slot and the other tries a few beside it. One that
+finds none is asked for like any rare pair, so a clash changes no prediction.
 """
 
 from collections.abc import Callable, Iterable
@@ -17,6 +17,8 @@ from forecourt.llm.bit_predictors import LONGEST, WORD, Stream, kinds_of, shorte
 
 ENTRY = np.dtype([("pair", "<i8"), ("prediction", "<i8"), ("level", "<i2")])
 _VACANT = -1
+# A pair may lie in any of so many neighbouring slots, a power of two.
+_WAYS = 4
 _READ_AT_ONCE = 1 << 13
 
 
@@ -36,7 +38,7 @@ class FrequentPairs(NamedTuple):
 
         Together the tables have ``size`` rows, rounded up to a power of two.
         """
-        slots, short = 1 << (max(size, 4) - 1).bit_length() - 1, [np.empty(0, ENTRY)]
+        slots, short = 1 << (max(size, 2 * _WAYS) - 1).bit_length() - 1, [np.empty(0, ENTRY)]
         tables = cls(np.full((slots, 2 + LONGEST), _VACANT), np.full((slots, 2), _VACANT))
         levels = np.full((len(tables), slots), _VACANT, np.int16)
         for entries in parts:
@@ -100,13 +102,23 @@ def _slots(pairs: np.ndarray, slots: int) -> np.ndarray:
 
 
 def _place(entries: np.ndarray, table: np.ndarray, levels: np.ndarray) -> None:
-    """Give each slot to its commonest entry, unless one of that level or higher has it already."""
-    slots = _slots(entries["pair"], len(table))
-    order = np.argsort((slots << 16) - entries["level"])
-    best = order[run_starts(slots[order])]
-    best = best[entries["level"][best] > levels[slots[best]]]
-    won, kept = slots[best], entries[best]
-    table[won, 0], table[won, -1], levels[won] = kept["pair"], kept["prediction"], kept["level"]
+    """Give each slot to its commonest entry. Those that lose one move on to their next way."""
+    pairs, predictions, ranks = (entries[name].copy() for name in ENTRY.names)
+    slots = _slots(pairs, len(table))
+    while len(slots):
+        rising = np.flatnonzero(ranks > levels[slots])
+        # Of several that outrank a slot's holder, one takes it now and the others try again.
+        keys = np.sort(slots[rising] << 32 | rising)
+        best = keys[run_starts(keys >> 32)] & 0xFFFFFFFF
+        moving = np.ones(len(slots), bool)
+        moving[rising], moving[best], won = False, True, slots[best]
+        for held, own in ((table[:, 0], pairs), (table[:, -1], predictions), (levels, ranks)):
+            held[won], own[best] = own[best], held[won]
+        homes = _slots(pairs, len(table))
+        ways = (slots ^ homes) + moving
+        left = np.flatnonzero((ways < _WAYS) & (pairs != _VACANT))
+        pairs, predictions, ranks = pairs[left], predictions[left], ranks[left]
+        slots = (homes ^ ways)[left]
 
 
 def _add_shorter_orders(longest: np.ndarray, entries: np.ndarray) -> None:
@@ -122,15 +134,20 @@ def _add_shorter_orders(longest: np.ndarray, entries: np.ndarray) -> None:
 
 
 def _look_up(
-    table: np.ndarray, pairs: np.ndarray, out: np.ndarray | None = None
+    table: np.ndarray, pairs: np.ndarray, out: Iterable[np.ndarray] = ()
 ) -> tuple[np.ndarray, np.ndarray]:
     """The places whose pair ``table`` lacks, and those pairs. ``out`` gets the others' rows."""
-    lacking = np.empty(len(pairs), bool)
+    gaps, missing = [np.empty(0, np.int64)], [pairs[:0]]
     for first in range(0, len(pairs), _READ_AT_ONCE):
-        places = slice(first, min(first + _READ_AT_ONCE, len(pairs)))
-        rows = table.take(_slots(pairs[places], len(table)), axis=0)
-        np.not_equal(rows[:, 0], pairs[places], out=lacking[places])
-        if out is not None:
-            out[:, places] = rows[:, 1:].T
-    gaps = np.flatnonzero(lacking)
-    return gaps, pairs.take(gaps)
+        wanted = pairs[first : first + _READ_AT_ONCE]
+        places, homes = slice(first, first + len(wanted)), _slots(wanted, len(table))
+        for way in range(_WAYS):
+            rows = table.take(homes ^ way if way else homes, axis=0)
+            for column, target in enumerate(out, 1):
+                target[places] = rows[:, column]
+            (left,) = (rows[:, 0] != wanted).nonzero()
+            places = places.take(left) if way else first + left
+            wanted, homes = wanted.take(left), homes.take(left)
+        gaps.append(places)
+        missing.append(wanted)
+    return np.concatenate(gaps), np.concatenate(missing)
